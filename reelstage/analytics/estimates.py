@@ -9,6 +9,7 @@ from reelstage.functions import text
 from reelstage.functions.money import line_amount, money_sum
 from reelstage.plans.logs import parse_logs
 from reelstage.sources.datasets import read_table
+from reelstage.sources.scratch import measure
 
 # 2**15 registers give a standard error of about 0.6%, and small sets are counted all but exactly.
 _ADDRESS_SKETCH_BITS = 15
@@ -64,28 +65,26 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_frequent_words(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     """Every word, stop words aside, that makes up ``share`` of all words, and none below half that.
 
-    Each task keeps a frequent-items sketch of fixed size, however large the vocabulary, and the
-    sketches are merged in two steps. Counts are within a quarter of ``share`` of the total.
+    Each task keeps a frequent-items sketch of fixed size, however large the vocabulary. Sketches
+    are merged in a few groups, whose top counts are then added up. The sketches and the cut to the
+    top counts each lose less than an eighth of ``share`` of the total.
     """
-    tracked, cut = math.ceil(20 / share), 0.75 * share
+    kept, tracked = math.ceil(8 / share), math.ceil(32 / share)
     words = reviews.select(F.explode(text.split_tokens(F.col("review_str"))).alias("word"))
-    sketches = (
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(kept), F.lit(tracked))
+    groups = measure(
         words.where(text.is_content_word(F.col("word")))
-        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.count("*").alias("tokens"),
-            F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("sketch"),
-        )
+        .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(F.count("*").alias("tokens"), top.alias("top")),
+        total=F.sum("tokens"),
     )
-    merged = sketches.agg(
-        F.sum("tokens").alias("total_tokens"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    total = groups.metrics["total"] or 0
     return (
-        merged.select(F.inline(top), "total_tokens")
-        .where(F.col("count") >= cut * F.col("total_tokens"))
-        .select(F.col("item").alias("word"), F.col("count").alias("occurrences"), "total_tokens")
+        groups.frame.select(F.inline("top"))
+        .groupBy(F.col("item").alias("word"))
+        .agg(F.sum("count").alias("occurrences"))
+        .where(F.col("occurrences") >= 0.75 * share * total)
+        .withColumn("total_tokens", F.lit(total).cast("long"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstage.functions.money import line_amount, money, money_sum
+from reelstage.operators.columns import with_blank_row
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of
 from reelstage.sources.datasets import read_table
@@ -26,14 +27,16 @@ def roll_up_revenue(purchases: DataFrame) -> DataFrame:
         F.sum(F.when(quantity < 0, line_amount())).alias("returns"),
     )
     level = F.when(F.grouping("country") == 1, "total").when(F.grouping("invoice_month") == 1, "country")
-    levels = invoices.rollup("country", "invoice_month").agg(
+    rows = with_blank_row(invoices.withColumn("real", F.lit(True)), real=F.lit(False))
+    levels = rows.rollup("country", "invoice_month").agg(
         level.otherwise("month").alias("level"),
+        F.bool_or("real").alias("real"),
         money_sum("sales").alias("sales_amount"),
         money_sum("returns").alias("returns_amount"),
         F.count_distinct("invoice_number").alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    return levels.select(
+    return levels.where("real OR level = 'total'").select(
         "level",
         "country",
         "invoice_month",

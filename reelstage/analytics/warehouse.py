@@ -10,7 +10,7 @@ from reelstage.operators.versions import latest
 from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import scratch_path
-from reelstage.sources.versioned import publish
+from reelstage.sources.versioned import Table, TableFolder
 
 
 def review_log_wide(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -96,7 +96,13 @@ def customer_device_history(
     return _publish(history, warehouse, "customer_device_history")
 
 
+def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """The current version of one of the tables above, by the name of the function that writes it."""
+    version = TableFolder(spark, f"{warehouse}/{name}").current()
+    return spark.read.parquet(*version.paths(name))
+
+
 def _publish(rows: DataFrame, warehouse: str | None, name: str) -> DataFrame:
     """Write a table to its own folder in ``warehouse``, or to scratch space if there is none."""
     path = f"{warehouse}/{name}" if warehouse else scratch_path(rows.sparkSession, name)
-    return publish(rows, path, name)
+    return TableFolder(rows.sparkSession, path).replace(Table(name, rows.schema), rows)

@@ -23,6 +23,12 @@ def flatten_struct(df: DataFrame, struct: str, keep: Sequence[str] | None = None
     return df.select(*map(column, keep), f"`{struct}`.*")
 
 
+def with_blank_row(df: DataFrame, **values: Column) -> DataFrame:
+    """Add one row that is null but for ``values``, so that totals exist even if ``df`` is empty."""
+    blank = df.sparkSession.range(1, numPartitions=1).select(*(v.alias(n) for n, v in values.items()))
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is filtered on later.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstage import settings
+from reelstage.operators.columns import with_costly_column
 from reelstage.operators.joins import join_on
 from reelstage.sources.scratch import measure, row_token
 
@@ -38,7 +39,7 @@ def running(
     overall = (Window.unboundedPreceding, Window.unboundedFollowing)
     sum_before, max_before, sum_overall = sum_before or {}, max_before or {}, sum_overall or {}
     sums = {**sum_before, **sum_overall}
-    values = {**sums, **max_before}
+    values = {**sum_before, **max_before, **sum_overall}
 
     def aggregate(name: str, value: Column | str) -> Column:
         return F.sum(value) if name in sums else F.max(value)
@@ -153,10 +154,10 @@ def _with_slices(
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
     sliced = join_on(positioned, F.broadcast(cuts), keys, "left", nulls_match=True)
-    sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    sliced = sliced.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range(most.bit_length())):
-        further = F.col("_slice") + 2**bit
-        passed = F.get("_cuts", further - 1) <= F.col("_position")
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts", "_position")
+        further = F.col("_passed") + 2**bit
+        passes = F.get("_cuts", further - 1) <= F.col("_position")
+        sliced = sliced.withColumn("_passed", F.when(passes, further).otherwise(F.col("_passed")))
+    return with_costly_column(sliced, "_slice", F.col("_passed")).select(*stored.columns, "_slice")

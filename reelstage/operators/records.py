@@ -32,13 +32,16 @@ class Records:
     files: DataFrame
 
 
-def join_lines(lines: DataFrame) -> Records:
+def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
     """Assemble records with doubled quotes, skipping empty lines between them.
 
     ``lines`` has ``source_file``, ``line_text`` and the position columns ``block`` and ``line_no``.
-    A block is a run of consecutive lines that is small enough for one task.
+    A block is a run of consecutive lines that is small enough for one task. With ``crlf``, a
+    carriage return at the end of a record belongs to the line break; inside a field it is data.
     """
-    scanned = store(_scan_blocks(lines))
+    line = F.col("line_text")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line) if crlf else line
+    scanned = store(_scan_blocks(lines, bare))
     blocks = store(_chain_blocks(scanned))
     files = blocks.groupBy("source_file").agg(F.max("fault").alias("fault"))
 
@@ -47,7 +50,7 @@ def join_lines(lines: DataFrame) -> Records:
     placed = lookup(scanned, sound, _BLOCK, "inner").select(
         *_BLOCK,
         "line_no",
-        "line_text",
+        F.when(actual["after"], line).otherwise(bare).alias("line_text"),
         (F.col("records_before") + actual["records"] - 1).alias("record_no"),
         (actual["before"] | actual["after"]).alias("is_piece"),
     )
@@ -62,10 +65,9 @@ def join_lines(lines: DataFrame) -> Records:
     return Records(singles.unionByName(joined), files)
 
 
-def _scan_blocks(lines: DataFrame) -> DataFrame:
+def _scan_blocks(lines: DataFrame, text: Column) -> DataFrame:
     """Describe each line twice: for a block that starts outside quotes, and one that starts inside."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    text = F.col("line_text")
     ends = lines.withColumns(
         {
             "from_outside": csv.ends_inside_quotes(text, starts_inside=False),

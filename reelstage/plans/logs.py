@@ -11,7 +11,7 @@ from reelstage.operators.xml import xml_to_struct
 from reelstage.parallel import side_by_side
 from reelstage.plans.screening import Screened, screen_files
 from reelstage.sources.datasets import read_table
-from reelstage.sources.deliveries import read_by_name
+from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect, write_avro
 from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.storage import Location
@@ -47,7 +47,7 @@ def stage_logs(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(output_path)
-    screened = screen_logs(read_by_name(spark, input_file, schemas.LOG_TEXT.names, dialect))
+    screened = screen_logs(Deliveries(spark, input_file, dialect).read_by_name(schemas.LOG_TEXT.names))
     write_avro(screened.rows.select(*schemas.STAGED_LOGS.names), output_path)
     return screened.report
 

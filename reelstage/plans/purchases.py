@@ -14,7 +14,7 @@ from reelstage.plans.screening import Screened, screen_files
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.database import DatabaseTable, database_url
 from reelstage.sources.datasets import read_table
-from reelstage.sources.deliveries import read_by_position
+from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.scratch import scratch_path, unique_name
 from reelstage.sources.versioned import Table, TableFolder
@@ -58,7 +58,7 @@ def load_purchase_files(
     time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
 ) -> DataFrame:
     """Load a CSV file, or a folder of them, whose eight columns are in the table's order."""
-    raw = read_by_position(spark, input_path, PURCHASE_COLUMNS, dialect)
+    raw = Deliveries(spark, input_path, dialect).read_by_position(PURCHASE_COLUMNS)
     return load_purchases(raw, table, time_layouts)
 
 

@@ -9,7 +9,7 @@ from reelstage import schemas
 from reelstage.functions import text
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.versions import latest
-from reelstage.sources.deliveries import read_by_name
+from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import STANDARD, Dialect, write_avro
 
 # What makes one delivery of a review newer than another. Text only settles ties.
@@ -28,7 +28,7 @@ def stage_reviews(
 
     It is one pass without a shuffle. If ``output_path`` exists, it fails and changes nothing.
     """
-    reviews = read_by_name(spark, input_file, schemas.REVIEW_TEXT.names, dialect)
+    reviews = Deliveries(spark, input_file, dialect).read_by_name(schemas.REVIEW_TEXT.names)
     write_avro(label_reviews(reviews, keywords), output_path)
 
 

@@ -20,6 +20,7 @@ LONGEST_RECORD_LINES = 10_000
 
 _LAYOUT = ["width", "text_at", "cid_at", "id_review_at"]
 _NUMBER = r"\A *+[0-9.]*+ *+\z"
+_PROSE = r"[^ ,] ++[^ ,]"
 
 
 def repair_review_lines(lines: DataFrame) -> DataFrame:
@@ -84,7 +85,11 @@ def _classify(lines: DataFrame) -> DataFrame:
     text_ends = text_field.startswith('"') | (
         id_follows_text & F.get(fields, "id_review_at").rlike(r"\A[0-9]++\z")
     )
-    intact = (F.size(fields) == F.col("width")) | ((F.size(fields) > F.col("width")) & text_ends)
+    complete = (F.size(fields) == F.col("width")) | ((F.size(fields) > F.col("width")) & text_ends)
+    ids = F.concat_ws(",", F.get(fields, "cid_at"), F.get(fields, "id_review_at"))
+    # Unquoted text in the last column may go on in the next line, however complete this one looks.
+    open_ended = (F.col("text_at") == F.col("width") - 1) & ~text_field.startswith('"')
+    intact = complete & ~ids.rlike(_PROSE) & ~open_ended
     parts = F.split(line, ",")
     leading = F.slice(parts, 1, F.greatest("text_at", F.lit(0)))
     opens_text = F.get(parts, "text_at").startswith('"') & F.forall(
@@ -94,7 +99,7 @@ def _classify(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.trim(line) == "", "piece")
         .when(intact, "intact")
-        .when(starts_with_ids | opens_text, "torn")
+        .when(starts_with_ids | opens_text | (complete & ~ids.rlike(_PROSE)), "torn")
         .otherwise("piece")
     )
     values = [review_field(fields, F.col(at)) for at in ("cid_at", "id_review_at", "text_at")]
@@ -109,8 +114,14 @@ def _classify(lines: DataFrame) -> DataFrame:
 
 
 def _from_both_ends(text: Column, parts: Column) -> Column:
-    """Read a damaged record, split at every comma, by counting columns from its start and its end."""
-    surplus, text_at = F.size(parts) - F.col("width"), F.col("text_at")
+    """Read a damaged record, split at every comma, by counting columns from its start and its end.
+
+    A quoted text ends at the record's last quote, even if columns after it are missing.
+    """
+    text_at = F.col("text_at")
+    closed = F.get(parts, text_at).startswith('"') & text.rlike(r'(?s)".*"(?:,[^"]*+)?\z')
+    after_text = F.regexp_count(F.substring_index(text, '"', -1), F.lit(","))
+    surplus = F.size(parts) - F.when(closed, text_at + 1 + after_text).otherwise(F.col("width"))
 
     def id_column(at: str) -> Column:
         position = F.when(F.col(at) > text_at, F.col(at) + surplus).otherwise(F.col(at))
@@ -120,7 +131,10 @@ def _from_both_ends(text: Column, parts: Column) -> Column:
     enclosed = middle.rlike(r'(?s)\A".*"\z')
     unquoted = csv.resolve_backslashes(F.replace(csv.between_quotes(middle), F.lit('""'), F.lit('"')))
     repair = (
-        F.when(text.contains("\n"), "line_breaks").when(text.contains('"'), "quotes").otherwise("commas")
+        F.when(text.contains("\n"), "line_breaks")
+        .when(csv.backslash_fields(text).isNull(), "quotes")
+        .when(surplus > 0, "commas")
+        .otherwise("intact")
     )
     id_review = id_column("id_review_at")
     readable = (surplus >= 0) & (text_at >= 0) & F.coalesce(id_review, F.lit("")).rlike(_NUMBER)

@@ -24,10 +24,10 @@ from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
 from reelstage.plans.logs import screen_logs
 from reelstage.plans.reviews import label_reviews
-from reelstage.plans.screening import FILE_REPORT, REFUSED, report_files
-from reelstage.sources.deliveries import delivery_names, read_by_name, read_by_position
+from reelstage.plans.screening import FILE_REPORT, REFUSED, Screened, report_files
+from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect
-from reelstage.sources.scratch import scratch_scope
+from reelstage.sources.scratch import scratch_scope, store
 from reelstage.sources.versioned import Table, TableFolder, Version
 
 log = logging.getLogger(__name__)
@@ -101,27 +101,25 @@ class Workflow:
 
     def stage_reviews(self) -> None:
         """Label the reviews of new files. No review file is ever refused."""
-        if pending := self._pending("reviews"):
-            raw = read_by_name(self.spark, self._raw("reviews"), schemas.REVIEW_TEXT.names, self.dialect)
-            fresh = raw.where(F.col("source_file").isin(pending))
+        pending = self._pending("reviews")
+        if pending.names:
+            reviews = pending.read_by_name(schemas.REVIEW_TEXT.names)
             faultless = {"fault": F.lit(None).cast("string"), "dropped": F.lit(False)}
-            report = report_files(fresh.withColumns(faultless))
-            self._publish("reviews", label_reviews(fresh), report)
+            labels = store(label_reviews(reviews, keep=["source_file"]))
+            self._publish("reviews", Screened(labels, report_files(labels.withColumns(faultless))))
 
     def stage_logs(self) -> None:
         """Parse the logs of new files, refusing each file with a broken document."""
-        if pending := self._pending("logs"):
-            raw = read_by_name(self.spark, self._raw("logs"), schemas.LOG_TEXT.names, self.dialect)
-            screened = screen_logs(raw.where(F.col("source_file").isin(pending)))
-            self._publish("logs", screened.rows, screened.report)
+        pending = self._pending("logs")
+        if pending.names:
+            self._publish("logs", screen_logs(pending.read_by_name(schemas.LOG_TEXT.names)))
 
     def load_purchases(self) -> None:
         """Append new files to the purchase table, which starts empty if it is absent."""
-        if pending := self._pending("purchases"):
-            columns = schemas.PURCHASE_COLUMNS
-            raw = read_by_position(self.spark, self._raw("purchases"), columns, self.dialect)
-            screened = purchases.screen_purchases(raw.where(F.col("source_file").isin(pending)))
-            self._publish("purchases", screened.rows, screened.report)
+        pending = self._pending("purchases")
+        if pending.names:
+            raw = pending.read_by_position(schemas.PURCHASE_COLUMNS)
+            self._publish("purchases", purchases.screen_purchases(raw))
 
     def export_purchases(self) -> None:
         """Export the whole purchase table, unless the export already shows this version of it."""
@@ -132,25 +130,27 @@ class Workflow:
                 _check_count("the export", draft.replace(purchases.EXPORT, rows), rows.count())
                 draft.marks["table_version"] = table.number
 
-    def _raw(self, dataset: str) -> str:
-        return f"{self.raw_path}/{dataset}"
-
-    def _pending(self, dataset: str) -> list[str]:
-        """The delivered files that the ledger lacks. Both lists have one entry per file."""
+    def _pending(self, dataset: str) -> Deliveries:
+        """The deliveries that the ledger lacks. It has one entry per file, as a listing has."""
         version = self.folders[dataset].current()
         entries = version.read(LEDGER).select("source_file").collect() if version.has(LEDGER) else []
-        handled = {entry.source_file for entry in entries}
-        return [name for name in delivery_names(self.spark, self._raw(dataset)) if name not in handled]
-
-    def _publish(self, dataset: str, rows: DataFrame, report: DataFrame) -> None:
-        """Publish rows and ledger entries together, if the written rows are as many as recorded."""
-        with self.folders[dataset].change() as draft:
-            written, recorded = side_by_side(
-                self.spark,
-                lambda: draft.append(OUTPUTS[dataset], rows),
-                lambda: draft.append(LEDGER, report).agg(F.sum("rows_added")).first()[0],
-            )
-            _check_count(dataset, written, recorded or 0)
+        handled = [entry.source_file for entry in entries]
+        return Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect, skip=handled)
+
+    def _publish(self, dataset: str, screened: Screened) -> None:
+        """Publish rows and ledger entries together, if the written rows are as many as recorded.
+
+        A file that holds only a header gets no entry, and alone makes no new version.
+        """
+        files, recorded = screened.report.agg(F.count("*"), F.sum("rows_added")).first()
+        if files:
+            with self.folders[dataset].change() as draft:
+                written, _ = side_by_side(
+                    self.spark,
+                    lambda: draft.append(OUTPUTS[dataset], screened.rows),
+                    lambda: draft.append(LEDGER, screened.report),
+                )
+                _check_count(dataset, written, recorded)
 
     def _run_job(self, dataset: str, steps: list[Callable[[], None]]) -> DataFrame | Exception:
         try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstage.functions import values
 from reelstage.functions.money import money_sum
 from reelstage.operators.cleaning import infer_types, missing_to_null
+from reelstage.operators.columns import with_blank_row
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import quantiles
 from reelstage.plans.purchases import purchase_conversions
@@ -27,9 +28,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     Equal values are counted first, so each distinct text is converted only once.
     """
     name, text, count = F.col("column_name"), F.col("text"), F.col("count")
+    rows = with_blank_row(raw.select(*PURCHASE_COLUMNS, F.lit(1).alias("count")), count=F.lit(0))
     counts = (
-        raw.unpivot([], PURCHASE_COLUMNS, "column_name", "text").groupBy(name, text).count()
-    ).withColumn("text", values.null_if_missing(text))
+        rows.unpivot(["count"], PURCHASE_COLUMNS, "column_name", "text")
+        .groupBy(name, text)
+        .agg(F.sum(count).alias("count"))
+        .withColumn("text", values.null_if_missing(text))
+    )
     misfit = F.coalesce(
         *(
             F.when(name == column, convert(text).isNull())

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.reelstage.taskRows"
 BROADCAST_BYTES = "spark.reelstage.broadcastBytes"
+LARGE_FILE_BYTES = "spark.reelstage.largeFileBytes"
 DATABASE_URL = "spark.reelstage.databaseUrl"
 
 
@@ -22,6 +23,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size above which a CSV file with multi-line fields is no longer read by a single task."""
+    return int(spark.conf.get(LARGE_FILE_BYTES, str(512 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,64 +2,113 @@
 
 A path is one file, a folder of files, or a folder of ``source_file=<name>`` folders for senders
 that cut a delivery into parts.
+
+Spark reads a file with multi-line fields in a single task. A file above
+``spark.reelstage.largeFileBytes`` is therefore read as plain lines, by many tasks, and its records
+are put together by :mod:`reelstage.operators.records`.
 """
 
-from collections.abc import Sequence
+import csv as text_csv
+import io
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstage import schemas
+from reelstage import schemas, settings
 from reelstage.functions import csv
-from reelstage.sources.files import STANDARD, Dialect, read_csv
-from reelstage.sources.storage import Location
+from reelstage.functions.values import null_if_empty
+from reelstage.operators.records import BLOCK_LINES, join_lines
+from reelstage.sources.files import STANDARD, Dialect
+from reelstage.sources.storage import File, Location
 
 _IN_PARTS = "source_file="
-
-
-def delivery_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of the deliveries at ``path``."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(path)
-    return [
-        unquote(name.removeprefix(_IN_PARTS)) if name.startswith(_IN_PARTS) else name
-        for name in Location(spark, path).names()
-    ]
-
-
-def read_by_name(
-    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = STANDARD
-) -> DataFrame:
-    """Read the text ``columns`` by their header names. All files must have the same header."""
-    entries = Location(spark, path).names()
-    sample = f"{path}/{entries[0]}" if _in_parts(entries) else path
-    header = read_csv(spark, sample, dialect=dialect).columns
-    rows = _scan(spark, path, header, dialect, enforceSchema=False)
-    return rows.select(*columns, "source_file")
-
-
-def read_by_position(
-    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = STANDARD
-) -> DataFrame:
-    """Read text ``columns`` by position, whatever the header calls them.
-
-    Absent fields are null, and ``too_many_fields`` marks a record that has more than expected.
-    """
-    rows = _scan(spark, path, [*columns, "_uneven"], dialect, columnNameOfCorruptRecord="_uneven")
-    split = csv.doubled_quote_fields if dialect.escape == '"' else csv.backslash_fields
-    surplus = F.when(F.size(split(F.col("_uneven"))) > len(columns), True).otherwise(False)
-    return rows.select(*columns, "source_file", surplus.alias("too_many_fields"))
-
-
-def _scan(
-    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect, **options
-) -> DataFrame:
-    reader = spark.read.options(header=True, **dialect.options, **options)
-    if _in_parts(Location(spark, path).names()):
-        rows = reader.csv(path, schema=schemas.as_text([*columns, "source_file"]))
-        return rows.withColumn("source_file", F.coalesce("source_file", F.lit("")))
-    return reader.csv(path, schema=schemas.as_text(columns)).withColumn("source_file", file_name())
+_HEADER_BYTES = 4096
+_HEADER_READERS = 16
+
+
+class Deliveries:
+    """The deliveries at a path, except for those named in ``skip``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dialect: Dialect = STANDARD,
+        skip: Collection[str] = (),
+    ):
+        self.spark = spark
+        self.path = str(path)
+        self.dialect = dialect
+        listed = [file for file in Location(spark, path).files() if file.size]
+        self._in_parts = any(file.folder.startswith(_IN_PARTS) for file in listed)
+        self._files: dict[str, list[File]] = defaultdict(list)
+        for file in listed:
+            name = unquote(file.folder.removeprefix(_IN_PARTS)) if self._in_parts else file.name
+            self._files[name].append(file)
+        self.names = sorted(self._files.keys() - set(skip))
+
+    def read_by_name(self, columns: Sequence[str]) -> DataFrame:
+        """Read text ``columns`` by their names in each delivery's own header."""
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            headers = pool.map(self._header, self.names)
+        groups = defaultdict(list)
+        for name, header in zip(self.names, headers):
+            if lacking := [column for column in columns if column not in header]:
+                raise ValueError(f"The header of {name} lacks {', '.join(lacking)}.")
+            groups[header].append(name)
+
+        parts = []
+        for header, names in groups.items() or [(tuple(columns), [])]:
+            fields = [f"field_{place}" for place in range(len(header))]
+            wanted = (F.col(fields[header.index(column)]).alias(column) for column in columns)
+            parts.append(self._read(names, fields).select(*wanted, "source_file"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def read_by_position(self, columns: Sequence[str]) -> DataFrame:
+        """Read text ``columns`` by position, whatever the headers call them.
+
+        Absent fields are null, and ``too_many_fields`` marks a record that has more than expected.
+        """
+        return self._read(self.names, columns)
+
+    def _header(self, name: str) -> tuple[str, ...]:
+        size, file = _HEADER_BYTES, self._files[name][0]
+        while b"\n" not in (head := file.head(size)) and len(head) == size:
+            size *= 16
+        lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
+        return tuple(next(filter(None, text_csv.reader(lines)), ()))
+
+    def _read(self, names: list[str], columns: Sequence[str]) -> DataFrame:
+        """Filters on a file's name or size are applied to the listing, before anything is read."""
+        reader = self.spark.read.options(
+            header=True, columnNameOfCorruptRecord="_uneven", **self.dialect.options
+        )
+        rows = self._scan(reader.format("csv"), [*columns, "_uneven"], names)
+        split = csv.doubled_quote_fields if self.dialect.escape == '"' else csv.backslash_fields
+        surplus = F.when(F.size(split(F.col("_uneven"))) > len(columns), True).otherwise(False)
+        wanted = [*columns, "source_file", surplus.alias("too_many_fields")]
+
+        limit = settings.large_file_bytes(self.spark)
+        sizes = (file.size for name in names for file in self._files[name])
+        if self.dialect != STANDARD or max(sizes, default=0) <= limit:
+            return rows.select(*wanted)
+        is_large = F.col("_metadata.file_size") > limit
+        lines = self._scan(self.spark.read.format("text").option("lineSep", "\n"), ["value"], names)
+        large = _read_in_parallel(lines.where(is_large), columns)
+        return rows.where(~is_large).select(*wanted).unionByName(large)
+
+    def _scan(self, reader, columns: list[str], names: list[str]) -> DataFrame:
+        if self._in_parts:
+            rows = reader.load(self.path, schema=schemas.as_text([*columns, "source_file"]))
+        else:
+            rows = reader.load(self.path, schema=schemas.as_text(columns))
+            rows = rows.withColumn("source_file", file_name())
+        return rows if len(names) == len(self._files) else rows.where(F.col("source_file").isin(names))
 
 
 def file_name() -> Column:
@@ -69,5 +118,27 @@ def file_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _in_parts(entries: Sequence[str]) -> bool:
-    return any(entry.startswith(_IN_PARTS) for entry in entries)
+def _read_in_parallel(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn a text scan of CSV files into their records. Broken quoting fails the read."""
+    # A split is always read in the same order, so these numbers survive a task's retry.
+    numbered = lines.select(
+        F.struct("_metadata.file_path", F.col("source_file").alias("name")).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+    block = F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES).alias("number"))
+    assembled = join_lines(numbered.withColumn("block", block), crlf=True)
+    for file in assembled.files.dropna().take(1):
+        raise ValueError(f"{file.source_file.file_path} can't be read: {file.fault}.")
+    records = assembled.records.where(F.col("record_no") > 0).select(
+        "source_file", csv.doubled_quote_fields(F.col("text")).alias("fields")
+    )
+    return records.select(
+        *(
+            null_if_empty(csv.doubled_quote_value(F.get("fields", place))).alias(name)
+            for place, name in enumerate(columns)
+        ),
+        F.col("source_file.name").alias("source_file"),
+        (F.size("fields") > len(columns)).alias("too_many_fields"),
+    )

@@ -1,7 +1,8 @@
 """Small file operations on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self.path = _java(spark, "org.apache.hadoop.fs.Path")(self.uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -21,21 +22,31 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
-    def is_file(self) -> bool:
-        return self.file_system.getFileStatus(self.path).isFile()
-
     def names(self) -> list[str]:
-        """The names in this folder, leaving out those that Spark hides (``_x``, ``.x``)."""
-        return sorted(name for name, _ in self._visible())
+        """The names in this folder, if it exists, leaving out those that Spark hides."""
+        entries = self.file_system.listStatus(self.path) if self.exists() else []
+        return sorted(filter(_is_visible, (entry.getPath().getName() for entry in entries)))
 
-    def sizes(self) -> dict[str, int]:
-        """The length in bytes of each visible entry of this folder; 0 for a sub-folder."""
-        return {name: entry.getLen() if entry.isFile() else 0 for name, entry in self._visible()}
+    def files(self) -> list["File"]:
+        """This file, or the visible files in this folder and all visible folders below it."""
+        codecs = _java(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
+            self.file_system.getConf()
+        )
+        found, folders = [], [self.path]
+        while folders:
+            for entry in self.file_system.listStatus(folders.pop()):
+                path = entry.getPath()
+                *_, folder, name = path.toString().split("/")
+                if _is_visible(name) and entry.isFile():
+                    found.append(File(folder, name, entry.getLen(), self.file_system, path, codecs))
+                elif _is_visible(name):
+                    folders.append(path)
+        return found
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -50,9 +61,32 @@ class Location:
         if target.exists() or not self.file_system.rename(draft.path, target.path):
             raise FileExistsError(target.uri)
 
-    def _visible(self) -> Iterator[tuple]:
-        if self.exists():
-            for entry in self.file_system.listStatus(self.path):
-                name = entry.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield name, entry
+
+@dataclass(frozen=True)
+class File:
+    """A listed file: the name of its folder, its own name and its size in bytes."""
+
+    folder: str
+    name: str
+    size: int
+    _file_system: Any = field(repr=False)
+    _path: Any = field(repr=False)
+    _codecs: Any = field(repr=False)
+
+    def head(self, size: int) -> bytes:
+        """The first bytes of the content, uncompressed if the file's name calls for it."""
+        stream, codec = self._file_system.open(self._path), self._codecs.getCodec(self._path)
+        try:
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))

@@ -81,9 +81,9 @@ class Version:
     retired: dict[str, list[str]] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
 
-    def paths(self, table: Table) -> list[str]:
-        """The sub-folders that hold the table, for programs that read the files themselves."""
-        return [f"{self.folder.path}/{part}" for part in self.parts.get(table.name, [])]
+    def paths(self, name: str) -> list[str]:
+        """The sub-folders that hold a table, for programs that read the files themselves."""
+        return [f"{self.folder.path}/{part}" for part in self.parts.get(name, [])]
 
     def has(self, table: Table) -> bool:
         return table.name in self.parts
@@ -93,7 +93,7 @@ class Version:
         if not self.has(table):
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
             return self.folder.spark.range(0).select(*nulls).limit(0)
-        rows = self._scan(table, self.paths(table))
+        rows = self._scan(table, self.paths(table.name))
         retired = self.retired.get(table.name)
         return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
 
@@ -117,8 +117,3 @@ class Version:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.load(paths, table.file_format, table.schema, **table.options)
-
-
-def publish(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Store a result as the table ``name``, in place of an earlier one, and return it as stored."""
-    return TableFolder(rows.sparkSession, path).replace(Table(name, rows.schema), rows)

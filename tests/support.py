@@ -2,6 +2,8 @@
 
 import csv
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -24,10 +26,10 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir) -> None:
     """The result has the SQL's column names, types and rows, with doubles equal to 9 places."""
     connection = connect(data_dir)
-    connection.register("actual", result.toArrow())
+    connection.register("actual", result.toArrow() if isinstance(result, DataFrame) else result)
     connection.execute(f"CREATE TABLE expected AS {sql}")
     actual, expected = (
         [column[:2] for column in connection.execute(f"DESCRIBE {table}").fetchall()]
@@ -44,9 +46,29 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     assert not surplus and not lacking, f"surplus: {surplus}\nlacking: {lacking}"
 
 
-def sql_cases(*pairs) -> list:
-    """Test parameters for pairs of a query and its SQL, named after the query."""
-    return [pytest.param(query, sql, id=query.__name__) for query, sql in pairs]
+class Prefetched:
+    """Computes the results of a module's selected parametrized tests, a few at a time.
+
+    On small inputs Spark mostly waits, so this takes a fraction of the time of one after another.
+    """
+
+    def __init__(self, request: pytest.FixtureRequest, compute: Callable):
+        cases = [
+            item.callspec.params
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        ]
+        self._pool = ThreadPoolExecutor(5)
+        self._futures = {frozenset(c.items()): self._pool.submit(compute, **c) for c in cases}
+
+    def get(self, **case):
+        return self._futures[frozenset(case.items())].result()
+
+    def __enter__(self) -> "Prefetched":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._pool.shutdown(cancel_futures=True)
 
 
 def arrow_table(rows, schema: StructType) -> pa.Table:
