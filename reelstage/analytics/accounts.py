@@ -8,7 +8,7 @@ from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.graphs import connected_components
 from reelstage.operators.joins import lookup
 from reelstage.plans.logs import parse_logs
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing, read_table
 from reelstage.sources.scratch import store
 
 
@@ -55,7 +55,7 @@ def group_accounts(reviews: DataFrame, logs: DataFrame) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households and rings: accounts connected through shared phone numbers, also along chains."""
     return group_accounts(
-        read_table(spark, data_dir, "movie_reviews"), read_table(spark, data_dir, "log_reviews")
+        read_table(spark, data_dir, "movie_reviews"), read_for_parsing(spark, data_dir, "log_reviews")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.parallel import side_by_side
 from reelstage.plans.logs import parse_logs
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing
 from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.versioned import Table, TableFolder, Version
 
@@ -65,5 +65,5 @@ def read_dimensions(version: Version) -> DataFrame:
 def log_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four dimension tables from the whole log feed and return their members."""
     folder = TableFolder(spark, scratch_path(spark, "dimensions"))
-    load_dimensions(read_table(spark, data_dir, "log_reviews"), folder)
+    load_dimensions(read_for_parsing(spark, data_dir, "log_reviews"), folder)
     return read_dimensions(folder.current())

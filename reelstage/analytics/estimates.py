@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstage.functions import text
 from reelstage.functions.money import line_amount, money_sum
 from reelstage.plans.logs import parse_logs
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing, read_table
 from reelstage.sources.scratch import measure
 
 # 2**15 registers give a standard error of about 0.6%, and small sets are counted all but exactly.
@@ -39,7 +39,7 @@ def estimate_addresses(logs: DataFrame) -> DataFrame:
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """From how many network addresses reviews come."""
-    return estimate_addresses(read_table(spark, data_dir, "log_reviews"))
+    return estimate_addresses(read_for_parsing(spark, data_dir, "log_reviews"))
 
 
 def estimate_invoice_quantiles(purchases: DataFrame) -> DataFrame:

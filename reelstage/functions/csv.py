@@ -35,12 +35,14 @@ def doubled_quote_value(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def is_backslash_line(line: Column) -> Column:
+    """Whether a line with backslash escapes is free of unclosed, stray and doubled quotes."""
+    return ~line.contains('"') | line.rlike(rf"\A{_BACKSLASH_FIELD}(?:,{_BACKSLASH_FIELD})*+\z")
+
+
 def backslash_fields(line: Column) -> Column:
     """The fields of a line with backslash escapes, each still in its quotes; null if malformed."""
-    well_formed = ~line.contains('"') | line.rlike(
-        rf"\A{_BACKSLASH_FIELD}(?:,{_BACKSLASH_FIELD})*+\z"
-    )
-    return F.when(well_formed, _fields(line, _BACKSLASH_FIELD))
+    return F.when(is_backslash_line(line), _fields(line, _BACKSLASH_FIELD))
 
 
 def backslash_value(field: Column) -> Column:

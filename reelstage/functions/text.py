@@ -34,8 +34,8 @@ def tokens(text: Column) -> Column:
 
 
 def bare_words(text: Column) -> Column:
-    """The lower-case words of a text without punctuation and line-break markup, for models."""
-    spaced = F.replace(F.lower(text), F.lit("<br />"), F.lit(" "))
+    """The words of a lower-case text without punctuation and line-break markup, for models."""
+    spaced = F.replace(text, F.lit("<br />"), F.lit(" "))
     return F.array_remove(F.split(spaced, r"""[ \t\n\x0B\f\r\xA0.,!?;:"()]+"""), "")
 
 
@@ -49,19 +49,18 @@ def is_content_word(token: Column) -> Column:
     return ~is_stop_word(token, ("", *ENGLISH_STOP_WORDS))
 
 
-def tokens_containing(text: Column, part: str) -> Column:
-    """The tokens that have the lower-case ``part`` anywhere in them, in order."""
-    pattern = rf"(?<!\S)\S*?{re.escape(part)}\S*+"
-    lowered = F.lower(text)
-    return F.when(lowered.contains(part), F.regexp_extract_all(lowered, F.lit(pattern), 0))
+def has_longer_token(text: Column, word: str) -> Column:
+    """Whether some token contains the lower-case ``word`` without being equal to it."""
+    return F.rlike(*_search(text, [word], r"{word}(?:\S|(?<=\S{word}))"))
 
 
 def tokens_before(text: Column, word: str) -> Column:
     """For each token equal to ``word``, the last non-empty token before it, or an empty string."""
-    ahead = rf"(?=\s*+{re.escape(word)}(?!\S))"
-    # The added space lets the start of the text match without touching the first token.
-    padded = F.concat(F.lit(" "), F.lower(text))
-    return F.regexp_extract_all(padded, F.lit(rf"(?<!\S)(?:\S++|\A){ahead}"), 0)
+    # Read backwards, the pattern starts with the word, and most positions fail on one character.
+    drow = re.escape(word[::-1])
+    pattern = rf"{drow}(?<!\S{drow})(?!\S)(?=\s*+(\S*+))"
+    found = F.regexp_extract_all(F.reverse(F.lower(text)), F.lit(pattern))
+    return F.reverse(F.transform(found, F.reverse))
 
 
 def without_stop_words(words: Column, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Column:
@@ -103,10 +102,17 @@ def _keyword_search(
         for word in dict.fromkeys(keyword.lower() for keyword in keywords)
         if word not in impossible and not set(word) & set(WHITE_SPACE)
     ]
-    # The word comes before the check of its left edge, so most positions fail on one character.
-    choices = "|".join(rf"{word}(?<!\S{word})" for word in map(re.escape, wanted)) or "(?!)"
-    pattern = rf"(?:{choices})(?!\S)"
-    # The Kelvin sign lower-cases to "k"; other ASCII words need no lower-cased copy of the text.
-    if all(word.isascii() and "k" not in word for word in wanted):
+    return _search(text, wanted, r"{word}(?<!\S{word})(?!\S)")
+
+
+def _search(text: Column, words: Sequence[str], template: str) -> tuple[Column, Column]:
+    """The text to search and a pattern for any of the lower-case words, each in the template.
+
+    A template should start with the word, so that most positions fail on one character.
+    """
+    pattern = "|".join(template.format(word=re.escape(word)) for word in words) or "(?!)"
+    # Only "k" and "i" are the lower case of a letter beyond ASCII, so most words need no
+    # lower-cased copy of the text.
+    if all(word.isascii() and "k" not in word and not word.endswith("i") for word in words):
         return text, F.lit(f"(?i){pattern}")
     return F.lower(text), F.lit(pattern)

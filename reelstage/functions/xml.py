@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelstage.functions.values import null_if_empty
-
 # Java looks a list of single characters up in a table, several times faster than it tests ranges.
 _NAME = rf"[{string.ascii_letters}_][{string.ascii_letters}{string.digits}_.\-]*"
 _ASCII = "[{}]*".format(
@@ -30,29 +28,27 @@ _TEXT = f"{_ASCII}(?:(?:&amp;|{_BEYOND_ASCII}){_ASCII})*+"
 _INDENT = r"[ \t\n]*"
 
 
-def plain_texts(document: Column, paths: Sequence[str]) -> Column:
-    """An array with the text at each path and, last, the document if it isn't plain.
-
-    For a plain document the last item is empty and the texts are final but for :func:`unescape`.
-    A null or empty document gives null.
-    """
+def pack_texts(document: Column, paths: Sequence[str]) -> Column:
+    """Match a document against the plain pattern, once, for :func:`unpack_texts` to take apart."""
     tree: dict = {}
     for index, path in enumerate(paths):
         node = {"children": tree}
         for name in _steps(path):
             node = node["children"].setdefault(name, {"children": {}, "groups": []})
         node["groups"].append(f"field{index}")
-    tags = (f"tag{number}" for number in itertools.count())
-    plain = rf"<(?<root>{_NAME})>{_INDENT}{_children_pattern(tree, tags)}</\k<root>>{_INDENT}"
-    # A plain text never holds "<", which makes it a safe separator.
-    packed = "".join(f"${{field{index}}}<" for index in range(len(paths))) + "${other}"
-    either = rf"\A(?:{plain}\z|(?<other>(?s:.++)))"
-    return F.split(F.regexp_replace(null_if_empty(document), either, packed), "<", len(paths) + 1)
+    children = _children_pattern(tree, (f"tag{number}" for number in itertools.count()))
+    plain = rf"<(?<root>{_NAME})>{_INDENT}{children}</\k<root>(?<end>>){_INDENT}"
+    # A plain text never holds "<" or ">": the first separates texts, the second marks a match.
+    packed = "${end}" + "".join(f"${{field{index}}}<" for index in range(len(paths))) + "${other}"
+    return F.regexp_replace(document, rf"\A(?:{plain}\z|(?<other>(?s:.++)))", packed)
 
 
-def unescape(plain_text: Column) -> Column:
-    """Resolve the one entity that a plain document may use."""
-    return F.replace(plain_text, F.lit("&amp;"), F.lit("&"))
+def unpack_texts(packed: Column, paths: Sequence[str]) -> tuple[Column, Column]:
+    """The array of a plain document's texts, and the document if it isn't plain. One is null."""
+    is_plain = packed.startswith(">")
+    unescaped = F.replace(F.ltrim(packed, F.lit(">")), F.lit("&amp;"), F.lit("&"))
+    document = F.get(F.split(packed, "<", len(paths) + 1), len(paths))
+    return F.when(is_plain, F.split(unescaped, "<")), F.when(~is_plain, document)
 
 
 def parsed_texts(document: Column, paths: Sequence[str]) -> Column:
@@ -76,9 +72,8 @@ def outline(document: Column) -> Column:
 
     Documents from one producer share a handful of outlines, so few need to be parsed.
     """
-    bare_tag = f"</?{_NAME}/?>"
-    only_tags_and_text = document.rlike(rf"\A(?:{bare_tag}{_TEXT})++(?<=>)\z")
-    emptied = F.regexp_replace(document, ">[^<]++<", ">-<")
+    only_tags_and_text = ~(document.contains("<!") | document.contains("<?"))
+    emptied = F.regexp_replace(document, f">(?!<){_TEXT}<", "><")
     return F.when(only_tags_and_text, emptied).otherwise(document)
 
 

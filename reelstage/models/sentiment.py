@@ -18,6 +18,7 @@ from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, scratch_path
 
 _FEATURES = 2**16
+_NEGATIONS = ("not", "n't", "never")
 
 
 def train_sentiment(examples: DataFrame, rows: int) -> PipelineModel:
@@ -92,5 +93,7 @@ def learned_review_sentiment(
 
 def _with_words(reviews: DataFrame) -> DataFrame:
     """Add the words of each review, with a negation glued to the word that follows it."""
-    negated = F.regexp_replace(F.lower("review_str"), r"(?<=not|n't|never) ++", "~")
-    return reviews.withColumn("words", text.bare_words(F.coalesce(negated, F.lit(""))))
+    glued = F.coalesce(F.lower("review_str"), F.lit(""))
+    for negation in _NEGATIONS:
+        glued = F.replace(glued, F.lit(f"{negation} "), F.lit(f"{negation}~"))
+    return reviews.withColumn("words", text.bare_words(glued))

@@ -26,7 +26,7 @@ def find_topics(reviews: DataFrame, topics: int = 12, seed: int = 7) -> DataFram
     All three are null for a review without any word that tells themes apart. The model is fitted
     online, on a fresh random batch of reviews in each pass, and then applied to every review.
     """
-    words = text.bare_words(F.coalesce("review_str", F.lit("")))
+    words = text.bare_words(F.coalesce(F.lower("review_str"), F.lit("")))
     documents = measure(current_reviews(reviews).select("id_review", words.alias("words")))
     vocabulary = _telling_words(documents.frame, documents.rows)
     if not vocabulary:

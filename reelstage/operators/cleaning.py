@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from reelstage.functions import values
-from reelstage.operators.columns import column
+from reelstage.operators.columns import column, with_costly_column
 
 Converter = Callable[[Column], Column]
 
@@ -50,7 +50,7 @@ def key_to_int(df: DataFrame, key: str, *, strict: bool = True) -> DataFrame:
 
 def parse_date(df: DataFrame, name: str, layout: str = values.LOG_DATE_LAYOUT) -> DataFrame:
     """Replace a text column by its date; anything but a real date in ``layout`` gives null."""
-    return df.withColumn(name, values.to_date(column(name), layout))
+    return with_costly_column(df, name, values.to_date(column(name), layout))
 
 
 def converters(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstage import settings
+from reelstage.operators.sizing import estimated_bytes
 from reelstage.sources.scratch import measure, row_token, store, total_bytes
 
 # Beyond the most frequent keys of this number, no key holds more than 1/10,000 of the rows.
@@ -108,5 +109,4 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
 def _spark_broadcasts(table: DataFrame) -> bool:
     """Whether the table is below ``spark.sql.autoBroadcastJoinThreshold`` by its files alone."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return estimated_bytes(table) <= threshold

@@ -1,0 +1,23 @@
+"""Decisions that depend on the size of a table's files."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan one task per this many bytes, until every core has one.
+_BYTES_PER_TASK = 4 * 1024 * 1024
+_WORTH_SPREADING = 700 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the sizes of the files it is read from."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table's rows over all cores if its files are too few bytes to occupy them.
+
+    Parsing costs far more per row than a shuffle, and a well-compressed file of a million rows is
+    read by two or three tasks. A larger table, as on any cluster, is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    few_tasks = _WORTH_SPREADING < estimated_bytes(scan) < _BYTES_PER_TASK * cores // 2
+    return scan.repartition(cores) if few_tasks else scan

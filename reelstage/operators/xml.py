@@ -23,21 +23,17 @@ def xml_to_struct(
     A null or malformed document fails the job, or, if not ``strict``, gives a null struct.
     """
     routes = list(paths.values())
-    split = df.withColumn("_plain", xml.plain_texts(F.col(source), routes))
-    plain, parsed = F.col("_plain"), F.col("_parsed")
-    irregular = plain[len(routes)]
-    split = with_costly_column(split, "_parsed", xml.parsed_texts(irregular, routes))
-
-    from_plain = [F.when(plain[i] != "", xml.unescape(plain[i])) for i in range(len(routes))]
-    from_parser = [null_if_empty(parsed[i]) for i in range(len(routes))]
-    # Reading the parser's result first keeps filters on the struct above the single parse.
-    fields = F.when(parsed.isNotNull(), _struct(paths, from_parser)).when(
-        irregular == "", _struct(paths, from_plain)
-    )
+    packed = df.withColumn("_packed", xml.pack_texts(F.col(source), routes))
+    plain, irregular = xml.unpack_texts(F.col("_packed"), routes)
+    found = with_costly_column(packed, "_texts", F.coalesce(plain, xml.parsed_texts(irregular, routes)))
+
+    texts = F.col("_texts")
+    values = (null_if_empty(F.get(texts, place)).alias(name) for place, name in enumerate(paths))
+    fields = F.when(texts.isNotNull(), F.struct(*values))
     if strict:
         shown = F.coalesce(F.col(source), F.lit("null"))
         fields = fields.otherwise(F.raise_error(F.concat(F.lit("Not well-formed XML: "), shown)))
-    return split.withColumn(target, fields).drop("_plain", "_parsed")
+    return found.withColumn(target, fields).drop("_packed", "_texts")
 
 
 def xml_first_text(
@@ -46,7 +42,3 @@ def xml_first_text(
     """Add the text of the first element at one path."""
     parsed = xml_to_struct(df, source, {"text": path}, target, strict=strict)
     return parsed.withColumn(target, F.col(target)["text"])
-
-
-def _struct(names, values):
-    return F.struct(*(value.alias(name) for name, value in zip(names, values)))

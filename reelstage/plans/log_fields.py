@@ -13,7 +13,7 @@ from reelstage.operators.cleaning import parse_date
 from reelstage.operators.columns import flatten_struct
 from reelstage.operators.xml import xml_first_text, xml_to_struct
 from reelstage.plans.logs import LOG_PATHS, parse_logs
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing
 
 # Elements that newer clients send and the log job doesn't stage.
 FURTHER_PATHS = {
@@ -29,7 +29,7 @@ def log_path_text(
     spark: SparkSession, data_dir: str, paths: Mapping[str, str] = FURTHER_PATHS
 ) -> DataFrame:
     """One column per path, of any depth, for every log."""
-    logs = read_table(spark, data_dir, "log_reviews")
+    logs = read_for_parsing(spark, data_dir, "log_reviews")
     parsed = xml_to_struct(logs, "log", paths, "info", strict=False)
     return flatten_struct(parsed, "info", keep=["id_review"])
 
@@ -46,7 +46,7 @@ def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each log's first ``location`` element."""
-    logs = read_table(spark, data_dir, "log_reviews")
+    logs = read_for_parsing(spark, data_dir, "log_reviews")
     found = xml_first_text(logs, "log", LOG_PATHS["location"], "location", strict=False)
     return found.select("id_review", "location")
 
@@ -60,4 +60,4 @@ def log_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of the log job, computed straight from the archived feed, row for row."""
-    return parse_logs(read_table(spark, data_dir, "log_reviews")).select(*schemas.STAGED_LOGS.names)
+    return parse_logs(read_for_parsing(spark, data_dir, "log_reviews")).select(*schemas.STAGED_LOGS.names)

@@ -9,8 +9,8 @@ from reelstage import schemas
 from reelstage.functions.values import time_literal
 from reelstage.operators.joins import lookup
 from reelstage.plans.logs import parse_logs
-from reelstage.sources.datasets import read_table
-from reelstage.sources.scratch import measure, scratch_path, store
+from reelstage.sources.datasets import read_for_parsing
+from reelstage.sources.scratch import measure, row_token, scratch_path, store
 from reelstage.sources.storage import Location
 from reelstage.sources.versioned import Table, TableFolder
 
@@ -18,6 +18,7 @@ _DELIVERY = schemas.DELIVERY.names
 _ROWS = schemas.schema(schemas.STAGED_LOGS, schemas.DELIVERY)
 _STAGED_DELIVERIES = Table("deliveries", schemas.DELIVERY)
 _UNFINISHED = "unfinished"
+_ROWS_PER_FILE = 5_000_000
 
 
 class DatedLogs:
@@ -41,23 +42,26 @@ class DatedLogs:
         """Stage the rows of each delivery, a ``source_file`` and ``arrived_at``, not staged yet."""
         ledger = self._ledger.current()
         staged = ledger.read(_STAGED_DELIVERIES)
-        fresh = measure(logs.select(*_DELIVERY).distinct().join(staged, _DELIVERY, "anti"))
-        if not fresh.rows:
+        pending = lookup(logs, staged, _DELIVERY, "anti")
+        parsed = measure(parse_logs(pending).select(*_ROWS.names))
+        if not parsed.rows:
             return
-        rows = parse_logs(lookup(logs, fresh.frame, _DELIVERY, "semi")).select(*_ROWS.names)
+        rows, fresh = parsed.frame, parsed.frame.select(*_DELIVERY).distinct()
         # The mark stays once set: a later refresh needn't offer the deliveries that were cut short.
         unfinished = ledger.marks.get(_UNFINISHED, False)
         if unfinished:
             # A refresh that stopped may have written any part of these deliveries.
-            written = lookup(self.read(), fresh.frame, _DELIVERY, "semi").select(*_ROWS.names)
+            written = lookup(self.read(), fresh, _DELIVERY, "semi").select(*_ROWS.names)
             rows = store(rows.exceptAll(written))
 
         with self._ledger.change() as draft:
             draft.marks[_UNFINISHED] = True
-        # Rebalancing gives few files per date, and splits a date that is too large for one task.
-        rows.hint("rebalance", "log_date").write.parquet(self.path, "append", "log_date")
+        # Ranges give few files per date, and still split a date that is too large for one task.
+        tasks = max(self.spark.sparkContext.defaultParallelism, parsed.rows // _ROWS_PER_FILE)
+        ranged = rows.withColumn("_token", row_token()).repartitionByRange(tasks, "log_date", "_token")
+        ranged.drop("_token").write.parquet(self.path, "append", "log_date")
         with self._ledger.change() as draft:
-            draft.append(_STAGED_DELIVERIES, fresh.frame)
+            draft.append(_STAGED_DELIVERIES, fresh)
             draft.marks[_UNFINISHED] = unfinished
 
 
@@ -65,7 +69,7 @@ def log_partition_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2021, 10, 1)
 ) -> DataFrame:
     """Stage the logs that arrived before ``cutoff``, refresh with the rest, and compare each date."""
-    logs = read_table(spark, data_dir, "log_reviews")
+    logs = read_for_parsing(spark, data_dir, "log_reviews")
     table = DatedLogs(spark, scratch_path(spark, "dated-logs"))
     early = F.col("arrived_at") < time_literal(cutoff)
     table.refresh(logs.where(early))

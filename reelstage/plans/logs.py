@@ -10,7 +10,7 @@ from reelstage.operators.versions import latest
 from reelstage.operators.xml import xml_to_struct
 from reelstage.parallel import side_by_side
 from reelstage.plans.screening import Screened, screen_files
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect, write_avro
 from reelstage.sources.scratch import scratch_path, store
@@ -101,5 +101,5 @@ def stage_logs_tolerantly(logs: DataFrame, folder: TableFolder) -> None:
 def log_staging_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the whole log feed without refusing any file, and return the staged table."""
     folder = TableFolder(spark, scratch_path(spark, "logs"))
-    stage_logs_tolerantly(read_table(spark, data_dir, "log_reviews"), folder)
+    stage_logs_tolerantly(read_for_parsing(spark, data_dir, "log_reviews"), folder)
     return folder.read(FLAGGED_LOGS)

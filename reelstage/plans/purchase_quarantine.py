@@ -9,7 +9,7 @@ from reelstage import schemas
 from reelstage.parallel import side_by_side
 from reelstage.plans.purchases import LOADED, NO_CUSTOMER, PURCHASES, REJECTED, check_purchases
 from reelstage.schemas import PURCHASE_COLUMNS
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing
 from reelstage.sources.scratch import measure, scratch_path
 from reelstage.sources.versioned import Table, TableFolder
 
@@ -86,4 +86,4 @@ def load_with_quarantine(raw: DataFrame, folder: TableFolder) -> DataFrame:
 def purchase_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole purchase feed row by row and tell what became of each row."""
     folder = TableFolder(spark, scratch_path(spark, "purchases"))
-    return load_with_quarantine(read_table(spark, data_dir, "purchase_raw"), folder)
+    return load_with_quarantine(read_for_parsing(spark, data_dir, "purchase_raw"), folder)

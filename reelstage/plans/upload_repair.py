@@ -11,16 +11,17 @@ from reelstage.functions import csv
 from reelstage.functions.values import null_if_empty
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of
-from reelstage.plans.uploads import review_field, review_headers
+from reelstage.operators.sizing import spread
+from reelstage.plans.uploads import REVIEW_COLUMNS, review_field, review_headers
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import store
 
-# A line further than this from the start of a torn record is reported on its own, not joined to it.
+# A line further than this from the start of a torn record is reported by itself, not joined to it.
 LONGEST_RECORD_LINES = 10_000
 
-_LAYOUT = ["width", "text_at", "cid_at", "id_review_at"]
+_LAYOUT = ["width", *(f"{name}_at" for name in REVIEW_COLUMNS)]
 _NUMBER = r"\A *+[0-9.]*+ *+\z"
-_PROSE = r"[^ ,] ++[^ ,]"
+_SEVERAL_WORDS = r"[^ ,] ++[^ ,]"
 
 
 def repair_review_lines(lines: DataFrame) -> DataFrame:
@@ -30,34 +31,14 @@ def repair_review_lines(lines: DataFrame) -> DataFrame:
     ``unrecovered`` and keeps its raw text as ``review_str``, so no line is lost.
     """
     classified = store(_classify(lines))
-    is_intact, text = F.col("kind") == "intact", F.col("line_text")
-    intact = classified.where(is_intact).select(
-        "source_file", "line_no", F.lit(1).alias("line_count"), "record.*"
-    )
-
-    # Intact lines are needed too: one that lies between a torn start and a piece separates them.
-    starts = classified.where(F.col("kind") != "piece").select(
-        "source_file", "line_no", F.struct("line_no", "kind").alias("start")
-    )
-    damaged = classified.where(~is_intact).drop("record")
-    placed = as_of(damaged, starts, ["source_file"], "line_no", "start")
-    belongs = (F.col("start.kind") == "torn") & (
-        F.col("line_no") - F.col("start.line_no") < LONGEST_RECORD_LINES
-    )
-    first_line = F.when(belongs, F.col("start.line_no")).otherwise(F.col("line_no"))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = (
-        placed.groupBy("source_file", first_line.alias("first_line"), *_LAYOUT)
-        .agg(F.rtrim(F.array_join(pieces["line_text"], "\n"), F.lit("\n")).alias("line_text"))
-        .where(F.trim(text) != "")
-    )
-    repaired = joined.withColumn("parts", F.split(text, ",")).select(
+    intact = classified.where(F.col("kind") == "intact").select(
         "source_file",
-        F.col("first_line").alias("line_no"),
-        (F.regexp_count(text, F.lit("\n")) + 1).alias("line_count"),
-        _from_both_ends(text, F.col("parts")).alias("record"),
+        "line_no",
+        F.lit(1).alias("line_count"),
+        *REVIEW_COLUMNS,
+        F.col("kind").alias("repair"),
     )
-    return intact.unionByName(repaired.select("source_file", "line_no", "line_count", "record.*"))
+    return intact.unionByName(_read_from_both_ends(_join_pieces(classified)))
 
 
 def review_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,93 +46,116 @@ def review_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_review_lines(read_table(spark, data_dir, "review_csv_lines"))
 
 
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's header. If it names no text column, the text is the first column that is no id."""
+    is_other = F.transform("names", lambda name: ~name.isin("cid", "id_review"))
+    first_other = F.array_position(is_other, True).cast("int") - 1
+    text_at = F.when(F.col("review_str_at") >= 0, F.col("review_str_at")).otherwise(first_other)
+    headers = review_headers(lines).withColumns({"width": F.size("names"), "review_str_at": text_at})
+    return headers.select("source_file", "header_line", *_LAYOUT)
+
+
 def _classify(lines: DataFrame) -> DataFrame:
-    """Give each line its ``kind``: an ``intact`` record, the start of a ``torn`` one, or a ``piece``."""
-    # A header that calls the text something else has it in the first column that is no id.
-    unnamed = F.transform("names", lambda name: ~name.isin("cid", "id_review"))
-    text_at = F.when(F.col("review_str_at") >= 0, F.col("review_str_at")).otherwise(
-        F.array_position(unnamed, True).cast("int") - 1
-    )
-    layouts = review_headers(lines).withColumns({"width": F.size("names"), "text_at": text_at})
-    body = lookup(lines, layouts.select("source_file", "header_line", *_LAYOUT), ["source_file"])
-    line, fields = F.col("line_text"), F.col("fields")
-    split = body.where(F.col("line_no") > F.col("header_line")).withColumn(
-        "fields", csv.backslash_fields(line)
+    """Give each line its ``kind``: an ``intact`` record, a ``torn`` one's start, or a ``piece``."""
+    line, fields, text_at = F.col("line_text"), F.col("fields"), F.col("review_str_at")
+    split = (
+        lookup(spread(lines), _layouts(lines), ["source_file"])
+        .where(F.col("line_no") > F.col("header_line"))
+        .withColumn("fields", csv.backslash_fields(line))
+        .withColumns({name: review_field(fields, F.col(f"{name}_at")) for name in REVIEW_COLUMNS})
     )
 
-    text_field = F.get(fields, "text_at")
-    id_follows_text = F.col("id_review_at") > F.col("text_at")
+    quoted = F.get(fields, text_at).startswith('"')
+    id_ends_text = (F.col("id_review_at") > text_at) & F.col("id_review").rlike(_NUMBER)
     # Surplus fields are harmless if the text visibly ends before them.
-    text_ends = text_field.startswith('"') | (
-        id_follows_text & F.get(fields, "id_review_at").rlike(r"\A[0-9]++\z")
-    )
-    complete = (F.size(fields) == F.col("width")) | ((F.size(fields) > F.col("width")) & text_ends)
-    ids = F.concat_ws(",", F.get(fields, "cid_at"), F.get(fields, "id_review_at"))
+    surplus = F.size(fields) - F.col("width")
+    has_all_fields = (surplus == 0) | ((surplus > 0) & (quoted | id_ends_text))
+    complete = has_all_fields & ~F.concat_ws(",", "cid", "id_review").rlike(_SEVERAL_WORDS)
     # Unquoted text in the last column may go on in the next line, however complete this one looks.
-    open_ended = (F.col("text_at") == F.col("width") - 1) & ~text_field.startswith('"')
-    intact = complete & ~ids.rlike(_PROSE) & ~open_ended
-    parts = F.split(line, ",")
-    leading = F.slice(parts, 1, F.greatest("text_at", F.lit(0)))
-    opens_text = F.get(parts, "text_at").startswith('"') & F.forall(
-        leading, lambda part: ~part.contains('"')
-    )
-    starts_with_ids = (F.size(leading) > 0) & F.forall(leading, lambda part: part.rlike(_NUMBER))
+    open_ended = (text_at == F.col("width") - 1) & ~quoted
     kind = (
         F.when(F.trim(line) == "", "piece")
-        .when(intact, "intact")
-        .when(starts_with_ids | opens_text | (complete & ~ids.rlike(_PROSE)), "torn")
+        .when(complete, F.when(open_ended, "torn").otherwise("intact"))
+        .when(_starts_like_a_record(line, text_at), "torn")
         .otherwise("piece")
     )
-    values = [review_field(fields, F.col(at)) for at in ("cid_at", "id_review_at", "text_at")]
+    is_intact = F.col("kind") == "intact"
     return split.withColumn("kind", kind).select(
         "source_file",
         "line_no",
         "kind",
         *_LAYOUT,
-        F.when(F.col("kind") != "intact", line).alias("line_text"),
-        F.when(F.col("kind") == "intact", _record(*values, F.lit("intact"))).alias("record"),
+        F.when(~is_intact, line).alias("line_text"),
+        *(F.when(is_intact, F.col(name)).alias(name) for name in REVIEW_COLUMNS),
+    )
+
+
+def _starts_like_a_record(line: Column, text_at: Column) -> Column:
+    """Whether the columns before the text are numbers, or a quote opens where the text belongs."""
+    leading = F.substring_index(line, '"', 1)
+    opens_text = line.contains('"') & (F.regexp_count(leading, F.lit(",")) == text_at)
+    ids = F.array_join(F.slice(F.split(line, ","), 1, F.greatest(text_at, F.lit(0))), "")
+    return (opens_text & leading.rlike(r"(?:\A|,)\z")) | ((text_at > 0) & ids.rlike(_NUMBER))
+
+
+def _join_pieces(classified: DataFrame) -> DataFrame:
+    """The ``text`` of each torn start with the pieces after it, and of each piece without one."""
+    # Intact lines are needed too: one that lies between a torn start and a piece separates them.
+    starts = classified.where(F.col("kind") != "piece").select(
+        "source_file", "line_no", F.struct("line_no", "kind").alias("start")
+    )
+    damaged = classified.where(F.col("kind") != "intact").drop(*REVIEW_COLUMNS)
+    placed = as_of(damaged, starts, ["source_file"], "line_no", "start")
+    distance = F.col("line_no") - F.col("start.line_no")
+    belongs = (F.col("start.kind") == "torn") & (distance < LONGEST_RECORD_LINES)
+    first_line = F.when(belongs, F.col("start.line_no")).otherwise(F.col("line_no"))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        placed.groupBy("source_file", first_line.alias("first_line"), *_LAYOUT)
+        .agg(F.rtrim(F.array_join(pieces, "\n"), F.lit("\n")).alias("text"))
+        .where(F.trim("text") != "")
     )
 
 
-def _from_both_ends(text: Column, parts: Column) -> Column:
-    """Read a damaged record, split at every comma, by counting columns from its start and its end.
+def _read_from_both_ends(records: DataFrame) -> DataFrame:
+    """Split damaged records at every comma and count their columns from the start and the end.
 
     A quoted text ends at the record's last quote, even if columns after it are missing.
     """
-    text_at = F.col("text_at")
+    text, parts, text_at = F.col("text"), F.col("parts"), F.col("review_str_at")
+    surplus, middle, readable = F.col("surplus"), F.col("middle"), F.col("readable")
     closed = F.get(parts, text_at).startswith('"') & text.rlike(r'(?s)".*"(?:,[^"]*+)?\z')
     after_text = F.regexp_count(F.substring_index(text, '"', -1), F.lit(","))
-    surplus = F.size(parts) - F.when(closed, text_at + 1 + after_text).otherwise(F.col("width"))
+    width = F.when(closed, text_at + 1 + after_text).otherwise(F.col("width"))
 
-    def id_column(at: str) -> Column:
-        position = F.when(F.col(at) > text_at, F.col(at) + surplus).otherwise(F.col(at))
-        return F.get(parts, position)
+    def id_column(name: str) -> Column:
+        at = F.col(f"{name}_at")
+        return null_if_empty(F.get(parts, F.when(at > text_at, at + surplus).otherwise(at)))
 
-    middle = F.array_join(F.slice(parts, text_at + 1, surplus + 1), ",")
-    enclosed = middle.rlike(r'(?s)\A".*"\z')
-    unquoted = csv.resolve_backslashes(F.replace(csv.between_quotes(middle), F.lit('""'), F.lit('"')))
+    has_room = (surplus >= 0) & (text_at >= 0)
+    between = F.when(has_room, F.array_join(F.slice(parts, text_at + 1, surplus + 1), ","))
+    unquoted = F.replace(csv.between_quotes(middle), F.lit('""'), F.lit('"'))
+    review = F.when(middle.rlike(r'(?s)\A".*"\z'), csv.resolve_backslashes(unquoted))
     repair = (
-        F.when(text.contains("\n"), "line_breaks")
-        .when(csv.backslash_fields(text).isNull(), "quotes")
+        F.when(~readable, "unrecovered")
+        .when(text.contains("\n"), "line_breaks")
+        .when(~csv.is_backslash_line(text), "quotes")
         .when(surplus > 0, "commas")
         .otherwise("intact")
     )
-    id_review = id_column("id_review_at")
-    readable = (surplus >= 0) & (text_at >= 0) & F.coalesce(id_review, F.lit("")).rlike(_NUMBER)
-    nothing = F.lit(None).cast("string")
-    recovered = _record(
-        null_if_empty(id_column("cid_at")),
-        null_if_empty(id_review),
-        null_if_empty(F.when(enclosed, unquoted).otherwise(middle)),
-        repair,
-    )
-    return F.when(readable, recovered).otherwise(_record(nothing, nothing, text, F.lit("unrecovered")))
-
-
-def _record(cid: Column, id_review: Column, review_str: Column, repair: Column) -> Column:
-    return F.struct(
-        cid.alias("cid"),
-        id_review.alias("id_review"),
-        review_str.alias("review_str"),
-        repair.alias("repair"),
+    return (
+        records.withColumn("parts", F.split(text, ","))
+        .withColumn("surplus", F.size(parts) - width)
+        .withColumns({"cid": id_column("cid"), "id_review": id_column("id_review"), "middle": between})
+        .withColumn("readable", has_room & F.coalesce("id_review", F.lit("")).rlike(_NUMBER))
+        .withColumn("review_str", F.when(readable, F.coalesce(review, middle)).otherwise(text))
+        .select(
+            "source_file",
+            F.col("first_line").alias("line_no"),
+            (F.regexp_count(text, F.lit("\n")) + 1).alias("line_count"),
+            F.when(readable, F.col("cid")).alias("cid"),
+            F.when(readable, F.col("id_review")).alias("id_review"),
+            null_if_empty(F.col("review_str")).alias("review_str"),
+            repair.alias("repair"),
+        )
     )

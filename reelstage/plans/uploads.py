@@ -12,6 +12,7 @@ from reelstage.functions.values import null_if_empty
 from reelstage.operators.cleaning import missing_to_null
 from reelstage.operators.joins import lookup
 from reelstage.operators.records import BLOCK_LINES, join_lines
+from reelstage.operators.sizing import spread
 from reelstage.parallel import side_by_side
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.datasets import read_table
@@ -52,7 +53,7 @@ def scan_review_lines(lines: DataFrame, findings: TableFolder) -> DataFrame:
     and the files whose header lacks a column, are added to ``findings``.
     """
     headers = store(review_headers(lines))
-    body = lookup(lines, headers.drop("names"), ["source_file"], "inner").where(
+    body = lookup(spread(lines), headers.drop("names"), ["source_file"], "inner").where(
         (F.col("line_no") > F.col("header_line")) & (F.trim("line_text") != "")
     )
     split = body.withColumn("fields", csv.backslash_fields(F.col("line_text")))
@@ -64,7 +65,7 @@ def scan_review_lines(lines: DataFrame, findings: TableFolder) -> DataFrame:
         side_by_side(
             lines.sparkSession,
             lambda: draft.append(FAULTY_FILES, incomplete),
-            lambda: draft.append(MALFORMED_LINES, split.where(F.col("fields").isNull())),
+            lambda: draft.append(MALFORMED_LINES, body.where(~csv.is_backslash_line(F.col("line_text")))),
         )
     return split.select(
         "source_file",

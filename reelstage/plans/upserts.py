@@ -17,7 +17,7 @@ from reelstage.plans.purchase_quarantine import PURCHASE_QUARANTINE, check_rows
 from reelstage.plans.purchases import PURCHASES
 from reelstage.plans.reviews import VERSION_ORDER, current_reviews
 from reelstage.schemas import PURCHASE_COLUMNS
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing, read_table
 from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.versioned import Table, TableFolder, Version
 
@@ -52,7 +52,7 @@ def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
 def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the purchase feed into a copy of the purchase table and return that table."""
     folder = _copy_of_purchases(spark, data_dir)
-    merge_purchases(read_table(spark, data_dir, "purchase_raw"), folder)
+    merge_purchases(read_for_parsing(spark, data_dir, "purchase_raw"), folder)
     return folder.read(PURCHASES)
 
 

@@ -44,9 +44,12 @@ def find_near_misses(reviews: DataFrame, keyword: str = text.KEYWORD) -> DataFra
 
     ``unflagged_rows`` are the reviews that have such a token and that the rule labels 0.
     """
-    around = text.tokens_containing(F.col("review_str"), keyword)
-    found = reviews.select(around.alias("tokens")).withColumn(
-        "flagged", F.array_contains("tokens", keyword)
+    review = F.col("review_str")
+    around = F.filter(text.split_tokens(review), lambda token: token.contains(keyword))
+    found = (
+        reviews.where(text.has_longer_token(review, keyword))
+        .select(around.alias("tokens"))
+        .withColumn("flagged", F.array_contains("tokens", keyword))
     )
     once = F.col("once_per_row")
     return (

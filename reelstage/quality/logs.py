@@ -9,7 +9,7 @@ from reelstage.functions import values, xml
 from reelstage.operators.ordered import first_reaching
 from reelstage.operators.text import explode_for_counting
 from reelstage.plans.logs import extract_fields, parse_logs
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing, read_table
 
 # A log that lands more than this many days after its date is late.
 LATE_AFTER_DAYS = 14
@@ -47,7 +47,7 @@ def count_elements(logs: DataFrame) -> DataFrame:
 
 def log_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element that the logs hold and when it first appeared, to spot schema drift."""
-    return count_elements(read_table(spark, data_dir, "log_reviews"))
+    return count_elements(read_for_parsing(spark, data_dir, "log_reviews"))
 
 
 def count_field_faults(logs: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def count_field_faults(logs: DataFrame) -> DataFrame:
 
 def log_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality report with one row per delivered log file."""
-    return count_field_faults(read_table(spark, data_dir, "log_reviews"))
+    return count_field_faults(read_for_parsing(spark, data_dir, "log_reviews"))
 
 
 def with_delay(logs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def measure_delays(logs: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
 
 def log_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late logs arrive, which tells how long a date must stay open for reloads."""
-    return measure_delays(read_table(spark, data_dir, "log_reviews"))
+    return measure_delays(read_for_parsing(spark, data_dir, "log_reviews"))
 
 
 def reconcile_ids(reviews: DataFrame, logs: DataFrame) -> DataFrame:

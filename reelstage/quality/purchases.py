@@ -13,12 +13,12 @@ from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import quantiles
 from reelstage.plans.purchases import purchase_conversions
 from reelstage.schemas import PURCHASE_COLUMNS
-from reelstage.sources.datasets import read_table
+from reelstage.sources.datasets import read_for_parsing, read_table
 
 
 def purchase_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each delivered file would be given, judged by all its values."""
-    raw = read_table(spark, data_dir, "purchase_raw")
+    raw = read_for_parsing(spark, data_dir, "purchase_raw")
     return infer_types(raw, PURCHASE_COLUMNS, by=["source_file"])
 
 
@@ -51,7 +51,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 def purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the raw purchase columns, over rows with and without a customer."""
-    return profile_columns(read_table(spark, data_dir, "purchase_raw"))
+    return profile_columns(read_for_parsing(spark, data_dir, "purchase_raw"))
 
 
 def value_dropped_lines(raw: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def value_dropped_lines(raw: DataFrame) -> DataFrame:
 
 def dropped_purchase_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines and how much money the load discards for want of a customer."""
-    return value_dropped_lines(read_table(spark, data_dir, "purchase_raw"))
+    return value_dropped_lines(read_for_parsing(spark, data_dir, "purchase_raw"))
 
 
 def find_price_outliers(purchases: DataFrame, factor: int = 10, least_prices: int = 5) -> DataFrame:

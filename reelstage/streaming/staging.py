@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstage import schemas
 from reelstage.functions.values import time_literal
-from reelstage.operators.joins import join_on
+from reelstage.operators.joins import lookup
+from reelstage.operators.sizing import spread
 from reelstage.parallel import side_by_side
 from reelstage.plans.logs import parse_for_quarantine
 from reelstage.plans.purchase_quarantine import PURCHASE_QUARANTINE, check_rows
@@ -67,18 +68,27 @@ def stream_purchases(raw: DataFrame, output_path: str, interval: str | None = No
 
 
 def _load_new_lines(raw: DataFrame, draft: Version) -> None:
-    checked = check_rows(raw, earliest=F.min("invoice_date"), latest=F.max("invoice_date"))
-    lines = checked.loaded.select(*PURCHASE_COLUMNS).distinct()
+    checked = check_rows(spread(raw), earliest=F.min("invoice_date"), latest=F.max("invoice_date"))
+    lines = checked.loaded.select(*PURCHASE_COLUMNS, F.lit(False).alias("known"))
     if draft.has(PURCHASES):
-        # A copy has the same time, so Parquet's statistics let the scan skip most older files.
-        time = F.col("invoice_date")
-        in_span = time.isNull()
-        if checked.metrics["earliest"]:
-            in_span |= time.between(*(time_literal(checked.metrics[end]) for end in ("earliest", "latest")))
-        known = draft.read(PURCHASES).where(in_span)
-        lines = join_on(lines, known, PURCHASE_COLUMNS, "anti", nulls_match=True)
+        known = _possible_copies(draft.read(PURCHASES), lines, checked.metrics)
+        lines = lines.unionByName(known.withColumn("known", F.lit(True)))
+    new = lines.groupBy(*PURCHASE_COLUMNS).agg(F.bool_or("known").alias("known")).where("NOT known")
     side_by_side(
         raw.sparkSession,
-        lambda: draft.append(PURCHASES, lines),
+        lambda: draft.append(PURCHASES, new),
         lambda: draft.append(PURCHASE_QUARANTINE, checked.rejected),
     )
+
+
+def _possible_copies(table: DataFrame, lines: DataFrame, span: dict) -> DataFrame:
+    """The table's rows that may equal one of ``lines``, so that the rest of it isn't shuffled.
+
+    A copy has the same time, which lets the scan skip older files, and the same hash.
+    """
+    time, row_hash = F.col("invoice_date"), F.xxhash64(*PURCHASE_COLUMNS).alias("hash")
+    in_span = time.isNull()
+    if span["earliest"]:
+        in_span |= time.between(time_literal(span["earliest"]), time_literal(span["latest"]))
+    hashed = table.where(in_span).select("*", row_hash)
+    return lookup(hashed, lines.select(row_hash).distinct(), ["hash"], "semi").drop("hash")

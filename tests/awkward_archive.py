@@ -205,7 +205,7 @@ def _purchases(rng: random.Random) -> list[tuple]:
         size = 45 if number < 1007 else rng.randrange(1, 6)
         catalogue = ["A", "A", "B", "007", "a", *(f"P{n}" for n in range(60 if size > 5 else 6))]
         rows += [line(str(number), customer, time, rng.choice(catalogue)) for _ in range(size)]
-    copy = ("1001", "A", "d", -1, datetime(2021, 4, 1), Decimal("1.5"), 1, "X")
+    copy = ("R1001", "A", "d", -1, datetime(2021, 4, 1), Decimal("1.5"), 1, "X")
     return rows + [copy] * 150 + [(None,) * 8] * 2 + [("9", "alone", "", 1, *copy[4:])]
 
 

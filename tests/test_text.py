@@ -41,14 +41,14 @@ def test_searches_agree_with_splitting_into_tokens(spark, values):
         text.positive_review(review),
         text.keyword_hits(review, ["Good", "OK", "é", "not", "good", "go od", "good."]),
         text.tokens_before(review, "good"),
-        text.tokens_containing(review, "good"),
+        text.has_longer_token(review, "good"),
     )
-    for value, positive, hits, before, containing in found.collect():
+    for value, positive, hits, before, longer in found.collect():
         tokens = [token for token in re.split(f"[{text.WHITE_SPACE}]", value.lower()) if token]
         assert positive == ("good" in tokens)
         assert hits == sum(token in ("good", "ok", "é", "good.") for token in tokens)
         assert before == [first for first, second in zip(["", *tokens], tokens) if second == "good"]
-        assert (containing or []) == [token for token in tokens if "good" in token]
+        assert longer == any("good" in token and token != "good" for token in tokens)
 
 
 def test_step_by_step_label(spark):

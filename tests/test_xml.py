@@ -22,7 +22,7 @@ def random_document(rng: random.Random) -> str:
         return rng.choice(RARE_TEXTS if rng.random() < 0.03 else TEXTS)
 
     def element(name: str, depth: int) -> str:
-        start = name + (" k='v'" if rng.random() < 0.02 else "")
+        start = name + (rng.choice([" k='v'", ' k=">"']) if rng.random() < 0.02 else "")
         if rng.random() < 0.1:
             return f"<{start}/>"
         names = [["log"], ["log", "log"], ["x", "log"]] if depth == 0 else [["a", "b"], ["c"], []]
@@ -62,8 +62,9 @@ def test_texts_agree_with_element_tree(documents):
 
 
 def test_both_the_pattern_and_the_parser_are_exercised(documents):
-    rest = xml.plain_texts(F.col("log"), list(PATHS.values()))[len(PATHS)]
-    assert 2_000 < documents.where(rest == "").count() < 18_000
+    routes = list(PATHS.values())
+    plain, _ = xml.unpack_texts(xml.pack_texts(F.col("log"), routes), routes)
+    assert 2_000 < documents.where(plain.isNotNull()).count() < 18_000
 
 
 def test_outline_keeps_elements_and_well_formedness(documents):
