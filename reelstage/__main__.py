@@ -1,5 +1,8 @@
 """``python -m reelstage``."""
 
+import sys
+
 from reelstage.cli import main
 
-main()
+if __name__ == "__main__":
+    sys.exit(main())

@@ -8,7 +8,7 @@ from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.graphs import connected_components
 from reelstage.operators.joins import lookup
 from reelstage.plans.logs import parse_logs
-from reelstage.sources.datasets import read_for_parsing, read_table
+from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import store
 
 
@@ -38,24 +38,24 @@ def group_accounts(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     Accounts are linked if logs of their reviews have the same phone, in any spelling, and links
     are transitive. A number made of zeros is a placeholder and links nobody.
     """
-    authors = store(
-        empty_to_null(reviews, ["id_review", "cid"]).select("id_review", "cid").dropna(subset=["cid"]).distinct()
-    )
-    members = store(connected_components(_phone_links(authors, logs)))
-    accounts = authors.select(F.col("cid").alias("node")).distinct()
-    grouped = accounts.join(members, "node", "left").select(
-        F.col("node").alias("cid"), F.coalesce("root", "node").alias("group_id")
-    )
-    sizes = members.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"]).select(
-        "cid", "group_id", "group_size"
+    written = empty_to_null(reviews, ["id_review", "cid"]).select("id_review", "cid")
+    authors = store(written.dropna(subset=["cid"]).distinct())
+    members = connected_components(_phone_links(authors, logs)).toDF("cid", "group_id")
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = (
+        authors.select("cid")
+        .distinct()
+        .join(members, "cid", "left")
+        .withColumn("group_id", F.coalesce("group_id", "cid"))
     )
+    sized = lookup(grouped, sizes, ["group_id"], costly_rows=True)
+    return sized.fillna(1, ["group_size"]).select("cid", "group_id", "group_size")
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households and rings: accounts connected through shared phone numbers, also along chains."""
     return group_accounts(
-        read_table(spark, data_dir, "movie_reviews"), read_for_parsing(spark, data_dir, "log_reviews")
+        read_table(spark, data_dir, "movie_reviews"), read_table(spark, data_dir, "log_reviews")
     )
 
 
@@ -67,7 +67,7 @@ def _phone_links(authors: DataFrame, logs: DataFrame) -> DataFrame:
     digits = F.regexp_replace("phone_number", "[^0-9]", "").alias("phone")
     phones = parse_logs(logs).select("id_review", digits).where(F.col("phone").rlike("[1-9]"))
     leads = authors.dropna().groupBy("id_review").agg(F.min("cid").alias("lead"))
-    used = store(lookup(phones.distinct(), leads, ["id_review"], "inner"))
+    used = store(lookup(phones.distinct(), leads, ["id_review"], "inner", costly_rows=True))
 
     users = used.select("phone", "lead").distinct()
     first_users = used.groupBy("phone").agg(F.min("lead").alias("first"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstage import settings
 from reelstage.analytics.inputs import basket_items
-from reelstage.operators.baskets import co_purchases, with_both_products
+from reelstage.operators.baskets import co_purchases, shared_largest, with_both_products
 from reelstage.operators.graphs import page_rank
 from reelstage.operators.joins import lookup
 from reelstage.sources.datasets import read_table
@@ -25,26 +25,16 @@ def find_pairs(purchases: DataFrame, least_baskets: int = 5) -> DataFrame:
     Such a pair shares a basket besides any ``least_baskets - 1`` others, so that many of the
     largest baskets needn't be searched for pairs; they only add to the counts.
     """
-    items = store(basket_items(purchases))
-    baskets = items.select("basket").distinct().count()
-    common = store(_in_enough_baskets(items, least_baskets))
     largest = min(least_baskets - 1, _LARGEST_BASKETS)
-    shared = co_purchases(common, largest)
+    shared = co_purchases(basket_items(purchases), largest, least_baskets)
     candidates = shared.pairs.where(F.col("baskets") >= least_baskets - largest)
-    in_largest = F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
     both = F.col("baskets_both")
+    lift = both * float(shared.baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
-        with_both_products(candidates, store(shared.products))
-        .withColumn("baskets_both", F.col("baskets") + in_largest)
+        with_both_products(candidates, shared.products)
+        .withColumn("baskets_both", F.col("baskets") + shared_largest())
         .where(both >= least_baskets)
-        .select(
-            "product_a",
-            "product_b",
-            both,
-            "baskets_a",
-            "baskets_b",
-            (both * float(baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
-        )
+        .select("product_a", "product_b", both, "baskets_a", "baskets_b", lift.alias("lift"))
     )
 
 
@@ -64,11 +54,19 @@ def find_frequent_sets(
     items = store(basket_items(purchases))
     baskets = items.select("basket").distinct().count()
     needed = max(least_baskets, math.ceil(least_support * baskets))
-    gathered = _in_enough_baskets(items, needed).groupBy("basket").agg(F.collect_list("product").alias("items"))
-    searched = measure(gathered.where(F.size("items") > 1).select("items"))
+    frequent = items.groupBy("product").count().where(F.col("count") >= needed).drop("count")
+    # Growing the trees costs far more than reading the baskets, so every task gets some.
+    tasks = settings.shuffle_partitions(purchases.sparkSession)
+    searched = measure(
+        lookup(items, frequent, ["product"], "semi")
+        .repartition(tasks, "basket")
+        .groupBy("basket")
+        .agg(F.collect_list("product").alias("items"))
+        .where(F.size("items") > 1)
+        .drop("basket")
+    )
     # Half a basket less keeps floating-point error from raising the threshold.
     share = min((needed - 0.5) / max(searched.rows, 1), 1.0)
-    tasks = settings.shuffle_partitions(purchases.sparkSession)
     sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(searched.frame).freqItemsets
     return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), ",").alias("products"),
@@ -83,42 +81,32 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_frequent_sets(read_table(spark, data_dir, "user_purchase"))
 
 
-def rank_by_centrality(purchases: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each product's number of ``neighbours`` and its PageRank, weighting links by shared baskets."""
-    shared = co_purchases(store(basket_items(purchases)), _LARGEST_BASKETS)
-    products = store(shared.products)
-    in_largest = F.col("bits_a").bitwiseAND(F.col("bits_b")) != 0
+def rank_by_centrality(
+    purchases: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+) -> DataFrame:
+    """Each product's number of ``neighbours`` and its PageRank; shared baskets weight the links."""
+    shared = co_purchases(basket_items(purchases), _LARGEST_BASKETS)
+    a, b = F.col("product_a"), F.col("product_b")
     both_ways = F.array(
-        F.struct(F.col("product_a").alias("node"), F.col("product_b").alias("other")),
-        F.struct(F.col("product_b").alias("node"), F.col("product_a").alias("other")),
+        F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other"))
     )
     edges = store(
-        with_both_products(shared.pairs, products).select(
-            F.inline(both_ways), F.col("baskets").alias("weight"), in_largest.alias("in_largest")
+        with_both_products(shared.pairs, shared.products).select(
+            F.inline(both_ways),
+            F.col("baskets").alias("weight"),
+            (shared_largest() == 0).alias("only_link"),
         )
     )
-    own_links = edges.groupBy("node").agg(
-        F.count_if(~F.col("in_largest")).alias("neighbours"), F.sum("weight").alias("degree")
+    from_pairs = edges.groupBy("node").agg(
+        F.count_if("only_link").alias("neighbours"), F.sum("weight").alias("degree")
     )
-    # Products with the same bits have the same links in the largest baskets: 16 kinds at most.
-    kinds = dict(products.groupBy("bits").count().collect())
-    reach = [sum(n for other, n in kinds.items() if bits & other) - (bits > 0) for bits in range(2**_LARGEST_BASKETS)]
-    weight = [
-        sum(n * (bits & other).bit_count() for other, n in kinds.items()) - bits.bit_count()
-        for bits in range(2**_LARGEST_BASKETS)
-    ]
     nodes = (
-        products.select(F.col("product").alias("node"), "bits")
-        .join(own_links, "node", "left")
-        .fillna(0)
-        .withColumns(
-            {
-                "neighbours": F.col("neighbours") + F.get(F.lit(reach), "bits"),
-                "degree": F.col("degree") + F.get(F.lit(weight), "bits"),
-            }
-        )
+        _links_in_largest(shared.products)
+        .unionByName(from_pairs, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("bits", "neighbours", "degree")))
     )
-    ranked = page_rank(store(nodes), edges.drop("in_largest"), _LARGEST_BASKETS, damping, tolerance)
+    ranked = page_rank(store(nodes), edges, _LARGEST_BASKETS, damping, tolerance)
     return ranked.select(F.col("node").alias("stock_code"), "neighbours", "score")
 
 
@@ -127,6 +115,21 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_centrality(read_table(spark, data_dir, "user_purchase"))
 
 
-def _in_enough_baskets(items: DataFrame, least_baskets: int) -> DataFrame:
-    counts = items.groupBy("product").count()
-    return lookup(items, counts.where(F.col("count") >= least_baskets).drop("count"), ["product"], "semi")
+def _links_in_largest(products: DataFrame) -> DataFrame:
+    """Each product's ``neighbours`` in the largest baskets, and the ``degree`` that they give it.
+
+    Products with the same bits have the same links there, and there are only 16 kinds of bits.
+    """
+    sizes = dict(products.groupBy("bits").count().collect())
+    neighbours, degrees = [], []
+    for bits in range(2**_LARGEST_BASKETS):
+        others = [((bits & kind).bit_count(), size - (kind == bits)) for kind, size in sizes.items()]
+        neighbours.append(sum(size for common, size in others if common))
+        degrees.append(sum(size * common for common, size in others))
+    kind = F.col("bits").cast("int")
+    return products.select(
+        F.col("product").alias("node"),
+        "bits",
+        F.get(F.lit(neighbours), kind).alias("neighbours"),
+        F.get(F.lit(degrees), kind).alias("degree"),
+    )

@@ -28,7 +28,8 @@ def build_fact(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
         reviews.dropna(subset=["cid"]).groupBy("cid", "device", "location", "os").agg(*review_totals())
     )
     spend = spend_by_cid(purchases).select("cid", "amount_spent")
-    return lookup(groups, spend, ["cid"]).withColumn("amount_spent", money("amount_spent"))
+    fact = lookup(groups, spend, ["cid"], costly_rows=True)
+    return fact.withColumn("amount_spent", money("amount_spent"))
 
 
 def review_analytics_fact(

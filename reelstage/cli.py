@@ -1,86 +1,123 @@
-"""The command line: one sub-command per job."""
+"""The command line: one sub-command per job.
+
+The exit status is 0 if all went well, 3 if the job finished but refused some files, and 1 if it
+failed.
+"""
 
-import argparse
 import logging
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstage import reports, schemas
 from reelstage.functions.text import KEYWORD
 from reelstage.plans.logs import stage_logs
 from reelstage.plans.purchases import stage_purchases
 from reelstage.plans.reviews import stage_reviews
-from reelstage.plans.workflow import Workflow
+from reelstage.plans.screening import REFUSED
+from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
 from reelstage.sources.catalog import CatalogTable
 from reelstage.sources.database import DatabaseTable
 from reelstage.sources.files import BACKSLASH, STANDARD
+from reelstage.streaming import staging, totals
+from reelstage.streaming.runtime import read_csv_arrivals
+
+SUCCESS, SOME_FILES_REFUSED = 0, 3
 
 _DIALECTS = {"standard": STANDARD, "backslash": BACKSLASH}
 # The database login is read from these variables, so that it never shows in a process list.
 _LOGIN = {"user": "REELSTAGE_DB_USER", "password": "REELSTAGE_DB_PASSWORD"}
+_REVIEW_HEADER = ["cid", "review_str", "id_review"]
+# Each stream and the usual header of its files.
+_STREAMS = {
+    "reviews": (staging.stream_review_labels, _REVIEW_HEADER),
+    "logs": (staging.stream_logs, schemas.LOG_TEXT.names),
+    "purchases": (staging.stream_purchases, schemas.PURCHASE_COLUMNS),
+    "log_counts": (totals.stream_log_counts, schemas.LOG_TEXT.names),
+    "customer_totals": (totals.stream_customer_totals, _REVIEW_HEADER),
+}
 _ROWS_SHOWN = 100
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name and print its report, if it has one."""
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, print its report if it has one, and return a status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelstage").setLevel(logging.INFO)
-    report = options.run(build_session(f"reelstage {options.job}"), options)
-    if report is not None:
-        report.show(_ROWS_SHOWN, truncate=False)
+    return options.run(build_session(f"reelstage {options.job}"), options) or SUCCESS
 
 
-def _reviews(spark: SparkSession, options: argparse.Namespace) -> None:
+def _reviews(spark: SparkSession, options: Namespace) -> None:
     dialect = _DIALECTS[options.dialect]
     stage_reviews(
         spark, options.input_file, options.output_path, keywords=options.keywords, dialect=dialect
     )
 
 
-def _logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _logs(spark: SparkSession, options: Namespace) -> int:
     dialect = _DIALECTS[options.dialect]
-    return stage_logs(spark, options.input_file, options.output_path, dialect=dialect)
+    report = stage_logs(spark, options.input_file, options.output_path, dialect=dialect)
+    return _show(report, F.col("status") == REFUSED)
 
 
-def _purchases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _purchases(spark: SparkSession, options: Namespace) -> int:
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
         table = DatabaseTable(spark, options.jdbc_url, options.table, schemas.PURCHASE_TABLE, login)
     else:
         table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, options.table_path)
     dialect = _DIALECTS[options.dialect]
-    return stage_purchases(spark, options.input_file, table, options.export_path, dialect=dialect)
+    report = stage_purchases(spark, options.input_file, table, options.export_path, dialect=dialect)
+    return _show(report, F.col("status") == REFUSED)
 
 
-def _workflow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Workflow(
+def _workflow(spark: SparkSession, options: Namespace) -> int:
+    workflow = Workflow(
         spark,
         options.raw_path,
         options.staging_path,
         dialect=_DIALECTS[options.dialect],
         retry_delay=options.retry_delay,
-    ).run()
+    )
+    return _show(workflow.run(), F.col("rows_refused") > 0)
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    stream, usual_header = _STREAMS[options.name]
+    feed = read_csv_arrivals(
+        spark,
+        options.input_path,
+        options.header or usual_header,
+        dialect=_DIALECTS[options.dialect],
+        check_header=options.name != "purchases",
+    )
+    stream(feed, options.output_path, options.interval).awaitTermination()
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
     reports.REPORTS[options.name](spark, options.data_dir).write.parquet(options.output_path)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelstage", description=__doc__)
+def _show(report: DataFrame, is_refusal: Column) -> int:
+    report.orderBy(is_refusal.desc(), report.columns[0]).show(_ROWS_SHOWN, truncate=False)
+    return SUCCESS if report.where(is_refusal).isEmpty() else SOME_FILES_REFUSED
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reelstage", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(name: str, run, purpose: str, *paths: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, purpose: str, *paths: str) -> ArgumentParser:
         command = jobs.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True)
         if run is not _report:
-            command.add_argument("--dialect", choices=_DIALECTS, default="standard", help="of the CSV")
+            command.add_argument("--dialect", choices=_DIALECTS, default="standard")
         return command
 
     reviews = job("reviews", _reviews, "label reviews: CSV to Avro", "input_file", "output_path")
@@ -88,14 +125,19 @@ def _parser() -> argparse.ArgumentParser:
 
     job("logs", _logs, "parse XML logs: CSV to Avro", "input_file", "output_path")
 
-    purchases = job("purchases", _purchases, "load and export purchases", "input_file", "export_path")
-    purchases.add_argument("--table", default="user_purchase")
-    place = purchases.add_mutually_exclusive_group()
+    load = job("purchases", _purchases, "load and export purchases", "input_file", "export_path")
+    load.add_argument("--table", default="user_purchase")
+    place = load.add_mutually_exclusive_group()
     place.add_argument("--table_path", help="folder of the catalog table, unless it is managed")
     place.add_argument("--jdbc_url", help="load into this database instead of the catalog")
 
-    workflow = job("workflow", _workflow, "all three jobs, on new files", "raw_path", "staging_path")
-    workflow.add_argument("--retry_delay", type=float, default=60.0, help="in seconds")
+    workflow = job("workflow", _workflow, "all three, on new files", "raw_path", "staging_path")
+    workflow.add_argument("--retry_delay", type=float, default=RETRY_SECONDS, help="in seconds")
+
+    stream = job("stream", _stream, "handle CSV files as they land", "input_path", "output_path")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    stream.add_argument("--header", nargs="+", help="the files' columns, if not the usual ones")
 
     report = job("report", _report, "write a report as Parquet", "data_dir", "output_path")
     report.add_argument("name", choices=reports.REPORTS, metavar="name", help="one of %(choices)s")

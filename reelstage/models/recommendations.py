@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from reelstage.analytics.inputs import basket_items, dated_sales
 from reelstage.models.outcome import TEST_START, Outcome
+from reelstage.operators.baskets import bit_of
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import running
 from reelstage.sources.datasets import read_table
-from reelstage.sources.scratch import measure, store
+from reelstage.sources.scratch import Measured, measure, store
 
 _TASTES = 32
 # The part of every taste that is plain popularity, so that each one ranks the whole catalogue.
@@ -55,21 +56,10 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     """Per product, an array ``shares`` of its share in each taste, popularity being the first."""
-    buyers = measure(owned.groupBy("product").agg(F.count("*").alias("buyers")), total=F.sum("buyers"))
-    anchors = [row.product for row in buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)]
-    place = F.array_position(F.lit(anchors).cast("array<string>"), F.col("product")).cast("int")
-    marked = store(items.withColumn("bit", F.when(place > 0, F.pow(F.lit(2), place)).otherwise(0).cast("long")))
-    baskets = marked.where(F.col("bit") > 0).groupBy("basket").agg(F.bit_or("bit").alias("bits"))
-    other_anchors = (F.col("bits") - F.col("bit")).alias("bits")
-    tastes = {f"with_{number}": number for number in range(1, len(anchors) + 1)}
-    together = measure(
-        lookup(marked, baskets, ["basket"], "inner")
-        .select("product", other_anchors)
-        .groupBy("product")
-        .agg(F.count("*"), *(F.sum(F.getbit("bits", F.lit(n))).alias(name) for name, n in tastes.items()))
-        .select("product", *tastes),
-        **{name: F.sum(name) for name in tastes},
-    )
+    counted = owned.groupBy("product").agg(F.count("*").alias("buyers"))
+    buyers = measure(counted, total=F.sum("buyers"))
+    best_sellers = buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)
+    together = _baskets_with_each(items, [row.product for row in best_sellers])
     popularity = F.col("buyers") / (buyers.metrics["total"] or 1)
     shares = [
         F.col(name) * ((1 - _POPULARITY_WEIGHT) / total) + popularity * _POPULARITY_WEIGHT
@@ -80,9 +70,27 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     return store(joined.select("product", F.array(popularity, *shares).alias("shares")))
 
 
+def _baskets_with_each(items: DataFrame, anchors: list[str]) -> Measured:
+    """Per product, one column per anchor with the baskets they share; the metrics are their sums.
+
+    A basket is reduced to one bit per anchor, so no pairs are formed, however large it is.
+    """
+    items, own_bit = store(items), bit_of(F.col("product"), anchors)
+    baskets = items.where(own_bit > 0).groupBy("basket").agg(F.bit_or(own_bit).alias("bits"))
+    sums = {f"with_{n}": F.sum(F.getbit("bits", F.lit(n))) for n in range(_TASTES)}
+    together = (
+        lookup(items, baskets, ["basket"], "inner")
+        .withColumn("bits", F.col("bits") - own_bit)
+        .groupBy("product")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+    )
+    return measure(together, **{name: F.sum(name) for name in sums})
+
+
 def _choose_tastes(owned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per customer, the ``taste`` in which their products stand out most, and how many they own."""
-    lifts = profiles.select("product", F.transform("shares", lambda share: share / F.col("shares")[0]).alias("lifts"))
+    over_popularity = F.transform("shares", lambda share: share / F.col("shares")[_POPULAR])
+    lifts = profiles.select("product", over_popularity.alias("lifts"))
     # Whole millionths add up to the same total in any order.
     sums = [F.sum((F.get("lifts", number) * 1e6).cast("long")) for number in range(_TASTES + 1)]
     totals = lookup(owned, lifts, ["product"]).groupBy("customer_id").agg(

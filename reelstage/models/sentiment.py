@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +17,22 @@ from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, scratch_path
 
 _FEATURES = 2**16
+_EXAMPLES_PER_TASK = 25_000
 _NEGATIONS = ("not", "n't", "never")
 
 
-def train_sentiment(examples: DataFrame, rows: int) -> PipelineModel:
+def train_sentiment(examples: DataFrame, rows: int) -> LogisticRegressionModel:
     """Fit a logistic regression on which words the ``rows`` labelled examples have.
 
     Words are hashed, so the model's size doesn't grow with the vocabulary. Most words carry no
     opinion: an L1 penalty sets them to zero, and it eases as examples become more.
     """
-    penalty = 0.7 / max(rows, 1) ** 0.5
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4, family="binomial"),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(examples))
+    regression = LogisticRegression(
+        regParam=0.7 / rows**0.5, elasticNetParam=1.0, maxIter=25, tol=1e-4, family="binomial"
+    )
+    # Every task sends a whole gradient in every pass, so each should have enough rows to earn it.
+    tasks = max(rows // _EXAMPLES_PER_TASK, 4)
+    return regression.fit(_with_features(examples, _FEATURES).coalesce(tasks))
 
 
 def score_reviews(model_path: str, reviews: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def score_reviews(model_path: str, reviews: DataFrame) -> DataFrame:
 
     Adds the ``probability`` that a review is liked and the ``predicted`` label.
     """
-    scored = PipelineModel.load(model_path).transform(_with_words(reviews))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(reviews, model.numFeatures))
     liked = vector_to_array("probability")[1].alias("probability")
     return scored.select(*reviews.columns, liked).withColumn(
         "predicted", text.zero_or_one(F.col("probability") >= 0.5)
@@ -62,7 +63,8 @@ def learn_sentiment(
         examples=F.count_if("trained_on"),
     )
     if current.metrics["examples"]:
-        train_sentiment(current.frame.where("trained_on"), current.metrics["examples"]).save(model_path)
+        model = train_sentiment(current.frame.where("trained_on"), current.metrics["examples"])
+        model.save(model_path)
         scored = score_reviews(model_path, current.frame)
     else:
         scored = current.frame.withColumns({"probability": F.lit(0.5), "predicted": F.lit(1)})
@@ -91,9 +93,10 @@ def learned_review_sentiment(
     return outcome.reported("the sentiment model")
 
 
-def _with_words(reviews: DataFrame) -> DataFrame:
-    """Add the words of each review, with a negation glued to the word that follows it."""
+def _with_features(reviews: DataFrame, size: int) -> DataFrame:
+    """Add the hashed words of each review, with a negation glued to the word that follows it."""
     glued = F.coalesce(F.lower("review_str"), F.lit(""))
     for negation in _NEGATIONS:
         glued = F.replace(glued, F.lit(f"{negation} "), F.lit(f"{negation}~"))
-    return reviews.withColumn("words", text.bare_words(glued))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(reviews.withColumn("words", text.bare_words(glued)))

@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from reelstage.functions import text
 from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
-from reelstage.sources.scratch import measure
+from reelstage.sources.scratch import measure, store
 
 _VOCABULARY = 10_000
 _LEAST_REVIEWS = 3
 # A word in more than this share of the reviews belongs to every theme.
 _MOST_SHARE = 0.1
 _PASSES = 20
-_REVIEWS_PER_PASS = 2_000
+_LEAST_REVIEWS_PER_PASS = 2_000
 _NAMING_WORDS = 8
 
 
-def find_topics(reviews: DataFrame, topics: int = 12, seed: int = 7) -> DataFrame:
+def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFrame:
     """Each current review's main ``topic``, that topic's share of it, and the words that name it.
 
     All three are null for a review without any word that tells themes apart. The model is fitted
-    online, on a fresh random batch of reviews in each pass, and then applied to every review.
+    online, in random batches that add up to the whole table or more, and then applied to every review.
     """
     words = text.bare_words(F.coalesce(F.lower("review_str"), F.lit("")))
     documents = measure(current_reviews(reviews).select("id_review", words.alias("words")))
@@ -34,12 +34,12 @@ def find_topics(reviews: DataFrame, topics: int = 12, seed: int = 7) -> DataFram
         return documents.frame.select("id_review", *(F.lit(None).cast(t).alias(n) for n, t in nothing.items()))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    counts = measure(counter.transform(documents.frame).drop("words")).frame
+    counts = store(counter.transform(documents.frame).drop("words"))
     model = LDA(
         k=topics,
         seed=seed,
         maxIter=_PASSES,
-        subsamplingRate=min(1.0, _REVIEWS_PER_PASS / documents.rows),
+        subsamplingRate=min(1.0, max(1 / _PASSES, _LEAST_REVIEWS_PER_PASS / documents.rows)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counts)

@@ -1,65 +1,94 @@
-"""Products that are bought together.
+"""Products that are bought together, from distinct (``basket``, ``product``) rows.
 
-The input is always a stored table of distinct (``basket``, ``product``) rows.
+A catch-all invoice may hold the whole catalogue, and its pairs would outnumber all others. So the
+few largest baskets are never expanded: each product just carries one bit for each of them.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstage import settings
 from reelstage.operators.joins import lookup
-from reelstage.sources.scratch import store
+from reelstage.sources.scratch import measure, store
 
 
 @dataclass(frozen=True)
 class CoPurchases:
-    """Shared baskets, with the largest baskets held as bits instead of as pairs.
+    """Who shares baskets with whom.
 
-    ``pairs`` has ``product_a`` < ``product_b`` and the number of other ``baskets`` that hold both.
-    ``products`` has each ``product``, the number of all its ``baskets``, and in ``bits`` which of
-    the largest baskets hold it. Two products share ``bit_count(bits & bits)`` of those.
+    ``products`` has each ``product``, the number of its ``baskets``, and in ``bits`` which of the
+    largest baskets hold it. ``pairs`` has ``product_a`` < ``product_b`` and the number of other
+    ``baskets`` that hold both. ``baskets`` is the number of all baskets.
     """
 
-    pairs: DataFrame
     products: DataFrame
+    pairs: DataFrame
+    baskets: int
+
+
+def co_purchases(items: DataFrame, largest: int, least_baskets: int = 1) -> CoPurchases:
+    """Count the baskets shared by products that are each in ``least_baskets`` or more."""
+    items = store(items)
+    sizes = measure(items.groupBy("basket").agg(F.count("*").alias("size")))
+    giants = [row.basket for row in sizes.frame.orderBy(F.desc("size"), "basket").take(largest)]
+    counted = items.groupBy("product").agg(
+        F.count("*").alias("baskets"), F.bit_or(bit_of(F.col("basket"), giants)).alias("bits")
+    )
+    products = store(counted.where(F.col("baskets") >= least_baskets))
+
+    searched = items.where(~F.col("basket").isin(giants))
+    if least_baskets > 1:
+        searched = lookup(searched, products.select("product"), ["product"], "semi")
+    return CoPurchases(products, _count_pairs(searched, sizes.frame), sizes.rows)
+
+
+def bit_of(value: Column, members: list[str]) -> Column:
+    """``2**n`` if the value is the n-th of at most 63 ``members``, counted from 0, or else 0."""
+    place = F.array_position(F.lit(members).cast("array<string>"), value).cast("int")
+    bits = F.lit([0, *(2**n for n in range(len(members)))]).cast("array<bigint>")
+    return F.get(bits, place)
+
+
+def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add every column of ``products`` twice, as ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        renamed = products.toDF(*(f"{name}_{side}" for name in products.columns))
+        pairs = lookup(pairs, renamed, [f"product_{side}"], "inner", costly_rows=True)
+    return pairs
+
 
+def shared_largest() -> Column:
+    """How many of the largest baskets hold both products of a pair."""
+    return F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
 
-def co_purchases(items: DataFrame, largest: int) -> CoPurchases:
-    """Count shared baskets without ever listing the pairs of the ``largest`` few baskets.
 
-    A catch-all invoice may hold the whole catalogue, and its pairs would outnumber all others.
-    The remaining baskets are cut into blocks, so that no task meets more than two blocks of one,
-    and their pairs are counted inside each task before anything is shuffled.
+def _count_pairs(items: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Count pairs inside each task, so that only one row per distinct pair leaves it.
+
+    A wide basket is cut into blocks, and each two blocks meet in a cell of their own. No cell has
+    more pairs than a task's share of rows. An ordinary basket is one block and one cell.
     """
     block_size = max(int(settings.task_rows(items.sparkSession) ** 0.5), 1)
-    sizes = store(items.groupBy("basket").agg(F.count("*").alias("size")))
-    giants = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(largest)]
-    bit = sum((F.when(F.col("basket") == g, 2**n).otherwise(0) for n, g in enumerate(giants)), F.lit(0))
-    products = items.groupBy("product").agg(
-        F.count("*").alias("baskets"), F.bit_or(bit).alias("bits")
-    )
-
     wide = sizes.where(F.col("size") > block_size).select(
         "basket", F.ceil(F.col("size") / block_size).cast("int").alias("blocks")
     )
     own, other = F.col("own"), F.col("other")
-    dealt = (
-        lookup(items.where(~F.col("basket").isin(giants)), wide, ["basket"])
+    cells = (
+        lookup(items, wide, ["basket"])
         .fillna(1, ["blocks"])
         .withColumn("own", F.pmod(F.hash("product"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    cells = dealt.groupBy(
-        "basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-    ).agg(
-        F.collect_list(F.when(own <= other, F.col("product"))).alias("lows"),
-        F.collect_list(F.when(own > other, F.col("product"))).alias("highs"),
+        .groupBy("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .agg(
+            F.collect_list(F.when(own <= other, F.col("product"))).alias("lows"),
+            F.collect_list(F.when(own > other, F.col("product"))).alias("highs"),
+        )
     )
     later = F.slice("lows", F.col("position") + 2, F.size("lows"))
     partners = F.when(F.col("low") == F.col("high"), later).otherwise(F.col("highs"))
-    pairs = (
+    return (
         cells.select("*", F.posexplode("lows").alias("position", "one"))
         .select("one", F.explode(partners).alias("another"))
         .groupBy(
@@ -68,12 +97,3 @@ def co_purchases(items: DataFrame, largest: int) -> CoPurchases:
         )
         .agg(F.count("*").alias("baskets"))
     )
-    return CoPurchases(pairs, products)
-
-
-def with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add every column of ``products`` twice, as ``<column>_a`` and ``<column>_b``."""
-    for side in ("a", "b"):
-        renamed = products.toDF(*(f"{name}_{side}" for name in products.columns))
-        pairs = lookup(pairs, renamed, [f"product_{side}"], "inner")
-    return pairs

@@ -1,8 +1,5 @@
 """Graph algorithms as loops of joins and aggregations, each pass written to shared storage."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, cliques: int, damping: float, tolerance: float
 ) -> DataFrame:
-    """Add the ``score`` of weighted PageRank on an undirected graph, within a relative ``tolerance``.
+    """Add each node's weighted PageRank ``score``, within a relative ``tolerance``.
 
     ``edges`` lists each link in both directions as ``node``, ``other`` and ``weight``. Bit ``k`` of
     a node's ``bits``, for ``k`` below ``cliques``, links it with weight 1 to all nodes that have
@@ -63,63 +60,54 @@ def page_rank(
     ``degree * z - damping * (weights @ z) = 1``. That system is symmetric, so conjugate gradients
     (in the form of Chronopoulos and Gear, with one reduction per pass) solve it in about half the
     passes of the usual power iteration. A residual of at most ``e`` everywhere bounds the relative
-    error of every ``x`` by ``e``.
+    error of every ``x`` by ``e``, and that of every score by ``2e / (1 - e)``.
     """
-    degree, z, residual = F.col("degree"), F.col("z"), F.col("residual")
-    direction, image = F.col("direction"), F.col("image")
-    scaled = F.when(degree > 0, residual / degree).otherwise(0.0)
-    members = [F.getbit("bits", F.lit(k)) for k in range(cliques)]
-
-    state = nodes.withColumns(
-        {
-            "residual": F.when(degree > 0, 1.0).otherwise(0.0),
-            **dict.fromkeys(["z", "direction", "image"], F.lit(0.0)),
-        }
-    )
+    degree, residual, received = F.col("degree"), F.col("residual"), F.col("received")
+    z, direction, image = F.col("z"), F.col("direction"), F.col("image")
+    signal = F.when(degree > 0, residual / degree).otherwise(0.0)
+    # A node without links is only ever reached by a jump.
+    x = F.when(degree > 0, degree * z).otherwise(1.0)
+    members = {f"clique_{k}": F.getbit("bits", F.lit(k)) for k in range(cliques)}
+    metrics = {
+        "worst": F.max(F.abs(residual)),
+        "mass": F.sum(x),
+        "gamma": F.sum(residual * signal),
+        "edge_term": F.sum(received * signal),
+        **{name: F.sum(member * signal) for name, member in members.items()},
+    }
+    # A clique sends each member its total, which is only known after the pass, less its own part.
+    from_edges = F.coalesce(received, F.lit(0.0)) - F.bit_count("bits") * signal
+
+    start = dict.fromkeys(["z", "direction", "image"], F.lit(0.0))
+    state = nodes.withColumns({"residual": (degree > 0).cast("double"), **start})
     gamma_before = step_before = None
     for _ in range(_MOST_PASSES):
-        sent = lookup(edges, state.select(F.col("node").alias("other"), scaled.alias("u")), ["other"])
-        received = sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("u")).alias("received"))
-        # A clique sends its total to each member, less the member's own part.
-        from_edges = F.coalesce("received", F.lit(0.0)) - _total(members) * scaled
+        sums = _sum_over_neighbours(edges, state, signal)
         stored = measure(
-            state.join(received, "node", "left").withColumn("received", from_edges),
-            worst=F.max(F.abs(residual)),
-            mass=F.sum(_unscaled_score()),
-            gamma=F.sum(residual * scaled),
-            edge_term=F.sum(F.col("received") * scaled),
-            **{f"clique_{k}": F.sum(member * scaled) for k, member in enumerate(members)},
+            state.join(sums, "node", "left").withColumn("received", from_edges), **metrics
         )
         found = stored.metrics
-        if not stored.rows or found["worst"] <= tolerance / 4:
-            score = _unscaled_score() / (found["mass"] or 1.0)
-            return stored.frame.select(*nodes.columns, score.alias("score"))
+        if not stored.rows or found["worst"] <= tolerance / (2 + tolerance):
+            return stored.frame.select(*nodes.columns, (x / (found["mass"] or 1.0)).alias("score"))
 
-        totals = [found[f"clique_{k}"] for k in range(cliques)]
         gamma = found["gamma"]
-        delta = gamma - damping * (found["edge_term"] + sum(total**2 for total in totals))
+        delta = gamma - damping * (found["edge_term"] + sum(found[name] ** 2 for name in members))
         beta = gamma / gamma_before if gamma_before else 0.0
         step = gamma / (delta - (beta * gamma / step_before if step_before else 0.0))
         gamma_before, step_before = gamma, step
 
-        from_all = F.col("received") + _total([m * total for m, total in zip(members, totals)])
-        state = (
-            stored.frame.withColumns(
-                {
-                    "direction": scaled + beta * direction,
-                    "image": residual - damping * from_all + beta * image,
-                }
-            )
-            .withColumns({"z": z + step * direction, "residual": residual - step * image})
-            .drop("received")
-        )
+        from_all = sum((member * found[name] for name, member in members.items()), received)
+        turned = {
+            "direction": signal + beta * direction,
+            "image": residual - damping * from_all + beta * image,
+        }
+        moved = {"z": z + step * direction, "residual": residual - step * image}
+        state = stored.frame.withColumns(turned).withColumns(moved).drop("received")
     raise RuntimeError(f"PageRank did not converge in {_MOST_PASSES} passes.")
 
 
-def _unscaled_score() -> Column:
-    """A node without links is only ever reached by a jump."""
-    return F.when(F.col("degree") > 0, F.col("degree") * F.col("z")).otherwise(1.0)
-
-
-def _total(terms: list[Column]) -> Column:
-    return reduce(operator.add, terms, F.lit(0))
+def _sum_over_neighbours(edges: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
+    """What each node has ``received``: its neighbours' values, weighted by the links."""
+    values = nodes.select(F.col("node").alias("other"), value.alias("value"))
+    sent = lookup(edges, values, ["other"])
+    return sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("received"))

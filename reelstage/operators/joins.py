@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstage import settings
-from reelstage.operators.sizing import estimated_bytes
 from reelstage.sources.scratch import measure, row_token, store, total_bytes
 
 # Beyond the most frequent keys of this number, no key holds more than 1/10,000 of the rows.
@@ -34,12 +33,14 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is left, inner, semi or anti.
 
     The table is measured and broadcast if it is small, so that ``rows`` aren't shuffled at all.
     If it isn't, only its entries for the most frequent keys are broadcast: their rows are joined
-    where they lie, and just the evenly spread remainder goes through a shuffle.
+    where they lie, and just the evenly spread remainder goes through a shuffle. That reads
+    ``rows`` up to three times, so ``costly_rows`` are stored first.
     """
     spark = rows.sparkSession
 
@@ -52,6 +53,7 @@ def lookup(
     if stored.metrics["size"] <= settings.broadcast_bytes(spark):
         return join(rows, F.broadcast(stored.frame))
 
+    rows = store(rows) if costly_rows else rows
     hot = measure(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_count"))
@@ -109,4 +111,5 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
 def _spark_broadcasts(table: DataFrame) -> bool:
     """Whether the table is below ``spark.sql.autoBroadcastJoinThreshold`` by its files alone."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold

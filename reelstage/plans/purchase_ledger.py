@@ -12,7 +12,7 @@ from reelstage.parallel import side_by_side
 from reelstage.plans.purchases import PURCHASES, check_purchases, with_file_verdicts
 from reelstage.plans.screening import DONE, REFUSED, report_files
 from reelstage.schemas import PURCHASE_COLUMNS
-from reelstage.sources.datasets import read_for_parsing, read_table
+from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, scratch_path, store
 from reelstage.sources.versioned import Table, TableFolder
 
@@ -63,9 +63,9 @@ def purchase_incremental_load(
     spark: SparkSession, data_dir: str, first_run: datetime = datetime(2022, 2, 15)
 ) -> DataFrame:
     """Load the files that had landed by ``first_run``, then all files, and return the ledger."""
-    raw = read_for_parsing(spark, data_dir, "purchase_raw")
+    raw = read_table(spark, data_dir, "purchase_raw")
     folder = TableFolder(spark, scratch_path(spark, "purchases"))
-    early = read_table(spark, data_dir, "purchase_raw").where(F.col("arrived_at") < time_literal(first_run))
+    early = raw.where(F.col("arrived_at") < time_literal(first_run))
     landed = early.select("source_file").distinct()
     load_new_files(lookup(raw, landed, ["source_file"], "semi"), folder)
     load_new_files(raw, folder)

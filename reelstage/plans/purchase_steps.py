@@ -13,7 +13,7 @@ from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.catalog import CatalogTable, trial_table
-from reelstage.sources.datasets import read_for_parsing, read_table
+from reelstage.sources.datasets import read_table
 from reelstage.sources.files import read_avro, read_csv, write_avro, write_csv
 from reelstage.sources.scratch import scratch_path
 
@@ -47,7 +47,7 @@ def write_load_file(raw: DataFrame, output_path: str, rejects_path: str) -> None
 def purchase_load_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the load file for the whole purchase feed and read it back by position."""
     path = scratch_path(spark, "load-file")
-    raw = read_for_parsing(spark, data_dir, "purchase_raw")
+    raw = read_table(spark, data_dir, "purchase_raw")
     write_load_file(raw, path, scratch_path(spark, "load-file-rejects"))
     return read_csv(spark, path, LOAD_FILE, header=False)
 
@@ -67,7 +67,7 @@ def purchase_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row in the table's types, with each misfit nulled and its column named."""
-    present = cleaning.missing_to_null(read_for_parsing(spark, data_dir, "purchase_raw"), PURCHASE_COLUMNS)
+    present = cleaning.missing_to_null(read_table(spark, data_dir, "purchase_raw"), PURCHASE_COLUMNS)
     typed = cleaning.try_conform(present, purchases.purchase_conversions())
     return project(typed, [*PURCHASE_COLUMNS, "bad_columns"])
 
@@ -75,14 +75,14 @@ def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a purchase table, load each file of the feed whole or not at all, and return it."""
     table = trial_table(spark, schemas.PURCHASE_TABLE)
-    purchases.load_purchases(read_for_parsing(spark, data_dir, "purchase_raw"), table)
+    purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
     return table.read()
 
 
 def purchase_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the purchase table and return the export of the whole."""
     table = _copy_of_purchases(spark, data_dir)
-    purchases.load_purchases(read_for_parsing(spark, data_dir, "purchase_raw"), table)
+    purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
     return purchases.export_purchases(table.read(), scratch_path(spark, "export"))
 
 
@@ -93,10 +93,11 @@ def recreated_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def reloaded_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table to which the same rows were appended twice: an append removes no repeats."""
+def appended_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the purchase table with every delivered row that fits appended, repeats included."""
     table = _copy_of_purchases(spark, data_dir)
-    table.append(read_table(spark, data_dir, "user_purchase"))
+    checked = purchases.check_purchases(read_table(spark, data_dir, "purchase_raw"))
+    table.append(project(checked.where(F.col("outcome") == purchases.LOADED), PURCHASE_COLUMNS))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.functions import values
 from reelstage.operators import cleaning
-from reelstage.operators.columns import project
+from reelstage.operators.columns import project, with_costly_column
 from reelstage.plans.screening import Screened, screen_files
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.database import DatabaseTable, database_url
@@ -103,12 +103,8 @@ def check_purchases(
     typed = cleaning.try_conform(present, purchase_conversions(time_layouts))
     has_customer = F.col("given.customer_id").isNotNull()
     outcome = F.when(~has_customer, NO_CUSTOMER).when(F.col("bad_columns").isNull(), LOADED)
-    return typed.withColumns(
-        {
-            "outcome": outcome.otherwise(REJECTED),
-            "bad_columns": F.when(has_customer, F.col("bad_columns")),
-        }
-    )
+    judged = with_costly_column(typed, "outcome", outcome.otherwise(REJECTED))
+    return judged.withColumn("bad_columns", F.when(has_customer, F.col("bad_columns")))
 
 
 def with_file_verdicts(checked: DataFrame) -> DataFrame:

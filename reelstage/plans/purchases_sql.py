@@ -62,7 +62,9 @@ LOADED_FILES_SQL = f"SELECT {COLUMNS} FROM ({CHECKED}) WHERE outcome = 'loaded'
 
 PURCHASES_SQL = f"SELECT {COLUMNS} FROM user_purchase"
 
-PURCHASES_TWICE_SQL = f"{PURCHASES_SQL} UNION ALL {PURCHASES_SQL}"
+APPENDED_PURCHASES_SQL = f"""
+    {PURCHASES_SQL} UNION ALL SELECT {COLUMNS} FROM ({CHECKED}) WHERE outcome = 'loaded'
+"""
 
 # CSV can't tell the empty string from null.
 PURCHASES_AS_CSV_SQL = """

@@ -45,7 +45,7 @@ def screen_files(checked: DataFrame) -> Screened:
     report = store_report(report_files(stored))
     refused = report.where(F.col("status") == REFUSED).select("source_file")
     kept = stored.where(~F.col("dropped")).drop("fault", "dropped")
-    return Screened(lookup(kept, refused, ["source_file"], "anti"), report)
+    return Screened(lookup(kept, refused, ["source_file"], "anti", nulls_match=True), report)
 
 
 def report_files(checked: DataFrame, *more: Column) -> DataFrame:

@@ -11,7 +11,6 @@ from reelstage.functions import csv
 from reelstage.functions.values import null_if_empty
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of
-from reelstage.operators.sizing import spread
 from reelstage.plans.uploads import REVIEW_COLUMNS, review_field, review_headers
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import store
@@ -59,7 +58,7 @@ def _classify(lines: DataFrame) -> DataFrame:
     """Give each line its ``kind``: an ``intact`` record, a ``torn`` one's start, or a ``piece``."""
     line, fields, text_at = F.col("line_text"), F.col("fields"), F.col("review_str_at")
     split = (
-        lookup(spread(lines), _layouts(lines), ["source_file"])
+        lookup(lines, _layouts(lines), ["source_file"])
         .where(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", csv.backslash_fields(line))
         .withColumns({name: review_field(fields, F.col(f"{name}_at")) for name in REVIEW_COLUMNS})

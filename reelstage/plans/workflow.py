@@ -38,6 +38,10 @@ OUTPUTS = {
     "purchases": purchases.PURCHASES,
 }
 LEDGER = Table("ledger", FILE_REPORT)
+# A failed step waits this long for its one retry, so that an outage has time to pass.
+RETRY_SECONDS = 20 * 60
+# The mark under which an output's folder records how many rows were published in it.
+_ROWS = "rows"
 
 
 class WorkflowError(RuntimeError):
@@ -58,7 +62,7 @@ class Workflow:
         staging_path: str,
         *,
         dialect: Dialect = STANDARD,
-        retry_delay: float = 60.0,
+        retry_delay: float = RETRY_SECONDS,
     ):
         self.spark = spark
         self.raw_path = str(raw_path)
@@ -76,7 +80,7 @@ class Workflow:
         jobs = {
             "reviews": [self.stage_reviews],
             "logs": [self.stage_logs],
-            "purchases": [self.load_purchases, self.export_purchases],
+            "purchases": [self.create_purchase_table, self.load_purchases, self.export_purchases],
         }
         calls = [partial(self._run_job, dataset, steps) for dataset, steps in jobs.items()]
         outcomes = dict(zip(jobs, side_by_side(self.spark, *calls)))
@@ -114,8 +118,14 @@ class Workflow:
         if pending.names:
             self._publish("logs", screen_logs(pending.read_by_name(schemas.LOG_TEXT.names)))
 
+    def create_purchase_table(self) -> None:
+        """Create the typed purchase table if it is absent. An existing one keeps its rows."""
+        folder = self.folders["purchases"]
+        if not folder.current().has(purchases.PURCHASES):
+            folder.replace(purchases.PURCHASES, folder.read(purchases.PURCHASES))
+
     def load_purchases(self) -> None:
-        """Append new files to the purchase table, which starts empty if it is absent."""
+        """Append new files to the purchase table, refusing each file with a misfit."""
         pending = self._pending("purchases")
         if pending.names:
             raw = pending.read_by_position(schemas.PURCHASE_COLUMNS)
@@ -127,8 +137,11 @@ class Workflow:
         if self.export.current().marks.get("table_version") != table.number:
             rows = table.read(purchases.PURCHASES)
             with self.export.change() as draft:
-                _check_count("the export", draft.replace(purchases.EXPORT, rows), rows.count())
-                draft.marks["table_version"] = table.number
+                written, recorded = side_by_side(
+                    self.spark, lambda: draft.replace(purchases.EXPORT, rows), rows.count
+                )
+                _check_count("the export", written, recorded)
+                draft.marks.update({"table_version": table.number, _ROWS: recorded})
 
     def _pending(self, dataset: str) -> Deliveries:
         """The deliveries that the ledger lacks. It has one entry per file, as a listing has."""
@@ -151,6 +164,7 @@ class Workflow:
                     lambda: draft.append(LEDGER, screened.report),
                 )
                 _check_count(dataset, written, recorded)
+                draft.marks[_ROWS] = draft.marks.get(_ROWS, 0) + recorded
 
     def _run_job(self, dataset: str, steps: list[Callable[[], None]]) -> DataFrame | Exception:
         try:
@@ -173,7 +187,13 @@ class Workflow:
                 step()
 
     def _account(self, dataset: str, before: Version) -> DataFrame:
-        """One row in which the rows read equal those refused, dropped and added since ``before``."""
+        """One row in which the rows read equal those refused, dropped and added since ``before``.
+
+        The whole output is counted against its record first, which shows files lost since.
+        """
+        folder = self.export if dataset == "purchases" else self.folders[dataset]
+        in_output = folder.current().marks.get(_ROWS, 0)
+        _check_count(dataset, self.read_output(dataset), in_output)
         entries = self.folders[dataset].read(LEDGER).join(before.read(LEDGER), "source_file", "anti")
         totals = {
             "rows_read": F.col("rows_read"),
@@ -184,11 +204,11 @@ class Workflow:
         return entries.agg(
             F.lit(dataset).alias("dataset"),
             *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in totals.items()),
-            F.lit(self.read_output(dataset).count()).cast("long").alias("rows_in_output"),
+            F.lit(in_output).cast("long").alias("rows_in_output"),
         )
 
 
 def _check_count(name: str, written: DataFrame, expected: int) -> None:
     found = written.count()
     if found != expected:
-        raise RuntimeError(f"{found} rows were written for {name}, but {expected} are recorded.")
+        raise RuntimeError(f"{found} rows are stored for {name}, but {expected} are recorded.")

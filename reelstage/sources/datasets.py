@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstage import schemas
-from reelstage.operators.sizing import spread
 
 TABLES = {
     "movie_reviews": schemas.REVIEW_FEED,
@@ -19,8 +18,3 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose every row is about to be parsed, making sure that all cores get some."""
-    return spread(read_table(spark, data_dir, name))

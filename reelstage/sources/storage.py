@@ -27,6 +27,11 @@ class Location:
         entries = self.file_system.listStatus(self.path) if self.exists() else []
         return sorted(filter(_is_visible, (entry.getPath().getName() for entry in entries)))
 
+    def last(self, pattern: str) -> "Location | None":
+        """The entry of this folder that sorts last among those that match a glob pattern."""
+        matches = self.file_system.globStatus((self / pattern).path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def files(self) -> list["File"]:
         """This file, or the visible files in this folder and all visible folders below it."""
         codecs = _java(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(

@@ -44,11 +44,12 @@ class TableFolder:
         self._versions = Location(spark, self.path) / "_versions"
 
     def current(self) -> "Version":
-        names = self._versions.names()
-        listing = json.loads((self._versions / names[-1]).read_text()) if names else {}
-        return Version(self, **listing)
+        """The last complete version, or an empty one if nothing has been published."""
+        listing = self._versions.last("*.json")
+        return Version(self, **json.loads(listing.read_text())) if listing else Version(self)
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows in the current version. Later changes don't affect the result."""
         return self.current().read(table)
 
     @contextmanager
@@ -65,6 +66,10 @@ class TableFolder:
         with self.change() as draft:
             return draft.replace(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table into one sub-folder, which speeds up reads after many small appends."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
 
 @dataclass
 class Version:
@@ -86,7 +91,8 @@ class Version:
         return [f"{self.folder.path}/{part}" for part in self.parts.get(name, [])]
 
     def has(self, table: Table) -> bool:
-        return table.name in self.parts
+        """Whether the table has been written."""
+        return bool(self.parts.get(table.name))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
@@ -113,7 +119,13 @@ class Version:
 
     def retire(self, table: Table, file_names: list[str]) -> None:
         """Take files out of the table, once the rows to keep from them have been appended."""
-        self.retired.setdefault(table.name, []).extend(file_names)
+        retired = {*self.retired.get(table.name, []), *file_names}
+        for part in list(self.parts[table.name]):
+            names = set(Location(self.folder.spark, f"{self.folder.path}/{part}").names())
+            if names <= retired:
+                self.parts[table.name].remove(part)
+                retired -= names
+        self.retired[table.name] = sorted(retired)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.load(paths, table.file_format, table.schema, **table.options)

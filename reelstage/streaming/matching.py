@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstage import schemas
 from reelstage.functions.values import time_literal
 from reelstage.operators.joins import grid_join, lookup
+from reelstage.parallel import side_by_side
 from reelstage.plans.logs import parse_logs
 from reelstage.plans.reviews import label_reviews
 from reelstage.sources.scratch import measure, scratch_scope, store
@@ -76,8 +77,13 @@ def _match_batch(batch: DataFrame, draft: Version) -> None:
     # A log stays while a new review may match it, or a waiting one must still find it was matched.
     log_done = closed(_LOG_TIME, "reviews", 1) & closed(_LOG_TIME, "logs", 2)
     fresh = pairs.where("is_new OR log_is_new").select(*MATCHES.schema.names)
-    draft.append(MATCHES, fresh.unionByName(_unmatched(reviews.where(review_done), pairs)))
-    draft.replace(_WAITING, rows.frame.where(~F.coalesce(review_done | log_done, F.lit(False))))
+    unmatched = _unmatched(reviews.where(review_done), pairs)
+    waiting = rows.frame.where(~F.coalesce(review_done | log_done, F.lit(False)))
+    side_by_side(
+        batch.sparkSession,
+        lambda: draft.append(MATCHES, fresh.unionByName(unmatched)),
+        lambda: draft.replace(_WAITING, waiting),
+    )
 
 
 def _reviews(rows: DataFrame) -> DataFrame:

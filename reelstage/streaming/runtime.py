@@ -1,6 +1,7 @@
 """Reading landed files as a stream, and writing each batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from reelstage import schemas
+from reelstage.functions.values import time_literal
 from reelstage.sources.deliveries import file_name
 from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope
@@ -28,16 +30,19 @@ def read_csv_arrivals(
     path: str,
     header: Sequence[str],
     files_per_batch: int | None = None,
+    *,
     dialect: Dialect = STANDARD,
+    check_header: bool = True,
 ) -> DataFrame:
-    """Stream the CSV files that land in a folder as a feed, naming their columns by position.
+    """Stream the CSV files that land in a folder as a feed with the text columns in ``header``.
 
-    ``source_file`` is a file's name and ``arrived_at`` its modification time in UTC.
+    A file with another header stops the stream, unless ``check_header`` is off. ``source_file`` is
+    a file's name and ``arrived_at`` its modification time in UTC.
     """
     reader = _reader(spark, schemas.as_text(header), files_per_batch)
+    rows = reader.options(header=True, enforceSchema=not check_header, **dialect.options).csv(path)
     modified = F.unix_micros("_metadata.file_modification_time")
-    arrived_at = F.timestamp_add("MICROSECOND", modified, F.lit("1970-01-01").cast(schemas.TIME))
-    rows = reader.options(header=True, **dialect.options).csv(path)
+    arrived_at = F.timestamp_add("MICROSECOND", modified, time_literal(date(1970, 1, 1)))
     return rows.withColumns({"source_file": file_name(), "arrived_at": arrived_at})
 
 
@@ -73,5 +78,6 @@ def start_updates(
 
 
 def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

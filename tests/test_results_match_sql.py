@@ -56,7 +56,7 @@ SQL = {
     purchase_steps.purchase_table_load: purchases_sql.LOADED_FILES_SQL,
     purchase_steps.purchase_staging: purchases_sql.EXPORT_AFTER_LOAD_SQL,
     purchase_steps.recreated_purchase_table: purchases_sql.PURCHASES_SQL,
-    purchase_steps.reloaded_purchase_table: purchases_sql.PURCHASES_TWICE_SQL,
+    purchase_steps.appended_purchase_table: purchases_sql.APPENDED_PURCHASES_SQL,
     purchase_steps.scanned_purchase_table: purchases_sql.EXPORT_SQL,
     purchase_steps.purchase_export_columns: purchases_sql.EXPORT_SQL,
     purchase_steps.purchase_export: purchases_sql.EXPORT_SQL,

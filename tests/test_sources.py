@@ -197,6 +197,20 @@ def test_folder_shows_only_complete_changes(spark, tmp_path):
     assert bag(earlier_reader) == bag([(0,), (1,)])
 
 
+def test_retired_files_are_hidden_and_compaction_keeps_the_rest(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    with folder.change() as draft:
+        whole = draft.append(NUMBERS, numbers(spark, 0, 2, 1, 1))
+        halved = draft.append(NUMBERS, numbers(spark, 2, 4, 1, 2))
+    with folder.change() as draft:
+        gone = whole.select("_metadata.file_name").union(halved.where("n = 2").select("_metadata.file_name"))
+        draft.retire(NUMBERS, [row.file_name for row in gone.collect()])
+    assert len(folder.current().paths("numbers")) == 1
+    assert bag(folder.read(NUMBERS)) == {(3,): 1}
+    folder.compact(NUMBERS)
+    assert bag(folder.read(NUMBERS)) == {(3,): 1} and folder.current().retired == {}
+
+
 def test_second_writer_is_refused(spark, tmp_path):
     folder = TableFolder(spark, tmp_path)
     with pytest.raises(FileExistsError), folder.change() as slow:

@@ -126,18 +126,24 @@ def test_row_by_row_steps_never_shuffle(spark, archive):
 
 def test_command_line(spark, archive, tmp_path, capsys):
     def run(job, *words, **flags):
-        cli.main([job, *words, *(f"--{name}={value}" for name, value in flags.items())])
+        return cli.main([job, *words, *(f"--{name}={value}" for name, value in flags.items())])
 
     reviews = write_csv_file(tmp_path / "in.csv", REVIEW_FILE)
-    run("reviews", input_file=reviews, output_path=tmp_path / "labels", keywords="good.")
+    assert run("reviews", input_file=reviews, output_path=tmp_path / "labels", keywords="good.") == 0
     assert read_avro(spark, str(tmp_path / "labels")).where("positive_review = 1").count() == 2
 
-    run("logs", input_file=deliver(tmp_path / "logs", LOG_FILES), output_path=tmp_path / "typed")
+    logs = deliver(tmp_path / "logs", LOG_FILES)
+    assert run("logs", input_file=logs, output_path=tmp_path / "typed") == cli.SOME_FILES_REFUSED
     assert "null or malformed document" in capsys.readouterr().out
 
     source, export = deliver(tmp_path / "purchases", PURCHASE_FILES), str(tmp_path / "export")
     run("purchases", input_file=source, export_path=export, table="by_cli", table_path=tmp_path / "t")
     assert bag(purchases.read_export(spark, export)) == {EXPORTED: 2}
 
+    run("stream", "purchases", input_path=source, output_path=tmp_path / "stream")
+    assert bag(TableFolder(spark, tmp_path / "stream").read(purchases.PURCHASES)) == {LOADED: 1}
+    with pytest.raises(Exception, match="STREAM_FAILED"):
+        run("stream", "logs", input_path=logs, output_path=tmp_path / "mixed headers")
+
     run("report", "keyword_rule_accuracy", data_dir=archive, output_path=tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 1

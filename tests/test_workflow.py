@@ -86,6 +86,15 @@ def test_restart_finishes_the_rest_and_a_third_start_changes_nothing(workflow, m
 def test_rows_lost_while_writing_are_not_published(workflow, monkeypatch):
     append = Version.append
     monkeypatch.setattr(Version, "append", lambda self, table, rows: append(self, table, rows.limit(1)))
-    with pytest.raises(RuntimeError, match="1 rows were written for reviews, but 4"):
+    with pytest.raises(RuntimeError, match="1 rows are stored for reviews, but 4"):
         workflow.stage_reviews()
     assert workflow.read_output("reviews").count() == 0
+
+
+def test_first_start_creates_the_table_and_a_later_one_notices_lost_files(spark, workflow, tmp_path):
+    fresh = Workflow(spark, tmp_path / "raw", tmp_path / "fresh", retry_delay=0)
+    assert ("purchases", 7, 4, 1, 2, 2) in bag(fresh.run())
+    for part in tmp_path.glob("fresh/logs/logs/*/*.avro"):
+        part.unlink()
+    with pytest.raises(WorkflowError, match="0 rows are stored for logs, but 2"):
+        fresh.run()
