@@ -15,7 +15,9 @@ from reelstage.sources.scratch import store
 def find_bursts(reviews: DataFrame, least_reviews: int = 5, least_accounts: int = 3) -> DataFrame:
     """The addresses and days with many current reviews from several accounts."""
     per_account = (
-        reviews.dropna(subset=["ip", "log_date"]).groupBy("ip", "log_date", "cid").agg(*review_totals())
+        reviews.dropna(subset=["ip", "log_date"])
+        .groupBy("ip", "log_date", "cid")
+        .agg(*review_totals())
     )
     per_address = per_account.groupBy("ip", "log_date").agg(
         F.sum("review_count").alias("review_count"),

@@ -36,7 +36,9 @@ def score_customers(purchases: DataFrame) -> DataFrame:
     )
     measures = ["last_day", "frequency", "monetary"]
     values = buyers.frame.select(*(F.col(name).cast(schemas.MONEY) for name in measures))
-    found = quantiles(values.unpivot([], measures, "measure", "value"), ["measure"], "value", _FIFTHS)
+    found = quantiles(
+        values.unpivot([], measures, "measure", "value"), ["measure"], "value", _FIFTHS
+    )
     quintiles = {row.measure: [row[name] for name in _FIFTHS] for row in found.collect()}
 
     def score(name: str) -> Column:
@@ -60,12 +62,19 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_cohorts(purchases: DataFrame) -> DataFrame:
     """For the buyers who were new in each month, how many buy in each month from then on."""
-    months = dated_sales(purchases).select("customer_id", F.trunc("day", "month").alias("month")).distinct()
+    months = (
+        dated_sales(purchases)
+        .select("customer_id", F.trunc("day", "month").alias("month"))
+        .distinct()
+    )
     # Both windows hold one row per month, so the calendar bounds them.
     cohort = F.min("month").over(Window.partitionBy("customer_id"))
     active = (
         months.withColumn("cohort_month", cohort)
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .groupBy(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        )
         .agg(F.count("*").alias("active_customers"))
     )
     # Everyone in a cohort buys in its first month, so no later month has more.
@@ -81,11 +90,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accumulate_spend(purchases: DataFrame) -> DataFrame:
-    """Each invoice's amount, with its customer's running total and the days since their last one."""
+    """Each invoice's amount, its customer's running total and the days since their last one."""
     invoices = (
         purchases.dropna(subset=["customer_id", "invoice_number", "invoice_date"])
         .groupBy("customer_id", "invoice_number")
-        .agg(F.min("invoice_date").alias("invoice_date"), F.coalesce(F.sum(line_amount()), F.lit(0)).alias("amount"))
+        .agg(
+            F.min("invoice_date").alias("invoice_date"),
+            F.coalesce(F.sum(line_amount()), F.lit(0)).alias("amount"),
+        )
     )
     followed = running(
         invoices,

@@ -18,7 +18,9 @@ _MEMBERS = schemas.schema(
     log_rows=schemas.COUNT,
     first_arrived_at=schemas.TIME,
 )
-DIMENSIONS = {name: Table(f"dim_{name}", _MEMBERS) for name in ("log_date", "device", "location", "os")}
+DIMENSIONS = {
+    name: Table(f"dim_{name}", _MEMBERS) for name in ("log_date", "device", "location", "os")
+}
 
 
 def load_dimensions(logs: DataFrame, folder: TableFolder) -> None:
@@ -30,7 +32,10 @@ def load_dimensions(logs: DataFrame, folder: TableFolder) -> None:
     """
     fields = parse_logs(logs).withColumn("log_date", F.col("log_date").cast("string"))
     arriving = fields.unpivot(["arrived_at"], list(DIMENSIONS), "dimension", "member").select(
-        "dimension", "member", F.lit(1).alias("log_rows"), F.col("arrived_at").alias("first_arrived_at")
+        "dimension",
+        "member",
+        F.lit(1).alias("log_rows"),
+        F.col("arrived_at").alias("first_arrived_at"),
     )
     with folder.change() as draft:
         members = (
@@ -38,12 +43,17 @@ def load_dimensions(logs: DataFrame, folder: TableFolder) -> None:
             .drop("member_id")
             .unionByName(arriving.dropna(subset=["member"]))
             .groupBy("dimension", "member")
-            .agg(F.sum("log_rows").alias("log_rows"), F.min("first_arrived_at").alias("first_arrived_at"))
+            .agg(
+                F.sum("log_rows").alias("log_rows"),
+                F.min("first_arrived_at").alias("first_arrived_at"),
+            )
             .withColumn("member_id", F.xxhash64("member"))
         )
         alone = F.count("*").over(Window.partitionBy("dimension", "member_id")) == 1
         clash = F.raise_error(F.concat(F.lit("Another member has the id of "), "member"))
-        checked = store(members.withColumn("member_id", F.when(alone, F.col("member_id")).otherwise(clash)))
+        checked = store(
+            members.withColumn("member_id", F.when(alone, F.col("member_id")).otherwise(clash))
+        )
         side_by_side(
             logs.sparkSession,
             *(

@@ -28,7 +28,10 @@ def estimate_addresses(logs: DataFrame) -> DataFrame:
         parse_logs(logs)
         .dropna(subset=["log_date", "ip"])
         .groupBy("location", F.trunc("log_date", "month").alias("month"))
-        .agg(F.count("*").alias("log_rows"), F.hll_sketch_agg("ip", _ADDRESS_SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("log_rows"),
+            F.hll_sketch_agg("ip", _ADDRESS_SKETCH_BITS).alias("sketch"),
+        )
     )
     both_levels = monthly.withColumn("log_month", F.explode(F.array("month", F.lit(None))))
     return both_levels.groupBy("location", "log_month").agg(

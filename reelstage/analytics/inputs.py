@@ -59,5 +59,7 @@ def dated_sales(purchases: DataFrame) -> DataFrame:
 def basket_items(purchases: DataFrame) -> DataFrame:
     """The distinct products that each invoice sold, as ``basket`` and ``product``."""
     sold = purchases.where(F.col("quantity") > 0)
-    items = sold.select(F.col("invoice_number").alias("basket"), F.col("stock_code").alias("product"))
+    items = sold.select(
+        F.col("invoice_number").alias("basket"), F.col("stock_code").alias("product")
+    )
     return items.dropna().distinct()

@@ -123,7 +123,9 @@ def _links_in_largest(products: DataFrame) -> DataFrame:
     sizes = dict(products.groupBy("bits").count().collect())
     neighbours, degrees = [], []
     for bits in range(2**_LARGEST_BASKETS):
-        others = [((bits & kind).bit_count(), size - (kind == bits)) for kind, size in sizes.items()]
+        others = [
+            ((bits & kind).bit_count(), size - (kind == bits)) for kind, size in sizes.items()
+        ]
         neighbours.append(sum(size for common, size in others if common))
         degrees.append(sum(size * common for common, size in others))
     kind = F.col("bits").cast("int")

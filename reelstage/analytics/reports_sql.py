@@ -8,7 +8,9 @@ LINES = """
            customer_id::VARCHAR AS cid
     FROM user_purchase
 """
-_SALES = f"SELECT * FROM ({LINES}) WHERE quantity > 0 AND customer_id IS NOT NULL AND day IS NOT NULL"
+_SALES = f"""
+    SELECT * FROM ({LINES}) WHERE quantity > 0 AND customer_id IS NOT NULL AND day IS NOT NULL
+"""
 _ITEMS = """
     SELECT DISTINCT invoice_number, stock_code FROM user_purchase
     WHERE quantity > 0 AND invoice_number IS NOT NULL AND stock_code IS NOT NULL
@@ -32,7 +34,8 @@ _DATED_REVIEWS = f"""
 # The ids of members are left out: any stable, unique ones will do.
 DIMENSION_MEMBERS_SQL = f"""
     SELECT dimension, member, count(*) AS log_rows, min(arrived_at) AS first_arrived_at
-    FROM (SELECT arrived_at, log_date::VARCHAR AS log_date, device, location, os FROM ({logs_sql.PARSED}))
+    FROM (SELECT arrived_at, log_date::VARCHAR AS log_date, device, location, os
+        FROM ({logs_sql.PARSED}))
     UNPIVOT (member FOR dimension IN (log_date, device, location, os))
     GROUP BY dimension, member
 """
@@ -58,7 +61,8 @@ DEVICE_HISTORY_SQL = f"""
         QUALIFY row_number() OVER (PARTITION BY cid, log_date ORDER BY id_review DESC) = 1),
     changes AS (
         SELECT * FROM days WINDOW dates AS (PARTITION BY cid ORDER BY log_date)
-        QUALIFY device IS DISTINCT FROM lag(device) OVER dates OR os IS DISTINCT FROM lag(os) OVER dates)
+        QUALIFY device IS DISTINCT FROM lag(device) OVER dates OR os IS DISTINCT FROM lag(os)
+            OVER dates)
     SELECT cid, log_date AS valid_from,
            lead(log_date) OVER (PARTITION BY cid ORDER BY log_date) AS valid_to, device, os
     FROM changes
@@ -80,14 +84,16 @@ DAILY_TREND_SQL = f"""
 SPEND_BANDS_SQL = f"""
     SELECT CASE WHEN review_count = 0 THEN 'no_reviews' WHEN review_score = 0 THEN 'none_positive'
                 WHEN review_score = review_count THEN 'all_positive'
-                WHEN review_score / review_count < 0.5 THEN 'under_half' ELSE 'half_or_more' END AS band,
+                WHEN review_score / review_count < 0.5 THEN 'under_half'
+                    ELSE 'half_or_more' END AS band,
            count(*) AS customers, {total("amount_spent")} AS total_spend,
            list_sort(list(amount_spent))[(count(*) + 1) // 2] AS median_spend
     FROM ({CUSTOMER_METRICS_SQL}) WHERE purchase_lines > 0 GROUP BY band
 """
 
 LAST_PURCHASES_SQL = f"""
-    SELECT id_review, r.cid, log_date, day IS NOT NULL AS verified_buyer, invoice_number, invoice_date,
+    SELECT id_review, r.cid, log_date, day IS NOT NULL AS verified_buyer, invoice_number,
+           invoice_date,
            (log_date - day)::INT AS days_since
     FROM ({_DATED_REVIEWS}) r LEFT JOIN ({_SALES}) p ON r.cid = p.cid AND day <= log_date
     QUALIFY row_number() OVER (
@@ -114,7 +120,8 @@ ACCOUNT_GROUPS_SQL = f"""
     authors AS (SELECT DISTINCT cid, id_review FROM ({reviews_sql.LABELLED}) WHERE cid IS NOT NULL),
     uses AS (
         SELECT DISTINCT cid, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
-        FROM authors JOIN ({logs_sql.PARSED}) USING (id_review) WHERE regexp_matches(phone, '[1-9]')),
+        FROM authors JOIN ({logs_sql.PARSED}) USING (id_review)
+            WHERE regexp_matches(phone, '[1-9]')),
     links AS (SELECT DISTINCT a.cid, b.cid AS other FROM uses a JOIN uses b USING (phone)),
     reached AS (
         SELECT DISTINCT cid, cid AS member FROM authors
@@ -126,7 +133,8 @@ REVENUE_SQL = f"""
     SELECT ['month', 'country', NULL, 'total'][grouping(country, invoice_month) + 1] AS level,
            country, invoice_month,
            {total("amount", "FILTER (quantity > 0)")} AS sales_amount,
-           {total("amount", "FILTER (quantity < 0)")} AS returns_amount, {total("amount")} AS net_amount,
+           {total("amount", "FILTER (quantity < 0)")} AS returns_amount,
+           {total("amount")} AS net_amount,
            count(DISTINCT invoice_number) AS invoices, count(DISTINCT customer_id) AS customers
     FROM (SELECT *, date_trunc('month', day)::DATE AS invoice_month FROM ({LINES}))
     GROUP BY ROLLUP (country, invoice_month)
@@ -134,7 +142,8 @@ REVENUE_SQL = f"""
 
 TOP_PRODUCTS_SQL = f"""
     SELECT country,
-           (row_number() OVER (PARTITION BY country ORDER BY sum(amount) DESC, stock_code))::INT AS place,
+           (row_number() OVER (PARTITION BY country ORDER BY sum(amount) DESC, stock_code))::INT
+               AS place,
            stock_code, {total("amount")} AS net_amount, sum(quantity)::BIGINT AS net_units
     FROM ({LINES}) WHERE stock_code IS NOT NULL AND amount IS NOT NULL
     GROUP BY country, stock_code QUALIFY place <= 10
@@ -142,17 +151,20 @@ TOP_PRODUCTS_SQL = f"""
 
 MATCHED_RETURNS_SQL = """
     SELECT r.invoice_number, r.customer_id, r.stock_code, r.invoice_date, r.quantity,
-           s.invoice_number AS sale_invoice_number, s.invoice_date AS sale_date, s.unit_price AS sale_price
+           s.invoice_number AS sale_invoice_number, s.invoice_date AS sale_date,
+           s.unit_price AS sale_price
     FROM (SELECT *, row_number() OVER () AS line FROM user_purchase WHERE quantity < 0) r
     LEFT JOIN (SELECT * FROM user_purchase WHERE quantity > 0) s
-        ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND s.invoice_date <= r.invoice_date
+        ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code
+            AND s.invoice_date <= r.invoice_date
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY s.invoice_date DESC,
                                s.invoice_number DESC NULLS LAST, s.unit_price DESC NULLS LAST) = 1
 """
 
 RFM_SCORES_SQL = f"""
     SELECT *,
-           (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+           (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+               AS r_score,
            (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS f_score,
            (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INT AS m_score
     FROM (SELECT customer_id, (max(max(day)) OVER () - max(day))::INT AS recency_days,
@@ -165,7 +177,8 @@ RETENTION_SQL = f"""
         SELECT customer_id, day,
                date_trunc('month', min(day) OVER (PARTITION BY customer_id))::DATE AS cohort_month
         FROM ({_SALES})),
-    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY ALL)
+    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM lines
+        GROUP BY ALL)
     SELECT cohort_month, date_diff('month', cohort_month, day)::INT AS months_since,
            count(DISTINCT customer_id) AS active_customers, cohort_size,
            active_customers / cohort_size AS retention
@@ -176,7 +189,8 @@ RUNNING_SPEND_SQL = f"""
     SELECT *, row_number() OVER invoices AS invoice_index,
            {total("amount", "OVER invoices")} AS running_amount,
            (invoice_date::DATE - lag(invoice_date::DATE) OVER invoices)::INT AS days_since_previous
-    FROM (SELECT customer_id, invoice_number, min(invoice_date) AS invoice_date, {total("amount")} AS amount
+    FROM (SELECT customer_id, invoice_number, min(invoice_date) AS invoice_date,
+        {total("amount")} AS amount
           FROM ({LINES})
           WHERE customer_id IS NOT NULL AND invoice_number IS NOT NULL AND invoice_date IS NOT NULL
           GROUP BY customer_id, invoice_number)
@@ -187,7 +201,8 @@ PAIR_LIFT_SQL = f"""
     WITH items AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS baskets FROM ({_ITEMS}))
     SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS baskets_both,
            a.baskets AS baskets_a, b.baskets AS baskets_b,
-           count(*) * (SELECT count(DISTINCT invoice_number) FROM items) / (a.baskets * b.baskets) AS lift
+           count(*) * (SELECT count(DISTINCT invoice_number) FROM items)
+               / (a.baskets * b.baskets) AS lift
     FROM items a JOIN items b ON a.invoice_number = b.invoice_number AND a.stock_code < b.stock_code
     GROUP BY a.stock_code, b.stock_code, a.baskets, b.baskets HAVING count(*) >= 5
 """
@@ -201,9 +216,11 @@ FREQUENT_SETS_SQL = f"""
         UNION ALL
         SELECT h.invoice_number, list_append(h.codes, i.stock_code)
         FROM (SELECT invoice_number, codes FROM held
-              QUALIFY count(*) OVER (PARTITION BY codes) >= greatest(5, (SELECT 0.002 * n FROM baskets))) h
+              QUALIFY count(*) OVER (PARTITION BY codes)
+                  >= greatest(5, (SELECT 0.002 * n FROM baskets))) h
         JOIN items i ON h.invoice_number = i.invoice_number AND i.stock_code > h.codes[-1])
-    SELECT array_to_string(codes, ',') AS products, len(codes)::INT AS set_size, count(*) AS baskets,
+    SELECT array_to_string(codes, ',') AS products, len(codes)::INT AS set_size,
+           count(*) AS baskets,
            count(*) / (SELECT n FROM baskets) AS support
     FROM held WHERE len(codes) > 1 GROUP BY codes
     HAVING count(*) >= greatest(5, (SELECT 0.002 * n FROM baskets))

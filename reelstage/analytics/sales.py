@@ -26,7 +26,9 @@ def roll_up_revenue(purchases: DataFrame) -> DataFrame:
         F.sum(F.when(quantity > 0, line_amount())).alias("sales"),
         F.sum(F.when(quantity < 0, line_amount())).alias("returns"),
     )
-    level = F.when(F.grouping("country") == 1, "total").when(F.grouping("invoice_month") == 1, "country")
+    level = F.when(F.grouping("country") == 1, "total").when(
+        F.grouping("invoice_month") == 1, "country"
+    )
     rows = with_blank_row(invoices.withColumn("real", F.lit(True)), real=F.lit(False))
     levels = rows.rollup("country", "invoice_month").agg(
         level.otherwise("month").alias("level"),
@@ -54,7 +56,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_products(purchases: DataFrame, places: int = 10) -> DataFrame:
-    """Each country's products with the highest revenue net of returns; ties go to the least code."""
+    """Each country's products with the most revenue net of returns; ties go to the least code."""
     totals = (
         purchases.dropna(subset=["stock_code", "quantity", "unit_price"])
         .groupBy("country", "stock_code")
@@ -62,7 +64,9 @@ def rank_products(purchases: DataFrame, places: int = 10) -> DataFrame:
     )
     # Spark applies this limit inside every task too, so a country's products never meet in one.
     best_first = Window.partitionBy("country").orderBy(F.desc("net_amount"), "stock_code")
-    ranked = totals.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    ranked = totals.withColumn("place", F.row_number().over(best_first)).where(
+        F.col("place") <= places
+    )
     return ranked.select("country", "place", "stock_code", "net_amount", "net_units")
 
 
@@ -81,7 +85,9 @@ def match_returns(purchases: DataFrame) -> DataFrame:
         "invoice_number", *keys, "invoice_date", "quantity"
     )
     sales = purchases.where(F.col("quantity") > 0).select(
-        *keys, "invoice_date", F.struct("invoice_date", "invoice_number", "unit_price").alias("sale")
+        *keys,
+        "invoice_date",
+        F.struct("invoice_date", "invoice_number", "unit_price").alias("sale"),
     )
     # Few sales are ever returned, and only those need to be sorted.
     candidates = lookup(sales, returns.select(*keys).distinct(), keys, "semi")

@@ -8,7 +8,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstage.analytics.inputs import buyer_as_cid, dated_sales, read_reviews_with_logs, review_totals
+from reelstage.analytics.inputs import (
+    buyer_as_cid,
+    dated_sales,
+    read_reviews_with_logs,
+    review_totals,
+)
 from reelstage.analytics.warehouse import build_customer_metrics
 from reelstage.functions.money import line_amount, money
 from reelstage.operators.joins import lookup
@@ -81,7 +86,10 @@ def band_spend(customers: DataFrame) -> DataFrame:
         buyers, ["band"], "amount_spent", {"median_spend": Fraction(1, 2)}, total="total_spend"
     )
     return bands.select(
-        "band", F.col("n").alias("customers"), money("total_spend").alias("total_spend"), "median_spend"
+        "band",
+        F.col("n").alias("customers"),
+        money("total_spend").alias("total_spend"),
+        "median_spend",
     )
 
 
@@ -127,7 +135,9 @@ def sum_spend_around(reviews: DataFrame, purchases: DataFrame, days: int = 30) -
         buyer_as_cid(), F.to_date("invoice_date").alias("log_date"), line_amount().alias("amount")
     ).dropna()
     daily = (
-        lines.unionByName(written.select(*key, F.lit(True).alias("asked")), allowMissingColumns=True)
+        lines.unionByName(
+            written.select(*key, F.lit(True).alias("asked")), allowMissingColumns=True
+        )
         .groupBy(*key)
         .agg(F.sum("amount").alias("amount"), F.bool_or("asked").alias("asked"))
     )

@@ -25,7 +25,9 @@ def build_fact(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
     the same on each of their rows, so it must not be summed over them.
     """
     groups = (
-        reviews.dropna(subset=["cid"]).groupBy("cid", "device", "location", "os").agg(*review_totals())
+        reviews.dropna(subset=["cid"])
+        .groupBy("cid", "device", "location", "os")
+        .agg(*review_totals())
     )
     spend = spend_by_cid(purchases).select("cid", "amount_spent")
     fact = lookup(groups, spend, ["cid"], costly_rows=True)
@@ -79,7 +81,9 @@ def build_device_history(reviews: DataFrame) -> DataFrame:
     # An author has one row per day by now, so the calendar bounds this window.
     by_date = Window.partitionBy("cid").orderBy("log_date")
     state = F.struct("device", "os")
-    changes = days.withColumn("same", state.eqNullSafe(F.lag(state).over(by_date))).where("NOT same")
+    changes = (
+        days.withColumn("same", state.eqNullSafe(F.lag(state).over(by_date))).where("NOT same")
+    )
     return changes.select(
         "cid",
         F.col("log_date").alias("valid_from"),
@@ -98,7 +102,7 @@ def customer_device_history(
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The current version of one of the tables above, by the name of the function that writes it."""
+    """The current version of one of the tables above, named as the function that writes it."""
     version = TableFolder(spark, f"{warehouse}/{name}").current()
     return spark.read.parquet(*version.paths(name))
 

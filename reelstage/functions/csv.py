@@ -15,7 +15,7 @@ _BACKSLASH_FIELD = r'(?:"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"|[^",]*+)'
 
 
 def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
-    """Whether a line with doubled quotes leaves a field open; null if text follows a closing quote."""
+    """Whether a line with doubled quotes leaves a field open; null if text follows a close."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
     return (
         F.when(~line.contains('"'), starts_inside)
@@ -47,7 +47,9 @@ def backslash_fields(line: Column) -> Column:
 
 def backslash_value(field: Column) -> Column:
     """A field's text without its enclosing quotes, and with escapes resolved."""
-    return F.when(field.startswith('"'), resolve_backslashes(between_quotes(field))).otherwise(field)
+    return (
+        F.when(field.startswith('"'), resolve_backslashes(between_quotes(field))).otherwise(field)
+    )
 
 
 def resolve_backslashes(text: Column) -> Column:

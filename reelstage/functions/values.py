@@ -113,7 +113,7 @@ def time_literal(moment: date) -> Column:
 
 
 def _layout_pattern(layout: str, padding: str) -> tuple[str, str]:
-    """A pattern for a layout made of ``yyyy M d H m s``, and the replacement that gives ISO order."""
+    """A pattern for a layout made of ``yyyy M d H m s``, and its replacement in ISO order."""
     shape, letters = "", set()
     for piece in re.findall(r"yyyy|MM?|dd?|HH?|mm?|ss?|.", layout):
         if piece == "yyyy":

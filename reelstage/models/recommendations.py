@@ -36,7 +36,8 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
     sales = dated_sales(purchases).dropna(subset=["stock_code"])
     is_early = F.col("day") < start
     firsts = store(
-        sales.groupBy("customer_id", F.col("stock_code").alias("product")).agg(F.bool_or(is_early).alias("owned"))
+        sales.groupBy("customer_id", F.col("stock_code").alias("product"))
+        .agg(F.bool_or(is_early).alias("owned"))
     )
     owned = firsts.where("owned").drop("owned")
     profiles = _taste_profiles(basket_items(sales.where(is_early)), owned)
@@ -44,14 +45,21 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
     lists = store(_best_new_products(customers, _rank_products(profiles), owned, places))
 
     later = lookup(firsts.where(~F.col("owned")), profiles.select("product"), ["product"], "semi")
-    quality = _hit_rates(lists, lookup(later, customers.select("customer_id"), ["customer_id"], "semi"))
-    chosen = lists.where("is_model").select("customer_id", "place", F.col("product").alias("stock_code"), "score")
+    quality = _hit_rates(
+        lists, lookup(later, customers.select("customer_id"), ["customer_id"], "semi")
+    )
+    chosen = lists.where("is_model").select(
+        "customer_id", "place", F.col("product").alias("stock_code"), "score"
+    )
     return Outcome(chosen, quality)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    return recommend_products(read_table(spark, data_dir, "user_purchase")).reported("the recommendations")
+    return (
+        recommend_products(read_table(spark, data_dir, "user_purchase"))
+        .reported("the recommendations")
+    )
 
 
 def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
@@ -104,11 +112,16 @@ def _rank_products(profiles: DataFrame) -> DataFrame:
     """Every product's ``rank``, from 0, and ``score`` in every taste."""
     scores = profiles.select("product", F.posexplode("shares").alias("taste", "score"))
     return running(
-        scores.withColumn("worse", -F.col("score")), ["taste"], ["worse", "product"], sum_before={"rank": F.lit(1)}
+        scores.withColumn("worse", -F.col("score")),
+        ["taste"],
+        ["worse", "product"],
+        sum_before={"rank": F.lit(1)},
     ).drop("worse")
 
 
-def _best_new_products(customers: DataFrame, ranks: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+def _best_new_products(
+    customers: DataFrame, ranks: DataFrame, owned: DataFrame, places: int
+) -> DataFrame:
     """Two lists per customer: that of their taste (``is_model``) and that of plain popularity."""
     asked = (
         customers.withColumn("is_model", F.explode(F.lit([True, False])))
@@ -117,7 +130,9 @@ def _best_new_products(customers: DataFrame, ranks: DataFrame, owned: DataFrame,
     )
     new = lookup(asked, ranks, ["taste", "rank"], "inner").join(owned, _PURCHASE, "anti")
     best_first = Window.partitionBy("customer_id", "is_model").orderBy("rank")
-    placed = new.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    placed = new.withColumn("place", F.row_number().over(best_first)).where(
+        F.col("place") <= places
+    )
     return placed.select(*_PURCHASE, "is_model", "place", "score")
 
 

@@ -21,7 +21,7 @@ QUARTER = timedelta(days=92)
 def predict_repeat_purchases(
     purchases: DataFrame, reviews: DataFrame, start: date = TEST_START, horizon: timedelta = QUARTER
 ) -> Outcome:
-    """For everyone who bought before ``start``, the ``probability`` of a purchase within ``horizon``.
+    """For everyone who bought before ``start``, the ``probability`` of buying in ``horizon``.
 
     A logistic regression learns from how customers stood one horizon earlier and who of them then
     bought. Data from ``start`` on is only used to measure the result.
@@ -34,10 +34,15 @@ def predict_repeat_purchases(
     )
     if all(snapshots.metrics.values()):
         examples = snapshots.frame.where(is_past).select(
-            array_to_vector(F.array(*_features())).alias("features"), bought.cast("double").alias("label")
+            array_to_vector(F.array(*_features())).alias("features"),
+            bought.cast("double").alias("label"),
+        )
+        model = (
+            LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5, family="binomial").fit(examples)
+        )
+        terms = (
+            feature * float(weight) for feature, weight in zip(_features(), model.coefficients)
         )
-        model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5, family="binomial").fit(examples)
-        terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # Without both outcomes in the past there is nothing to fit, and recency is the best guess.
@@ -49,18 +54,22 @@ def predict_repeat_purchases(
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying again in the last quarter of 2021, judged before it began."""
+    """Each customer's chance of buying again in the last quarter of 2021, as seen at its start."""
     outcome = predict_repeat_purchases(
         read_table(spark, data_dir, "user_purchase"), read_table(spark, data_dir, "movie_reviews")
     )
     return outcome.reported("the repeat-purchase model")
 
 
-def _snapshots(purchases: DataFrame, reviews: DataFrame, days: list[date], horizon: timedelta) -> DataFrame:
-    """What was known about each customer before each day ``as_of``, and whether they then ``bought``."""
+def _snapshots(
+    purchases: DataFrame, reviews: DataFrame, days: list[date], horizon: timedelta
+) -> DataFrame:
+    """What was known of each customer before each day ``as_of``, and if they then ``bought``."""
     day, as_of = F.col("day"), F.col("as_of")
     known, each_day = day < as_of, F.explode(F.lit(days))
-    daily = dated_sales(purchases).groupBy("customer_id", day).agg(F.sum(line_amount()).alias("amount"))
+    daily = (
+        dated_sales(purchases).groupBy("customer_id", day).agg(F.sum(line_amount()).alias("amount"))
+    )
     history = (
         daily.withColumn("as_of", each_day)
         .groupBy("customer_id", as_of)
@@ -75,7 +84,9 @@ def _snapshots(purchases: DataFrame, reviews: DataFrame, days: list[date], horiz
         .dropna(subset=["recency_days"])
     )
     written = reviews.select(
-        "cid", F.to_date("arrived_at").alias("day"), text.positive_review(F.col("review_str")).alias("positive")
+        "cid",
+        F.to_date("arrived_at").alias("day"),
+        text.positive_review(F.col("review_str")).alias("positive"),
     )
     opinions = (
         written.withColumn("as_of", each_day)
@@ -104,5 +115,7 @@ def _quality(predictions: DataFrame) -> dict[str, float | None]:
     )
     ranked = running(ties, ["ranking"], ["score"], sum_before={"no_below": F.col("no")})
     wins = F.sum(F.col("yes") * (F.col("no_below") + F.col("no") / 2))
-    areas = ranked.groupBy("ranking").agg(F.try_divide(wins, F.sum("yes").cast("double") * F.sum("no")))
+    areas = ranked.groupBy("ranking").agg(
+        F.try_divide(wins, F.sum("yes").cast("double") * F.sum("no"))
+    )
     return dict(areas.collect())

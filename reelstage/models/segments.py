@@ -19,7 +19,11 @@ def segment_customers(purchases: DataFrame, segments: int = 5, seed: int = 7) ->
     The measures are clustered on a standardized log scale, so that a few very large buyers don't
     get all the segments to themselves.
     """
-    days = dated_sales(purchases).groupBy("customer_id", "day").agg(F.sum(line_amount()).alias("amount"))
+    days = (
+        dated_sales(purchases)
+        .groupBy("customer_id", "day")
+        .agg(F.sum(line_amount()).alias("amount"))
+    )
     totals = measure(
         days.groupBy("customer_id").agg(
             F.unix_date(F.max("day")).alias("last_day"),

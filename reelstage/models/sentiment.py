@@ -51,7 +51,7 @@ def score_reviews(model_path: str, reviews: DataFrame) -> DataFrame:
 def learn_sentiment(
     reviews: DataFrame, verdicts: DataFrame, model_path: str, test_start: date = TEST_START
 ) -> Outcome:
-    """Train on the judged reviews that arrived before ``test_start``, save the model, and score all.
+    """Train on judged reviews that arrived before ``test_start``, save the model and score all.
 
     Without any such review there is nothing to learn or save, and every probability is one half.
     """
@@ -78,7 +78,9 @@ def learn_sentiment(
         keyword_accuracy=accuracy("positive_review"),
         held_out=F.count_if(judged & ~F.col("trained_on")),
     )
-    return Outcome(stored.frame.select("id_review", "trained_on", "probability", "predicted"), stored.metrics)
+    return Outcome(
+        stored.frame.select("id_review", "trained_on", "probability", "predicted"), stored.metrics
+    )
 
 
 def learned_review_sentiment(

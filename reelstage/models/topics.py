@@ -24,14 +24,16 @@ def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFram
     """Each current review's main ``topic``, that topic's share of it, and the words that name it.
 
     All three are null for a review without any word that tells themes apart. The model is fitted
-    online, in random batches that add up to the whole table or more, and then applied to every review.
+    online, in random batches that add up to the whole table or more, and applied to every review.
     """
     words = text.bare_words(F.coalesce(F.lower("review_str"), F.lit("")))
     documents = measure(current_reviews(reviews).select("id_review", words.alias("words")))
     vocabulary = _telling_words(documents.frame, documents.rows)
     if not vocabulary:
         nothing = {"topic": "int", "topic_share": "double", "topic_words": "string"}
-        return documents.frame.select("id_review", *(F.lit(None).cast(t).alias(n) for n, t in nothing.items()))
+        return documents.frame.select(
+            "id_review", *(F.lit(None).cast(t).alias(n) for n, t in nothing.items())
+        )
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     counts = store(counter.transform(documents.frame).drop("words"))
@@ -47,11 +49,16 @@ def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFram
         " ".join(vocabulary[index] for index in row.termIndices)
         for row in sorted(model.describeTopics(_NAMING_WORDS).collect())
     ]
-    shares = model.transform(counts).select("id_review", vector_to_array("topicDistribution").alias("shares"))
+    shares = model.transform(counts).select(
+        "id_review", vector_to_array("topicDistribution").alias("shares")
+    )
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int") - 1
     return shares.select(
-        "id_review", topic.alias("topic"), share.alias("topic_share"), F.get(F.lit(names), topic).alias("topic_words")
+        "id_review",
+        topic.alias("topic"),
+        share.alias("topic_share"),
+        F.get(F.lit(names), topic).alias("topic_words"),
     )
 
 
@@ -63,8 +70,12 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _telling_words(documents: DataFrame, total: int) -> list[str]:
     """The most widespread words that are neither stop words nor in nearly every kind of review."""
     word, reviews = F.col("word"), F.col("count")
-    counted = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy(word).count()
+    counted = (
+        documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy(word).count()
+    )
     telling = counted.where(
-        text.is_content_word(word) & (reviews >= _LEAST_REVIEWS) & (reviews <= max(_MOST_SHARE * total, _LEAST_REVIEWS))
+        text.is_content_word(word)
+        & (reviews >= _LEAST_REVIEWS)
+        & (reviews <= max(_MOST_SHARE * total, _LEAST_REVIEWS))
     )
     return [row.word for row in telling.orderBy(reviews.desc(), word).take(_VOCABULARY)]

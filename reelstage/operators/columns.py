@@ -25,7 +25,9 @@ def flatten_struct(df: DataFrame, struct: str, keep: Sequence[str] | None = None
 
 def with_blank_row(df: DataFrame, **values: Column) -> DataFrame:
     """Add one row that is null but for ``values``, so that totals exist even if ``df`` is empty."""
-    blank = df.sparkSession.range(1, numPartitions=1).select(*(v.alias(n) for n, v in values.items()))
+    blank = df.sparkSession.range(1, numPartitions=1).select(
+        *(v.alias(n) for n, v in values.items())
+    )
     return df.unionByName(blank, allowMissingColumns=True)
 
 

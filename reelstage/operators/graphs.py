@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def join_lesser_neighbours(links: DataFrame) -> DataFrame:
         moved = link != parent
         return lookup(links, parents(links), ["node"]).select(
-            F.when(moved, link).otherwise(node).alias("node"), parent.alias("link"), moved.alias("moved")
+            F.when(moved, link).otherwise(node).alias("node"),
+            parent.alias("link"),
+            moved.alias("moved"),
         )
 
     def skip_to_grandparent(links: DataFrame) -> DataFrame:

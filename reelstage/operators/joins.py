@@ -98,7 +98,9 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
         return (
             lookup(keyed, crowded, [key])
             .withColumn(own, F.pmod("_token", F.greatest(f"{own}s", F.lit(1))))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(f"{other}s", F.lit(1)) - 1)))
+            .withColumn(
+                other, F.explode(F.sequence(F.lit(0), F.greatest(f"{other}s", F.lit(1)) - 1))
+            )
             .drop("_token", "_left_bands", "_right_bands")
         )
 

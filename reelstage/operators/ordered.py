@@ -130,7 +130,7 @@ def quantiles(
 
 
 def first_reaching(value: Column, reached: Column, total: Column, share: Fraction) -> Column:
-    """An aggregate for the least value whose cumulative count is at least ``share`` of the total."""
+    """An aggregate for the least value whose cumulative count reaches ``share`` of the total."""
     return F.min(F.when(reached * share.denominator >= total * share.numerator, value))
 
 

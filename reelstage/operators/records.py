@@ -40,7 +40,11 @@ def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
     carriage return at the end of a record belongs to the line break; inside a field it is data.
     """
     line = F.col("line_text")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line) if crlf else line
+    bare = (
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        if crlf
+        else line
+    )
     scanned = store(_scan_blocks(lines, bare))
     blocks = store(_chain_blocks(scanned))
     files = blocks.groupBy("source_file").agg(F.max("fault").alias("fault"))
@@ -66,7 +70,7 @@ def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
 
 
 def _scan_blocks(lines: DataFrame, text: Column) -> DataFrame:
-    """Describe each line twice: for a block that starts outside quotes, and one that starts inside."""
+    """Describe each line twice: as if its block started outside quotes, and as if inside."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     ends = lines.withColumns(
         {
@@ -82,7 +86,9 @@ def _scan_blocks(lines: DataFrame, text: Column) -> DataFrame:
         return F.struct(
             before.alias("before"),
             after.alias("after"),
-            F.count_if(starts_record).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("records"),
+            F.count_if(starts_record)
+            .over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+            .alias("records"),
         )
 
     return chained.select(

@@ -50,8 +50,12 @@ def explode_for_counting(df: DataFrame, items: str, item: str) -> DataFrame:
     aggregation can then take both counts, where a distinct count would shuffle every row's items.
     """
     others = [name for name in df.columns if name != items]
-    listed = df.withColumn("_distinct", F.array_distinct(items)).withColumn("_count", F.size("_distinct"))
-    # Exploding a computed column by name would make Spark filter on a second copy of its expression.
+    listed = df.withColumn("_distinct", F.array_distinct(items)).withColumn(
+        "_count", F.size("_distinct")
+    )
+    # Exploding a computed column by name would make Spark filter on a copy of its expression.
     both = F.posexplode(F.concat("_distinct", items)).alias("_position", item)
     exploded = listed.select(*others, "_count", both)
-    return exploded.select(*others, item, (F.col("_position") < F.col("_count")).alias("once_per_row"))
+    return exploded.select(
+        *others, item, (F.col("_position") < F.col("_count")).alias("once_per_row")
+    )

@@ -25,7 +25,9 @@ def xml_to_struct(
     routes = list(paths.values())
     packed = df.withColumn("_packed", xml.pack_texts(F.col(source), routes))
     plain, irregular = xml.unpack_texts(F.col("_packed"), routes)
-    found = with_costly_column(packed, "_texts", F.coalesce(plain, xml.parsed_texts(irregular, routes)))
+    found = with_costly_column(
+        packed, "_texts", F.coalesce(plain, xml.parsed_texts(irregular, routes))
+    )
 
     texts = F.col("_texts")
     values = (null_if_empty(F.get(texts, place)).alias(name) for place, name in enumerate(paths))

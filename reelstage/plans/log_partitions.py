@@ -58,7 +58,9 @@ class DatedLogs:
             draft.marks[_UNFINISHED] = True
         # Ranges give few files per date, and still split a date that is too large for one task.
         tasks = max(self.spark.sparkContext.defaultParallelism, parsed.rows // _ROWS_PER_FILE)
-        ranged = rows.withColumn("_token", row_token()).repartitionByRange(tasks, "log_date", "_token")
+        ranged = rows.withColumn("_token", row_token()).repartitionByRange(
+            tasks, "log_date", "_token"
+        )
         ranged.drop("_token").write.parquet(self.path, "append", "log_date")
         with self._ledger.change() as draft:
             draft.append(_STAGED_DELIVERIES, fresh)
@@ -68,7 +70,7 @@ class DatedLogs:
 def log_partition_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2021, 10, 1)
 ) -> DataFrame:
-    """Stage the logs that arrived before ``cutoff``, refresh with the rest, and compare each date."""
+    """Stage the logs that arrived before ``cutoff``, add the rest, and compare each date."""
     logs = read_table(spark, data_dir, "log_reviews")
     table = DatedLogs(spark, scratch_path(spark, "dated-logs"))
     early = F.col("arrived_at") < time_literal(cutoff)

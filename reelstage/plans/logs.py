@@ -47,7 +47,9 @@ def stage_logs(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(output_path)
-    screened = screen_logs(Deliveries(spark, input_file, dialect).read_by_name(schemas.LOG_TEXT.names))
+    screened = screen_logs(
+        Deliveries(spark, input_file, dialect).read_by_name(schemas.LOG_TEXT.names)
+    )
     write_avro(screened.rows.select(*schemas.STAGED_LOGS.names), output_path)
     return screened.report
 

@@ -22,7 +22,8 @@ ELEMENTS = r"""
                         piece, '<[\pL_][\pL\d_.:-]*(\s+[\w.:-]+\s*=\s*("[^"]*"|''[^'']*''))*\s*/?>')
                         THEN CASE WHEN piece LIKE '%/>' THEN 'empty' ELSE 'open' END
                     WHEN regexp_full_match(piece,
-                        '([^<&\x00-\x08\x0B\x0C\x0E-\x1F]|&(amp|lt|gt|quot|apos|#\d+|#x[\da-fA-F]+);)+')
+                        '([^<&\x00-\x08\x0B\x0C\x0E-\x1F]'
+                        || '|&(amp|lt|gt|quot|apos|#\d+|#x[\da-fA-F]+);)+')
                         THEN 'text'
                     ELSE 'broken' END AS kind
         FROM pieces),
@@ -45,7 +46,8 @@ ELEMENTS = r"""
                OR (level < 1 AND kind <> 'ignored' AND NOT regexp_full_match(piece, '\s+')))),
     texts AS (
         SELECT doc, tags_seen,
-               string_agg(CASE kind WHEN 'cdata' THEN piece[10:-4] ELSE array_to_string(list_transform(
+               string_agg(CASE kind WHEN 'cdata' THEN piece[10:-4]
+                   ELSE array_to_string(list_transform(
                    regexp_extract_all(piece, '&[^;]+;|[^&]+'),
                    lambda p: CASE WHEN p LIKE '&#x%' THEN chr(('0x' || p[4:-2])::INT)
                                   WHEN p LIKE '&#%' THEN chr(p[3:-2]::INT)
@@ -58,7 +60,8 @@ ELEMENTS = r"""
                CASE WHEN n.kind = 'open' THEN nullif(t.text, '') END AS text
         FROM (SELECT * FROM nested SEMI JOIN sound USING (doc) WHERE starts) n
         LEFT JOIN texts t USING (doc, tags_seen)
-        ASOF LEFT JOIN (SELECT doc, level + 1 AS level, position FROM nested WHERE kind = 'open') parent
+        ASOF LEFT JOIN (SELECT doc, level + 1 AS level, position FROM nested
+            WHERE kind = 'open') parent
             ON n.doc = parent.doc AND n.level = parent.level AND n.position > parent.position),
     paths AS (
         SELECT doc, position, NULL::VARCHAR AS path, text FROM tags WHERE level = 1
@@ -78,7 +81,8 @@ def with_texts(**paths: str) -> str:
     return f"""
         SELECT l.*, e.doc IS NULL AS malformed, e.* EXCLUDE (doc)
         FROM log_reviews l
-        LEFT JOIN (SELECT doc, {firsts} FROM ({ELEMENTS}) GROUP BY doc) e ON md5_number(l.log) = e.doc
+        LEFT JOIN (SELECT doc, {firsts} FROM ({ELEMENTS}) GROUP BY doc) e
+            ON md5_number(l.log) = e.doc
     """
 
 
@@ -98,13 +102,15 @@ FIELDS = "log_date, device, location, os, ip, phone_number"
 
 # Every log row with its typed fields, and with empty text as null.
 PARSED = f"""
-    SELECT * REPLACE (nullif(id_review, '') AS id_review, nullif(log, '') AS log), {_DATE} AS log_date
+    SELECT * REPLACE (nullif(id_review, '') AS id_review, nullif(log, '') AS log),
+           {_DATE} AS log_date
     FROM ({FIELD_TEXTS})
 """
 
 CURRENT_LOGS = f"""
     SELECT * FROM ({PARSED}) WHERE id_review IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id_review ORDER BY arrived_at DESC, log DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id_review ORDER BY arrived_at DESC,
+        log DESC NULLS LAST) = 1
 """
 
 TYPED_LOGS_SQL = f"SELECT id_review, {FIELDS} FROM ({PARSED})"
@@ -112,7 +118,8 @@ TYPED_LOGS_SQL = f"SELECT id_review, {FIELDS} FROM ({PARSED})"
 FLAGGED_LOGS_SQL = f"SELECT id_review, source_file, {FIELDS}, malformed FROM ({PARSED})"
 
 FIELD_TEXTS_SQL = f"""
-    SELECT id_review, date_text AS log_date, device, location, os, ip, phone_number FROM ({FIELD_TEXTS})
+    SELECT id_review, date_text AS log_date, device, location, os, ip, phone_number
+           FROM ({FIELD_TEXTS})
 """
 
 LOG_DATES_SQL = f"SELECT id_review, date_text, {_DATE} AS log_date FROM ({FIELD_TEXTS})"

@@ -20,7 +20,7 @@ PURCHASE_QUARANTINE = Table(
 
 @dataclass(frozen=True)
 class Checked:
-    """A stored, converted purchase feed, with the numbers of all rows and of those without a customer."""
+    """A stored, converted purchase feed, with counts of its rows and those without a customer."""
 
     frame: DataFrame
     rows_read: int

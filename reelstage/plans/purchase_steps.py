@@ -39,7 +39,9 @@ def write_load_file(raw: DataFrame, output_path: str, rejects_path: str) -> None
     usable = F.col("customer_id").isNotNull()
     side_by_side(
         raw.sparkSession,
-        lambda: write_csv(project(keyed.where(usable), PURCHASE_COLUMNS), output_path, header=False),
+        lambda: write_csv(
+            project(keyed.where(usable), PURCHASE_COLUMNS), output_path, header=False
+        ),
         lambda: write_csv(keyed.where(~usable).drop("customer_id"), rejects_path),
     )
 
@@ -67,7 +69,9 @@ def purchase_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row in the table's types, with each misfit nulled and its column named."""
-    present = cleaning.missing_to_null(read_table(spark, data_dir, "purchase_raw"), PURCHASE_COLUMNS)
+    present = cleaning.missing_to_null(
+        read_table(spark, data_dir, "purchase_raw"), PURCHASE_COLUMNS
+    )
     typed = cleaning.try_conform(present, purchases.purchase_conversions())
     return project(typed, [*PURCHASE_COLUMNS, "bad_columns"])
 
@@ -94,7 +98,7 @@ def recreated_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the purchase table with every delivered row that fits appended, repeats included."""
+    """A copy of the purchase table with every delivered row that fits appended to it."""
     table = _copy_of_purchases(spark, data_dir)
     checked = purchases.check_purchases(read_table(spark, data_dir, "purchase_raw"))
     table.append(project(checked.where(F.col("outcome") == purchases.LOADED), PURCHASE_COLUMNS))

@@ -87,7 +87,9 @@ def purchase_conversions(
     time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
 ) -> dict[str, cleaning.Converter]:
     """How each column's text becomes its value. Senders write customer ids such as ``17850.0``."""
-    return cleaning.converters(schemas.PURCHASE_TABLE, time_layouts) | {"customer_id": values.to_key}
+    return cleaning.converters(schemas.PURCHASE_TABLE, time_layouts) | {
+        "customer_id": values.to_key
+    }
 
 
 def check_purchases(
@@ -108,7 +110,7 @@ def check_purchases(
 
 
 def with_file_verdicts(checked: DataFrame) -> DataFrame:
-    """Add what screening needs: the ``fault`` that refuses a row's file, and whether it is ``dropped``."""
+    """Add the ``fault`` that refuses a row's file, and whether the row is ``dropped``."""
     fault = F.concat(F.lit("misfit in "), "bad_columns")
     if "too_many_fields" in checked.columns:
         fault = F.when(F.col("too_many_fields"), "too many fields").otherwise(fault)
@@ -128,7 +130,9 @@ def read_export(spark: SparkSession, export_path: str) -> DataFrame:
     return TableFolder(spark, export_path).read(EXPORT)
 
 
-def export_through_database(purchases: DataFrame, table: DatabaseTable, export_path: str) -> DataFrame:
+def export_through_database(
+    purchases: DataFrame, table: DatabaseTable, export_path: str
+) -> DataFrame:
     """Append typed purchases to a database table, then export that whole table."""
     table.create()
     table.append(project(purchases, PURCHASE_COLUMNS))

@@ -17,7 +17,8 @@ _CONVERSIONS = {
     "invoice_number": _varchar("invoice_number", 10),
     "stock_code": _varchar("stock_code", 20),
     "detail": _varchar("detail", 1000),
-    "quantity": f"CASE WHEN regexp_full_match(quantity, {INTEGER}) THEN try_cast(quantity AS INT) END",
+    "quantity": f"""
+        CASE WHEN regexp_full_match(quantity, {INTEGER}) THEN try_cast(quantity AS INT) END""",
     "invoice_date": r"""
         CASE WHEN regexp_full_match(invoice_date, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *')
              THEN try_strptime(trim(invoice_date), '%Y-%m-%d %H:%M:%S')
@@ -25,7 +26,8 @@ _CONVERSIONS = {
              THEN try_strptime(trim(invoice_date), '%m/%d/%Y %H:%M') END""",
     "unit_price": f"""
         CASE WHEN regexp_full_match(unit_price, {DECIMAL})
-             THEN try_cast(round(try_cast(unit_price AS DECIMAL(38, 12)), 3) AS DECIMAL(8, 3)) END""",
+             THEN try_cast(round(try_cast(unit_price AS DECIMAL(38, 12)), 3)
+                 AS DECIMAL(8, 3)) END""",
     "customer_id": f"""
         CASE WHEN regexp_full_match(customer_id, {DECIMAL})
              THEN try_cast(trunc(try_cast(customer_id AS DECIMAL(38, 24))) AS INT) END""",
@@ -34,7 +36,9 @@ _CONVERSIONS = {
 
 # The feed with missing-value markers as null.
 PRESENT = "SELECT {}, source_file, arrived_at FROM purchase_raw".format(
-    ", ".join(f"CASE WHEN {name} NOT IN {MARKERS} THEN {name} END AS {name}" for name in PURCHASE_COLUMNS)
+    ", ".join(
+        f"CASE WHEN {name} NOT IN {MARKERS} THEN {name} END AS {name}" for name in PURCHASE_COLUMNS
+    )
 )
 
 # The feed in the table's types, with each text as ``given_<column>`` and the names of the misfits.
@@ -68,7 +72,8 @@ APPENDED_PURCHASES_SQL = f"""
 
 # CSV can't tell the empty string from null.
 PURCHASES_AS_CSV_SQL = """
-    SELECT * REPLACE (nullif(invoice_number, '') AS invoice_number, nullif(stock_code, '') AS stock_code,
+    SELECT * REPLACE (nullif(invoice_number, '') AS invoice_number,
+           nullif(stock_code, '') AS stock_code,
                       nullif(detail, '') AS detail, nullif(country, '') AS country)
     FROM user_purchase
 """
@@ -89,12 +94,15 @@ CUSTOMER_KEYS_SQL = f"""
 TYPED_PURCHASES_SQL = f"SELECT {COLUMNS}, misfits AS bad_columns FROM ({CONVERTED})"
 
 LOAD_FILE_SQL = "SELECT {} FROM ({}) c WHERE c.customer_id IS NOT NULL".format(
-    ", ".join(name if name == "customer_id" else f"given_{name} AS {name}" for name in PURCHASE_COLUMNS),
+    ", ".join(
+        name if name == "customer_id" else f"given_{name} AS {name}" for name in PURCHASE_COLUMNS
+    ),
     CONVERTED,
 )
 
 ROW_OUTCOMES_SQL = f"""
-    SELECT source_file, given_invoice_number AS invoice_number, given_stock_code AS stock_code, outcome,
+    SELECT source_file, given_invoice_number AS invoice_number, given_stock_code AS stock_code,
+           outcome,
            CASE WHEN outcome = 'rejected' THEN misfits END AS bad_columns
     FROM ({CHECKED})
 """
@@ -108,7 +116,8 @@ LEDGER_SQL = f"""
                count(*) AS rows_read, count(given_customer_id) AS with_customer
         FROM ({CHECKED}) GROUP BY source_file),
     judged AS (
-        SELECT *, nullif(first(source_file) OVER (PARTITION BY content ORDER BY arrived_at, source_file),
+        SELECT *, nullif(first(source_file)
+               OVER (PARTITION BY content ORDER BY arrived_at, source_file),
                          source_file) AS duplicate_of
         FROM files JOIN contents USING (source_file))
     SELECT source_file, arrived_at,

@@ -2,10 +2,12 @@
 
 from reelstage.functions.stop_words import ENGLISH_STOP_WORDS
 
-STOP_WORDS = "[{}]".format(", ".join("'{}'".format(w.replace("'", "''")) for w in ENGLISH_STOP_WORDS))
+STOP_WORDS = "[{}]".format(
+    ", ".join("'{}'".format(w.replace("'", "''")) for w in ENGLISH_STOP_WORDS)
+)
 _SPACE = r"[ \t\n\x0B\f\r]"
 
-# Every review row with its ``tokens``, those of them that are ``clean`` of stop words, and its label.
+# Every review row with its ``tokens``, the ``clean`` ones that are no stop words, and its label.
 TOKENIZED = f"""
     SELECT *, list_filter(tokens, lambda t: NOT list_contains({STOP_WORDS}, t)) AS clean,
            coalesce(list_contains(tokens, 'good'), false)::INT AS positive_review
@@ -42,7 +44,8 @@ TOKEN_COUNTS_SQL = f"""
 """
 
 STOP_WORD_COUNTS_SQL = f"""
-    SELECT id_review, len(clean)::INT AS kept_count, (len(tokens) - len(clean))::INT AS removed_count,
+    SELECT id_review, len(clean)::INT AS kept_count,
+           (len(tokens) - len(clean))::INT AS removed_count,
            CASE WHEN len(clean) = 0 THEN '' ELSE array_to_string(clean, ' ') END AS words_clean
     FROM ({TOKENIZED})
 """

@@ -37,7 +37,7 @@ class Screened:
 
 
 def screen_files(checked: DataFrame) -> Screened:
-    """Refuse each ``source_file`` that has a row with a ``fault``; keep the rest but ``dropped`` rows.
+    """Refuse each ``source_file`` with a ``fault``; of the others keep all but ``dropped`` rows.
 
     The checked rows are stored, so that the parsing behind them is done once.
     """

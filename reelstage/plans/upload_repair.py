@@ -46,11 +46,13 @@ def review_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's header. If it names no text column, the text is the first column that is no id."""
+    """Each file's header. If it names no text column, that is the first one that is no id."""
     is_other = F.transform("names", lambda name: ~name.isin("cid", "id_review"))
     first_other = F.array_position(is_other, True).cast("int") - 1
     text_at = F.when(F.col("review_str_at") >= 0, F.col("review_str_at")).otherwise(first_other)
-    headers = review_headers(lines).withColumns({"width": F.size("names"), "review_str_at": text_at})
+    headers = review_headers(lines).withColumns(
+        {"width": F.size("names"), "review_str_at": text_at}
+    )
     return headers.select("source_file", "header_line", *_LAYOUT)
 
 
@@ -145,7 +147,9 @@ def _read_from_both_ends(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("parts", F.split(text, ","))
         .withColumn("surplus", F.size(parts) - width)
-        .withColumns({"cid": id_column("cid"), "id_review": id_column("id_review"), "middle": between})
+        .withColumns(
+            {"cid": id_column("cid"), "id_review": id_column("id_review"), "middle": between}
+        )
         .withColumn("readable", has_room & F.coalesce("id_review", F.lit("")).rlike(_NUMBER))
         .withColumn("review_str", F.when(readable, F.coalesce(review, middle)).otherwise(text))
         .select(

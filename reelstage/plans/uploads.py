@@ -36,7 +36,9 @@ def review_headers(lines: DataFrame) -> DataFrame:
     )
     names = F.transform(csv.backslash_fields(F.col("header")), csv.backslash_value)
     named = first.withColumn("names", F.coalesce(names, F.array().cast("array<string>")))
-    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in REVIEW_COLUMNS}
+    places = {
+        f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in REVIEW_COLUMNS
+    }
     return named.withColumns(places).drop("header")
 
 
@@ -64,12 +66,17 @@ def scan_review_lines(lines: DataFrame, findings: TableFolder) -> DataFrame:
         side_by_side(
             lines.sparkSession,
             lambda: draft.append(FAULTY_FILES, incomplete),
-            lambda: draft.append(MALFORMED_LINES, body.where(~csv.is_backslash_line(F.col("line_text")))),
+            lambda: draft.append(
+                MALFORMED_LINES, body.where(~csv.is_backslash_line(F.col("line_text")))
+            ),
         )
     return split.select(
         "source_file",
         "line_no",
-        *(review_field(F.col("fields"), F.col(f"{name}_at")).alias(name) for name in REVIEW_COLUMNS),
+        *(
+            review_field(F.col("fields"), F.col(f"{name}_at")).alias(name)
+            for name in REVIEW_COLUMNS
+        ),
         F.col("fields").isNull().alias("malformed"),
     )
 
@@ -112,7 +119,9 @@ def scan_purchase_lines(
         refused = draft.append(
             FAULTY_FILES, faults.groupBy("source_file").agg(F.max("fault").alias("fault"))
         )
-    accepted = lookup(parsed.where(~is_header), refused.select("source_file"), ["source_file"], "anti")
+    accepted = lookup(
+        parsed.where(~is_header), refused.select("source_file"), ["source_file"], "anti"
+    )
     return missing_to_null(accepted.drop("fault"), PURCHASE_COLUMNS)
 
 

@@ -10,7 +10,8 @@ REVIEW_RECORDS_SQL = rf"""
         SELECT *, CASE WHEN regexp_full_match(line_text, '(?s){_REVIEW_FIELD}(?:,{_REVIEW_FIELD})*')
                   THEN list_transform(
                       regexp_extract_all(',' || line_text, '(?s),({_REVIEW_FIELD})', 1),
-                      lambda f: CASE WHEN f LIKE '"%' THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g')
+                      lambda f: CASE WHEN f LIKE '"%'
+                          THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g')
                                      ELSE f END)
                   END AS fields
         FROM review_csv_lines),
@@ -43,7 +44,8 @@ PURCHASE_RECORDS_SQL = rf"""
     split AS (
         SELECT source_file, record_no, list_transform(
                    regexp_extract_all(',' || record, ',({_PURCHASE_FIELD})', 1),
-                   lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+                   lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END)
+                       AS fields
         FROM (SELECT source_file, generate_subscripts(records, 1) - 1 AS record_no,
                      unnest(records) AS record FROM files)),
     accepted AS (

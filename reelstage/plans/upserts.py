@@ -57,7 +57,7 @@ def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_doubled_purchases(folder: TableFolder) -> DataFrame:
-    """Keep one copy of each line, nulls counting as equal. Returns the lines and their ``copies``."""
+    """Keep one copy of each line, nulls being equal. Returns the lines and their ``copies``."""
     counted = store(
         folder.read(PURCHASES).groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("copies"))
     )

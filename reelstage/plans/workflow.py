@@ -45,7 +45,7 @@ _ROWS = "rows"
 
 
 class WorkflowError(RuntimeError):
-    """Some jobs failed even on their retry. ``errors`` has the error of each; the others finished."""
+    """The jobs in ``errors`` failed even on their retry; the others finished."""
 
     def __init__(self, errors: dict[str, Exception]):
         super().__init__("; ".join(f"{dataset}: {error}" for dataset, error in errors.items()))
@@ -146,7 +146,9 @@ class Workflow:
     def _pending(self, dataset: str) -> Deliveries:
         """The deliveries that the ledger lacks. It has one entry per file, as a listing has."""
         version = self.folders[dataset].current()
-        entries = version.read(LEDGER).select("source_file").collect() if version.has(LEDGER) else []
+        entries = (
+            version.read(LEDGER).select("source_file").collect() if version.has(LEDGER) else []
+        )
         handled = [entry.source_file for entry in entries]
         return Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect, skip=handled)
 
@@ -194,7 +196,9 @@ class Workflow:
         folder = self.export if dataset == "purchases" else self.folders[dataset]
         in_output = folder.current().marks.get(_ROWS, 0)
         _check_count(dataset, self.read_output(dataset), in_output)
-        entries = self.folders[dataset].read(LEDGER).join(before.read(LEDGER), "source_file", "anti")
+        entries = self.folders[dataset].read(LEDGER).join(
+            before.read(LEDGER), "source_file", "anti"
+        )
         totals = {
             "rows_read": F.col("rows_read"),
             "rows_refused": F.when(F.col("status") == REFUSED, F.col("rows_read")),

@@ -12,7 +12,9 @@ from reelstage.sources.datasets import read_table
 def agreed_labels(verdicts: DataFrame) -> DataFrame:
     """The ``label``, 0 or 1, of each review on which everyone who judged it agrees."""
     given = verdicts.where(F.col("label").isin(0, 1) & F.col("id_review").isNotNull())
-    spans = given.groupBy("id_review").agg(F.min("label").alias("label"), F.max("label").alias("most"))
+    spans = given.groupBy("id_review").agg(
+        F.min("label").alias("label"), F.max("label").alias("most")
+    )
     return spans.where(F.col("label") == F.col("most")).drop("most")
 
 
@@ -83,7 +85,7 @@ def keyword_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_words_by_label(reviews: DataFrame) -> DataFrame:
-    """Every word but stop words: its occurrences, and the positive and other reviews that have it."""
+    """Every word but stop words: its occurrences, and the positive and other reviews with it."""
     review, once, positive = F.col("review_str"), F.col("once_per_row"), F.col("positive")
     words = reviews.select(
         text.split_tokens(review).alias("words"),

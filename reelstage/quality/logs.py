@@ -32,7 +32,9 @@ def count_elements(logs: DataFrame) -> DataFrame:
     outlines = logs.groupBy(xml.outline(F.col("log")).alias("outline")).agg(
         F.count("*").alias("logs"), F.min("arrived_at").alias("arrived_at")
     )
-    paths = outlines.select("logs", "arrived_at", xml.element_paths(F.col("outline")).alias("paths"))
+    paths = outlines.select(
+        "logs", "arrived_at", xml.element_paths(F.col("outline")).alias("paths")
+    )
     once_per_log = F.col("once_per_row")
     return (
         explode_for_counting(paths, "paths", "path")
@@ -51,7 +53,7 @@ def log_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_field_faults(logs: DataFrame) -> DataFrame:
-    """Per file: its broken documents, and among the others the unreadable dates and missing fields."""
+    """Per file: its broken documents, and in the others unreadable dates and missing fields."""
     well_formed, date_text = ~F.col("malformed"), F.col("log_date")
     return (
         extract_fields(logs)
@@ -122,7 +124,8 @@ def reconcile_ids(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         .when((review_rows > 1) | (log_rows > 1), "repeated")
     )
     counted = both.groupBy("id_review").agg(
-        F.count_if("is_review").alias("review_rows"), F.count_if(~F.col("is_review")).alias("log_rows")
+        F.count_if("is_review").alias("review_rows"),
+        F.count_if(~F.col("is_review")).alias("log_rows"),
     )
     return counted.withColumn("status", status).dropna(subset=["status"])
 

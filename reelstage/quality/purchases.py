@@ -63,7 +63,9 @@ def value_dropped_lines(raw: DataFrame) -> DataFrame:
     lines = present.select(
         "country",
         F.col("customer_id").isNull().alias("dropped"),
-        (values.to_integer(F.col("quantity")) * values.to_decimal(F.col("unit_price"))).alias("amount"),
+        (
+            values.to_integer(F.col("quantity")) * values.to_decimal(F.col("unit_price"))
+        ).alias("amount"),
     )
     return lines.groupBy("country").agg(
         F.count("*").alias("line_count"),
@@ -100,5 +102,5 @@ def find_price_outliers(purchases: DataFrame, factor: int = 10, least_prices: in
 
 
 def purchase_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded lines whose price is far from the product's usual one, such as a slipped decimal point."""
+    """Loaded lines priced far from the product's usual price, as by a slipped decimal point."""
     return find_price_outliers(read_table(spark, data_dir, "user_purchase"))

@@ -34,9 +34,11 @@ ARRIVAL_DELAYS_SQL = f"""
 """
 
 UNRECONCILED_IDS_SQL = """
-    WITH reviews AS (SELECT nullif(id_review, '') AS id, count(*) AS n FROM movie_reviews GROUP BY ALL),
+    WITH reviews AS (SELECT nullif(id_review, '') AS id, count(*) AS n FROM movie_reviews
+        GROUP BY ALL),
          logs AS (SELECT nullif(id_review, '') AS id, count(*) AS n FROM log_reviews GROUP BY ALL)
-    SELECT coalesce(r.id, l.id) AS id_review, coalesce(r.n, 0) AS review_rows, coalesce(l.n, 0) AS log_rows,
+    SELECT coalesce(r.id, l.id) AS id_review, coalesce(r.n, 0) AS review_rows,
+           coalesce(l.n, 0) AS log_rows,
            CASE WHEN id_review IS NULL THEN 'no_id' WHEN log_rows = 0 THEN 'no_log'
                 WHEN review_rows = 0 THEN 'no_review' ELSE 'repeated' END AS status
     FROM reviews r FULL JOIN logs l ON r.id IS NOT DISTINCT FROM l.id
@@ -58,14 +60,16 @@ INFERRED_TYPES_SQL = f"""
            CASE WHEN count(text) = count(*) FILTER (regexp_full_match(text, {purchases_sql.INTEGER})
                                                     AND try_cast(text AS BIGINT) IS NOT NULL)
                      AND count(text) > 0 THEN 'bigint'
-                WHEN count(text) = count(*) FILTER (regexp_full_match(text, {purchases_sql.DECIMAL}))
+                WHEN count(text) = count(*) FILTER (regexp_full_match(text,
+                    {purchases_sql.DECIMAL}))
                 THEN 'double' ELSE 'string' END AS inferred_type,
            count(*) - count(text) AS missing_count, count(text) AS value_count
     FROM ({_CELLS}) GROUP BY source_file, column_name
 """
 
 COLUMN_PROFILE_SQL = f"""
-    SELECT column_name, count(*) - count(text) AS missing_count, count(DISTINCT text) AS distinct_count,
+    SELECT column_name, count(*) - count(text) AS missing_count,
+           count(DISTINCT text) AS distinct_count,
            max(length(text))::INT AS max_length, count(*) FILTER (misfit) AS misfit_count
     FROM ({_CELLS}) GROUP BY column_name
 """
@@ -74,8 +78,10 @@ DROPPED_VALUE_SQL = f"""
     SELECT given_country AS country, count(*) AS line_count,
            coalesce(sum(amount), 0)::DECIMAL(38, 3) AS total_amount,
            count(*) - count(given_customer_id) AS dropped_lines,
-           coalesce(sum(amount) FILTER (given_customer_id IS NULL), 0)::DECIMAL(38, 3) AS dropped_amount
-    FROM (SELECT *, quantity * unit_price::DECIMAL(28, 3) AS amount FROM ({purchases_sql.CONVERTED}))
+           coalesce(sum(amount) FILTER (given_customer_id IS NULL), 0)::DECIMAL(38, 3)
+               AS dropped_amount
+    FROM (SELECT *, quantity * unit_price::DECIMAL(28, 3) AS amount
+        FROM ({purchases_sql.CONVERTED}))
     GROUP BY given_country
 """
 
@@ -106,7 +112,8 @@ RULE_ACCURACY_SQL = f"""
 # One row per non-empty token, with the number of its review row and its place in it.
 _TOKENS = f"""
     SELECT * FROM (
-        SELECT review, positive_review, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
+        SELECT review, positive_review, generate_subscripts(tokens, 1) AS place,
+               unnest(tokens) AS token
         FROM (SELECT *, row_number() OVER () AS review FROM ({reviews_sql.TOKENIZED})))
     WHERE token <> ''
 """
@@ -119,7 +126,8 @@ NEAR_MISSES_SQL = f"""
 
 PREVIOUS_TOKENS_SQL = f"""
     SELECT previous_token, count(*) AS occurrences, count(DISTINCT review) AS review_rows
-    FROM (SELECT *, lag(token) OVER (PARTITION BY review ORDER BY place) AS previous_token FROM ({_TOKENS}))
+    FROM (SELECT *, lag(token) OVER (PARTITION BY review ORDER BY place) AS previous_token
+        FROM ({_TOKENS}))
     WHERE token = 'good' GROUP BY previous_token
 """
 

@@ -1,6 +1,14 @@
 """The reports and models that the command line can run on an archive, by name."""
 
-from reelstage.analytics import accounts, customers, dimensions, estimates, products, sales, warehouse
+from reelstage.analytics import (
+    accounts,
+    customers,
+    dimensions,
+    estimates,
+    products,
+    sales,
+    warehouse,
+)
 from reelstage.analytics import sentiment as sentiment_reports
 from reelstage.models import recommendations, repeat_purchases, segments, sentiment, topics
 from reelstage.plans import log_fields, review_text, upload_repair, uploads

@@ -108,7 +108,9 @@ class Deliveries:
         else:
             rows = reader.load(self.path, schema=schemas.as_text(columns))
             rows = rows.withColumn("source_file", file_name())
-        return rows if len(names) == len(self._files) else rows.where(F.col("source_file").isin(names))
+        return rows if len(names) == len(self._files) else rows.where(
+            F.col("source_file").isin(names)
+        )
 
 
 def file_name() -> Column:

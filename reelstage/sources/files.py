@@ -50,7 +50,9 @@ def read_csv(
     return reader.csv(path, schema=schema)
 
 
-def write_csv(df: DataFrame, path: str, *, header: bool = True, dialect: Dialect = STANDARD) -> None:
+def write_csv(
+    df: DataFrame, path: str, *, header: bool = True, dialect: Dialect = STANDARD
+) -> None:
     """Write a new folder of uncompressed CSV files, with null as an empty field."""
     df.write.options(header=header, compression="none", **dialect.options).csv(path)
 

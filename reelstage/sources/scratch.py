@@ -71,7 +71,7 @@ class Measured:
 
 
 def measure(df: DataFrame, **metrics: Column) -> Measured:
-    """Store ``df``, counting its rows and evaluating the aggregates ``metrics`` in the same pass."""
+    """Store ``df``, counting its rows and evaluating the aggregates ``metrics`` on the way."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     frame = store(df.observe(observation, F.count("*").alias("_rows"), *named))

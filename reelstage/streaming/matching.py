@@ -25,7 +25,10 @@ from reelstage.streaming.runtime import start_updates
 MATCH_WINDOW = timedelta(hours=168)
 
 _REVIEW = schemas.schema(
-    id_review=schemas.TEXT, cid=schemas.TEXT, positive_review=schemas.INT, review_arrived_at=schemas.TIME
+    id_review=schemas.TEXT,
+    cid=schemas.TEXT,
+    positive_review=schemas.INT,
+    review_arrived_at=schemas.TIME,
 )
 _LOG = schemas.schema(log_arrived_at=schemas.TIME, log_date=schemas.DATE, device=schemas.TEXT)
 MATCHES = Table("matches", schemas.schema(_REVIEW, _LOG))
@@ -43,8 +46,12 @@ def stream_matches(
     Each feed must arrive in the order of ``arrived_at``, though one may lag behind the other. A
     review is reported without a log once the log feed has moved past the end of its window.
     """
-    labelled = label_reviews(reviews, keep=["arrived_at"]).withColumnRenamed("arrived_at", _REVIEW_TIME)
-    parsed = parse_logs(logs).withColumnRenamed("arrived_at", _LOG_TIME).dropna(subset=["id_review"])
+    labelled = label_reviews(reviews, keep=["arrived_at"]).withColumnRenamed(
+        "arrived_at", _REVIEW_TIME
+    )
+    parsed = (
+        parse_logs(logs).withColumnRenamed("arrived_at", _LOG_TIME).dropna(subset=["id_review"])
+    )
     both = labelled.unionByName(parsed.select("id_review", *_LOG.names), allowMissingColumns=True)
     return start_updates(both, output_path, _match_batch, interval)
 

@@ -47,9 +47,11 @@ def read_csv_arrivals(
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that looks for files every ``interval``, or that stops once it has caught up."""
+    """Start a stream that looks for files every ``interval``, or stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()
+    return (
+        writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()
+    )
 
 
 def start_updates(
@@ -74,10 +76,14 @@ def start_updates(
             update(batch, draft)
             draft.marks[_LAST_BATCH] = batch_id
 
-    return start(feed.writeStream.outputMode(output_mode).foreachBatch(apply), output_path, interval)
+    return start(
+        feed.writeStream.outputMode(output_mode).foreachBatch(apply), output_path, interval
+    )
 
 
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

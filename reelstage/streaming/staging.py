@@ -26,7 +26,7 @@ _LOGS = schemas.schema(
 def stream_review_labels(
     reviews: DataFrame, output_path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the label of every arriving review, with its file's name, to a folder of Avro files."""
+    """Append each arriving review's label, with its file's name, to a folder of Avro files."""
     labels = label_reviews(reviews, keep=["source_file"])
     return start(labels.writeStream.format(AVRO).option("path", output_path), output_path, interval)
 
@@ -37,7 +37,7 @@ def read_review_labels(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def stream_logs(logs: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
-    """Append typed logs to the Avro folder ``malformed=false`` and broken ones to ``malformed=true``.
+    """Append typed logs as Avro to ``malformed=false``, and broken ones to ``malformed=true``.
 
     One sink writes both, so a document is parsed once and ends up in exactly one of them.
     """
@@ -54,10 +54,16 @@ def read_staged_logs(spark: SparkSession, output_path: str) -> DataFrame:
 
 def read_quarantined_logs(spark: SparkSession, output_path: str) -> DataFrame:
     """The null and malformed documents of all finished batches, as they were delivered."""
-    return read_avro(spark, output_path, _LOGS).where("malformed").select("id_review", "source_file", "log")
+    return (
+        read_avro(spark, output_path, _LOGS)
+        .where("malformed")
+        .select("id_review", "source_file", "log")
+    )
 
 
-def stream_purchases(raw: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+def stream_purchases(
+    raw: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the arriving purchase lines that the table lacks, and quarantine rows with a misfit.
 
     Copies may arrive any time apart, so the table itself is the memory of what was loaded: Spark's

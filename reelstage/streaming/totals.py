@@ -18,7 +18,10 @@ from reelstage.streaming.runtime import start_updates
 LOG_COUNTS = Table(
     "log_counts",
     schemas.schema(
-        log_date=schemas.DATE, device=schemas.TEXT, on_time_logs=schemas.COUNT, late_logs=schemas.COUNT
+        log_date=schemas.DATE,
+        device=schemas.TEXT,
+        on_time_logs=schemas.COUNT,
+        late_logs=schemas.COUNT,
     ),
 )
 DAILY_REVENUE = Table(
@@ -42,7 +45,9 @@ CUSTOMER_SENTIMENT = Table(
 )
 
 
-def stream_log_counts(logs: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+def stream_log_counts(
+    logs: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep :data:`LOG_COUNTS`: the logs of each date and device, the late ones counted apart.
 
     The state is one row per date and device, so it needs no watermark. With one, a single log
@@ -55,8 +60,10 @@ def stream_log_counts(logs: DataFrame, output_path: str, interval: str | None =
     return _keep_current(counts, LOG_COUNTS, output_path, interval)
 
 
-def stream_revenue(purchases: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :data:`DAILY_REVENUE`: lines, units and money of each day and country, net of returns."""
+def stream_revenue(
+    purchases: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep :data:`DAILY_REVENUE`: lines, units and money per day and country, net of returns."""
     totals = (
         purchases.dropna(subset=["invoice_date"])
         .groupBy(F.to_date("invoice_date").alias("invoice_day"), "country")
@@ -80,7 +87,9 @@ def stream_customer_totals(
     return start_updates(reviews, output_path, _update_customers, interval)
 
 
-def _keep_current(totals: DataFrame, table: Table, output_path: str, interval: str | None) -> StreamingQuery:
+def _keep_current(
+    totals: DataFrame, table: Table, output_path: str, interval: str | None
+) -> StreamingQuery:
     def replace(batch: DataFrame, draft: Version) -> None:
         draft.replace(table, batch)
 

@@ -44,8 +44,10 @@ DOCUMENTS = [
     "<r><log><device/><device>second</device><logDate>4-5-2021</logDate></log></r>",
     "<r><log/><log><device id='1'>A&amp;B<![CDATA[<c>]]>&#65;</device></log></r>\n",
     '<?xml version="1.0"?><r><!-- <os>no</os> --><log><os>O<!-- c -->S</os></log></r>',
-    "<r><log><session/><session><channel>late</channel></session><logDate>02-30-2021</logDate></log></r>",
-    "<r><log><proxy><ipAddress>192.0.2.9</ipAddress></proxy><logDate>12-31-2099</logDate></log></r>",
+    "<r><log><session/><session><channel>late</channel></session>"
+    "<logDate>02-30-2021</logDate></log></r>",
+    "<r><log><proxy><ipAddress>192.0.2.9</ipAddress></proxy>"
+    "<logDate>12-31-2099</logDate></log></r>",
 ]
 
 REVIEW_LINES = {
@@ -99,7 +101,16 @@ _FITTING = [
     ["1", "1.0", " 2.9 ", "-0.9", "+3", "2147483647.9", "NaN", "", None],
     ["X", "X" * 20 + "   ", "Côte", "null"],
 ]
-_MISFITS = ["x" * 11, "y" * 21, "z" * 1001, "6.0", "2/30/2022 1:00", "99999.9995", "2147483648", "w" * 21]
+_MISFITS = [
+    "x" * 11,
+    "y" * 21,
+    "z" * 1001,
+    "6.0",
+    "2/30/2022 1:00",
+    "99999.9995",
+    "2147483648",
+    "w" * 21,
+]
 
 
 def write(folder: Path) -> str:
@@ -195,12 +206,23 @@ def _purchases(rng: random.Random) -> list[tuple]:
     def line(invoice: str, customer: int, time: datetime, code: str) -> tuple:
         quantity = rng.choice([1, 1, 2, 5, 0, -1])
         price = Decimal(rng.choice(["1.5", "1.5", "2", "15", "15.001", "0.149", "0", "-1"]))
-        values = (invoice, code, "d", quantity, time, price, customer, rng.choice(["X", "X", "x", "Y "]))
+        values = (
+            invoice,
+            code,
+            "d",
+            quantity,
+            time,
+            price,
+            customer,
+            rng.choice(["X", "X", "x", "Y "]),
+        )
         return tuple(map(maybe, values))
 
     rows = []
     for number in range(1001, 1121):
-        time = datetime(2021, 3, 14, 2, 30) + timedelta(days=rng.choice([-44, -43, -13, -12, 17, 18, 220]))
+        time = datetime(2021, 3, 14, 2, 30) + timedelta(
+            days=rng.choice([-44, -43, -13, -12, 17, 18, 220])
+        )
         customer = rng.choice([1] * 8 + list(range(-1, 18)))
         size = 45 if number < 1007 else rng.randrange(1, 6)
         catalogue = ["A", "A", "B", "007", "a", *(f"P{n}" for n in range(60 if size > 5 else 6))]

@@ -39,7 +39,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir) -> None
     columns = ", ".join(f'round("{n}", 9)' if kind == "DOUBLE" else f'"{n}"' for n, kind in actual)
     surplus, lacking = (
         connection.execute(
-            f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} ORDER BY ALL LIMIT 3"
+            f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} LIMIT 3"
         ).fetchall()
         for one, other in (("actual", "expected"), ("expected", "actual"))
     )
@@ -72,7 +72,9 @@ class Prefetched:
 
 
 def arrow_table(rows, schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
 
 
 def frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:

@@ -12,7 +12,22 @@ from reelstage.operators import cleaning, columns
 from reelstage.sources.files import read_csv
 from tests.support import bag, frame
 
-NO_NUMERALS = [None, "", " ", "abc", "1 2", "1,5", "0x1F", "1d", "Infinity", "١", "\t1", "1\n", "+", "."]
+NO_NUMERALS = [
+    None,
+    "",
+    " ",
+    "abc",
+    "1 2",
+    "1,5",
+    "0x1F",
+    "1d",
+    "Infinity",
+    "١",
+    "\t1",
+    "1\n",
+    "+",
+    ".",
+]
 
 CONVERSIONS = {
     "integer": (
@@ -54,7 +69,9 @@ CONVERSIONS = {
             "04-25-2021": date(2021, 4, 25),
             "02-29-2020": date(2020, 2, 29),
             "10-10-1582": date(1582, 10, 10),
-            **dict.fromkeys(["02-30-2021", "4-5-2021", " 04-25-2021", "04-25-2021\n", "2021-04-25"]),
+            **dict.fromkeys(
+                ["02-30-2021", "4-5-2021", " 04-25-2021", "04-25-2021\n", "2021-04-25"]
+            ),
             **dict.fromkeys(["13-01-2021", "00-01-2021", "01-01-0000", "01-01-20211"]),
         },
     ),
@@ -135,7 +152,9 @@ def test_conform_binds_by_position_and_fails_on_a_misfit(spark):
 
 
 def test_project_and_flatten_keep_order_and_repeats(spark):
-    df = frame(spark, [(1, {"a": "x", "b": None}, 2)] * 2, "id int, info struct<a:string,b:int>, n int")
+    df = frame(
+        spark, [(1, {"a": "x", "b": None}, 2)] * 2, "id int, info struct<a:string,b:int>, n int"
+    )
     assert columns.flatten_struct(df, "info").columns == ["id", "n", "a", "b"]
     assert bag(columns.flatten_struct(df, "info", keep=["id"])) == {(1, "x", None): 2}
     assert bag(columns.project(df, ["n", "id"])) == {(2, 1): 2}

@@ -50,7 +50,9 @@ def test_distinct_addresses(table):
 
 def test_invoice_quantiles(table):
     lines, invoices = table("user_purchase"), defaultdict(Counter)
-    for country, invoice, quantity, price in lines["country", "invoice_number", "quantity", "unit_price"].collect():
+    for country, invoice, quantity, price in lines[
+        "country", "invoice_number", "quantity", "unit_price"
+    ].collect():
         if invoice is not None and price is not None and (quantity or 0) > 0:
             invoices[country][invoice] += quantity * price
     found = estimates.estimate_invoice_quantiles(lines).collect()
@@ -59,7 +61,11 @@ def test_invoice_quantiles(table):
         totals = sorted(invoices[country].values())
         assert n == len(totals) and values == sorted(values)
         for share, value in zip((0.5, 0.9, 0.99), values):
-            first, last, slack = bisect_left(totals, value) + 1, bisect_right(totals, value), 0.002 * n + 1
+            first, last, slack = (
+                bisect_left(totals, value) + 1,
+                bisect_right(totals, value),
+                0.002 * n + 1,
+            )
             assert first <= last and first - slack <= share * n <= last + slack
 
 

@@ -38,14 +38,23 @@ def test_learned_sentiment_beats_the_keyword_rule(spark, archive, reviews, tmp_p
     assert rows.probability.between(0, 1).all() and len(rows) == current.count()
     assert (rows.trained_on == (rows.label.notna() & (rows.arrived_at < START))).all()
     held_out = rows[rows.label.notna() & ~rows.trained_on]
-    learned, rule = ((held_out[guess] == held_out.label).mean() for guess in ("predicted", "positive_review"))
+    learned, rule = (
+        (held_out[guess] == held_out.label).mean() for guess in ("predicted", "positive_review")
+    )
     assert learned >= rule + 0.05
-    assert (outcome.quality["accuracy"], outcome.quality["keyword_accuracy"]) == pytest.approx((learned, rule))
+    assert (
+        outcome.quality["accuracy"],
+        outcome.quality["keyword_accuracy"],
+    ) == pytest.approx((learned, rule))
 
-    later_delivery = sentiment.score_reviews(str(tmp_path / "model"), current.select("id_review", "review_str"))
+    later_delivery = sentiment.score_reviews(
+        str(tmp_path / "model"), current.select("id_review", "review_str")
+    )
     assert bag(later_delivery.drop("review_str")) == bag(outcome.predictions.drop("trained_on"))
 
-    early_verdicts = verdicts.join(current.where(f"arrived_at < {BEFORE_START}"), "id_review", "semi")
+    early_verdicts = verdicts.join(
+        current.where(f"arrived_at < {BEFORE_START}"), "id_review", "semi"
+    )
     blind = sentiment.learn_sentiment(reviews, early_verdicts, str(tmp_path / "blind")).predictions
     assert dict(blind["id_review", "probability"].collect()) == pytest.approx(
         dict(zip(rows.id_review, rows.probability)), abs=1e-6
@@ -59,7 +68,9 @@ def test_segments_are_tight(purchases):
     assert list(rows.recency_days) == [(sales.day.max() - day).days for day in days.max()]
     assert list(rows.purchase_days) == list(days.nunique())
 
-    points = np.log1p(rows[["recency_days", "purchase_days", "spend"]].astype(float).clip(lower=0).values)
+    points = np.log1p(
+        rows[["recency_days", "purchase_days", "spend"]].astype(float).clip(lower=0).values
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.segment) == set(range(5))
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
@@ -88,15 +99,26 @@ def test_recommendations(request, spark, strained, data):
         candidates = [code for code in popular if code not in codes]
         chosen = {row.stock_code for row in lists[customer]}
         scores = [row.score for row in lists[customer]]
-        assert [row.place for row in lists[customer]] == list(range(1, min(10, len(candidates)) + 1))
-        assert len(chosen) == len(scores) and chosen <= set(candidates) and scores == sorted(scores)[::-1]
+        assert [row.place for row in lists[customer]] == list(
+            range(1, min(10, len(candidates)) + 1)
+        )
+        assert len(chosen) == len(scores) and chosen <= set(
+            candidates
+        ) and scores == sorted(scores)[::-1]
         if later[customer] & set(candidates):
-            hits.append((bool(later[customer] & chosen), bool(later[customer] & set(candidates[:10]))))
+            hits.append(
+                (bool(later[customer] & chosen), bool(later[customer] & set(candidates[:10])))
+            )
     rate, popular_rate = np.mean(hits, axis=0)
-    assert (outcome.quality["hit_rate"], outcome.quality["popularity_hit_rate"]) == pytest.approx((rate, popular_rate))
+    assert (
+        outcome.quality["hit_rate"],
+        outcome.quality["popularity_hit_rate"],
+    ) == pytest.approx((rate, popular_rate))
     if data == "archive":
         assert rate > popular_rate
-        blind = recommendations.recommend_products(purchases.where(f"invoice_date < {BEFORE_START}"))
+        blind = recommendations.recommend_products(
+            purchases.where(f"invoice_date < {BEFORE_START}")
+        )
         assert bag(blind.predictions) == bag(outcome.predictions)
 
 
@@ -118,7 +140,8 @@ def test_repeat_purchases(purchases, reviews):
     assert ((rows.probability - bought) ** 2).mean() < bought.var()
 
     blind = repeat_purchases.predict_repeat_purchases(
-        purchases.where(f"invoice_date < {BEFORE_START}"), reviews.where(f"arrived_at < {BEFORE_START}")
+        purchases.where(f"invoice_date < {BEFORE_START}"),
+        reviews.where(f"arrived_at < {BEFORE_START}"),
     )
     assert dict(blind.predictions["customer_id", "probability"].collect()) == pytest.approx(
         rows.probability.to_dict(), abs=1e-6
@@ -129,12 +152,19 @@ def test_topics_find_planted_themes(spark):
     rng = random.Random(6)
     themes = [rng.randrange(4) for _ in range(600)]
     texts = [
-        "The film: " + " ".join(f"theme{theme}word{rng.randrange(40)}" for _ in range(10)) for theme in themes
+        "The film: " + " ".join(f"theme{theme}word{rng.randrange(40)}" for _ in range(10))
+        for theme in themes
     ]
     rows = [(str(n), "1", text, "f", START) for n, text in enumerate([*texts, None, "the film"])]
-    found = {row.id_review: row for row in topics.find_topics(frame(spark, rows, schemas.REVIEW_FEED), 8).collect()}
+    found = {
+        row.id_review: row for row in topics.find_topics(
+            frame(spark, rows, schemas.REVIEW_FEED), 8
+        ).collect()
+    }
     assert len(found) == 602 and found["600"].topic is None and found["601"].topic is None
-    named_right = [found[str(n)].topic_words.startswith(f"theme{theme}") for n, theme in enumerate(themes)]
+    named_right = [
+        found[str(n)].topic_words.startswith(f"theme{theme}") for n, theme in enumerate(themes)
+    ]
     assert np.mean(named_right) > 0.9
 
 

@@ -3,7 +3,15 @@ session treats them as if they were billions."""
 
 import pytest
 
-from reelstage.analytics import accounts, customers, dimensions, products, sales, sentiment, warehouse
+from reelstage.analytics import (
+    accounts,
+    customers,
+    dimensions,
+    products,
+    sales,
+    sentiment,
+    warehouse,
+)
 from reelstage.analytics import reports_sql as analytics_sql
 from reelstage.plans import (
     log_fields,

@@ -41,7 +41,9 @@ def largest_task_share(df) -> float:
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_a_plain_join(session, how):
     rows = frame(session, ROWS, SCHEMA)
-    table = frame(session, [(key, f"n{key}") for key in [None, *range(0, 60, 2)]], "key int, name string")
+    table = frame(
+        session, [(key, f"n{key}") for key in [None, *range(0, 60, 2)]], "key int, name string"
+    )
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
@@ -86,7 +88,9 @@ def test_running_totals(session):
     for key, place, own in rows:
         group = [(p, v) for k, p, v in rows if k == key and v is not None]
         before = [v for p, v in group if p < place]
-        expected.append((key, place, own, sum(before), max(before, default=None), sum(v for _, v in group)))
+        expected.append(
+            (key, place, own, sum(before), max(before, default=None), sum(v for _, v in group))
+        )
     assert bag(result) == bag(expected)
 
 
@@ -121,10 +125,17 @@ def test_quantiles(session):
     for key, value in sorted((row for row in ROWS if row[1] is not None), key=lambda row: row[1]):
         groups[key].append(value)
     expected = [
-        (key, len(values), sum(values), *(values[math.ceil(s * len(values)) - 1] for s in shares.values()))
+        (
+            key,
+            len(values),
+            sum(values),
+            *(values[math.ceil(s * len(values)) - 1] for s in shares.values()),
+        )
         for key, values in groups.items()
     ]
-    result = ordered.quantiles(frame(session, ROWS, SCHEMA), ["key"], "value", shares, total="total")
+    result = ordered.quantiles(
+        frame(session, ROWS, SCHEMA), ["key"], "value", shares, total="total"
+    )
     assert bag(result) == bag(expected)
 
 
@@ -138,7 +149,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     names = [f"n{number:03}" for number in range(260)]
     RNG.shuffle(names)
     chain, hub, ring = names[:100], names[100:250], names[250:]
-    edges = [*zip(chain, chain[1:]), *((hub[0], name) for name in hub), *zip(ring, ring[1:] + ring[:1])]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((hub[0], name) for name in hub),
+        *zip(ring, ring[1:] + ring[:1]),
+    ]
     found = connected_components(frame(spark, edges * 2, "a string, b string"))
     groups = (chain, hub, ring)
     assert bag(found) == bag((name, min(g)) for g in groups for name in g if name != min(g))
@@ -154,7 +169,9 @@ def test_product_rank_equals_the_solved_walk(spark, strained, archive, awkward,
     np.fill_diagonal(weights, 0)
     degrees = weights.sum(axis=0)
     steps = np.where(degrees > 0, weights / np.maximum(degrees, 1), 1 / len(weights))
-    scores = np.linalg.solve(np.eye(len(weights)) - 0.85 * steps, np.full(len(weights), 0.15 / len(weights)))
+    scores = np.linalg.solve(
+        np.eye(len(weights)) - 0.85 * steps, np.full(len(weights), 0.15 / len(weights))
+    )
 
     ranked = products.product_rank(session, folder).toPandas().set_index("stock_code")
     assert sorted(ranked.index) == sorted(holds.columns)
@@ -166,9 +183,15 @@ def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     # Its pairs alone would be five billion rows.
     size = 100_000
     code = F.format_string("P%06d", "id")
-    everything = spark.range(size).select(F.lit("all").alias("invoice_number"), code.alias("stock_code"))
+    everything = spark.range(size).select(
+        F.lit("all").alias("invoice_number"), code.alias("stock_code")
+    )
     small = [(f"i{number}", code) for number in range(4) for code in ("P000001", "P000002")]
-    lines = everything.union(frame(spark, small, everything.schema)).withColumn("quantity", F.lit(1))
+    lines = (
+        everything.union(frame(spark, small, everything.schema)).withColumn("quantity", F.lit(1))
+    )
     assert bag(products.find_pairs(lines)) == bag([("P000001", "P000002", 5, 5, 5, 1.0)])
-    ranked = products.rank_by_centrality(lines).agg(F.min("neighbours"), F.count("*"), F.sum("score"))
+    ranked = products.rank_by_centrality(lines).agg(
+        F.min("neighbours"), F.count("*"), F.sum("score")
+    )
     assert tuple(ranked.first()) == (size - 1, size, pytest.approx(1.0))

@@ -43,7 +43,9 @@ def test_csv_keeps_every_value(spark, tmp_path_factory, rows):
 def test_headerless_csv_writes_null_as_nothing_and_doubles_quotes(spark, tmp_path):
     rows = frame(spark, [(' a "b"', None, 1)], "a string, b string, c int")
     files.write_csv(rows, str(tmp_path / "out"), header=False)
-    assert "".join(part.read_text() for part in (tmp_path / "out").glob("*.csv")) == '" a ""b""",,1\n'
+    assert "".join(
+        part.read_text() for part in (tmp_path / "out").glob("*.csv")
+    ) == '" a ""b""",,1\n'
 
 
 def test_backslash_dialect(spark, tmp_path):
@@ -73,7 +75,9 @@ def test_deliveries_keep_their_names(spark, tmp_path, in_parts):
         write_csv_file(tmp_path / place, [["x", "y"], [name, "1"]], "\r\n")
     assert Deliveries(spark, tmp_path).names == names
     assert bag(Deliveries(spark, tmp_path).read_by_name(["x"])) == bag(zip(names, names))
-    assert bag(Deliveries(spark, tmp_path, skip=names[::2]).read_by_name(["y"])) == {("1", names[1]): 1}
+    assert bag(
+        Deliveries(spark, tmp_path, skip=names[::2]).read_by_name(["y"])
+    ) == {("1", names[1]): 1}
 
 
 def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
@@ -203,7 +207,9 @@ def test_retired_files_are_hidden_and_compaction_keeps_the_rest(spark, tmp_path)
         whole = draft.append(NUMBERS, numbers(spark, 0, 2, 1, 1))
         halved = draft.append(NUMBERS, numbers(spark, 2, 4, 1, 2))
     with folder.change() as draft:
-        gone = whole.select("_metadata.file_name").union(halved.where("n = 2").select("_metadata.file_name"))
+        gone = whole.select("_metadata.file_name").union(
+            halved.where("n = 2").select("_metadata.file_name")
+        )
         draft.retire(NUMBERS, [row.file_name for row in gone.collect()])
     assert len(folder.current().paths("numbers")) == 1
     assert bag(folder.read(NUMBERS)) == {(3,): 1}

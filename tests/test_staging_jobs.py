@@ -26,7 +26,8 @@ LABELS = [(" 7", "01", 1), (None, "2", 0), (None, "2", 0), ("9", None, 0)]
 
 DOCUMENT = (
     "<r>\n<log><logDate>04-25-2021</logDate><device>TV</device><location>A &amp; B</location>"
-    '<os v="1"> X </os><ipAddress>192.0.2.1</ipAddress><phoneNumber>555-0100</phoneNumber></log></r>'
+    '<os v="1"> X </os><ipAddress>192.0.2.1</ipAddress>'
+    "<phoneNumber>555-0100</phoneNumber></log></r>"
 )
 LOG_FILES = {
     "good.csv": [["log", "id_review"], [DOCUMENT, " 1"], ["<r/>", ""]],
@@ -42,7 +43,16 @@ PURCHASE_FILES = {
     "misfit.csv": [HEADER, LINE, [*LINE[:5], "99999.9995", *LINE[6:]]],
     "long.csv": [HEADER, LINE, [*LINE, "surplus"]],
 }
-LOADED = ("1", "A", 'mug, "big"\nblue', -2, datetime(2021, 3, 14, 2, 30), Decimal("2.556"), 17850, None)
+LOADED = (
+    "1",
+    "A",
+    'mug, "big"\nblue',
+    -2,
+    datetime(2021, 3, 14, 2, 30),
+    Decimal("2.556"),
+    17850,
+    None,
+)
 EXPORTED = (17850, -2, Decimal("2.556"))
 
 
@@ -90,7 +100,8 @@ def test_purchase_job_loads_files_whole_and_replaces_its_export(spark, tmp_path)
     source, export = deliver(tmp_path / "in", PURCHASE_FILES), str(tmp_path / "export")
     table = trial_table(spark, schemas.PURCHASE_TABLE)
     report = purchases.stage_purchases(spark, source, table, export)
-    assert bag(report.select("source_file", "status", "rows_dropped", "rows_added", "fault")) == bag(
+    outcomes = report.select("source_file", "status", "rows_dropped", "rows_added", "fault")
+    assert bag(outcomes) == bag(
         [
             ("good.csv", "done", 1, 2, None),
             ("misfit.csv", "refused", 0, 0, "misfit in unit_price"),
@@ -108,12 +119,16 @@ def test_purchase_job_loads_files_whole_and_replaces_its_export(spark, tmp_path)
 
 
 def test_load_file_sets_unusable_customer_ids_aside(spark, tmp_path):
-    rows = [(*LINE[:6], customer, "X", "f", None) for customer in ("7.9", "abc", "NULL", "3000000000")]
+    rows = [
+        (*LINE[:6], customer, "X", "f", None) for customer in ("7.9", "abc", "NULL", "3000000000")
+    ]
     output, rejects = str(tmp_path / "out"), str(tmp_path / "rejects")
     purchase_steps.write_load_file(frame(spark, rows, schemas.PURCHASE_FEED), output, rejects)
     written = "".join(part.read_text() for part in tmp_path.glob("out/*.csv"))
     assert written == '1,A,"mug, ""big""\nblue",-2,3/14/2021 2:30,2.5555,7,X\n'
-    assert bag(read_csv(spark, rejects).select("given_customer_id")) == bag([("abc",), ("3000000000",)])
+    assert bag(read_csv(spark, rejects).select("given_customer_id")) == bag(
+        [("abc",), ("3000000000",)]
+    )
 
 
 def test_row_by_row_steps_never_shuffle(spark, archive):
@@ -129,7 +144,9 @@ def test_command_line(spark, archive, tmp_path, capsys):
         return cli.main([job, *words, *(f"--{name}={value}" for name, value in flags.items())])
 
     reviews = write_csv_file(tmp_path / "in.csv", REVIEW_FILE)
-    assert run("reviews", input_file=reviews, output_path=tmp_path / "labels", keywords="good.") == 0
+    assert run(
+        "reviews", input_file=reviews, output_path=tmp_path / "labels", keywords="good."
+    ) == 0
     assert read_avro(spark, str(tmp_path / "labels")).where("positive_review = 1").count() == 2
 
     logs = deliver(tmp_path / "logs", LOG_FILES)
@@ -137,7 +154,13 @@ def test_command_line(spark, archive, tmp_path, capsys):
     assert "null or malformed document" in capsys.readouterr().out
 
     source, export = deliver(tmp_path / "purchases", PURCHASE_FILES), str(tmp_path / "export")
-    run("purchases", input_file=source, export_path=export, table="by_cli", table_path=tmp_path / "t")
+    run(
+        "purchases",
+        input_file=source,
+        export_path=export,
+        table="by_cli",
+        table_path=tmp_path / "t",
+    )
     assert bag(purchases.read_export(spark, export)) == {EXPORTED: 2}
 
     run("stream", "purchases", input_path=source, output_path=tmp_path / "stream")

@@ -34,8 +34,12 @@ def replay(spark, awkward, tmp_path):
                 rows = rows.sort_by("arrived_at") if cuts else rows
                 bounds = [0, *(cuts[name] if cuts else (len(rows) // 3, len(rows) // 2)), len(rows)]
                 (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(rows[bounds[wave] : bounds[wave + 1]], tmp_path / name / f"{wave}.parquet")
-            feeds = [read_arrivals(session, str(tmp_path / name), TABLES[name], 1) for name in tables]
+                pq.write_table(
+                    rows[bounds[wave] : bounds[wave + 1]], tmp_path / name / f"{wave}.parquet"
+                )
+            feeds = [
+                read_arrivals(session, str(tmp_path / name), TABLES[name], 1) for name in tables
+            ]
             job(*feeds, str(output)).awaitTermination()
             if wave == 1:
                 # As if the job had stopped after its output was written and before Spark noted it.
@@ -56,7 +60,9 @@ def test_every_log_is_staged_or_quarantined_once(spark, awkward, replay):
     output = replay(staging.stream_logs, "log_reviews")
     parsed = parse_logs(read_table(spark, awkward, "log_reviews"))
     staged, broken = parsed.where("NOT malformed"), parsed.where("malformed")
-    assert bag(staging.read_staged_logs(spark, output)) == bag(staged.select(*schemas.STAGED_LOGS.names))
+    assert bag(staging.read_staged_logs(spark, output)) == bag(
+        staged.select(*schemas.STAGED_LOGS.names)
+    )
     assert bag(staging.read_quarantined_logs(spark, output)) == bag(
         broken.select("id_review", "source_file", "log")
     )
@@ -85,7 +91,9 @@ def test_daily_revenue(spark, awkward, replay):
     for line in read_table(spark, awkward, "user_purchase").collect():
         if line.invoice_date:
             key, units = (line.invoice_date.date(), line.country), line.quantity or 0
-            sums[key] = [a + b for a, b in zip(sums[key], (1, units, units * (line.unit_price or 0)))]
+            sums[key] = [
+                a + b for a, b in zip(sums[key], (1, units, units * (line.unit_price or 0)))
+            ]
     assert bag(folder.read(totals.DAILY_REVENUE)) == bag((*key, *s) for key, s in sums.items())
 
 
@@ -96,7 +104,9 @@ def test_edits_take_back_earlier_versions(spark, awkward, replay):
     assert bag(folder.read(totals.CUSTOMER_SENTIMENT)) == bag(expected)
 
 
-@pytest.mark.parametrize("review_cuts, log_cuts", [((60, 120), (200, 300)), ((200, 330), (50, 170))])
+@pytest.mark.parametrize(
+    "review_cuts, log_cuts", [((60, 120), (200, 300)), ((200, 330), (50, 170))]
+)
 def test_matches_whichever_feed_lags(spark, strained, awkward, replay, review_cuts, log_cuts):
     cuts = {"movie_reviews": review_cuts, "log_reviews": log_cuts}
     session = strained if review_cuts < log_cuts else spark
@@ -105,7 +115,9 @@ def test_matches_whichever_feed_lags(spark, strained, awkward, replay, review_cu
         matching.close_matches(spark, output)
 
     logs, expected = parse_logs(read_table(spark, awkward, "log_reviews")).collect(), []
-    for review in label_reviews(read_table(spark, awkward, "movie_reviews"), keep=["arrived_at"]).collect():
+    for review in label_reviews(
+        read_table(spark, awkward, "movie_reviews"), keep=["arrived_at"]
+    ).collect():
         found = [
             (log.arrived_at, log.log_date, log.device)
             for log in logs
@@ -128,4 +140,6 @@ def test_csv_files_as_a_running_stream(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(TableFolder(spark, tmp_path / "out").read(totals.CUSTOMER_SENTIMENT)) == {("1", 1, 1, landed): 1}
+    assert bag(
+        TableFolder(spark, tmp_path / "out").read(totals.CUSTOMER_SENTIMENT)
+    ) == {("1", 1, 1, landed): 1}

@@ -69,7 +69,9 @@ def test_incremental_load_survives_a_stop_and_then_has_nothing_to_do(
 def test_merge_rewrites_only_touched_files_and_can_be_repeated(spark, folder, monkeypatch):
     with folder.change() as draft:
         untouched = draft.append(PURCHASES, frame(spark, [line("1", 1)] * 2, schemas.PURCHASES))
-        draft.append(PURCHASES, frame(spark, [line("2", 1), line("2", 2), line(None, 1)], schemas.PURCHASES))
+        draft.append(
+            PURCHASES, frame(spark, [line("2", 1), line("2", 2), line(None, 1)], schemas.PURCHASES)
+        )
     rows = [
         raw_line("2", "7"),
         *[raw_line("2", "8", FEBRUARY, "b.csv")] * 2,
@@ -95,8 +97,12 @@ def test_merge_rewrites_only_touched_files_and_can_be_repeated(spark, folder, mo
 
 
 def test_repair_keeps_one_copy_and_is_then_done(spark, folder, monkeypatch):
-    folder.replace(PURCHASES, frame(spark, [line(None, 1)] * 3 + [line(None, 2)], schemas.PURCHASES))
-    stop_before(monkeypatch, Location, "publish_text", lambda: upserts.remove_doubled_purchases(folder))
+    folder.replace(
+        PURCHASES, frame(spark, [line(None, 1)] * 3 + [line(None, 2)], schemas.PURCHASES)
+    )
+    stop_before(
+        monkeypatch, Location, "publish_text", lambda: upserts.remove_doubled_purchases(folder)
+    )
     assert folder.read(PURCHASES).count() == 4
     for copies in (3, 1):
         counted = upserts.remove_doubled_purchases(folder)
@@ -110,7 +116,9 @@ def test_review_merge_ignores_order_grouping_and_repeats(spark, awkward, folder)
     for number in (2, 0, 1, 2):
         with folder.change() as draft:
             upserts.merge_reviews(reviews.where(third == number), draft)
-    labels = folder.read(upserts.CURRENT_REVIEWS).select("id_review", "cid", "positive_review", "arrived_at")
+    labels = folder.read(upserts.CURRENT_REVIEWS).select(
+        "id_review", "cid", "positive_review", "arrived_at"
+    )
     assert_matches_sql(labels, reviews_sql.CURRENT_LABELS_SQL, awkward)
 
 
@@ -121,7 +129,12 @@ def test_refresh_only_adds_files_and_survives_a_stop(spark, awkward, tmp_path, m
     assert (tmp_path / "log_date=2021-03-01").is_dir()
 
     # The rows of these deliveries are written, but the ledger never hears of them.
-    stop_before(monkeypatch, Version, "append", lambda: table.refresh(logs.where("arrived_at < '2021-09-01'")))
+    stop_before(
+        monkeypatch,
+        Version,
+        "append",
+        lambda: table.refresh(logs.where("arrived_at < '2021-09-01'")),
+    )
     table.refresh(logs.where("arrived_at >= '2021-09-01'"))
     table.refresh(logs)
     assert_matches_sql(table.read().drop(*schemas.DELIVERY.names), logs_sql.TYPED_LOGS_SQL, awkward)
@@ -146,4 +159,6 @@ def test_members_keep_their_ids_when_more_logs_are_loaded(spark, awkward, folder
 def test_warehouse_table_replaces_the_earlier_one(spark, archive, awkward, tmp_path):
     warehouse.customer_review_metrics(spark, archive, str(tmp_path))
     newer = warehouse.customer_review_metrics(spark, awkward, str(tmp_path))
-    assert bag(warehouse.read_warehouse_table(spark, str(tmp_path), "customer_review_metrics")) == bag(newer)
+    assert bag(
+        warehouse.read_warehouse_table(spark, str(tmp_path), "customer_review_metrics")
+    ) == bag(newer)

@@ -12,8 +12,24 @@ from reelstage.operators import text as steps
 from tests.awkward_archive import TEXTS
 from tests.support import frame
 
-PIECES = ["good", "GOOD", "go", "od", "The", "not", "ok", "o\u212a", "É", "İ", ".", "\u00a0", *text.WHITE_SPACE]
-texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=150, max_size=150)
+PIECES = [
+    "good",
+    "GOOD",
+    "go",
+    "od",
+    "The",
+    "not",
+    "ok",
+    "o\u212a",
+    "É",
+    "İ",
+    ".",
+    "\u00a0",
+    *text.WHITE_SPACE,
+]
+texts = st.lists(
+    st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=150, max_size=150
+)
 
 
 def reviews(spark, values):
@@ -52,7 +68,15 @@ def test_searches_agree_with_splitting_into_tokens(spark, values):
 
 
 def test_step_by_step_label(spark):
-    cases = {"not good": 1, "Good film": 1, "good.": 0, "goodness": 0, "good<br />": 0, "": 0, None: 0}
+    cases = {
+        "not good": 1,
+        "Good film": 1,
+        "good.": 0,
+        "goodness": 0,
+        "good<br />": 0,
+        "": 0,
+        None: 0,
+    }
     labelled = (
         reviews(spark, cases)
         .transform(steps.tokenize)

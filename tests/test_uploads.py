@@ -16,7 +16,9 @@ from tests.support import bag, frame
 
 
 def file_lines(spark, files: dict[str, list[str]]):
-    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)]
+    rows = [
+        (name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)
+    ]
     return frame(spark, rows, schemas.FILE_LINES)
 
 
@@ -81,7 +83,9 @@ def test_repair_tells_what_it_did(spark):
         '5,"never closed',
         "6,next,15",
     ]
-    repaired = upload_repair.repair_review_lines(file_lines(spark, {"f": lines})).drop("source_file")
+    repaired = (
+        upload_repair.repair_review_lines(file_lines(spark, {"f": lines})).drop("source_file")
+    )
     assert bag(repaired) == bag(
         [
             (2, 1, "1", "10", 'fine, "really"', "intact"),
@@ -116,7 +120,9 @@ def test_repair_undoes_a_careless_writer(strained):
 def test_repair_accounts_for_every_line_of_the_archive(spark, archive):
     lines = read_table(spark, archive, "review_csv_lines").where(F.trim("line_text") != "")
     repaired = upload_repair.review_csv_repair(spark, archive).collect()
-    covered = [(row.source_file, row.line_no + n) for row in repaired for n in range(row.line_count)]
+    covered = [
+        (row.source_file, row.line_no + n) for row in repaired for n in range(row.line_count)
+    ]
     assert len(covered) == len(set(covered))
     assert set(covered) >= set(bag(lines.where("line_no > 1").select("source_file", "line_no")))
     assert {"intact", "line_breaks"} <= {row.repair for row in repaired}

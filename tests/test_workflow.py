@@ -20,7 +20,9 @@ ACCOUNT = [("reviews", 4, 0, 0, 4, 4), ("logs", 5, 3, 0, 2, 2), ("purchases", 7,
 
 @pytest.fixture
 def workflow(spark, tmp_path) -> Workflow:
-    deliver(tmp_path / "raw/reviews", {"week1.csv": REVIEW_FILE, "header only.csv": REVIEW_FILE[:1]})
+    deliver(
+        tmp_path / "raw/reviews", {"week1.csv": REVIEW_FILE, "header only.csv": REVIEW_FILE[:1]}
+    )
     deliver(tmp_path / "raw/logs", LOG_FILES)
     deliver(tmp_path / "raw/purchases", PURCHASE_FILES)
     workflow = Workflow(spark, tmp_path / "raw", tmp_path / "staging", retry_delay=0)
@@ -53,7 +55,9 @@ def test_failed_steps_are_retried_once_without_doubling_rows(workflow, monkeypat
     assert_complete(workflow)
 
 
-def test_restart_finishes_the_rest_and_a_third_start_changes_nothing(workflow, monkeypatch, tmp_path):
+def test_restart_finishes_the_rest_and_a_third_start_changes_nothing(
+    workflow, monkeypatch, tmp_path
+):
     fail_after_writing(monkeypatch, {"logs": 2, "export": 2})
     with pytest.raises(WorkflowError) as stop:
         workflow.run()
@@ -85,13 +89,17 @@ def test_restart_finishes_the_rest_and_a_third_start_changes_nothing(workflow, m
 
 def test_rows_lost_while_writing_are_not_published(workflow, monkeypatch):
     append = Version.append
-    monkeypatch.setattr(Version, "append", lambda self, table, rows: append(self, table, rows.limit(1)))
+    monkeypatch.setattr(
+        Version, "append", lambda self, table, rows: append(self, table, rows.limit(1))
+    )
     with pytest.raises(RuntimeError, match="1 rows are stored for reviews, but 4"):
         workflow.stage_reviews()
     assert workflow.read_output("reviews").count() == 0
 
 
-def test_first_start_creates_the_table_and_a_later_one_notices_lost_files(spark, workflow, tmp_path):
+def test_first_start_creates_the_table_and_a_later_one_notices_lost_files(
+    spark, workflow, tmp_path
+):
     fresh = Workflow(spark, tmp_path / "raw", tmp_path / "fresh", retry_delay=0)
     assert ("purchases", 7, 4, 1, 2, 2) in bag(fresh.run())
     for part in tmp_path.glob("fresh/logs/logs/*/*.avro"):

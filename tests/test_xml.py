@@ -12,7 +12,18 @@ from tests.support import frame, physical_plan
 
 PATHS = {"top": "log", "a": "log/a", "b": "log/b", "deep": "log/b/c", "again": "log/a"}
 TEXTS = ["", "", "", "x", "x", " y ", "é &amp; 映", "&amp;lt;", "\n  "]
-RARE_TEXTS = ["&lt;", "&#65;", "<![CDATA[<z>]]>", "<!--c-->", "a\r\nb", "🎬", ">", "]]>", "\x01", "\ufffe"]
+RARE_TEXTS = [
+    "&lt;",
+    "&#65;",
+    "<![CDATA[<z>]]>",
+    "<!--c-->",
+    "a\r\nb",
+    "🎬",
+    ">",
+    "]]>",
+    "\x01",
+    "\ufffe",
+]
 
 
 def random_document(rng: random.Random) -> str:
@@ -57,7 +68,9 @@ def documents(spark):
 def test_texts_agree_with_element_tree(documents):
     for row in xml_to_struct(documents, "log", PATHS, "found", strict=False).collect():
         root = parse(row.log)
-        expected = root is not None and {name: root.findtext(path) or None for name, path in PATHS.items()}
+        expected = root is not None and {
+            name: root.findtext(path) or None for name, path in PATHS.items()
+        }
         assert (row.found.asDict() if row.found else False) == expected, row.log
 
 
@@ -73,7 +86,9 @@ def test_outline_keeps_elements_and_well_formedness(documents):
             yield above + child.tag
             yield from paths(child, f"{above}{child.tag}/")
 
-    for document, found in documents.select("log", xml.element_paths(xml.outline(F.col("log")))).collect():
+    for document, found in documents.select(
+        "log", xml.element_paths(xml.outline(F.col("log")))
+    ).collect():
         root = parse(document)
         assert (found is None) == (root is None), document
         assert root is None or Counter(found) == Counter(paths(root)), document
