@@ -22,13 +22,13 @@ from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
 from reelstage.sources.catalog import CatalogTable
 from reelstage.sources.database import DatabaseTable
-from reelstage.sources.files import BACKSLASH, STANDARD
+from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD
 from reelstage.streaming import staging, totals
 from reelstage.streaming.runtime import read_csv_arrivals
 
 SUCCESS, SOME_FILES_REFUSED = 0, 3
 
-_DIALECTS = {"standard": STANDARD, "backslash": BACKSLASH}
+_DIALECTS = {"standard": STANDARD, "single_line": SINGLE_LINE, "backslash": BACKSLASH}
 # The database login is read from these variables, so that it never shows in a process list.
 _LOGIN = {"user": "REELSTAGE_DB_USER", "password": "REELSTAGE_DB_PASSWORD"}
 _REVIEW_HEADER = ["cid", "review_str", "id_review"]

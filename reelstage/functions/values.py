@@ -54,7 +54,7 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def null_if_missing(text: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:
+def null_if_missing(text: Column, markers: Collection[str | Column] = MISSING_MARKERS) -> Column:
     """The text, or null if it is a missing-value marker."""
     return F.when(~text.isin(list(markers)), text)
 

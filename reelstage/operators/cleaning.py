@@ -30,7 +30,8 @@ def missing_to_null(
     df: DataFrame, names: Sequence[str], markers: Collection[str] = values.MISSING_MARKERS
 ) -> DataFrame:
     """Turn missing-value markers such as ``N/A`` into null in the named columns."""
-    return df.withColumns({name: values.null_if_missing(column(name), markers) for name in names})
+    literals = [F.lit(marker) for marker in markers]
+    return df.withColumns({name: values.null_if_missing(column(name), literals) for name in names})
 
 
 def drop_missing_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from reelstage.sources.scratch import measure, row_token, store, total_bytes
 
 # Beyond the most frequent keys of this number, no key holds more than 1/10,000 of the rows.
 _MOST_HOT_KEYS = 10_000
+# A table is taken to be at most this many times larger in memory than in its files.
+_BEST_COMPRESSION = 64
 
 
 def join_on(
@@ -47,7 +49,7 @@ def lookup(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_on(left, right, keys, how, nulls_match=nulls_match)
 
-    if _spark_broadcasts(table):
+    if _is_tiny(table):
         return join(rows, table)
     stored = measure(table, size=total_bytes(table))
     if stored.metrics["size"] <= settings.broadcast_bytes(spark):
@@ -62,14 +64,16 @@ def lookup(
         .limit(_MOST_HOT_KEYS)
         .select(*keys)
     )
+    # Without the hint, Spark would go by the compressed size and might broadcast it after all.
+    shuffled = stored.frame.hint("merge")
     if not hot.rows:
-        return join(rows, stored.frame)
+        return join(rows, shuffled)
 
     def by_heat(df: DataFrame, side: str) -> DataFrame:
         return join_on(df, F.broadcast(hot.frame), keys, side, nulls_match=True)
 
     in_place = join(by_heat(rows, "semi"), F.broadcast(by_heat(stored.frame, "semi")))
-    return in_place.unionByName(join(by_heat(rows, "anti"), stored.frame))
+    return in_place.unionByName(join(by_heat(rows, "anti"), shuffled))
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
@@ -110,8 +114,9 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
     return cells.where(condition).drop("_left_band", "_right_band")
 
 
-def _spark_broadcasts(table: DataFrame) -> bool:
-    """Whether the table is below ``spark.sql.autoBroadcastJoinThreshold`` by its files alone."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+def _is_tiny(table: DataFrame) -> bool:
+    """Whether the files behind a table are so small that it needs neither hint nor measuring."""
+    spark = table.sparkSession
+    unasked = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= min(unasked, settings.broadcast_bytes(spark) // _BEST_COMPRESSION)

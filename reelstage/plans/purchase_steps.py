@@ -3,6 +3,9 @@
 Steps that write do so in scratch space and return what they wrote, so each is a dry run.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,38 +81,38 @@ def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a purchase table, load each file of the feed whole or not at all, and return it."""
-    table = trial_table(spark, schemas.PURCHASE_TABLE)
-    purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
-    return table.read()
+    with trial_table(spark, schemas.PURCHASE_TABLE) as table:
+        purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
+        return table.read()
 
 
 def purchase_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the purchase table and return the export of the whole."""
-    table = _copy_of_purchases(spark, data_dir)
-    purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
-    return purchases.export_purchases(table.read(), scratch_path(spark, "export"))
+    with _copy_of_purchases(spark, data_dir) as table:
+        purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
+        return purchases.export_purchases(table.read(), scratch_path(spark, "export"))
 
 
 def recreated_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filled table after it has been created again, as every load does: its rows are kept."""
-    table = _copy_of_purchases(spark, data_dir)
-    table.create()
-    return table.read()
+    with _copy_of_purchases(spark, data_dir) as table:
+        table.create()
+        return table.read()
 
 
 def appended_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the purchase table with every delivered row that fits appended to it."""
-    table = _copy_of_purchases(spark, data_dir)
-    checked = purchases.check_purchases(read_table(spark, data_dir, "purchase_raw"))
-    table.append(project(checked.where(F.col("outcome") == purchases.LOADED), PURCHASE_COLUMNS))
-    return table.read()
+    with _copy_of_purchases(spark, data_dir) as table:
+        checked = purchases.check_purchases(read_table(spark, data_dir, "purchase_raw"))
+        table.append(project(checked.where(F.col("outcome") == purchases.LOADED), PURCHASE_COLUMNS))
+        return table.read()
 
 
 def scanned_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's columns, read by SQL from a catalog table."""
-    table = _copy_of_purchases(spark, data_dir)
-    query = "SELECT customer_id, quantity, unit_price FROM IDENTIFIER(:name)"
-    return spark.sql(query, args={"name": table.name})
+    with _copy_of_purchases(spark, data_dir) as table:
+        query = "SELECT customer_id, quantity, unit_price FROM IDENTIFIER(:name)"
+        return spark.sql(query, args={"name": table.name})
 
 
 def purchase_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +140,9 @@ def purchases_as_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_avro(spark, path)
 
 
-def _copy_of_purchases(spark: SparkSession, data_dir: str) -> CatalogTable:
-    table = trial_table(spark, schemas.PURCHASE_TABLE)
-    table.create()
-    table.append(read_table(spark, data_dir, "user_purchase"))
-    return table
+@contextmanager
+def _copy_of_purchases(spark: SparkSession, data_dir: str) -> Iterator[CatalogTable]:
+    with trial_table(spark, schemas.PURCHASE_TABLE) as table:
+        table.create()
+        table.append(read_table(spark, data_dir, "user_purchase"))
+        yield table

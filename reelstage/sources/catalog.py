@@ -1,5 +1,7 @@
 """Typed tables in the Spark catalog."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,14 @@ class CatalogTable:
         return self.spark.table(self.name)
 
 
-def trial_table(spark: SparkSession, schema: StructType) -> CatalogTable:
-    """A table with an unused name, not yet created, whose files go to scratch space."""
-    return CatalogTable(spark, unique_name("trial"), schema, scratch_path(spark, "table"))
+@contextmanager
+def trial_table(spark: SparkSession, schema: StructType) -> Iterator[CatalogTable]:
+    """A table with an unused name, not yet created, whose files go to scratch space.
+
+    The name leaves the catalog when the block ends. What was read from it stays readable.
+    """
+    table = CatalogTable(spark, unique_name("trial"), schema, scratch_path(spark, "table"))
+    try:
+        yield table
+    finally:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table.name})

@@ -1,7 +1,7 @@
 """Delivered CSV files, each row tagged with the name of the delivery it came in.
 
-A path is one file, a folder of files, or a folder of ``source_file=<name>`` folders for senders
-that cut a delivery into parts.
+A path is one file, a glob pattern, a folder of files, or a folder of ``source_file=<name>`` folders
+for senders that cut a delivery into parts. A delivery is known by its name alone.
 
 Spark reads a file with multi-line fields in a single task. A file above
 ``spark.reelstage.largeFileBytes`` is therefore read as plain lines, by many tasks, and its records
@@ -45,11 +45,10 @@ class Deliveries:
         self.path = str(path)
         self.dialect = dialect
         listed = [file for file in Location(spark, path).files() if file.size]
-        self._in_parts = any(file.folder.startswith(_IN_PARTS) for file in listed)
+        self._in_parts = any(file.folders for file in listed)
         self._files: dict[str, list[File]] = defaultdict(list)
         for file in listed:
-            name = unquote(file.folder.removeprefix(_IN_PARTS)) if self._in_parts else file.name
-            self._files[name].append(file)
+            self._files[self._delivery_of(file)].append(file)
         self.names = sorted(self._files.keys() - set(skip))
 
     def read_by_name(self, columns: Sequence[str]) -> DataFrame:
@@ -76,6 +75,13 @@ class Deliveries:
         """
         return self._read(self.names, columns)
 
+    def _delivery_of(self, file: File) -> str:
+        if not self._in_parts:
+            return file.name
+        if len(file.folders) != 1 or not file.folders[0].startswith(_IN_PARTS):
+            raise ValueError(f"{self.path} must hold only files or only {_IN_PARTS}<name> folders.")
+        return unquote(file.folders[0].removeprefix(_IN_PARTS))
+
     def _header(self, name: str) -> tuple[str, ...]:
         size, file = _HEADER_BYTES, self._files[name][0]
         while b"\n" not in (head := file.head(size)) and len(head) == size:
@@ -108,9 +114,8 @@ class Deliveries:
         else:
             rows = reader.load(self.path, schema=schemas.as_text(columns))
             rows = rows.withColumn("source_file", file_name())
-        return rows if len(names) == len(self._files) else rows.where(
-            F.col("source_file").isin(names)
-        )
+        # Spark lists the path again, and must not take in a file that has landed since.
+        return rows.where(F.col("source_file").isin(names))
 
 
 def file_name() -> Column:

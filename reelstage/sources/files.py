@@ -29,6 +29,8 @@ class Dialect:
 
 # What databases and spreadsheets write (RFC 4180).
 STANDARD = Dialect(escape='"', multiline=True)
+# The same without line breaks in values, which lets Spark split a large file without a shuffle.
+SINGLE_LINE = Dialect(escape='"', multiline=False)
 # What Spark writes by default: one record per line, and a backslash before an inner quote.
 BACKSLASH = Dialect(escape="\\", multiline=False)
 

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -33,20 +34,25 @@ class Location:
         return self / matches[-1].getPath().getName() if matches else None
 
     def files(self) -> list["File"]:
-        """This file, or the visible files in this folder and all visible folders below it."""
+        """The visible files that this path or glob pattern matches, or that lie below a match."""
         codecs = _java(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
             self.file_system.getConf()
         )
-        found, folders = [], [self.path]
-        while folders:
-            for entry in self.file_system.listStatus(folders.pop()):
-                path = entry.getPath()
-                *_, folder, name = path.toString().split("/")
-                if _is_visible(name) and entry.isFile():
-                    found.append(File(folder, name, entry.getLen(), self.file_system, path, codecs))
-                elif _is_visible(name):
-                    folders.append(path)
-        return found
+
+        def walk(entry, folders: tuple[str, ...] | None) -> Iterator[File]:
+            path = entry.getPath()
+            name = path.getName()
+            if entry.isFile():
+                if _is_visible(name):
+                    yield File(folders or (), name, entry.getLen(), self.file_system, path, codecs)
+            elif folders is None or _is_visible(name):
+                for child in self.file_system.listStatus(path):
+                    yield from walk(child, () if folders is None else (*folders, name))
+
+        matches = self.file_system.globStatus(self.path)
+        if not matches:
+            raise FileNotFoundError(self.uri)
+        return [file for match in matches for file in walk(match, None)]
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
@@ -69,9 +75,9 @@ class Location:
 
 @dataclass(frozen=True)
 class File:
-    """A listed file: the name of its folder, its own name and its size in bytes."""
+    """A file, with the sub-folders that lead to it from the folder that was listed."""
 
-    folder: str
+    folders: tuple[str, ...]
     name: str
     size: int
     _file_system: Any = field(repr=False)

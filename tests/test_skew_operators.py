@@ -47,14 +47,13 @@ def test_lookup_equals_a_plain_join(session, how):
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
-def test_lookup_broadcasts_a_table_only_after_measuring_it(strained):
-    session = strained.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_lookup_broadcasts_by_measured_size_not_by_compressed_size(spark):
+    session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "10000")
     rows = frame(session, ROWS, SCHEMA)
     for width, expected in ((10, True), (10_000, False)):
         table = frame(session, [(key, "x" * width) for key in range(5)], "key int, name string")
-        assert ("Broadcast" in physical_plan(lookup(rows, table, ["key"]))) is expected
+        assert ("Broadcast" in physical_plan(lookup(rows, store(table), ["key"]))) is expected
 
 
 def test_lookup_leaves_a_hot_key_spread_out(strained):

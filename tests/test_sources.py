@@ -80,6 +80,20 @@ def test_deliveries_keep_their_names(spark, tmp_path, in_parts):
     ) == {("1", names[1]): 1}
 
 
+def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
+    for name in ("a.csv", "b.txt", "_hidden/c.csv"):
+        write_csv_file(tmp_path / name, [["x"], [name]])
+    listed = Deliveries(spark, tmp_path / "*.csv")
+    write_csv_file(tmp_path / "landed later.csv", [["y"], ["1"]])
+    assert bag(listed.read_by_name(["x"])) == {("a.csv", "a.csv"): 1}
+    assert Deliveries(spark, tmp_path).names == ["a.csv", "b.txt", "landed later.csv"]
+    with pytest.raises(FileNotFoundError):
+        Deliveries(spark, tmp_path / "absent")
+    write_csv_file(tmp_path / "older/d.csv", [["x"]])
+    with pytest.raises(ValueError, match="only files"):
+        Deliveries(spark, tmp_path)
+
+
 def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", [["\ufeffx", "y"], ["x1", "y1"]])
     write_csv_file(tmp_path / "b.csv", [["w" * 10_000, "y", "x"], ["", "y2", "x2"]])
@@ -130,7 +144,8 @@ def test_large_file_with_an_unclosed_quote_is_not_guessed_at(splitting, tmp_path
 @pytest.fixture(params=["catalog", "database"])
 def table(request, spark):
     if request.param == "catalog":
-        yield trial_table(spark, schemas.PURCHASE_TABLE)
+        with trial_table(spark, schemas.PURCHASE_TABLE) as table:
+            yield table
     else:
         with database_url(spark) as url:
             yield DatabaseTable(spark, url, "purchases", schemas.PURCHASE_TABLE, connections=3)

@@ -98,24 +98,24 @@ def test_tolerant_log_job_quarantines_the_original_text(spark, tmp_path):
 
 def test_purchase_job_loads_files_whole_and_replaces_its_export(spark, tmp_path):
     source, export = deliver(tmp_path / "in", PURCHASE_FILES), str(tmp_path / "export")
-    table = trial_table(spark, schemas.PURCHASE_TABLE)
-    report = purchases.stage_purchases(spark, source, table, export)
-    outcomes = report.select("source_file", "status", "rows_dropped", "rows_added", "fault")
-    assert bag(outcomes) == bag(
-        [
-            ("good.csv", "done", 1, 2, None),
-            ("misfit.csv", "refused", 0, 0, "misfit in unit_price"),
-            ("long.csv", "refused", 0, 0, "too many fields"),
-        ]
-    )
-    assert bag(table.read()) == {LOADED: 2}
-
-    purchases.stage_purchases(spark, f"{source}/good.csv", table, export)
-    assert bag(purchases.read_export(spark, export)) == {EXPORTED: 4}
-    (current,) = TableFolder(spark, export).current().paths("export")
-    assert bag(read_csv(spark, current).select(*schemas.PURCHASE_EXPORT.names)) == {
-        ("17850", "-2", "2.556"): 4
-    }
+    with trial_table(spark, schemas.PURCHASE_TABLE) as table:
+        report = purchases.stage_purchases(spark, source, table, export)
+        outcomes = report.select("source_file", "status", "rows_dropped", "rows_added", "fault")
+        assert bag(outcomes) == bag(
+            [
+                ("good.csv", "done", 1, 2, None),
+                ("misfit.csv", "refused", 0, 0, "misfit in unit_price"),
+                ("long.csv", "refused", 0, 0, "too many fields"),
+            ]
+        )
+        assert bag(table.read()) == {LOADED: 2}
+
+        purchases.stage_purchases(spark, f"{source}/good.csv", table, export)
+        assert bag(purchases.read_export(spark, export)) == {EXPORTED: 4}
+        (current,) = TableFolder(spark, export).current().paths("export")
+        assert bag(read_csv(spark, current).select(*schemas.PURCHASE_EXPORT.names)) == {
+            ("17850", "-2", "2.556"): 4
+        }
 
 
 def test_load_file_sets_unusable_customer_ids_aside(spark, tmp_path):
