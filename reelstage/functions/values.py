@@ -76,9 +76,10 @@ def to_decimal(text: Column, kind: DataType = schemas.PRICE) -> Column:
 
 def to_key(text: Column) -> Column:
     """A decimal numeral truncated toward zero, within 32 bits: ``17850.9`` gives 17850."""
+    usual = F.substring_index(text, ".", 1).try_cast("int")
     # Cutting the fraction off first keeps a long run of nines from being rounded up.
-    whole = F.regexp_replace(text, r"\.[0-9]*+ *+\z", ".0")
-    return F.when(is_decimal(text), whole.try_cast("double").try_cast("int"))
+    any_other = F.regexp_replace(text, r"\.[0-9]*+ *+\z", ".0").try_cast("double").try_cast("int")
+    return F.when(text.rlike(r"\A[0-9]++\.?+[0-9]*+\z"), usual).when(is_decimal(text), any_other)
 
 
 def to_varchar(text: Column, length: int) -> Column:

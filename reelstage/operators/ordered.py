@@ -145,10 +145,14 @@ def _with_slices(
     partitions = settings.shuffle_partitions(stored.sparkSession)
     wanted = min(partitions * _SLICES_PER_PARTITION, _MOST_CUTS // 2)
     most = 2 * wanted
+    # The draw is independent of the order and even over all 64-bit integers, so about ``wanted``
+    # rows lie below the bound.
+    draw = F.xxhash64("_position.token")
+    bound = -(2**63) + (2**64 - 1) * min(wanted, rows) // rows
     positioned = stored.withColumn("_position", F.struct(*order, row_token().alias("token")))
     cuts = (
-        positioned.where(F.pmod("_position.token", F.lit(max(rows // wanted, 1))) == 0)
-        .orderBy("_position.token")
+        positioned.where(draw <= bound)
+        .orderBy(draw)
         .limit(most)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstage.operators.joins import lookup
+from reelstage.sources.scratch import measure
 from reelstage.sources.versioned import Table, Version
 
 
@@ -23,16 +24,19 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Swap all of a table's rows that have one of the distinct ``keys`` for ``rows``.
 
-    Only files that hold such a key are written again; the rest of the table stays where it is.
-    ``keys`` is read twice, so it should be a stored table.
+    The key columns alone are searched first. Only files that hold a match are written again, and
+    their rows are compared with just the keys that were found, which are usually few.
     """
+    rows, names = rows.select(*table.schema.names), keys.columns
     if not draft.has(table):
         draft.append(table, rows)
         return
     stored = draft.read(table).withColumn("_file", F.col("_metadata.file_name"))
-    matches = lookup(stored.select(*keys.columns, "_file"), keys, keys.columns, "semi")
+    matches = lookup(stored.select(*names, "_file"), keys, names, "semi").distinct()
     # One name per file: no more than Spark's own listing of the table holds.
-    touched = [row._file for row in matches.select("_file").distinct().collect()]
-    kept = lookup(stored.where(F.col("_file").isin(touched)), keys, keys.columns, "anti")
-    draft.append(table, kept.drop("_file").unionByName(rows.select(*table.schema.names)))
+    found = measure(matches, files=F.collect_set("_file"))
+    touched = found.metrics["files"]
+    replaced = found.frame.select(*names).distinct()
+    kept = lookup(stored.where(F.col("_file").isin(touched)), replaced, names, "anti")
+    draft.append(table, kept.drop("_file").unionByName(rows))
     draft.retire(table, touched)

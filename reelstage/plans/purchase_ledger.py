@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas
+from reelstage.functions.fingerprints import HASH_COLUMNS, fingerprint, row_hashes
 from reelstage.functions.values import time_literal
 from reelstage.operators.joins import lookup
 from reelstage.parallel import side_by_side
@@ -28,7 +29,6 @@ LEDGER = Table(
         fingerprint=schemas.TEXT,
     ),
 )
-_HASHES = ("_hash_a", "_hash_b")
 
 
 def load_new_files(raw: DataFrame, folder: TableFolder) -> None:
@@ -40,10 +40,10 @@ def load_new_files(raw: DataFrame, folder: TableFolder) -> None:
     """
     ledger = folder.read(LEDGER)
     fresh = lookup(raw, ledger.select("source_file"), ["source_file"], "anti")
-    hashed = fresh.withColumns({name: _row_hash(name) for name in _HASHES})
+    hashed = fresh.withColumns(row_hashes(PURCHASE_COLUMNS))
     checked = measure(
         with_file_verdicts(check_purchases(hashed)).select(
-            *PURCHASE_COLUMNS, *schemas.DELIVERY.names, *_HASHES, "fault", "dropped"
+            *PURCHASE_COLUMNS, *schemas.DELIVERY.names, *HASH_COLUMNS, "fault", "dropped"
         )
     )
     if not checked.rows:
@@ -72,24 +72,9 @@ def purchase_incremental_load(
     return folder.read(LEDGER).drop("fault", "fingerprint")
 
 
-def _row_hash(seed: str) -> Column:
-    # The hash skips nulls, so each column also says whether it is one.
-    parts = [part for name in PURCHASE_COLUMNS for part in (F.col(name).isNull(), F.col(name))]
-    return F.xxhash64(F.lit(seed), *parts)
-
-
 def _judge_files(checked: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger entries of new files.
-
-    A file's fingerprint is its row count and the exact sums of two 64-bit row hashes. Sums ignore
-    the order of rows, count repeats, and add up in parallel however large the file is.
-    """
-    sums = [F.sum(F.col(name).cast("decimal(28,0)")) for name in _HASHES]
-    files = report_files(
-        checked,
-        F.min("arrived_at").alias("arrived_at"),
-        F.concat_ws("/", F.count("*"), *sums).alias("fingerprint"),
-    )
+    """The ledger entries of new files. Of those with one fingerprint, only the first may load."""
+    files = report_files(checked, F.min("arrived_at").alias("arrived_at"), fingerprint())
 
     def candidates(entries: DataFrame, is_new: bool) -> DataFrame:
         rank = F.struct(F.lit(is_new).alias("is_new"), "arrived_at", "source_file")

@@ -1,11 +1,13 @@
 """Loading purchases row by row: good rows go in, and bad ones are kept for someone to look at."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas
+from reelstage.functions.values import null_if_missing
 from reelstage.parallel import side_by_side
 from reelstage.plans.purchases import LOADED, NO_CUSTOMER, PURCHASES, REJECTED, check_purchases
 from reelstage.schemas import PURCHASE_COLUMNS
@@ -16,11 +18,16 @@ from reelstage.sources.versioned import Table, TableFolder
 PURCHASE_QUARANTINE = Table(
     "quarantine", schemas.schema(schemas.PURCHASE_FEED, bad_columns=schemas.TEXT)
 )
+# The columns by which the outcome of a row is reported.
+_NAMING_COLUMNS = ("invoice_number", "stock_code")
 
 
 @dataclass(frozen=True)
 class Checked:
-    """A stored, converted purchase feed, with counts of its rows and those without a customer."""
+    """A stored, converted purchase feed, with counts of its rows and those without a customer.
+
+    A row's delivered texts are kept, as the array ``original``, only where they are needed.
+    """
 
     frame: DataFrame
     rows_read: int
@@ -36,30 +43,36 @@ class Checked:
     def rejected(self) -> DataFrame:
         """The rows for the quarantine, with their values exactly as delivered."""
         rejected = self.frame.where(F.col("outcome") == REJECTED)
-        return rejected.select("original.*", *schemas.DELIVERY.names, "bad_columns")
+        return rejected.withColumns({name: _original(name) for name in PURCHASE_COLUMNS})
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """What became of each row, which is named by its uncut invoice number and stock code."""
+        names = (
+            F.coalesce(null_if_missing(_original(name)), name).alias(name)
+            for name in _NAMING_COLUMNS
+        )
+        return self.frame.select("source_file", *names, "outcome", "bad_columns")
 
-def check_rows(raw: DataFrame, required: tuple[str, ...] = (), **metrics: Column) -> Checked:
+
+def check_rows(raw: DataFrame, required: Sequence[str] = (), **metrics: Column) -> Checked:
     """Convert a feed once. A null in one of the ``required`` columns also rejects its row."""
-    checked = check_purchases(raw.withColumn("original", F.struct(*PURCHASE_COLUMNS)))
+    outcome = F.col("outcome")
+    checked = check_purchases(raw.withColumn("original", F.array(*PURCHASE_COLUMNS)))
     if required:
-        lacking = [F.when(F.col(name).isNull(), name) for name in required]
-        incomplete = (F.col("outcome") == LOADED) & F.coalesce(*lacking).isNotNull()
+        lacking = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in required))
+        incomplete = (outcome == LOADED) & (lacking != "")
         checked = checked.withColumns(
             {
-                "outcome": F.when(incomplete, REJECTED).otherwise(F.col("outcome")),
-                "bad_columns": F.when(incomplete, F.concat_ws(",", *lacking)).otherwise(
-                    F.col("bad_columns")
-                ),
+                "outcome": F.when(incomplete, REJECTED).otherwise(outcome),
+                "bad_columns": F.when(incomplete, lacking).otherwise(F.col("bad_columns")),
             }
         )
-    slim = checked.withColumns(
-        {
-            "original": F.when(F.col("outcome") == REJECTED, F.col("original")),
-            "given": F.struct("given.invoice_number", "given.stock_code"),
-        }
-    )
-    stored = measure(slim, dropped=F.count_if(F.col("outcome") == NO_CUSTOMER), **metrics)
+    needed = outcome == REJECTED
+    for name in _NAMING_COLUMNS:
+        needed |= ~F.col(name).eqNullSafe(F.col("given")[name])
+    slim = checked.withColumn("original", F.when(needed, F.col("original"))).drop("given")
+    stored = measure(slim, dropped=F.count_if(outcome == NO_CUSTOMER), **metrics)
     return Checked(stored.frame, stored.rows, stored.metrics["dropped"], stored.metrics)
 
 
@@ -80,10 +93,14 @@ def load_with_quarantine(raw: DataFrame, folder: TableFolder) -> DataFrame:
                 f"{checked.rows_read} rows were read, but {written[0]} loaded, "
                 f"{written[1]} rejected and {checked.rows_dropped} dropped."
             )
-    return checked.frame.select("source_file", "given.*", "outcome", "bad_columns")
+    return checked.outcomes
 
 
 def purchase_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole purchase feed row by row and tell what became of each row."""
     folder = TableFolder(spark, scratch_path(spark, "purchases"))
     return load_with_quarantine(read_table(spark, data_dir, "purchase_raw"), folder)
+
+
+def _original(name: str) -> Column:
+    return F.get("original", PURCHASE_COLUMNS.index(name))

@@ -37,14 +37,18 @@ def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
     """
     checked = check_rows(raw, required=LINE_KEY)
     delivery = F.struct("arrived_at", "source_file")
-    newest = store(checked.loaded.groupBy(*LINE_KEY).agg(F.max(delivery).alias("newest")))
-    winners = lookup(checked.loaded, newest, LINE_KEY, "inner").where(delivery == F.col("newest"))
+    # Only a line that came in several files needs its newest one looked up.
+    contested = F.when(F.max(delivery) != F.min(delivery), F.max(delivery)).alias("newest")
+    lines = store(checked.loaded.groupBy(*LINE_KEY).agg(contested))
+    winners = lookup(checked.loaded, lines.dropna(), LINE_KEY).where(
+        F.col("newest").isNull() | (delivery == F.col("newest"))
+    )
     with folder.change() as draft:
         seen = draft.read(PURCHASE_QUARANTINE).select(*schemas.DELIVERY.names).distinct()
         rejected = lookup(checked.rejected, seen, schemas.DELIVERY.names, "anti")
         side_by_side(
             raw.sparkSession,
-            lambda: replace_keys(draft, PURCHASES, newest.select(*LINE_KEY), winners),
+            lambda: replace_keys(draft, PURCHASES, lines.select(*LINE_KEY), winners),
             lambda: draft.append(PURCHASE_QUARANTINE, rejected),
         )
 

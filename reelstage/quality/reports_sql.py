@@ -137,3 +137,55 @@ WORD_COUNTS_SQL = f"""
            count(DISTINCT review) FILTER (positive_review = 0) AS other_rows
     FROM ({_TOKENS}) WHERE NOT list_contains({reviews_sql.STOP_WORDS}, token) GROUP BY token
 """
+
+_FILES = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, source_file, min(arrived_at) AS arrived_at, count(*) AS rows_read,
+               list_sort(list(to_json(row({columns}))::VARCHAR)) AS content
+        FROM {table} GROUP BY source_file"""
+    for feed, table, columns in (
+        ("reviews", "movie_reviews", "id_review, cid, review_str"),
+        ("logs", "log_reviews", "id_review, log"),
+        ("purchases", "purchase_raw", purchases_sql.COLUMNS),
+    )
+)
+
+DELIVERY_AUDIT_SQL = f"""
+    SELECT feed, source_file, arrived_at, rows_read,
+           nullif(first(source_file) OVER same_rows, source_file) AS resend_of
+    FROM ({_FILES})
+    WINDOW same_rows AS (PARTITION BY feed, content ORDER BY arrived_at, source_file)
+"""
+
+DOUBLED_DAYS_SQL = f"""
+    SELECT invoice_date::DATE AS invoice_day, count(*) AS line_count,
+           count(*) FILTER (copy > 1) AS surplus_lines,
+           coalesce(sum(amount) FILTER (copy > 1), 0)::DECIMAL(38, 3) AS surplus_amount,
+           count(*) FILTER (copy = 2) / count(*) FILTER (copy = 1) > 0.5 AS loaded_twice
+    FROM (SELECT *, quantity * unit_price::DECIMAL(28, 3) AS amount,
+                 row_number() OVER (PARTITION BY {purchases_sql.COLUMNS}) AS copy
+          FROM user_purchase)
+    GROUP BY invoice_day
+"""
+
+EDITED_REVIEWS_SQL = f"""
+    SELECT id_review, count(*) AS versions, min(arrived_at) AS first_arrived_at,
+           max(arrived_at) AS last_edited_at, count(DISTINCT positive_review) > 1 AS label_changed,
+           count(DISTINCT coalesce(cid, '')) > 1 AS author_changed
+    FROM (SELECT id_review, cid, review_str, positive_review, min(arrived_at) AS arrived_at
+          FROM ({reviews_sql.LABELLED}) WHERE id_review IS NOT NULL GROUP BY ALL)
+    GROUP BY id_review HAVING count(*) > 1
+"""
+
+UNMATCHED_AUTHORS_SQL = f"""
+    WITH buyers AS (SELECT DISTINCT customer_id FROM user_purchase),
+    authors AS (
+        SELECT cid, count(*) AS review_rows,
+               CASE WHEN regexp_full_match(cid, {purchases_sql.DECIMAL})
+                    THEN try_cast(trunc(try_cast(cid AS DECIMAL(38, 24))) AS INT) END AS key
+        FROM ({reviews_sql.LABELLED}) ANTI JOIN buyers ON cid = customer_id::VARCHAR GROUP BY cid)
+    SELECT cid, review_rows,
+           CASE WHEN cid IS NULL THEN 'missing' WHEN key IS NULL THEN 'not_a_number'
+                WHEN customer_id IS NULL THEN 'never_bought' ELSE 'misspelt' END AS reason,
+           customer_id
+    FROM authors LEFT JOIN buyers ON key = customer_id
+"""

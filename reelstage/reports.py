@@ -12,7 +12,7 @@ from reelstage.analytics import (
 from reelstage.analytics import sentiment as sentiment_reports
 from reelstage.models import recommendations, repeat_purchases, segments, sentiment, topics
 from reelstage.plans import log_fields, review_text, upload_repair, uploads
-from reelstage.quality import keywords, logs, purchases
+from reelstage.quality import feeds, keywords, logs, purchases
 
 REPORTS = {
     report.__name__: report
@@ -36,6 +36,10 @@ REPORTS = {
         keywords.keyword_near_misses,
         keywords.keyword_context,
         keywords.word_sentiment_counts,
+        feeds.feed_delivery_audit,
+        feeds.doubled_purchase_days,
+        feeds.review_edit_impact,
+        feeds.unmatched_author_ids,
         warehouse.review_log_wide,
         warehouse.review_analytics_fact,
         warehouse.customer_review_metrics,

@@ -7,6 +7,8 @@ BROADCAST_BYTES = "spark.reelstage.broadcastBytes"
 LARGE_FILE_BYTES = "spark.reelstage.largeFileBytes"
 DATABASE_URL = "spark.reelstage.databaseUrl"
 
+_MIB = 1024 * 1024
+
 
 def build_session(name: str = "reelstage") -> SparkSession:
     """Start or join a session. Master, memory and checkpoint folder come from ``spark-submit``."""
@@ -20,12 +22,18 @@ def task_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * _MIB)))
+
 
+def large_file_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """The size above which a CSV file with multi-line fields is no longer read by a single task.
 
-def large_file_bytes(spark: SparkSession) -> int:
-    """The size above which a CSV file with multi-line fields is no longer read by a single task."""
-    return int(spark.conf.get(LARGE_FILE_BYTES, str(512 * 1024 * 1024)))
+    Splitting such a file costs about ten times the work. By default that is paid only for a file
+    that would hold the job up for longer: one of over ten times a core's share of ``total_bytes``.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    default = max(10 * total_bytes // cores, 256 * _MIB)
+    return int(spark.conf.get(LARGE_FILE_BYTES, str(default)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

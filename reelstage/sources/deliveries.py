@@ -3,9 +3,9 @@
 A path is one file, a glob pattern, a folder of files, or a folder of ``source_file=<name>`` folders
 for senders that cut a delivery into parts. A delivery is known by its name alone.
 
-Spark reads a file with multi-line fields in a single task. A file above
-``spark.reelstage.largeFileBytes`` is therefore read as plain lines, by many tasks, and its records
-are put together by :mod:`reelstage.operators.records`.
+Spark reads a file with multi-line fields in a single task. A file that is large enough to hold the
+job up is therefore read as plain lines, by many tasks, and its records are put together by
+:mod:`reelstage.operators.records`.
 """
 
 import csv as text_csv
@@ -99,8 +99,8 @@ class Deliveries:
         surplus = F.when(F.size(split(F.col("_uneven"))) > len(columns), True).otherwise(False)
         wanted = [*columns, "source_file", surplus.alias("too_many_fields")]
 
-        limit = settings.large_file_bytes(self.spark)
-        sizes = (file.size for name in names for file in self._files[name])
+        sizes = [file.size for name in names for file in self._files[name]]
+        limit = settings.large_file_bytes(self.spark, sum(sizes))
         if self.dialect != STANDARD or max(sizes, default=0) <= limit:
             return rows.select(*wanted)
         is_large = F.col("_metadata.file_size") > limit

@@ -29,7 +29,7 @@ from reelstage.plans import (
     uploads_sql,
     upserts,
 )
-from reelstage.quality import keywords
+from reelstage.quality import feeds, keywords
 from reelstage.quality import logs as log_quality
 from reelstage.quality import purchases as purchase_quality
 from reelstage.quality import reports_sql as quality_sql
@@ -90,6 +90,10 @@ SQL = {
     keywords.keyword_near_misses: quality_sql.NEAR_MISSES_SQL,
     keywords.keyword_context: quality_sql.PREVIOUS_TOKENS_SQL,
     keywords.word_sentiment_counts: quality_sql.WORD_COUNTS_SQL,
+    feeds.feed_delivery_audit: quality_sql.DELIVERY_AUDIT_SQL,
+    feeds.doubled_purchase_days: quality_sql.DOUBLED_DAYS_SQL,
+    feeds.review_edit_impact: quality_sql.EDITED_REVIEWS_SQL,
+    feeds.unmatched_author_ids: quality_sql.UNMATCHED_AUTHORS_SQL,
     warehouse.review_log_wide: analytics_sql.REVIEWS_WITH_LOGS_SQL,
     warehouse.review_analytics_fact: analytics_sql.FACT_SQL,
     warehouse.customer_review_metrics: analytics_sql.CUSTOMER_METRICS_SQL,
