@@ -20,7 +20,7 @@ from reelstage.plans.reviews import stage_reviews
 from reelstage.plans.screening import REFUSED
 from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
-from reelstage.sources.catalog import CatalogTable
+from reelstage.sources.catalog import CatalogTable, lasting_location
 from reelstage.sources.database import DatabaseTable
 from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD
 from reelstage.streaming import staging, totals
@@ -69,7 +69,8 @@ def _purchases(spark: SparkSession, options: Namespace) -> int:
         login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
         table = DatabaseTable(spark, options.jdbc_url, options.table, schemas.PURCHASE_TABLE, login)
     else:
-        table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, options.table_path)
+        location = options.table_path or lasting_location(spark, options.table)
+        table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, location)
     dialect = _DIALECTS[options.dialect]
     report = stage_purchases(spark, options.input_file, table, options.export_path, dialect=dialect)
     return _show(report, F.col("status") == REFUSED)
@@ -128,7 +129,7 @@ def _parser() -> ArgumentParser:
     load = job("purchases", _purchases, "load and export purchases", "input_file", "export_path")
     load.add_argument("--table", default="user_purchase")
     place = load.add_mutually_exclusive_group()
-    place.add_argument("--table_path", help="folder of the catalog table, unless it is managed")
+    place.add_argument("--table_path", help="folder of the catalog table, if not in the warehouse")
     place.add_argument("--jdbc_url", help="load into this database instead of the catalog")
 
     workflow = job("workflow", _workflow, "all three, on new files", "raw_path", "staging_path")

@@ -36,6 +36,16 @@ class CatalogTable:
         return self.spark.table(self.name)
 
 
+def lasting_location(spark: SparkSession, name: str) -> str | None:
+    """Where a table must be put for a later session to find it; None if the catalog remembers it.
+
+    Without a metastore Spark forgets its tables, and refuses to manage a folder it left behind.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return None
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+
+
 @contextmanager
 def trial_table(spark: SparkSession, schema: StructType) -> Iterator[CatalogTable]:
     """A table with an unused name, not yet created, whose files go to scratch space.

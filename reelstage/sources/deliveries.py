@@ -16,17 +16,19 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas, settings
 from reelstage.functions import csv
 from reelstage.functions.values import null_if_empty
+from reelstage.operators.columns import column
 from reelstage.operators.records import BLOCK_LINES, join_lines
 from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.storage import File, Location
 
 _IN_PARTS = "source_file="
+_RESERVED = {"", "source_file", "_uneven", "_metadata"}
 _HEADER_BYTES = 4096
 _HEADER_READERS = 16
 
@@ -57,23 +59,24 @@ class Deliveries:
             headers = pool.map(self._header, self.names)
         groups = defaultdict(list)
         for name, header in zip(self.names, headers):
-            if lacking := [column for column in columns if column not in header]:
+            if lacking := [wanted for wanted in columns if wanted not in header]:
                 raise ValueError(f"The header of {name} lacks {', '.join(lacking)}.")
             groups[header].append(name)
 
-        parts = []
-        for header, names in groups.items() or [(tuple(columns), [])]:
-            fields = [f"field_{place}" for place in range(len(header))]
-            wanted = (F.col(fields[header.index(column)]).alias(column) for column in columns)
-            parts.append(self._read(names, fields).select(*wanted, "source_file"))
-        return reduce(DataFrame.unionByName, parts)
+        parts = [
+            self._read(names, header, {name: header.index(name) for name in columns})
+            for header, names in groups.items() or [(tuple(columns), [])]
+        ]
+        return reduce(DataFrame.unionByName, parts).drop("too_many_fields")
 
     def read_by_position(self, columns: Sequence[str]) -> DataFrame:
         """Read text ``columns`` by position, whatever the headers call them.
 
         Absent fields are null, and ``too_many_fields`` marks a record that has more than expected.
         """
-        return self._read(self.names, columns)
+        header = self._header(self.names[0]) if self.names else ()
+        places = {name: place for place, name in enumerate(columns)}
+        return self._read(self.names, header if len(header) == len(columns) else columns, places)
 
     def _delivery_of(self, file: File) -> str:
         if not self._in_parts:
@@ -89,15 +92,22 @@ class Deliveries:
         lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
         return tuple(next(filter(None, text_csv.reader(lines)), ()))
 
-    def _read(self, names: list[str], columns: Sequence[str]) -> DataFrame:
-        """Filters on a file's name or size are applied to the listing, before anything is read."""
+    def _read(self, names: list[str], header: Sequence[str], places: dict[str, int]) -> DataFrame:
+        """Read the fields at ``places`` from the named deliveries, which are ``header`` wide.
+
+        Filters on a file's name or size are applied to the listing, before anything is read.
+        """
+        # Spark warns about each file whose header isn't the schema, but needs distinct names.
+        usable = len({name.lower() for name in header} - _RESERVED) == len(header)
+        fields = list(header) if usable else [f"field_{place}" for place in range(len(header))]
         reader = self.spark.read.options(
             header=True, columnNameOfCorruptRecord="_uneven", **self.dialect.options
         )
-        rows = self._scan(reader.format("csv"), [*columns, "_uneven"], names)
+        rows = self._scan(reader.format("csv"), [*fields, "_uneven"], names)
         split = csv.doubled_quote_fields if self.dialect.escape == '"' else csv.backslash_fields
-        surplus = F.when(F.size(split(F.col("_uneven"))) > len(columns), True).otherwise(False)
-        wanted = [*columns, "source_file", surplus.alias("too_many_fields")]
+        surplus = F.when(F.size(split(F.col("_uneven"))) > len(header), True).otherwise(False)
+        values = (column(fields[place]).alias(name) for name, place in places.items())
+        wanted = [*values, "source_file", surplus.alias("too_many_fields")]
 
         sizes = [file.size for name in names for file in self._files[name]]
         limit = settings.large_file_bytes(self.spark, sum(sizes))
@@ -105,10 +115,10 @@ class Deliveries:
             return rows.select(*wanted)
         is_large = F.col("_metadata.file_size") > limit
         lines = self._scan(self.spark.read.format("text").option("lineSep", "\n"), ["value"], names)
-        large = _read_in_parallel(lines.where(is_large), columns)
+        large = _read_in_parallel(lines.where(is_large), len(header), places)
         return rows.where(~is_large).select(*wanted).unionByName(large)
 
-    def _scan(self, reader, columns: list[str], names: list[str]) -> DataFrame:
+    def _scan(self, reader: DataFrameReader, columns: list[str], names: list[str]) -> DataFrame:
         if self._in_parts:
             rows = reader.load(self.path, schema=schemas.as_text([*columns, "source_file"]))
         else:
@@ -125,7 +135,7 @@ def file_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _read_in_parallel(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _read_in_parallel(lines: DataFrame, width: int, places: dict[str, int]) -> DataFrame:
     """Turn a text scan of CSV files into their records. Broken quoting fails the read."""
     # A split is always read in the same order, so these numbers survive a task's retry.
     numbered = lines.select(
@@ -144,8 +154,8 @@ def _read_in_parallel(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.select(
         *(
             null_if_empty(csv.doubled_quote_value(F.get("fields", place))).alias(name)
-            for place, name in enumerate(columns)
+            for name, place in places.items()
         ),
         F.col("source_file.name").alias("source_file"),
-        (F.size("fields") > len(columns)).alias("too_many_fields"),
+        (F.size("fields") > width).alias("too_many_fields"),
     )

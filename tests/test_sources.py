@@ -97,10 +97,13 @@ def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
 def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", [["\ufeffx", "y"], ["x1", "y1"]])
     write_csv_file(tmp_path / "b.csv", [["w" * 10_000, "y", "x"], ["", "y2", "x2"]])
+    write_csv_file(
+        tmp_path / "d.csv", [["", "x", "X", "y", "source_file"], ["", "x4", "no", "y4", "no"]]
+    )
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"y,x\ny3,x3\n"))
     (tmp_path / "empty.csv").write_text("")
     read = Deliveries(spark, tmp_path).read_by_name(["x", "y"]).drop("source_file")
-    assert bag(read) == bag([("x1", "y1"), ("x2", "y2"), ("x3", "y3")])
+    assert bag(read) == bag([("x1", "y1"), ("x2", "y2"), ("x3", "y3"), ("x4", "y4")])
     with pytest.raises(ValueError, match="a.csv lacks z"):
         Deliveries(spark, tmp_path).read_by_name(["z"])
 

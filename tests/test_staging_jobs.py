@@ -163,6 +163,12 @@ def test_command_line(spark, archive, tmp_path, capsys):
     )
     assert bag(purchases.read_export(spark, export)) == {EXPORTED: 2}
 
+    for loads in (1, 2):
+        run("purchases", input_file=source, export_path=export, table="forgotten")
+        assert bag(purchases.read_export(spark, export)) == {EXPORTED: 2 * loads}
+        # A new session without a metastore doesn't know the table either.
+        spark.sql("DROP TABLE forgotten")
+
     run("stream", "purchases", input_path=source, output_path=tmp_path / "stream")
     assert bag(TableFolder(spark, tmp_path / "stream").read(purchases.PURCHASES)) == {LOADED: 1}
     with pytest.raises(Exception, match="STREAM_FAILED"):
