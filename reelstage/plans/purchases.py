@@ -112,8 +112,8 @@ def check_purchases(
 def with_file_verdicts(checked: DataFrame) -> DataFrame:
     """Add the ``fault`` that refuses a row's file, and whether the row is ``dropped``."""
     fault = F.concat(F.lit("misfit in "), "bad_columns")
-    if "too_many_fields" in checked.columns:
-        fault = F.when(F.col("too_many_fields"), "too many fields").otherwise(fault)
+    if "record_fault" in checked.columns:
+        fault = F.coalesce("record_fault", fault)
     return checked.withColumns({"fault": fault, "dropped": F.col("outcome") == NO_CUSTOMER})
 
 

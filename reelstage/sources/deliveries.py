@@ -28,6 +28,7 @@ from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.storage import File, Location
 
 _IN_PARTS = "source_file="
+_TOO_MANY_FIELDS = "too many fields"
 _RESERVED = {"", "source_file", "_uneven", "_metadata"}
 _HEADER_BYTES = 4096
 _HEADER_READERS = 16
@@ -67,12 +68,13 @@ class Deliveries:
             self._read(names, header, {name: header.index(name) for name in columns})
             for header, names in groups.items() or [(tuple(columns), [])]
         ]
-        return reduce(DataFrame.unionByName, parts).drop("too_many_fields")
+        return reduce(DataFrame.unionByName, parts).drop("record_fault")
 
     def read_by_position(self, columns: Sequence[str]) -> DataFrame:
         """Read text ``columns`` by position, whatever the headers call them.
 
-        Absent fields are null, and ``too_many_fields`` marks a record that has more than expected.
+        Absent fields are null. ``record_fault`` tells if a record has too many fields, or too few
+        because a broken quote has swallowed them.
         """
         header = self._header(self.names[0]) if self.names else ()
         places = {name: place for place, name in enumerate(columns)}
@@ -104,10 +106,9 @@ class Deliveries:
             header=True, columnNameOfCorruptRecord="_uneven", **self.dialect.options
         )
         rows = self._scan(reader.format("csv"), [*fields, "_uneven"], names)
-        split = csv.doubled_quote_fields if self.dialect.escape == '"' else csv.backslash_fields
-        surplus = F.when(F.size(split(F.col("_uneven"))) > len(header), True).otherwise(False)
+        fault = self._fault_of(F.rtrim("_uneven", F.lit("\r\n")), len(header))
         values = (column(fields[place]).alias(name) for name, place in places.items())
-        wanted = [*values, "source_file", surplus.alias("too_many_fields")]
+        wanted = [*values, "source_file", fault.alias("record_fault")]
 
         sizes = [file.size for name in names for file in self._files[name]]
         limit = settings.large_file_bytes(self.spark, sum(sizes))
@@ -118,6 +119,18 @@ class Deliveries:
         large = _read_in_parallel(lines.where(is_large), len(header), places)
         return rows.where(~is_large).select(*wanted).unionByName(large)
 
+    def _fault_of(self, uneven_record: Column, width: int) -> Column:
+        """What is wrong with a record for which Spark's lenient reader found another width."""
+        if self.dialect.escape == '"':
+            closed = ~csv.ends_inside_quotes(uneven_record, starts_inside=False)
+            fields = F.when(closed, csv.doubled_quote_fields(uneven_record))
+        else:
+            fields = csv.backslash_fields(uneven_record)
+        fault = F.when(fields.isNull(), "broken quoting").when(
+            F.size(fields) > width, _TOO_MANY_FIELDS
+        )
+        return F.when(uneven_record.isNotNull(), fault)
+
     def _scan(self, reader: DataFrameReader, columns: list[str], names: list[str]) -> DataFrame:
         if self._in_parts:
             rows = reader.load(self.path, schema=schemas.as_text([*columns, "source_file"]))
@@ -157,5 +170,5 @@ def _read_in_parallel(lines: DataFrame, width: int, places: dict[str, int]) -> D
             for name, place in places.items()
         ),
         F.col("source_file.name").alias("source_file"),
-        (F.size("fields") > width).alias("too_many_fields"),
+        F.when(F.size("fields") > width, _TOO_MANY_FIELDS).alias("record_fault"),
     )

@@ -21,6 +21,8 @@ class Dialect:
         """Reader and writer options that keep every value as it is, padding included."""
         return {
             "escape": self.escape,
+            # Left unset, this makes the reader take a NUL character before a quote for an escape.
+            "charToEscapeQuoteEscaping": self.escape,
             "multiLine": self.multiline,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
@@ -47,9 +49,12 @@ def read_csv(
 
     Without ``schema`` the header names the columns and all of them are text. Files whose headers
     disagree then fail the read instead of being mixed up. With ``schema`` columns bind by position.
+
+    The header shows how lines end. A file without one is taken to end them in line feeds, since the
+    first line break in it may lie inside a value.
     """
     reader = spark.read.options(header=header, enforceSchema=schema is not None, **dialect.options)
-    return reader.csv(path, schema=schema)
+    return reader.csv(path, schema=schema, lineSep=None if header else "\n")
 
 
 def write_csv(

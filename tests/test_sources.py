@@ -18,7 +18,7 @@ from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.versioned import Table, TableFolder
 from tests.support import bag, frame, snapshot, write_csv_file
 
-field = st.one_of(st.none(), st.text('ab ,"\\\n\r\t#é🎬', min_size=1, max_size=6))
+field = st.one_of(st.none(), st.text('ab ,"\\\n\r\t\x00#é🎬', min_size=1, max_size=6))
 LINES = [
     ("1", "A", 'a, "b"\n ', -2, datetime(2021, 3, 14, 2, 30), Decimal("-99999.999"), 7, "Côte "),
     ("", "", "", 0, datetime(1970, 1, 1), Decimal(0), 0, ""),
@@ -48,6 +48,13 @@ def test_headerless_csv_writes_null_as_nothing_and_doubles_quotes(spark, tmp_pat
     ) == '" a ""b""",,1\n'
 
 
+@pytest.mark.parametrize("line_break", ["\r", "\r\n"])
+def test_headerless_csv_keeps_a_line_break_in_its_first_value(spark, tmp_path, line_break):
+    rows, schema = [(f"a{line_break}b", "c\r")] * 30, schemas.as_text(["a", "b"])
+    files.write_csv(frame(spark, rows, schema), str(tmp_path / "out"), header=False)
+    assert bag(files.read_csv(spark, str(tmp_path / "out"), schema, header=False)) == bag(rows)
+
+
 def test_backslash_dialect(spark, tmp_path):
     (tmp_path / "in.csv").write_text('a,b\n"x, \\"y\\"",007\n')
     rows = files.read_csv(spark, str(tmp_path / "in.csv"), dialect=files.BACKSLASH)
@@ -117,13 +124,14 @@ def splitting(spark):
     return session
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_reading_by_position_marks_surplus_fields(spark, splitting, tmp_path, large):
-    rows = [["first", "second"], ["1", "a,\nb"], ["2"], ["3", "c", ""], ["4", "d", "e\nf"]]
-    path = write_csv_file(tmp_path / "f.csv", rows)
+@pytest.mark.parametrize("large, line_end", [(False, "\n"), (False, "\r\n"), (True, "\n")])
+def test_reading_by_position_marks_surplus_fields(spark, splitting, tmp_path, large, line_end):
+    rows = [["first", "second"], ["1", "a,\nb"], ["2,"], ["3", "c", ""], ["4", "d", "e\nf"]]
+    path = write_csv_file(tmp_path / "f.csv", rows, line_end)
     read = Deliveries(splitting if large else spark, path).read_by_position(["a", "b"])
+    surplus = "too many fields"
     assert bag(read.drop("source_file")) == bag(
-        [("1", "a,\nb", False), ("2", None, False), ("3", "c", True), ("4", "d", True)]
+        [("1", "a,\nb", None), ("2,", None, None), ("3", "c", surplus), ("4", "d", surplus)]
     )
 
 

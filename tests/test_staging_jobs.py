@@ -118,6 +118,16 @@ def test_purchase_job_loads_files_whole_and_replaces_its_export(spark, tmp_path)
         }
 
 
+@pytest.mark.parametrize("later_detail", ["plain", '"quoted, too"'])
+def test_unclosed_quote_refuses_its_file_instead_of_swallowing_rows(spark, tmp_path, later_detail):
+    lines = [f"1,A,{detail},1,,1,7,X" for detail in ("fine", '"never closed', later_detail, "last")]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(HEADER), *lines]) + "\n")
+    with trial_table(spark, schemas.PURCHASE_TABLE) as table:
+        report = purchases.load_purchase_files(spark, str(tmp_path / "in.csv"), table)
+        assert bag(report.select("status", "fault")) == {("refused", "broken quoting"): 1}
+        assert table.read().isEmpty()
+
+
 def test_load_file_sets_unusable_customer_ids_aside(spark, tmp_path):
     rows = [
         (*LINE[:6], customer, "X", "f", None) for customer in ("7.9", "abc", "NULL", "3000000000")
