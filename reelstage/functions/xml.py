@@ -30,6 +30,7 @@ _INDENT = r"[ \t\n]*"
 
 def pack_texts(document: Column, paths: Sequence[str]) -> Column:
     """Match a document against the plain pattern, once, for :func:`unpack_texts` to take apart."""
+    # The paths as a tree of element names; a node's groups capture its text.
     tree: dict = {}
     for index, path in enumerate(paths):
         node = {"children": tree}
@@ -92,6 +93,7 @@ def element_paths(document: Column) -> Column:
 
 
 def _steps(path: str) -> list[str]:
+    """The element names of a path."""
     names = path.split("/")
     if not all(re.fullmatch(r"[^\W\d][\w.:-]*", name) for name in names):
         raise ValueError(f"{path!r} is not a list of element names joined by '/'.")
@@ -119,6 +121,7 @@ def _children_pattern(tree: dict, tags: Iterator[str]) -> str:
 
 
 def _any_element(depth: int, tags: Iterator[str]) -> str:
+    """An element without attributes, nested at most ``depth`` deep; ``tags`` names its groups."""
     tag = next(tags)
     children = f"(?:{_any_element(depth - 1, tags)}{_INDENT})*+" if depth > 1 else ""
     return rf"<(?<{tag}>{_NAME})(?:>{_TEXT}{children}</\k<{tag}>>|/>)"

@@ -56,10 +56,8 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each buyer that they have not bought yet."""
-    return (
-        recommend_products(read_table(spark, data_dir, "user_purchase"))
-        .reported("the recommendations")
-    )
+    outcome = recommend_products(read_table(spark, data_dir, "user_purchase"))
+    return outcome.reported("the recommendations")
 
 
 def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:

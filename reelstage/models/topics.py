@@ -1,6 +1,6 @@
 """The themes of the reviews, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,50 +11,42 @@ from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, store
 
+# The model holds one weight per topic and word, so the number of words bounds its size.
 _VOCABULARY = 10_000
 _LEAST_REVIEWS = 3
 # A word in more than this share of the reviews belongs to every theme.
 _MOST_SHARE = 0.1
 _PASSES = 20
 _LEAST_REVIEWS_PER_PASS = 2_000
+# With Spark's weaker default, a word sticks to the first topic it lands in and themes merge.
+_WORD_PRIOR = 0.5
 _NAMING_WORDS = 8
 
 
 def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFrame:
     """Each current review's main ``topic``, that topic's share of it, and the words that name it.
 
-    All three are null for a review without any word that tells themes apart. The model is fitted
-    online, in random batches that add up to the whole table or more, and applied to every review.
+    All three are null for a review without any word that tells themes apart. It does no harm to
+    ask for a few more ``topics`` than there are themes: the spare ones stay all but empty.
     """
     words = text.bare_words(F.coalesce(F.lower("review_str"), F.lit("")))
     documents = measure(current_reviews(reviews).select("id_review", words.alias("words")))
     vocabulary = _telling_words(documents.frame, documents.rows)
-    if not vocabulary:
-        nothing = {"topic": "int", "topic_share": "double", "topic_words": "string"}
-        return documents.frame.select(
-            "id_review", *(F.lit(None).cast(t).alias(n) for n, t in nothing.items())
-        )
+    if vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+        counts = store(counter.transform(documents.frame).drop("words"))
+        model = _fit(counts, documents.rows, topics, seed)
+        names = [
+            " ".join(vocabulary[index] for index in row.termIndices)
+            for row in sorted(model.describeTopics(_NAMING_WORDS).collect())
+        ]
+        mixed = model.transform(counts).withColumn("shares", vector_to_array("topicDistribution"))
+    else:
+        names, mixed = [""], documents.frame.withColumn("shares", F.array(F.lit(0.0)))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    counts = store(counter.transform(documents.frame).drop("words"))
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_PASSES,
-        subsamplingRate=min(1.0, max(1 / _PASSES, _LEAST_REVIEWS_PER_PASS / documents.rows)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-    names = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(_NAMING_WORDS).collect())
-    ]
-    shares = model.transform(counts).select(
-        "id_review", vector_to_array("topicDistribution").alias("shares")
-    )
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int") - 1
-    return shares.select(
+    return mixed.select(
         "id_review",
         topic.alias("topic"),
         share.alias("topic_share"),
@@ -70,12 +62,20 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _telling_words(documents: DataFrame, total: int) -> list[str]:
     """The most widespread words that are neither stop words nor in nearly every kind of review."""
     word, reviews = F.col("word"), F.col("count")
-    counted = (
-        documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy(word).count()
-    )
-    telling = counted.where(
-        text.is_content_word(word)
-        & (reviews >= _LEAST_REVIEWS)
-        & (reviews <= max(_MOST_SHARE * total, _LEAST_REVIEWS))
-    )
+    distinct_words = documents.select(F.explode(F.array_distinct("words")).alias("word"))
+    spread = reviews.between(_LEAST_REVIEWS, max(_MOST_SHARE * total, _LEAST_REVIEWS))
+    telling = distinct_words.groupBy(word).count().where(text.is_content_word(word) & spread)
     return [row.word for row in telling.orderBy(reviews.desc(), word).take(_VOCABULARY)]
+
+
+def _fit(counts: DataFrame, rows: int, topics: int, seed: int) -> LDAModel:
+    """Fit online, in random batches that add up to the size of the whole table or more."""
+    return LDA(
+        k=topics,
+        seed=seed,
+        maxIter=_PASSES,
+        subsamplingRate=min(1.0, max(1 / _PASSES, _LEAST_REVIEWS_PER_PASS / rows)),
+        learningOffset=1.0,
+        topicConcentration=_WORD_PRIOR,
+        optimizeDocConcentration=False,
+    ).fit(counts)

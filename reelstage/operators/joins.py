@@ -99,12 +99,11 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         keyed = df.withColumn("_token", row_token()).dropna(subset=[key])
+        own_bands, other_bands = (F.greatest(f"{band}s", F.lit(1)) for band in (own, other))
         return (
             lookup(keyed, crowded, [key])
-            .withColumn(own, F.pmod("_token", F.greatest(f"{own}s", F.lit(1))))
-            .withColumn(
-                other, F.explode(F.sequence(F.lit(0), F.greatest(f"{other}s", F.lit(1)) - 1))
-            )
+            .withColumn(own, F.pmod("_token", own_bands))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_bands - 1)))
             .drop("_token", "_left_bands", "_right_bands")
         )
 

@@ -28,6 +28,8 @@ from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.storage import File, Location
 
 _IN_PARTS = "source_file="
+# What Spark calls the folder of an empty name.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _TOO_MANY_FIELDS = "too many fields"
 _RESERVED = {"", "source_file", "_uneven", "_metadata"}
 _HEADER_BYTES = 4096
@@ -85,7 +87,8 @@ class Deliveries:
             return file.name
         if len(file.folders) != 1 or not file.folders[0].startswith(_IN_PARTS):
             raise ValueError(f"{self.path} must hold only files or only {_IN_PARTS}<name> folders.")
-        return unquote(file.folders[0].removeprefix(_IN_PARTS))
+        name = unquote(file.folders[0].removeprefix(_IN_PARTS))
+        return "" if name == _UNNAMED else name
 
     def _header(self, name: str) -> tuple[str, ...]:
         size, file = _HEADER_BYTES, self._files[name][0]
@@ -133,10 +136,12 @@ class Deliveries:
 
     def _scan(self, reader: DataFrameReader, columns: list[str], names: list[str]) -> DataFrame:
         if self._in_parts:
-            rows = reader.load(self.path, schema=schemas.as_text([*columns, "source_file"]))
+            columns, name = [*columns, "source_file"], F.coalesce("source_file", F.lit(""))
         else:
-            rows = reader.load(self.path, schema=schemas.as_text(columns))
-            rows = rows.withColumn("source_file", file_name())
+            name = file_name()
+        rows = (
+            reader.load(self.path, schema=schemas.as_text(columns)).withColumn("source_file", name)
+        )
         # Spark lists the path again, and must not take in a file that has landed since.
         return rows.where(F.col("source_file").isin(names))
 

@@ -194,6 +194,8 @@ def _raw_purchases(rng: random.Random) -> list[tuple]:
         *file("spread.csv", 80, fitting(10)),
         *file("bad.csv", 5, fitting(10) + bad + [_MISFITS]),
         *file("bad without customer.csv", 6, [_MISFITS[:6] + ["NA", "X"]]),
+        *file("", 8, [copy, bad[0]]),
+        *file("_a/b=c.csv", 8, [copy]),
         *file("null a.csv", 7, [[None, "A", *copy[2:]]]),
         *file("null b.csv", 7, [["A", None, *copy[2:]]]),
     ]

@@ -101,6 +101,17 @@ def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
         Deliveries(spark, tmp_path)
 
 
+@pytest.mark.parametrize("place", ["{}.csv.gz", "source_file={}.csv.gz/part.csv.gz"])
+def test_skipped_deliveries_are_not_opened(spark, tmp_path, place):
+    # The old file is corrupt on purpose: reading it would fail the job.
+    for name, content in (("old one", b"not gzip"), ("new one", gzip.compress(b"x\n1\n"))):
+        path = tmp_path / place.format(name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content)
+    read = Deliveries(spark, tmp_path, skip=["old one.csv.gz"]).read_by_name(["x"])
+    assert bag(read) == {("1", "new one.csv.gz"): 1}
+
+
 def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", [["\ufeffx", "y"], ["x1", "y1"]])
     write_csv_file(tmp_path / "b.csv", [["w" * 10_000, "y", "x"], ["", "y2", "x2"]])
