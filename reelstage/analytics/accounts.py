@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.analytics.inputs import read_reviews_with_logs, review_totals
+from reelstage.functions.nulls import not_null
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.graphs import connected_components
 from reelstage.operators.joins import lookup
@@ -15,7 +16,7 @@ from reelstage.sources.scratch import store
 def find_bursts(reviews: DataFrame, least_reviews: int = 5, least_accounts: int = 3) -> DataFrame:
     """The addresses and days with many current reviews from several accounts."""
     per_account = (
-        reviews.dropna(subset=["ip", "log_date"])
+        reviews.where(not_null("ip", "log_date"))
         .groupBy("ip", "log_date", "cid")
         .agg(*review_totals())
     )
@@ -41,7 +42,7 @@ def group_accounts(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     are transitive. A number made of zeros is a placeholder and links nobody.
     """
     written = empty_to_null(reviews, ["id_review", "cid"]).select("id_review", "cid")
-    authors = store(written.dropna(subset=["cid"]).distinct())
+    authors = store(written.where(not_null("cid")).distinct())
     members = connected_components(_phone_links(authors, logs)).toDF("cid", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = (

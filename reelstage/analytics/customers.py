@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.analytics.inputs import dated_sales
 from reelstage.functions.money import line_amount, money, money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.operators.ordered import quantiles, running
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure
@@ -92,7 +93,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def accumulate_spend(purchases: DataFrame) -> DataFrame:
     """Each invoice's amount, its customer's running total and the days since their last one."""
     invoices = (
-        purchases.dropna(subset=["customer_id", "invoice_number", "invoice_date"])
+        purchases.where(not_null("customer_id", "invoice_number", "invoice_date"))
         .groupBy("customer_id", "invoice_number")
         .agg(
             F.min("invoice_date").alias("invoice_date"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstage import schemas
+from reelstage.functions.nulls import not_null
 from reelstage.parallel import side_by_side
 from reelstage.plans.logs import parse_logs
 from reelstage.sources.datasets import read_table
@@ -41,7 +42,7 @@ def load_dimensions(logs: DataFrame, folder: TableFolder) -> None:
         members = (
             read_dimensions(draft)
             .drop("member_id")
-            .unionByName(arriving.dropna(subset=["member"]))
+            .unionByName(arriving.where(not_null("member")))
             .groupBy("dimension", "member")
             .agg(
                 F.sum("log_rows").alias("log_rows"),

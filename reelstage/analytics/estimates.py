@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstage.functions import text
 from reelstage.functions.money import line_amount, money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.plans.logs import parse_logs
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure
@@ -26,7 +27,7 @@ def estimate_addresses(logs: DataFrame) -> DataFrame:
     """
     monthly = (
         parse_logs(logs)
-        .dropna(subset=["log_date", "ip"])
+        .where(not_null("log_date", "ip"))
         .groupBy("location", F.trunc("log_date", "month").alias("month"))
         .agg(
             F.count("*").alias("log_rows"),
@@ -49,7 +50,7 @@ def estimate_invoice_quantiles(purchases: DataFrame) -> DataFrame:
     """Per country: the exact number of invoices, and the totals at about three quantiles."""
     totals = (
         purchases.where(F.col("quantity") > 0)
-        .dropna(subset=["invoice_number", "unit_price"])
+        .where(not_null("invoice_number", "unit_price"))
         .groupBy("country", "invoice_number")
         .agg(money_sum(line_amount()).alias("total"))
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.functions.money import line_amount, money_sum
-from reelstage.plans.logs import LOG_PATHS, current_logs
+from reelstage.functions.nulls import not_null
+from reelstage.plans.logs import LOG_PATHS, current_logs, parse_logs
 from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
 
@@ -13,11 +14,12 @@ def reviews_with_logs(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     """Each current review with its label and the fields of its newest log, if it ``has_log``.
 
     Both feeds are reduced to one row per id first, so the join is one to one and reuses their
-    partitioning.
+    partitioning. Only the logs that found a review are parsed.
     """
-    joined = current_reviews(reviews).join(current_logs(logs), "id_review", "left")
-    has_log = F.col("malformed").isNotNull().alias("has_log")
-    return joined.select("id_review", "cid", "positive_review", has_log, *LOG_PATHS)
+    labels = current_reviews(reviews).select("id_review", "cid", "positive_review")
+    newest = current_logs(logs).withColumn("has_log", F.lit(True))
+    joined = labels.join(newest, "id_review", "left").fillna(False, ["has_log"])
+    return parse_logs(joined).select(*labels.columns, "has_log", *LOG_PATHS)
 
 
 def read_reviews_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def buyer_as_cid() -> Column:
 def spend_by_cid(purchases: DataFrame) -> DataFrame:
     """Per buyer, as ``cid``: the ``purchase_lines`` and the ``amount_spent``, net of returns."""
     return (
-        purchases.dropna(subset=["customer_id"])
+        purchases.where(not_null("customer_id"))
         .groupBy("customer_id")
         .agg(F.count("*").alias("purchase_lines"), money_sum(line_amount()).alias("amount_spent"))
         .select(buyer_as_cid(), "purchase_lines", "amount_spent")
@@ -52,14 +54,14 @@ def spend_by_cid(purchases: DataFrame) -> DataFrame:
 
 def dated_sales(purchases: DataFrame) -> DataFrame:
     """The lines that sold something to a known buyer at a known time, with their ``day``."""
-    sales = purchases.where(F.col("quantity") > 0).dropna(subset=["customer_id", "invoice_date"])
+    sales = purchases.where(F.col("quantity") > 0).where(not_null("customer_id", "invoice_date"))
     return sales.withColumn("day", F.to_date("invoice_date"))
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
     """The distinct products that each invoice sold, as ``basket`` and ``product``."""
-    sold = purchases.where(F.col("quantity") > 0)
+    sold = purchases.where((F.col("quantity") > 0) & not_null("invoice_number", "stock_code"))
     items = sold.select(
         F.col("invoice_number").alias("basket"), F.col("stock_code").alias("product")
     )
-    return items.dropna().distinct()
+    return items.distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstage.functions.money import line_amount, money, money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.operators.columns import with_blank_row
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of
@@ -58,7 +59,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_products(purchases: DataFrame, places: int = 10) -> DataFrame:
     """Each country's products with the most revenue net of returns; ties go to the least code."""
     totals = (
-        purchases.dropna(subset=["stock_code", "quantity", "unit_price"])
+        purchases.where(not_null("stock_code", "quantity", "unit_price"))
         .groupBy("country", "stock_code")
         .agg(money_sum(line_amount()).alias("net_amount"), F.sum("quantity").alias("net_units"))
     )

@@ -16,6 +16,7 @@ from reelstage.analytics.inputs import (
 )
 from reelstage.analytics.warehouse import build_customer_metrics
 from reelstage.functions.money import line_amount, money
+from reelstage.functions.nulls import not_null
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of, quantiles
 from reelstage.sources.datasets import read_table
@@ -48,7 +49,7 @@ def sentiment_context_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_sentiment(reviews: DataFrame) -> DataFrame:
     """Per day with a review: its counts, and the positive share of it and the six days before."""
-    days = reviews.dropna(subset=["log_date"]).groupBy("log_date").agg(*review_totals())
+    days = reviews.where(not_null("log_date")).groupBy("log_date").agg(*review_totals())
     # Each day is sent to the seven days it counts for, so no window over all days is needed.
     spread = days.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(6))))
     own_day = F.col("ahead") == 0
@@ -59,7 +60,7 @@ def trend_sentiment(reviews: DataFrame) -> DataFrame:
             F.max(F.when(own_day, F.col("review_score"))).alias("review_score"),
             (F.sum("review_score") / F.sum("review_count")).alias("share_7_days"),
         )
-        .dropna(subset=["review_count"])
+        .where(not_null("review_count"))
     )
 
 
@@ -101,7 +102,7 @@ def spend_by_sentiment_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_last_purchase(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each dated review with its author's latest sale on or before that day, if there is one."""
-    written = reviews.select("id_review", "cid", "log_date").dropna()
+    written = reviews.where(not_null("cid", "log_date")).select("id_review", "cid", "log_date")
     last_of_day = (
         dated_sales(purchases)
         .groupBy("customer_id", "day")
@@ -130,10 +131,10 @@ def sum_spend_around(reviews: DataFrame, purchases: DataFrame, days: int = 30) -
     calendar bounds, and the sums of a day are then handed to its reviews.
     """
     key = ["cid", "log_date"]
-    written = store(reviews.select("id_review", *key, "positive_review").dropna())
-    lines = purchases.select(
+    written = store(reviews.where(not_null(*key)).select("id_review", *key, "positive_review"))
+    lines = purchases.where(not_null("customer_id", "invoice_date")).select(
         buyer_as_cid(), F.to_date("invoice_date").alias("log_date"), line_amount().alias("amount")
-    ).dropna()
+    )
     daily = (
         lines.unionByName(
             written.select(*key, F.lit(True).alias("asked")), allowMissingColumns=True

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstage.analytics.inputs import read_reviews_with_logs, review_totals, spend_by_cid
 from reelstage.functions.money import money
+from reelstage.functions.nulls import not_null
 from reelstage.operators.joins import lookup
 from reelstage.operators.versions import latest
 from reelstage.plans.reviews import current_reviews
@@ -25,7 +26,7 @@ def build_fact(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
     the same on each of their rows, so it must not be summed over them.
     """
     groups = (
-        reviews.dropna(subset=["cid"])
+        reviews.where(not_null("cid"))
         .groupBy("cid", "device", "location", "os")
         .agg(*review_totals())
     )
@@ -49,7 +50,7 @@ def build_customer_metrics(reviews: DataFrame, purchases: DataFrame) -> DataFram
 
     Each side is totalled before the join, so neither multiplies the other.
     """
-    authors = current_reviews(reviews).dropna(subset=["cid"]).groupBy("cid").agg(*review_totals())
+    authors = current_reviews(reviews).where(not_null("cid")).groupBy("cid").agg(*review_totals())
     customers = spend_by_cid(purchases).join(authors, "cid", "full")
     return (
         customers.fillna(0, ["purchase_lines", "review_count", "review_score"])
@@ -74,8 +75,8 @@ def build_device_history(reviews: DataFrame) -> DataFrame:
     ``reviews`` are current reviews with their logs. On a day with several, the greatest id counts.
     A period lasts until the next one's ``valid_from``; the last has a null ``valid_to``.
     """
-    known = reviews.select("cid", "log_date", "id_review", "device", "os").dropna(
-        subset=["cid", "log_date", "device"]
+    known = reviews.select("cid", "log_date", "id_review", "device", "os").where(
+        not_null("cid", "log_date", "device")
     )
     days = latest(known, ["cid", "log_date"], ["id_review"])
     # An author has one row per day by now, so the calendar bounds this window.

@@ -67,7 +67,8 @@ def _logs(spark: SparkSession, options: Namespace) -> int:
 def _purchases(spark: SparkSession, options: Namespace) -> int:
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
-        table = DatabaseTable(spark, options.jdbc_url, options.table, schemas.PURCHASE_TABLE, login)
+        url, schema = options.jdbc_url, schemas.PURCHASE_TABLE
+        table = DatabaseTable(spark, url, options.table, schema, login, split_by="customer_id")
     else:
         location = options.table_path or lasting_location(spark, options.table)
         table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, location)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstage.analytics.inputs import basket_items, dated_sales
+from reelstage.functions.nulls import not_null
 from reelstage.models.outcome import TEST_START, Outcome
 from reelstage.operators.baskets import bit_of
 from reelstage.operators.joins import lookup
@@ -33,7 +34,7 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
     The hit rate is the share of customers who later bought a recommended product, among those who
     later bought any product that could have been recommended.
     """
-    sales = dated_sales(purchases).dropna(subset=["stock_code"])
+    sales = dated_sales(purchases).where(not_null("stock_code"))
     is_early = F.col("day") < start
     firsts = store(
         sales.groupBy("customer_id", F.col("stock_code").alias("product"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstage.analytics.inputs import buyer_as_cid, dated_sales
 from reelstage.functions import text
 from reelstage.functions.money import line_amount
+from reelstage.functions.nulls import not_null
 from reelstage.models.outcome import TEST_START, Outcome
 from reelstage.operators.ordered import running
 from reelstage.sources.datasets import read_table
@@ -81,7 +82,7 @@ def _snapshots(
             F.sum(F.when(known, F.col("amount"))).cast("double").alias("spend"),
             F.bool_or(~known & (F.datediff(day, as_of) < horizon.days)).alias("bought"),
         )
-        .dropna(subset=["recency_days"])
+        .where(not_null("recency_days"))
     )
     written = reviews.select(
         "cid",

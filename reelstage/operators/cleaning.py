@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from reelstage.functions import values
+from reelstage.functions.nulls import not_null
 from reelstage.operators.columns import column, with_costly_column
 
 Converter = Callable[[Column], Column]
@@ -35,8 +36,9 @@ def missing_to_null(
 
 
 def drop_missing_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows that lack a key. Nulls in other columns stay."""
-    return df.dropna(subset=[f"`{key}`" for key in keys])
+    """Drop the rows in which a key is null or not a number (NaN). Nulls in other columns stay."""
+    quoted = [f"`{key}`" for key in keys]
+    return df.where(not_null(*quoted)).dropna(subset=quoted)
 
 
 def key_to_int(df: DataFrame, key: str, *, strict: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstage import settings
+from reelstage.functions.nulls import not_null
 from reelstage.sources.scratch import measure, row_token, store, total_bytes
 
 # Beyond the most frequent keys of this number, no key holds more than 1/10,000 of the rows.
@@ -98,7 +99,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) ->
     )
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        keyed = df.withColumn("_token", row_token()).dropna(subset=[key])
+        keyed = df.withColumn("_token", row_token()).where(not_null(key))
         own_bands, other_bands = (F.greatest(f"{band}s", F.lit(1)) for band in (own, other))
         return (
             lookup(keyed, crowded, [key])

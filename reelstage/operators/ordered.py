@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstage import settings
+from reelstage.functions.nulls import not_null
 from reelstage.operators.columns import with_costly_column
 from reelstage.operators.joins import join_on
 from reelstage.sources.scratch import measure, row_token
@@ -95,7 +96,7 @@ def as_of(
     fields break ties. A null key or time never matches. No row is paired with every earlier entry:
     both tables are sorted together and the value is carried forward.
     """
-    entries = history.dropna(subset=[*keys, time]).select(
+    entries = history.where(not_null(*keys, time)).select(
         *keys, time, F.col(value).alias("_entry"), F.lit(False).alias("_asks")
     )
     both = rows.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)
@@ -114,7 +115,7 @@ def quantiles(
 
     Equal values are counted before anything is sorted. ``total`` names a column for their sum.
     """
-    counts = df.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = df.where(not_null(value)).groupBy(*keys, value).agg(F.count("*").alias("_count"))
     count = F.col("_count")
     ranked = running(counts, keys, [value], sum_before={"_below": count}, sum_overall={"n": count})
     reached = F.col("_below") + count

@@ -27,10 +27,10 @@ def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame)
     The key columns alone are searched first. Only files that hold a match are written again, and
     their rows are compared with just the keys that were found, which are usually few.
     """
-    rows, names = rows.select(*table.schema.names), keys.columns
     if not draft.has(table):
         draft.append(table, rows)
         return
+    names = keys.columns
     stored = draft.read(table).withColumn("_file", F.col("_metadata.file_name"))
     matches = lookup(stored.select(*names, "_file"), keys, names, "semi").distinct()
     # One name per file: no more than Spark's own listing of the table holds.
@@ -38,5 +38,5 @@ def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame)
     touched = found.metrics["files"]
     replaced = found.frame.select(*names).distinct()
     kept = lookup(stored.where(F.col("_file").isin(touched)), replaced, names, "anti")
-    draft.append(table, kept.drop("_file").unionByName(rows))
+    draft.append(table, kept.drop("_file").unionByName(rows.select(*table.schema.names)))
     draft.retire(table, touched)

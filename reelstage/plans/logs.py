@@ -77,11 +77,10 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 
 
 def current_logs(logs: DataFrame) -> DataFrame:
-    """The parsed newest log of each review id. An older log never stands in for a broken one."""
-    versions = empty_to_null(logs, schemas.LOG_TEXT.names).dropna(subset=["id_review"])
+    """The newest ``log`` of each review id, unparsed. An older one never replaces a broken one."""
+    versions = empty_to_null(logs.where(F.col("id_review") != ""), ["log"])
     order = ["arrived_at", "log"]
-    newest = latest(versions.select("id_review", *order), ["id_review"], order)
-    return parse_logs(newest).select("id_review", "malformed", *LOG_PATHS)
+    return latest(versions.select("id_review", *order), ["id_review"], order).drop("arrived_at")
 
 
 def parse_for_quarantine(logs: DataFrame) -> DataFrame:

@@ -45,6 +45,6 @@ def label_reviews(
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """The newest version of each review that has an id, with its ``positive_review`` label."""
-    versions = empty_to_null(reviews, schemas.REVIEW_TEXT.names).dropna(subset=["id_review"])
+    versions = empty_to_null(reviews.where(F.col("id_review") != ""), ["cid", "review_str"])
     newest = latest(versions.select("id_review", *VERSION_ORDER), ["id_review"], VERSION_ORDER)
     return newest.withColumn("positive_review", text.positive_review(F.col("review_str")))

@@ -13,6 +13,7 @@ from reelstage import schemas
 from reelstage.functions import text, values
 from reelstage.functions.fingerprints import fingerprint, row_hashes
 from reelstage.functions.money import line_amount, money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.joins import lookup
 from reelstage.sources.datasets import read_table
@@ -74,8 +75,7 @@ def find_edits(reviews: DataFrame) -> DataFrame:
     """
     review, author = F.col("review_str"), F.coalesce("cid", F.lit(""))
     versions = (
-        empty_to_null(reviews, schemas.REVIEW_TEXT.names)
-        .dropna(subset=["id_review"])
+        empty_to_null(reviews.where(F.col("id_review") != ""), ["review_str"])
         .groupBy(
             "id_review",
             author.alias("author"),
@@ -125,7 +125,7 @@ def find_unmatched_authors(reviews: DataFrame, purchases: DataFrame) -> DataFram
         reason.alias("reason"),
         F.when(F.col("bought"), key).alias("customer_id"),
     )
-    return judged.dropna(subset=["reason"])
+    return judged.where(not_null("reason"))
 
 
 def unmatched_author_ids(spark: SparkSession, data_dir: str) -> DataFrame:

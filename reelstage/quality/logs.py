@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstage.functions import values, xml
+from reelstage.functions.nulls import not_null
 from reelstage.operators.ordered import first_reaching
 from reelstage.operators.text import explode_for_counting
 from reelstage.plans.logs import extract_fields, parse_logs
@@ -127,7 +128,7 @@ def reconcile_ids(reviews: DataFrame, logs: DataFrame) -> DataFrame:
         F.count_if("is_review").alias("review_rows"),
         F.count_if(~F.col("is_review")).alias("log_rows"),
     )
-    return counted.withColumn("status", status).dropna(subset=["status"])
+    return counted.withColumn("status", status).where(not_null("status"))
 
 
 def review_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstage.functions import values
 from reelstage.functions.money import money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.operators.cleaning import infer_types, missing_to_null
 from reelstage.operators.columns import with_blank_row
 from reelstage.operators.joins import lookup
@@ -86,8 +87,8 @@ def find_price_outliers(purchases: DataFrame, factor: int = 10, least_prices: in
     The median is that of the prices above 0, and a product needs ``least_prices`` of them.
     """
     price, median = F.col("unit_price"), F.col("median_price")
-    lines = purchases.select("invoice_number", "stock_code", price).dropna(
-        subset=["stock_code", "unit_price"]
+    lines = purchases.select("invoice_number", "stock_code", price).where(
+        not_null("stock_code", "unit_price")
     )
     medians = quantiles(
         lines.where(price > 0), ["stock_code"], "unit_price", {"median_price": Fraction(1, 2)}
@@ -97,7 +98,7 @@ def find_price_outliers(purchases: DataFrame, factor: int = 10, least_prices: in
     return (
         lookup(lines, judged, ["stock_code"], "inner")
         .select("invoice_number", "stock_code", price, median, direction.alias("direction"))
-        .dropna(subset=["direction"])
+        .where(not_null("direction"))
     )
 
 

@@ -107,7 +107,8 @@ class Version:
         """Add rows, matching columns by name, and return just those rows as stored."""
         part = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder.path}/{part}"
-        rows.to(table.schema).write.save(path, format=table.file_format, **table.options)
+        typed = rows.select(*table.schema.names).to(table.schema)
+        typed.write.save(path, format=table.file_format, **table.options)
         self.parts.setdefault(table.name, []).append(part)
         return self._scan(table, [path])
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep staged tables and totals current as files land.
 
 Each takes a streaming feed and an output folder, keeps its checkpoint in that folder, and returns
-the running query. Stopped and started again, it neither loses nor doubles a row. None relies on a
-watermark to drop rows: a delivery counts however late it is.
+the running query. Stopped and started again, it neither loses nor doubles a row. None drops a row
+for being late, and only the matching of reviews with logs depends on the order of arrival.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstage import schemas
+from reelstage.functions.nulls import not_null
 from reelstage.functions.values import time_literal
 from reelstage.operators.joins import grid_join, lookup
 from reelstage.parallel import side_by_side
@@ -50,7 +51,7 @@ def stream_matches(
         "arrived_at", _REVIEW_TIME
     )
     parsed = (
-        parse_logs(logs).withColumnRenamed("arrived_at", _LOG_TIME).dropna(subset=["id_review"])
+        parse_logs(logs).withColumnRenamed("arrived_at", _LOG_TIME).where(not_null("id_review"))
     )
     both = labelled.unionByName(parsed.select("id_review", *_LOG.names), allowMissingColumns=True)
     return start_updates(both, output_path, _match_batch, interval)
@@ -94,11 +95,11 @@ def _match_batch(batch: DataFrame, draft: Version) -> None:
 
 
 def _reviews(rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset=[_REVIEW_TIME]).drop(*_LOG.names)
+    return rows.where(not_null(_REVIEW_TIME)).drop(*_LOG.names)
 
 
 def _pairs(reviews: DataFrame, rows: DataFrame) -> DataFrame:
-    logs = rows.dropna(subset=[_LOG_TIME]).drop(*_REVIEW.names[1:])
+    logs = rows.where(not_null(_LOG_TIME)).drop(*_REVIEW.names[1:])
     review_time = F.col(_REVIEW_TIME)
     close = F.col(_LOG_TIME).between(review_time - MATCH_WINDOW, review_time + MATCH_WINDOW)
     return grid_join(reviews, logs.withColumnRenamed("is_new", "log_is_new"), "id_review", close)

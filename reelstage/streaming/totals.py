@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstage import schemas
 from reelstage.analytics.inputs import review_totals
 from reelstage.functions.money import line_amount, money_sum
+from reelstage.functions.nulls import not_null
 from reelstage.operators.joins import lookup
 from reelstage.operators.versions import replace_keys
 from reelstage.plans.upserts import CURRENT_REVIEWS, merge_reviews
@@ -65,7 +66,7 @@ def stream_revenue(
 ) -> StreamingQuery:
     """Keep :data:`DAILY_REVENUE`: lines, units and money per day and country, net of returns."""
     totals = (
-        purchases.dropna(subset=["invoice_date"])
+        purchases.where(not_null("invoice_date"))
         .groupBy(F.to_date("invoice_date").alias("invoice_day"), "country")
         .agg(
             F.count("*").alias("line_count"),

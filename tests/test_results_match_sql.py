@@ -1,6 +1,8 @@
 """Every result that SQL can state, against DuckDB: on the archive, and on awkward rows while the
 session treats them as if they were billions."""
 
+import re
+
 import pytest
 
 from reelstage.analytics import (
@@ -33,7 +35,7 @@ from reelstage.quality import feeds, keywords
 from reelstage.quality import logs as log_quality
 from reelstage.quality import purchases as purchase_quality
 from reelstage.quality import reports_sql as quality_sql
-from tests.support import Prefetched, assert_matches_sql
+from tests.support import Prefetched, assert_matches_sql, physical_plan
 
 
 def dimension_members(spark, data_dir):
@@ -124,7 +126,12 @@ def inputs(spark, strained, archive, awkward):
 
 @pytest.fixture(scope="module")
 def results(request, inputs):
-    with Prefetched(request, lambda query, data: query(*inputs[data]).toArrow()) as prefetched:
+    def compute(query, data):
+        result = query(*inputs[data])
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+        return result.toArrow()
+
+    with Prefetched(request, compute) as prefetched:
         yield prefetched
 
 

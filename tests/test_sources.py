@@ -1,3 +1,5 @@
+"""Readers and writers. All contents, the corrupt ones included, are made up for these tests."""
+
 import csv
 import gzip
 import random
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import VarcharType
 
 from reelstage import schemas, settings
 from reelstage.sources import files, scratch
@@ -209,6 +212,21 @@ def test_database_append_survives_a_task_that_ran_twice(spark, monkeypatch, mish
         assert bag(table.read()) == bag([] if mishap == "lost" else LINES[1:])
 
 
+def test_existing_database_table_is_used_as_it_is(spark):
+    rows = [(None, "a"), (-5, None), (7, "b"), (7, "b"), (900, "c")]
+    schema = schemas.schema(id=schemas.INT, word=VarcharType(5))
+    with database_url(spark) as url:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+        connection.createStatement().execute("CREATE TABLE older (id INT, word VARCHAR(5))")
+        connection.close()
+        table = DatabaseTable(spark, url, "older", schema, connections=3, split_by="id")
+        table.create()
+        assert table.read().isEmpty()
+        table.append(frame(spark, rows, "id int, word string"))
+        assert bag(table.read()) == bag(rows) and table.read().rdd.getNumPartitions() == 3
+        assert bag(DatabaseTable(spark, url, "older", schema).read()) == bag(rows)
+
+
 def test_configured_database_is_used(spark):
     session = spark.newSession()
     session.conf.set(settings.DATABASE_URL, "jdbc:postgresql://db.invalid/shop")

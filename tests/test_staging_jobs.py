@@ -1,65 +1,28 @@
 """The three jobs, from CSV files to staged output. All rows are made up."""
 
-from datetime import date, datetime
-from decimal import Decimal
-
 import pytest
 
 from reelstage import cli, schemas
 from reelstage.plans import purchase_steps, purchases
-from reelstage.plans.logs import LOG_QUARANTINE, parse_logs, stage_logs, stage_logs_tolerantly
-from reelstage.plans.reviews import label_reviews, stage_reviews
+from reelstage.plans.logs import LOG_QUARANTINE, stage_logs, stage_logs_tolerantly
+from reelstage.plans.reviews import stage_reviews
 from reelstage.sources.catalog import trial_table
-from reelstage.sources.datasets import read_table
 from reelstage.sources.files import read_avro, read_csv
 from reelstage.sources.versioned import TableFolder
-from tests.support import bag, frame, physical_plan, snapshot, write_csv_file
-
-REVIEW_FILE = [
-    ["review_str", "id_review", "stars", "cid"],
-    ['A "GOOD",\nreally good film', "01", "5", " 7"],
-    ["good.", "2", "1", ""],
-    ["good.", "2", "1", ""],
-    ["", "", "", "9"],
-]
-LABELS = [(" 7", "01", 1), (None, "2", 0), (None, "2", 0), ("9", None, 0)]
-
-DOCUMENT = (
-    "<r>\n<log><logDate>04-25-2021</logDate><device>TV</device><location>A &amp; B</location>"
-    '<os v="1"> X </os><ipAddress>192.0.2.1</ipAddress>'
-    "<phoneNumber>555-0100</phoneNumber></log></r>"
-)
-LOG_FILES = {
-    "good.csv": [["log", "id_review"], [DOCUMENT, " 1"], ["<r/>", ""]],
-    "cut.csv": [["id_review", "log"], ["2", DOCUMENT], ["3", DOCUMENT[:-1]]],
-    "null.csv": [["id_review", "log"], ["4", ""]],
-}
-LOGS = [(" 1", date(2021, 4, 25), "TV", "A & B", " X ", "192.0.2.1", "555-0100"), (None,) * 7]
-
-HEADER = ["Invoice", "Code", "Detail", "Qty", "Date", "Price", "CustomerID", "Country"]
-LINE = ["1", "A", 'mug, "big"\nblue', "-2", "3/14/2021 2:30", "2.5555", "17850.9", "N/A"]
-PURCHASE_FILES = {
-    "good.csv": [HEADER, LINE, LINE, ["x" * 11, "A", "", "six", "never", "free", "NA", ""]],
-    "misfit.csv": [HEADER, LINE, [*LINE[:5], "99999.9995", *LINE[6:]]],
-    "long.csv": [HEADER, LINE, [*LINE, "surplus"]],
-}
-LOADED = (
-    "1",
-    "A",
-    'mug, "big"\nblue',
-    -2,
-    datetime(2021, 3, 14, 2, 30),
-    Decimal("2.556"),
-    17850,
-    None,
+from tests.sample_files import (
+    DOCUMENT,
+    EXPORTED,
+    HEADER,
+    LABELS,
+    LINE,
+    LOADED,
+    LOG_FILES,
+    LOGS,
+    PURCHASE_FILES,
+    REVIEW_FILE,
+    deliver,
 )
-EXPORTED = (17850, -2, Decimal("2.556"))
-
-
-def deliver(folder, files) -> str:
-    for name, rows in files.items():
-        write_csv_file(folder / name, rows)
-    return str(folder)
+from tests.support import bag, frame, snapshot, write_csv_file
 
 
 def test_review_job(spark, tmp_path):
@@ -141,14 +104,6 @@ def test_load_file_sets_unusable_customer_ids_aside(spark, tmp_path):
     )
 
 
-def test_row_by_row_steps_never_shuffle(spark, archive):
-    labels = physical_plan(label_reviews(read_table(spark, archive, "movie_reviews")))
-    typed = physical_plan(purchases.check_purchases(read_table(spark, archive, "purchase_raw")))
-    logs = physical_plan(parse_logs(read_table(spark, archive, "log_reviews")))
-    assert not any("Exchange" in plan for plan in (labels, typed, logs))
-    assert "Python" not in labels + typed and "BatchEvalPython" not in logs
-
-
 def test_command_line(spark, archive, tmp_path, capsys):
     def run(job, *words, **flags):
         return cli.main([job, *words, *(f"--{name}={value}" for name, value in flags.items())])

@@ -3,8 +3,7 @@ import pytest
 from reelstage.plans.purchases import PURCHASES
 from reelstage.plans.workflow import OUTPUTS, Workflow, WorkflowError
 from reelstage.sources.versioned import Version
-from tests.support import bag, frame, snapshot, write_csv_file
-from tests.test_staging_jobs import (
+from tests.sample_files import (
     EXPORTED,
     LABELS,
     LOADED,
@@ -14,6 +13,7 @@ from tests.test_staging_jobs import (
     REVIEW_FILE,
     deliver,
 )
+from tests.support import bag, frame, snapshot, write_csv_file
 
 ACCOUNT = [("reviews", 4, 0, 0, 4, 4), ("logs", 5, 3, 0, 2, 2), ("purchases", 7, 4, 1, 2, 3)]
 
