@@ -8,7 +8,7 @@ from reelstage.functions.nulls import not_null
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.graphs import connected_components
 from reelstage.operators.joins import lookup
-from reelstage.plans.logs import parse_logs
+from reelstage.plans.logs import extract_fields
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import store
 
@@ -68,9 +68,12 @@ def _phone_links(authors: DataFrame, logs: DataFrame) -> DataFrame:
     The least author stands in for a review, and the least such author for a phone.
     """
     digits = F.regexp_replace("phone_number", "[^0-9]", "").alias("phone")
-    phones = parse_logs(logs).select("id_review", digits).where(F.col("phone").rlike("[1-9]"))
-    leads = authors.dropna().groupBy("id_review").agg(F.min("cid").alias("lead"))
-    used = store(lookup(phones.distinct(), leads, ["id_review"], "inner", costly_rows=True))
+    real = extract_fields(logs).where(F.col("phone_number").rlike("[1-9]"))
+    uses = real.select("id_review", digits).distinct()
+    leads = (
+        authors.where(not_null("id_review")).groupBy("id_review").agg(F.min("cid").alias("lead"))
+    )
+    used = store(lookup(uses, leads, ["id_review"], "inner", costly_rows=True))
 
     users = used.select("phone", "lead").distinct()
     first_users = used.groupBy("phone").agg(F.min("lead").alias("first"))

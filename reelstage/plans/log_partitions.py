@@ -12,7 +12,7 @@ from reelstage.plans.logs import parse_logs
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, row_token, scratch_path, store
 from reelstage.sources.storage import Location
-from reelstage.sources.versioned import Table, TableFolder
+from reelstage.sources.versioned import Table, TableFolder, no_rows
 
 _DELIVERY = schemas.DELIVERY.names
 _ROWS = schemas.schema(schemas.STAGED_LOGS, schemas.DELIVERY)
@@ -35,7 +35,7 @@ class DatedLogs:
     def read(self) -> DataFrame:
         """All staged rows. A filter on ``log_date`` skips the other folders."""
         if not Location(self.spark, self.path).names():
-            return self._ledger.read(Table("nothing", _ROWS))
+            return no_rows(self.spark, _ROWS)
         return self.spark.read.schema(_ROWS).parquet(self.path).select(*_ROWS.names)
 
     def refresh(self, logs: DataFrame) -> None:
@@ -54,18 +54,22 @@ class DatedLogs:
             written = lookup(self.read(), fresh, _DELIVERY, "semi").select(*_ROWS.names)
             rows = store(rows.exceptAll(written))
 
-        with self._ledger.change() as draft:
-            draft.marks[_UNFINISHED] = True
-        # Ranges give few files per date, and still split a date that is too large for one task.
-        tasks = max(self.spark.sparkContext.defaultParallelism, parsed.rows // _ROWS_PER_FILE)
-        ranged = rows.withColumn("_token", row_token()).repartitionByRange(
-            tasks, "log_date", "_token"
-        )
-        ranged.drop("_token").write.parquet(self.path, "append", "log_date")
-        with self._ledger.change() as draft:
+        with ledger.change() as started:
+            started.marks[_UNFINISHED] = True
+        self._add_files(rows, parsed.rows, attempt=started.number)
+        with started.change() as draft:
             draft.append(_STAGED_DELIVERIES, fresh)
             draft.marks[_UNFINISHED] = unfinished
 
+    def _add_files(self, stored: DataFrame, rows: int, attempt: int) -> None:
+        # Ranges give few files per date, and still split a date that is too large for one task.
+        tasks = max(self.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_FILE)
+        tokens = stored.withColumn("_token", row_token())
+        writer = tokens.repartitionByRange(tasks, "log_date", "_token").drop("_token").write
+        # Under the same attempt number, Spark would also commit what a killed refresh left behind.
+        writer.option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path, "append", "log_date")
+
 
 def log_partition_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2021, 10, 1)

@@ -38,7 +38,8 @@ def load_new_files(raw: DataFrame, folder: TableFolder) -> None:
     a misfit or ``loaded``. Rows and ledger entries are published together, so a stop can't load a
     file twice, and a run without new files changes nothing.
     """
-    ledger = folder.read(LEDGER)
+    version = folder.current()
+    ledger = version.read(LEDGER)
     fresh = lookup(raw, ledger.select("source_file"), ["source_file"], "anti")
     hashed = fresh.withColumns(row_hashes(PURCHASE_COLUMNS))
     checked = measure(
@@ -51,7 +52,7 @@ def load_new_files(raw: DataFrame, folder: TableFolder) -> None:
     entries = store(_judge_files(checked.frame, ledger))
     skipped = entries.where(F.col("status") != "loaded").select("source_file")
     rows = lookup(checked.frame.where(~F.col("dropped")), skipped, ["source_file"], "anti")
-    with folder.change() as draft:
+    with version.change() as draft:
         side_by_side(
             raw.sparkSession,
             lambda: draft.append(PURCHASES, rows),

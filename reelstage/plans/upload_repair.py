@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstage.functions import csv
 from reelstage.functions.values import null_if_empty
+from reelstage.operators.columns import with_costly_column
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import as_of
 from reelstage.plans.uploads import REVIEW_COLUMNS, review_field, review_headers
@@ -81,7 +82,7 @@ def _classify(lines: DataFrame) -> DataFrame:
         .otherwise("piece")
     )
     is_intact = F.col("kind") == "intact"
-    return split.withColumn("kind", kind).select(
+    return with_costly_column(split, "kind", kind).select(
         "source_file",
         "line_no",
         "kind",

@@ -62,10 +62,10 @@ def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_doubled_purchases(folder: TableFolder) -> DataFrame:
     """Keep one copy of each line, nulls being equal. Returns the lines and their ``copies``."""
-    counted = store(
-        folder.read(PURCHASES).groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("copies"))
-    )
-    folder.replace(PURCHASES, counted)
+    with folder.change() as draft:
+        lines = draft.read(PURCHASES).groupBy(*PURCHASE_COLUMNS)
+        counted = store(lines.agg(F.count("*").alias("copies")))
+        draft.replace(PURCHASES, counted)
     return counted
 
 

@@ -28,7 +28,7 @@ from reelstage.plans.screening import FILE_REPORT, REFUSED, Screened, report_fil
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope, store
-from reelstage.sources.versioned import Table, TableFolder, Version
+from reelstage.sources.versioned import Table, TableFolder, Version, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -105,31 +105,34 @@ class Workflow:
 
     def stage_reviews(self) -> None:
         """Label the reviews of new files. No review file is ever refused."""
-        pending = self._pending("reviews")
+        version, pending = self._pending("reviews")
         if pending.names:
             reviews = pending.read_by_name(schemas.REVIEW_TEXT.names)
             faultless = {"fault": F.lit(None).cast("string"), "dropped": F.lit(False)}
             labels = store(label_reviews(reviews, keep=["source_file"]))
-            self._publish("reviews", Screened(labels, report_files(labels.withColumns(faultless))))
+            report = report_files(labels.withColumns(faultless))
+            self._publish("reviews", version, Screened(labels, report))
 
     def stage_logs(self) -> None:
         """Parse the logs of new files, refusing each file with a broken document."""
-        pending = self._pending("logs")
+        version, pending = self._pending("logs")
         if pending.names:
-            self._publish("logs", screen_logs(pending.read_by_name(schemas.LOG_TEXT.names)))
+            logs = pending.read_by_name(schemas.LOG_TEXT.names)
+            self._publish("logs", version, screen_logs(logs))
 
     def create_purchase_table(self) -> None:
         """Create the typed purchase table if it is absent. An existing one keeps its rows."""
-        folder = self.folders["purchases"]
-        if not folder.current().has(purchases.PURCHASES):
-            folder.replace(purchases.PURCHASES, folder.read(purchases.PURCHASES))
+        version = self.folders["purchases"].current()
+        if not version.has(purchases.PURCHASES):
+            with version.change() as draft:
+                draft.append(purchases.PURCHASES, no_rows(self.spark, schemas.PURCHASES))
 
     def load_purchases(self) -> None:
         """Append new files to the purchase table, refusing each file with a misfit."""
-        pending = self._pending("purchases")
+        version, pending = self._pending("purchases")
         if pending.names:
             raw = pending.read_by_position(schemas.PURCHASE_COLUMNS)
-            self._publish("purchases", purchases.screen_purchases(raw))
+            self._publish("purchases", version, purchases.screen_purchases(raw))
 
     def export_purchases(self) -> None:
         """Export the whole purchase table, unless the export already shows this version of it."""
@@ -143,23 +146,26 @@ class Workflow:
                 _check_count("the export", written, recorded)
                 draft.marks.update({"table_version": table.number, _ROWS: recorded})
 
-    def _pending(self, dataset: str) -> Deliveries:
-        """The deliveries that the ledger lacks. It has one entry per file, as a listing has."""
+    def _pending(self, dataset: str) -> tuple[Version, Deliveries]:
+        """The current version, and the deliveries that its ledger lacks.
+
+        The ledger has one entry per file, so it is no larger than a listing of the raw folder.
+        """
         version = self.folders[dataset].current()
         entries = (
             version.read(LEDGER).select("source_file").collect() if version.has(LEDGER) else []
         )
         handled = [entry.source_file for entry in entries]
-        return Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect, skip=handled)
+        return version, Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect, handled)
 
-    def _publish(self, dataset: str, screened: Screened) -> None:
+    def _publish(self, dataset: str, version: Version, screened: Screened) -> None:
         """Publish rows and ledger entries together, if the written rows are as many as recorded.
 
         A file that holds only a header gets no entry, and alone makes no new version.
         """
         files, recorded = screened.report.agg(F.count("*"), F.sum("rows_added")).first()
         if files:
-            with self.folders[dataset].change() as draft:
+            with version.change() as draft:
                 written, _ = side_by_side(
                     self.spark,
                     lambda: draft.append(OUTPUTS[dataset], screened.rows),

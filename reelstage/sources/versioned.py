@@ -12,10 +12,11 @@ A job that stops leaves sub-folders that no version lists and no reader sees. No
 overwritten or deleted. One job at a time may write to a folder.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,25 +42,20 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._versions = Location(spark, self.path) / "_versions"
+        self.versions = Location(spark, self.path) / "_versions"
 
     def current(self) -> "Version":
         """The last complete version, or an empty one if nothing has been published."""
-        listing = self._versions.last("*.json")
+        listing = self.versions.last("*.json")
         return Version(self, **json.loads(listing.read_text())) if listing else Version(self)
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows in the current version. Later changes don't affect the result."""
         return self.current().read(table)
 
-    @contextmanager
-    def change(self) -> Iterator["Version"]:
-        """Yield the next version to write to. It is published only if the block ends normally."""
-        draft = self.current()
-        draft.number += 1
-        yield draft
-        listing = {name: value for name, value in vars(draft).items() if name != "folder"}
-        self._versions.publish_text(f"{draft.number:010d}.json", json.dumps(listing, indent=1))
+    def change(self) -> AbstractContextManager["Version"]:
+        """Start the version that follows the current one; see :meth:`Version.change`."""
+        return self.current().change()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of one table and return them as stored."""
@@ -68,7 +64,8 @@ class TableFolder:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one sub-folder, which speeds up reads after many small appends."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        with self.change() as draft:
+            draft.replace(table, draft.read(table).hint("rebalance"))
 
 
 @dataclass
@@ -86,6 +83,19 @@ class Version:
     retired: dict[str, list[str]] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
 
+    @contextmanager
+    def change(self) -> Iterator["Version"]:
+        """Yield the next version to write to. It is published only if the block ends normally.
+
+        If another job has published one since this version was read, that fails instead.
+        """
+        state = copy.deepcopy((self.parts, self.retired, self.marks))
+        draft = Version(self.folder, self.number + 1, *state)
+        yield draft
+        listing = {name: value for name, value in vars(draft).items() if name != "folder"}
+        text = json.dumps(listing, indent=1)
+        self.folder.versions.publish_text(f"{draft.number:010d}.json", text)
+
     def paths(self, name: str) -> list[str]:
         """The sub-folders that hold a table, for programs that read the files themselves."""
         return [f"{self.folder.path}/{part}" for part in self.parts.get(name, [])]
@@ -97,8 +107,7 @@ class Version:
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
         if not self.has(table):
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
-            return self.folder.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.folder.spark, table.schema)
         rows = self._scan(table, self.paths(table.name))
         retired = self.retired.get(table.name)
         return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
@@ -130,3 +139,9 @@ class Version:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.load(paths, table.file_format, table.schema, **table.options)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)

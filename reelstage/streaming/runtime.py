@@ -67,12 +67,12 @@ def start_updates(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        folder = TableFolder(batch.sparkSession, output_path)
-        if batch_id <= folder.current().marks.get(_LAST_BATCH, -1):
+        version = TableFolder(batch.sparkSession, output_path).current()
+        if batch_id <= version.marks.get(_LAST_BATCH, -1):
             # A stateful query only saves the state of a batch that has been read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(batch.sparkSession), folder.change() as draft:
+        with scratch_scope(batch.sparkSession), version.change() as draft:
             update(batch, draft)
             draft.marks[_LAST_BATCH] = batch_id
 

@@ -1,5 +1,6 @@
 """What must hold when stored tables are loaded, merged or refreshed again, or after a stop."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -135,6 +136,10 @@ def test_refresh_only_adds_files_and_survives_a_stop(spark, awkward, tmp_path, m
         "append",
         lambda: table.refresh(logs.where("arrived_at < '2021-09-01'")),
     )
+    # A refresh that is killed outright also leaves the output of its finished tasks behind.
+    shutil.copytree(
+        tmp_path / "log_date=2021-03-01", tmp_path / "_temporary/0/task_1/log_date=2001-01-01"
+    )
     table.refresh(logs.where("arrived_at >= '2021-09-01'"))
     table.refresh(logs)
     assert_matches_sql(table.read().drop(*schemas.DELIVERY.names), logs_sql.TYPED_LOGS_SQL, awkward)

@@ -1,5 +1,6 @@
 import pytest
 
+from reelstage.plans import purchases
 from reelstage.plans.purchases import PURCHASES
 from reelstage.plans.workflow import OUTPUTS, Workflow, WorkflowError
 from reelstage.sources.versioned import Version
@@ -106,3 +107,17 @@ def test_first_start_creates_the_table_and_a_later_one_notices_lost_files(
         part.unlink()
     with pytest.raises(WorkflowError, match="0 rows are stored for logs, but 2"):
         fresh.run()
+
+
+def test_overlapping_starts_load_a_file_once(spark, workflow, tmp_path, monkeypatch):
+    screen = purchases.screen_purchases
+
+    def overtaken(raw):
+        monkeypatch.undo()
+        Workflow(spark, tmp_path / "raw", tmp_path / "staging").load_purchases()
+        return screen(raw)
+
+    monkeypatch.setattr(purchases, "screen_purchases", overtaken)
+    with pytest.raises(FileExistsError):
+        workflow.load_purchases()
+    assert workflow.folders["purchases"].read(PURCHASES).count() == 3
