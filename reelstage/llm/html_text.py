@@ -52,6 +52,8 @@ _FURNITURE_WORDS = set(
     pager pagination popup promo recommended related replies reply search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# How much more text counts in an article element, and again under a title. Both together decide.
+_FAVOUR = 3
 
 
 @dataclass(eq=False)
@@ -64,6 +66,7 @@ class _Element:
     is_furniture: bool = False
     container: "_Element | None" = None
     has_title: bool = False
+    is_layout: bool = False
 
 
 @dataclass
@@ -136,17 +139,20 @@ def _article(regions: list[list[_Line]], lines: list[_Line]) -> list[_Line]:
         is_section = container.name == "section" or (container.name == "div" and container.label)
         return (container.parent, container.name, container.label) if is_section else container
 
-    weights: Counter = Counter()
+    weights, declared = Counter(), set()
     for region in regions:
         container = region[0].container
-        favour = 1 + 3 * (container.name in ("article", "main")) + 7 * container.has_title
+        is_marked = container.name in ("article", "main")
+        favour = _FAVOUR ** (is_marked + container.has_title)
         weights[family(container)] += favour * sum(line.weight for line in region)
+        if is_marked and container.has_title:
+            declared.add(container)
     if not weights:
         return []
-    chosen = max(weights, key=weights.get)
+    chosen = max(weights, key=lambda found: (found in declared, weights[found]))
     places = [k for k, line in enumerate(lines) if family(line.container) == chosen]
-    first = places[0]
-    while first and lines[first - 1].element.name in ("h1", "h2") and not lines[first].element.name == "h1":
+    first, names = places[0], [line.element.name for line in lines]
+    while first and names[first] != "h1" and names[first - 1] in ("h1", "h2"):
         first -= 1
     return lines[first : places[-1] + 1]
 
@@ -169,8 +175,8 @@ def _strip_markup(page: str) -> tuple[list[_Line], list[_Element]]:
         if text := " ".join("".join(pieces).split()):
             element = stack[-1]
             if element.name in _PROSE or 2 * link_chars <= len(text):
-                # Text directly in a plain division is a paragraph of the container around it.
-                is_paragraph = element.name == "div" and not element.label
+                # Text directly in a plain division or cell is a paragraph of the container around.
+                is_paragraph = element.name in ("div", "td") and not element.label
                 container = (element.parent if is_paragraph else element).container
                 lines.append(_Line(text, max(len(text) - link_chars, 1), element, container))
         pieces.clear()
@@ -229,13 +235,14 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
     if name in ("html", "body", "main") or (in_article and marks == {"header"}):
         marks = set()
     element.is_furniture = bool(marks or (attributes and _HIDDEN.search(attributes)))
-    if name in _CONTAINERS and not in_article:
+    # A cell that holds paragraphs is a column of the page; its own text belongs to its table.
+    if (name in _CONTAINERS or name == "td") and not in_article:
         element.container = element
     if name == "main" or (name == "h1" and parent.container.name in ("article", "main")):
         # Whatever wraps the main content is layout, however it is labelled.
-        ancestor = parent
-        while ancestor and not ancestor.has_title:
-            ancestor.is_furniture, ancestor = False, ancestor.parent
+        ancestor = parent.container.parent if name == "h1" else parent
+        while ancestor and not ancestor.is_layout:
+            ancestor.is_furniture, ancestor.is_layout, ancestor = False, True, ancestor.parent
     if name == "h1":
         parent.container.has_title = True
     return element
