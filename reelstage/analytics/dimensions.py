@@ -73,8 +73,10 @@ def read_dimensions(version: Version) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def log_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_dimension_tables(
+    spark: SparkSession, data_dir: str, dimensions_path: str | None = None
+) -> DataFrame:
     """Build the four dimension tables from the whole log feed and return their members."""
-    folder = TableFolder(spark, scratch_path(spark, "dimensions"))
+    folder = TableFolder(spark, dimensions_path or scratch_path(spark, "dimensions"))
     load_dimensions(read_table(spark, data_dir, "log_reviews"), folder)
     return read_dimensions(folder.current())

@@ -4,10 +4,12 @@ The exit status is 0 if all went well, 3 if the job finished but refused some fi
 failed.
 """
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from reelstage import reports, schemas
 from reelstage.functions.text import KEYWORD
 from reelstage.plans.logs import stage_logs
-from reelstage.plans.purchases import stage_purchases
+from reelstage.plans.purchases import EXPORT, stage_purchases
 from reelstage.plans.reviews import stage_reviews
 from reelstage.plans.screening import REFUSED
 from reelstage.plans.workflow import RETRY_SECONDS, Workflow
@@ -24,7 +26,7 @@ from reelstage.sources.catalog import CatalogTable, lasting_location
 from reelstage.sources.database import DatabaseTable
 from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD
 from reelstage.streaming import staging, totals
-from reelstage.streaming.runtime import read_csv_arrivals
+from reelstage.streaming.runtime import read_csv_arrivals, stream_faults
 
 SUCCESS, SOME_FILES_REFUSED = 0, 3
 
@@ -51,19 +53,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     return options.run(build_session(f"reelstage {options.job}"), options) or SUCCESS
 
 
-def _reviews(spark: SparkSession, options: Namespace) -> None:
-    dialect = _DIALECTS[options.dialect]
-    stage_reviews(
-        spark, options.input_file, options.output_path, keywords=options.keywords, dialect=dialect
-    )
+def _reviews(spark: SparkSession, options: Namespace) -> int:
+    reading = _reading(options, options.output_path)
+    paths = options.input_file, options.output_path
+    report = stage_reviews(spark, *paths, keywords=options.keywords, **reading)
+    return _show(report, F.col("status") == REFUSED)
 
 
 def _logs(spark: SparkSession, options: Namespace) -> int:
-    dialect = _DIALECTS[options.dialect]
-    report = stage_logs(spark, options.input_file, options.output_path, dialect=dialect)
+    reading = _reading(options, options.output_path)
+    report = stage_logs(spark, options.input_file, options.output_path, **reading)
     return _show(report, F.col("status") == REFUSED)
 
 
+def _reading(options: Namespace, output_path: str) -> dict:
+    report_path = options.report_path or _beside(output_path, "report")
+    print(f"The whole report on the files is kept in {report_path}.")
+    return {"dialect": _DIALECTS[options.dialect], "report_path": report_path}
+
+
+def _beside(path: str, purpose: str) -> str:
+    return f"{path.rstrip('/')}_{purpose}"
+
+
 def _purchases(spark: SparkSession, options: Namespace) -> int:
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
@@ -72,8 +84,8 @@ def _purchases(spark: SparkSession, options: Namespace) -> int:
     else:
         location = options.table_path or lasting_location(spark, options.table)
         table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, location)
-    dialect = _DIALECTS[options.dialect]
-    report = stage_purchases(spark, options.input_file, table, options.export_path, dialect=dialect)
+    reading = _reading(options, options.export_path)
+    report = stage_purchases(spark, options.input_file, table, options.export_path, **reading)
     return _show(report, F.col("status") == REFUSED)
 
 
@@ -85,23 +97,36 @@ def _workflow(spark: SparkSession, options: Namespace) -> int:
         dialect=_DIALECTS[options.dialect],
         retry_delay=options.retry_delay,
     )
-    return _show(workflow.run(), F.col("rows_refused") > 0)
+    status = _show(workflow.run(), F.col("rows_refused") > 0)
+    print("The current export is", *workflow.export.current().paths(EXPORT.name))
+    return status
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     stream, usual_header = _STREAMS[options.name]
-    feed = read_csv_arrivals(
+    feed = partial(
+        read_csv_arrivals,
         spark,
         options.input_path,
         options.header or usual_header,
         dialect=_DIALECTS[options.dialect],
-        check_header=options.name != "purchases",
+        by_name=options.name != "purchases",
     )
-    stream(feed, options.output_path, options.interval).awaitTermination()
+    report_path = options.report_path or _beside(options.output_path, "report")
+    running = [
+        stream(feed(), options.output_path, options.interval),
+        stream_faults(feed(faulty=True), report_path, options.interval),
+    ]
+    for query in running:
+        query.awaitTermination()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    reports.REPORTS[options.name](spark, options.data_dir).write.parquet(options.output_path)
+    """Write a report. What it keeps besides, such as a model or findings, goes next to it."""
+    report = reports.REPORTS[options.name]
+    kept = [name for name in inspect.signature(report).parameters if name.endswith("_path")]
+    paths = {name: _beside(options.output_path, name.removesuffix("_path")) for name in kept}
+    report(spark, options.data_dir, **paths).write.parquet(options.output_path)
 
 
 def _show(report: DataFrame, is_refusal: Column) -> int:
@@ -120,6 +145,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{path}", required=True)
         if run is not _report:
             command.add_argument("--dialect", choices=_DIALECTS, default="standard")
+        if run not in (_report, _workflow):
+            command.add_argument("--report_path", help="by default the output path plus _report")
         return command
 
     reviews = job("reviews", _reviews, "label reviews: CSV to Avro", "input_file", "output_path")

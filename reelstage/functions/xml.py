@@ -26,6 +26,7 @@ _ASCII = "[{}]*".format(
 _BEYOND_ASCII = r"[\x80-\x{D7FF}]+"
 _TEXT = f"{_ASCII}(?:(?:&amp;|{_BEYOND_ASCII}){_ASCII})*+"
 _INDENT = r"[ \t\n]*"
+_DECLARATION = rf'(?:<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")? ?\?>{_INDENT})?+'
 
 
 def pack_texts(document: Column, paths: Sequence[str]) -> Column:
@@ -41,7 +42,7 @@ def pack_texts(document: Column, paths: Sequence[str]) -> Column:
     plain = rf"<(?<root>{_NAME})>{_INDENT}{children}</\k<root>(?<end>>){_INDENT}"
     # A plain text never holds "<" or ">": the first separates texts, the second marks a match.
     packed = "${end}" + "".join(f"${{field{index}}}<" for index in range(len(paths))) + "${other}"
-    return F.regexp_replace(document, rf"\A(?:{plain}\z|(?<other>(?s:.++)))", packed)
+    return F.regexp_replace(document, rf"\A(?:{_DECLARATION}{plain}\z|(?<other>(?s:.++)))", packed)
 
 
 def unpack_texts(packed: Column, paths: Sequence[str]) -> tuple[Column, Column]:

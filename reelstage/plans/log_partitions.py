@@ -47,12 +47,14 @@ class DatedLogs:
         if not parsed.rows:
             return
         rows, fresh = parsed.frame, parsed.frame.select(*_DELIVERY).distinct()
-        # The mark stays once set: a later refresh needn't offer the deliveries that were cut short.
         unfinished = ledger.marks.get(_UNFINISHED, False)
         if unfinished:
             # A refresh that stopped may have written any part of these deliveries.
             written = lookup(self.read(), fresh, _DELIVERY, "semi").select(*_ROWS.names)
             rows = store(rows.exceptAll(written))
+            # The mark stays for as long as other deliveries were cut short and not offered again.
+            present = self.read().select(*_DELIVERY).distinct()
+            unfinished = not present.join(staged.union(fresh), _DELIVERY, "anti").isEmpty()
 
         with ledger.change() as started:
             started.marks[_UNFINISHED] = True
@@ -77,12 +79,14 @@ def log_partition_refresh(
     """Stage the logs that arrived before ``cutoff``, add the rest, and compare each date."""
     logs = read_table(spark, data_dir, "log_reviews")
     table = DatedLogs(spark, scratch_path(spark, "dated-logs"))
-    early = F.col("arrived_at") < time_literal(cutoff)
-    table.refresh(logs.where(early))
+    table.refresh(logs.where(F.col("arrived_at") < time_literal(cutoff)))
+    before = store(table.read().groupBy("log_date").agg(F.count("*").alias("rows_before")))
     table.refresh(logs)
+    after = table.read().groupBy("log_date").agg(F.count("*").alias("rows_after"))
+    counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after"))
     return (
-        table.read()
+        before.unionByName(after, allowMissingColumns=True)
         .groupBy("log_date")
-        .agg(F.count_if(early).alias("rows_before"), F.count("*").alias("rows_after"))
+        .agg(*counts)
         .withColumn("changed", F.col("rows_after") > F.col("rows_before"))
     )

@@ -9,7 +9,7 @@ from reelstage.operators.columns import flatten_struct
 from reelstage.operators.versions import latest
 from reelstage.operators.xml import xml_to_struct
 from reelstage.parallel import side_by_side
-from reelstage.plans.screening import Screened, screen_files
+from reelstage.plans.screening import Screened, keep_report, or_record_fault, screen_files
 from reelstage.sources.datasets import read_table
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect, write_avro
@@ -38,12 +38,17 @@ LOG_QUARANTINE = Table("quarantine", schemas.as_text(["id_review", "source_file"
 
 
 def stage_logs(
-    spark: SparkSession, input_file: str, output_path: str, *, dialect: Dialect = STANDARD
+    spark: SparkSession,
+    input_file: str,
+    output_path: str,
+    *,
+    dialect: Dialect = STANDARD,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Parse a CSV file of logs, or a folder of them, and write a new folder of Avro files.
 
-    A file with a null or malformed document stages nothing; the returned report says which. If
-    ``output_path`` exists, the job fails and changes nothing.
+    A file with a broken header, record or document stages nothing; the returned report says which,
+    and is kept at ``report_path``. If ``output_path`` exists, the job fails and changes nothing.
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(output_path)
@@ -51,15 +56,16 @@ def stage_logs(
         Deliveries(spark, input_file, dialect).read_by_name(schemas.LOG_TEXT.names)
     )
     write_avro(screened.rows.select(*schemas.STAGED_LOGS.names), output_path)
-    return screened.report
+    return keep_report(screened.report, report_path)
 
 
 def screen_logs(logs: DataFrame) -> Screened:
     """Parse logs and keep those of the files in which every document is well-formed."""
+    fault = F.when(F.col("malformed"), "null or malformed document")
     checked = parse_logs(logs).select(
         *schemas.STAGED_LOGS.names,
         "source_file",
-        F.when(F.col("malformed"), "null or malformed document").alias("fault"),
+        or_record_fault(logs, fault).alias("fault"),
         F.lit(False).alias("dropped"),
     )
     return screen_files(checked)

@@ -14,11 +14,12 @@ from reelstage.operators import cleaning
 from reelstage.operators.columns import project
 from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
+from reelstage.plans.screening import keep_report
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.catalog import CatalogTable, trial_table
 from reelstage.sources.datasets import read_table
 from reelstage.sources.files import read_avro, read_csv, write_avro, write_csv
-from reelstage.sources.scratch import scratch_path
+from reelstage.sources.scratch import scratch_path, store
 
 LOAD_FILE = schemas.schema(
     **{name: schemas.INT if name == "customer_id" else schemas.TEXT for name in PURCHASE_COLUMNS}
@@ -79,10 +80,13 @@ def typed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(typed, [*PURCHASE_COLUMNS, "bad_columns"])
 
 
-def purchase_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_table_load(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
     """Create a purchase table, load each file of the feed whole or not at all, and return it."""
     with trial_table(spark, schemas.PURCHASE_TABLE) as table:
-        purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
+        report = purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
+        keep_report(report, report_path or scratch_path(spark, "report"))
         return table.read()
 
 
@@ -93,6 +97,20 @@ def purchase_staging(spark: SparkSession, data_dir: str) -> DataFrame:
         return purchases.export_purchases(table.read(), scratch_path(spark, "export"))
 
 
+def purchase_export_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer reads at one path after an export, and again after a load and a second one."""
+    path = scratch_path(spark, "export")
+
+    def exported(table: CatalogTable, number: int) -> DataFrame:
+        read_back = purchases.export_purchases(table.read(), path)
+        return store(read_back.select(F.lit(number).alias("export_no"), "*"))
+
+    with _copy_of_purchases(spark, data_dir) as table:
+        first = exported(table, 1)
+        purchases.load_purchases(read_table(spark, data_dir, "purchase_raw"), table)
+        return first.unionByName(exported(table, 2))
+
+
 def recreated_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filled table after it has been created again, as every load does: its rows are kept."""
     with _copy_of_purchases(spark, data_dir) as table:

@@ -10,14 +10,15 @@ from reelstage import schemas
 from reelstage.functions import values
 from reelstage.operators import cleaning
 from reelstage.operators.columns import project, with_costly_column
-from reelstage.plans.screening import Screened, screen_files
+from reelstage.plans.screening import Screened, keep_report, or_record_fault, screen_files
 from reelstage.schemas import PURCHASE_COLUMNS
 from reelstage.sources.database import DatabaseTable, database_url
 from reelstage.sources.datasets import read_table
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import STANDARD, Dialect
+from reelstage.sources.published import publish_csv
 from reelstage.sources.scratch import scratch_path, unique_name
-from reelstage.sources.versioned import Table, TableFolder
+from reelstage.sources.versioned import Table
 
 LOADED, REJECTED, NO_CUSTOMER = "loaded", "rejected", "no_customer"
 
@@ -41,10 +42,19 @@ class PurchaseTable(Protocol):
 
 
 def stage_purchases(
-    spark: SparkSession, input_path: str, table: PurchaseTable, export_path: str, **reading
+    spark: SparkSession,
+    input_path: str,
+    table: PurchaseTable,
+    export_path: str,
+    *,
+    report_path: str | None = None,
+    **reading,
 ) -> DataFrame:
-    """Load CSV files into ``table`` and export all of it. Returns the report on the files."""
-    report = load_purchase_files(spark, input_path, table, **reading)
+    """Load CSV files into ``table`` and export all of it.
+
+    Returns the report on the files, which is also kept at ``report_path``.
+    """
+    report = keep_report(load_purchase_files(spark, input_path, table, **reading), report_path)
     export_purchases(table.read(), export_path)
     return report
 
@@ -111,23 +121,22 @@ def check_purchases(
 
 def with_file_verdicts(checked: DataFrame) -> DataFrame:
     """Add the ``fault`` that refuses a row's file, and whether the row is ``dropped``."""
-    fault = F.concat(F.lit("misfit in "), "bad_columns")
-    if "record_fault" in checked.columns:
-        fault = F.coalesce("record_fault", fault)
+    fault = or_record_fault(checked, F.concat(F.lit("misfit in "), "bad_columns"))
     return checked.withColumns({"fault": fault, "dropped": F.col("outcome") == NO_CUSTOMER})
 
 
 def export_purchases(purchases: DataFrame, export_path: str) -> DataFrame:
     """Export customer, quantity and price as CSV with a header, and return the export.
 
-    It takes the place of an earlier export in one step, once it is complete.
+    Once it is complete, it takes the place of an earlier export in ``export_path`` itself.
     """
-    return TableFolder(purchases.sparkSession, export_path).replace(EXPORT, purchases)
+    publish_csv(project(purchases, EXPORT.schema.names), export_path)
+    return read_export(purchases.sparkSession, export_path)
 
 
 def read_export(spark: SparkSession, export_path: str) -> DataFrame:
-    """The current export."""
-    return TableFolder(spark, export_path).read(EXPORT)
+    """The current export, read as any other program would."""
+    return spark.read.csv(export_path, EXPORT.schema, header=True)
 
 
 def export_through_database(
@@ -143,5 +152,6 @@ def purchase_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the purchase table into a new database table and return the export made from there."""
     purchases = read_table(spark, data_dir, "user_purchase")
     with database_url(spark) as url:
-        table = DatabaseTable(spark, url, unique_name("user_purchase"), schemas.PURCHASE_TABLE)
+        name = unique_name("user_purchase")
+        table = DatabaseTable(spark, url, name, schemas.PURCHASE_TABLE, split_by="customer_id")
         return export_through_database(purchases, table, scratch_path(spark, "export"))

@@ -139,3 +139,22 @@ MERGED_PURCHASES_SQL = f"""
 """
 
 DISTINCT_PURCHASES_SQL = f"SELECT {COLUMNS}, count(*) AS copies FROM user_purchase GROUP BY ALL"
+
+TWO_EXPORTS_SQL = f"""
+    SELECT 1 AS export_no, * FROM ({EXPORT_SQL}) UNION ALL SELECT 2, * FROM ({EXPORT_AFTER_LOAD_SQL})
+"""
+
+MERGE_CHANGES_SQL = f"""
+    SELECT {COLUMNS},
+           CASE WHEN NOT EXISTS (SELECT 1 FROM user_purchase p WHERE p.stock_code = c.stock_code
+                                 AND p.invoice_number = c.invoice_number) THEN 'insert'
+                WHEN copies_after > copies_before THEN 'update_new' ELSE 'update_old' END AS change,
+           copies_before, copies_after
+    FROM (
+        SELECT {COLUMNS}, count(*) FILTER (NOT is_after) AS copies_before,
+               count(*) FILTER (is_after) AS copies_after
+        FROM (SELECT {COLUMNS}, false AS is_after FROM user_purchase
+              UNION ALL SELECT {COLUMNS}, true FROM ({MERGED_PURCHASES_SQL}))
+        GROUP BY ALL
+    ) c WHERE copies_before <> copies_after
+"""

@@ -9,8 +9,10 @@ from reelstage import schemas
 from reelstage.functions import text
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.versions import latest
+from reelstage.plans.screening import Screened, keep_report, screen_files
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import STANDARD, Dialect, write_avro
+from reelstage.sources.storage import Location
 
 # What makes one delivery of a review newer than another. Text only settles ties.
 VERSION_ORDER = ["arrived_at", "review_str", "cid"]
@@ -23,13 +25,26 @@ def stage_reviews(
     *,
     keywords: Sequence[str] = (text.KEYWORD,),
     dialect: Dialect = STANDARD,
-) -> None:
+    report_path: str | None = None,
+) -> DataFrame:
     """Label the reviews in a CSV file, or a folder of them, and write a new folder of Avro files.
 
-    It is one pass without a shuffle. If ``output_path`` exists, it fails and changes nothing.
+    A file with a broken header or record stages nothing; the returned report says which, and is
+    kept at ``report_path``. If ``output_path`` exists, the job fails and changes nothing.
     """
+    if Location(spark, output_path).exists():
+        raise FileExistsError(f"{output_path} already exists.")
     reviews = Deliveries(spark, input_file, dialect).read_by_name(schemas.REVIEW_TEXT.names)
-    write_avro(label_reviews(reviews, keywords), output_path)
+    screened = screen_reviews(reviews, keywords)
+    write_avro(screened.rows.select(*schemas.REVIEW_LABELS.names), output_path)
+    return keep_report(screened.report, report_path)
+
+
+def screen_reviews(reviews: DataFrame, keywords: Sequence[str] = (text.KEYWORD,)) -> Screened:
+    """Label delivered reviews and keep those of the files in which every record is sound."""
+    labels = label_reviews(reviews, keywords, keep=["source_file", "record_fault"])
+    checked = labels.withColumnRenamed("record_fault", "fault")
+    return screen_files(checked.withColumn("dropped", F.lit(False)))
 
 
 def label_reviews(

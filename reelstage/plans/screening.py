@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.operators.joins import lookup
 from reelstage.sources.scratch import measure, store
+from reelstage.sources.versioned import Table, TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ FILE_REPORT = schemas.schema(
     faulty_rows=schemas.COUNT,
     fault=schemas.TEXT,
 )
+FILE_REPORTS = Table("files", FILE_REPORT)
 _FILES_NAMED_IN_LOG = 100
 
 
@@ -48,6 +50,23 @@ def screen_files(checked: DataFrame) -> Screened:
     return Screened(lookup(kept, refused, ["source_file"], "anti"), report)
 
 
+def or_record_fault(rows: DataFrame, fault: Column) -> Column:
+    """The fault that a row was read with, if it was read from a file, or else ``fault``."""
+    return F.coalesce("record_fault", fault) if "record_fault" in rows.columns else fault
+
+
+def keep_report(report: DataFrame, report_path: str | None) -> DataFrame:
+    """Add a whole report to :data:`FILE_REPORTS` at a lasting path, if one is given, and return it.
+
+    A file that was screened before keeps only its newest entry.
+    """
+    if report_path:
+        with TableFolder(report.sparkSession, report_path).change() as draft:
+            others = draft.read(FILE_REPORTS).join(report, "source_file", "anti")
+            draft.replace(FILE_REPORTS, others.unionByName(report))
+    return report
+
+
 def report_files(checked: DataFrame, *more: Column) -> DataFrame:
     """Account for the rows of each file, with any ``more`` aggregates and one of its faults."""
     sound = F.count("fault") == 0
@@ -69,5 +88,6 @@ def store_report(report: DataFrame) -> DataFrame:
     if stored.metrics["refused"]:
         named = stored.frame.where(is_refused).select("source_file", "fault")
         reasons = [f"{name} ({fault})" for name, fault in named.take(_FILES_NAMED_IN_LOG)]
-        log.warning("Refused %d files: %s", stored.metrics["refused"], ", ".join(sorted(reasons)))
+        count, examples = stored.metrics["refused"], ", ".join(sorted(reasons))
+        log.warning("Refused %d files, among them %s. The report names all.", count, examples)
     return stored.frame

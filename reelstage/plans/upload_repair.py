@@ -16,9 +16,6 @@ from reelstage.plans.uploads import REVIEW_COLUMNS, review_field, review_headers
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import store
 
-# A line further than this from the start of a torn record is reported by itself, not joined to it.
-LONGEST_RECORD_LINES = 10_000
-
 _LAYOUT = ["width", *(f"{name}_at" for name in REVIEW_COLUMNS)]
 _NUMBER = r"\A *+[0-9.]*+ *+\z"
 _SEVERAL_WORDS = r"[^ ,] ++[^ ,]"
@@ -28,7 +25,8 @@ def repair_review_lines(lines: DataFrame) -> DataFrame:
     """One row per record, from ``line_no`` over ``line_count`` lines, with the ``repair`` it took.
 
     That is ``intact``, ``line_breaks``, ``quotes`` or ``commas``. What can't be read as a record is
-    ``unrecovered`` and keeps its raw text as ``review_str``, so no line is lost.
+    ``unrecovered`` and keeps its raw text as ``review_str``, so no line is lost. A record ends
+    only where the next one starts, however many lines it has.
     """
     classified = store(_classify(lines))
     intact = classified.where(F.col("kind") == "intact").select(
@@ -108,9 +106,8 @@ def _join_pieces(classified: DataFrame) -> DataFrame:
     )
     damaged = classified.where(F.col("kind") != "intact").drop(*REVIEW_COLUMNS)
     placed = as_of(damaged, starts, ["source_file"], "line_no", "start")
-    distance = F.col("line_no") - F.col("start.line_no")
-    belongs = (F.col("start.kind") == "torn") & (distance < LONGEST_RECORD_LINES)
-    first_line = F.when(belongs, F.col("start.line_no")).otherwise(F.col("line_no"))
+    is_torn = F.col("start.kind") == "torn"
+    first_line = F.when(is_torn, F.col("start.line_no")).otherwise(F.col("line_no"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return (
         placed.groupBy("source_file", first_line.alias("first_line"), *_LAYOUT)

@@ -21,6 +21,7 @@ from reelstage.sources.versioned import Table, TableFolder
 REVIEW_COLUMNS = ["cid", "id_review", "review_str"]
 # The only header name that a purchase file must have, and its position.
 CUSTOMER_HEADER, CUSTOMER_POSITION = "CustomerID", PURCHASE_COLUMNS.index("customer_id")
+TOO_MANY_FIELDS = "too many fields"
 
 FAULTY_FILES = Table("faulty_files", schemas.as_text(["source_file", "fault"]))
 MALFORMED_LINES = Table("malformed_lines", schemas.FILE_LINES)
@@ -81,12 +82,20 @@ def scan_review_lines(lines: DataFrame, findings: TableFolder) -> DataFrame:
     )
 
 
-def review_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_csv_scan(
+    spark: SparkSession, data_dir: str, findings_path: str | None = None
+) -> DataFrame:
     """Every record of the archived review uploads, as text."""
-    findings = TableFolder(spark, scratch_path(spark, "findings"))
+    findings = TableFolder(spark, findings_path or scratch_path(spark, "findings"))
     return scan_review_lines(read_table(spark, data_dir, "review_csv_lines"), findings)
 
 
+def is_purchase_header(fields: Column) -> Column:
+    """Whether a record has the eight fields of a purchase header, with the customer in place."""
+    customer = csv.doubled_quote_value(F.get(fields, CUSTOMER_POSITION))
+    return (F.size(fields) == len(PURCHASE_COLUMNS)) & (customer == CUSTOMER_HEADER)
+
+
 def scan_purchase_lines(
     lines: DataFrame, findings: TableFolder, block_lines: int = BLOCK_LINES
 ) -> DataFrame:
@@ -102,9 +111,8 @@ def scan_purchase_lines(
     def value(position: int) -> Column:
         return csv.doubled_quote_value(F.get("fields", position))
 
-    right_header = (width == len(PURCHASE_COLUMNS)) & (value(CUSTOMER_POSITION) == CUSTOMER_HEADER)
-    fault = F.when(is_header & ~right_header, "wrong header").when(
-        width > len(PURCHASE_COLUMNS), "too many fields"
+    fault = F.when(is_header & ~is_purchase_header(F.col("fields")), "wrong header").when(
+        width > len(PURCHASE_COLUMNS), TOO_MANY_FIELDS
     )
     parsed = store(
         records.select(
@@ -125,7 +133,9 @@ def scan_purchase_lines(
     return missing_to_null(accepted.drop("fault"), PURCHASE_COLUMNS)
 
 
-def purchase_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_csv_scan(
+    spark: SparkSession, data_dir: str, findings_path: str | None = None
+) -> DataFrame:
     """Every record of the archived purchase uploads that are sound, as text."""
-    findings = TableFolder(spark, scratch_path(spark, "findings"))
+    findings = TableFolder(spark, findings_path or scratch_path(spark, "findings"))
     return scan_purchase_lines(read_table(spark, data_dir, "purchase_csv_lines"), findings)

@@ -27,6 +27,15 @@ CURRENT_REVIEWS = Table(
     "reviews",
     schemas.schema(schemas.REVIEW_TEXT, arrived_at=schemas.TIME, positive_review=schemas.INT),
 )
+PURCHASE_CHANGES = Table(
+    "changes",
+    schemas.schema(
+        schemas.PURCHASES,
+        change=schemas.TEXT,
+        copies_before=schemas.COUNT,
+        copies_after=schemas.COUNT,
+    ),
+)
 
 
 def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
@@ -60,6 +69,48 @@ def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read(PURCHASES)
 
 
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct purchase row whose number of copies differs between two states of the table.
+
+    It is an ``insert`` if its invoice line is new, and otherwise ``update_new`` or ``update_old``.
+    """
+    both = before.withColumn("is_after", F.lit(False)).unionByName(
+        after.withColumn("is_after", F.lit(True))
+    )
+    counted = both.groupBy(*PURCHASE_COLUMNS).agg(
+        F.count_if(~F.col("is_after")).alias("copies_before"),
+        F.count_if("is_after").alias("copies_after"),
+    )
+    changed = store(counted.where(F.col("copies_before") != F.col("copies_after")))
+    known = lookup(before.select(*LINE_KEY), changed.select(*LINE_KEY).distinct(), LINE_KEY, "semi")
+    change = (
+        F.when(F.col("is_known").isNull(), "insert")
+        .when(F.col("copies_after") > F.col("copies_before"), "update_new")
+        .otherwise("update_old")
+    )
+    marked = lookup(changed, known.distinct().withColumn("is_known", F.lit(True)), LINE_KEY)
+    return marked.withColumn("change", change).select(*PURCHASE_CHANGES.schema.names)
+
+
+def merge_and_publish_changes(raw: DataFrame, folder: TableFolder, changes_path: str) -> DataFrame:
+    """Merge corrections and write what changed to a new Parquet folder, for copies to follow."""
+    before = folder.read(PURCHASES)
+    merge_purchases(raw, folder)
+    changes_between(before, folder.read(PURCHASES)).write.parquet(changes_path)
+    return raw.sparkSession.read.parquet(changes_path)
+
+
+def purchase_change_feed(
+    spark: SparkSession, data_dir: str, changes_path: str | None = None
+) -> DataFrame:
+    """What merging the purchase feed changes in a copy of the purchase table."""
+    return merge_and_publish_changes(
+        read_table(spark, data_dir, "purchase_raw"),
+        _copy_of_purchases(spark, data_dir),
+        changes_path or scratch_path(spark, "changes"),
+    )
+
+
 def remove_doubled_purchases(folder: TableFolder) -> DataFrame:
     """Keep one copy of each line, nulls being equal. Returns the lines and their ``copies``."""
     with folder.change() as draft:

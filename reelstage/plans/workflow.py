@@ -23,11 +23,11 @@ from reelstage import schemas
 from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
 from reelstage.plans.logs import screen_logs
-from reelstage.plans.reviews import label_reviews
-from reelstage.plans.screening import FILE_REPORT, REFUSED, Screened, report_files
+from reelstage.plans.reviews import screen_reviews
+from reelstage.plans.screening import FILE_REPORT, REFUSED, Screened
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect
-from reelstage.sources.scratch import scratch_scope, store
+from reelstage.sources.scratch import scratch_scope
 from reelstage.sources.versioned import Table, TableFolder, Version, no_rows
 
 log = logging.getLogger(__name__)
@@ -104,14 +104,11 @@ class Workflow:
         return self.folders[dataset].read(OUTPUTS[dataset])
 
     def stage_reviews(self) -> None:
-        """Label the reviews of new files. No review file is ever refused."""
+        """Label the reviews of new files. Only a file that is no sound CSV is refused."""
         version, pending = self._pending("reviews")
         if pending.names:
             reviews = pending.read_by_name(schemas.REVIEW_TEXT.names)
-            faultless = {"fault": F.lit(None).cast("string"), "dropped": F.lit(False)}
-            labels = store(label_reviews(reviews, keep=["source_file"]))
-            report = report_files(labels.withColumns(faultless))
-            self._publish("reviews", version, Screened(labels, report))
+            self._publish("reviews", version, screen_reviews(reviews))
 
     def stage_logs(self) -> None:
         """Parse the logs of new files, refusing each file with a broken document."""

@@ -11,7 +11,7 @@ from reelstage.analytics import (
 )
 from reelstage.analytics import sentiment as sentiment_reports
 from reelstage.models import recommendations, repeat_purchases, segments, sentiment, topics
-from reelstage.plans import log_fields, review_text, upload_repair, uploads
+from reelstage.plans import log_fields, refusals, review_text, upload_repair, uploads
 from reelstage.quality import feeds, keywords, logs, purchases
 
 REPORTS = {
@@ -24,6 +24,7 @@ REPORTS = {
         uploads.review_csv_scan,
         uploads.purchase_csv_scan,
         upload_repair.review_csv_repair,
+        refusals.refused_file_report,
         logs.log_element_census,
         logs.log_field_quality,
         logs.log_arrival_delay,

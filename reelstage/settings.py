@@ -25,15 +25,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * _MIB)))
 
 
-def large_file_bytes(spark: SparkSession, total_bytes: int) -> int:
-    """The size above which a CSV file with multi-line fields is no longer read by a single task.
-
-    Splitting such a file costs about ten times the work. By default that is paid only for a file
-    that would hold the job up for longer: one of over ten times a core's share of ``total_bytes``.
-    """
-    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    default = max(10 * total_bytes // cores, 256 * _MIB)
-    return int(spark.conf.get(LARGE_FILE_BYTES, str(default)))
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size above which a CSV file is read by many tasks instead of being held by one."""
+    return int(spark.conf.get(LARGE_FILE_BYTES, str(16 * _MIB)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelstage import settings
 from reelstage.sources.scratch import scratch_path, unique_name
 
 
@@ -43,7 +44,10 @@ def lasting_location(spark: SparkSession, name: str) -> str | None:
     """
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
         return None
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not settings.is_single_machine(spark):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
+    return f"{warehouse}/{name}"
 
 
 @contextmanager

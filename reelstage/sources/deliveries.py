@@ -3,41 +3,41 @@
 A path is one file, a glob pattern, a folder of files, or a folder of ``source_file=<name>`` folders
 for senders that cut a delivery into parts. A delivery is known by its name alone.
 
-Spark reads a file with multi-line fields in a single task. A file that is large enough to hold the
-job up is therefore read as plain lines, by many tasks, and its records are put together by
-:mod:`reelstage.operators.records`.
+Spark's CSV reader guesses at broken quoting and lets an open quote swallow the rows after it. So
+files are read as text and held to the one grammar of :mod:`reelstage.functions.csv`. A small file
+is cut into records where it lies, and the lines of a large one are joined into records by many
+tasks. Which way a file takes changes neither its rows nor its faults.
 """
 
-import csv as text_csv
-import io
-from collections import defaultdict
 from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas, settings
 from reelstage.functions import csv
 from reelstage.functions.values import null_if_empty
-from reelstage.operators.columns import column
+from reelstage.operators.columns import with_costly_column
+from reelstage.operators.joins import lookup
 from reelstage.operators.records import BLOCK_LINES, join_lines
 from reelstage.sources.files import STANDARD, Dialect
+from reelstage.sources.scratch import store
 from reelstage.sources.storage import File, Location
 
 _IN_PARTS = "source_file="
 # What Spark calls the folder of an empty name.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
-_TOO_MANY_FIELDS = "too many fields"
-_RESERVED = {"", "source_file", "_uneven", "_metadata"}
-_HEADER_BYTES = 4096
-_HEADER_READERS = 16
+_BROKEN_QUOTING = "broken quoting"
 
 
 class Deliveries:
-    """The deliveries at a path, except for those named in ``skip``."""
+    """The deliveries at a path, except for those named in ``skip``.
+
+    Both ways of reading add ``source_file`` and ``record_fault``, which tells of a record with too
+    many fields or broken quoting. A file that can't be read at all gives one row, of nulls and its
+    fault, and never affects another file. Empty lines are skipped and absent fields are null.
+    """
 
     def __init__(
         self,
@@ -51,36 +51,18 @@ class Deliveries:
         self.dialect = dialect
         listed = [file for file in Location(spark, path).files() if file.size]
         self._in_parts = any(file.folders for file in listed)
-        self._files: dict[str, list[File]] = defaultdict(list)
-        for file in listed:
-            self._files[self._delivery_of(file)].append(file)
-        self.names = sorted(self._files.keys() - set(skip))
+        skipped = set(skip)
+        sizes = [(name, f.size) for f in listed if (name := self._delivery_of(f)) not in skipped]
+        self.names = sorted({name for name, _ in sizes})
+        self._largest = max((size for _, size in sizes), default=0)
 
     def read_by_name(self, columns: Sequence[str]) -> DataFrame:
-        """Read text ``columns`` by their names in each delivery's own header."""
-        with ThreadPoolExecutor(_HEADER_READERS) as pool:
-            headers = pool.map(self._header, self.names)
-        groups = defaultdict(list)
-        for name, header in zip(self.names, headers):
-            if lacking := [wanted for wanted in columns if wanted not in header]:
-                raise ValueError(f"The header of {name} lacks {', '.join(lacking)}.")
-            groups[header].append(name)
-
-        parts = [
-            self._read(names, header, {name: header.index(name) for name in columns})
-            for header, names in groups.items() or [(tuple(columns), [])]
-        ]
-        return reduce(DataFrame.unionByName, parts).drop("record_fault")
+        """Read text ``columns`` by their names in each file's own header."""
+        return bind_columns(self._records(), columns, self.dialect, by_name=True)
 
     def read_by_position(self, columns: Sequence[str]) -> DataFrame:
-        """Read text ``columns`` by position, whatever the headers call them.
-
-        Absent fields are null. ``record_fault`` tells if a record has too many fields, or too few
-        because a broken quote has swallowed them.
-        """
-        header = self._header(self.names[0]) if self.names else ()
-        places = {name: place for place, name in enumerate(columns)}
-        return self._read(self.names, header if len(header) == len(columns) else columns, places)
+        """Read text ``columns`` by position, whatever the headers call them."""
+        return bind_columns(self._records(), columns, self.dialect, by_name=False)
 
     def _delivery_of(self, file: File) -> str:
         if not self._in_parts:
@@ -90,60 +72,24 @@ class Deliveries:
         name = unquote(file.folders[0].removeprefix(_IN_PARTS))
         return "" if name == _UNNAMED else name
 
-    def _header(self, name: str) -> tuple[str, ...]:
-        size, file = _HEADER_BYTES, self._files[name][0]
-        while b"\n" not in (head := file.head(size)) and len(head) == size:
-            size *= 16
-        lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
-        return tuple(next(filter(None, text_csv.reader(lines)), ()))
-
-    def _read(self, names: list[str], header: Sequence[str], places: dict[str, int]) -> DataFrame:
-        """Read the fields at ``places`` from the named deliveries, which are ``header`` wide.
-
-        Filters on a file's name or size are applied to the listing, before anything is read.
-        """
-        # Spark warns about each file whose header isn't the schema, but needs distinct names.
-        usable = len({name.lower() for name in header} - _RESERVED) == len(header)
-        fields = list(header) if usable else [f"field_{place}" for place in range(len(header))]
-        reader = self.spark.read.options(
-            header=True, columnNameOfCorruptRecord="_uneven", **self.dialect.options
-        )
-        rows = self._scan(reader.format("csv"), [*fields, "_uneven"], names)
-        fault = self._fault_of(F.rtrim("_uneven", F.lit("\r\n")), len(header))
-        values = (column(fields[place]).alias(name) for name, place in places.items())
-        wanted = [*values, "source_file", fault.alias("record_fault")]
-
-        sizes = [file.size for name in names for file in self._files[name]]
-        limit = settings.large_file_bytes(self.spark, sum(sizes))
-        if self.dialect != STANDARD or max(sizes, default=0) <= limit:
-            return rows.select(*wanted)
+    def _records(self) -> DataFrame:
+        """Filters on a file's name or size are applied to the listing, before anything is read."""
+        limit = settings.large_file_bytes(self.spark)
         is_large = F.col("_metadata.file_size") > limit
-        lines = self._scan(self.spark.read.format("text").option("lineSep", "\n"), ["value"], names)
-        large = _read_in_parallel(lines.where(is_large), len(header), places)
-        return rows.where(~is_large).select(*wanted).unionByName(large)
-
-    def _fault_of(self, uneven_record: Column, width: int) -> Column:
-        """What is wrong with a record for which Spark's lenient reader found another width."""
-        if self.dialect.escape == '"':
-            closed = ~csv.ends_inside_quotes(uneven_record, starts_inside=False)
-            fields = F.when(closed, csv.doubled_quote_fields(uneven_record))
-        else:
-            fields = csv.backslash_fields(uneven_record)
-        fault = F.when(fields.isNull(), "broken quoting").when(
-            F.size(fields) > width, _TOO_MANY_FIELDS
-        )
-        return F.when(uneven_record.isNotNull(), fault)
+        small = split_files(self._scan(wholetext=True).where(~is_large), self.dialect)
+        if self._largest <= limit:
+            return small
+        lines = self._scan(lineSep="\n").where(is_large)
+        return small.unionByName(_split_in_parallel(lines, self.dialect))
 
-    def _scan(self, reader: DataFrameReader, columns: list[str], names: list[str]) -> DataFrame:
+    def _scan(self, **options) -> DataFrame:
         if self._in_parts:
-            columns, name = [*columns, "source_file"], F.coalesce("source_file", F.lit(""))
+            columns, name = ["value", "source_file"], F.coalesce("source_file", F.lit(""))
         else:
-            name = file_name()
-        rows = (
-            reader.load(self.path, schema=schemas.as_text(columns)).withColumn("source_file", name)
-        )
+            columns, name = ["value"], file_name()
+        rows = self.spark.read.load(self.path, "text", schemas.as_text(columns), **options)
         # Spark lists the path again, and must not take in a file that has landed since.
-        return rows.where(F.col("source_file").isin(names))
+        return rows.withColumn("source_file", name).where(F.col("source_file").isin(self.names))
 
 
 def file_name() -> Column:
@@ -153,8 +99,60 @@ def file_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _read_in_parallel(lines: DataFrame, width: int, places: dict[str, int]) -> DataFrame:
-    """Turn a text scan of CSV files into their records. Broken quoting fails the read."""
+def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Turn whole files, held in ``value``, into a ``record`` per row with the file's ``header``.
+
+    Each file also has one row without a record. Its header is null if its quoting is broken.
+    """
+    kept = [name for name in files.columns if name != "value"]
+    texts = files.withColumn("value", F.ltrim("value", F.lit("﻿")))
+    value, pieces = F.col("value"), F.col("pieces")
+    if dialect.multiline:
+        cut = with_costly_column(texts, "pieces", csv.leading_records(value))
+        is_sound = F.octet_length(F.array_join(pieces, "")) == F.octet_length(value)
+    else:
+        cut, is_sound = texts.withColumn("pieces", F.split(value, "\n")), F.lit(True)
+    filled = F.filter(pieces, lambda piece: ~piece.isin("", "\r", "\n", "\r\n"))
+    records = F.when(is_sound, filled).otherwise(F.array(F.lit(None).cast("string")))
+    listed = with_costly_column(cut, "records", records)
+    header = _names(_without_line_end(F.get("records", 0)), dialect)
+    return (
+        with_costly_column(listed.select(*kept, "records"), "header", header)
+        .select(*kept, "header", F.posexplode("records").alias("place", "record"))
+        .withColumn("record", F.when(F.col("place") > 0, _without_line_end(F.col("record"))))
+        .drop("place")
+    )
+
+
+def bind_columns(
+    records: DataFrame, columns: Sequence[str], dialect: Dialect, *, by_name: bool
+) -> DataFrame:
+    """Take ``columns`` out of the records of :func:`split_files` and add ``record_fault``."""
+    header, record, fields = F.col("header"), F.col("record"), F.col("fields")
+    file_fault = F.when(header.isNull(), _BROKEN_QUOTING)
+    if by_name:
+        absent = (F.when(~F.array_contains(header, name), name) for name in columns)
+        lacking = F.concat_ws(", ", *absent)
+        file_fault = file_fault.when(lacking != "", F.concat(F.lit("header lacks "), lacking))
+        places = [F.array_position(header, name).cast("int") - 1 for name in columns]
+        width = F.size(header)
+    else:
+        places, width = range(len(columns)), len(columns)
+    fault = F.when(fields.isNull(), _BROKEN_QUOTING).when(F.size(fields) > width, "too many fields")
+
+    rows = records.where(record.isNull() == file_fault.isNotNull())
+    return with_costly_column(rows, "fields", _fields(record, dialect)).select(
+        *(
+            null_if_empty(_value(F.get(fields, place), dialect)).alias(name)
+            for name, place in zip(columns, places)
+        ),
+        *(name for name in records.columns if name not in ("header", "record")),
+        F.coalesce(file_fault, fault).alias("record_fault"),
+    )
+
+
+def _split_in_parallel(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """What :func:`split_files` gives, from a scan of the files' lines."""
     # A split is always read in the same order, so these numbers survive a task's retry.
     numbered = lines.select(
         F.struct("_metadata.file_path", F.col("source_file").alias("name")).alias("source_file"),
@@ -162,18 +160,47 @@ def _read_in_parallel(lines: DataFrame, width: int, places: dict[str, int]) -> D
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    block = F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES).alias("number"))
-    assembled = join_lines(numbered.withColumn("block", block), crlf=True)
-    for file in assembled.files.dropna().take(1):
-        raise ValueError(f"{file.source_file.file_path} can't be read: {file.fault}.")
-    records = assembled.records.where(F.col("record_no") > 0).select(
-        "source_file", csv.doubled_quote_fields(F.col("text")).alias("fields")
+    if dialect.multiline:
+        block = F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES).alias("number"))
+        assembled = join_lines(numbered.withColumn("block", block), crlf=True)
+        broken = assembled.files.dropna().select("source_file", F.lit(0).alias("record_no"))
+        records = assembled.records.unionByName(broken, allowMissingColumns=True)
+    else:
+        records = numbered.select(
+            "source_file",
+            F.struct("split", "line_no").alias("record_no"),
+            _without_line_end(F.col("line_text")).alias("text"),
+        ).where(F.col("text") != "")
+    stored = store(records)
+    headers = stored.groupBy("source_file").agg(
+        F.min("record_no").alias("first"),
+        _names(F.min_by("text", "record_no"), dialect).alias("header"),
     )
-    return records.select(
-        *(
-            null_if_empty(csv.doubled_quote_value(F.get("fields", place))).alias(name)
-            for name, place in places.items()
-        ),
+    return lookup(stored, store(headers), ["source_file"]).select(
         F.col("source_file.name").alias("source_file"),
-        F.when(F.size("fields") > width, _TOO_MANY_FIELDS).alias("record_fault"),
+        "header",
+        F.when(F.col("record_no") != F.col("first"), F.col("text")).alias("record"),
     )
+
+
+def _without_line_end(record: Column) -> Column:
+    line = F.rtrim(record, F.lit("\n"))
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _fields(record: Column, dialect: Dialect) -> Column:
+    """A record's fields, still in their quotes; null if its quoting is broken."""
+    if dialect.escape != '"':
+        return csv.backslash_fields(record)
+    fields = csv.doubled_quote_fields(record)
+    # Multi-line records were checked when they were cut out of their file.
+    is_closed = ~csv.ends_inside_quotes(record, starts_inside=False)
+    return fields if dialect.multiline else F.when(is_closed, fields)
+
+
+def _value(field: Column, dialect: Dialect) -> Column:
+    return csv.doubled_quote_value(field) if dialect.escape == '"' else csv.backslash_value(field)
+
+
+def _names(header: Column, dialect: Dialect) -> Column:
+    return F.transform(_fields(header, dialect), lambda field: _value(field, dialect))

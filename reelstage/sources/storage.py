@@ -2,8 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +34,13 @@ class Location:
 
     def files(self) -> list["File"]:
         """The visible files that this path or glob pattern matches, or that lie below a match."""
-        codecs = _java(self.spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
-            self.file_system.getConf()
-        )
 
         def walk(entry, folders: tuple[str, ...] | None) -> Iterator[File]:
             path = entry.getPath()
             name = path.getName()
             if entry.isFile():
                 if _is_visible(name):
-                    yield File(folders or (), name, entry.getLen(), self.file_system, path, codecs)
+                    yield File(folders or (), name, entry.getLen())
             elif folders is None or _is_visible(name):
                 for child in self.file_system.listStatus(path):
                     yield from walk(child, () if folders is None else (*folders, name))
@@ -54,6 +50,12 @@ class Location:
             raise FileNotFoundError(self.uri)
         return [file for match in matches for file in walk(match, None)]
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file to a path that is free, making the folders that lead there."""
+        self.file_system.mkdirs(target.path.getParent())
+        if target.exists() or not self.file_system.rename(self.path, target.path):
+            raise FileExistsError(target.uri)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:
@@ -69,8 +71,7 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if target.exists() or not self.file_system.rename(draft.path, target.path):
-            raise FileExistsError(target.uri)
+        draft.move_to(target)
 
 
 @dataclass(frozen=True)
@@ -80,19 +81,6 @@ class File:
     folders: tuple[str, ...]
     name: str
     size: int
-    _file_system: Any = field(repr=False)
-    _path: Any = field(repr=False)
-    _codecs: Any = field(repr=False)
-
-    def head(self, size: int) -> bytes:
-        """The first bytes of the content, uncompressed if the file's name calls for it."""
-        stream, codec = self._file_system.open(self._path), self._codecs.getCodec(self._path)
-        try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
 
 
 def _java(spark: SparkSession, name: str):

@@ -97,8 +97,13 @@ class Version:
         self.folder.versions.publish_text(f"{draft.number:010d}.json", text)
 
     def paths(self, name: str) -> list[str]:
-        """The sub-folders that hold a table, for programs that read the files themselves."""
-        return [f"{self.folder.path}/{part}" for part in self.parts.get(name, [])]
+        """The folders and files that hold a table, for programs that read the files themselves."""
+        retired, live = set(self.retired.get(name, [])), []
+        for part in self._folders(name):
+            names = Location(self.folder.spark, part).names() if retired else []
+            kept = [f"{part}/{file}" for file in names if file not in retired]
+            live += [part] if len(kept) == len(names) else kept
+        return live
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written."""
@@ -108,7 +113,7 @@ class Version:
         """The table's rows; none if it has never been written."""
         if not self.has(table):
             return no_rows(self.folder.spark, table.schema)
-        rows = self._scan(table, self.paths(table.name))
+        rows = self._scan(table, self._folders(table.name))
         retired = self.retired.get(table.name)
         return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
 
@@ -137,6 +142,9 @@ class Version:
                 retired -= names
         self.retired[table.name] = sorted(retired)
 
+    def _folders(self, name: str) -> list[str]:
+        return [f"{self.folder.path}/{part}" for part in self.parts.get(name, [])]
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         return self.folder.spark.read.load(paths, table.file_format, table.schema, **table.options)
 

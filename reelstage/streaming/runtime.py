@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reelstage import schemas
 from reelstage.functions.values import time_literal
-from reelstage.sources.deliveries import file_name
+from reelstage.sources.deliveries import bind_columns, file_name, split_files
 from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope
 from reelstage.sources.versioned import TableFolder, Version
@@ -32,18 +32,27 @@ def read_csv_arrivals(
     files_per_batch: int | None = None,
     *,
     dialect: Dialect = STANDARD,
-    check_header: bool = True,
+    by_name: bool = True,
+    faulty: bool = False,
 ) -> DataFrame:
     """Stream the CSV files that land in a folder as a feed with the text columns in ``header``.
 
-    A file with another header stops the stream, unless ``check_header`` is off. ``source_file`` is
-    a file's name and ``arrived_at`` its modification time in UTC.
+    Files are read as strictly as by the batch jobs. The feed has the sound records; with ``faulty``
+    it has the others instead, and a row for each unreadable file, with their ``record_fault``.
+    ``source_file`` is a file's name and ``arrived_at`` its modification time in UTC.
     """
-    reader = _reader(spark, schemas.as_text(header), files_per_batch)
-    rows = reader.options(header=True, enforceSchema=not check_header, **dialect.options).csv(path)
+    texts = _reader(spark, schemas.as_text(["value"]), files_per_batch).text(path, wholetext=True)
     modified = F.unix_micros("_metadata.file_modification_time")
     arrived_at = F.timestamp_add("MICROSECOND", modified, time_literal(date(1970, 1, 1)))
-    return rows.withColumns({"source_file": file_name(), "arrived_at": arrived_at})
+    files = texts.withColumns({"source_file": file_name(), "arrived_at": arrived_at})
+    rows = bind_columns(split_files(files, dialect), header, dialect, by_name=by_name)
+    is_sound = F.col("record_fault").isNull()
+    return rows.where(~is_sound) if faulty else rows.where(is_sound).drop("record_fault")
+
+
+def stream_faults(faults: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+    """Quarantine, as Parquet, what :func:`read_csv_arrivals` gives with ``faulty``."""
+    return start(faults.writeStream.option("path", output_path), output_path, interval)
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from reelstage import schemas, settings
-from reelstage.sources import files, scratch
-from reelstage.sources.catalog import trial_table
+from reelstage.sources import files, published, scratch
+from reelstage.sources.catalog import lasting_location, trial_table
 from reelstage.sources.database import DatabaseTable, database_url
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.versioned import Table, TableFolder
@@ -84,10 +84,10 @@ def test_deliveries_keep_their_names(spark, tmp_path, in_parts):
         place = f"source_file={escaped}/part.csv" if in_parts else name
         write_csv_file(tmp_path / place, [["x", "y"], [name, "1"]], "\r\n")
     assert Deliveries(spark, tmp_path).names == names
-    assert bag(Deliveries(spark, tmp_path).read_by_name(["x"])) == bag(zip(names, names))
+    assert bag(Deliveries(spark, tmp_path).read_by_name(["x"])) == bag((n, n, None) for n in names)
     assert bag(
         Deliveries(spark, tmp_path, skip=names[::2]).read_by_name(["y"])
-    ) == {("1", names[1]): 1}
+    ) == {("1", names[1], None): 1}
 
 
 def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
@@ -95,7 +95,7 @@ def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
         write_csv_file(tmp_path / name, [["x"], [name]])
     listed = Deliveries(spark, tmp_path / "*.csv")
     write_csv_file(tmp_path / "landed later.csv", [["y"], ["1"]])
-    assert bag(listed.read_by_name(["x"])) == {("a.csv", "a.csv"): 1}
+    assert bag(listed.read_by_name(["x"])) == {("a.csv", "a.csv", None): 1}
     assert Deliveries(spark, tmp_path).names == ["a.csv", "b.txt", "landed later.csv"]
     with pytest.raises(FileNotFoundError):
         Deliveries(spark, tmp_path / "absent")
@@ -112,7 +112,7 @@ def test_skipped_deliveries_are_not_opened(spark, tmp_path, place):
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(content)
     read = Deliveries(spark, tmp_path, skip=["old one.csv.gz"]).read_by_name(["x"])
-    assert bag(read) == {("1", "new one.csv.gz"): 1}
+    assert bag(read) == {("1", "new one.csv.gz", None): 1}
 
 
 def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
@@ -123,10 +123,10 @@ def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
     )
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"y,x\ny3,x3\n"))
     (tmp_path / "empty.csv").write_text("")
-    read = Deliveries(spark, tmp_path).read_by_name(["x", "y"]).drop("source_file")
+    read = Deliveries(spark, tmp_path).read_by_name(["x", "y"]).select("x", "y")
     assert bag(read) == bag([("x1", "y1"), ("x2", "y2"), ("x3", "y3"), ("x4", "y4")])
-    with pytest.raises(ValueError, match="a.csv lacks z"):
-        Deliveries(spark, tmp_path).read_by_name(["z"])
+    faults = Deliveries(spark, tmp_path).read_by_name(["z"]).select("record_fault")
+    assert bag(faults) == {("header lacks z",): 4}
 
 
 @pytest.fixture
@@ -156,14 +156,51 @@ def test_large_file_is_read_by_many_tasks(splitting, tmp_path, line_end):
     rows = [(str(number), rng.choice(values), rng.choice(values)) for number in range(80)]
     write_csv_file(tmp_path / "large.csv", [("n", "a", "b"), *rows], line_end)
     write_csv_file(tmp_path / "small.csv", [("n", "a", "b"), ("80", "x", "y")])
-    read = Deliveries(splitting, tmp_path).read_by_name(["n", "a", "b"])
+    read = Deliveries(splitting, tmp_path).read_by_name(["n", "a", "b"]).drop("record_fault")
     assert bag(read) == bag([*((*row, "large.csv") for row in rows), ("80", "x", "y", "small.csv")])
 
 
-def test_large_file_with_an_unclosed_quote_is_not_guessed_at(splitting, tmp_path):
-    (tmp_path / "large.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 50)
-    with pytest.raises(ValueError, match="unclosed quote"):
-        Deliveries(splitting, tmp_path).read_by_name(["a"])
+@pytest.mark.parametrize("dialect", [files.STANDARD, files.SINGLE_LINE, files.BACKSLASH])
+def test_rows_and_faults_do_not_depend_on_file_size(spark, splitting, tmp_path, dialect):
+    rng, filler = random.Random(3), "2,x\n" * 20
+    pieces = ['"', '""', ",", ',"', '",', "\n", "\r\n", "\\", "a", "a"]
+    texts = {f"f{n}": "a,b\n" + filler + "".join(rng.choices(pieces, k=6)) for n in range(40)}
+    texts |= {
+        "good": f"\ufeff\na,b\r\n{filler}",
+        "open": f'a,b\n1,"open\n{filler}',
+        "stray": f'a,b\n1,"big" mug\n{filler}',
+        "lacking": f"a,c\n{filler}",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    small, large = (
+        bag(Deliveries(session, tmp_path, dialect).read_by_name(["a", "b"]))
+        for session in (spark, splitting)
+    )
+    assert small == large
+    assert small["2", "x", "good", None] == 20
+    assert small[None, None, "lacking", "header lacks b"] == 1
+    assert all(small[None, None, name, "broken quoting"] == 1 for name in ("open", "stray"))
+
+
+def test_published_export_replaces_only_what_exports_wrote(spark, tmp_path):
+    of_earlier_run = tmp_path / f"export-{'0' * 12}-{'0' * 8}-00000.csv"
+    of_earlier_run.write_text("n\n99\n")
+    (tmp_path / "_notes").write_text("not ours")
+    for _ in range(2):
+        published.publish_csv(numbers(spark, 3), str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        published.publish_csv(numbers(spark, 3).select(F.raise_error("stop").cast("int")), str(tmp_path))
+    read = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    assert bag(read) == bag([("0",), ("1",), ("2",)])
+    assert {path.name for path in tmp_path.glob("_*")} == {"_notes", published.SUPERSEDED}
+    assert (tmp_path / published.SUPERSEDED / of_earlier_run.name).exists()
+
+
+def test_cluster_refuses_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(settings, "is_single_machine", lambda _: False)
+    with pytest.raises(RuntimeError, match="warehouse"):
+        lasting_location(spark, "purchases")
 
 
 @pytest.fixture(params=["catalog", "database"])
@@ -210,6 +247,7 @@ def test_database_append_survives_a_task_that_ran_twice(spark, monkeypatch, mish
         else:
             table.append(rows)
         assert bag(table.read()) == bag([] if mishap == "lost" else LINES[1:])
+        assert len(spark.read.jdbc(url, "purchases").columns) == 8
 
 
 def test_existing_database_table_is_used_as_it_is(spark):
@@ -266,7 +304,7 @@ def test_retired_files_are_hidden_and_compaction_keeps_the_rest(spark, tmp_path)
             halved.where("n = 2").select("_metadata.file_name")
         )
         draft.retire(NUMBERS, [row.file_name for row in gone.collect()])
-    assert len(folder.current().paths("numbers")) == 1
+    assert bag(spark.read.parquet(*folder.current().paths("numbers"))) == {(3,): 1}
     assert bag(folder.read(NUMBERS)) == {(3,): 1}
     folder.compact(NUMBERS)
     assert bag(folder.read(NUMBERS)) == {(3,): 1} and folder.current().retired == {}

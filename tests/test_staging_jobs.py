@@ -6,6 +6,7 @@ from reelstage import cli, schemas
 from reelstage.plans import purchase_steps, purchases
 from reelstage.plans.logs import LOG_QUARANTINE, stage_logs, stage_logs_tolerantly
 from reelstage.plans.reviews import stage_reviews
+from reelstage.plans.screening import FILE_REPORTS
 from reelstage.sources.catalog import trial_table
 from reelstage.sources.files import read_avro, read_csv
 from reelstage.sources.versioned import TableFolder
@@ -36,6 +37,20 @@ def test_review_job(spark, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_every_refused_file_is_kept_in_the_report_once(spark, tmp_path):
+    source = deliver(tmp_path / "in", {"good.csv": REVIEW_FILE, "lacking.csv": [["cid"], ["1"]]})
+    for number in range(130):
+        (tmp_path / f"in/{number}.csv").write_text('cid,id_review,review_str\n1,2,"open\n3,4,good\n')
+    for output in ("first", "second"):
+        stage_reviews(spark, source, str(tmp_path / output), report_path=str(tmp_path / "report"))
+    assert bag(read_avro(spark, str(tmp_path / "first"))) == bag(LABELS)
+    assert bag(TableFolder(spark, tmp_path / "report").read(FILE_REPORTS).select("status", "fault")) == {
+        ("done", None): 1,
+        ("refused", "header lacks id_review, review_str"): 1,
+        ("refused", "broken quoting"): 130,
+    }
+
+
 def test_log_job_refuses_and_reports_broken_files(spark, tmp_path, caplog):
     source, output = deliver(tmp_path / "in", LOG_FILES), str(tmp_path / "out")
     report = stage_logs(spark, source, output)
@@ -75,15 +90,17 @@ def test_purchase_job_loads_files_whole_and_replaces_its_export(spark, tmp_path)
 
         purchases.stage_purchases(spark, f"{source}/good.csv", table, export)
         assert bag(purchases.read_export(spark, export)) == {EXPORTED: 4}
-        (current,) = TableFolder(spark, export).current().paths("export")
-        assert bag(read_csv(spark, current).select(*schemas.PURCHASE_EXPORT.names)) == {
+        assert bag(read_csv(spark, export).select(*schemas.PURCHASE_EXPORT.names)) == {
             ("17850", "-2", "2.556"): 4
         }
 
 
 @pytest.mark.parametrize("later_detail", ["plain", '"quoted, too"'])
-def test_unclosed_quote_refuses_its_file_instead_of_swallowing_rows(spark, tmp_path, later_detail):
-    lines = [f"1,A,{detail},1,,1,7,X" for detail in ("fine", '"never closed', later_detail, "last")]
+@pytest.mark.parametrize("broken", ['1,A,"never closed,1,,1,7,X', '1,A,no customer,1,,1,,"open'])
+def test_unclosed_quote_refuses_its_file_instead_of_swallowing_rows(
+    spark, tmp_path, broken, later_detail
+):
+    lines = ["1,A,fine,1,,1,7,X", broken, f"1,A,{later_detail},1,,1,7,X", "1,A,last,1,,1,7,X"]
     (tmp_path / "in.csv").write_text("\n".join([",".join(HEADER), *lines]) + "\n")
     with trial_table(spark, schemas.PURCHASE_TABLE) as table:
         report = purchases.load_purchase_files(spark, str(tmp_path / "in.csv"), table)
@@ -136,8 +153,10 @@ def test_command_line(spark, archive, tmp_path, capsys):
 
     run("stream", "purchases", input_path=source, output_path=tmp_path / "stream")
     assert bag(TableFolder(spark, tmp_path / "stream").read(purchases.PURCHASES)) == {LOADED: 1}
-    with pytest.raises(Exception, match="STREAM_FAILED"):
-        run("stream", "logs", input_path=logs, output_path=tmp_path / "mixed headers")
+    quarantined = spark.read.parquet(str(tmp_path / "stream_report"))
+    assert bag(quarantined.select("source_file", "record_fault")) == {("long.csv", "too many fields"): 1}
 
+    run("report", "review_csv_scan", data_dir=archive, output_path=tmp_path / "scan")
+    assert list(tmp_path.glob("scan_findings/malformed_lines/*/*.parquet"))
     run("report", "keyword_rule_accuracy", data_dir=archive, output_path=tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstage import schemas
 from reelstage.analytics import dimensions, warehouse
-from reelstage.plans import logs_sql, purchases_sql, reviews_sql, upserts
+from reelstage.plans import logs_sql, purchase_steps, purchases_sql, reviews_sql, upserts
 from reelstage.plans.log_partitions import DatedLogs
 from reelstage.plans.purchase_ledger import LEDGER, load_new_files
 from reelstage.plans.purchase_quarantine import PURCHASE_QUARANTINE, load_with_quarantine
@@ -97,6 +97,16 @@ def test_merge_rewrites_only_touched_files_and_can_be_repeated(spark, folder, mo
     }
 
 
+def test_change_feed_matches_sql(spark, awkward):
+    changes = upserts.purchase_change_feed(spark, awkward)
+    assert_matches_sql(changes, purchases_sql.MERGE_CHANGES_SQL, awkward)
+
+
+def test_second_export_is_read_without_the_first(spark, awkward):
+    exports = purchase_steps.purchase_export_publish(spark, awkward)
+    assert_matches_sql(exports, purchases_sql.TWO_EXPORTS_SQL, awkward)
+
+
 def test_repair_keeps_one_copy_and_is_then_done(spark, folder, monkeypatch):
     folder.replace(
         PURCHASES, frame(spark, [line(None, 1)] * 3 + [line(None, 2)], schemas.PURCHASES)
@@ -143,6 +153,7 @@ def test_refresh_only_adds_files_and_survives_a_stop(spark, awkward, tmp_path, m
     table.refresh(logs.where("arrived_at >= '2021-09-01'"))
     table.refresh(logs)
     assert_matches_sql(table.read().drop(*schemas.DELIVERY.names), logs_sql.TYPED_LOGS_SQL, awkward)
+    assert not TableFolder(spark, tmp_path / "_ledger").current().marks["unfinished"]
     complete = snapshot(tmp_path)
     assert first.items() <= complete.items()
     table.refresh(logs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstage import schemas
 from reelstage.operators.records import join_lines
-from reelstage.plans import upload_repair, uploads
+from reelstage.plans import refusals, upload_repair, uploads
 from reelstage.sources.datasets import read_table
 from reelstage.sources.versioned import TableFolder
 from tests.support import bag, frame
@@ -126,3 +126,23 @@ def test_repair_accounts_for_every_line_of_the_archive(spark, archive):
     assert len(covered) == len(set(covered))
     assert set(covered) >= set(bag(lines.where("line_no > 1").select("source_file", "line_no")))
     assert {"intact", "line_breaks"} <= {row.repair for row in repaired}
+
+
+def test_record_of_very_many_lines_comes_back_whole(spark):
+    essay = ["word"] * 10_001
+    lines = ["cid,review_str,id_review", '1,"An essay', *essay, 'ends here",10', "2,next,11"]
+    repaired = upload_repair.repair_review_lines(file_lines(spark, {"f": lines}))
+    assert bag(repaired.select("id_review", "review_str")) == bag(
+        [("10", "\n".join(["An essay", *essay, "ends here"])), ("11", "next")]
+    )
+
+
+def test_refusals_name_the_first_reason(spark, awkward):
+    report = refusals.refused_file_report(spark, awkward).collect()
+    found = {(row.source_table, row.source_file): (row.reason, row.bad_rows) for row in report}
+    assert len(found) == len(report)
+    assert found["review_csv_lines", "shuffled.csv"] == ("header", None)
+    assert found["purchase_csv_lines", "wrong_header.csv"] == ("header", None)
+    for name in ("too_long.csv", "unclosed.csv", "stray.csv"):
+        assert found["purchase_csv_lines", name] == ("syntax", None)
+    assert {"document", "value"} <= {row.reason for row in report}
