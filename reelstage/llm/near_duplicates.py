@@ -4,17 +4,19 @@ Bands of minima propose candidates. The lowest bits of all minima, packed into a
 estimate each candidate's similarity from a bit count. Those that may reach the threshold are
 confirmed on their full shingle sets, and the groups are the connected components of the links.
 
-The members of a large bucket are never all paired. Equal sets are collapsed first. Then each set
-is tried against the one bucket leader it resembles most, which joins a group of near copies with
-one link per member. What remains of a bucket is compared only across groups, in tiles, so nothing
-is capped and no link that could join two groups is skipped.
+Pairs never leave a task. Equal sets are collapsed first. Then each set is tried against the one
+bucket leader it resembles most, which joins a group of near copies with one link per member. What
+remains of a bucket is compared only across groups, in tiles of bounded size. Either step asks for
+*cells*: two blocks of candidates that are worth comparing. A cell gets the texts it needs and
+returns a spanning forest. Nothing is capped, and no link that could join two groups is skipped.
 """
 
 import math
 import operator
-import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -22,31 +24,30 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelstage.llm.batches import (
+    blocks,
     list_array,
     offsets,
     per_text,
+    ranges,
     scramble,
     sorted_distinct,
     split_words,
 )
-from reelstage.llm.corpus import (
-    IDENTITY,
-    identity,
-    numbered,
-    or_empty,
-    read_corpus_table,
-    salted_join,
-)
+from reelstage.llm.corpus import IDENTITY, identity, numbered, or_empty, read_corpus_table
 from reelstage.operators.graphs import connected_components
-from reelstage.operators.joins import grid_join, lookup
+from reelstage.operators.joins import lookup
 from reelstage.sources.scratch import measure, store
 
 # The chances that a pair exactly at the threshold shares no band, and that its estimate is refused.
 _BAND_MISS, _ESTIMATE_MISS = 1e-4, 1e-6
 _SHINGLES_AT_ONCE = 512
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_SKETCH = ["node", "block", "n_shingles", "bits"]
+_CELL = ["low", "high"]
+_NODES = pa.list_(pa.struct({"node": pa.int64(), "root": pa.int64()}))
+_WANTED = pa.schema({"low": pa.int64(), "high": pa.int64(), "nodes": _NODES})
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Similarity:
 
         return max((r for r in range(1, self.minima + 1) if miss(r) <= _BAND_MISS), default=1)
 
-    @property
+    @cached_property
     def least_estimate(self) -> float:
         """The estimate below which a pair at the threshold all but never falls."""
         differs = (1 - self.percent / 100) * (1 - 2**-self.bits)
@@ -89,28 +90,37 @@ class Similarity:
 
     def estimate(self, one: Column, other: Column) -> Column:
         """The similarity of two packed signatures, less the agreement expected by chance."""
-        plane = self.minima // 64
-
-        def differing(word: int) -> Column:
-            places = range(word, self.bits * plane, plane)
-            return F.bit_count(reduce(Column.bitwiseOR, (one[k].bitwiseXOR(other[k]) for k in places)))
-
-        return self._corrected(reduce(operator.add, map(differing, range(plane))))
+        differing = (
+            F.bit_count(reduce(Column.bitwiseOR, (one[k].bitwiseXOR(other[k]) for k in planes)))
+            for planes in self._word_planes()
+        )
+        return self._corrected(reduce(operator.add, differing))
+
+    def promising(self, bits: np.ndarray, sizes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """For all pairs of some packed signatures, whether they may link two different groups."""
+        differing = np.zeros((len(bits), len(bits)), np.int32)
+        for planes in self._word_planes():
+            unequal = reduce(np.bitwise_or, (bits[:, k, None] ^ bits[:, k] for k in planes))
+            differing += np.bitwise_count(unequal.view(np.uint64))
+        large_enough = 100 * sizes[:, None] >= self.percent * sizes
+        is_close = self._corrected(differing) >= self.least_estimate
+        return is_close & large_enough & large_enough.T & (roots[:, None] != roots)
+
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles, as sorted 64-bit hashes."""
+        words = split_words(texts)
+        distinct = words.distinct.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.codes]
+        bounds = offsets(words.counts)
+        return [self._shingle_hashes(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def sign(self, texts: pa.Array) -> pa.Array:
         """Per text the size and ``digest`` of its set, its band ``keys`` and its packed ``bits``."""
-        words = split_words(texts)
-        hashes = np.fromiter(
-            map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64
-        )[words.codes]
+        sets = self.shingle_sets(texts)
         seeds = scramble(np.arange(1, self.minima + 1, dtype=np.uint64)) | np.uint64(1)
         multipliers = seeds.astype(np.uint32)
         minima = np.full((len(texts), self.minima), 2**32 - 1, np.uint32)
-        sizes, digests, bounds = [], [], offsets(words.counts)
-        for least, start, end in zip(minima, bounds, bounds[1:]):
-            shingles = self._shingle_hashes(hashes[start:end])
-            sizes.append(len(shingles))
-            digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+        for least, shingles in zip(minima, sets):
             short = (shingles >> np.uint64(32)).astype(np.uint32)
             for first in range(0, len(short), _SHINGLES_AT_ONCE):
                 permuted = short[first : first + _SHINGLES_AT_ONCE, None] * multipliers
@@ -123,27 +133,22 @@ class Similarity:
         planes = [(mixed >> np.uint64(bit)).astype(np.uint8) & 1 for bit in range(self.bits)]
         packed = np.packbits(np.hstack(planes), axis=1).view(np.int64)
         columns = {
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "digest": pa.array(digests, pa.binary()),
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "digest": pa.array((xxhash.xxh3_128_digest(s.tobytes()) for s in sets), pa.binary()),
             "keys": list_array([bands] * len(texts), keys.view(np.int64).ravel()),
             "bits": list_array([packed.shape[1]] * len(texts), packed.ravel()),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def confirm(self, one: bytes, other: bytes) -> bool:
-        """Whether two UTF-8 texts are alike, going by their shingles themselves."""
-        first, second = self._shingles(one), self._shingles(other)
-        shared = len(first & second)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
+    def _word_planes(self) -> list[range]:
+        """For each 64 minima, the integers of a signature that hold their first, second... bit."""
+        plane = self.minima // 64
+        return [range(word, self.bits * plane, plane) for word in range(plane)]
 
     def _corrected(self, differing):
         chance = 2**-self.bits
         return (1 - differing / self.minima - chance) / (1 - chance)
 
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = _WORD.findall(text.lower())
-        return set(zip(*(words[k:] for k in range(min(self.words, len(words))))))
-
     def _shingle_hashes(self, words: np.ndarray) -> np.ndarray:
         width = min(self.words, len(words))
         count = len(words) - width + 1
@@ -153,13 +158,16 @@ class Similarity:
         return sorted_distinct(hashes)
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 400
+) -> DataFrame:
     """Give each row of ``docs`` the ``component_id`` of its group: the smallest id linked to it.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` (true for one row per group) and
     ``text_hash``. Words lie between ASCII white space, with A-Z lower-cased. A text of fewer words
     than a shingle is one shingle. A pair exactly at the threshold is missed once in 10,000 times
-    at most, and more similar ones far less often; no link is ever false.
+    at most, and more similar ones far less often. A task compares about twice ``block_size`` texts
+    at a time.
 
     A null, empty or blank text has no shingles and is linked with nothing. A null id comes after
     all others. Of repeated rows one is kept, and rows that share an id are judged each by its own
@@ -172,14 +180,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     # A node is the first row of all that have the same set.
     equal_sets = _repeated(signed.where("n_shingles > 0"), "digest", F.min("row").alias("node"))
     rows = lookup(signed, equal_sets, ["digest"]).withColumn("node", F.coalesce("node", "row"))
-    nodes = rows.where((F.col("node") == F.col("row")) & (F.col("n_shingles") > 0))
-    banded = nodes.select("node", *IDENTITY, "n_shingles", "bits", F.explode("keys").alias("key"))
+    firsts = rows.where((F.col("node") == F.col("row")) & (F.col("n_shingles") > 0))
+    banded = firsts.select("node", F.explode("keys").alias("key"))
     buckets = _repeated(banded, "key", F.min("node").alias("leader"))
     members = store(lookup(banded, buckets, ["key"], "inner"))
-    texts = _candidate_texts(docs, members)
+    candidates = _candidates(docs, signed, members, block_size)
+    sketches = candidates.select(*_SKETCH)
 
-    roots = connected_components(_confirmed(_pairs_with_leaders(members, similarity), texts, similarity))
-    across = measure(_confirmed(_pairs_across_groups(members, roots, similarity), texts, similarity))
+    first_cells = _cells_with_leaders(members, sketches, similarity)
+    roots = connected_components(_confirmed_links(first_cells, candidates, similarity))
+    open_cells = _cells_across_groups(members, _with_roots(sketches, roots), similarity, block_size)
+    across = measure(_confirmed_links(open_cells, candidates, similarity))
     if across.rows:
         roots = connected_components(across.frame.union(roots))
 
@@ -210,60 +221,135 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _candidate_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = members.select("node", *IDENTITY).distinct()
-    found = lookup(docs.select(*identity(), "text"), wanted, IDENTITY, "inner", nulls_match=True)
-    return store(found.select("node", F.col("text").cast("binary")).dropDuplicates(["node"]))
+def _part(count: Column, block_size: int) -> Column:
+    """Which of the blocks of about ``block_size`` that ``count`` nodes make a node falls into."""
+    return F.pmod(F.xxhash64("node"), F.ceil(count / block_size))
 
 
-def _other(members: DataFrame, *keys: str) -> DataFrame:
-    renamed = (F.col(name).alias(f"other_{name}") for name in ("node", "n_shingles", "bits"))
-    return members.select(*keys, *renamed)
+def _candidates(docs: DataFrame, signed: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Every node that shares a bucket, with its sketch, its ``text`` and a ``block`` of bounded size.
 
-
-def _may_be_alike(similarity: Similarity) -> Column:
-    sizes = ("n_shingles", "other_n_shingles")
-    estimate = similarity.estimate(F.col("bits"), F.col("other_bits"))
-    sizes_allow = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
-    return sizes_allow & (estimate >= similarity.least_estimate)
-
-
-def _pairs_with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node, the leader among its buckets with the highest estimate, if that is enough."""
-    leads = F.col("node") == F.col("leader")
-    leaders = _other(members.where(leads), "leader").dropDuplicates(["leader"])
-    met = lookup(members.where(~leads), leaders, ["leader"], "inner").where(_may_be_alike(similarity))
-    estimate = similarity.estimate(F.col("bits"), F.col("other_bits"))
-    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", estimate).alias("b"))
+    Nodes with the same least leader are likely to be compared, so they share as few blocks as can be.
+    """
+    homes = measure(members.groupBy("node").agg(F.min("leader").alias("home")))
+    crowded = homes.frame.groupBy("home").count().where(F.col("count") > block_size // 8)
+    shared = F.pmod(F.xxhash64("home"), F.lit(homes.rows // block_size + 1))
+    own = F.xxhash64("home", _part(F.col("count"), block_size))
+    nodes = (
+        lookup(homes.frame, crowded, ["home"])
+        .withColumn("block", F.when(F.col("count").isNull(), shared).otherwise(own))
+        .join(signed.withColumnRenamed("row", "node"), "node")
+        .select(*IDENTITY, *_SKETCH)
+    )
+    found = lookup(docs.select(*identity(), "text"), nodes, IDENTITY, "inner", nulls_match=True)
+    return store(found.select(*_SKETCH, "text").dropDuplicates(["node"]))
+
+
+def _cells_with_leaders(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cells in which each node meets the leader it resembles most, if the estimate allows."""
+    led = members.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
+    leaders = sketches.select(F.col("node").alias("leader"), F.struct("block", "bits").alias("its"))
+    estimate = similarity.estimate(F.col("bits"), F.col("its.bits"))
+    pairs = (
+        lookup(led.join(sketches, "node"), leaders, ["leader"], "inner")
+        .where(estimate >= similarity.least_estimate)
+        .groupBy("node", "block")
+        .agg(F.max_by(F.struct("leader", "its.block"), estimate).alias("best"))
+    )
+    cells = pairs.select(
+        F.least("block", "best.block").alias("low"),
+        F.greatest("block", "best.block").alias("high"),
+        F.explode(F.array("node", "best.leader")).alias("node"),
+    )
+    return cells.distinct().withColumn("root", F.col("node"))
 
 
-def _pairs_across_groups(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """All promising pairs of a bucket whose nodes aren't connected yet.
+def _cells_across_groups(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """The cells of all promising pairs of a bucket whose nodes aren't connected yet.
 
-    The largest group of a bucket is only ever on one side, so its members never meet each other.
+    A large bucket is cut into parts, and each two parts form a tile. The parts of its largest group
+    come last and never meet each other.
     """
-    placed = _with_roots(members.select("key", "node", "n_shingles", "bits"), roots)
-    groups = placed.groupBy("key", "root").agg(F.count("*").alias("size"))
-    mixed = _repeated(groups, "key", F.max_by("root", "size").alias("largest"))
-    open_members = store(lookup(placed, mixed, ["key"], "inner"))
-    root, largest, other_root = F.col("root"), F.col("largest"), F.col("other_root")
-    others = _other(open_members.withColumn("other_root", root), "key", "other_root")
-    apart = (other_root == largest) | (root < other_root)
-    met = grid_join(open_members.where(root != largest), others, "key", apart & _may_be_alike(similarity))
-    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-
-
-def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts really are alike."""
-
-    @F.arrow_udf("boolean")
-    def alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = (similarity.confirm(a.as_py(), b.as_py()) for a, b in zip(ones, others))
-        return pa.array(verdicts, pa.bool_())
-
-    pairs = measure(candidates)
-    if not pairs.rows:
-        return pairs.frame
-    firsts = salted_join(pairs.frame, texts.toDF("a", "a_text"), ["a"], F.col("b"))
-    both = salted_join(firsts, texts.toDF("b", "b_text"), ["b"], F.col("a"))
-    return both.where(alike("a_text", "b_text")).select("a", "b")
+    placed = store(lookup(members.drop("leader"), sketches, ["node"], "inner"))
+    groups = placed.groupBy("key", "root").count()
+    mixed = groups.groupBy("key").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.max("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+    )
+    inside, outside, part, other = map(F.col, ("inside", "outside", "part", "other"))
+    is_cut = inside + outside > block_size
+    is_outside = F.col("root") != F.col("largest")
+    outer_parts, inner_parts = F.ceil(outside / block_size), F.ceil(inside / block_size)
+    own = F.when(is_outside, _part(outside, block_size)).otherwise(outer_parts + _part(inside, block_size))
+    met = outer_parts + F.when(is_cut & is_outside, inner_parts).otherwise(0)
+    tiles = (
+        lookup(placed, mixed.where(outside > 0), ["key"], "inner")
+        .withColumn("part", F.when(is_cut, own).otherwise(0))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .groupBy("key", F.least(part, other), F.greatest(part, other))
+        .agg(F.collect_list(F.struct(*_SKETCH, "root")).alias("tile"))
+    )
+
+    def wanted_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch["tile"].flatten()
+            rows, cells = _Sketches(pa.Table.from_struct_array(listed)), defaultdict(set)
+            bounds = offsets(batch["tile"].value_lengths().to_numpy())
+            for start, end in zip(bounds, bounds[1:]):
+                promising, homes = rows.promising(similarity, slice(start, end)), rows.blocks[start:end]
+                for block in set(homes[promising.any(axis=0)].tolist()):
+                    for row in start + np.flatnonzero(promising[homes == block].any(axis=0)):
+                        cell = tuple(sorted((block, int(rows.blocks[row]))))
+                        cells[cell].add((int(rows.nodes[row]), int(rows.roots[row])))
+            found = [{"low": a, "high": b, "nodes": list(nodes)} for (a, b), nodes in cells.items()]
+            yield pa.RecordBatch.from_pylist(found, _WANTED)
+
+    wanted = tiles.select("tile").mapInArrow(wanted_nodes, from_arrow_schema(_WANTED))
+    merged = F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes")
+    return wanted.groupBy(*_CELL).agg(merged).select(*_CELL, F.inline("nodes"))
+
+
+def _confirmed_links(cells: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` that connect the roots in each cell as all its true links would."""
+
+    def spanning_links(cell: pa.Table) -> pa.Table:
+        rows, texts = _Sketches(cell), cell["text"].combine_chunks()
+        promising = np.triu(rows.promising(similarity, slice(None)))
+        if cell["low"][0] != cell["high"][0]:
+            promising &= rows.blocks[:, None] != rows.blocks
+        sets = [s for part in blocks(texts) for s in similarity.shingle_sets(texts[part])]
+        known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, is_own = offsets(rows.sizes), np.zeros(len(known), bool)
+        roots, links = rows.roots.copy(), []
+        for row in np.flatnonzero(promising.any(axis=1)):
+            others = np.flatnonzero(promising[row] & (roots != roots[row]))
+            if not len(others):
+                continue
+            own, sizes = shingles[starts[row] : starts[row + 1]], rows.sizes[others]
+            is_own[own] = True
+            held = is_own[shingles[ranges(starts[others], sizes)]]
+            shared = np.add.reduceat(held, offsets(sizes)[:-1], dtype=np.int64)
+            is_own[own] = False
+            alike = others[100 * shared >= similarity.percent * (len(own) + sizes - shared)]
+            joined = np.unique(roots[[row, *alike]])
+            links += [(root, joined[0]) for root in joined[1:]]
+            roots[np.isin(roots, joined)] = joined[0]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
+
+    supplied = cells.join(candidates.hint("merge"), "node")
+    return supplied.groupBy(*_CELL).applyInArrow(spanning_links, "a long, b long")
+
+
+class _Sketches:
+    """The sketches and roots of some nodes, as arrays."""
+
+    def __init__(self, rows: pa.Table):
+        names = ("node", "block", "n_shingles", "root")
+        self.nodes, self.blocks, self.sizes, self.roots = (rows[name].to_numpy() for name in names)
+        self._bits = rows["bits"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    def promising(self, similarity: Similarity, part: slice) -> np.ndarray:
+        return similarity.promising(self._bits[part], self.sizes[part], self.roots[part])
