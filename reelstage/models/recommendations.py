@@ -1,20 +1,21 @@
 """Product recommendations by taste.
 
-Each of the best-selling products defines a taste: the products that are bought in the same baskets.
-A customer gets the taste that their purchases lean to most, and then that taste's best products
+Each of the best-selling products seeds a taste: the products that are bought in the same baskets.
+Every product then joins the taste it stands out in, and the tastes are learned again from all their
+members. A customer gets the taste that their purchases lean to most, and then its best products
 which they don't have yet. Customers are never scored against the whole catalogue: someone who has
 bought ``n`` products finds their ten best among a taste's first ``n + 10``.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstage import settings
 from reelstage.analytics.inputs import basket_items, dated_sales
 from reelstage.functions.nulls import not_null
 from reelstage.models.outcome import TEST_START, Outcome
-from reelstage.operators.baskets import bit_of
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import running
 from reelstage.sources.datasets import read_table
@@ -65,33 +66,45 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     """Per product, an array ``shares`` of its share in each taste, popularity being the first."""
     counted = owned.groupBy("product").agg(F.count("*").alias("buyers"))
     buyers = measure(counted, total=F.sum("buyers"))
-    best_sellers = buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)
-    together = _baskets_with_each(items, [row.product for row in best_sellers])
-    popularity = F.col("buyers") / (buyers.metrics["total"] or 1)
-    shares = [
-        F.col(name) * ((1 - _POPULARITY_WEIGHT) / total) + popularity * _POPULARITY_WEIGHT
-        for name, total in together.metrics.items()
-        if total
-    ]
-    joined = buyers.frame.join(together.frame, "product", "left").fillna(0)
-    return store(joined.select("product", F.array(popularity, *shares).alias("shares")))
-
-
-def _baskets_with_each(items: DataFrame, anchors: list[str]) -> Measured:
-    """Per product, one column per anchor with the baskets they share; the metrics are their sums.
-
-    A basket is reduced to one bit per anchor, so no pairs are formed, however large it is.
+    best_sellers = [r.product for r in buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)]
+    items, popularity = store(items), F.col("buyers") / (buyers.metrics["total"] or 1)
+
+    def learned_from(members: DataFrame) -> DataFrame:
+        together = _baskets_with_each(lookup(items, members, ["product"]))
+        shares = [
+            F.col(name) * ((1 - _POPULARITY_WEIGHT) / total) + popularity * _POPULARITY_WEIGHT
+            for name, total in together.metrics.items()
+            if total
+        ]
+        joined = buyers.frame.join(together.frame, "product", "left").fillna(0)
+        return store(joined.select("product", F.array(popularity, *shares).alias("shares")))
+
+    seed = F.array_position(F.lit(best_sellers).cast("array<string>"), F.col("product"))
+    seeded = learned_from(buyers.frame.select("product", seed.alias("taste")))
+    return learned_from(seeded.select("product", _place_of_max(F.col("shares")).alias("taste")))
+
+
+def _place_of_max(values: Column) -> Column:
+    return F.array_position(values, F.array_max(values)).cast("int") - 1
+
+
+def _baskets_with_each(items: DataFrame) -> Measured:
+    """Per product and taste, how much of its baskets' other products is of that ``taste``.
+
+    A basket is reduced to one count per taste, so no pairs are formed, however large it is. The
+    metrics are the sums over all products, in whole millionths, which add up alike in any order.
     """
-    items, own_bit = store(items), bit_of(F.col("product"), anchors)
-    baskets = items.where(own_bit > 0).groupBy("basket").agg(F.bit_or(own_bit).alias("bits"))
-    sums = {f"with_{n}": F.sum(F.getbit("bits", F.lit(n))) for n in range(_TASTES)}
-    together = (
-        lookup(items, baskets, ["basket"], "inner")
-        .withColumn("bits", F.col("bits") - own_bit)
-        .groupBy("product")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-    )
-    return measure(together, **{name: F.sum(name) for name in sums})
+    names = {f"with_{n}": n for n in range(1, _TASTES + 1)}
+    members = (F.count_if(F.col("taste") == n).alias(name) for name, n in names.items())
+    baskets = items.groupBy("basket").agg((F.count("*") - 1).alias("others"), *members)
+
+    def part(name: str) -> Column:
+        alike = F.col(name) - F.col("taste").eqNullSafe(names[name]).cast("int")
+        return F.sum((alike * 1e6 / F.col("others")).cast("long")).alias(name)
+
+    filled = lookup(items, baskets.where(F.col("others") > 0), ["basket"], "inner")
+    together = filled.groupBy("product").agg(*map(part, names))
+    return measure(together, **{name: F.sum(name) for name in names})
 
 
 def _choose_tastes(owned: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -103,7 +116,7 @@ def _choose_tastes(owned: DataFrame, profiles: DataFrame) -> DataFrame:
     totals = lookup(owned, lifts, ["product"]).groupBy("customer_id").agg(
         F.count("*").alias("owned_products"), F.array(*sums).alias("lifts")
     )
-    taste = F.array_position("lifts", F.array_max("lifts")).cast("int") - 1
+    taste = _place_of_max(F.col("lifts"))
     return totals.select("customer_id", "owned_products", taste.alias("taste"))
 
 
@@ -122,10 +135,15 @@ def _best_new_products(
     customers: DataFrame, ranks: DataFrame, owned: DataFrame, places: int
 ) -> DataFrame:
     """Two lists per customer: that of their taste (``is_model``) and that of plain popularity."""
+    # The ranks that a shared account must look through are dealt over many tasks.
+    step = max(settings.task_rows(customers.sparkSession) // 100, 1)
+    last, first = F.col("owned_products") + places - 1, F.col("first")
     asked = (
         customers.withColumn("is_model", F.explode(F.lit([True, False])))
         .withColumn("taste", F.when(F.col("is_model"), F.col("taste")).otherwise(_POPULAR))
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("owned_products") + places - 1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        .repartition("customer_id", "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + step - 1, last))))
     )
     new = lookup(asked, ranks, ["taste", "rank"], "inner").join(owned, _PURCHASE, "anti")
     best_first = Window.partitionBy("customer_id", "is_model").orderBy("rank")

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.functions import text
@@ -11,13 +11,12 @@ from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, store
 
-# The model holds one weight per topic and word, so the number of words bounds its size.
-_VOCABULARY = 10_000
+# The model holds one weight per topic and bucket. Words are hashed, so none is left out for room.
+_BUCKETS = 2**18
 _LEAST_REVIEWS = 3
 # A word in more than this share of the reviews belongs to every theme.
 _MOST_SHARE = 0.1
 _PASSES = 20
-_LEAST_REVIEWS_PER_PASS = 2_000
 # With Spark's weaker default, a word sticks to the first topic it lands in and themes merge.
 _WORD_PRIOR = 0.5
 _NAMING_WORDS = 8
@@ -30,12 +29,14 @@ def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFram
     ask for a few more ``topics`` than there are themes: the spare ones stay all but empty.
     """
     words = text.bare_words(F.coalesce(F.lower("review_str"), F.lit("")))
-    documents = measure(current_reviews(reviews).select("id_review", words.alias("words")))
-    vocabulary = _telling_words(documents.frame, documents.rows)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        counts = store(counter.transform(documents.frame).drop("words"))
-        model = _fit(counts, documents.rows, topics, seed)
+    content = F.filter(words, text.is_content_word).alias("words")
+    documents = measure(current_reviews(reviews).select("id_review", content))
+    telling = _telling_buckets(documents.frame, documents.rows)
+    if telling:
+        counter = CountVectorizerModel.from_vocabulary(list(telling), "words", "features")
+        hashed = documents.frame.withColumn("words", F.transform("words", _bucket))
+        counts = store(counter.transform(hashed).drop("words"))
+        model, vocabulary = _fit(counts, topics, seed), list(telling.values())
         names = [
             " ".join(vocabulary[index] for index in row.termIndices)
             for row in sorted(model.describeTopics(_NAMING_WORDS).collect())
@@ -59,22 +60,26 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_topics(read_table(spark, data_dir, "movie_reviews"))
 
 
-def _telling_words(documents: DataFrame, total: int) -> list[str]:
-    """The most widespread words that are neither stop words nor in nearly every kind of review."""
-    word, reviews = F.col("word"), F.col("count")
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_BUCKETS)).cast("string")
+
+
+def _telling_buckets(documents: DataFrame, total: int) -> dict[str, str]:
+    """The buckets whose most widespread word is neither rare nor everywhere, with that word."""
     distinct_words = documents.select(F.explode(F.array_distinct("words")).alias("word"))
-    spread = reviews.between(_LEAST_REVIEWS, max(_MOST_SHARE * total, _LEAST_REVIEWS))
-    telling = distinct_words.groupBy(word).count().where(text.is_content_word(word) & spread)
-    return [row.word for row in telling.orderBy(reviews.desc(), word).take(_VOCABULARY)]
+    top = F.max(F.struct("count", "word")).alias("top")
+    buckets = distinct_words.groupBy("word").count().groupBy(_bucket(F.col("word")).alias("bucket"))
+    spread = F.col("top.count").between(_LEAST_REVIEWS, max(_MOST_SHARE * total, _LEAST_REVIEWS))
+    return dict(sorted(buckets.agg(top).where(spread).select("bucket", "top.word").collect()))
 
 
-def _fit(counts: DataFrame, rows: int, topics: int, seed: int) -> LDAModel:
-    """Fit online, in random batches that add up to the size of the whole table or more."""
+def _fit(counts: DataFrame, topics: int, seed: int) -> LDAModel:
+    """Fit by variational Bayes, with every review in every pass."""
     return LDA(
         k=topics,
         seed=seed,
         maxIter=_PASSES,
-        subsamplingRate=min(1.0, max(1 / _PASSES, _LEAST_REVIEWS_PER_PASS / rows)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         topicConcentration=_WORD_PRIOR,
         optimizeDocConcentration=False,
