@@ -84,29 +84,25 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_centrality(
     purchases: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Each product's number of ``neighbours`` and its PageRank; shared baskets weight the links."""
-    shared = co_purchases(basket_items(purchases), _LARGEST_BASKETS)
-    a, b = F.col("product_a"), F.col("product_b")
-    both_ways = F.array(
-        F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other"))
-    )
-    edges = store(
-        with_both_products(shared.pairs, shared.products).select(
-            F.inline(both_ways),
-            F.col("baskets").alias("weight"),
-            (shared_largest() == 0).alias("only_link"),
-        )
-    )
-    from_pairs = edges.groupBy("node").agg(
-        F.count_if("only_link").alias("neighbours"), F.sum("weight").alias("degree")
+    """Each product's number of ``neighbours`` and its PageRank; shared baskets weight the links.
+
+    Pairs are formed once, to count the neighbours. The PageRank needs none.
+    """
+    items = store(basket_items(purchases))
+    shared = co_purchases(items, _LARGEST_BASKETS)
+    from_pairs = (
+        with_both_products(shared.pairs, shared.products)
+        .where(shared_largest() == 0)
+        .select(F.explode(F.array("product_a", "product_b")).alias("node"), F.lit(1).alias("links"))
     )
-    nodes = (
+    neighbours = (
         _links_in_largest(shared.products)
-        .unionByName(from_pairs, allowMissingColumns=True)
+        .unionByName(from_pairs)
         .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("bits", "neighbours", "degree")))
+        .agg(F.sum("links").alias("neighbours"))
     )
-    ranked = page_rank(store(nodes), edges, _LARGEST_BASKETS, damping, tolerance)
+    members = items.select(F.col("product").alias("node"), F.col("basket").alias("group"))
+    ranked = page_rank(members, damping, tolerance).join(neighbours, "node")
     return ranked.select(F.col("node").alias("stock_code"), "neighbours", "score")
 
 
@@ -116,22 +112,14 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links_in_largest(products: DataFrame) -> DataFrame:
-    """Each product's ``neighbours`` in the largest baskets, and the ``degree`` that they give it.
+    """How many ``links`` each product has through the largest baskets.
 
     Products with the same bits have the same links there, and there are only 16 kinds of bits.
     """
     sizes = dict(products.groupBy("bits").count().collect())
-    neighbours, degrees = [], []
-    for bits in range(2**_LARGEST_BASKETS):
-        others = [
-            ((bits & kind).bit_count(), size - (kind == bits)) for kind, size in sizes.items()
-        ]
-        neighbours.append(sum(size for common, size in others if common))
-        degrees.append(sum(size * common for common, size in others))
-    kind = F.col("bits").cast("int")
-    return products.select(
-        F.col("product").alias("node"),
-        "bits",
-        F.get(F.lit(neighbours), kind).alias("neighbours"),
-        F.get(F.lit(degrees), kind).alias("degree"),
-    )
+    links = [
+        sum(size - (kind == bits) for kind, size in sizes.items() if bits & kind)
+        for bits in range(2**_LARGEST_BASKETS)
+    ]
+    own = F.get(F.lit(links), F.col("bits").cast("int"))
+    return products.select(F.col("product").alias("node"), own.alias("links"))

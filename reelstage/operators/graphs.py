@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstage.operators.joins import lookup
-from reelstage.sources.scratch import measure
+from reelstage.sources.scratch import measure, store
 
 _MOST_PASSES = 200
 
@@ -49,14 +49,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     raise RuntimeError(f"The components did not settle in {_MOST_PASSES} passes.")
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, cliques: int, damping: float, tolerance: float
-) -> DataFrame:
-    """Add each node's weighted PageRank ``score``, within a relative ``tolerance``.
+def page_rank(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Each ``node`` with its weighted PageRank ``score``, within a relative ``tolerance``.
 
-    ``edges`` lists each link in both directions as ``node``, ``other`` and ``weight``. Bit ``k`` of
-    a node's ``bits``, for ``k`` below ``cliques``, links it with weight 1 to all nodes that have
-    that bit too. ``nodes`` also has the ``degree``, the sum of all its weights. Both are stored.
+    ``members`` is a stored table of distinct ``node`` and ``group`` rows. Two nodes are linked by the
+    number of groups they share. A pass sums a value per group and hands the sum back to the
+    members, less their own part, so it costs as much as the rows and never forms a pair.
 
     With ``x = degree * z`` the scores are proportional to the solution of
     ``degree * z - damping * (weights @ z) = 1``. That system is symmetric, so conjugate gradients
@@ -69,47 +67,49 @@ def page_rank(
     signal = F.when(degree > 0, residual / degree).otherwise(0.0)
     # A node without links is only ever reached by a jump.
     x = F.when(degree > 0, degree * z).otherwise(1.0)
-    members = {f"clique_{k}": F.getbit("bits", F.lit(k)) for k in range(cliques)}
     metrics = {
         "worst": F.max(F.abs(residual)),
         "mass": F.sum(x),
         "gamma": F.sum(residual * signal),
         "edge_term": F.sum(received * signal),
-        **{name: F.sum(member * signal) for name, member in members.items()},
     }
-    # A clique sends each member its total, which is only known after the pass, less its own part.
-    from_edges = F.coalesce(received, F.lit(0.0)) - F.bit_count("bits") * signal
-
+    from_edges = received - F.col("groups") * signal
+
+    sizes = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
+    nodes = store(
+        lookup(members, sizes, ["group"])
+        .groupBy("node")
+        .agg(F.sum("others").alias("degree"), F.count("*").alias("groups"))
+    )
     start = dict.fromkeys(["z", "direction", "image"], F.lit(0.0))
     state = nodes.withColumns({"residual": (degree > 0).cast("double"), **start})
     gamma_before = step_before = None
     for _ in range(_MOST_PASSES):
-        sums = _sum_over_neighbours(edges, state, signal)
+        sums = _sum_over_groups(members, state, signal)
         stored = measure(
             state.join(sums, "node", "left").withColumn("received", from_edges), **metrics
         )
         found = stored.metrics
         if not stored.rows or found["worst"] <= tolerance / (2 + tolerance):
-            return stored.frame.select(*nodes.columns, (x / (found["mass"] or 1.0)).alias("score"))
+            return stored.frame.select("node", (x / (found["mass"] or 1.0)).alias("score"))
 
         gamma = found["gamma"]
-        delta = gamma - damping * (found["edge_term"] + sum(found[name] ** 2 for name in members))
+        delta = gamma - damping * found["edge_term"]
         beta = gamma / gamma_before if gamma_before else 0.0
         step = gamma / (delta - (beta * gamma / step_before if step_before else 0.0))
         gamma_before, step_before = gamma, step
 
-        from_all = sum((member * found[name] for name, member in members.items()), received)
         turned = {
             "direction": signal + beta * direction,
-            "image": residual - damping * from_all + beta * image,
+            "image": residual - damping * received + beta * image,
         }
         moved = {"z": z + step * direction, "residual": residual - step * image}
         state = stored.frame.withColumns(turned).withColumns(moved).drop("received")
     raise RuntimeError(f"PageRank did not converge in {_MOST_PASSES} passes.")
 
 
-def _sum_over_neighbours(edges: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
-    """What each node has ``received``: its neighbours' values, weighted by the links."""
-    values = nodes.select(F.col("node").alias("other"), value.alias("value"))
-    sent = lookup(edges, values, ["other"])
-    return sent.groupBy("node").agg(F.sum(F.col("weight") * F.col("value")).alias("received"))
+def _sum_over_groups(members: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
+    """What each node has ``received``: the values of all members of its groups, its own included."""
+    sent = lookup(members, nodes.select("node", value.alias("value")), ["node"])
+    totals = sent.groupBy("group").agg(F.sum("value").alias("total"))
+    return lookup(members, totals, ["group"]).groupBy("node").agg(F.sum("total").alias("received"))
