@@ -41,7 +41,9 @@ class Tokenizer:
         """Read ``rank_file``, by default ``RANK_FILE`` in the folder ``$TOKENIZER_DIR``."""
         if leaf_size < 1:
             raise ValueError("A leaf must hold at least one character.")
-        self._rank_lines = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes()
+        self._rank_lines = Path(
+            rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
+        ).read_bytes()
         self._leaf_size = leaf_size
 
     def __getstate__(self) -> dict:
@@ -117,7 +119,9 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         lists = (row.values.to_numpy().tolist() if row.is_valid else None for row in rows)
-        return pa.array((None if ids is None else tokenizer.decode(ids) for ids in lists), pa.binary())
+        return pa.array(
+            (None if ids is None else tokenizer.decode(ids) for ids in lists), pa.binary()
+        )
 
     return encoded.withColumn("decoded", decode("token_ids"))
 

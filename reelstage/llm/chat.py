@@ -1,8 +1,8 @@
 """Chat training examples: every assistant turn, with all turns before it as its context.
 
 A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>``. Inside roles and texts, ``<|``
-becomes ``<\\|``, and a ``<\\|`` that was there already gains one more backslash. So no text can forge
-a marker, and every text can be read back exactly. All steps are Spark SQL expressions.
+becomes ``<\\|``, and a ``<\\|`` that was there already gains one more backslash. So no text can
+forge a marker, and every text can be read back exactly. All steps are Spark SQL expressions.
 """
 
 from pyspark.sql import Column, DataFrame

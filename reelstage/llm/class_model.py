@@ -237,7 +237,9 @@ class _Scorer:
             return np.bincount(owners, values, len(texts)).astype(float)
 
         previous, following = _bigrams(classes, words)
-        steps = np.add.reduceat(self._log_steps[previous, following], offsets(words.counts + 1)[:-1])
+        steps = np.add.reduceat(
+            self._log_steps[previous, following], offsets(words.counts + 1)[:-1]
+        )
         rare_counts = np.bincount(owners[is_rare], minlength=len(texts))
         rare = [words.distinct.take(words.codes[is_rare]), classes[is_rare].astype(np.int32)]
         columns = {
@@ -254,7 +256,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts, summed within the task as far as a fixed amount of memory allows."""
 
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        totals = pa.concat_tables(tables).group_by(
+            "word", use_threads=False
+        ).aggregate([("n", "sum")])
         return totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(50_000)
 
     pending = []
@@ -293,7 +297,9 @@ def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
                 previous, following = _bigrams(units.of(words.distinct)[words.codes], words)
                 np.add.at(totals, previous * size + following, 1)
         cells = np.flatnonzero(totals)
-        yield from pa.table({"cell": cells.astype(np.int32), "n": totals[cells]}).to_batches(100_000)
+        yield from pa.table(
+            {"cell": cells.astype(np.int32), "n": totals[cells]}
+        ).to_batches(100_000)
 
     cells = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     summed = cells.toArrow()

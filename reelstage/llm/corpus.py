@@ -83,6 +83,8 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     packed = docs.select(*identity(), F.struct("*").alias("document"))
     kept = lookup(packed, losses.frame, IDENTITY, "anti", nulls_match=True)
     if losses.metrics["repeated"]:
-        repeated = lookup(packed, losses.frame.where("one_stays"), IDENTITY, "semi", nulls_match=True)
+        repeated = lookup(
+            packed, losses.frame.where("one_stays"), IDENTITY, "semi", nulls_match=True
+        )
         kept = kept.unionByName(repeated.dropDuplicates(IDENTITY))
     return kept.select("document.*")

@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents with a q-gram filter and banded alignment.
 
-By the q-gram lemma, a window of ``w`` characters that occurs with at most ``k`` edits keeps at least
-``w + 1 - (k + 1) * q`` of its q-grams, and they lie on ``k + 1`` neighbouring diagonals. Shared q-grams
-are counted in diagonal bands that overlap by ``k``, so one band holds them all (Rasmussen et al.,
-2006). Windows that reach the bound are aligned within their band. The filter loses no match.
+By the q-gram lemma, a window of ``w`` characters that occurs with at most ``k`` edits keeps at
+least ``w + 1 - (k + 1) * q`` of its q-grams, and they lie on ``k + 1`` neighbouring diagonals.
+Shared q-grams are counted in diagonal bands that overlap by ``k``, so one band holds them all
+(Rasmussen et al., 2006). Windows that reach the bound are aligned within their band. The filter
+loses no match.
 
 The benchmark goes to the tasks in blocks of bounded size, and documents are never shuffled.
 """
@@ -20,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstage.llm.batches import code_points, list_array, offsets, per_text, ranges, sorted_distinct
+from reelstage.llm.batches import (
+    code_points,
+    list_array,
+    offsets,
+    per_text,
+    ranges,
+    sorted_distinct,
+)
 from reelstage.llm.corpus import or_empty, read_corpus_table
 from reelstage.sources.scratch import measure, store
 
@@ -73,15 +81,17 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in ``text``, one place.
 
-    A leak has the ``item_id`` as text, the ``start`` and ``end`` of a matching window in code points
-    (to within its edits), and its ``edits``. Case, punctuation and spacing are ignored. The corpus
-    is read once per ``block_chars`` of the benchmark.
+    A leak has the ``item_id`` as text, the ``start`` and ``end`` of a matching window in code
+    points (to within its edits), and its ``edits``. Case, punctuation and spacing are ignored. The
+    corpus is read once per ``block_chars`` of the benchmark.
 
     Null and empty texts and items match nothing, long ones are searched whole, and a repeated item
-    is reported once. An empty benchmark leaves all documents clean. Every row gives one row, repeated
-    or not, and other columns pass through; one named ``leaks`` is replaced.
+    is reported once. An empty benchmark leaves all documents clean. Every row gives one row,
+    repeated or not, and other columns pass through; one named ``leaks`` is replaced.
     """
-    return _with_leaks(docs.drop("leaks"), benchmark, overlap, block_chars).select("document.*", "leaks")
+    return _with_leaks(
+        docs.drop("leaks"), benchmark, overlap, block_chars
+    ).select("document.*", "leaks")
 
 
 def drop_contaminated(
@@ -105,7 +115,9 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_chars: int) -> DataFrame:
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_chars: int
+) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
     stored = measure(items.distinct(), chars=F.sum(F.length("text")))
     blocks = max(math.ceil((stored.metrics["chars"] or 0) / block_chars), 1)
@@ -151,7 +163,9 @@ class _Index:
         """A hash table of q-grams: their positions by bucket, and each bucket's bounds and use."""
         items, rule = self._items, self._overlap
         lengths = items.ends - items.starts
-        positions = ranges(items.starts, np.where(lengths >= rule.shortest, lengths - rule.q + 1, 0))
+        positions = ranges(
+            items.starts, np.where(lengths >= rule.shortest, lengths - rule.q + 1, 0)
+        )
         bits = min(max(len(positions).bit_length() + 6, 10), 24)
         buckets = _gram_hashes(items.chars, rule.q)[positions] >> (32 - bits)
         sizes = np.bincount(buckets, minlength=1 << bits)
@@ -185,7 +199,9 @@ class _Index:
         origin_starts = offsets(lengths + gap)[:-1] + gap
         padding = " " * gap
         chars = self._folding.take(code_points(padding.join(["", *texts.to_pylist(), ""])))
-        chars[ranges(np.append(origin_starts, len(chars)) - gap, np.full(len(texts) + 1, gap))] = _GAP
+        chars[
+            ranges(np.append(origin_starts, len(chars)) - gap, np.full(len(texts) + 1, gap))
+        ] = _GAP
         keep = chars != _SPACE
         keep[1:] |= chars[:-1] > _SPACE
         origins = np.flatnonzero(keep)
@@ -205,7 +221,9 @@ class _Index:
         while first < len(positions):
             following = max(np.searchsorted(reached, reached[first] + _HITS_AT_ONCE) - 1, first + 1)
             run = slice(first, np.searchsorted(positions, positions[following - 1] + reach))
-            yield positions[run].repeat(counts[run]), item_positions[ranges(firsts[run], counts[run])]
+            yield positions[run].repeat(counts[run]), item_positions[
+                ranges(firsts[run], counts[run])
+            ]
             first = following
 
     def _promising_windows(self, positions: np.ndarray, item_positions: np.ndarray) -> _Windows:

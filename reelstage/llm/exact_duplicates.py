@@ -188,7 +188,9 @@ def _build_index(prints: DataFrame, shards: int) -> DataFrame:
                 "levels": [hashing.levels],
                 "bits": [np.packbits(hashing.bits).tobytes()],
                 "digests": [keys[by_slot].tobytes()],
-                "winners": list_array([len(keys)], entries["winner"].take(by_slot).combine_chunks()),
+                "winners": list_array(
+                    [len(keys)], entries["winner"].take(by_slot).combine_chunks()
+                ),
             }
         )
 
@@ -226,7 +228,9 @@ def _compare_bytes(repeats: DataFrame, sources: DataFrame) -> None:
     located = [f"winner_{name}" for name in IDENTITY]
     pairs = repeats.select(*IDENTITY, "winner.doc_id", "winner.text_hash").toDF(*IDENTITY, *located)
     wanted = pairs.select(*IDENTITY).union(pairs.select(*located)).distinct()
-    fetched = lookup(sources.select(*identity(), "text"), wanted, IDENTITY, "semi", nulls_match=True)
+    fetched = lookup(
+        sources.select(*identity(), "text"), wanted, IDENTITY, "semi", nulls_match=True
+    )
     texts = store(fetched.select(*IDENTITY, _normalised().alias("text")).dropDuplicates(IDENTITY))
 
     with_own = join_on(pairs.distinct(), texts.hint("merge"), IDENTITY, "inner", nulls_match=True)

@@ -2,9 +2,10 @@
 
 The kernel of two texts is the number of character n-grams of all lengths up to four that occur in
 both, divided by the geometric mean of their numbers of distinct n-grams. With Nyström landmarks
-``L``, one-versus-rest regression solves ``(K'K + ridge * K_LL) A = K'Y``, where tasks sum up ``K'K``
-and ``K'Y``. Since the kernel is a dot product of presence vectors, ``K(x, L) A`` equals the presence
-vector of ``x`` times one fixed matrix, so a block of texts is scored by one sparse matrix product.
+``L``, one-versus-rest regression solves ``(K'K + ridge * K_LL) A = K'Y``, where tasks sum up
+``K'K`` and ``K'Y``. Since the kernel is a dot product of presence vectors, ``K(x, L) A`` equals the
+presence vector of ``x`` times one fixed matrix, so a block of texts is scored by one sparse matrix
+product.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstage.llm.batches import blocks, code_points, list_array, offsets, per_text, sorted_distinct
+from reelstage.llm.batches import (
+    blocks,
+    code_points,
+    list_array,
+    offsets,
+    per_text,
+    sorted_distinct,
+)
 from reelstage.llm.corpus import is_held_out, or_empty, read_corpus_table
 from reelstage.sources.scratch import store
 
@@ -156,7 +164,9 @@ class _LandmarkKernel:
         self._matrix[rows, np.arange(len(self._scales)).repeat(np.diff(landmarks.bounds))] = 1
 
     def of(self, texts: _Presence) -> np.ndarray:
-        return _Presence(self._rows[texts.features], texts.bounds).times(self._matrix) * self._scales
+        return _Presence(
+            self._rows[texts.features], texts.bounds
+        ).times(self._matrix) * self._scales
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -167,7 +177,9 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
         raise ValueError(f"The column lang has over {_MOST_LANGUAGES} values; is it the right one?")
     counts = F.create_map(*(F.lit(value) for row in totals for value in row))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    thinned = rows.where(draw * counts.cast("map<string,long>")[F.col("lang")] < 1.25 * per_language)
+    thinned = rows.where(
+        draw * counts.cast("map<string,long>")[F.col("lang")] < 1.25 * per_language
+    )
     distinct = thinned.where(or_empty("text").rlike(r"\p{L}")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     return store(distinct.withColumn("rank", rank).where(F.col("rank") <= per_language))

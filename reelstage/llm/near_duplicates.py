@@ -226,10 +226,13 @@ def _part(count: Column, block_size: int) -> Column:
     return F.pmod(F.xxhash64("node"), F.ceil(count / block_size))
 
 
-def _candidates(docs: DataFrame, signed: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+def _candidates(
+    docs: DataFrame, signed: DataFrame, members: DataFrame, block_size: int
+) -> DataFrame:
     """Every node that shares a bucket, with its sketch, its ``text`` and a ``block`` of bounded size.
 
-    Nodes with the same least leader are likely to be compared, so they share as few blocks as can be.
+    Nodes with the same least leader are likely to be compared, so they share as few blocks as can
+    be.
     """
     homes = measure(members.groupBy("node").agg(F.min("leader").alias("home")))
     crowded = homes.frame.groupBy("home").count().where(F.col("count") > block_size // 8)
@@ -245,7 +248,9 @@ def _candidates(docs: DataFrame, signed: DataFrame, members: DataFrame, block_si
     return store(found.select(*_SKETCH, "text").dropDuplicates(["node"]))
 
 
-def _cells_with_leaders(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _cells_with_leaders(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The cells in which each node meets the leader it resembles most, if the estimate allows."""
     led = members.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
     leaders = sketches.select(F.col("node").alias("leader"), F.struct("block", "bits").alias("its"))
@@ -283,7 +288,9 @@ def _cells_across_groups(
     is_cut = inside + outside > block_size
     is_outside = F.col("root") != F.col("largest")
     outer_parts, inner_parts = F.ceil(outside / block_size), F.ceil(inside / block_size)
-    own = F.when(is_outside, _part(outside, block_size)).otherwise(outer_parts + _part(inside, block_size))
+    own = F.when(is_outside, _part(outside, block_size)).otherwise(
+        outer_parts + _part(inside, block_size)
+    )
     met = outer_parts + F.when(is_cut & is_outside, inner_parts).otherwise(0)
     tiles = (
         lookup(placed, mixed.where(outside > 0), ["key"], "inner")
@@ -299,7 +306,9 @@ def _cells_across_groups(
             rows, cells = _Sketches(pa.Table.from_struct_array(listed)), defaultdict(set)
             bounds = offsets(batch["tile"].value_lengths().to_numpy())
             for start, end in zip(bounds, bounds[1:]):
-                promising, homes = rows.promising(similarity, slice(start, end)), rows.blocks[start:end]
+                promising, homes = rows.promising(
+                    similarity, slice(start, end)
+                ), rows.blocks[start:end]
                 for block in set(homes[promising.any(axis=0)].tolist()):
                     for row in start + np.flatnonzero(promising[homes == block].any(axis=0)):
                         cell = tuple(sorted((block, int(rows.blocks[row]))))

@@ -157,7 +157,9 @@ def find_personal_data(
         found.append(F.when(text.rlike(trigger), F.concat(*spans)).otherwise(none))
     likely = F.filter(F.concat(none, *found), lambda span: span["score"] >= min_score)
     fields = ["kind", "start", "end", "score"]
-    ordered = F.transform(F.sort_array(likely), lambda s: F.struct(*(s[f].alias(f) for f in fields)))
+    ordered = F.transform(
+        F.sort_array(likely), lambda s: F.struct(*(s[f].alias(f) for f in fields))
+    )
     return docs.withColumn("spans", ordered)
 
 
@@ -199,7 +201,9 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
             )
             return F.when(kind.confirms(value), found)
 
-        steps = F.transform(values, lambda v, i: (F.length(F.get(gaps, i)) + F.length(v)).cast("long"))
+        steps = F.transform(
+            values, lambda v, i: (F.length(F.get(gaps, i)) + F.length(v)).cast("long")
+        )
         return F.filter(F.transform(_let(steps, _running_totals), span), lambda s: s.isNotNull())
 
     def if_any(values: Column) -> Column:

@@ -9,7 +9,9 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for results or for columns of their own.
 CLASHING = "row document found score kept spans leaks size shard root digest text_hash _salt".split()
 LONG_TEXT = " ".join(f"w{n * n % 9973}" for n in range(60_000))
-ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (4, LONG_TEXT), (5, "twice"), (5, "twice"), (None, "no id")]
+ODD_ROWS = [
+    (1, None), (2, ""), (3, " \n"), (4, LONG_TEXT), (5, "twice"), (5, "twice"), (None, "no id")
+]
 
 
 def documents(spark, texts):

@@ -13,7 +13,9 @@ from reelstage.llm.byte_pairs import Tokenizer, decode_tokens, encode_and_verify
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.support import bag, frame
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0　'sdtae1٣.!é漢🎬́\x00", "  ", "'ll", "'re", " the", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r\x0b\x1c\x85\xa0　'sdtae1٣.!é漢🎬́\x00", "  ", "'ll", "'re", " the", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")

@@ -35,14 +35,18 @@ def test_exchange_finds_planted_classes():
 
 def test_scores_agree_with_plain_counts_and_beat_unigrams(spark, model):
     held_out = sentences(2, 50)
-    texts = [*held_out, *(" ".join(reversed(text.split())) for text in held_out), "the\tyak ÉMU", None]
+    texts = [
+        *held_out, *(" ".join(reversed(text.split())) for text in held_out), "the\tyak ÉMU", None
+    ]
     scores = by_id(score_texts(documents(spark, texts), model))
     counts = Counter(token for text in TRAINING for token in [*words(text), "end"])
     total = counts.total() + 0.5 * (len(counts) + 1)
     for number, text in enumerate(texts):
         tokens = [*words(text), "end"]
         base = sum(math.log10((counts[token] + 0.5) / total) for token in tokens)
-        assert scores[number][1:4] == (len(tokens), sum(t in counts for t in tokens), pytest.approx(base))
+        assert scores[number][1:4] == (
+            len(tokens), sum(t in counts for t in tokens), pytest.approx(base)
+        )
     assert model.tokens == counts.total()
     assert all(scores[n].score > scores[n].base_score > scores[n + 50].score for n in range(50))
 
@@ -58,7 +62,9 @@ def test_probabilities_add_up_to_one(spark, model):
 def test_joined_and_sent_counts_give_the_same_scores(spark, model):
     all_sent = fit_class_model(documents(spark, TRAINING), classes=3, units=32)
     docs = documents(spark, [*sentences(3, 20), "unseen words"])
-    one, other = (sorted(row.score for row in score_texts(docs, m).collect()) for m in (model, all_sent))
+    one, other = (
+        sorted(row.score for row in score_texts(docs, m).collect()) for m in (model, all_sent)
+    )
     assert one == pytest.approx(other)
 
 

@@ -36,7 +36,9 @@ def test_filter_loses_nothing_that_full_alignment_finds(spark):
         (number, str(item_id), edits)
         for number, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (edits := min(distance_within(item[k : k + 20], text) for k in range(len(item) - 19))) <= 3
+        if (
+            edits := min(distance_within(item[k : k + 20], text) for k in range(len(item) - 19))
+        ) <= 3
     }
     found = find_leaks(documents(spark, texts), frame(spark, enumerate(items), BENCHMARK), rule, 30)
     assert {(r.doc_id, m.item_id, m.edits) for r in found.collect() for m in r.leaks} == expected

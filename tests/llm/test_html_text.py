@@ -5,7 +5,9 @@ import pytest
 from reelstage.llm.html_text import extract_main_text, main_text
 from tests.support import bag, frame
 
-ONE, TWO, THREE = (f"Paragraph {n} tells its story at some length. " * 4 + "End." for n in (1, 2, 3))
+ONE, TWO, THREE = (
+    f"Paragraph {n} tells its story at some length. " * 4 + "End." for n in (1, 2, 3)
+)
 NOISE = "This site keeps a few notes about visitors, and tells them so in a sentence of some length."
 MENU = "<ul>" + "<li><a href='/x'>Another page</a></li>" * 9 + "</ul>"
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>{THREE}</p>"
@@ -39,7 +41,9 @@ def test_text_is_decoded_once_and_white_space_is_folded():
 
 
 def test_short_article_beats_a_longer_notice():
-    assert main_text(f"<div><p>{NOISE * 3}</p></div><article><h1>Hi</h1><p>Yes.</article>") == "Hi\n\nYes."
+    assert main_text(
+        f"<div><p>{NOISE * 3}</p></div><article><h1>Hi</h1><p>Yes.</article>"
+    ) == "Hi\n\nYes."
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<div>", "</p>", "<script>", "<a b='", "&"])
@@ -50,7 +54,9 @@ def test_broken_markup_takes_linear_time(piece):
 def test_odd_rows(spark):
     long = "word " * 200_000
     pages = [(1, None), (2, ""), (3, f"<nav>{NOISE}</nav>"), (None, long), *[(5, "<p>🎬")] * 2]
-    rows = frame(spark, [(*page, "old") for page in pages], "page_id long, html string, text string")
+    rows = frame(
+        spark, [(*page, "old") for page in pages], "page_id long, html string, text string"
+    )
     found = extract_main_text(rows).select("page_id", "n_chars")
     assert bag(found) == bag([(1, 0), (2, 0), (3, 0), (None, len(long) - 1), (5, 1), (5, 1)])
     assert extract_main_text(rows.limit(0)).isEmpty()

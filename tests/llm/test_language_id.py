@@ -33,7 +33,9 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_filter_rejects_unknown_scripts_and_texts_without_letters(spark, model):
-    texts = ["lemon mile koala name", "это совсем другой язык и здесь его никто не знает", "1 + 2", None]
+    texts = [
+        "lemon mile koala name", "это совсем другой язык и здесь его никто не знает", "1 + 2", None
+    ]
     assert [row.doc_id for row in keep_identified(documents(spark, texts), model).collect()] == [0]
 
 

@@ -11,7 +11,9 @@ COLUMNS = ", ".join(["doc_id long", *(f"{name} string" for name in ["text", "lan
 def corpus(spark, folder, rows, item):
     docs = frame(spark, [(*row, *CLASHING) for row in rows], COLUMNS)
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, [(0, item)], "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 
@@ -22,7 +24,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     rows += [(None, texts[9], None), (20, None, "aa"), (21, "", None), (22, "1 2 3", "aa")]
     rows += [(30, texts[0], "aa"), rows[1], (40, f"{texts[2]} more", "aa"), (50, f"{texts[10]} {item}", "aa")]
     docs = corpus(spark, tmp_path, rows, item)
-    ids, columns, losses = [row[0] for row in rows], docs.columns, [[20, 21, 22], [30, 1], [40], [50], []]
+    ids, columns, losses = [row[0] for row in rows], docs.columns, [
+        [20, 21, 22], [30, 1], [40], [50], []
+    ]
     for (name, stage), lost in zip(corpus_pipeline.STAGES, losses, strict=True):
         docs = store(stage(spark, docs, str(tmp_path)))
         for doc_id in lost:

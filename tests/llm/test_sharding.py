@@ -19,7 +19,9 @@ def by_shard(sharded) -> dict[int, list]:
 
 def test_shards_have_equal_bytes_though_half_the_rows_tie(strained):
     rng = random.Random(2)
-    varied = [("é" * rng.randrange(60), rng.choice(["en", "fr", None]), f"s{n % 9}") for n in range(1500)]
+    varied = [
+        ("é" * rng.randrange(60), rng.choice(["en", "fr", None]), f"s{n % 9}") for n in range(1500)
+    ]
     rows = [(n, *row) for n, row in enumerate(varied + [("copy", "en", "hot")] * 1500)]
     docs = frame(strained, rows, "doc_id long, text string, lang string, source string")
     sharded = assign_shards(docs, shards=7)
