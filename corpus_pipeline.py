@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, tokenize.
 
-Each stage takes ``(spark, docs, sf_dir)``. The first four return the rows of ``docs`` that they keep,
-with all columns as they were, whatever their names. An empty table passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)``. The first four return the rows of ``docs`` that they
+keep, with all columns as they were, whatever their names. An empty table passes through every
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

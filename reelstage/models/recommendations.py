@@ -66,7 +66,9 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     """Per product, an array ``shares`` of its share in each taste, popularity being the first."""
     counted = owned.groupBy("product").agg(F.count("*").alias("buyers"))
     buyers = measure(counted, total=F.sum("buyers"))
-    best_sellers = [r.product for r in buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)]
+    best_sellers = [
+        r.product for r in buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)
+    ]
     items, popularity = store(items), F.col("buyers") / (buyers.metrics["total"] or 1)
 
     def learned_from(members: DataFrame) -> DataFrame:

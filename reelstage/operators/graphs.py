@@ -52,8 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, within a relative ``tolerance``.
 
-    ``members`` is a stored table of distinct ``node`` and ``group`` rows. Two nodes are linked by the
-    number of groups they share. A pass sums a value per group and hands the sum back to the
+    ``members`` is a stored table of distinct ``node`` and ``group`` rows. Two nodes are linked by
+    the number of groups they share. A pass sums a value per group and hands the sum back to the
     members, less their own part, so it costs as much as the rows and never forms a pair.
 
     With ``x = degree * z`` the scores are proportional to the solution of

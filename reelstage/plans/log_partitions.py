@@ -83,7 +83,9 @@ def log_partition_refresh(
     before = store(table.read().groupBy("log_date").agg(F.count("*").alias("rows_before")))
     table.refresh(logs)
     after = table.read().groupBy("log_date").agg(F.count("*").alias("rows_after"))
-    counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after"))
+    counts = (
+        F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")
+    )
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("log_date")

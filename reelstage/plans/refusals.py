@@ -17,7 +17,9 @@ from reelstage.sources.versioned import Table, TableFolder
 
 REFUSALS = Table(
     "refusals",
-    schemas.schema(schemas.as_text(["source_table", "source_file", "reason"]), bad_rows=schemas.COUNT),
+    schemas.schema(
+        schemas.as_text(["source_table", "source_file", "reason"]), bad_rows=schemas.COUNT
+    ),
 )
 
 
@@ -27,8 +29,9 @@ def refused_file_report(
     """Screen the log feed, the purchase feed and both kinds of raw upload; return the stored report.
 
     A file is listed once, with the first of these reasons that applies: its ``header``, its
-    ``syntax``, a broken XML ``document``, a ``value`` that doesn't fit. ``bad_rows`` counts the rows
-    at fault where they can be told apart. The report takes the place of the one at ``report_path``.
+    ``syntax``, a broken XML ``document``, a ``value`` that doesn't fit. ``bad_rows`` counts the
+    rows at fault where they can be told apart. The report takes the place of the one at
+    ``report_path``.
     """
     screens = {
         "log_reviews": lambda logs: _counted(parse_logs(logs).where("malformed"), "document"),

@@ -50,7 +50,9 @@ def read_csv_arrivals(
     return rows.where(~is_sound) if faulty else rows.where(is_sound).drop("record_fault")
 
 
-def stream_faults(faults: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+def stream_faults(
+    faults: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Quarantine, as Parquet, what :func:`read_csv_arrivals` gives with ``faulty``."""
     return start(faults.writeStream.option("path", output_path), output_path, interval)
 

@@ -190,7 +190,9 @@ def test_published_export_replaces_only_what_exports_wrote(spark, tmp_path):
     for _ in range(2):
         published.publish_csv(numbers(spark, 3), str(tmp_path))
     with pytest.raises(Exception, match="stop"):
-        published.publish_csv(numbers(spark, 3).select(F.raise_error("stop").cast("int")), str(tmp_path))
+        published.publish_csv(
+            numbers(spark, 3).select(F.raise_error("stop").cast("int")), str(tmp_path)
+        )
     read = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
     assert bag(read) == bag([("0",), ("1",), ("2",)])
     assert {path.name for path in tmp_path.glob("_*")} == {"_notes", published.SUPERSEDED}

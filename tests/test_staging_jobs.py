@@ -40,11 +40,15 @@ def test_review_job(spark, tmp_path):
 def test_every_refused_file_is_kept_in_the_report_once(spark, tmp_path):
     source = deliver(tmp_path / "in", {"good.csv": REVIEW_FILE, "lacking.csv": [["cid"], ["1"]]})
     for number in range(130):
-        (tmp_path / f"in/{number}.csv").write_text('cid,id_review,review_str\n1,2,"open\n3,4,good\n')
+        (tmp_path / f"in/{number}.csv").write_text(
+            'cid,id_review,review_str\n1,2,"open\n3,4,good\n'
+        )
     for output in ("first", "second"):
         stage_reviews(spark, source, str(tmp_path / output), report_path=str(tmp_path / "report"))
     assert bag(read_avro(spark, str(tmp_path / "first"))) == bag(LABELS)
-    assert bag(TableFolder(spark, tmp_path / "report").read(FILE_REPORTS).select("status", "fault")) == {
+    assert bag(
+        TableFolder(spark, tmp_path / "report").read(FILE_REPORTS).select("status", "fault")
+    ) == {
         ("done", None): 1,
         ("refused", "header lacks id_review, review_str"): 1,
         ("refused", "broken quoting"): 130,
@@ -154,7 +158,9 @@ def test_command_line(spark, archive, tmp_path, capsys):
     run("stream", "purchases", input_path=source, output_path=tmp_path / "stream")
     assert bag(TableFolder(spark, tmp_path / "stream").read(purchases.PURCHASES)) == {LOADED: 1}
     quarantined = spark.read.parquet(str(tmp_path / "stream_report"))
-    assert bag(quarantined.select("source_file", "record_fault")) == {("long.csv", "too many fields"): 1}
+    assert bag(
+        quarantined.select("source_file", "record_fault")
+    ) == {("long.csv", "too many fields"): 1}
 
     run("report", "review_csv_scan", data_dir=archive, output_path=tmp_path / "scan")
     assert list(tmp_path.glob("scan_findings/malformed_lines/*/*.parquet"))
