@@ -15,7 +15,7 @@ _ROW_BYTES = 256
 
 
 class Words(NamedTuple):
-    """The words of some texts: ``codes`` index ``distinct``, and ``counts`` says how many each has."""
+    """Words of some texts: ``codes`` index ``distinct``, and ``counts`` has one entry per text."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -106,7 +106,7 @@ def read_turns(text: Column) -> Column:
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
-    """Per conversation, counts and digests of its turns and trained text, read from the examples."""
+    """Per conversation, counts and digests of the turns and trained text in its examples."""
     start = F.col("loss_start")
     trained = unescape(F.substr("text", start + 1, F.col("loss_end") - start))
     read = examples.select(

@@ -51,7 +51,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has each ``word`` with its count ``n``; logs are to base 10."""
+    """A fitted model. ``vocabulary`` has each ``word`` and its count ``n``; logs are base 10."""
 
     vocabulary: DataFrame
     frequent: pa.Table

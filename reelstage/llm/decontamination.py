@@ -77,7 +77,10 @@ class _Windows(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_chars: int = 2_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in ``text``, one place.
 
@@ -95,7 +98,10 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_chars: int = 2_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing."""
     found = _with_leaks(docs, benchmark, overlap, block_chars)
@@ -133,7 +139,7 @@ def _with_leaks(
 
 
 class _Index:
-    """The q-grams of one block of the benchmark. Its tables are built by the task that uses them."""
+    """The q-grams of one block of the benchmark. Each task builds its own tables."""
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self._ids = items["item_id"].combine_chunks()

@@ -36,7 +36,7 @@ _BITS_PER_PENDING_KEY = 2
 
 @dataclass(frozen=True)
 class History:
-    """Earlier documents and their ``index``, an ordinary table that can be written and read back."""
+    """Earlier documents and their ``index``, a table that can be written and read back."""
 
     docs: DataFrame
     index: DataFrame
@@ -84,7 +84,7 @@ class PerfectHash:
 
 
 def index_history(docs: DataFrame) -> History:
-    """Index documents that have been accepted already, so that later ones can be held against them."""
+    """Index accepted documents, so that later ones can be held against them."""
     prints = _fingerprints(docs)
     shards = _shard_count(prints)
     # Row numbers only mean something within one run.
@@ -224,7 +224,7 @@ def _look_up(probes: DataFrame, index: DataFrame, shards: int, parts: int) -> Da
 
 
 def _compare_bytes(repeats: DataFrame, sources: DataFrame) -> None:
-    """Fetch the texts of the repeats and, by locator, of their winners, and insist they are equal."""
+    """Fetch the texts of the repeats and, by locator, of their winners, and compare them."""
     located = [f"winner_{name}" for name in IDENTITY]
     pairs = repeats.select(*IDENTITY, "winner.doc_id", "winner.text_hash").toDF(*IDENTITY, *located)
     wanted = pairs.select(*IDENTITY).union(pairs.select(*located)).distinct()

@@ -46,11 +46,11 @@ _BLOCKS = _PROSE | _GROUPS | _CONTAINERS | _FURNITURE | {"hr"}
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply search share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # How much more text counts in an article element, and again under a title. Both together decide.
 _FAVOUR = 3

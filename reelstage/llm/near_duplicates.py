@@ -115,7 +115,7 @@ class Similarity:
         return [self._shingle_hashes(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
 
     def sign(self, texts: pa.Array) -> pa.Array:
-        """Per text the size and ``digest`` of its set, its band ``keys`` and its packed ``bits``."""
+        """Per text the size and ``digest`` of its set, its band ``keys`` and packed ``bits``."""
         sets = self.shingle_sets(texts)
         seeds = scramble(np.arange(1, self.minima + 1, dtype=np.uint64)) | np.uint64(1)
         multipliers = seeds.astype(np.uint32)
@@ -229,7 +229,7 @@ def _part(count: Column, block_size: int) -> Column:
 def _candidates(
     docs: DataFrame, signed: DataFrame, members: DataFrame, block_size: int
 ) -> DataFrame:
-    """Every node that shares a bucket, with its sketch, its ``text`` and a ``block`` of bounded size.
+    """Every node that shares a bucket, with its sketch, ``text`` and a ``block`` of bounded size.
 
     Nodes with the same least leader are likely to be compared, so they share as few blocks as can
     be.

@@ -1,4 +1,4 @@
-"""Finding personal data: patterns propose spans, validators confirm them, context adjusts the score.
+"""Personal data: patterns propose spans, validators confirm them, context adjusts the score.
 
 Everything is a Spark SQL expression on one row, so nothing is shuffled and no Python runs.
 """
@@ -139,7 +139,7 @@ KINDS = (
 def find_personal_data(
     docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``score`` of all personal data in ``text``.
+    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``score`` of personal data in ``text``.
 
     Offsets count code points from 0, with the end excluded. Spans of one kind are leftmost and
     never overlap, and one that its validator refuses is not tried again in a shorter form. They
