@@ -109,7 +109,7 @@ def page_rank(members: DataFrame, damping: float, tolerance: float) -> DataFrame
 
 
 def _sum_over_groups(members: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
-    """What each node has ``received``: the values of all members of its groups, its own included."""
+    """What each node has ``received``: the values of all members of its groups, itself too."""
     sent = lookup(members, nodes.select("node", value.alias("value")), ["node"])
     totals = sent.groupBy("group").agg(F.sum("value").alias("total"))
     return lookup(members, totals, ["group"]).groupBy("node").agg(F.sum("total").alias("received"))

@@ -98,7 +98,7 @@ def purchase_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_export_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer reads at one path after an export, and again after a load and a second one."""
+    """What a consumer reads at one path after an export, and after a load and a second one."""
     path = scratch_path(spark, "export")
 
     def exported(table: CatalogTable, number: int) -> DataFrame:

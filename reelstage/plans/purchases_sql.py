@@ -141,7 +141,8 @@ MERGED_PURCHASES_SQL = f"""
 DISTINCT_PURCHASES_SQL = f"SELECT {COLUMNS}, count(*) AS copies FROM user_purchase GROUP BY ALL"
 
 TWO_EXPORTS_SQL = f"""
-    SELECT 1 AS export_no, * FROM ({EXPORT_SQL}) UNION ALL SELECT 2, * FROM ({EXPORT_AFTER_LOAD_SQL})
+    SELECT 1 AS export_no, * FROM ({EXPORT_SQL})
+    UNION ALL SELECT 2, * FROM ({EXPORT_AFTER_LOAD_SQL})
 """
 
 MERGE_CHANGES_SQL = f"""

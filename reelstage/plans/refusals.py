@@ -26,7 +26,7 @@ REFUSALS = Table(
 def refused_file_report(
     spark: SparkSession, data_dir: str, report_path: str | None = None
 ) -> DataFrame:
-    """Screen the log feed, the purchase feed and both kinds of raw upload; return the stored report.
+    """Screen the log and purchase feeds and both kinds of raw upload; return the stored report.
 
     A file is listed once, with the first of these reasons that applies: its ``header``, its
     ``syntax``, a broken XML ``document``, a ``value`` that doesn't fit. ``bad_rows`` counts the
