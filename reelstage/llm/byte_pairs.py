@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -35,7 +36,7 @@ _FIRST_WINDOW_TOKENS = 8
 
 
 class Tokenizer:
-    """A rank file's vocabulary. ``leaf_size`` is the most characters or ids handled in one piece."""
+    """A rank file's vocabulary. ``leaf_size`` is the most characters or ids in a leaf."""
 
     def __init__(self, rank_file: str | None = None, leaf_size: int = 2048):
         """Read ``rank_file``, by default ``RANK_FILE`` in the folder ``$TOKENIZER_DIR``."""
@@ -104,8 +105,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [np.array(tokenizer.encode(text), np.int32) for text in texts.to_pylist()]
-        return list_array([len(row) for row in ids], np.concatenate([np.empty(0, np.int32), *ids]))
+        return _id_lists([tokenizer.encode(text) for text in texts.to_pylist()])
 
     return docs.withColumn("token_ids", per_text(encode, or_empty("text"), "array<int>"))
 
@@ -130,24 +130,32 @@ def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each document's ``token_ids`` and their count, with digests of the ids and of their decoding.
 
     The ids are digested as little-endian 32-bit integers, the form in which trainers read them.
+    Both directions run in one worker, a block at a time, so the ids needn't travel between two.
     """
 
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in rows)
-        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoded = [tokenizer.encode(text) for text in texts.to_pylist()]
+        lists = _id_lists(encoded)
+        packed = (row.values.to_numpy().astype("<u4") for row in lists)
+        columns = [_digests(packed), _digests(map(tokenizer.decode, encoded)), lists]
+        return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded_sha256", "token_ids"])
 
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer).drop("text")
-    return decode_tokens(encoded, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    fields = "ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    found = docs.select("doc_id", per_text(round_trip, or_empty("text"), fields).alias("found"))
+    n_tokens = F.size("found.token_ids").cast("long").alias("n_tokens")
+    return found.select("doc_id", n_tokens, "found.*")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and the digests that prove the round trip."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     return encode_and_verify(docs, Tokenizer()).drop("token_ids")
+
+
+def _id_lists(encoded: list[list[int]]) -> pa.Array:
+    ids = [np.array(row, np.int32) for row in encoded]
+    return list_array([len(row) for row in ids], np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def _digests(contents: Iterable) -> pa.Array:
+    return pa.array((hashlib.sha256(content).hexdigest() for content in contents), pa.string())
