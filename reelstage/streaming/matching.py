@@ -18,7 +18,7 @@ from reelstage.operators.joins import grid_join, lookup
 from reelstage.parallel import side_by_side
 from reelstage.plans.logs import parse_logs
 from reelstage.plans.reviews import label_reviews
-from reelstage.sources.scratch import measure, scratch_scope, store
+from reelstage.sources.scratch import measure, store
 from reelstage.sources.versioned import Table, TableFolder, Version
 from reelstage.streaming.runtime import start_updates
 
@@ -33,8 +33,9 @@ _REVIEW = schemas.schema(
 )
 _LOG = schemas.schema(log_arrived_at=schemas.TIME, log_date=schemas.DATE, device=schemas.TEXT)
 MATCHES = Table("matches", schemas.schema(_REVIEW, _LOG))
-# Reviews and logs that can still take part in a match. Each row has the columns of one of them.
-_WAITING = Table("waiting", MATCHES.schema)
+# Reviews and logs that can still take part in a match. Each row has the columns of one of them,
+# and ``pairs_found`` is set on a review that has met a log.
+_WAITING = Table("waiting", schemas.schema(MATCHES.schema, pairs_found=schemas.COUNT))
 
 _REVIEW_TIME, _LOG_TIME = "review_arrived_at", "log_arrived_at"
 
@@ -59,53 +60,48 @@ def stream_matches(
 
 def close_matches(spark: SparkSession, output_path: str) -> None:
     """Report the waiting reviews that have no log. Call it when the feeds have ended for good."""
-    with scratch_scope(spark), TableFolder(spark, output_path).change() as draft:
-        waiting = store(draft.read(_WAITING))
-        reviews = _reviews(waiting)
-        draft.append(MATCHES, _unmatched(reviews, _pairs(reviews, waiting)))
-        draft.replace(_WAITING, waiting.limit(0))
+    with TableFolder(spark, output_path).change() as draft:
+        draft.append(MATCHES, _unmatched(draft.read(_WAITING)))
+        draft.drop(_WAITING)
 
 
 def _match_batch(batch: DataFrame, draft: Version) -> None:
     held = draft.read(_WAITING).withColumn("is_new", F.lit(False))
     rows = measure(
-        held.unionByName(batch.withColumn("is_new", F.lit(True))),
+        held.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True),
         reviews_reach=F.max(_REVIEW_TIME),
         logs_reach=F.max(_LOG_TIME),
     )
-    reviews = _reviews(rows.frame)
-    pairs = store(_pairs(reviews, rows.frame))
+    new, old = rows.frame.where("is_new"), rows.frame.where("NOT is_new")
+    # Two rows that were both waiting have met in an earlier batch.
+    pairs = store(_pairs(new, rows.frame).unionByName(_pairs(old, new)))
+    key = ["id_review", _REVIEW_TIME]
+    found = pairs.groupBy(*key).agg(F.count("*").alias("new_pairs"))
+    marked = lookup(rows.frame, found, key).withColumn(
+        "pairs_found", F.coalesce("pairs_found", "new_pairs")
+    )
 
-    def closed(time: str, feed: str, windows: int) -> Column:
-        """Whether a feed has moved more than some windows past a time; null for no time."""
+    def closed(time: str, feed: str) -> Column:
+        """Whether a feed has moved past the window of a time; null for no time."""
         reach = rows.metrics[f"{feed}_reach"]
-        return F.col(time) + MATCH_WINDOW * windows < time_literal(reach) if reach else F.lit(False)
-
-    review_done = closed(_REVIEW_TIME, "logs", 1)
-    # A log stays while a new review may match it, or a waiting one must still find it was matched.
-    log_done = closed(_LOG_TIME, "reviews", 1) & closed(_LOG_TIME, "logs", 2)
-    fresh = pairs.where("is_new OR log_is_new").select(*MATCHES.schema.names)
-    unmatched = _unmatched(reviews.where(review_done), pairs)
-    waiting = rows.frame.where(~F.coalesce(review_done | log_done, F.lit(False)))
+        return F.col(time) + MATCH_WINDOW < time_literal(reach) if reach else F.lit(False)
+
+    done = F.coalesce(closed(_REVIEW_TIME, "logs") | closed(_LOG_TIME, "reviews"), F.lit(False))
     side_by_side(
         batch.sparkSession,
-        lambda: draft.append(MATCHES, fresh.unionByName(unmatched)),
-        lambda: draft.replace(_WAITING, waiting),
+        lambda: draft.append(MATCHES, pairs.unionByName(_unmatched(marked.where(done)))),
+        lambda: draft.replace(_WAITING, marked.where(~done)),
     )
 
 
-def _reviews(rows: DataFrame) -> DataFrame:
-    return rows.where(not_null(_REVIEW_TIME)).drop(*_LOG.names)
-
-
-def _pairs(reviews: DataFrame, rows: DataFrame) -> DataFrame:
-    logs = rows.where(not_null(_LOG_TIME)).drop(*_REVIEW.names[1:])
+def _pairs(review_rows: DataFrame, log_rows: DataFrame) -> DataFrame:
+    reviews = review_rows.where(not_null(_REVIEW_TIME)).select(*_REVIEW.names)
+    logs = log_rows.where(not_null(_LOG_TIME)).select("id_review", *_LOG.names)
     review_time = F.col(_REVIEW_TIME)
     close = F.col(_LOG_TIME).between(review_time - MATCH_WINDOW, review_time + MATCH_WINDOW)
-    return grid_join(reviews, logs.withColumnRenamed("is_new", "log_is_new"), "id_review", close)
+    return grid_join(reviews, logs, "id_review", close).select(*MATCHES.schema.names)
 
 
-def _unmatched(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
-    key = ["id_review", _REVIEW_TIME]
-    alone = lookup(reviews, pairs.select(*key).distinct(), key, "anti")
-    return alone.select(*_REVIEW.names, *(F.lit(None).cast(f.dataType).alias(f.name) for f in _LOG))
+def _unmatched(rows: DataFrame) -> DataFrame:
+    alone = not_null(_REVIEW_TIME) & F.col("pairs_found").isNull()
+    return rows.where(alone).select(*MATCHES.schema.names)
