@@ -159,3 +159,12 @@ MERGE_CHANGES_SQL = f"""
         GROUP BY ALL
     ) c WHERE copies_before <> copies_after
 """
+
+TABLE_AFTER_LOAD_SQL = f"{PURCHASES_SQL} UNION ALL {LOADED_FILES_SQL}"
+
+COMPACTED_MONTHS_SQL = f"""
+    SELECT date_trunc('month', invoice_date)::DATE AS invoice_month,
+           count(*) AS lines_before, count(*) AS lines_after,
+           coalesce(sum(quantity::DECIMAL(20, 0) * unit_price), 0)::DECIMAL(38, 3) AS net_amount
+    FROM ({TABLE_AFTER_LOAD_SQL}) GROUP BY invoice_month
+"""
