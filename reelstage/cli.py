@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from reelstage import reports, schemas
 from reelstage.functions.text import KEYWORD
 from reelstage.plans.logs import stage_logs
-from reelstage.plans.purchases import EXPORT, stage_purchases
+from reelstage.plans.purchases import PurchaseTable, stage_purchases
 from reelstage.plans.reviews import stage_reviews
 from reelstage.plans.screening import REFUSED
+from reelstage.plans.table_workflow import TableWorkflow
 from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
 from reelstage.sources.catalog import CatalogTable, lasting_location
@@ -42,6 +43,7 @@ _STREAMS = {
     "log_counts": (totals.stream_log_counts, schemas.LOG_TEXT.names),
     "customer_totals": (totals.stream_customer_totals, _REVIEW_HEADER),
 }
+_PURCHASE_TABLE = "user_purchase"
 _ROWS_SHOWN = 100
 
 
@@ -76,29 +78,32 @@ def _beside(path: str, purpose: str) -> str:
     return f"{path.rstrip('/')}_{purpose}"
 
 
-def _purchases(spark: SparkSession, options: Namespace) -> int:
+def _purchase_table(spark: SparkSession, options: Namespace) -> PurchaseTable:
+    name = options.table or _PURCHASE_TABLE
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
         url, schema = options.jdbc_url, schemas.PURCHASE_TABLE
-        table = DatabaseTable(spark, url, options.table, schema, login, split_by="customer_id")
-    else:
-        location = options.table_path or lasting_location(spark, options.table)
-        table = CatalogTable(spark, options.table, schemas.PURCHASE_TABLE, location)
+        return DatabaseTable(spark, url, name, schema, login, split_by="customer_id")
+    location = options.table_path or lasting_location(spark, name)
+    return CatalogTable(spark, name, schemas.PURCHASE_TABLE, location)
+
+
+def _purchases(spark: SparkSession, options: Namespace) -> int:
+    table = _purchase_table(spark, options)
     reading = _reading(options, options.export_path)
     report = stage_purchases(spark, options.input_file, table, options.export_path, **reading)
     return _show(report, F.col("status") == REFUSED)
 
 
 def _workflow(spark: SparkSession, options: Namespace) -> int:
-    workflow = Workflow(
-        spark,
-        options.raw_path,
-        options.staging_path,
-        dialect=_DIALECTS[options.dialect],
-        retry_delay=options.retry_delay,
-    )
+    paths = options.raw_path, options.staging_path
+    how = {"dialect": _DIALECTS[options.dialect], "retry_delay": options.retry_delay}
+    if options.table or options.table_path or options.jdbc_url:
+        workflow = TableWorkflow(spark, *paths, _purchase_table(spark, options), **how)
+    else:
+        workflow = Workflow(spark, *paths, **how)
     status = _show(workflow.run(), F.col("rows_refused") > 0)
-    print("The current export is", *workflow.export.current().paths(EXPORT.name))
+    print("The current export is", *workflow.export_paths())
     return status
 
 
@@ -155,13 +160,13 @@ def _parser() -> ArgumentParser:
     job("logs", _logs, "parse XML logs: CSV to Avro", "input_file", "output_path")
 
     load = job("purchases", _purchases, "load and export purchases", "input_file", "export_path")
-    load.add_argument("--table", default="user_purchase")
-    place = load.add_mutually_exclusive_group()
-    place.add_argument("--table_path", help="folder of the catalog table, if not in the warehouse")
-    place.add_argument("--jdbc_url", help="load into this database instead of the catalog")
-
     workflow = job("workflow", _workflow, "all three, on new files", "raw_path", "staging_path")
     workflow.add_argument("--retry_delay", type=float, default=RETRY_SECONDS, help="in seconds")
+    for command in (load, workflow):
+        command.add_argument("--table", help=f"the purchase table, by default {_PURCHASE_TABLE}")
+        place = command.add_mutually_exclusive_group()
+        place.add_argument("--table_path", help="folder of the table, if not in the warehouse")
+        place.add_argument("--jdbc_url", help="load into this database instead of the catalog")
 
     stream = job("stream", _stream, "handle CSV files as they land", "input_path", "output_path")
     stream.add_argument("name", choices=_STREAMS)

@@ -68,6 +68,7 @@ class Workflow:
         self.raw_path = str(raw_path)
         self.dialect = dialect
         self.retry_delay = retry_delay
+        self.outputs = dict(OUTPUTS)
         self.folders = {name: TableFolder(spark, f"{staging_path}/{name}") for name in OUTPUTS}
         self.export = TableFolder(spark, f"{staging_path}/purchase_export")
 
@@ -101,7 +102,11 @@ class Workflow:
         """The staged labels, the staged logs or the purchase export."""
         if dataset == "purchases":
             return self.export.read(purchases.EXPORT)
-        return self.folders[dataset].read(OUTPUTS[dataset])
+        return self.folders[dataset].read(self.outputs[dataset])
+
+    def export_paths(self) -> list[str]:
+        """Where other programs find the current purchase export."""
+        return self.export.current().paths(purchases.EXPORT.name)
 
     def stage_reviews(self) -> None:
         """Label the reviews of new files. Only a file that is no sound CSV is refused."""
@@ -165,7 +170,7 @@ class Workflow:
             with version.change() as draft:
                 written, _ = side_by_side(
                     self.spark,
-                    lambda: draft.append(OUTPUTS[dataset], screened.rows),
+                    lambda: draft.append(self.outputs[dataset], screened.rows),
                     lambda: draft.append(LEDGER, screened.report),
                 )
                 _check_count(dataset, written, recorded)
@@ -191,14 +196,16 @@ class Workflow:
             with scratch_scope(self.spark):
                 step()
 
-    def _account(self, dataset: str, before: Version) -> DataFrame:
-        """One row in which the rows read equal those refused, dropped and added since ``before``.
-
-        The whole output is counted against its record first, which shows files lost since.
-        """
+    def _rows_in_output(self, dataset: str) -> int:
+        """The whole output is counted against its record, which shows files lost since."""
         folder = self.export if dataset == "purchases" else self.folders[dataset]
-        in_output = folder.current().marks.get(_ROWS, 0)
-        _check_count(dataset, self.read_output(dataset), in_output)
+        recorded = folder.current().marks.get(_ROWS, 0)
+        _check_count(dataset, self.read_output(dataset), recorded)
+        return recorded
+
+    def _account(self, dataset: str, before: Version) -> DataFrame:
+        """One row in which those read since ``before`` equal those refused, dropped and added."""
+        in_output = self._rows_in_output(dataset)
         entries = self.folders[dataset].read(LEDGER).join(
             before.read(LEDGER), "source_file", "anti"
         )

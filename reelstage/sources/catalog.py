@@ -33,7 +33,8 @@ class CatalogTable:
         rows.write.insertInto(self.name)
 
     def read(self) -> DataFrame:
-        """All rows of the table. Later filters and projections reach the files."""
+        """All rows of the table, whoever wrote them. Later filters reach the files."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
 

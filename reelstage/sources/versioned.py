@@ -128,9 +128,13 @@ class Version:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
+        self.drop(table)
+        return self.append(table, rows)
+
+    def drop(self, table: Table) -> None:
+        """Leave a table out of this version. Earlier versions keep it, and so its files stay."""
         self.parts.pop(table.name, None)
         self.retired.pop(table.name, None)
-        return self.append(table, rows)
 
     def retire(self, table: Table, file_names: list[str]) -> None:
         """Take files out of the table, once the rows to keep from them have been appended."""
