@@ -1,6 +1,6 @@
 import pytest
 
-from reelstage import schemas
+from reelstage import cli, schemas
 from reelstage.plans.table_workflow import TableWorkflow
 from reelstage.plans.workflow import WorkflowError
 from reelstage.sources.catalog import CatalogTable, trial_table
@@ -53,3 +53,11 @@ def test_half_an_append_fails_only_the_purchase_job(workflow, monkeypatch):
         workflow.run()
     assert set(stop.value.errors) == {"purchases"}
     assert [workflow.read_output(name).count() for name in ("reviews", "logs")] == [4, 2]
+
+
+def test_command_line_takes_the_table_by_name(workflow, tmp_path, capsys):
+    flags = {"raw_path": workflow.raw_path, "staging_path": tmp_path / "staging", "retry_delay": 0}
+    words = [f"--{name}={value}" for name, value in flags.items()]
+    assert cli.main(["workflow", f"--table={workflow.table.name}", *words]) == 3
+    assert f"The current export is {tmp_path}/staging/purchase_export\n" in capsys.readouterr().out
+    assert bag(workflow.table.read()) == {LOADED: 3}
