@@ -3,8 +3,8 @@
 Spark's ``from_xml`` ignores the case of names, accepts junk after the root and returns markup as
 text; its ``xpath`` functions parse once per field and fail the job on a broken document. So the
 usual machine-written document is checked and taken apart in one pass of a regular expression, in
-the JVM. Only what that pattern doesn't accept (attributes, comments, CDATA, repeated or reordered
-fields, broken markup) is sent to Python's standard parser, in Arrow batches.
+the JVM. Only what that pattern doesn't accept (comments, CDATA, repeated or reordered fields,
+broken markup) is sent to Python's standard parser, in Arrow batches.
 """
 
 import itertools
@@ -26,6 +26,10 @@ _ASCII = "[{}]*".format(
 _BEYOND_ASCII = r"[\x80-\x{D7FF}]+"
 _TEXT = f"{_ASCII}(?:(?:&amp;|{_BEYOND_ASCII}){_ASCII})*+"
 _INDENT = r"[ \t\n]*"
+# Printable ASCII in quotes, without "<" and references.
+_VALUE = r"""(?:"[ !#-%'-;=-~]*+"|'[ -%(-;=-~]*+')"""
+# Names are compared pairwise, so an element with more attributes is left to the parser.
+_PLAIN_ATTRIBUTES = 8
 _DECLARATION = rf'(?:<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")? ?\?>{_INDENT})?+'
 
 
@@ -38,8 +42,9 @@ def pack_texts(document: Column, paths: Sequence[str]) -> Column:
         for name in _steps(path):
             node = node["children"].setdefault(name, {"children": {}, "groups": []})
         node["groups"].append(f"field{index}")
-    children = _children_pattern(tree, (f"tag{number}" for number in itertools.count()))
-    plain = rf"<(?<root>{_NAME})>{_INDENT}{children}</\k<root>(?<end>>){_INDENT}"
+    tags = (f"tag{number}" for number in itertools.count())
+    start, children = f"<(?<root>{_NAME}){_attributes(tags)}>", _children_pattern(tree, tags)
+    plain = rf"{start}{_INDENT}{children}</\k<root>(?<end>>){_INDENT}"
     # A plain text never holds "<" or ">": the first separates texts, the second marks a match.
     packed = "${end}" + "".join(f"${{field{index}}}<" for index in range(len(paths))) + "${other}"
     return F.regexp_replace(document, rf"\A(?:{_DECLARATION}{plain}\z|(?<other>(?s:.++)))", packed)
@@ -108,7 +113,7 @@ def _children_pattern(tree: dict, tags: Iterator[str]) -> str:
     wanted = "|".join(map(re.escape, tree))
 
     def others() -> str:
-        return f"(?:(?!</|<(?:{wanted})[/>]){_any_element(2, tags)}{_INDENT})*+"
+        return f"(?:(?!</|<(?:{wanted})[ />]){_any_element(2, tags)}{_INDENT})*+"
 
     pattern = others()
     for name, node in tree.items():
@@ -117,15 +122,23 @@ def _children_pattern(tree: dict, tags: Iterator[str]) -> str:
             text = f"(?<{group}>{text})"
         content = text + _children_pattern(node["children"], tags)
         tag = re.escape(name)
-        pattern += f"(?:<{tag}(?:>{content}</{tag}>|/>){_INDENT})?+"
+        pattern += f"(?:<{tag}{_attributes(tags)}(?:>{content}</{tag}>|/>){_INDENT})?+"
     return pattern + others()
 
 
 def _any_element(depth: int, tags: Iterator[str]) -> str:
-    """An element without attributes, nested at most ``depth`` deep; ``tags`` names its groups."""
+    """An element of any name, nested at most ``depth`` deep; ``tags`` names its groups."""
     tag = next(tags)
     children = f"(?:{_any_element(depth - 1, tags)}{_INDENT})*+" if depth > 1 else ""
-    return rf"<(?<{tag}>{_NAME})(?:>{_TEXT}{children}</\k<{tag}>>|/>)"
+    return rf"<(?<{tag}>{_NAME}){_attributes(tags)}(?:>{_TEXT}{children}</\k<{tag}>>|/>)"
+
+
+def _attributes(tags: Iterator[str]) -> str:
+    """What follows the name in a start tag: attributes of which no two have the same name."""
+    tag = next(tags)
+    again = rf"(?: ++(?!\k<{tag}>=){_NAME}={_VALUE})*+ ++\k<{tag}>="
+    attribute = f" ++(?<{tag}>{_NAME})={_VALUE}(?!{again})"
+    return f"(?:(?= )(?:{attribute}){{0,{_PLAIN_ATTRIBUTES}}}+ *+)?+"
 
 
 def _with_parser(describe: Callable[[Element], list]) -> Callable[[Column], Column]:

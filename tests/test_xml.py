@@ -24,6 +24,7 @@ RARE_TEXTS = [
     "\x01",
     "\ufffe",
 ]
+ATTRIBUTES = [" k='v'", ' k=">"', ' l="it\'s"', "  kl=''", ' m="&amp;"', ' n="<"', "\no='é'", " "]
 
 
 def random_document(rng: random.Random) -> str:
@@ -33,7 +34,7 @@ def random_document(rng: random.Random) -> str:
         return rng.choice(RARE_TEXTS if rng.random() < 0.03 else TEXTS)
 
     def element(name: str, depth: int) -> str:
-        start = name + (rng.choice([" k='v'", ' k=">"']) if rng.random() < 0.02 else "")
+        start = name + "".join(rng.choices(ATTRIBUTES, k=rng.choice([0] * 40 + [1, 1, 2, 3])))
         if rng.random() < 0.1:
             return f"<{start}/>"
         names = [["log"], ["log", "log"], ["x", "log"]] if depth == 0 else [["a", "b"], ["c"], []]
@@ -80,6 +81,24 @@ def test_both_the_pattern_and_the_parser_are_exercised(documents):
     assert 2_000 < documents.where(plain.isNotNull()).count() < 18_000
 
 
+def test_attributes_are_read_without_the_parser_unless_they_are_malformed(spark):
+    many = "".join(f' k{number}="v"' for number in range(50))
+    cases = {
+        ' k="1"': (True, "x"),
+        """ k='1'  kl="2" """: (True, "x"),
+        many: (False, "x"),
+        ' k="1" l="2" k="3"': (False, None),
+        ' k="1"l="2"': (False, None),
+        " k=1": (False, None),
+    }
+    rows = [(tail, f"<r{tail}><log{tail}><z{tail}/><a{tail}>x</a></log></r>") for tail in cases]
+    logs = frame(spark, rows, "tail string, log string")
+    plain, _ = xml.unpack_texts(xml.pack_texts(F.col("log"), ["log/a"]), ["log/a"])
+    found = xml_first_text(logs, "log", "log/a", "a", strict=False)
+    results = found.select("tail", plain.isNotNull(), "a").collect()
+    assert {tail: (is_plain, text) for tail, is_plain, text in results} == cases
+
+
 def test_outline_keeps_elements_and_well_formedness(documents):
     def paths(element, above=""):
         for child in element:
