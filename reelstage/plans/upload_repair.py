@@ -18,7 +18,10 @@ from reelstage.sources.scratch import store
 
 _LAYOUT = ["width", *(f"{name}_at" for name in REVIEW_COLUMNS)]
 _NUMBER = r"\A *+[0-9.]*+ *+\z"
+_AUTHOR = r"\A *+(?:guest|[0-9.]*+) *+\z"
 _SEVERAL_WORDS = r"[^ ,] ++[^ ,]"
+# After a comma, a space and a letter continue a sentence; no column starts like that.
+_PROSE = r" ++\p{L}"
 
 
 def repair_review_lines(lines: DataFrame) -> DataFrame:
@@ -44,6 +47,11 @@ def review_csv_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_review_lines(read_table(spark, data_dir, "review_csv_lines"))
 
 
+def torn_review_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the uploads whose senders don't keep a record on one line."""
+    return repair_review_lines(read_table(spark, data_dir, "review_torn_lines"))
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each file's header. If it names no text column, that is the first one that is no id."""
     is_other = F.transform("names", lambda name: ~name.isin("cid", "id_review"))
@@ -65,12 +73,17 @@ def _classify(lines: DataFrame) -> DataFrame:
         .withColumns({name: review_field(fields, F.col(f"{name}_at")) for name in REVIEW_COLUMNS})
     )
 
-    quoted = F.get(fields, text_at).startswith('"')
+    goes_on = F.coalesce(F.get(fields, text_at + 1), F.lit("")).rlike(rf"\A{_PROSE}")
+    quoted = F.get(fields, text_at).startswith('"') & ~goes_on
     id_ends_text = (F.col("id_review_at") > text_at) & F.col("id_review").rlike(_NUMBER)
     # Surplus fields are harmless if the text visibly ends before them.
     surplus = F.size(fields) - F.col("width")
     has_all_fields = (surplus == 0) | ((surplus > 0) & (quoted | id_ends_text))
-    complete = has_all_fields & ~F.concat_ws(",", "cid", "id_review").rlike(_SEVERAL_WORDS)
+    # Without quotes, only its ids tell a record from a line of text with as many commas.
+    has_ids = F.when(quoted, ~F.concat_ws(",", "cid", "id_review").rlike(_SEVERAL_WORDS)).otherwise(
+        F.concat_ws("", "cid").rlike(_AUTHOR) & F.concat_ws("", "id_review").rlike(_NUMBER)
+    )
+    complete = has_all_fields & has_ids
     # Unquoted text in the last column may go on in the next line, however complete this one looks.
     open_ended = (text_at == F.col("width") - 1) & ~quoted
     kind = (
@@ -123,7 +136,8 @@ def _read_from_both_ends(records: DataFrame) -> DataFrame:
     """
     text, parts, text_at = F.col("text"), F.col("parts"), F.col("review_str_at")
     surplus, middle, readable = F.col("surplus"), F.col("middle"), F.col("readable")
-    closed = F.get(parts, text_at).startswith('"') & text.rlike(r'(?s)".*"(?:,[^"]*+)?\z')
+    ends_at_quote = text.rlike(rf'(?s)".*"(?:,(?!{_PROSE})[^"]*+)?\z')
+    closed = F.get(parts, text_at).startswith('"') & ends_at_quote
     after_text = F.regexp_count(F.substring_index(text, '"', -1), F.lit(","))
     width = F.when(closed, text_at + 1 + after_text).otherwise(F.col("width"))
 

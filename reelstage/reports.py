@@ -24,6 +24,7 @@ REPORTS = {
         uploads.review_csv_scan,
         uploads.purchase_csv_scan,
         upload_repair.review_csv_repair,
+        upload_repair.torn_review_repair,
         refusals.refused_file_report,
         logs.log_element_census,
         logs.log_field_quality,

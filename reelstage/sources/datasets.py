@@ -11,6 +11,7 @@ TABLES = {
     "user_purchase": schemas.PURCHASES,
     "review_labels": schemas.VERDICTS,
     "review_csv_lines": schemas.FILE_LINES,
+    "review_torn_lines": schemas.FILE_LINES,
     "purchase_csv_lines": schemas.FILE_LINES,
 }
 

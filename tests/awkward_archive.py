@@ -124,6 +124,7 @@ def write(folder: Path) -> str:
         "review_csv_lines": _lines(REVIEW_LINES, rng),
         "purchase_csv_lines": _lines(PURCHASE_LINES, rng),
     }
+    tables["review_torn_lines"] = list(tables["review_csv_lines"])
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")

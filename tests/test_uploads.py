@@ -117,9 +117,29 @@ def test_repair_undoes_a_careless_writer(strained):
     assert bag(repaired.select("cid", "id_review", "review_str")) == bag(expected)
 
 
-def test_repair_accounts_for_every_line_of_the_archive(spark, archive):
-    lines = read_table(spark, archive, "review_csv_lines").where(F.trim("line_text") != "")
-    repaired = upload_repair.review_csv_repair(spark, archive).collect()
+def test_prose_that_resembles_columns_stays_in_its_review(spark):
+    texts = ["Fine\n7/10, no more", "Slow, dull\nand long", '"Wow", I said', '"A\nb", I said', "Ok"]
+    files = {
+        "middle": ["cid,review_str,id_review", *(f"5,{text},{n}" for n, text in enumerate(texts))],
+        "last": ["id_review,cid,review_str", *(f"{n},5,{text}" for n, text in enumerate(texts))],
+    }
+    lines = {name: "\n".join(records).split("\n") for name, records in files.items()}
+    repaired = upload_repair.repair_review_lines(file_lines(spark, lines))
+    assert bag(repaired.select("source_file", "cid", "id_review", "review_str")) == bag(
+        [(name, "5", str(n), text) for name in files for n, text in enumerate(texts)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("table", "repair"),
+    [
+        ("review_csv_lines", upload_repair.review_csv_repair),
+        ("review_torn_lines", upload_repair.torn_review_repair),
+    ],
+)
+def test_repair_accounts_for_every_line_of_the_archive(spark, archive, table, repair):
+    lines = read_table(spark, archive, table).where(F.trim("line_text") != "")
+    repaired = repair(spark, archive).collect()
     covered = [
         (row.source_file, row.line_no + n) for row in repaired for n in range(row.line_count)
     ]
