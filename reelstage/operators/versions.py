@@ -21,18 +21,34 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return greatest.select(*keys, "_latest.*").select(*df.columns)
 
 
+def cluster_by_keys(draft: Version, table: Table, keys: Sequence[str], files: int) -> None:
+    """Rewrite a table into at most ``files`` files that each hold one range of ``keys``.
+
+    After that, :func:`replace_keys` with keys that lie close together, such as those of recent
+    invoices, reads and rewrites only a few files. A frequent key is spread over several of them.
+    """
+    if draft.has(table):
+        origin = F.xxhash64("_metadata.file_name", "_metadata.file_block_start")
+        rows = draft.read(table).withColumn("_origin", origin)
+        ranges = rows.repartitionByRange(files, *keys, "_origin")
+        draft.replace(table, ranges.sortWithinPartitions(*keys))
+
+
 def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Swap all of a table's rows that have one of the distinct ``keys`` for ``rows``.
 
-    The key columns alone are searched first. Only files that hold a match are written again, and
-    their rows are compared with just the keys that were found, which are usually few.
+    The key columns alone are searched first, and only within the range that ``keys`` span. Only
+    files that hold a match are written again, and their rows are compared with just the keys that
+    were found, which are usually few.
     """
     if not draft.has(table):
         draft.append(table, rows)
         return
     names = keys.columns
     stored = draft.read(table).withColumn("_file", F.col("_metadata.file_name"))
-    matches = lookup(stored.select(*names, "_file"), keys, names, "semi").distinct()
+    least, greatest = keys.agg(F.min(names[0]), F.max(names[0])).first()
+    in_range = stored.where(F.col(names[0]).between(F.lit(least), F.lit(greatest)))
+    matches = lookup(in_range.select(*names, "_file"), keys, names, "semi").distinct()
     # One name per file: no more than Spark's own listing of the table holds.
     found = measure(matches, files=F.collect_set("_file"))
     touched = found.metrics["files"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.functions.values import time_literal
 from reelstage.operators.joins import lookup
-from reelstage.operators.versions import latest, replace_keys
+from reelstage.operators.versions import cluster_by_keys, latest, replace_keys
 from reelstage.parallel import side_by_side
 from reelstage.plans.purchase_quarantine import PURCHASE_QUARANTINE, check_rows
 from reelstage.plans.purchases import PURCHASES
@@ -62,6 +62,12 @@ def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
         )
 
 
+def cluster_purchases(folder: TableFolder, files: int) -> None:
+    """Order the purchase table by invoice, so that correcting recent ones rewrites few files."""
+    with folder.change() as draft:
+        cluster_by_keys(draft, PURCHASES, LINE_KEY, files)
+
+
 def purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the purchase feed into a copy of the purchase table and return that table."""
     folder = _copy_of_purchases(spark, data_dir)
