@@ -50,6 +50,22 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, uncopied, with where each text starts and the last one ends."""
+    _, bounds, data = texts.buffers()
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, kind)
+    starts = np.frombuffer(bounds, kind, len(texts) + 1, texts.offset * kind().itemsize)
+    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+def slices_of(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Strings or binary values made of the bytes between consecutive ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
