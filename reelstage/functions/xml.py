@@ -3,8 +3,8 @@
 Spark's ``from_xml`` ignores the case of names, accepts junk after the root and returns markup as
 text; its ``xpath`` functions parse once per field and fail the job on a broken document. So the
 usual machine-written document is checked and taken apart in one pass of a regular expression, in
-the JVM. Only what that pattern doesn't accept (comments, CDATA, repeated or reordered fields,
-broken markup) is sent to Python's standard parser, in Arrow batches.
+the JVM. Only what that pattern doesn't accept (comments, CDATA, namespaces, repeated or reordered
+fields, broken markup) is sent to Python's standard parser, in Arrow batches.
 """
 
 import itertools
@@ -71,7 +71,7 @@ def parsed_texts(document: Column, paths: Sequence[str]) -> Column:
             found.append(elements[0].text if elements else None)
         return found
 
-    return _with_parser(texts)(document)
+    return _with_parser(texts, namespaces=True)(document)
 
 
 def outline(document: Column) -> Column:
@@ -95,13 +95,13 @@ def element_paths(document: Column) -> Column:
             pending.extend((f"{path}/{child.tag}", child) for child in element)
         return found
 
-    return _with_parser(paths)(document)
+    return _with_parser(paths, namespaces=False)(document)
 
 
 def _steps(path: str) -> list[str]:
     """The element names of a path."""
     names = path.split("/")
-    if not all(re.fullmatch(r"[^\W\d][\w.:-]*", name) for name in names):
+    if not all(re.fullmatch(r"[^\W\d][\w.-]*", name) for name in names):
         raise ValueError(f"{path!r} is not a list of element names joined by '/'.")
     return names
 
@@ -137,16 +137,16 @@ def _attributes(tags: Iterator[str]) -> str:
     """What follows the name in a start tag: attributes of which no two have the same name."""
     tag = next(tags)
     again = rf"(?: ++(?!\k<{tag}>=){_NAME}={_VALUE})*+ ++\k<{tag}>="
-    attribute = f" ++(?<{tag}>{_NAME})={_VALUE}(?!{again})"
+    attribute = f" ++(?!xmlns=)(?<{tag}>{_NAME})={_VALUE}(?!{again})"
     return f"(?:(?= )(?:{attribute}){{0,{_PLAIN_ATTRIBUTES}}}+ *+)?+"
 
 
-def _with_parser(describe: Callable[[Element], list]) -> Callable[[Column], Column]:
+def _with_parser(describe: Callable[[Element], list], *, namespaces: bool) -> Callable:
     """A column function that applies ``describe`` to the root of each well-formed document."""
 
     def parse(document: str) -> list | None:
-        # Without namespace processing, names stay as they are written.
-        builder, parser = TreeBuilder(), expat.ParserCreate()
+        # With namespaces a name begins with its namespace, if any; without, it stays as written.
+        builder, parser = TreeBuilder(), expat.ParserCreate(None, "}" if namespaces else None)
         parser.StartElementHandler = builder.start
         parser.EndElementHandler = builder.end
         parser.CharacterDataHandler = builder.data

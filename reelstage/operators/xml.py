@@ -2,7 +2,9 @@
 
 A path names elements from just below the root, whose own name doesn't matter, and is
 case-sensitive. Its value is the text of the first element there, up to any child element, with
-entities and CDATA resolved and nothing trimmed. An absent or empty element gives null.
+entities and CDATA resolved and nothing trimmed. An absent or empty element gives null. An element
+in a namespace, be it a default or inherited one, matches no path, and a prefix that is not declared
+makes its document malformed.
 """
 
 from collections.abc import Mapping

@@ -75,6 +75,19 @@ def test_texts_agree_with_element_tree(documents):
         assert (row.found.asDict() if row.found else False) == expected, row.log
 
 
+def test_elements_in_a_namespace_match_no_path(spark):
+    cases = {
+        '<r xmlns="u"><log><a>x</a></log></r>': (None,),
+        '<r><log><a xmlns="u">x</a><a>y</a></log></r>': ("y",),
+        '<r xmlns="u"><log xmlns=""><a>x</a></log></r>': ("x",),
+        '<p:r xmlns:p="u"><log><p:a>x</p:a><a p:k="1">y</a></log></p:r>': ("y",),
+        "<r><log><a>x</a><p:b/></log></r>": None,
+    }
+    logs = frame(spark, zip(cases), "log string")
+    found = xml_to_struct(logs, "log", {"a": "log/a"}, "found", strict=False)
+    assert dict(found.collect()) == cases
+
+
 def test_both_the_pattern_and_the_parser_are_exercised(documents):
     routes = list(PATHS.values())
     plain, _ = xml.unpack_texts(xml.pack_texts(F.col("log"), routes), routes)
