@@ -24,12 +24,6 @@ def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
     )
 
 
-def leading_records(text: Column) -> Column:
-    """The records with doubled quotes, line ends included, before a text's first broken quote."""
-    field = rf'(?:"{_DOUBLED_BODY}"|(?!")[^,\n]*+)'
-    return F.regexp_extract_all(text, F.lit(rf"\G{field}(?:,{field})*+\r?(?:\n|\z)"), 0)
-
-
 def doubled_quote_fields(record: Column) -> Column:
     """The fields of a well-formed record with doubled quotes, each still in its quotes."""
     return _fields(record, _DOUBLED_FIELD)

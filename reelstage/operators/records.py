@@ -32,20 +32,13 @@ class Records:
     files: DataFrame
 
 
-def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
+def join_lines(lines: DataFrame) -> Records:
     """Assemble records with doubled quotes, skipping empty lines between them.
 
     ``lines`` has ``source_file``, ``line_text`` and the position columns ``block`` and ``line_no``.
-    A block is a run of consecutive lines that is small enough for one task. With ``crlf``, a
-    carriage return at the end of a record belongs to the line break; inside a field it is data.
+    A block is a run of consecutive lines that is small enough for one task.
     """
-    line = F.col("line_text")
-    bare = (
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        if crlf
-        else line
-    )
-    scanned = store(_scan_blocks(lines, bare))
+    scanned = store(_scan_blocks(lines))
     blocks = store(_chain_blocks(scanned))
     files = blocks.groupBy("source_file").agg(F.max("fault").alias("fault"))
 
@@ -54,7 +47,7 @@ def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
     placed = lookup(scanned, sound, _BLOCK, "inner").select(
         *_BLOCK,
         "line_no",
-        F.when(actual["after"], line).otherwise(bare).alias("line_text"),
+        "line_text",
         (F.col("records_before") + actual["records"] - 1).alias("record_no"),
         (actual["before"] | actual["after"]).alias("is_piece"),
     )
@@ -69,16 +62,16 @@ def join_lines(lines: DataFrame, *, crlf: bool = False) -> Records:
     return Records(singles.unionByName(joined), files)
 
 
-def _scan_blocks(lines: DataFrame, text: Column) -> DataFrame:
+def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Describe each line twice: as if its block started outside quotes, and as if inside."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    in_block, text = Window.partitionBy(*_BLOCK).orderBy("line_no"), F.col("line_text")
     ends = lines.withColumns(
         {
             "from_outside": csv.ends_inside_quotes(text, starts_inside=False),
             "from_inside": csv.ends_inside_quotes(text, starts_inside=True),
         }
     )
-    chained = _with_states_before(ends, in_block)
+    chained = with_states_before(ends, in_block)
 
     def assuming(before: Column) -> Column:
         after = F.when(before, F.col("from_inside")).otherwise(F.col("from_outside"))
@@ -124,7 +117,7 @@ def _chain_blocks(scanned: DataFrame) -> DataFrame:
     fault = F.when(F.bool_or(actual("stray")).over(whole_file), "text after a closing quote").when(
         F.last(actual("from")).over(whole_file), "unclosed quote"
     )
-    return _with_states_before(summaries, in_file).select(
+    return with_states_before(summaries, in_file).select(
         *_BLOCK,
         enters.alias("enters"),
         F.coalesce(F.sum(actual("records")).over(earlier), F.lit(0)).alias("records_before"),
@@ -132,7 +125,7 @@ def _chain_blocks(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _with_states_before(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
+def with_states_before(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
     """Chain steps with the outcomes ``from_outside`` and ``from_inside``, for both starting states.
 
     The state before a step is what the last setting step left, flipped once per flip since then.

@@ -9,7 +9,8 @@ from reelstage.operators.columns import flatten_struct
 from reelstage.operators.versions import latest
 from reelstage.operators.xml import xml_to_struct
 from reelstage.parallel import side_by_side
-from reelstage.plans.screening import Screened, keep_report, or_record_fault, screen_files
+from reelstage.plans.screening import Screened, or_record_fault, screen_files
+from reelstage.sources.csv_layout import ByName
 from reelstage.sources.datasets import read_table
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect, write_avro
@@ -17,6 +18,7 @@ from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.storage import Location
 from reelstage.sources.versioned import Table, TableFolder
 
+LOG_LAYOUT = ByName(schemas.LOG_TEXT.names)
 # Where each staged column sits in a log document, below the root element.
 LOG_PATHS = {
     "log_date": "log/logDate",
@@ -52,14 +54,12 @@ def stage_logs(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(output_path)
-    screened = screen_logs(
-        Deliveries(spark, input_file, dialect).read_by_name(schemas.LOG_TEXT.names)
-    )
-    write_avro(screened.rows.select(*schemas.STAGED_LOGS.names), output_path)
-    return keep_report(screened.report, report_path)
+    files = Deliveries(spark, input_file, dialect)
+    screened = screen_logs(files.read(LOG_LAYOUT), listing=files.listing)
+    return screened.stage(lambda logs: write_avro(logs, output_path), report_path)
 
 
-def screen_logs(logs: DataFrame) -> Screened:
+def screen_logs(logs: DataFrame, listing: DataFrame | None = None) -> Screened:
     """Parse logs and keep those of the files in which every document is well-formed."""
     fault = F.when(F.col("malformed"), "null or malformed document")
     checked = parse_logs(logs).select(
@@ -68,7 +68,7 @@ def screen_logs(logs: DataFrame) -> Screened:
         or_record_fault(logs, fault).alias("fault"),
         F.lit(False).alias("dropped"),
     )
-    return screen_files(checked)
+    return screen_files(checked, listing)
 
 
 def extract_fields(logs: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ class MonthlyPurchases:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = TableFolder(spark, path)
-        self._own_parts: set[str] = set()
 
     def create(self) -> None:
         """A folder without versions is an empty table already."""
@@ -71,7 +70,7 @@ class MonthlyPurchases:
         Files are small if those of their load average under half the target. Others aren't read,
         and neither is a month that has had no load since it was merged. The new files replace the
         old in one step, once their rows have been counted. Superseded files are then removed if
-        this object wrote them; those of earlier runs are left to the folder's owner.
+        this run wrote them; those of earlier runs are left to the folder's owner.
         """
         version = self.folder.current()
         live = version.parts.get(PURCHASES.name, [])
@@ -85,9 +84,8 @@ class MonthlyPurchases:
             if (found := self._scan(new).count()) != (expected := rows.count()):
                 raise RuntimeError(f"Merging {expected} rows gave {found}; the table is unchanged.")
             draft.parts[PURCHASES.name] = sorted({*live, *new} - {*old})
-        for part in self._own_parts.intersection(old):
-            superseded = Location(self.spark, self._path(part))
-            superseded.file_system.delete(superseded.path, True)
+        for part in old:
+            Location(self.spark, self._path(part)).remove_if_own()
 
     def _parts(self) -> list[str]:
         return self.folder.current().parts.get(PURCHASES.name, [])
@@ -102,10 +100,9 @@ class MonthlyPurchases:
 
     def _write(self, rows: DataFrame, kind: str) -> list[str]:
         name = unique_name(kind)
-        rows.withColumn(MONTH, _month()).write.partitionBy(MONTH).parquet(self._path(name))
-        parts = [f"{name}/{month}" for month in Location(self.spark, self._path(name)).names()]
-        self._own_parts.update(parts)
-        return parts
+        place = Location(self.spark, self.folder.path).own(name)
+        rows.withColumn(MONTH, _month()).write.partitionBy(MONTH).parquet(place.uri)
+        return [f"{name}/{month}" for month in place.names()]
 
     def _sizes(self, parts: Sequence[str]) -> list[Row]:
         """The ``files`` and ``bytes`` of each ``part``, summed by Spark without opening a file."""

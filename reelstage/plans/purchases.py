@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas
@@ -12,6 +12,7 @@ from reelstage.operators import cleaning
 from reelstage.operators.columns import project, with_costly_column
 from reelstage.plans.screening import Screened, keep_report, or_record_fault, screen_files
 from reelstage.schemas import PURCHASE_COLUMNS
+from reelstage.sources.csv_layout import ByPosition
 from reelstage.sources.database import DatabaseTable, database_url
 from reelstage.sources.datasets import read_table
 from reelstage.sources.deliveries import Deliveries
@@ -22,6 +23,9 @@ from reelstage.sources.versioned import Table
 
 LOADED, REJECTED, NO_CUSTOMER = "loaded", "rejected", "no_customer"
 
+# Senders name the eight columns as they like, except for the customer's.
+PURCHASE_LAYOUT = ByPosition(PURCHASE_COLUMNS, {"customer_id": schemas.CUSTOMER_HEADER})
+
 PURCHASES = Table("purchases", schemas.PURCHASES)
 EXPORT = Table(
     "export",
@@ -67,30 +71,40 @@ def load_purchase_files(
     dialect: Dialect = STANDARD,
     time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
 ) -> DataFrame:
-    """Load a CSV file, or a folder of them, whose eight columns are in the table's order."""
-    raw = Deliveries(spark, input_path, dialect).read_by_position(PURCHASE_COLUMNS)
-    return load_purchases(raw, table, time_layouts)
+    """Load a CSV file, or a folder of them. Each has a row in the report, even if it is empty.
+
+    A file whose first record isn't the header of :data:`PURCHASE_LAYOUT` is refused.
+    """
+    files = Deliveries(spark, input_path, dialect)
+    return load_purchases(files.read(PURCHASE_LAYOUT), table, time_layouts, files.listing)
 
 
 def load_purchases(
-    raw: DataFrame, table: PurchaseTable, time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS
+    raw: DataFrame,
+    table: PurchaseTable,
+    time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Create the table if it is absent and append each ``source_file`` whole or not at all.
 
     Nothing is deduplicated: loading a file again adds its rows again. Returns the report.
     """
     table.create()
-    screened = screen_purchases(raw, time_layouts)
+    screened = screen_purchases(raw, time_layouts, listing)
     table.append(project(screened.rows, PURCHASE_COLUMNS))
     return screened.report
 
 
 def screen_purchases(
-    raw: DataFrame, time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS
+    raw: DataFrame,
+    time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
+    listing: DataFrame | None = None,
+    totals: Sequence[Column] = (),
 ) -> Screened:
     """Convert purchases and keep the rows with a customer of the files without any misfit."""
     checked = with_file_verdicts(check_purchases(raw, time_layouts))
-    return screen_files(checked.select(*PURCHASE_COLUMNS, "source_file", "fault", "dropped"))
+    narrow = checked.select(*PURCHASE_COLUMNS, "source_file", "fault", "dropped")
+    return screen_files(narrow, listing, *totals)
 
 
 def purchase_conversions(

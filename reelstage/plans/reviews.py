@@ -9,11 +9,13 @@ from reelstage import schemas
 from reelstage.functions import text
 from reelstage.operators.cleaning import empty_to_null
 from reelstage.operators.versions import latest
-from reelstage.plans.screening import Screened, keep_report, screen_files
+from reelstage.plans.screening import Screened, screen_files
+from reelstage.sources.csv_layout import ByName
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import STANDARD, Dialect, write_avro
 from reelstage.sources.storage import Location
 
+REVIEW_LAYOUT = ByName(schemas.REVIEW_TEXT.names)
 # What makes one delivery of a review newer than another. Text only settles ties.
 VERSION_ORDER = ["arrived_at", "review_str", "cid"]
 
@@ -34,17 +36,20 @@ def stage_reviews(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(f"{output_path} already exists.")
-    reviews = Deliveries(spark, input_file, dialect).read_by_name(schemas.REVIEW_TEXT.names)
-    screened = screen_reviews(reviews, keywords)
-    write_avro(screened.rows.select(*schemas.REVIEW_LABELS.names), output_path)
-    return keep_report(screened.report, report_path)
+    files = Deliveries(spark, input_file, dialect)
+    screened = screen_reviews(files.read(REVIEW_LAYOUT), keywords, listing=files.listing)
+    return screened.stage(lambda labels: write_avro(labels, output_path), report_path)
 
 
-def screen_reviews(reviews: DataFrame, keywords: Sequence[str] = (text.KEYWORD,)) -> Screened:
+def screen_reviews(
+    reviews: DataFrame,
+    keywords: Sequence[str] = (text.KEYWORD,),
+    listing: DataFrame | None = None,
+) -> Screened:
     """Label delivered reviews and keep those of the files in which every record is sound."""
     labels = label_reviews(reviews, keywords, keep=["source_file", "record_fault"])
     checked = labels.withColumnRenamed("record_fault", "fault")
-    return screen_files(checked.withColumn("dropped", F.lit(False)))
+    return screen_files(checked.withColumn("dropped", F.lit(False)), listing)
 
 
 def label_reviews(

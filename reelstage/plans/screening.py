@@ -4,6 +4,7 @@ All files of a run are checked in one pass and written in one job, however many
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from reelstage import schemas
 from reelstage.operators.joins import lookup
-from reelstage.sources.scratch import measure, store
+from reelstage.parallel import side_by_side
+from reelstage.sources.csv_layout import NO_RECORDS
+from reelstage.sources.scratch import measure
 from reelstage.sources.versioned import Table, TableFolder
 
 log = logging.getLogger(__name__)
 
 DONE, REFUSED = "done", "refused"
+# What a listed file is taken for until something has been read from it.
+EMPTY_FILE = "empty file"
 FILE_REPORT = schemas.schema(
     source_file=schemas.TEXT,
     status=schemas.TEXT,
@@ -37,16 +42,28 @@ class Screened:
     rows: DataFrame
     report: DataFrame
 
+    def stage(self, write: Callable[[DataFrame], None], report_path: str | None) -> DataFrame:
+        """Write the rows without their files' names and, if that succeeds, keep the report."""
+        return keep_report(self.report, report_path, lambda: write(self.rows.drop("source_file")))
 
-def screen_files(checked: DataFrame) -> Screened:
+
+def screen_files(checked: DataFrame, listing: DataFrame | None = None, *more: Column) -> Screened:
     """Refuse each ``source_file`` with a ``fault``; of the others keep all but ``dropped`` rows.
 
-    The checked rows are stored, so that the parsing behind them is done once.
+    The checked rows are stored, so that the parsing behind them is done once. Every file of the
+    ``listing`` is in the report, with any ``more`` aggregates; one that gave nothing is refused.
     """
-    stored = store(checked)
-    report = store_report(report_files(stored))
+    stored = measure(checked, faults=F.count("fault"))
+    entries = stored.frame
+    if listing is not None:
+        listed = listing.select("source_file", F.lit(EMPTY_FILE).alias("fault"))
+        entries = entries.unionByName(listed, allowMissingColumns=True)
+    report = report_files(entries, *more)
+    kept = stored.frame.where(F.col("fault").isNull() & ~F.col("dropped")).drop("fault", "dropped")
+    if not stored.metrics["faults"]:
+        return Screened(kept, report)
+    report = store_report(report)
     refused = report.where(F.col("status") == REFUSED).select("source_file")
-    kept = stored.where(~F.col("dropped")).drop("fault", "dropped")
     return Screened(lookup(kept, refused, ["source_file"], "anti"), report)
 
 
@@ -55,28 +72,41 @@ def or_record_fault(rows: DataFrame, fault: Column) -> Column:
     return F.coalesce("record_fault", fault) if "record_fault" in rows.columns else fault
 
 
-def keep_report(report: DataFrame, report_path: str | None) -> DataFrame:
-    """Add a whole report to :data:`FILE_REPORTS` at a lasting path, if one is given, and return it.
+def keep_report(
+    report: DataFrame,
+    report_path: str | None,
+    work: Callable[[], None] = lambda: None,
+    table: Table = FILE_REPORTS,
+) -> DataFrame:
+    """Add a whole report to a ``table`` at a lasting path, if one is given, and return it.
 
+    The ``work`` that it reports on is done meanwhile, and must succeed for the report to appear.
     A file that was screened before keeps only its newest entry.
     """
-    if report_path:
-        with TableFolder(report.sparkSession, report_path).change() as draft:
-            others = draft.read(FILE_REPORTS).join(report, "source_file", "anti")
-            draft.replace(FILE_REPORTS, others.unionByName(report))
+    if not report_path:
+        work()
+        return report
+    with TableFolder(report.sparkSession, report_path).change() as draft:
+        entries = report
+        if draft.has(table):
+            entries = draft.read(table).join(report, "source_file", "anti").unionByName(report)
+        side_by_side(report.sparkSession, work, lambda: draft.replace(table, entries))
     return report
 
 
 def report_files(checked: DataFrame, *more: Column) -> DataFrame:
     """Account for the rows of each file, with any ``more`` aggregates and one of its faults."""
-    sound = F.count("fault") == 0
+    is_read = ~F.col("fault").eqNullSafe(EMPTY_FILE)
+    is_row = is_read & ~F.col("fault").eqNullSafe(NO_RECORDS)
+    fault, dropped = F.when(is_row, F.col("fault")), F.when(is_row, F.col("dropped"))
+    sound = F.bool_or(is_read) & (F.count(fault) == 0)
     return checked.groupBy("source_file").agg(
         F.when(sound, DONE).otherwise(REFUSED).alias("status"),
-        F.count("*").alias("rows_read"),
-        F.when(sound, F.count_if("dropped")).otherwise(0).alias("rows_dropped"),
-        F.when(sound, F.count_if(~F.col("dropped"))).otherwise(0).alias("rows_added"),
-        F.count("fault").alias("faulty_rows"),
-        F.min("fault").alias("fault"),
+        F.count_if(is_row).alias("rows_read"),
+        F.when(sound, F.count_if(dropped)).otherwise(0).alias("rows_dropped"),
+        F.when(sound, F.count_if(~dropped)).otherwise(0).alias("rows_added"),
+        F.count(fault).alias("faulty_rows"),
+        F.when(F.bool_or(is_read), F.min(fault)).otherwise(EMPTY_FILE).alias("fault"),
         *more,
     )
 

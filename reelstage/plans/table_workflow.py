@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import schemas
+from reelstage.functions.values import time_literal
 from reelstage.operators.joins import lookup
 from reelstage.plans import purchases
 from reelstage.plans.workflow import Workflow
@@ -96,5 +97,9 @@ def empty_outbox(folder: TableFolder, table: purchases.PurchaseTable) -> None:
 
 
 def _count_equal_rows(stored: DataFrame, outgoing: DataFrame) -> int:
-    line = F.xxhash64(*schemas.PURCHASE_COLUMNS).alias("line")
-    return lookup(stored.select(line), outgoing.select(line).distinct(), ["line"], "semi").count()
+    """Only rows from the time that the outgoing ones span are read, so older files are skipped."""
+    time, line = F.col("invoice_date"), F.xxhash64(*schemas.PURCHASE_COLUMNS).alias("line")
+    earliest, latest = outgoing.agg(F.min(time), F.max(time)).first()
+    in_span = time.between(time_literal(earliest), time_literal(latest)) if earliest else False
+    recent = stored.where(time.isNull() | in_span)
+    return lookup(recent.select(line), outgoing.select(line).distinct(), ["line"], "semi").count()

@@ -13,15 +13,14 @@ from reelstage.operators.cleaning import missing_to_null
 from reelstage.operators.joins import lookup
 from reelstage.operators.records import BLOCK_LINES, join_lines
 from reelstage.parallel import side_by_side
-from reelstage.schemas import PURCHASE_COLUMNS
+from reelstage.schemas import CUSTOMER_HEADER, PURCHASE_COLUMNS
+from reelstage.sources.csv_layout import TOO_MANY_FIELDS
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.versioned import Table, TableFolder
 
 REVIEW_COLUMNS = ["cid", "id_review", "review_str"]
-# The only header name that a purchase file must have, and its position.
-CUSTOMER_HEADER, CUSTOMER_POSITION = "CustomerID", PURCHASE_COLUMNS.index("customer_id")
-TOO_MANY_FIELDS = "too many fields"
+CUSTOMER_POSITION = PURCHASE_COLUMNS.index("customer_id")
 
 FAULTY_FILES = Table("faulty_files", schemas.as_text(["source_file", "fault"]))
 MALFORMED_LINES = Table("malformed_lines", schemas.FILE_LINES)

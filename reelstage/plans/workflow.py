@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
-from reelstage.plans.logs import screen_logs
-from reelstage.plans.reviews import screen_reviews
-from reelstage.plans.screening import FILE_REPORT, REFUSED, Screened
+from reelstage.plans.logs import LOG_LAYOUT, screen_logs
+from reelstage.plans.reviews import REVIEW_LAYOUT, screen_reviews
+from reelstage.plans.screening import EMPTY_FILE, FILE_REPORT, REFUSED, Screened
+from reelstage.sources.csv_layout import Layout
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope
+from reelstage.sources.storage import Location
 from reelstage.sources.versioned import Table, TableFolder, Version, no_rows
 
 log = logging.getLogger(__name__)
@@ -40,8 +42,9 @@ OUTPUTS = {
 LEDGER = Table("ledger", FILE_REPORT)
 # A failed step waits this long for its one retry, so that an outage has time to pass.
 RETRY_SECONDS = 20 * 60
-# The mark under which an output's folder records how many rows were published in it.
-_ROWS = "rows"
+FILES_AT_ONCE = 10_000
+# The marks under which an output's folder records how much was published in it.
+ROWS, _BYTES = "rows", "bytes"
 
 
 class WorkflowError(RuntimeError):
@@ -63,11 +66,13 @@ class Workflow:
         *,
         dialect: Dialect = STANDARD,
         retry_delay: float = RETRY_SECONDS,
+        files_at_once: int = FILES_AT_ONCE,
     ):
         self.spark = spark
         self.raw_path = str(raw_path)
         self.dialect = dialect
         self.retry_delay = retry_delay
+        self.files_at_once = files_at_once
         self.outputs = dict(OUTPUTS)
         self.folders = {name: TableFolder(spark, f"{staging_path}/{name}") for name in OUTPUTS}
         self.export = TableFolder(spark, f"{staging_path}/purchase_export")
@@ -110,17 +115,11 @@ class Workflow:
 
     def stage_reviews(self) -> None:
         """Label the reviews of new files. Only a file that is no sound CSV is refused."""
-        version, pending = self._pending("reviews")
-        if pending.names:
-            reviews = pending.read_by_name(schemas.REVIEW_TEXT.names)
-            self._publish("reviews", version, screen_reviews(reviews))
+        self._stage_new("reviews", REVIEW_LAYOUT, screen_reviews)
 
     def stage_logs(self) -> None:
         """Parse the logs of new files, refusing each file with a broken document."""
-        version, pending = self._pending("logs")
-        if pending.names:
-            logs = pending.read_by_name(schemas.LOG_TEXT.names)
-            self._publish("logs", version, screen_logs(logs))
+        self._stage_new("logs", LOG_LAYOUT, screen_logs)
 
     def create_purchase_table(self) -> None:
         """Create the typed purchase table if it is absent. An existing one keeps its rows."""
@@ -130,11 +129,8 @@ class Workflow:
                 draft.append(purchases.PURCHASES, no_rows(self.spark, schemas.PURCHASES))
 
     def load_purchases(self) -> None:
-        """Append new files to the purchase table, refusing each file with a misfit."""
-        version, pending = self._pending("purchases")
-        if pending.names:
-            raw = pending.read_by_position(schemas.PURCHASE_COLUMNS)
-            self._publish("purchases", version, purchases.screen_purchases(raw))
+        """Append new purchase files, refusing those with a wrong header or a misfit."""
+        self._stage_new("purchases", purchases.PURCHASE_LAYOUT, purchases.screen_purchases)
 
     def export_purchases(self) -> None:
         """Export the whole purchase table, unless the export already shows this version of it."""
@@ -146,35 +142,39 @@ class Workflow:
                     self.spark, lambda: draft.replace(purchases.EXPORT, rows), rows.count
                 )
                 _check_count("the export", written, recorded)
-                draft.marks.update({"table_version": table.number, _ROWS: recorded})
+                size = self._size(draft.paths(purchases.EXPORT.name))
+                draft.marks.update({"table_version": table.number, ROWS: recorded, _BYTES: size})
 
-    def _pending(self, dataset: str) -> tuple[Version, Deliveries]:
-        """The current version, and the deliveries that its ledger lacks.
-
-        The ledger has one entry per file, so it is no larger than a listing of the raw folder.
-        """
+    def _stage_new(self, dataset: str, layout: Layout, screen: Callable[..., Screened]) -> None:
+        """Stage the deliveries that the ledger lacks. A backlog is published a group at a time."""
         version = self.folders[dataset].current()
-        entries = (
-            version.read(LEDGER).select("source_file").collect() if version.has(LEDGER) else []
-        )
-        handled = [entry.source_file for entry in entries]
-        return version, Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect, handled)
+        deliveries = Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect)
+        for files in deliveries.not_in(version.read(LEDGER), self.files_at_once):
+            with scratch_scope(self.spark):
+                screened = screen(files.read(layout), listing=files.listing)
+                version = self._publish(dataset, version, screened)
 
-    def _publish(self, dataset: str, version: Version, screened: Screened) -> None:
+    def _publish(self, dataset: str, version: Version, screened: Screened) -> Version:
         """Publish rows and ledger entries together, if the written rows are as many as recorded.
 
-        A file that holds only a header gets no entry, and alone makes no new version.
+        A file of no bytes may be an upload that has just begun, so it is left for a later start.
         """
-        files, recorded = screened.report.agg(F.count("*"), F.sum("rows_added")).first()
-        if files:
-            with version.change() as draft:
-                written, _ = side_by_side(
-                    self.spark,
-                    lambda: draft.append(self.outputs[dataset], screened.rows),
-                    lambda: draft.append(LEDGER, screened.report),
-                )
-                _check_count(dataset, written, recorded)
-                draft.marks[_ROWS] = draft.marks.get(_ROWS, 0) + recorded
+        entries = screened.report.where(~F.col("fault").eqNullSafe(EMPTY_FILE))
+        files, recorded = entries.agg(F.count("*"), F.sum("rows_added")).first()
+        if not files:
+            return version
+        output = self.outputs[dataset]
+        with version.change() as draft:
+            written, _ = side_by_side(
+                self.spark,
+                lambda: draft.append(output, screened.rows),
+                lambda: draft.append(LEDGER, entries),
+            )
+            _check_count(dataset, written, recorded)
+            added = self._size(draft.paths(output.name)[-1:])
+            draft.marks[ROWS] = draft.marks.get(ROWS, 0) + recorded
+            draft.marks[_BYTES] = draft.marks.get(_BYTES, 0) + added
+        return draft
 
     def _run_job(self, dataset: str, steps: list[Callable[[], None]]) -> DataFrame | Exception:
         try:
@@ -197,12 +197,20 @@ class Workflow:
                 step()
 
     def _rows_in_output(self, dataset: str) -> int:
-        """The whole output is counted against its record, which shows files lost since."""
-        folder = self.export if dataset == "purchases" else self.folders[dataset]
-        recorded = folder.current().marks.get(_ROWS, 0)
-        _check_count(dataset, self.read_output(dataset), recorded)
+        """The output's recorded rows. They are counted again only if its size has changed."""
+        is_export = dataset == "purchases"
+        version = (self.export if is_export else self.folders[dataset]).current()
+        output = purchases.EXPORT if is_export else self.outputs[dataset]
+        recorded, size = version.marks.get(ROWS, 0), self._size(version.paths(output.name))
+        if size != version.marks.get(_BYTES, 0):
+            _check_count(dataset, version.read(output), recorded)
+            with version.change() as draft:
+                draft.marks[_BYTES] = size
         return recorded
 
+    def _size(self, paths: list[str]) -> int:
+        return sum(Location(self.spark, path).total_size() for path in paths)
+
     def _account(self, dataset: str, before: Version) -> DataFrame:
         """One row in which those read since ``before`` equal those refused, dropped and added."""
         in_output = self._rows_in_output(dataset)

@@ -55,6 +55,8 @@ PURCHASE_TABLE = schema(
 )
 PURCHASES = without_lengths(PURCHASE_TABLE)
 PURCHASE_COLUMNS = PURCHASES.names
+# The only header name that a purchase file must have.
+CUSTOMER_HEADER = "CustomerID"
 PURCHASE_TEXT = as_text(PURCHASE_COLUMNS)
 PURCHASE_EXPORT = schema(customer_id=INT, quantity=INT, unit_price=PRICE)
 

@@ -1,206 +1,77 @@
 """Delivered CSV files, each row tagged with the name of the delivery it came in.
 
-A path is one file, a glob pattern, a folder of files, or a folder of ``source_file=<name>`` folders
-for senders that cut a delivery into parts. A delivery is known by its name alone.
-
-Spark's CSV reader guesses at broken quoting and lets an open quote swallow the rows after it. So
-files are read as text and held to the one grammar of :mod:`reelstage.functions.csv`. A small file
-is cut into records where it lies, and the lines of a large one are joined into records by many
-tasks. Which way a file takes changes neither its rows nor its faults.
+A path is one file, a glob pattern or a folder. In a folder, a delivery is a file or, for senders
+that cut it into parts, a folder ``source_file=<name>``. A delivery is known by its name alone.
 """
 
-from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+import copy
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstage import schemas, settings
-from reelstage.functions import csv
-from reelstage.functions.values import null_if_empty
-from reelstage.operators.columns import with_costly_column
-from reelstage.operators.joins import lookup
-from reelstage.operators.records import BLOCK_LINES, join_lines
+from reelstage.sources.csv_layout import Layout
+from reelstage.sources.csv_scan import CsvScan
 from reelstage.sources.files import STANDARD, Dialect
-from reelstage.sources.scratch import store
-from reelstage.sources.storage import File, Location
+from reelstage.sources.storage import Location
 
-_IN_PARTS = "source_file="
+_PART = r"/source_file=([^/]+)/[^/]+$"
 # What Spark calls the folder of an empty name.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
-_BROKEN_QUOTING = "broken quoting"
 
 
 class Deliveries:
-    """The deliveries at a path, except for those named in ``skip``.
-
-    Both ways of reading add ``source_file`` and ``record_fault``, which tells of a record with too
-    many fields or broken quoting. A file that can't be read at all gives one row, of nulls and its
-    fault, and never affects another file. Empty lines are skipped and absent fields are null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        dialect: Dialect = STANDARD,
-        skip: Collection[str] = (),
-    ):
-        self.spark = spark
-        self.path = str(path)
-        self.dialect = dialect
-        listed = [file for file in Location(spark, path).files() if file.size]
-        self._in_parts = any(file.folders for file in listed)
-        skipped = set(skip)
-        sizes = [(name, f.size) for f in listed if (name := self._delivery_of(f)) not in skipped]
-        self.names = sorted({name for name, _ in sizes})
-        self._largest = max((size for _, size in sizes), default=0)
-
-    def read_by_name(self, columns: Sequence[str]) -> DataFrame:
-        """Read text ``columns`` by their names in each file's own header."""
-        return bind_columns(self._records(), columns, self.dialect, by_name=True)
-
-    def read_by_position(self, columns: Sequence[str]) -> DataFrame:
-        """Read text ``columns`` by position, whatever the headers call them."""
-        return bind_columns(self._records(), columns, self.dialect, by_name=False)
-
-    def _delivery_of(self, file: File) -> str:
-        if not self._in_parts:
-            return file.name
-        if len(file.folders) != 1 or not file.folders[0].startswith(_IN_PARTS):
-            raise ValueError(f"{self.path} must hold only files or only {_IN_PARTS}<name> folders.")
-        name = unquote(file.folders[0].removeprefix(_IN_PARTS))
-        return "" if name == _UNNAMED else name
-
-    def _records(self) -> DataFrame:
-        """Filters on a file's name or size are applied to the listing, before anything is read."""
-        limit = settings.large_file_bytes(self.spark)
-        is_large = F.col("_metadata.file_size") > limit
-        small = split_files(self._scan(wholetext=True).where(~is_large), self.dialect)
-        if self._largest <= limit:
-            return small
-        lines = self._scan(lineSep="\n").where(is_large)
-        return small.unionByName(_split_in_parallel(lines, self.dialect))
-
-    def _scan(self, **options) -> DataFrame:
-        if self._in_parts:
-            columns, name = ["value", "source_file"], F.coalesce("source_file", F.lit(""))
-        else:
-            columns, name = ["value"], file_name()
-        rows = self.spark.read.load(self.path, "text", schemas.as_text(columns), **options)
-        # Spark lists the path again, and must not take in a file that has landed since.
-        return rows.withColumn("source_file", name).where(F.col("source_file").isin(self.names))
-
-
-def file_name() -> Column:
-    """The name of the file that a row is read from. Spark gives it percent-encoded."""
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
-
-
-def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Turn whole files, held in ``value``, into a ``record`` per row with the file's ``header``.
-
-    Each file also has one row without a record. Its header is null if its quoting is broken.
-    """
-    kept = [name for name in files.columns if name != "value"]
-    texts = files.withColumn("value", F.ltrim("value", F.lit("﻿")))
-    value, pieces = F.col("value"), F.col("pieces")
-    if dialect.multiline:
-        cut = with_costly_column(texts, "pieces", csv.leading_records(value))
-        is_sound = F.octet_length(F.array_join(pieces, "")) == F.octet_length(value)
-    else:
-        cut, is_sound = texts.withColumn("pieces", F.split(value, "\n")), F.lit(True)
-    filled = F.filter(pieces, lambda piece: ~piece.isin("", "\r", "\n", "\r\n"))
-    records = F.when(is_sound, filled).otherwise(F.array(F.lit(None).cast("string")))
-    listed = with_costly_column(cut, "records", records)
-    header = _names(_without_line_end(F.get("records", 0)), dialect)
+    """The deliveries at a path. ``listing`` has the ``source_file`` of each file, empty or not."""
+
+    def __init__(self, spark: SparkSession, path: str, dialect: Dialect = STANDARD):
+        self._scan = CsvScan(spark, [str(path)], dialect)
+        files, url = self._scan.listing(), F.col("file_path")
+        depth = F.regexp_count(F.parse_url(url, F.lit("PATH")), F.lit("/"))
+        levels = depth - Location(spark, path).depth() - url.rlike(_PART).cast("int")
+        if strays := files.where(levels > 1).take(1):
+            raise ValueError(
+                f"{path} may hold only files and source_file=<name> folders, not {strays[0][0]}."
+            )
+        self.listing = files.select(delivery_name(url).alias("source_file"))
+
+    def read(self, layout: Layout) -> DataFrame:
+        """The layout's columns as text, with ``source_file`` and ``record_fault``.
+
+        See :meth:`CsvScan.read` for the faults. One file never affects the rows of another.
+        """
+        rows = self._scan.read(layout, source_file=delivery_name(F.col("_metadata.file_path")))
+        return rows.select("record.*", "tags.source_file", F.col("fault").alias("record_fault"))
+
+    def not_in(self, ledger: DataFrame, at_once: int) -> Iterator["Deliveries"]:
+        """The deliveries that are no ``source_file`` of a ledger, in groups, by order of name.
+
+        Spark compares the two. Only one group's names leave it, so that no other file is read.
+        """
+        name = F.col("source_file")
+        new = self.listing.join(ledger.select(name), "source_file", "anti").distinct()
+        waiting = new
+        while names := [row.source_file for row in waiting.orderBy(name).take(at_once)]:
+            group = copy.copy(self)
+            group.listing = self.listing.where(name.isin(names))
+            group._scan = self._scan.only(delivery_name(F.col("_metadata.file_path")).isin(names))
+            yield group
+            if len(names) < at_once:
+                break
+            waiting = new.where(name > names[-1])
+
+
+def delivery_name(url: Column) -> Column:
+    """The name of the delivery that the file with this URL belongs to."""
+    # Spark escapes a name once to make it a folder, and once more to make that a URL.
+    folder = _unescaped(_unescaped(F.regexp_extract(url, _PART, 1)))
     return (
-        with_costly_column(listed.select(*kept, "records"), "header", header)
-        .select(*kept, "header", F.posexplode("records").alias("place", "record"))
-        .withColumn("record", F.when(F.col("place") > 0, _without_line_end(F.col("record"))))
-        .drop("place")
-    )
-
-
-def bind_columns(
-    records: DataFrame, columns: Sequence[str], dialect: Dialect, *, by_name: bool
-) -> DataFrame:
-    """Take ``columns`` out of the records of :func:`split_files` and add ``record_fault``."""
-    header, record, fields = F.col("header"), F.col("record"), F.col("fields")
-    file_fault = F.when(header.isNull(), _BROKEN_QUOTING)
-    if by_name:
-        absent = (F.when(~F.array_contains(header, name), name) for name in columns)
-        lacking = F.concat_ws(", ", *absent)
-        file_fault = file_fault.when(lacking != "", F.concat(F.lit("header lacks "), lacking))
-        places = [F.array_position(header, name).cast("int") - 1 for name in columns]
-        width = F.size(header)
-    else:
-        places, width = range(len(columns)), len(columns)
-    fault = F.when(fields.isNull(), _BROKEN_QUOTING).when(F.size(fields) > width, "too many fields")
-
-    rows = records.where(record.isNull() == file_fault.isNotNull())
-    return with_costly_column(rows, "fields", _fields(record, dialect)).select(
-        *(
-            null_if_empty(_value(F.get(fields, place), dialect)).alias(name)
-            for name, place in zip(columns, places)
-        ),
-        *(name for name in records.columns if name not in ("header", "record")),
-        F.coalesce(file_fault, fault).alias("record_fault"),
-    )
-
-
-def _split_in_parallel(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """What :func:`split_files` gives, from a scan of the files' lines."""
-    # A split is always read in the same order, so these numbers survive a task's retry.
-    numbered = lines.select(
-        F.struct("_metadata.file_path", F.col("source_file").alias("name")).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-    if dialect.multiline:
-        block = F.struct("split", F.floor(F.col("line_no") / BLOCK_LINES).alias("number"))
-        assembled = join_lines(numbered.withColumn("block", block), crlf=True)
-        broken = assembled.files.dropna().select("source_file", F.lit(0).alias("record_no"))
-        records = assembled.records.unionByName(broken, allowMissingColumns=True)
-    else:
-        records = numbered.select(
-            "source_file",
-            F.struct("split", "line_no").alias("record_no"),
-            _without_line_end(F.col("line_text")).alias("text"),
-        ).where(F.col("text") != "")
-    stored = store(records)
-    headers = stored.groupBy("source_file").agg(
-        F.min("record_no").alias("first"),
-        _names(F.min_by("text", "record_no"), dialect).alias("header"),
+        F.when(~url.rlike(_PART), _unescaped(F.substring_index(url, "/", -1)))
+        .when(url.contains(f"/source_file={_UNNAMED}/"), "")
+        .otherwise(folder)
     )
-    return lookup(stored, store(headers), ["source_file"]).select(
-        F.col("source_file.name").alias("source_file"),
-        "header",
-        F.when(F.col("record_no") != F.col("first"), F.col("text")).alias("record"),
-    )
-
-
-def _without_line_end(record: Column) -> Column:
-    line = F.rtrim(record, F.lit("\n"))
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields, still in their quotes; null if its quoting is broken."""
-    if dialect.escape != '"':
-        return csv.backslash_fields(record)
-    fields = csv.doubled_quote_fields(record)
-    # Multi-line records were checked when they were cut out of their file.
-    is_closed = ~csv.ends_inside_quotes(record, starts_inside=False)
-    return fields if dialect.multiline else F.when(is_closed, fields)
-
-
-def _value(field: Column, dialect: Dialect) -> Column:
-    return csv.doubled_quote_value(field) if dialect.escape == '"' else csv.backslash_value(field)
 
 
-def _names(header: Column, dialect: Dialect) -> Column:
-    return F.transform(_fields(header, dialect), lambda field: _value(field, dialect))
+def _unescaped(text: Column) -> Column:
+    """Resolve percent escapes. A plus sign, and a percent sign that starts none, are themselves."""
+    guarded = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))

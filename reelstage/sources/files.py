@@ -1,37 +1,25 @@
 """CSV and Avro files."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstage.operators.cleaning import conform_schema, with_inferred_types
+from reelstage.sources.csv_layout import NO_RECORDS, ByName, ByPosition, Headerless, Layout
+from reelstage.sources.csv_scan import CsvScan
+from reelstage.sources.csv_text import Dialect
+
 # Spark's own Avro format. Unlike the short name "avro", it needs no extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """How a CSV file escapes quotes, and whether a quoted value may hold line breaks."""
-
-    escape: str
-    multiline: bool
-
-    @property
-    def options(self) -> dict[str, str | bool]:
-        """Reader and writer options that keep every value as it is, padding included."""
-        return {
-            "escape": self.escape,
-            # Left unset, this makes the reader take a NUL character before a quote for an escape.
-            "charToEscapeQuoteEscaping": self.escape,
-            "multiLine": self.multiline,
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-        }
-
+# The writer option that says how the names of the written files begin.
+FILE_PREFIX = "mapreduce.output.basename"
 
 # What databases and spreadsheets write (RFC 4180).
 STANDARD = Dialect(escape='"', multiline=True)
-# The same without line breaks in values, which lets Spark split a large file without a shuffle.
+# The same without line breaks in values, so that a broken quote spoils only its own line.
 SINGLE_LINE = Dialect(escape='"', multiline=False)
 # What Spark writes by default: one record per line, and a backslash before an inner quote.
 BACKSLASH = Dialect(escape="\\", multiline=False)
@@ -42,19 +30,36 @@ def read_csv(
     path: str | list[str],
     schema: StructType | None = None,
     *,
+    columns: Sequence[str] | None = None,
     header: bool = True,
     dialect: Dialect = STANDARD,
 ) -> DataFrame:
-    """Read CSV files; an empty field is null.
-
-    Without ``schema`` the header names the columns and all of them are text. Files whose headers
-    disagree then fail the read instead of being mixed up. With ``schema`` columns bind by position.
+    """Read CSV files of any size in parallel; an empty or absent field is null.
 
-    The header shows how lines end. A file without one is taken to end them in line feeds, since the
-    first line break in it may lie inside a value.
+    By default the header names the columns, all of them are text, and all files must have the same
+    header. With ``columns`` only those are read, wherever each file's header has them. With
+    ``schema`` columns bind by position and are converted. A wrong header, broken quoting, a surplus
+    field or a value that doesn't fit fails the query, so no row is ever lost or guessed at.
+    """
+    if columns and (schema or not header):
+        raise ValueError("Columns are found by a header, and a schema binds by position.")
+    scan = CsvScan(spark, path if isinstance(path, list) else [str(path)], dialect)
+    layout = ByName(columns) if columns else _positions(scan, schema, header)
+    fault = F.col("fault")
+    failure = F.raise_error(F.format_string("Cannot read %s: %s.", "tags.file", fault))
+    is_record = F.when(fault.isNull(), True).when(fault == NO_RECORDS, False).otherwise(failure)
+    texts = scan.read(layout, file=F.col("_metadata.file_name")).where(is_record).select("record.*")
+    if schema is None:
+        return texts
+    return conform_schema(texts, {f.name: methodcaller("try_cast", f.dataType) for f in schema})
+
+
+def read_csv_inferred(spark: SparkSession, path: str | list[str], **reading) -> DataFrame:
+    """Read as :func:`read_csv` does, with missing-value markers as null and inferred types.
+
+    One aggregation over all values chooses the types. Large files are surveyed only once for both.
     """
-    reader = spark.read.options(header=header, enforceSchema=schema is not None, **dialect.options)
-    return reader.csv(path, schema=schema, lineSep=None if header else "\n")
+    return with_inferred_types(read_csv(spark, path, **reading))
 
 
 def write_csv(
@@ -72,3 +77,18 @@ def write_avro(df: DataFrame, path: str) -> None:
 def read_avro(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a folder of Avro files."""
     return spark.read.load(path, format=AVRO, schema=schema)
+
+
+def _positions(scan: CsvScan, schema: StructType | None, header: bool) -> Layout:
+    """As in Spark's own reader, a column without a name of its own is told apart by its place."""
+    if schema is not None:
+        return ByPosition(schema.names) if header else Headerless(schema.names)
+    labels = scan.first_header()
+    if not header:
+        return Headerless([f"_c{place}" for place in range(len(labels))])
+    folded = [label.lower() for label in labels]
+    names = [
+        label if label and folded.count(label.lower()) == 1 else f"{label or '_c'}{place}"
+        for place, label in enumerate(labels)
+    ]
+    return ByPosition(names, dict(zip(names, labels)))

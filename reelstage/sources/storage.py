@@ -1,10 +1,12 @@
 """Small file operations on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+_made_by_this_run: set[str] = set()
 
 
 class Location:
@@ -32,23 +34,31 @@ class Location:
         matches = self.file_system.globStatus((self / pattern).path)
         return self / matches[-1].getPath().getName() if matches else None
 
-    def files(self) -> list["File"]:
-        """The visible files that this path or glob pattern matches, or that lie below a match."""
+    def sizes(self) -> dict[str, int]:
+        """The size of everything in this folder, if it exists, hidden or not."""
+        entries = self.file_system.listStatus(self.path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+    def total_size(self) -> int:
+        """The bytes in this file or below this folder, if it exists. No file is opened."""
+        return self.file_system.getContentSummary(self.path).getLength() if self.exists() else 0
 
-        def walk(entry, folders: tuple[str, ...] | None) -> Iterator[File]:
-            path = entry.getPath()
-            name = path.getName()
-            if entry.isFile():
-                if _is_visible(name):
-                    yield File(folders or (), name, entry.getLen())
-            elif folders is None or _is_visible(name):
-                for child in self.file_system.listStatus(path):
-                    yield from walk(child, () if folders is None else (*folders, name))
+    def depth(self) -> int:
+        """The number of steps from the root of the file system."""
+        return self.file_system.makeQualified(self.path).depth()
 
-        matches = self.file_system.globStatus(self.path)
-        if not matches:
-            raise FileNotFoundError(self.uri)
-        return [file for match in matches for file in walk(match, None)]
+    def own(self, name: str) -> "Location":
+        """A free name in this folder that this run is about to use, and may later remove."""
+        entry = self / name
+        if entry.exists():
+            raise FileExistsError(entry.uri)
+        _made_by_this_run.add(entry.uri)
+        return entry
+
+    def remove_if_own(self) -> bool:
+        """Delete this path if this run made it, or wrote the folder it is in. Tells if it did."""
+        is_own = not _made_by_this_run.isdisjoint([self.uri, self.uri.rpartition("/")[0]])
+        return is_own and self.file_system.delete(self.path, True)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file to a path that is free, making the folders that lead there."""
@@ -56,6 +66,23 @@ class Location:
         if target.exists() or not self.file_system.rename(self.path, target.path):
             raise FileExistsError(target.uri)
 
+    def move_or_copy_to(self, target: "Location") -> None:
+        """Rename this file or folder to a free path or, if renaming fails, copy it there."""
+        try:
+            self.move_to(target)
+        except (OSError, Py4JJavaError):
+            files, copy = self.file_system, _java(self.spark, "org.apache.hadoop.fs.FileUtil").copy
+            copy(files, self.path, files, target.path, False, False, files.getConf())
+
+    def peek(self, size: int) -> bytes:
+        """At most that many bytes from the start of this file, unpacked if it is compressed."""
+        streams = _java(self.spark, "org.apache.spark.sql.execution.datasources.CodecStreams")
+        stream = streams.createInputStream(self.file_system.getConf(), self.path)
+        try:
+            return bytes(self.spark._jvm.java.io.BufferedInputStream(stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:
@@ -74,13 +101,13 @@ class Location:
         draft.move_to(target)
 
 
-@dataclass(frozen=True)
-class File:
-    """A file, with the sub-folders that lead to it from the folder that was listed."""
-
-    folders: tuple[str, ...]
-    name: str
-    size: int
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of all that Spark has listed for a scan, which itself skips empty files."""
+    spark = scan.sparkSession
+    # In one call, since ``inputFiles`` would fetch them from the JVM one by one.
+    urls = _java(spark, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
+    listed = pa.array(urls.split("\n") if urls else [], pa.string())
+    return spark.createDataFrame(pa.table({"file_path": listed}))
 
 
 def _java(spark: SparkSession, name: str):

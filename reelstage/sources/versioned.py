@@ -41,7 +41,7 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
+        self.path = str(path).rstrip("/")
         self.versions = Location(spark, self.path) / "_versions"
 
     def current(self) -> "Version":
@@ -120,7 +120,7 @@ class Version:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return just those rows as stored."""
         part = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.folder.path}/{part}"
+        path = Location(self.folder.spark, self.folder.path).own(part).uri
         typed = rows.select(*table.schema.names).to(table.schema)
         typed.write.save(path, format=table.file_format, **table.options)
         self.parts.setdefault(table.name, []).append(part)

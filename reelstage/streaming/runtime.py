@@ -1,17 +1,11 @@
 """Reading landed files as a stream, and writing each batch exactly once."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelstage import schemas
-from reelstage.functions.values import time_literal
-from reelstage.sources.deliveries import bind_columns, file_name, split_files
-from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope
 from reelstage.sources.versioned import TableFolder, Version
 
@@ -22,39 +16,7 @@ def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first."""
-    return _reader(spark, schema, files_per_batch).parquet(path)
-
-
-def read_csv_arrivals(
-    spark: SparkSession,
-    path: str,
-    header: Sequence[str],
-    files_per_batch: int | None = None,
-    *,
-    dialect: Dialect = STANDARD,
-    by_name: bool = True,
-    faulty: bool = False,
-) -> DataFrame:
-    """Stream the CSV files that land in a folder as a feed with the text columns in ``header``.
-
-    Files are read as strictly as by the batch jobs. The feed has the sound records; with ``faulty``
-    it has the others instead, and a row for each unreadable file, with their ``record_fault``.
-    ``source_file`` is a file's name and ``arrived_at`` its modification time in UTC.
-    """
-    texts = _reader(spark, schemas.as_text(["value"]), files_per_batch).text(path, wholetext=True)
-    modified = F.unix_micros("_metadata.file_modification_time")
-    arrived_at = F.timestamp_add("MICROSECOND", modified, time_literal(date(1970, 1, 1)))
-    files = texts.withColumns({"source_file": file_name(), "arrived_at": arrived_at})
-    rows = bind_columns(split_files(files, dialect), header, dialect, by_name=by_name)
-    is_sound = F.col("record_fault").isNull()
-    return rows.where(~is_sound) if faulty else rows.where(is_sound).drop("record_fault")
-
-
-def stream_faults(
-    faults: DataFrame, output_path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Quarantine, as Parquet, what :func:`read_csv_arrivals` gives with ``faulty``."""
-    return start(faults.writeStream.option("path", output_path), output_path, interval)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
@@ -92,9 +54,10 @@ def start_updates(
     )
 
 
-def _reader(
-    spark: SparkSession, schema: StructType, files_per_batch: int | None
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataStreamReader:
+    """A reader that takes every file that lands, however old it says it is."""
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

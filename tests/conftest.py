@@ -1,4 +1,6 @@
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
 from reelstage import settings
+from reelstage.sources import published, storage
 from tests import awkward_archive
 
 # Each example is a whole list of rows and costs a Spark job, so there are few of them.
@@ -61,3 +64,14 @@ def archive() -> str:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return awkward_archive.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def start_new_run(monkeypatch) -> Callable[[], None]:
+    """Makes the library forget which files it has written, as a new process would."""
+
+    def start() -> None:
+        monkeypatch.setattr(storage, "_made_by_this_run", set())
+        monkeypatch.setattr(published, "_RUN", uuid.uuid4().hex[:12])
+
+    return start

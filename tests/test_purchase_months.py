@@ -37,7 +37,8 @@ def test_only_months_with_small_files_are_merged_and_only_once(table, tmp_path):
     assert snapshot(tmp_path) == before
 
 
-def test_files_of_an_earlier_run_are_superseded_but_kept(spark, table, tmp_path):
+def test_files_of_an_earlier_run_are_superseded_but_kept(spark, table, tmp_path, start_new_run):
+    start_new_run()
     before = snapshot(tmp_path)
     MonthlyPurchases(spark, tmp_path).compact()
     assert bag(table.read()) == ROWS

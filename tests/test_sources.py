@@ -2,7 +2,6 @@
 
 import csv
 import gzip
-import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from reelstage import schemas, settings
-from reelstage.sources import files, published, scratch
+from reelstage.sources import files, scratch
 from reelstage.sources.catalog import lasting_location, trial_table
+from reelstage.sources.csv_layout import ByName
 from reelstage.sources.database import DatabaseTable, database_url
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.versioned import Table, TableFolder
@@ -83,11 +83,13 @@ def test_deliveries_keep_their_names(spark, tmp_path, in_parts):
         escaped = name.replace("%", "%25").replace("[", "%5B").replace("]", "%5D")
         place = f"source_file={escaped}/part.csv" if in_parts else name
         write_csv_file(tmp_path / place, [["x", "y"], [name, "1"]], "\r\n")
-    assert Deliveries(spark, tmp_path).names == names
-    assert bag(Deliveries(spark, tmp_path).read_by_name(["x"])) == bag((n, n, None) for n in names)
-    assert bag(
-        Deliveries(spark, tmp_path, skip=names[::2]).read_by_name(["y"])
-    ) == {("1", names[1], None): 1}
+    listed = Deliveries(spark, tmp_path)
+    assert bag(listed.listing) == bag(zip(names))
+    assert bag(listed.read(ByName(["x"]))) == bag((n, n, None) for n in names)
+    groups = listed.not_in(frame(spark, [(names[0],)], "source_file string"), at_once=1)
+    assert [bag(new.read(ByName(["y"]))) for new in groups] == [
+        {("1", name, None): 1} for name in names[1:]
+    ]
 
 
 def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
@@ -95,8 +97,9 @@ def test_patterns_missing_paths_and_stray_folders(spark, tmp_path):
         write_csv_file(tmp_path / name, [["x"], [name]])
     listed = Deliveries(spark, tmp_path / "*.csv")
     write_csv_file(tmp_path / "landed later.csv", [["y"], ["1"]])
-    assert bag(listed.read_by_name(["x"])) == {("a.csv", "a.csv", None): 1}
-    assert Deliveries(spark, tmp_path).names == ["a.csv", "b.txt", "landed later.csv"]
+    assert bag(listed.read(ByName(["x"]))) == {("a.csv", "a.csv", None): 1}
+    names = ["a.csv", "b.txt", "landed later.csv"]
+    assert bag(Deliveries(spark, tmp_path).listing) == bag(zip(names))
     with pytest.raises(FileNotFoundError):
         Deliveries(spark, tmp_path / "absent")
     write_csv_file(tmp_path / "older/d.csv", [["x"]])
@@ -111,7 +114,8 @@ def test_skipped_deliveries_are_not_opened(spark, tmp_path, place):
         path = tmp_path / place.format(name)
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(content)
-    read = Deliveries(spark, tmp_path, skip=["old one.csv.gz"]).read_by_name(["x"])
+    ledger = frame(spark, [("old one.csv.gz",)], "source_file string")
+    (read,) = (new.read(ByName(["x"])) for new in Deliveries(spark, tmp_path).not_in(ledger, 9))
     assert bag(read) == {("1", "new one.csv.gz", None): 1}
 
 
@@ -123,82 +127,12 @@ def test_each_delivery_binds_by_its_own_header(spark, tmp_path):
     )
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"y,x\ny3,x3\n"))
     (tmp_path / "empty.csv").write_text("")
-    read = Deliveries(spark, tmp_path).read_by_name(["x", "y"]).select("x", "y")
+    read = Deliveries(spark, tmp_path).read(ByName(["x", "y"])).select("x", "y")
     assert bag(read) == bag([("x1", "y1"), ("x2", "y2"), ("x3", "y3"), ("x4", "y4")])
-    faults = Deliveries(spark, tmp_path).read_by_name(["z"]).select("record_fault")
+    faults = Deliveries(spark, tmp_path).read(ByName(["z"])).select("record_fault")
     assert bag(faults) == {("header lacks z",): 4}
 
 
-@pytest.fixture
-def splitting(spark):
-    """A session for which a file of a few hundred bytes is large, and is read in many splits."""
-    session = spark.newSession()
-    session.conf.set(settings.LARGE_FILE_BYTES, "30")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    return session
-
-
-@pytest.mark.parametrize("large, line_end", [(False, "\n"), (False, "\r\n"), (True, "\n")])
-def test_reading_by_position_marks_surplus_fields(spark, splitting, tmp_path, large, line_end):
-    rows = [["first", "second"], ["1", "a,\nb"], ["2,"], ["3", "c", ""], ["4", "d", "e\nf"]]
-    path = write_csv_file(tmp_path / "f.csv", rows, line_end)
-    read = Deliveries(splitting if large else spark, path).read_by_position(["a", "b"])
-    surplus = "too many fields"
-    assert bag(read.drop("source_file")) == bag(
-        [("1", "a,\nb", None), ("2,", None, None), ("3", "c", surplus), ("4", "d", surplus)]
-    )
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_file_is_read_by_many_tasks(splitting, tmp_path, line_end):
-    rng = random.Random(2)
-    values = [None, "plain", '"', '",', "\n", 'a\r\n\n"b"\n', ',"\n', "line\n" * 90]
-    rows = [(str(number), rng.choice(values), rng.choice(values)) for number in range(80)]
-    write_csv_file(tmp_path / "large.csv", [("n", "a", "b"), *rows], line_end)
-    write_csv_file(tmp_path / "small.csv", [("n", "a", "b"), ("80", "x", "y")])
-    read = Deliveries(splitting, tmp_path).read_by_name(["n", "a", "b"]).drop("record_fault")
-    assert bag(read) == bag([*((*row, "large.csv") for row in rows), ("80", "x", "y", "small.csv")])
-
-
-@pytest.mark.parametrize("dialect", [files.STANDARD, files.SINGLE_LINE, files.BACKSLASH])
-def test_rows_and_faults_do_not_depend_on_file_size(spark, splitting, tmp_path, dialect):
-    rng, filler = random.Random(3), "2,x\n" * 20
-    pieces = ['"', '""', ",", ',"', '",', "\n", "\r\n", "\\", "a", "a"]
-    texts = {f"f{n}": "a,b\n" + filler + "".join(rng.choices(pieces, k=6)) for n in range(40)}
-    texts |= {
-        "good": f"\ufeff\na,b\r\n{filler}",
-        "open": f'a,b\n1,"open\n{filler}',
-        "stray": f'a,b\n1,"big" mug\n{filler}',
-        "lacking": f"a,c\n{filler}",
-    }
-    for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
-    small, large = (
-        bag(Deliveries(session, tmp_path, dialect).read_by_name(["a", "b"]))
-        for session in (spark, splitting)
-    )
-    assert small == large
-    assert small["2", "x", "good", None] == 20
-    assert small[None, None, "lacking", "header lacks b"] == 1
-    assert all(small[None, None, name, "broken quoting"] == 1 for name in ("open", "stray"))
-
-
-def test_published_export_replaces_only_what_exports_wrote(spark, tmp_path):
-    of_earlier_run = tmp_path / f"export-{'0' * 12}-{'0' * 8}-00000.csv"
-    of_earlier_run.write_text("n\n99\n")
-    (tmp_path / "_notes").write_text("not ours")
-    for _ in range(2):
-        published.publish_csv(numbers(spark, 3), str(tmp_path))
-    with pytest.raises(Exception, match="stop"):
-        published.publish_csv(
-            numbers(spark, 3).select(F.raise_error("stop").cast("int")), str(tmp_path)
-        )
-    read = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
-    assert bag(read) == bag([("0",), ("1",), ("2",)])
-    assert {path.name for path in tmp_path.glob("_*")} == {"_notes", published.SUPERSEDED}
-    assert (tmp_path / published.SUPERSEDED / of_earlier_run.name).exists()
-
-
 def test_cluster_refuses_a_local_warehouse(spark, monkeypatch):
     monkeypatch.setattr(settings, "is_single_machine", lambda _: False)
     with pytest.raises(RuntimeError, match="warehouse"):

@@ -9,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelstage import schemas
+from reelstage import schemas, settings
 from reelstage.analytics.inputs import review_totals
 from reelstage.plans import purchases
 from reelstage.plans.logs import parse_logs
 from reelstage.plans.purchase_quarantine import PURCHASE_QUARANTINE
-from reelstage.plans.reviews import current_reviews, label_reviews
+from reelstage.plans.reviews import REVIEW_LAYOUT, current_reviews, label_reviews
 from reelstage.sources.datasets import TABLES, read_table
 from reelstage.sources.versioned import TableFolder
 from reelstage.streaming import matching, staging, totals
-from reelstage.streaming.runtime import read_arrivals, read_csv_arrivals
+from reelstage.streaming.intake import CsvIntake
+from reelstage.streaming.runtime import read_arrivals
 from tests.support import bag, write_csv_file
 
 
@@ -134,12 +135,36 @@ def test_csv_files_as_a_running_stream(spark, tmp_path):
     header, landed = ["cid", "review_str", "id_review"], datetime(2021, 3, 14, 2, 30)
     path = write_csv_file(tmp_path / "in/week 1.csv", [header, ["1", "so\ngood", "7"]])
     os.utime(path, (0, landed.replace(tzinfo=timezone.utc).timestamp()))
-    feed = read_csv_arrivals(spark, str(tmp_path / "in"), header)
-    query = totals.stream_customer_totals(feed, str(tmp_path / "out"), interval="1 second")
+    paths = f"{tmp_path}/feed", f"{tmp_path}/bad"
+    intake = CsvIntake(spark, f"{tmp_path}/in", REVIEW_LAYOUT, *paths)
+    query = totals.stream_customer_totals(intake.feed(), str(tmp_path / "out"), interval="1 second")
     try:
+        intake.start().awaitTermination()
         query.processAllAvailable()
     finally:
         query.stop()
     assert bag(
         TableFolder(spark, tmp_path / "out").read(totals.CUSTOMER_SENTIMENT)
     ) == {("1", 1, 1, landed): 1}
+
+
+def test_intake_splits_large_files_and_takes_each_file_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.LARGE_FILE_BYTES, 100)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    rows = [(str(number), "7", "so\ngood") for number in range(100)]
+    write_csv_file(tmp_path / "in/week[1].csv", [REVIEW_LAYOUT.columns, *rows, (*rows[0], "more")])
+    paths = f"{tmp_path}/feed", f"{tmp_path}/bad"
+    CsvIntake(session, f"{tmp_path}/in", REVIEW_LAYOUT, *paths).start().awaitTermination()
+    assert len(list(tmp_path.glob("feed/batch-*/*.parquet"))) > 3
+
+    # Without its commit, Spark takes the batch for unfinished and replays it.
+    for commit in tmp_path.glob("feed/_checkpoint/commits/*"):
+        commit.unlink()
+    (tmp_path / "in/open.csv").write_text('id_review,cid,review_str\n1,2,"open')
+    CsvIntake(session, f"{tmp_path}/in", REVIEW_LAYOUT, *paths).start().awaitTermination()
+    feed = spark.read.parquet(f"{paths[0]}/batch-*").where("record_fault IS NULL")
+    assert bag(feed.select(*REVIEW_LAYOUT.columns)) == bag(rows)
+    assert bag(spark.read.parquet(paths[1]).select("source_file", "record_fault")) == bag(
+        [("week[1].csv", "too many fields"), ("open.csv", "broken quoting")]
+    )

@@ -71,6 +71,7 @@ def test_restart_finishes_the_rest_and_a_third_start_changes_nothing(
     assert bag(workflow.ledger().select("dataset", "source_file", "status", "rows_added")) == bag(
         [
             ("reviews", "week1.csv", "done", 4),
+            ("reviews", "header only.csv", "done", 0),
             ("logs", "good.csv", "done", 2),
             ("logs", "cut.csv", "refused", 0),
             ("logs", "null.csv", "refused", 0),
@@ -112,12 +113,38 @@ def test_first_start_creates_the_table_and_a_later_one_notices_lost_files(
 def test_overlapping_starts_load_a_file_once(spark, workflow, tmp_path, monkeypatch):
     screen = purchases.screen_purchases
 
-    def overtaken(raw):
+    def overtaken(raw, **options):
         monkeypatch.undo()
         Workflow(spark, tmp_path / "raw", tmp_path / "staging").load_purchases()
-        return screen(raw)
+        return screen(raw, **options)
 
     monkeypatch.setattr(purchases, "screen_purchases", overtaken)
     with pytest.raises(FileExistsError):
         workflow.load_purchases()
     assert workflow.folders["purchases"].read(PURCHASES).count() == 3
+
+
+def test_backlog_is_published_in_groups_and_an_empty_file_waits(workflow, tmp_path):
+    def ledger():
+        return bag(workflow.ledger().select("source_file", "fault"))
+
+    workflow.files_at_once = 3
+    (tmp_path / "raw/purchases/begun.csv").touch()
+    write_csv_file(tmp_path / "raw/purchases/headerless.csv", PURCHASE_FILES["good.csv"][1:])
+    workflow.load_purchases()
+    assert workflow.folders["purchases"].current().number == 3
+    assert len(ledger()) == 4 and ("headerless.csv", "wrong header") in ledger()
+
+    write_csv_file(tmp_path / "raw/purchases/begun.csv", PURCHASE_FILES["good.csv"], "\r")
+    workflow.load_purchases()
+    assert workflow.folders["purchases"].read(PURCHASES).count() == 5
+
+
+def test_idle_start_reads_no_staged_row(workflow, tmp_path):
+    workflow.run()
+    # Filled with junk on purpose: opening any of them would fail the start.
+    for name in ("labels", "logs", "purchases", "export"):
+        for part in tmp_path.glob(f"staging/*/{name}/*/part-*"):
+            part.write_bytes(b"?" * part.stat().st_size)
+    totals = workflow.run().select("rows_read", "rows_in_output")
+    assert bag(totals) == bag([(0, 4), (0, 2), (0, 3)])
