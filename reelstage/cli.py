@@ -1,7 +1,7 @@
 """The command line: one sub-command per job.
 
-The exit status is 0 if all went well, 3 if the job finished but refused some files, and 1 if it
-failed.
+The exit status is 0 if all went well, 3 if the job finished but refused some files, 4 if an erasure
+has left superseded files for you to destroy, and 1 if the job failed.
 """
 
 import inspect
@@ -9,39 +9,41 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage import reports, schemas
 from reelstage.functions.text import KEYWORD
-from reelstage.plans.logs import stage_logs
-from reelstage.plans.purchases import PurchaseTable, stage_purchases
-from reelstage.plans.reviews import stage_reviews
+from reelstage.plans.erasure import erase_from_workflow
+from reelstage.plans.logs import LOG_LAYOUT, stage_logs
+from reelstage.plans.purchase_intake import take_in_uploads
+from reelstage.plans.purchase_runs import PurchaseRun, roll_back_run
+from reelstage.plans.purchases import LOADED, PURCHASE_LAYOUT, PurchaseTable, stage_purchases
+from reelstage.plans.reviews import REVIEW_LAYOUT, stage_reviews
 from reelstage.plans.screening import REFUSED
 from reelstage.plans.table_workflow import TableWorkflow
 from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
 from reelstage.sources.catalog import CatalogTable, lasting_location
 from reelstage.sources.database import DatabaseTable
-from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD
+from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD, read_csv
+from reelstage.sources.versioned import TableFolder
 from reelstage.streaming import staging, totals
-from reelstage.streaming.runtime import read_csv_arrivals, stream_faults
+from reelstage.streaming.intake import CsvIntake
 
-SUCCESS, SOME_FILES_REFUSED = 0, 3
+SUCCESS, SOME_FILES_REFUSED, FILES_LEFT_TO_DESTROY = 0, 3, 4
 
 _DIALECTS = {"standard": STANDARD, "single_line": SINGLE_LINE, "backslash": BACKSLASH}
 # The database login is read from these variables, so that it never shows in a process list.
 _LOGIN = {"user": "REELSTAGE_DB_USER", "password": "REELSTAGE_DB_PASSWORD"}
-_REVIEW_HEADER = ["cid", "review_str", "id_review"]
-# Each stream and the usual header of its files.
+# Each stream and the layout of its files.
 _STREAMS = {
-    "reviews": (staging.stream_review_labels, _REVIEW_HEADER),
-    "logs": (staging.stream_logs, schemas.LOG_TEXT.names),
-    "purchases": (staging.stream_purchases, schemas.PURCHASE_COLUMNS),
-    "log_counts": (totals.stream_log_counts, schemas.LOG_TEXT.names),
-    "customer_totals": (totals.stream_customer_totals, _REVIEW_HEADER),
+    "reviews": (staging.stream_review_labels, REVIEW_LAYOUT),
+    "logs": (staging.stream_logs, LOG_LAYOUT),
+    "purchases": (staging.stream_purchases, PURCHASE_LAYOUT),
+    "log_counts": (totals.stream_log_counts, LOG_LAYOUT),
+    "customer_totals": (totals.stream_customer_totals, REVIEW_LAYOUT),
 }
 _PURCHASE_TABLE = "user_purchase"
 _ROWS_SHOWN = 100
@@ -95,6 +97,28 @@ def _purchases(spark: SparkSession, options: Namespace) -> int:
     return _show(report, F.col("status") == REFUSED)
 
 
+def _intake(spark: SparkSession, options: Namespace) -> int:
+    table = PurchaseRun(TableFolder(spark, options.table_path), options.run_id)
+    reading = _reading(options, options.export_path)
+    report = take_in_uploads(spark, options.upload_path, table, options.export_path, **reading)
+    return _show(report, F.col("status") != LOADED)
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    folder = TableFolder(spark, options.table_path)
+    print("Removed", roll_back_run(folder, options.run_id, options.export_path), "rows.")
+
+
+def _erase(spark: SparkSession, options: Namespace) -> int:
+    customers = read_csv(spark, options.customers_file, columns=["customer_id"])
+    erasure = erase_from_workflow(customers, Workflow(spark, "", options.staging_path))
+    print(f"Deleted {erasure.reviews_deleted} reviews and {erasure.logs_deleted} logs.")
+    print(f"Took the customer out of {erasure.purchases_unlinked} purchase lines.")
+    if erasure.left_to_destroy:
+        print("To complete the erasure, destroy:", *erasure.left_to_destroy, sep="\n")
+    return FILES_LEFT_TO_DESTROY if erasure.left_to_destroy else SUCCESS
+
+
 def _workflow(spark: SparkSession, options: Namespace) -> int:
     paths = options.raw_path, options.staging_path
     how = {"dialect": _DIALECTS[options.dialect], "retry_delay": options.retry_delay}
@@ -108,22 +132,18 @@ def _workflow(spark: SparkSession, options: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    stream, usual_header = _STREAMS[options.name]
-    feed = partial(
-        read_csv_arrivals,
-        spark,
-        options.input_path,
-        options.header or usual_header,
-        dialect=_DIALECTS[options.dialect],
-        by_name=options.name != "purchases",
-    )
+    stream, layout = _STREAMS[options.name]
+    feed_path = _beside(options.output_path, "feed")
     report_path = options.report_path or _beside(options.output_path, "report")
-    running = [
-        stream(feed(), options.output_path, options.interval),
-        stream_faults(feed(faulty=True), report_path, options.interval),
-    ]
-    for query in running:
-        query.awaitTermination()
+    dialect = _DIALECTS[options.dialect]
+    intake = CsvIntake(spark, options.input_path, layout, feed_path, report_path, dialect=dialect)
+    taking_in = intake.start(options.interval)
+    if options.interval:
+        stream(intake.feed(), options.output_path, options.interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        taking_in.awaitTermination()
+        stream(intake.feed(), options.output_path).awaitTermination()
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -148,9 +168,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True)
-        if run is not _report:
+        reads_deliveries = run not in (_report, _rollback, _erase)
+        if reads_deliveries:
             command.add_argument("--dialect", choices=_DIALECTS, default="standard")
-        if run not in (_report, _workflow):
+        if reads_deliveries and run is not _workflow:
             command.add_argument("--report_path", help="by default the output path plus _report")
         return command
 
@@ -168,10 +189,14 @@ def _parser() -> ArgumentParser:
         place.add_argument("--table_path", help="folder of the table, if not in the warehouse")
         place.add_argument("--jdbc_url", help="load into this database instead of the catalog")
 
+    of_run = "table_path", "run_id", "export_path"
+    job("intake", _intake, "load uploads as a run that can be undone", "upload_path", *of_run)
+    job("rollback", _rollback, "undo one run of the intake and export again", *of_run)
+    job("erase", _erase, "erase customers from a workflow", "customers_file", "staging_path")
+
     stream = job("stream", _stream, "handle CSV files as they land", "input_path", "output_path")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
-    stream.add_argument("--header", nargs="+", help="the files' columns, if not the usual ones")
 
     report = job("report", _report, "write a report as Parquet", "data_dir", "output_path")
     report.add_argument("name", choices=reports.REPORTS, metavar="name", help="one of %(choices)s")

@@ -1,10 +1,11 @@
 """Keeping the current version of rows that are delivered more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstage import settings
 from reelstage.operators.joins import lookup
 from reelstage.sources.scratch import measure
 from reelstage.sources.versioned import Table, Version
@@ -56,3 +57,38 @@ def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame)
     kept = lookup(stored.where(F.col("_file").isin(touched)), replaced, names, "anti")
     draft.append(table, kept.drop("_file").unionByName(rows.select(*table.schema.names)))
     draft.retire(table, touched)
+
+
+def rewrite_matches(
+    draft: Version,
+    table: Table,
+    key: Column,
+    keys: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+) -> int:
+    """Write the files again in which a row's ``key`` is among the distinct ``keys``.
+
+    ``change`` gets all rows of those files, with the flag ``is_match``, and returns the rows that
+    take their place. Other files stay as they are. Returns the number of matching rows.
+    """
+    if not draft.has(table):
+        return 0
+    stored = draft.read(table).withColumns({"_file": F.col("_metadata.file_name"), "_key": key})
+    wanted = keys.toDF("_key").withColumn("is_match", F.lit(True))
+    matches = lookup(stored.select("_key", "_file"), wanted, ["_key"], "semi")
+    count, touched = matches.agg(F.count("*"), F.collect_set("_file")).first()
+    if count:
+        marked = lookup(stored.where(F.col("_file").isin(touched)), wanted, ["_key"])
+        draft.append(table, change(marked.fillna({"is_match": False})))
+        draft.retire(table, touched)
+    return count
+
+
+def with_copies(df: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, if at all. Many copies take many tasks."""
+    run, copies = settings.task_rows(df.sparkSession), F.col(count)
+    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run)))
+    runs = df.where(copies > 0).withColumn("_first", firsts)
+    dealt = runs.repartition(settings.shuffle_partitions(df.sparkSession), *runs.columns)
+    numbers = F.sequence(F.lit(1), F.least(F.lit(run), copies - F.col("_first")))
+    return dealt.withColumn("_first", F.explode(numbers)).drop(count, "_first")

@@ -86,7 +86,7 @@ def with_texts(**paths: str) -> str:
     """
 
 
-FIELD_TEXTS = with_texts(
+_PATHS = dict(
     date_text="log/logDate",
     device="log/device",
     location="log/location",
@@ -94,6 +94,7 @@ FIELD_TEXTS = with_texts(
     ip="log/ipAddress",
     phone_number="log/phoneNumber",
 )
+FIELD_TEXTS = with_texts(**_PATHS)
 _DATE = r"""
     CASE WHEN regexp_full_match(date_text, '\d\d-\d\d-\d{4}') AND date_text NOT LIKE '%-0000'
          THEN try_strptime(date_text, '%m-%d-%Y')::DATE END
@@ -144,3 +145,14 @@ REFRESHED_DATES_SQL = f"""
            count(*) AS rows_after, rows_after > rows_before AS changed
     FROM ({PARSED}) GROUP BY log_date
 """
+
+EVOLVED_LOGS_SQL = f"""
+    SELECT nullif(id_review, '') AS id_review, {FIELDS},
+           CASE WHEN is_new THEN version END AS app_version,
+           CASE WHEN is_new AND regexp_full_match(seconds, '[0-9]{{1,9}}') THEN seconds::INT END
+               AS session_seconds,
+           1 + is_new::INT AS schema_version
+    FROM (SELECT *, {_DATE} AS log_date, arrived_at >= '2021-10-01' AS is_new
+          FROM ({with_texts(**_PATHS, version="log/appVersion", seconds="log/session/seconds")}))
+    WHERE NOT malformed
+"""

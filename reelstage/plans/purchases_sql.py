@@ -168,3 +168,9 @@ COMPACTED_MONTHS_SQL = f"""
            coalesce(sum(quantity::DECIMAL(20, 0) * unit_price), 0)::DECIMAL(38, 3) AS net_amount
     FROM ({TABLE_AFTER_LOAD_SQL}) GROUP BY invoice_month
 """
+
+TABLE_AFTER_ROLLBACK_SQL = f"""
+    {PURCHASES_SQL} UNION ALL {LOADED_FILES_SQL} AND source_file IN (
+        SELECT source_file FROM purchase_raw GROUP BY source_file
+        HAVING min(arrived_at) < '2022-02-01' OR min(arrived_at) >= '2022-03-01')
+"""

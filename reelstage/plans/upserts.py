@@ -22,6 +22,8 @@ from reelstage.sources.scratch import scratch_path, store
 from reelstage.sources.versioned import Table, TableFolder, Version
 
 LINE_KEY = ("invoice_number", "stock_code")
+# The mark of the last version in which copies of a line were made one.
+DEDUPLICATED_IN = "deduplicated_in"
 # The text stays in the table, because it decides between versions that arrived together.
 CURRENT_REVIEWS = Table(
     "reviews",
@@ -123,6 +125,7 @@ def remove_doubled_purchases(folder: TableFolder) -> DataFrame:
         lines = draft.read(PURCHASES).groupBy(*PURCHASE_COLUMNS)
         counted = store(lines.agg(F.count("*").alias("copies")))
         draft.replace(PURCHASES, counted)
+        draft.marks[DEDUPLICATED_IN] = draft.number
     return counted
 
 

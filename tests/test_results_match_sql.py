@@ -16,12 +16,16 @@ from reelstage.analytics import (
 )
 from reelstage.analytics import reports_sql as analytics_sql
 from reelstage.plans import (
+    erasure,
+    erasure_sql,
     log_fields,
     log_partitions,
+    log_schemas,
     logs,
     logs_sql,
     purchase_ledger,
     purchase_quarantine,
+    purchase_runs,
     purchase_steps,
     purchases,
     purchases_sql,
@@ -43,6 +47,9 @@ def dimension_members(spark, data_dir):
 
 
 SQL = {
+    erasure.customer_erasure: erasure_sql.ROWS_AROUND_ERASURE_SQL,
+    log_schemas.log_schema_evolution: logs_sql.EVOLVED_LOGS_SQL,
+    purchase_runs.purchase_load_rollback: purchases_sql.TABLE_AFTER_ROLLBACK_SQL,
     review_text.review_sentiment: reviews_sql.REVIEW_LABELS_SQL,
     review_text.review_tokenize: reviews_sql.TOKEN_COUNTS_SQL,
     review_text.review_stop_word_removal: reviews_sql.STOP_WORD_COUNTS_SQL,
