@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,10 @@ _PEEKING_THREADS = 32
 
 
 class CsvScan:
-    """The visible files at or below some paths or glob patterns, as listed when this is made."""
+    """The visible files at or below some paths or glob patterns, as listed when this is made.
+
+    ``urls`` has all of them, empty ones included.
+    """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], dialect: Dialect):
         self.spark, self.paths, self.dialect = spark, list(paths), dialect
@@ -54,10 +58,7 @@ class CsvScan:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise FileNotFoundError(error.getMessageParameters()["path"]) from error
             raise
-
-    def listing(self) -> DataFrame:
-        """The ``file_path`` of every listed file, as a URL. Empty files are included."""
-        return input_files(self._files)
+        self.urls = input_files(self._files)
 
     def only(self, condition: Column) -> "CsvScan":
         """The scan of the files whose ``_metadata`` meet a condition. Others aren't opened."""
@@ -97,7 +98,7 @@ class CsvScan:
             return source.mapInArrow(partial(read, dialect=self.dialect, **how), schema)
 
         parts, large = [], files.where(self._is_large())
-        if not large.isEmpty():
+        if self._may_have_large_files() and not large.isEmpty():
             scans = self._line_scans(large)
             splits = self._plan_splits(scans, large.select(_file(), tagged), layout)
             whole = whole.unionByName(_seams_as_files(splits.frame, layout))
@@ -118,6 +119,12 @@ class CsvScan:
         is_long = F.col("_metadata.file_size") > settings.large_file_bytes(self.spark)
         return is_long | F.col("_metadata.file_name").rlike(_COMPRESSED)
 
+    def _may_have_large_files(self) -> bool:
+        """A test on the listing's totals, which spares a small input the planning of a query."""
+        size = int(str(self._files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        is_compressed = pc.match_substring_regex(self.urls, _COMPRESSED)
+        return size > settings.large_file_bytes(self.spark) or is_compressed.true_count > 0
+
     def _line_scans(self, large: DataFrame) -> dict[str, DataFrame]:
         """The lines of the large files, by the line end at which they are cut.
 

@@ -116,7 +116,7 @@ def read_splits(lines: Batches, dialect: Dialect, line_end: str) -> Batches:
             split = first_line.drop_columns("value").to_pylist()[0]
             if rest is None:
                 rest = b'"' if split["enters_inside"] else b""
-            records = split_records(rest + text, dialect)
+            records = split_records(rest + text if rest else text, dialect)
             rows = _rows(records, Binding(split["places"], split["width"]), first_line["tags"])
             yield rows if count else rows[1:]
             rest, count = records.rest, count + len(records)
@@ -127,13 +127,14 @@ def read_splits(lines: Batches, dialect: Dialect, line_end: str) -> Batches:
 def _splits(lines: Batches, line_end: str) -> Iterator[tuple[tuple[int, int], Iterator]]:
     """Per file and split, its blocks: that key, the row of the first line, and the text."""
 
-    def blocks() -> Iterator[tuple[tuple[int, int], pa.RecordBatch, bytes]]:
+    def blocks() -> Iterator[tuple[tuple[int, int], pa.RecordBatch, memoryview]]:
         for batch in lines:
             files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
             changes = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
             for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-                own = pa.ListArray.from_arrays([start, end], batch["value"].cast(pa.binary()))
-                text = pc.binary_join(own, line_end.encode())[0].as_py() + line_end.encode()
+                own = batch["value"][start:end].cast(pa.binary())
+                ended = pc.binary_join_element_wise(own, b"", line_end.encode())
+                text = memoryview(ended.buffers()[2])[: ended.total_values_length]
                 yield (int(files[start]), int(splits[start])), batch.slice(start, 1), text
 
     return groupby(blocks(), key=lambda block: block[0])

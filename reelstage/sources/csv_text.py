@@ -56,6 +56,7 @@ class Records:
     """
 
     values: pa.Array
+    is_empty: np.ndarray
     firsts: np.ndarray
     widths: np.ndarray
     is_broken: np.ndarray
@@ -73,8 +74,9 @@ class Records:
 
     def column(self, place: int) -> pa.Array:
         """Each record's field at that place; null if it is empty or absent."""
-        fields = self.values.take(pa.array(self.firsts + place, mask=self.widths <= place))
-        return pc.if_else(pc.equal(pc.binary_length(fields), 0), None, fields)
+        fields = np.minimum(self.firsts + place, len(self.values) - 1)
+        is_null = (self.widths <= place) | self.is_empty[fields]
+        return self.values.take(pa.array(fields, mask=is_null))
 
 
 def outline(text: bytes, dialect: Dialect, inside: bool = False) -> Outline:
@@ -110,12 +112,13 @@ def split_records(text: bytes, dialect: Dialect) -> Records:
         values = pc.if_else(is_quoted, pc.replace_substring(values, "\\\\", "\\"), values)
 
     lasts = np.flatnonzero(data[ends] != _COMMA)
-    rest = text[ends[lasts].max(initial=-1) + 1 :]
+    rest = bytes(text[ends[lasts].max(initial=-1) + 1 :])
     is_record = ~_ends_line(data[ends[lasts] - 1])
     lasts, widths = lasts[is_record], np.diff(lasts, prepend=-1)[is_record]
     has_stray = np.diff(np.searchsorted(runs.strays, ends[lasts]), prepend=0) > 0
     is_broken = has_stray if broken_lines is None else broken_lines
-    return Records(values, lasts - widths + 1, widths, is_broken, rest)
+    is_empty = np.diff(bounds, prepend=0) == 0
+    return Records(values, is_empty, lasts - widths + 1, widths, is_broken, rest)
 
 
 class _QuoteRuns:

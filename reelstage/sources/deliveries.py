@@ -7,6 +7,8 @@ that cut it into parts, a folder ``source_file=<name>``. A delivery is known by
 import copy
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,16 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, path: str, dialect: Dialect = STANDARD):
         self._scan = CsvScan(spark, [str(path)], dialect)
-        files, url = self._scan.listing(), F.col("file_path")
-        depth = F.regexp_count(F.parse_url(url, F.lit("PATH")), F.lit("/"))
-        levels = depth - Location(spark, path).depth() - url.rlike(_PART).cast("int")
-        if strays := files.where(levels > 1).take(1):
+        urls = self._scan.urls
+        # Any scheme and host, and then two steps more than the path itself has.
+        too_deep = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Location(spark, path).depth() + 2}}}"
+        deliveries = pc.replace_substring_regex(urls, _PART, "/parts")
+        if strays := urls.filter(pc.match_substring_regex(deliveries, too_deep)):
             raise ValueError(
-                f"{path} may hold only files and source_file=<name> folders, not {strays[0][0]}."
+                f"{path} may hold only files and source_file=<name> folders, not {strays[0]}."
             )
-        self.listing = files.select(delivery_name(url).alias("source_file"))
+        files = spark.createDataFrame(pa.table({"url": urls}))
+        self.listing = files.select(delivery_name(F.col("url")).alias("source_file"))
 
     def read(self, layout: Layout) -> DataFrame:
         """The layout's columns as text, with ``source_file`` and ``record_fault``.

@@ -101,13 +101,12 @@ class Location:
         draft.move_to(target)
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of all that Spark has listed for a scan, which itself skips empty files."""
-    spark = scan.sparkSession
+def input_files(scan: DataFrame) -> pa.Array:
+    """The URLs of all files that Spark has listed for a scan, which itself skips empty ones."""
     # In one call, since ``inputFiles`` would fetch them from the JVM one by one.
-    urls = _java(spark, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
-    listed = pa.array(urls.split("\n") if urls else [], pa.string())
-    return spark.createDataFrame(pa.table({"file_path": listed}))
+    join = _java(scan.sparkSession, "org.apache.hadoop.util.StringUtils").join
+    urls = join("\n", scan._jdf.inputFiles())
+    return pa.array(urls.split("\n") if urls else [], pa.string())
 
 
 def _java(spark: SparkSession, name: str):
