@@ -1,17 +1,21 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
-Markup is stripped, leaving one line per block of text. Page furniture leaves nothing, and moving
-from one container to another leaves blank lines, as it does in indented source. The lengths of the
-lines are summed over a sliding window. A region begins where that sum surges and ends where it
-dives to nothing; the heaviest regions that belong together are the article.
+Markup is stripped, leaving one line per block of text. Menus, and moving from one container to the
+one beside it, leave blank lines. The lengths of the lines are summed over a sliding window. A
+region rises with a surge of that sum and ends where it dives to nothing. The heaviest region is
+the article, with its title and any heavy region that continues it.
+
+A label such as ``sidebar`` only casts doubt on an element: its text goes if the article is found
+elsewhere, and stays if the article is found in it.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +44,10 @@ _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("p pre blockquote figcaption caption address dt dd summary".split())
 _GROUPS = set("ul ol dl li table thead tbody tfoot tr td th figure details hgroup".split())
 _CONTAINERS = set("html body div section article main center fieldset".split())
-_FURNITURE = set("nav aside header footer form menu dialog".split())
+_FURNITURE = set("nav aside header footer menu dialog".split())
 _CONTROLS = set("button select svg template canvas object video audio".split())
-_BLOCKS = _PROSE | _GROUPS | _CONTAINERS | _FURNITURE | {"hr"}
+_BLOCKS = _PROSE | _GROUPS | _CONTAINERS | _FURNITURE | {"hr", "form"}
+_MAY_BE_DOUBTED = _BLOCKS - {"html", "body", "main"}
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = set(
@@ -52,45 +57,112 @@ _FURNITURE_WORDS = set(
     notice pager pagination popup promo recommended related replies reply search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that may stand beside those in a label without changing what it says.
+_NEUTRAL_WORDS = set(
+    """area articles bar block body bottom box button buttons container content form global icons
+    inner item items left link links list main page panel post posts primary right secondary section
+    site slot stories text thread top unit wrap wrapper""".split()
+)
+# What a line of a site's small print says.
+_SMALL_PRINT = re.compile(
+    r"©|\bcopyright (?:\(c\) )?\d|all rights reserved|\b(?:uses?|accept|our) cookies", re.IGNORECASE
+)
+_SMALL_PRINT_CHARS = 300
 # How much more text counts in an article element, and again under a title. Both together decide.
 _FAVOUR = 3
+# The most lines that stand between a title and its article's body, such as a byline and a lead.
+_LEAD_LINES = 3
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element. ``container`` is where its children's lines lie; an article has just one."""
+    """An element. Its children's lines lie in ``container``; an article has just one.
+
+    ``doubt`` is the nearest element, from this one upward, whose label suggests furniture.
+    ``start`` is the number of lines before it, and ``own_lines`` spans the lines that lie in it.
+    """
 
     name: str
     parent: "_Element | None"
     label: str = ""
     is_furniture: bool = False
     container: "_Element | None" = None
+    doubt: "_Element | None" = None
     has_title: bool = False
-    is_layout: bool = False
+    start: int = 0
+    own_lines: range = range(0)
+
+    def ancestry(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
-@dataclass
+@dataclass(eq=False)
 class _Line:
+    """A block's text, which is empty for a menu. Links and small print add no ``weight``."""
+
     text: str
     weight: int
     element: _Element
     container: _Element
 
 
+class _Region(NamedTuple):
+    """The lines from ``start`` to before ``end``, of which ``core`` is the heaviest."""
+
+    start: int
+    end: int
+    weight: int
+    core: _Line
+    is_titled: bool
+    is_declared: bool
+
+    def merit(self) -> tuple[bool, int]:
+        favour = _FAVOUR ** (self.is_titled + self.is_declared)
+        return self.is_titled and self.is_declared, favour * self.weight
+
+
+def line_block_regions(lengths: Sequence[int], window: int, surge: int) -> Iterator[range]:
+    """The lines from the foot of each surge to the next dive, without blank ones at either end."""
+    totals = [0, *accumulate([*lengths, *[0] * window])]
+    foot, has_surged = None, False
+    for place, (before, after) in enumerate(zip(totals, totals[window:])):
+        has_surged |= after - before >= max(surge, 1)
+        if after == before:
+            if has_surged:
+                yield range(foot, place)
+            foot, has_surged = None, False
+        elif foot is None and lengths[place]:
+            foot = place
+
+
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The article of one page, with its blocks parted by blank lines.
 
-    Text surges where ``window`` lines hold ``surge`` characters outside links, or as many as any
-    window of the page does, so that a short article is found too.
+    Text surges where ``window`` lines hold ``surge`` characters outside links, or as many as the
+    page's longest line or a title has, so that a short article is found too.
     """
-    lines = _without_furniture(*_strip_markup(page))
-    laid_out: list[_Line | None] = [None] * window
-    for line, following in zip(lines, [*lines[1:], None]):
-        laid_out.append(line)
-        if following is None or following.container is not line.container:
-            laid_out.extend([None] * window)
-    regions = list(_regions(laid_out, window, surge))
-    return "\n\n".join(line.text for line in _article(regions, lines))
+    lines, declares_article = _strip_markup(page)
+    regions = _regions(lines, window, surge)
+    if anchors := [region for region in regions if region.is_titled or region.is_declared]:
+        anchor = max(anchors, key=lambda r: (r.merit()[0], not r.core.element.doubt, r.merit()))
+        trusted = {None, *anchor.core.element.ancestry()}
+        regions = [region for region in regions if region.core.element.doubt in trusted]
+    elif declares_article:
+        regions = [region for region in regions if not region.core.element.doubt]
+    if not regions:
+        return ""
+
+    # Without the doubted lines, the parts of an article that an advert has cut are one region.
+    core = max(regions, key=_Region.merit).core
+    trusted = {None, *core.element.ancestry()}
+    lines = [line for line in lines if line.element.doubt in trusted]
+    regions, place = _regions(lines, window, surge), lines.index(core)
+    start, end = _with_continuations(regions, sum(r.end <= place for r in regions), lines, surge)
+    article = lines[_title(lines, start, place) : end]
+    return "\n\n".join(line.text for line in article if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -115,72 +187,126 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
-def _regions(lines: list[_Line | None], window: int, surge: int) -> Iterator[list[_Line]]:
-    """The lines from the foot of each surge to the next dive."""
-    totals = [0, *accumulate(line.weight if line else 0 for line in lines)]
-    sums = [end - start for start, end in zip(totals, totals[window:])]
-    peak = max(sums)
-    if marked := [s for s, line in zip(sums, lines) if line and line.container.has_title]:
-        peak = min(peak, max(marked))
-    foot, has_surged = 0, False
-    for position, total in enumerate(sums):
-        has_surged |= total >= max(min(surge, peak), 1)
-        if not total:
-            if has_surged:
-                yield [line for line in lines[foot:position] if line]
-            foot, has_surged = position, False
-
-
-def _article(regions: list[list[_Line]], lines: list[_Line]) -> list[_Line]:
-    """The lines of the heaviest family of regions, with the title before and what they enclose."""
-
-    def family(container: _Element) -> object:
-        """Sibling sections that are marked alike hold one article."""
-        is_section = container.name == "section" or (container.name == "div" and container.label)
-        return (container.parent, container.name, container.label) if is_section else container
-
-    weights, declared = Counter(), set()
-    for region in regions:
-        container = region[0].container
-        is_marked = container.name in ("article", "main")
-        favour = _FAVOUR ** (is_marked + container.has_title)
-        weights[family(container)] += favour * sum(line.weight for line in region)
-        if is_marked and container.has_title:
-            declared.add(container)
-    if not weights:
-        return []
-    chosen = max(weights, key=lambda found: (found in declared, weights[found]))
-    places = [k for k, line in enumerate(lines) if family(line.container) == chosen]
-    first, names = places[0], [line.element.name for line in lines]
-    while first and names[first] != "h1" and names[first - 1] in ("h1", "h2"):
+def _regions(lines: list[_Line], window: int, surge: int) -> list[_Region]:
+    """Lay the lines out with their blank ones, and describe the regions that arise."""
+    lengths, numbers = [], []
+    for number, line in enumerate(lines):
+        blanks = _blank_lines(lines[number - 1], line) if number else 0
+        lengths += [0] * blanks + [line.weight]
+        numbers += [number] * (blanks + 1)
+    titles = [line.weight for line in lines if line.element.name == "h1" or _is_declared(line)]
+    regions = []
+    for found in line_block_regions(lengths, window, min(surge, max(lengths, default=0), *titles)):
+        start, end = numbers[found[0]], numbers[found[-1]] + 1
+        own = lines[start:end]
+        core, weight = max(own, key=lambda line: line.weight), sum(line.weight for line in own)
+        is_titled = any(line.element.name == "h1" for line in own)
+        is_titled &= weight >= surge or _is_declared(core)
+        regions.append(_Region(start, end, weight, core, is_titled, _is_declared(core)))
+    return regions
+
+
+def _is_declared(line: _Line) -> bool:
+    return line.container.name in ("article", "main")
+
+
+def _blank_lines(before: _Line, line: _Line) -> int:
+    """What the markup between two lines leaves. Sections that are marked alike run on."""
+    one, other = before.container, line.container
+    if before.element.doubt is not line.element.doubt:
+        return 3
+    if one is other:
+        return 0 if line.text or one.name == "article" else 2
+    if "article" in (one.name, other.name) or one.has_title and _around(other) is not one:
+        return 3
+    if _around(one) is other or _around(other) is one:
+        return 2
+    is_section = one.name == "section" or (one.name == "div" and one.label)
+    is_alike = (one.parent, one.name, one.label) == (other.parent, other.name, other.label)
+    return 1 if is_section and is_alike else 3
+
+
+def _around(container: _Element) -> _Element | None:
+    return container.parent and container.parent.container
+
+
+def _with_continuations(
+    regions: list[_Region], main: int, lines: list[_Line], surge: int
+) -> tuple[int, int]:
+    """The span of a region and of the heavy ones that go on after links, or beside it."""
+    article = regions[main]
+
+    def continues(edge: _Line, other: _Region) -> bool:
+        own, beside = edge.container, other.core.container
+        if other.weight < 2 * surge:
+            return False
+        if own is beside:
+            return True
+        is_whole = own.has_title and article.end - article.start > _LEAD_LINES
+        if is_whole or own.name in ("article", "td") or own.parent is not beside.parent:
+            return False
+        return other.weight >= (article.weight if own.has_title else article.weight / 2)
+
+    first = last = main
+    while first and continues(lines[regions[first].start], regions[first - 1]):
         first -= 1
-    return lines[first : places[-1] + 1]
-
-
-def _without_furniture(lines: list[_Line], elements: list[_Element]) -> list[_Line]:
+    while last + 1 < len(regions) and continues(lines[regions[last].end - 1], regions[last + 1]):
+        last += 1
+    return regions[first].start, regions[last].end
+
+
+def _title(lines: list[_Line], start: int, core: int) -> int:
+    """Where the article begins: at its title, if that lies in its region or shortly before."""
+    titles = [k for k in range(start, core + 1) if lines[k].element.name == "h1"]
+    if titles:
+        return start if lines[core].container.name == "article" else titles[0]
+    for number in reversed(range(max(start - _LEAD_LINES - 1, 0), start)):
+        if not lines[number].text:
+            break
+        if lines[number].element.name == "h1":
+            return number
+    return start - (start > 0 and lines[start - 1].element.name == "h2")
+
+
+def _embed(lines: list[_Line], elements: list[_Element]) -> None:
+    """Let what lies between two lines of a container, such as a figure, lie in that container."""
+    hosts: dict[_Element, _Element] = {}
     for element in elements:
-        element.is_furniture |= element.parent.is_furniture
-    return [line for line in lines if not line.element.is_furniture]
-
-
-def _strip_markup(page: str) -> tuple[list[_Line], list[_Element]]:
-    """One line per block of text that isn't just links, and all elements in page order."""
+        around = element.parent.container
+        is_enclosed = around.own_lines.start < element.start < around.own_lines.stop
+        if element.parent in hosts:
+            hosts[element] = hosts[element.parent]
+        elif is_enclosed and around.name not in ("", "html", "body") and element.name != "article":
+            hosts[element] = around
+    for line in lines:
+        line.container = hosts.get(line.container, line.container)
+
+
+def _strip_markup(page: str) -> tuple[list[_Line], bool]:
+    """One line per block of text outside furniture, and whether the page has an article element."""
     root = _Element("", None)
     root.container = root
     stack, open_names, elements, lines = [root], Counter(), [], []
-    pieces, link_chars, in_link, muted_at = [], 0, False, 0
+    pieces, links, link_chars, in_link, muted_at = [], 0, 0, False, 0
 
     def end_line() -> None:
-        nonlocal link_chars, in_link
-        if text := " ".join("".join(pieces).split()):
-            element = stack[-1]
-            if element.name in _PROSE or 2 * link_chars <= len(text):
-                # Text directly in a plain division or cell is a paragraph of the container around.
-                is_paragraph = element.name in ("div", "td") and not element.label
-                container = (element.parent if is_paragraph else element).container
-                lines.append(_Line(text, max(len(text) - link_chars, 1), element, container))
+        nonlocal links, link_chars, in_link
+        element = stack[muted_at - 1]
+        if not element.is_furniture and (text := " ".join("".join(pieces).split())):
+            # Text directly in a plain division or cell is a paragraph of the container around.
+            is_paragraph = element.name in ("div", "td") and not element.label
+            container = (element.parent if is_paragraph else element).container
+            line = _Line(text, max(len(text) - link_chars, 1), element, container)
+            if _is_menu(line, links, link_chars):
+                line.text, line.weight = "", 0
+            elif _is_small_print(line):
+                line.weight = 0
+            else:
+                first = container.own_lines.start if container.own_lines else len(lines)
+                container.own_lines = range(first, len(lines) + 1)
+            lines.append(line)
         pieces.clear()
-        link_chars, in_link = 0, False
+        links, link_chars, in_link = 0, 0, False
 
     def close(name: str) -> None:
         nonlocal muted_at
@@ -206,6 +332,7 @@ def _strip_markup(page: str) -> tuple[list[_Line], list[_Element]]:
             pieces.append(" ")
         elif name == "a":
             in_link = not slash and "href" in attributes.lower()
+            links += in_link
         if slash:
             close(name)
         elif name not in _VOID and not attributes.endswith(("'/", '"/', " /")):
@@ -213,36 +340,56 @@ def _strip_markup(page: str) -> tuple[list[_Line], list[_Element]]:
                 close("p")
                 if stack[-1].name in _CLOSED_BY_SIBLING.get(name, ()):
                     close(stack[-1].name)
-            element = _open(name, attributes, stack[-1])
+            element = _open(name, attributes, stack[-1], len(lines))
             if is_block or element.is_furniture or open_names[name]:
                 muted_at = muted_at or (len(stack) if element.is_furniture and not is_block else 0)
                 stack.append(element)
                 elements.append(element)
                 open_names[name] += 1
     end_line()
-    return lines, elements
+    _embed(lines, elements)
+    return lines, any(element.name == "article" for element in elements)
+
+
+def _is_menu(line: _Line, links: int, link_chars: int) -> bool:
+    """A paragraph is a menu only if it has several links and no more than a mark between them."""
+    if line.element.name in _PROSE:
+        return links > 1 and len(line.text) - link_chars <= 3 * (links - 1)
+    return 2 * link_chars > len(line.text)
+
+
+def _is_small_print(line: _Line) -> bool:
+    may_be = line.container.name != "article" and len(line.text) < _SMALL_PRINT_CHARS
+    return may_be and bool(_SMALL_PRINT.search(line.text))
 
 
-def _open(name: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(name, parent, container=parent.container)
-    in_article = parent.container.name == "article"
-    words = set()
+def _open(name: str, attributes: str, parent: _Element, start: int) -> _Element:
+    around = parent.container
+    element = _Element(name, parent, container=around, doubt=parent.doubt, start=start)
+    in_article = around.name == "article"
+    labels = []
     if "=" in attributes:
-        label = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(_LABEL.findall(attributes))).lower()
-        words = set(re.findall("[a-z]+", label))
-        element.label = " ".join(sorted(words))
-    marks = (words & _FURNITURE_WORDS) | ({name} & (_FURNITURE | _CONTROLS))
-    if name in ("html", "body", "main") or (in_article and marks == {"header"}):
-        marks = set()
-    element.is_furniture = bool(marks or (attributes and _HIDDEN.search(attributes)))
+        given = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(_LABEL.findall(attributes))).lower()
+        labels = [set(re.findall("[a-z]+", label)) for label in given.split()]
+        element.label = " ".join(sorted(set().union(*labels)))
+    is_own_header = around.name in ("article", "main")
+    harmless = {"header"} if is_own_header else set()
+    telling = (words - _NEUTRAL_WORDS - harmless for words in labels)
+    is_labelled = any(words and words <= _FURNITURE_WORDS for words in telling)
+    # An article within one that has begun is, by the HTML standard, a comment on it.
+    is_comment = name == "article" and in_article and around.own_lines
+    if name in _MAY_BE_DOUBTED and (is_labelled or name == "form"):
+        element.doubt = element
+    element.is_furniture = bool(
+        (parent.is_furniture and name != "main")
+        or is_comment
+        or name in _CONTROLS
+        or (name in _FURNITURE and not (name == "header" and is_own_header))
+        or (attributes and _HIDDEN.search(attributes))
+    )
     # A cell that holds paragraphs is a column of the page; its own text belongs to its table.
     if (name in _CONTAINERS or name == "td") and not in_article:
         element.container = element
-    if name == "main" or (name == "h1" and parent.container.name in ("article", "main")):
-        # Whatever wraps the main content is layout, however it is labelled.
-        ancestor = parent.container.parent if name == "h1" else parent
-        while ancestor and not ancestor.is_layout:
-            ancestor.is_furniture, ancestor.is_layout, ancestor = False, True, ancestor.parent
-    if name == "h1":
-        parent.container.has_title = True
+    if name == "h1" and not element.is_furniture:
+        around.has_title = True
     return element

@@ -1,8 +1,12 @@
 """All pages here are made up for these tests, the broken ones included."""
 
+import random
+import re
+from html import unescape
+
 import pytest
 
-from reelstage.llm.html_text import extract_main_text, main_text
+from reelstage.llm.html_text import extract_main_text, line_block_regions, main_text, page_texts
 from tests.support import bag, frame
 
 ONE, TWO, THREE = (
@@ -27,6 +31,19 @@ PAGES = {
     "wrapped": f"<form><div class='with-sidebar'><article>{BODY}{MENU}</article>"
     f"<div class='sidebar'>{NOISE}</div></div></form>",
     "table": f"<table><tr><td>{MENU}</td><td>{BODY}</td><td><p>{NOISE}</p></td></tr></table>",
+    "tagged": f"<article class='post tag-social has-comments'>{BODY}</article><p>{NOISE}</p>",
+    "mislabelled": f"<div class='sidebar'>{BODY}</div><div><p>{NOISE}</p></div>",
+    "in a form": f"<form><div class='page with-sidebar'><div class='post'>{BODY}</div>"
+    f"<div class='extra'><p>{NOISE}</p></div></div></form>",
+    "misleading words": f"<article><h1>Title</h1><p>{ONE}</p><pre><span class='comment'>Short."
+    f"</span></pre><section id='related-work'><p>{TWO}</p></section><p>{THREE}</p></article>",
+    "lead": f"<h1>Title</h1><div class='lead'>{ONE}</div><div class='body'><p>Short.</p>"
+    f"<p>{TWO}</p><p>{THREE}</p></div>",
+    "flat": f"<p>{NOISE}</p><p><a href='/'>Home</a> | <a href='/x'>About</a></p>{BODY}"
+    "<p>© 2020 Someone. All rights reserved.</p>",
+    "nested comments": f"<article>{BODY}{f'<article><p>{NOISE}</p></article>' * 20}</article>",
+    "figures": f"<div><h1>Title</h1><div><div><p>{ONE}</p></div></div><div><p>Short.</p></div>"
+    f"<p>{TWO}</p>{MENU}<p>{THREE}</p></div>",
 }
 
 
@@ -35,6 +52,36 @@ def test_article_is_found_whatever_the_layout(layout):
     assert main_text(f"<html><head><title>Tab</title></head>{PAGES[layout]}</html>") == ARTICLE
 
 
+@pytest.mark.parametrize("window", [1, 3, 5])
+def test_regions_equal_their_definition(window):
+    rng = random.Random(window)
+    for _ in range(500):
+        lengths = rng.choices([0, 0, 0, 5, 30, 90], k=rng.randrange(25))
+        shape = "".join("x" if length else " " for length in lengths)
+        runs = [range(*run.span()) for run in re.finditer(f"x( {{0,{window - 1}}}x)*", shape)]
+        surging = [run for run in runs if any(sum(lengths[k : k + window]) >= 60 for k in run)]
+        assert list(line_block_regions(lengths, window, 60)) == surging
+
+
+def test_surge_and_dive_alone_decide_on_a_page_without_structure():
+    page = f"<p>{NOISE}</p>{MENU}<p>Yes.</p><p>{ONE}</p><p>No.</p>{MENU}<p>{NOISE}</p>"
+    assert main_text(page) == f"Yes.\n\n{ONE}\n\nNo."
+    assert main_text(page, window=40).count(NOISE) == 2
+    assert main_text(f"<p>A {NOISE}</p>{MENU}<p>B {NOISE}</p>") == f"A {NOISE}"
+    assert main_text(f"<div class='ad'>{ONE}</div><div><p>{NOISE}</p></div>") == ONE
+
+
+def test_report_gives_each_pages_article_element(spark, archive):
+    def article(page: str) -> str:
+        blocks = re.split("<(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        texts = (unescape(re.sub("<[^>]*>", "", block.replace("<br>", " "))) for block in blocks)
+        return "\n\n".join(" ".join(text.split()) for text in texts if text.strip())
+
+    pages = spark.read.parquet(f"{archive}/pages.parquet").collect()
+    found = page_texts(spark, archive).select("page_id", "text")
+    assert bag(found) == bag((page.page_id, article(page.html)) for page in pages)
+
+
 def test_text_is_decoded_once_and_white_space_is_folded():
     page = "<p title='a>b'> a &amp;lt; <b>b</b>c<br>\n&#233;&nbsp;1 < 2 <span hidden>no</span></p><P>next"
     assert main_text(page) == "a &lt; bc é 1 < 2\n\nnext"
