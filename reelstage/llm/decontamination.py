@@ -6,36 +6,33 @@ Shared q-grams are counted in diagonal bands that overlap by ``k``, so one band
 (Rasmussen et al., 2006). Windows that reach the bound are aligned within their band. The filter
 loses no match.
 
-The benchmark goes to the tasks in blocks of bounded size, and documents are never shuffled.
+Tasks index the benchmark in blocks of bounded size. Documents are never stored.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstage.llm.batches import (
-    code_points,
-    list_array,
-    offsets,
-    per_text,
-    ranges,
-    sorted_distinct,
-)
-from reelstage.llm.corpus import or_empty, read_corpus_table
-from reelstage.sources.scratch import measure, store
+from reelstage import settings
+from reelstage.llm.batches import blocks, code_points, list_array, offsets, ranges, sorted_distinct
+from reelstage.llm.corpus import IDENTITY, identity, or_empty, read_corpus_table
+from reelstage.operators.joins import lookup
+from reelstage.sources.scratch import measure, store, total_bytes
 
 _MATCHES = "array<struct<item_id:string,start:long,end:long,edits:int>>"
 _SPACE, _GAP = 32, 0
+# From Thai on come the scripts that put no spaces between words.
+_FIRST_UNSPACED = 0x0E00
 _BAND_STEP = 16
-_HITS_AT_ONCE = 500_000
+_HITS_AT_ONCE = 100_000
 _WINDOWS_AT_ONCE = 8192
 
 
@@ -43,18 +40,18 @@ _WINDOWS_AT_ONCE = 8192
 class Overlap:
     """A document leaks an item if ``window`` characters of it occur with at most ``edits`` edits.
 
-    A shorter item must occur whole, with fewer edits in proportion. One of under ``shortest``
-    characters can't be told from chance and never matches. The default window is about 13 words.
+    A shorter item must occur whole, with fewer edits in proportion, and exactly if it has under
+    two q-grams' length. So an item that is just a common word matches many documents. The default
+    window is about 13 words.
     """
 
     window: int = 80
     edits: int = 6
     q: int = 10
-    shortest: int = 20
 
     def __post_init__(self):
-        if not 0 < self.q <= self.shortest <= self.window or self.edits < 0:
-            raise ValueError("Lengths must rise from q over the shortest item to the window.")
+        if not 0 < self.q <= self.window or self.edits < 0:
+            raise ValueError("A q-gram must fit into the window, and edits can't be negative.")
         if (self.edits + 1) * self.q > self.window:
             raise ValueError("So many edits can destroy every q-gram of a window; lower q.")
 
@@ -85,8 +82,9 @@ def find_leaks(
     """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in ``text``, one place.
 
     A leak has the ``item_id`` as text, the ``start`` and ``end`` of a matching window in code
-    points (to within its edits), and its ``edits``. Case, punctuation and spacing are ignored. The
-    corpus is read once per ``block_chars`` of the benchmark.
+    points (to within its edits), and its ``edits``. Case, punctuation and spacing are ignored. A
+    task indexes about ``block_chars`` of the benchmark at a time. The corpus is read once for as
+    much of the benchmark as may be broadcast.
 
     Null and empty texts and items match nothing, long ones are searched whole, and a repeated item
     is reported once. An empty benchmark leaves all documents clean. Every row gives one row,
@@ -124,27 +122,68 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_chars: int
 ) -> DataFrame:
+    """A benchmark too large to send at once is searched in shares, of which only hits are kept."""
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    stored = measure(items.distinct(), chars=F.sum(F.length("text")))
-    blocks = max(math.ceil((stored.metrics["chars"] or 0) / block_chars), 1)
-    found = docs.select(F.struct("*").alias("document"), F.array().cast(_MATCHES).alias("leaks"))
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        index = _Index(stored.frame.where(in_block).toArrow(), overlap)
-        leaks = per_text(index.search, or_empty("document.text"), _MATCHES)
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
-        # Storing the result so far lets go of this block before the next one is fetched.
-        found = store(found) if block < blocks - 1 else found
-    return found
+    stored = measure(items.distinct(), size=total_bytes(items))
+    at_once = max(settings.broadcast_bytes(docs.sparkSession), block_chars)
+    shares = stored.metrics["size"] // at_once + 1
+    document, text = F.struct("*").alias("document"), or_empty("text")
+
+    def leaks(share: int) -> Column:
+        in_share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share
+        search = _searcher(stored.frame.where(in_share).toArrow(), overlap, block_chars)
+        return F.sort_array(F.arrow_udf(search, _MATCHES).asNondeterministic()(text)).alias("leaks")
+
+    if shares == 1:
+        return docs.select(document, leaks(0))
+    hits = [
+        store(docs.select(*identity(), leaks(share)).where(F.size("leaks") > 0).distinct())
+        for share in range(shares)
+    ]
+    together = F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")
+    merged = reduce(DataFrame.union, hits).groupBy(*IDENTITY).agg(together)
+    found = lookup(docs.select(*identity(), document), merged, IDENTITY, nulls_match=True)
+    return found.select("document", F.coalesce("leaks", F.array().cast(_MATCHES)).alias("leaks"))
+
+
+def _searcher(
+    items: pa.Table, overlap: Overlap, block_chars: int
+) -> Callable[[pa.Array], pa.Array]:
+    """Holds each batch of texts against all blocks of the items, with one index at a time."""
+    parts, folding, last = list(blocks(items["text"].combine_chunks(), block_chars)), _Folding(), {}
+
+    def search(batch: pa.Array) -> pa.Array:
+        found = []
+        for number, part in enumerate(parts):
+            if number not in last:
+                last.clear()
+                last[number] = _Index(items[part], overlap, folding)
+            found.append(pa.concat_arrays([last[number].search(batch[p]) for p in blocks(batch)]))
+        owners = np.concatenate([pc.list_parent_indices(lists).to_numpy() for lists in found])
+        matches = pa.concat_arrays([lists.flatten() for lists in found]).take(np.argsort(owners))
+        return list_array(np.bincount(owners, minlength=len(batch)), matches)
+
+    return search
+
+
+class _Folding:
+    @cached_property
+    def table(self) -> np.ndarray:
+        """For each code point, its lower case if it is a letter or digit, and else a space."""
+        points = np.arange(0x110000, dtype=np.uint32)
+        points[0xD800:0xE000] = _SPACE
+        text = points.tobytes().decode("utf-32-le")
+        lowered = code_points(pc.utf8_lower(pa.scalar(text)).as_py())
+        return np.where(np.char.isalnum(points.view("U1")), lowered, np.uint32(_SPACE))
 
 
 class _Index:
     """The q-grams of one block of the benchmark. Each task builds its own tables."""
 
-    def __init__(self, items: pa.Table, overlap: Overlap):
+    def __init__(self, items: pa.Table, overlap: Overlap, folding: _Folding):
         self._ids = items["item_id"].combine_chunks()
         self._texts = items["text"].combine_chunks()
-        self._overlap = overlap
+        self._overlap, self._folding = overlap, folding.table
         self._lanes = _BAND_STEP + overlap.edits
 
     @cached_property
@@ -169,28 +208,35 @@ class _Index:
         """A hash table of q-grams: their positions by bucket, and each bucket's bounds and use."""
         items, rule = self._items, self._overlap
         lengths = items.ends - items.starts
-        positions = ranges(
-            items.starts, np.where(lengths >= rule.shortest, lengths - rule.q + 1, 0)
-        )
+        positions = ranges(items.starts, (lengths - rule.q + 1).clip(min=0))
         bits = min(max(len(positions).bit_length() + 6, 10), 24)
         buckets = _gram_hashes(items.chars, rule.q)[positions] >> (32 - bits)
         sizes = np.bincount(buckets, minlength=1 << bits)
         return positions[np.argsort(buckets)], offsets(sizes).astype(np.int32), sizes > 0, 32 - bits
 
     @cached_property
-    def _folding(self) -> np.ndarray:
-        """For each code point, its lower case if it is a letter or digit, and else a space."""
-        points = np.arange(0x110000, dtype=np.uint32)
-        points[0xD800:0xE000] = _SPACE
-        text = points.tobytes().decode("utf-32-le")
-        lowered = code_points(pc.utf8_lower(pa.scalar(text)).as_py())
-        return np.where(np.char.isalnum(points.view("U1")), lowered, np.uint32(_SPACE))
+    def _tiny_items(self) -> ahocorasick.Automaton:
+        """The items that are shorter than a q-gram, as lists under their folded text."""
+        items, automaton = self._items, ahocorasick.Automaton()
+        lengths = items.ends - items.starts
+        for item in np.flatnonzero((lengths > 0) & (lengths < self._overlap.q)):
+            word = items.chars[items.starts[item] : items.ends[item]].tobytes().decode("utf-32-le")
+            automaton.add_word(word, [*automaton.get(word, []), (item, len(word))])
+        automaton.make_automaton()
+        return automaton
 
     def search(self, texts: pa.Array) -> pa.Array:
-        stream = self._stream(texts)
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        stream, count = self._stream(texts), len(self._ids)
+        found = self._find_tiny_items(stream)
         for positions, item_positions in self._shared_grams(stream.chars):
-            self._verify(stream, self._promising_windows(positions, item_positions), found)
+            # Nothing later in a text can beat an exact match.
+            exact = [owner * count + item for (owner, item), match in found.items() if not match[2]]
+            if exact:
+                owners = np.searchsorted(stream.starts, positions, "right") - 1
+                is_open = ~np.isin(owners * count + self._owners[item_positions], exact)
+                positions, item_positions = positions[is_open], item_positions[is_open]
+            if len(positions):
+                self._verify(stream, self._promising_windows(positions, item_positions), found)
         places = sorted(found.items())
         owners, items = (np.array([key[k] for key, _ in places], np.int64) for k in (0, 1))
         starts, ends, edits = (np.array([v[k] for _, v in places], np.int64) for k in (0, 1, 2))
@@ -198,6 +244,21 @@ class _Index:
         matches = pa.StructArray.from_arrays(fields, ["item_id", "start", "end", "edits"])
         return list_array(np.bincount(owners, minlength=len(texts)), matches)
 
+    def _find_tiny_items(self, stream: _Stream) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """Per text and item, the first place where the item stands and is no part of a word."""
+        found, chars = {}, stream.chars
+        if not len(self._tiny_items):
+            return found
+        is_spelt = (chars > _SPACE) & (chars < _FIRST_UNSPACED)
+        is_joined = is_spelt[:-1] & is_spelt[1:]
+        for last, items in self._tiny_items.iter(chars.tobytes().decode("utf-32-le")):
+            for item, length in items:
+                if not (is_joined[last - length] or is_joined[last]):
+                    owner = np.searchsorted(stream.starts, last, "right") - 1
+                    place = stream.origins[[last + 1 - length, last]] - stream.origin_starts[owner]
+                    found.setdefault((owner, item), (place[0], place[1] + 1, 0))
+        return found
+
     def _stream(self, texts: pa.Array) -> _Stream:
         # No alignment can bridge a gap, or reach beyond the two at the ends.
         gap = 2 * self._lanes + self._overlap.window

@@ -2,7 +2,13 @@ import random
 
 import pytest
 
-from reelstage.llm.decontamination import Overlap, drop_contaminated, find_leaks
+from reelstage.llm.decontamination import (
+    Overlap,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
+from reelstage.sources.storage import Location
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, documents, odd_documents, prose
 from tests.support import bag, frame
 
@@ -20,8 +26,10 @@ def distance_within(pattern: str, text: str) -> int:
     return min(costs)
 
 
-def test_filter_loses_nothing_that_full_alignment_finds(spark):
-    rng, rule = random.Random(10), Overlap(window=20, edits=3, q=4, shortest=20)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_filter_loses_nothing_that_full_alignment_finds(request, session):
+    spark = request.getfixturevalue(session)
+    rng, rule = random.Random(10), Overlap(window=20, edits=3, q=4)
     items = ["".join(rng.choices("abc", k=rng.randint(20, 25))) for _ in range(3)]
 
     def mangled() -> str:
@@ -64,9 +72,41 @@ def test_disguised_and_partial_passages_are_found_and_placed(spark):
     assert (leak.item_id, leak.edits, texts[0][leak.start : leak.end]) == ("7", 0, item[:80])
 
 
+def test_short_items_match_whole_and_exactly(spark):
+    items = ["What is 17 * 23? 391", "中国的首都是哪一个城市？答案是北京。", "2 + 2 = 4", "北京"]
+    texts = [f"Quiz: {items[0]}.", f"请问{items[1]}", "so 2+2=4!"]
+    texts += ["12 + 2 = 4", "What is 17 * 24? 391"]
+    found = by_id(find_leaks(documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)))
+    matched = [[leak.item_id for leak in found[n].leaks] for n in range(5)]
+    assert matched == [["0"], ["1", "3"], ["2"], [], []]
+    assert found[2].leaks == [("2", 3, 8, 0)]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_many_blocks_store_no_text_and_change_no_result(request, session):
+    spark, rng = request.getfixturevalue(session), random.Random(4)
+    items = [prose(rng, 20) for _ in range(9)] + ["0 " * 100]
+    texts = [f"{prose(rng, 4000)} {item}" for item in items] + ["0 " * 50_000, "clean"]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)
+    scratch = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = scratch.total_size()
+    in_blocks = by_id(find_leaks(docs, benchmark, block_chars=400))
+    assert scratch.total_size() - before < sum(map(len, texts)) / 5
+    assert in_blocks == by_id(find_leaks(docs, benchmark))
+    assert in_blocks[10].leaks == [("9", 0, 80, 0)]
+
+
+def test_report_flags_the_documents_that_hold_an_item(spark, archive):
+    docs, items = (spark.read.parquet(f"{archive}/{n}.parquet") for n in ("documents", "benchmark"))
+    texts = [item.text for item in items.collect()]
+    expected = [(doc.doc_id, any(text in doc.text for text in texts)) for doc in docs.collect()]
+    report = contamination_report(spark, archive)
+    assert bag(report.select("doc_id", "contaminated")) == bag(expected)
+
+
 @pytest.mark.parametrize("with_items", [True, False])
 def test_odd_rows(spark, with_items):
-    items = [(1, None), (2, ""), (3, "twice"), (None, LONG_TEXT[-200:]), (None, LONG_TEXT[-200:])]
+    items = [(1, None), (2, ""), (3, "wice"), (None, LONG_TEXT[-200:]), (None, LONG_TEXT[-200:])]
     benchmark, docs = frame(spark, items * with_items, BENCHMARK), odd_documents(spark)
     leaks = [m.item_id for row in find_leaks(docs, benchmark).collect() for m in row.leaks]
     assert leaks == [None] * with_items
