@@ -5,6 +5,8 @@ keep, with all columns as they were, whatever their names. An empty table passes
 stage.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstage.llm.byte_pairs import Tokenizer, encode_and_verify
@@ -16,12 +18,15 @@ from reelstage.llm.near_duplicates import find_near_duplicates
 from reelstage.sources.scratch import store
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in none of the languages of the labels.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter or are in none of the ``languages``.
 
+    By default those are all that the column ``lang`` names; without any, texts with a letter stay.
     A row needs no ``lang`` of its own to stay, and repeated rows share their fate.
     """
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, fit_languages(docs), languages)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

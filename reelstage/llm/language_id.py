@@ -8,7 +8,7 @@ presence vector of ``x`` times one fixed matrix, so a block of texts is scored b
 product.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,6 +37,10 @@ _FITTING_TASKS = 8
 _MOST_LANGUAGES = 256
 # Outputs that add up to less than this are weak evidence, and lower the score in proportion.
 _FULL_EVIDENCE = 0.2
+# An n-gram is usual for a language if this share of its landmarks have it.
+_USUAL_IN = 0.05
+# Every text is credited with this many usual n-grams, so that a few words are never found foreign.
+_BENEFIT = 50
 
 
 class _Presence(NamedTuple):
@@ -60,25 +64,39 @@ class _Presence(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages learned, and per hashed n-gram its weight for each: 1 MiB per language."""
+    """The languages learned, and per hashed n-gram its weight for each: 1 MiB per language.
 
-    languages: tuple[str, ...]
-    weights: np.ndarray
+    ``usual`` marks each language's usual n-grams, which make up ``usual_shares`` of its texts.
+    """
+
+    languages: tuple[str, ...] = ()
+    weights: np.ndarray | None = None
+    usual: np.ndarray | None = None
+    usual_shares: np.ndarray | None = None
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score`` for a column of texts that are not null."""
-        return per_text(self._predict_block, text, "lang_pred string, score double")
+        """A struct of ``lang_pred``, ``score`` and ``fit`` for texts that are not null.
+
+        The score only compares the learned languages. ``fit`` is near 1 for a text that is really
+        in the best of them, and lower the more of its n-grams are foreign to that.
+        """
+        return per_text(self._predict_block, text, "lang_pred string, score double, fit double")
 
     def _predict_block(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (scores, fits) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
-            outputs = _presence(texts.to_pylist()).times(self.weights)
-            support = outputs.clip(min=0)
+            presence = _presence(texts.to_pylist())
+            outputs, sizes = presence.times(self.weights), np.diff(presence.bounds)
+            support, likeliest = outputs.clip(min=0), outputs.argmax(axis=1)
             shares = support.max(axis=1) / support.sum(axis=1).clip(min=_FULL_EVIDENCE)
+            is_usual = self.usual[likeliest.repeat(sizes), presence.features]
+            found = np.add.reduceat(is_usual, presence.bounds[:-1], dtype=np.int32)
+            fits = (found + _BENEFIT) / (sizes * self.usual_shares[likeliest] + _BENEFIT)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            best, scores = np.where(has_letter, outputs.argmax(axis=1), best), shares * has_letter
+            best, scores = np.where(has_letter, likeliest, best), shares * has_letter
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores.round(6)], ["lang_pred", "score"])
+        columns = [names, scores.round(6), fits]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fit"])
 
 
 def fit_languages(
@@ -87,17 +105,19 @@ def fit_languages(
     """Learn from at most ``sample_per_language`` distinct whole texts of each ``lang``.
 
     The sample is drawn by a hash of the text, and the ``landmarks`` evenly from its languages.
-    Rows without a language or without a letter are not learned from. If that leaves none, the
-    model knows no language. More than 256 languages are an error.
+    Rows without a language or without a letter are not learned from. If that leaves none, or there
+    is no column ``lang``, the model knows no language. More than 256 languages are an error.
     """
+    if "lang" not in labelled.columns:
+        return LanguageModel()
     sample = _sample(labelled, sample_per_language)
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
-        return LanguageModel((), np.zeros((1 << _FEATURE_BITS, 0), np.float32))
+        return LanguageModel()
 
     chosen = sample.orderBy("rank", "lang").limit(max(landmarks, len(languages)))
     features = per_text(_feature_lists, F.col("text"), "array<int>")
-    lists = chosen.select(features).toArrow().column(0).combine_chunks()
+    lists, spoken = (part.combine_chunks() for part in chosen.select(features, "lang").toArrow())
     basis = _Presence(lists.flatten().to_numpy(), offsets(pc.list_value_length(lists).to_numpy()))
     size = len(basis.scales)
 
@@ -117,7 +137,8 @@ def fit_languages(
 
     repeats = np.diff(basis.bounds)
     weights = [np.bincount(basis.features, a.repeat(repeats), 1 << _FEATURE_BITS) for a in dual.T]
-    return LanguageModel(languages, np.stack(weights, axis=1).astype(np.float32))
+    usual = _usual_grams(basis, pc.index_in(spoken, pa.array(languages)).to_numpy())
+    return LanguageModel(languages, np.stack(weights, axis=1).astype(np.float32), *usual)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,21 +148,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and 0. Of tied languages the first in alphabetical order wins. Every row gives one row, repeated
     or not, and other columns pass through; those named like the new ones are replaced.
     """
-    found = docs.drop("lang_pred", "score").select(
-        F.struct("*").alias("document"), model.predict(or_empty("text")).alias("found")
-    )
-    return found.select("document.*", "found.*")
-
-
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and is in a learned language by ``min_score``.
-
-    A model without languages can't judge, and rejects only the texts that have no letter.
+    found = _with_predictions(docs.drop("lang_pred", "score"), model)
+    return found.select("document.*", "found.lang_pred", "found.score")
+
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.3,
+    min_fit: float = 0.6,
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of ``languages``, by default any learned one.
+
+    A text goes if it has no letter, is torn between languages by ``min_score``, or is in a language
+    that was never learned by ``min_fit``. A model without languages can't judge, and rejects only
+    the texts that have no letter. To ask for a language that the model lacks is an error.
     """
+    wanted = model.languages if languages is None else languages
+    if unlearned := sorted(set(wanted) - set(model.languages)):
+        raise ValueError(f"No labelled text has taught the model {', '.join(unlearned)}.")
     if not model.languages:
         return docs.where(or_empty("text").rlike(r"\p{L}"))
-    score = model.predict(or_empty("text"))["score"]
-    return docs.where(score >= max(min_score, 1e-6))
+    found = F.col("found")
+    is_sure = (found.score >= min_score) & (found.fit >= min_fit)
+    judged = _with_predictions(docs, model)
+    return judged.where(found.lang_pred.isin(*wanted) & is_sure).select("document.*")
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -169,20 +201,44 @@ class _LandmarkKernel:
         ).times(self._matrix) * self._scales
 
 
+def _with_predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    found = model.predict(or_empty("text")).alias("found")
+    return docs.select(F.struct("*").alias("document"), found)
+
+
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Distinct texts with their ``lang`` and a ``rank`` in it, thinned before they are shuffled."""
-    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    totals = rows.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect()
-    if len(totals) > _MOST_LANGUAGES:
+    """Per ``lang``, the distinct texts with the least hashes and their ``rank``.
+
+    Only hashes are shuffled to find each language's last one, and only the sampled texts after.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & or_empty("text").rlike(r"\p{L}"))
+    draw = F.xxhash64("text").alias("draw")
+    rows = usable.select(F.col("lang").cast("string"), "text", draw)
+
+    def first_drawn(df: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+        return df.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+
+    lasts = first_drawn(rows.drop("text")).groupBy("lang").max("draw").take(_MOST_LANGUAGES + 1)
+    if len(lasts) > _MOST_LANGUAGES:
         raise ValueError(f"The column lang has over {_MOST_LANGUAGES} values; is it the right one?")
-    counts = F.create_map(*(F.lit(value) for row in totals for value in row))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    thinned = rows.where(
-        draw * counts.cast("map<string,long>")[F.col("lang")] < 1.25 * per_language
-    )
-    distinct = thinned.where(or_empty("text").rlike(r"\p{L}")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    return store(distinct.withColumn("rank", rank).where(F.col("rank") <= per_language))
+    last = F.create_map(*(F.lit(value) for row in lasts for value in row)).cast("map<string,long>")
+    return store(first_drawn(rows.where(F.col("draw") <= last[F.col("lang")])))
+
+
+def _usual_grams(landmarks: _Presence, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per language, which n-grams its landmarks often have, and their share in a text of it.
+
+    The share is that of each landmark among the others, so it holds for texts not seen before.
+    """
+    owners = labels.repeat(np.diff(landmarks.bounds))
+    usual, shares = [], []
+    for language, texts in enumerate(np.bincount(labels)):
+        holders = np.bincount(landmarks.features[owners == language], minlength=1 << _FEATURE_BITS)
+        needed = max(round(texts * _USUAL_IN), 1)
+        usual.append(holders >= needed)
+        shares.append(holders[holders > needed].sum() / holders.sum())
+    return np.array(usual), np.array(shares)
 
 
 def _presence(texts: list[str]) -> _Presence:

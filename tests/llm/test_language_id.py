@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from reelstage.llm import language_id
@@ -56,3 +57,48 @@ def test_archive(spark, archive):
     labels = by_id(read_corpus_table(spark, archive, "documents").select("doc_id", "lang"))
     held_out = language_id.language_predictions(spark, archive).where("held_out").collect()
     assert sum(row.lang_pred == labels[row.doc_id].lang for row in held_out) > 0.97 * len(held_out)
+
+
+def test_empty_and_repeated_rows_do_not_crowd_a_language_out(spark):
+    rows = frame(spark, samples(1, 20), LABELLED)
+    filler = spark.range(300_000).selectExpr("'bb'", "IF(id % 2 = 0, '', 'rest')")
+    crowded = fit_languages(rows.union(filler), sample_per_language=50, landmarks=45)
+    found = identify_languages(frame(spark, samples(2, 30), LABELLED), crowded)
+    assert found.where("lang = lang_pred").count() >= 88
+
+
+def test_unlearned_and_unwanted_languages_are_dropped(spark, archive):
+    docs = read_corpus_table(spark, archive, "documents").where("length(text) > 200")
+    totals = dict(docs.groupBy("lang").count().collect())
+    two = fit_languages(docs.where("lang IN ('en', 'fr')"))
+    for wanted in (["en", "fr"], ["fr"]):
+        kept = dict(keep_identified(docs, two, wanted).groupBy("lang").count().collect())
+        assert all(abs(kept.get(n, 0) / totals[n] - (n in wanted)) < 0.05 for n in totals), kept
+    with pytest.raises(ValueError, match="taught the model de"):
+        keep_identified(docs, two, ["de"])
+    assert fit_languages(docs.drop("lang")).languages == ()
+
+
+def test_predictions_equal_dense_kernel_ridge_regression(spark):
+    """With every text as a landmark, the approximation is exact."""
+
+    def grams(text: str) -> set[int]:
+        padded, hashed = f" {text} ", set(language_id._features(text))
+        spelt = {padded[k : k + n] for n in range(1, 5) for k in range(len(padded) - n + 1)}
+        assert 0.95 * len(spelt) <= len(hashed) <= len(spelt)
+        return hashed
+
+    def kernel(rows):
+        pairs = ((grams(a), grams(b)) for _, a in rows for _, b in learned)
+        similar = [len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in pairs]
+        return np.reshape(similar, (len(rows), -1))
+
+    learned, asked = samples(3, 8), samples(4, 8)
+    targets = np.array([[lang == name for name in LETTERS] for lang, _ in learned], float)
+    dual = np.linalg.solve(kernel(learned) + 0.01 * np.eye(len(learned)), targets)
+    outputs = (kernel(asked) @ dual).clip(min=0)
+    model = fit_languages(frame(spark, learned, LABELLED))
+    found = by_id(identify_languages(documents(spark, [text for _, text in asked]), model))
+    for number, row in enumerate(outputs):
+        assert found[number].lang_pred == list(LETTERS)[row.argmax()]
+        assert found[number].score == pytest.approx(row.max() / row.sum(), abs=1e-4)
