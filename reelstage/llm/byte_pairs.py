@@ -5,7 +5,7 @@ Token sequences form a monoid under ``join``, for which ``join(encode(a), encode
 and neighbours are joined up the tree by encoding a window around their seam again.
 
 Why tokens outside the window can't change: no match of the split pattern holds white space after
-another character, or an ASCII character that is no letter after a letter. Such an *anchor*
+another character, or a punctuation mark after a letter or digit. Such an *anchor*
 therefore ends a match whatever surrounds it. The pattern never looks back, and looks ahead only
 from white space, so the two sides of an anchor are split, and hence merged, independently.
 """
@@ -31,14 +31,23 @@ from reelstage.llm.corpus import or_empty, read_corpus_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_ANCHOR = re.compile(r"(?<=\S)[\t-\r ]|(?<=[A-Za-z])[!-@\[-`{-~]")
+# Punctuation: ASCII, Arabic, Indic, general, East Asian and full-width.
+_MARKS = (
+    r"!-/:-@\[-`{-~\u060c\u061f\u0964\u0965\u2010-\u2027"
+    r"\u3001-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff20"
+)
+_ANCHOR = re.compile(rf"(?<=\S)[\t-\r ]|(?<=[^\W_])[{_MARKS}]|(?<=[A-Za-z])[0-9]")
+# White space as the split pattern knows it. Its engine overflows on a very long run of that.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_RUN = 1000
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN},}})(?={_SPACE}|\Z)")
 _FIRST_WINDOW_TOKENS = 8
 
 
 class Tokenizer:
     """A rank file's vocabulary. ``leaf_size`` is the most characters or ids in a leaf."""
 
-    def __init__(self, rank_file: str | None = None, leaf_size: int = 2048):
+    def __init__(self, rank_file: str | None = None, leaf_size: int = 512):
         """Read ``rank_file``, by default ``RANK_FILE`` in the folder ``$TOKENIZER_DIR``."""
         if leaf_size < 1:
             raise ValueError("A leaf must hold at least one character.")
@@ -48,19 +57,34 @@ class Tokenizer:
         self._leaf_size = leaf_size
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_leaves"}
+        return {"_rank_lines": self._rank_lines, "_leaf_size": self._leaf_size}
 
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         fields = self._rank_lines.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding(
-            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        if len(text) <= self._leaf_size:
+    def _encode_at_once(self, text: str) -> list[int]:
+        """What tiktoken gives. A long match of white space is merged without the pattern."""
+        if len(text) < _LONG_RUN:
             return self._leaves.encode_ordinary(text)
+        ids = []
+        for place, part in enumerate(_LONG_SPACE.split(text)):
+            ids += (self._unsplit if place % 2 else self._leaves).encode_ordinary(part)
+        return ids
+
+    def encode(self, text: str) -> list[int]:
+        # Without an anchor, joining the halves would only encode all of the text again.
+        if len(text) <= self._leaf_size or not _ANCHOR.search(text):
+            return self._encode_at_once(text)
         middle = len(text) // 2
         return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
 
@@ -75,7 +99,7 @@ class Tokenizer:
         stable = len(left) - self._unsettled(left, at_end=True)
         unsettled = self._unsettled(right, at_end=False)
         seam = self._leaves.decode_bytes(left[stable:] + right[:unsettled]).decode()
-        return left[:stable] + self._leaves.encode_ordinary(seam) + right[unsettled:]
+        return left[:stable] + self._encode_at_once(seam) + right[unsettled:]
 
     def _unsettled(self, ids: list[int], at_end: bool) -> int:
         """How many tokens lie between one end and its nearest anchor, in ever larger windows."""

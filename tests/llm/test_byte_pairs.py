@@ -42,6 +42,22 @@ def test_any_tree_gives_the_encoding_of_the_whole(whole, leaf_size):
         assert tokenizer.decode(ids) == text.encode()
 
 
+def test_long_white_space_and_unspaced_scripts(whole):
+    tokenizer, rng = Tokenizer(leaf_size=16), random.Random(5)
+    parts = ["\n" * 1001, " " * 999, " ", "\xa0", "\x1c", "漢字" * 9, "，", "。", "x", "²", "_", "”"]
+    for _ in range(200):
+        text = "".join(rng.choices(parts, k=8))
+        assert tokenizer.encode(text) == whole(text)
+    text = "before" + " " * 1_200_000 + "after"
+    assert Tokenizer().decode(Tokenizer().encode(text)) == text.encode()
+
+
+def test_report_on_the_corpus(spark, archive, whole):
+    docs = spark.read.parquet(f"{archive}/documents.parquet").collect()
+    found = byte_pairs.token_digests(spark, archive).select("doc_id", "n_tokens")
+    assert bag(found) == bag((doc.doc_id, len(whole(doc.text))) for doc in docs)
+
+
 def test_join_is_associative_with_the_empty_sequence_as_unit(whole):
     join, texts = Tokenizer().join, random_texts(0, 600)
     for a, b, c in zip(*[map(whole, texts)] * 3):
