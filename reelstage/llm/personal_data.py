@@ -12,6 +12,27 @@ from pyspark.sql import functions as F
 from reelstage.llm.corpus import or_empty, read_corpus_table
 
 _SPANS = "array<struct<start:long,rank:int,end:long,kind:string,score:double>>"
+# Countries by the number of characters in their international bank account numbers.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _CONTEXT_CHARS = 40
 _CONTEXT_BONUS, _CONTEXT_PENALTY = 0.35, 0.2
 # Words which suggest that a number or address is not a person's.
@@ -65,6 +86,16 @@ class Kind:
 
 
 # Look-behinds and possessive repeats keep the search linear in very long runs of one character.
+def _iban_pattern() -> str:
+    """A known country's number ends at its length, so that a word after it is not taken in."""
+    known = "|".join(
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})\b"
+
+
 BASE_KINDS = (
     Kind(
         "email",
@@ -104,7 +135,7 @@ KINDS = (
     Kind(
         "iban",
         "[0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        _iban_pattern(),
         _passes_mod_97,
         0.85,
         "iban|account|bank|transfer|konto|compte|cuenta",

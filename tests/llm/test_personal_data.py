@@ -83,3 +83,10 @@ def test_report(spark, tmp_path):
     report, listed = by_id(personal_data_report(spark, str(tmp_path))), "email:2:8,ip:9:16"
     assert report[0][1:7] == (1, 1, 0, 0, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert report[1][1:7] == (0, 0, 0, 0, hashlib.sha256().hexdigest(), "")
+
+
+def test_account_number_ends_at_the_length_of_its_country(spark):
+    # A published example number, not a real account.
+    texts = [f"BE68 5390 0754 7034{after}" for after in ("", " BIC GKCCBEBB", " EUR", " 2020")]
+    for row in find_personal_data(documents(spark, texts)).collect():
+        assert [(span.start, span.end) for span in row.spans if span.kind == "iban"] == [(0, 19)]
