@@ -97,8 +97,8 @@ def find_exact_duplicates(docs: DataFrame, history: History | None = None) -> Da
 
     Returns ``doc_id``, ``keep_id``, ``group_size`` (within ``docs``), ``kept``, ``text_sha256`` and
     ``text_hash``. A text that ``history`` has yields to the winner there. Otherwise the row with
-    the most code points stays, then the smallest id. Without a history the texts of more than
-    average length are indexed as one: whichever group reaches into them has its winner there.
+    the most code points stays, then the smallest id. Without a history, all distinct digests of
+    ``docs`` themselves are indexed, and every row finds its winner there.
 
     Null, empty and blank texts are all equal. A null id loses ties. Of repeated rows exactly one
     is kept, and rows that share an id are judged each by its own text. An empty table gives an
@@ -107,15 +107,14 @@ def find_exact_duplicates(docs: DataFrame, history: History | None = None) -> Da
     """
     prints = _fingerprints(docs)
     if history is None:
-        is_new = F.col("chars") < (prints.metrics["mean_chars"] or 0)
         shards = _shard_count(prints)
-        index, sources = _build_index(prints.frame.where(~is_new), shards), docs
+        index, sources = _build_index(prints.frame, shards), docs
     else:
-        is_new, index, shards = F.lit(True), history.index, history.shards
+        index, shards = history.index, history.shards
         sources = docs.select("doc_id", "text").unionByName(history.docs.select("doc_id", "text"))
 
     probes = prints.frame.groupBy("digest").agg(
-        F.count("*").alias("group_size"), _winner(is_new).alias("newcomer")
+        F.count("*").alias("group_size"), _winner().alias("newcomer")
     )
     groups = _look_up(probes, index, shards, math.ceil(_shard_count(prints) / shards)).select(
         "digest", "group_size", F.coalesce("winner", "newcomer").alias("winner")
@@ -153,7 +152,7 @@ def _fingerprints(docs: DataFrame) -> Measured:
         F.length(or_empty("text")).alias("chars"),
         F.unhex(F.sha2(_normalised(), 256)).alias("digest"),
     )
-    return measure(numbered(prints), mean_chars=F.avg("chars"))
+    return measure(numbered(prints))
 
 
 def _shard_count(prints: Measured) -> int:
@@ -166,11 +165,11 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
 
 
-def _winner(competes: Column) -> Column:
-    """An aggregate for the locator of the competing row with the longest text, then least id."""
+def _winner() -> Column:
+    """An aggregate for the locator of the row with the longest text, then least id."""
     locator = F.struct(*IDENTITY, "row").alias("locator")
     rank = F.struct(-F.col("chars"), F.col("doc_id").isNull(), locator)
-    return F.min(F.when(competes, rank))["locator"]
+    return F.min(rank)["locator"]
 
 
 def _keys(digests: bytes) -> np.ndarray:
@@ -194,7 +193,7 @@ def _build_index(prints: DataFrame, shards: int) -> DataFrame:
             }
         )
 
-    entries = prints.groupBy("digest").agg(_winner(F.lit(True)).cast(_LOCATOR).alias("winner"))
+    entries = prints.groupBy("digest").agg(_winner().cast(_LOCATOR).alias("winner"))
     return entries.withColumn("shard", _shard(shards)).groupBy("shard").applyInArrow(build, _SHARD)
 
 

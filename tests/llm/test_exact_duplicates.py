@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from reelstage.llm.corpus import kept_documents
-from reelstage.llm.exact_duplicates import PerfectHash, find_exact_duplicates, index_history
+from reelstage.llm.exact_duplicates import (
+    PerfectHash,
+    exact_duplicate_groups,
+    find_exact_duplicates,
+    index_history,
+)
 from tests.llm.support import DOCUMENTS, documents, odd_documents
 from tests.support import bag, frame
 
@@ -56,3 +61,13 @@ def test_odd_rows(spark):
         [(3, " \n"), (5, "twice"), (5, "other"), (9, "x"), (None, "yyyyy")]
     )
     assert find_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_report_on_the_corpus_equals_plain_grouping(spark, archive):
+    groups = defaultdict(list)
+    for doc in spark.read.parquet(f"{archive}/documents.parquet").collect():
+        groups[b"".join(doc.text.encode().split())].append((-len(doc.text), doc.doc_id))
+    found = exact_duplicate_groups(spark, archive).select("doc_id", "keep_id", "group_size")
+    assert bag(found) == bag(
+        (doc_id, min(group)[1], len(group)) for group in groups.values() for _, doc_id in group
+    )
