@@ -189,7 +189,9 @@ def find_near_duplicates(
 
     first_cells = _cells_with_leaders(members, sketches, similarity)
     roots = connected_components(_confirmed_links(first_cells, candidates, similarity))
-    open_cells = _cells_across_groups(members, _with_roots(sketches, roots), similarity, block_size)
+    placed = store(lookup(members.drop("leader"), _with_roots(sketches, roots), ["node"], "inner"))
+    hopeful = _without_hopeless(placed, candidates, similarity, block_size)
+    open_cells = _cells_across_groups(hopeful, similarity, block_size)
     across = measure(_confirmed_links(open_cells, candidates, similarity))
     if across.rows:
         roots = connected_components(across.frame.union(roots))
@@ -269,21 +271,59 @@ def _cells_with_leaders(
     return cells.distinct().withColumn("root", F.col("node"))
 
 
-def _cells_across_groups(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity, block_size: int
+def _bucket_groups(placed: DataFrame) -> DataFrame:
+    """Per bucket its ``largest`` group, and how many of its nodes are inside and outside that."""
+    groups = placed.groupBy("key", "root").count()
+    return groups.groupBy("key").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.max("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+    )
+
+
+def _without_hopeless(
+    placed: DataFrame, candidates: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
+    """Take the nodes out of crowded buckets that provably have no link there.
+
+    Pages of one template fill a bucket without being alike. Each has ``private`` shingles that no
+    other group has, and those of both sides count against any pair. That bound takes one pass over
+    the shingles, where comparing the pairs would take quadratic time.
+    """
+    crowded = measure(_bucket_groups(placed).where(F.col("outside") > block_size).select("key"))
+    if not crowded.rows:
+        return placed
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = similarity.shingle_sets(texts)
+        return list_array([*map(len, sets)], np.concatenate(sets).view(np.int64))
+
+    crowds = lookup(placed, crowded.frame, ["key"], "semi")
+    texts = lookup(candidates, crowds.select("node", "root").distinct(), ["node"], "inner")
+    hashed = per_text(shingles, F.col("text"), "array<long>").alias("set")
+    sets = store(texts.select("node", "root", hashed))
+    held = sets.select("node", "root", F.explode("set").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
+    own = lookup(held, holders.where("several").select("shingle"), ["shingle"], "anti")
+    privates = own.groupBy("node").agg(F.count("*").alias("private"))
+    counted = store(lookup(crowds, privates, ["node"]).fillna({"private": 0}))
+    size, private = F.col("n_shingles"), F.col("private")
+
+    def may_link(partners_private: Column | int) -> Column:
+        return 100 * (size - private) >= similarity.percent * (size + partners_private)
+
+    least = counted.where(may_link(0)).groupBy("key").agg(F.min(private).alias("least"))
+    hopeful = lookup(counted, least, ["key"], "inner").where(may_link(F.col("least")))
+    others = lookup(placed, crowded.frame, ["key"], "anti")
+    return store(others.unionByName(hopeful.select(placed.columns)))
+
+
+def _cells_across_groups(placed: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """The cells of all promising pairs of a bucket whose nodes aren't connected yet.
 
     A large bucket is cut into parts, and each two parts form a tile. The parts of its largest group
     come last and never meet each other.
     """
-    placed = store(lookup(members.drop("leader"), sketches, ["node"], "inner"))
-    groups = placed.groupBy("key", "root").count()
-    mixed = groups.groupBy("key").agg(
-        F.max_by("root", "count").alias("largest"),
-        F.max("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
-    )
     inside, outside, part, other = map(F.col, ("inside", "outside", "part", "other"))
     is_cut = inside + outside > block_size
     is_outside = F.col("root") != F.col("largest")
@@ -293,7 +333,7 @@ def _cells_across_groups(
     )
     met = outer_parts + F.when(is_cut & is_outside, inner_parts).otherwise(0)
     tiles = (
-        lookup(placed, mixed.where(outside > 0), ["key"], "inner")
+        lookup(placed, _bucket_groups(placed).where(outside > 0), ["key"], "inner")
         .withColumn("part", F.when(is_cut, own).otherwise(0))
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .groupBy("key", F.least(part, other), F.greatest(part, other))

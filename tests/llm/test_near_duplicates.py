@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelstage.llm.near_duplicates import Similarity, find_near_duplicates
+from reelstage.llm import near_duplicates
+from reelstage.llm.near_duplicates import Similarity, find_near_duplicates, near_duplicate_groups
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, words
 from tests.support import bag
 
@@ -14,7 +15,8 @@ def all_pairs_answer(texts, width: int, percent: int) -> list[tuple]:
     sets = [set(zip(*(w[k:] for k in range(min(width, len(w)))))) for w in map(words, texts)]
     roots = list(range(len(texts)))
     for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
-        if one and other and 100 * len(one & other) >= percent * len(one | other):
+        shared = len(one & other)
+        if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
             low, high = sorted((roots[a], roots[b]))
             roots = [low if root == high else root for root in roots]
     return [(n, len(sets[n]), roots[n], roots[n] == n) for n in range(len(texts))]
@@ -57,3 +59,25 @@ def test_odd_rows(spark):
     alone = [(number, number, True) for number in (1, 2, 3, 4, 5, 7)]
     assert bag(found) == bag([*alone, (5, 5, False), (None, 7, False), (8, 4, False)])
     assert find_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_template_family_is_not_compared_in_pairs_and_keeps_its_links(spark, monkeypatch):
+    rng, compared, cells = random.Random(4), [], near_duplicates._cells_across_groups
+    template = prose(rng, 184)
+    texts = [f"{template} {prose(rng, 20)}" for _ in range(300)]
+    texts += [f"{text} more" for text in texts[100:103]]
+
+    def counting(placed, *how):
+        compared.append(placed.groupBy("key").count().agg({"count": "max"}).first()[0])
+        return cells(placed, *how)
+
+    monkeypatch.setattr(near_duplicates, "_cells_across_groups", counting)
+    found = find_near_duplicates(documents(spark, texts), Similarity(3, 85), block_size=16)
+    assert bag(found.drop("text_hash")) == bag(all_pairs_answer(texts, 3, 85))
+    assert compared[0] <= 20
+
+
+def test_report_on_the_corpus_equals_comparing_all_pairs(spark, archive):
+    docs = spark.read.parquet(f"{archive}/documents.parquet").orderBy("doc_id").collect()
+    found = near_duplicate_groups(spark, archive)
+    assert bag(found) == bag(all_pairs_answer([doc.text for doc in docs], 3, 85))
