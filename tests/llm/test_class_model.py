@@ -1,11 +1,18 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelstage.llm.class_model import exchange_clustering, fit_class_model, score_texts
+from reelstage.llm.class_model import (
+    document_scores,
+    exchange_clustering,
+    fit_class_model,
+    score_texts,
+)
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, words
 
 KINDS = [["the", "a", "That"], ["cat", "dog", "Ému", "fox"], ["runs", "sleeps", "hides"]]
@@ -75,3 +82,37 @@ def test_odd_rows(spark, training):
     assert sorted(row.n_tokens for row in scores) == [1, 1, 1, 2, 2, 3, 60_001]
     assert all(math.isfinite(row.score) and row.score < 0 for row in scores)
     assert score_texts(documents(spark, []), model).isEmpty()
+
+
+def test_score_equals_a_plain_class_bigram_model(spark, model):
+    def class_of(word: bytes) -> int:
+        return model.unit_classes[model.units.of(pa.array([word.decode()]))][0]
+
+    def steps(text):
+        classes = [0, *map(class_of, words(text)), 0]
+        return zip(classes, classes[1:], [*words(text), None])
+
+    counts = Counter(word for text in TRAINING for word in words(text))
+    pairs = Counter((before, own) for text in TRAINING for before, own, _ in steps(text))
+    sizes, types = Counter(own for _, own in pairs.elements()), Counter(map(class_of, counts))
+
+    def probability(before: int, own: int, word: bytes | None) -> float:
+        novelty = 1 + sum(first == before for first, _ in pairs)
+        prior = (sizes[own] + 1) / (sizes.total() + 4)
+        transition = (pairs[before, own] + novelty * prior) / (sizes[before] + novelty)
+        mass = counts[word] - 0.75 if counts[word] else 0.75 * types[own] + 1
+        return transition * (mass / (sizes[own] + 1) if word else 1)
+
+    texts = [*sentences(5, 10), "runs the yak cat", ""]
+    scores = by_id(score_texts(documents(spark, texts), model))
+    for number, text in enumerate(texts):
+        expected = sum(math.log10(probability(*step)) for step in steps(text))
+        assert scores[number].score == pytest.approx(expected)
+
+
+def test_report_learns_from_four_fifths_and_beats_unigrams_on_the_rest(spark, archive):
+    scores = document_scores(spark, archive).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 1) for row in scores)
+    learned = sum(row.n_tokens for row in scores if not row.held_out)
+    assert {row.train_tokens for row in scores} == {learned}
+    assert sum(row.score - row.base_score for row in scores if row.held_out) > 0

@@ -57,9 +57,9 @@ def test_ranking_equals_brute_force_under_any_tiling(spark, tiling):
 
 
 def test_odd_rows_on_both_sides(spark):
-    docs = [*ODD_ROWS, (None, "twice"), (9, "TWICE"), (8, "a b c")]
+    docs = [*ODD_ROWS, (None, "twice"), (9, "TWICE"), (8, "a\xa0b c")]
     items = [(1, "twice"), (1, "no"), (None, "Twice twice"), (2, None), (3, "?"), (4, LONG_TEXT)]
-    items += [(5, "b"), (6, "A b c")]
+    items += [(5, "b"), (6, "A\xa0b c")]
     with_clash = frame(spark, [(*item, "x") for item in items], f"{ITEMS}, score string")
     found = search(odd_documents(spark, docs), with_clash)
     assert bag(found) == bag(plain_search(docs, items))

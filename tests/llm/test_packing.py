@@ -115,7 +115,7 @@ def test_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_equal_the_tokenizer_on_whole_texts(spark, name):
     rng = random.Random(4)
-    parts = [*"  \n\n\t,.!?'s1é中  \u0085\x1f🎬", "the", "'ll", "<|endoftext|>", "\r\n"]
+    parts = [*"  \n\n\t,.!?'s1é中\u00a0\u2003\u0085\x1f🎬", "the", "'ll", "<|endoftext|>", "\r\n"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(1500)]
     pieces = cut_pieces(documents(spark, texts).coalesce(2), tokenizer_path(name), capacity=7)
     assert bag(pieces) == bag(plain_pieces(enumerate(texts), 7, name))

@@ -1,11 +1,12 @@
 import random
+import zlib
 from collections import defaultdict
 
 import pytest
 
-from reelstage.llm.sharding import assign_shards, write_shards
+from reelstage.llm.sharding import assign_shards, shard_manifest, write_shards
 from tests.llm.support import ODD_ROWS, documents, odd_documents
-from tests.support import frame, physical_plan
+from tests.support import bag, frame, physical_plan
 
 
 def by_shard(sharded) -> dict[int, list]:
@@ -51,3 +52,34 @@ def test_odd_rows(spark):
     assert assign_shards(documents(spark, []), ["size"], shards=3).isEmpty()
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), ["size"], shards=0)
+
+
+def plain_tree(rows, first: int, shards: int):
+    """Rows of id, size and two coordinates on one scale, each with its shard."""
+    if shards == 1:
+        return [(row[0], first) for row in rows]
+    axis = max((2, 3), key=lambda k: max(row[k] for row in rows) - min(row[k] for row in rows))
+    ordered, left = sorted(rows, key=lambda row: row[axis]), shards // 2
+    wanted = sum(row[1] for row in rows) * left // shards
+    cut = min(range(len(rows), -1, -1), key=lambda n: abs(sum(r[1] for r in ordered[:n]) - wanted))
+    right = plain_tree(ordered[cut:], first + left, shards - left)
+    return plain_tree(ordered[:cut], first, left) + right
+
+
+def test_shards_equal_a_plain_tree(spark):
+    rng = random.Random(7)
+    values = rng.sample(range(100_000), 120)
+    rows = list(zip(range(120), rng.choices(range(60, 300), k=120), values, sorted(values)))
+    docs = [(doc_id, "x" * (size - 8), x, y) for doc_id, size, x, y in rows]
+    table = frame(spark, docs, "doc_id long, text string, x long, y long")
+    found = assign_shards(table, ["x", "y"], shards=5).select("doc_id", "shard")
+    assert bag(found) == bag(plain_tree(rows, 0, 5))
+
+
+def test_manifest_of_the_corpus(spark, archive):
+    manifest = shard_manifest(spark, archive).collect()
+    docs = spark.read.parquet(f"{archive}/documents.parquet").collect()
+    texts = {doc.doc_id: doc.text.encode() for doc in docs}
+    expected = [(key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in texts.items()]
+    assert bag(row[:4] for row in manifest) == bag(expected)
+    assert {row.shard for row in manifest} == set(range(24))
