@@ -5,14 +5,18 @@ places where a byte-level tokenizer always splits, each distinct word is encoded
 texts' ids are gathered from those of their words.
 """
 
+import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -28,11 +32,83 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _SHARING_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
+_ONE_MATCH = r"^ ?\p{L}+$"
+_PLAIN_WORD_BYTES = 256
 _WORD_ENDS = ",.;:!?\n"
 # The first bytes of all white space in UTF-8, control characters included.
 _MAY_START_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 
+class WordEncoder:
+    """Gives the ids of a ``tokenizers`` definition, without adding special tokens."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_starts = bytes(token.content.encode()[0] for token in added)
+        self._may_cut = _splits_at_words(self._tokenizer)
+        self._ranks = _ranks(self._tokenizer, json.loads(definition)) if self._may_cut else {}
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For runs of the texts: which they are, all their ids, and where each text's ids start."""
+        data, text_starts = text_bytes(texts)
+        cuts = self._word_starts(data, text_starts)
+        words = slices_of(data, cuts, pa.string()).dictionary_encode()
+        sizes, word_ids = self._encode_words(words.dictionary)
+        codes, starts = words.indices.to_numpy(), offsets(sizes)
+        first_words = np.searchsorted(cuts, text_starts)
+        for rows in blocks(texts):
+            edges = first_words[rows.start : rows.stop + 1]
+            used = codes[edges[0] : edges[-1]]
+            ids = word_ids[ranges(starts[used], sizes[used])]
+            yield rows, ids, offsets(sizes[used])[edges - edges[0]]
+
+    def _word_starts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The places at which cutting changes no id.
+
+        The byte-level pattern starts a match at every space before something other than white
+        space, and at every punctuation mark after a letter. Other tokenizers get their texts whole.
+        """
+        is_start = np.zeros(len(data) + 1, bool)
+        if self._may_cut:
+            unsafe = _byte_set(_MAY_START_SPACE + self._added_starts)
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_start[spaces[~unsafe[data[spaces + 1]]]] = True
+            # What follows a text's last byte belongs to the next text.
+            is_start[text_starts[text_starts > 0] - 1] = False
+            is_letter = _byte_set(string.ascii_letters.encode())
+            for mark in _WORD_ENDS.encode():
+                before = np.flatnonzero(data[1:] == mark)
+                is_start[before[is_letter[data[before]]] + 1] = True
+        is_start[text_starts] = True
+        return np.flatnonzero(is_start)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all of them in a row."""
+        sizes, ids = [], [np.empty(0, TOKEN)]
+        is_plain = pc.and_(pc.match_substring_regex(words, _ONE_MATCH), bool(self._ranks))
+        is_plain = pc.and_(is_plain, pc.less(pc.binary_length(words), _PLAIN_WORD_BYTES))
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some, plain = (
+                values[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+                for values in (words, is_plain)
+            )
+            rest = self._tokenizer.encode_batch_fast(list(some[~plain]), add_special_tokens=False)
+            others = (encoding.ids for encoding in rest)
+            encoded = [self._merge(w) if easy else next(others) for w, easy in zip(some, plain)]
+            sizes += map(len, encoded)
+            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN))
+        return np.array(sizes, np.int64), np.concatenate(ids)
+
+    @cached_property
+    def _merge(self) -> Callable[[str], list[int]]:
+        """Encodes a word that needs no splitting, several times faster than ``tokenizers``."""
+        options = {"pat_str": ".+", "mergeable_ranks": self._ranks, "special_tokens": {}}
+        return tiktoken.Encoding("words", **options).encode_ordinary
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -51,17 +127,15 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    definition = path.read_text(encoding="utf-8")
+    encoder = WordEncoder(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
             for part in blocks(batch["text"], _SHARING_BYTES):
                 doc_ids = batch["doc_id"][part]
-                for rows, ids, bounds in _encode(tokenizer, batch["text"][part]):
+                for rows, ids, bounds in encoder.encode(batch["text"][part]):
                     ended = np.insert(ids, bounds[1:], end_id)
                     yield _pieces(doc_ids[rows], ended, np.diff(bounds) + 1, capacity)
 
@@ -69,45 +143,6 @@ def cut_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def _encode(
-    tokenizer: Tokenizer, texts: pa.Array
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For runs of the texts: which they are, all their ids, and where each text's ids start."""
-    data, text_starts = text_bytes(texts)
-    cuts = _word_starts(tokenizer, data, text_starts)
-    words = slices_of(data, cuts, pa.string()).dictionary_encode()
-    sizes, word_ids = _encode_words(tokenizer, words.dictionary)
-    codes, starts = words.indices.to_numpy(), offsets(sizes)
-    first_words = np.searchsorted(cuts, text_starts)
-    for rows in blocks(texts):
-        edges = first_words[rows.start : rows.stop + 1]
-        used = codes[edges[0] : edges[-1]]
-        ids = word_ids[ranges(starts[used], sizes[used])]
-        yield rows, ids, offsets(sizes[used])[edges - edges[0]]
-
-
-def _word_starts(tokenizer: Tokenizer, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The places at which cutting changes no id.
-
-    The byte-level pattern starts a match at every space before something other than white space,
-    and at every punctuation mark after a letter. Other tokenizers get their texts whole.
-    """
-    is_start = np.zeros(len(data) + 1, bool)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if _splits_at_words(tokenizer) and not set("".join(added)) & set(f" {_WORD_ENDS}"):
-        unsafe = _byte_set(_MAY_START_SPACE + bytes(token.encode()[0] for token in added))
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_start[spaces[~unsafe[data[spaces + 1]]]] = True
-        # What follows a text's last byte belongs to the next text.
-        is_start[text_starts[text_starts > 0] - 1] = False
-        is_letter = _byte_set(string.ascii_letters.encode())
-        for mark in _WORD_ENDS.encode():
-            before = np.flatnonzero(data[1:] == mark)
-            is_start[before[is_letter[data[before]]] + 1] = True
-    is_start[text_starts] = True
-    return np.flatnonzero(is_start)
-
-
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
@@ -115,25 +150,28 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(t.lstrip or t.rstrip or set(t.content) & set(f" {_WORD_ENDS}") for t in added)
     )
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _ranks(tokenizer: Tokenizer, definition: dict) -> dict[bytes, int]:
+    """The vocabulary as ranks, if merging by rank is sure to give the same ids; otherwise none.
+
+    That is so if ids follow the order of the merges and every merged token encodes as itself.
+    """
+    merged = ["".join(pair).replace(" ", "") for pair in definition["model"].get("merges", [])]
+    # Printable bytes stand for themselves, and the others in order for the characters from 256 on.
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = dict(zip(letters, sorted(range(256), key=lambda byte: chr(byte) not in letters)))
+    encoded = [tokenizer.model.tokenize(token) for token in letters + merged]
+    ids = [tokens[0].id for tokens in encoded if len(tokens) == 1]
+    if not merged or len(set(ids)) < len(encoded) or ids[256:] != sorted(ids[256:]):
+        return {}
+    return {bytes(map(byte_of.get, token)): rank for token, rank in zip(letters + merged, ids)}
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How many ids each word has, and all of them in a row."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    sizes, ids = [], [np.empty(0, TOKEN)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoded = [word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        sizes += map(len, encoded)
-        ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN))
-    return np.array(sizes, np.int64), np.concatenate(ids)
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int):
