@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from reelstage import settings
 from reelstage.operators.joins import lookup
-from reelstage.sources.scratch import measure
+from reelstage.parallel import side_by_side
 from reelstage.sources.versioned import Table, Version
 
+_PLACE = ["_file", "_row"]
+_MASKED_ROW_BYTES = 24
+
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by ``order``; nulls are least.
@@ -38,25 +41,36 @@ def cluster_by_keys(draft: Version, table: Table, keys: Sequence[str], files: in
 def replace_keys(draft: Version, table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """Swap all of a table's rows that have one of the distinct ``keys`` for ``rows``.
 
-    The key columns alone are searched first, and only within the range that ``keys`` span. Only
-    files that hold a match are written again, and their rows are compared with just the keys that
-    were found, which are usually few.
+    The key columns alone are searched, and only within the range that ``keys`` span. The rows
+    found stay in their files and are masked, so a merge writes no more than its batch however
+    scattered the keys are. Only when the mask outgrows what may be broadcast is it applied.
     """
     if not draft.has(table):
         draft.append(table, rows)
         return
-    names = keys.columns
-    stored = draft.read(table).withColumn("_file", F.col("_metadata.file_name"))
+    spark, names = keys.sparkSession, keys.columns
     least, greatest = keys.agg(F.min(names[0]), F.max(names[0])).first()
-    in_range = stored.where(F.col(names[0]).between(F.lit(least), F.lit(greatest)))
-    matches = lookup(in_range.select(*names, "_file"), keys, names, "semi").distinct()
-    # One name per file: no more than Spark's own listing of the table holds.
-    found = measure(matches, files=F.collect_set("_file"))
-    touched = found.metrics["files"]
-    replaced = found.frame.select(*names).distinct()
-    kept = lookup(stored.where(F.col("_file").isin(touched)), replaced, names, "anti")
-    draft.append(table, kept.drop("_file").unionByName(rows.select(*table.schema.names)))
-    draft.retire(table, touched)
+    in_range = F.col(names[0]).between(F.lit(least), F.lit(greatest))
+    searched = _with_places(draft, table).where(in_range).select(*names, *_PLACE)
+    found = lookup(searched, keys, names, "semi")
+    side_by_side(spark, lambda: draft.append(table.mask, found), lambda: draft.append(table, rows))
+    masked = draft.read(table.mask).count()
+    if not masked:
+        draft.drop(table.mask)
+    elif masked * _MASKED_ROW_BYTES > settings.broadcast_bytes(spark):
+        apply_mask(draft, table)
+
+
+def apply_mask(draft: Version, table: Table) -> None:
+    """Write the files that hold masked rows again without them. Other files stay as they are."""
+    if draft.has(table.mask):
+        mask = draft.read(table.mask)
+        draft.drop(table.mask)
+        # One name per file: no more than Spark's own listing of the table holds.
+        (touched,) = mask.agg(F.collect_set("_file")).first()
+        in_touched = _with_places(draft, table).where(F.col("_file").isin(touched))
+        draft.append(table, lookup(in_touched, mask, _PLACE, "anti"))
+        draft.retire(table, touched)
 
 
 def rewrite_matches(
@@ -73,7 +87,7 @@ def rewrite_matches(
     """
     if not draft.has(table):
         return 0
-    stored = draft.read(table).withColumns({"_file": F.col("_metadata.file_name"), "_key": key})
+    stored = _with_places(draft, table).withColumn("_key", key)
     wanted = keys.toDF("_key").withColumn("is_match", F.lit(True))
     matches = lookup(stored.select("_key", "_file"), wanted, ["_key"], "semi")
     count, touched = matches.agg(F.count("*"), F.collect_set("_file")).first()
@@ -92,3 +106,9 @@ def with_copies(df: DataFrame, count: str) -> DataFrame:
     dealt = runs.repartition(settings.shuffle_partitions(df.sparkSession), *runs.columns)
     numbers = F.sequence(F.lit(1), F.least(F.lit(run), copies - F.col("_first")))
     return dealt.withColumn("_first", F.explode(numbers)).drop(count, "_first")
+
+
+def _with_places(draft: Version, table: Table) -> DataFrame:
+    """The table's rows with their ``_file`` and, if that is Parquet, their ``_row`` in it."""
+    row = F.col("_metadata.row_index") if table.file_format == "parquet" else F.lit(None)
+    return draft.read(table).withColumns({"_file": F.col("_metadata.file_name"), "_row": row})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelstage.functions.values import null_if_empty, time_literal
 from reelstage.operators.joins import lookup
-from reelstage.operators.versions import rewrite_matches
+from reelstage.operators.versions import apply_mask, rewrite_matches
 from reelstage.parallel import side_by_side
 from reelstage.plans.logs import FLAGGED_LOGS, LOG_QUARANTINE, stage_logs_tolerantly
 from reelstage.plans.purchases import EXPORT, PURCHASES
@@ -157,6 +157,8 @@ def _erase(
     stored: Stored, key: Column, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> int:
     with stored.folder.change() as draft:
+        # Rows that a merge has replaced may name the customer too.
+        apply_mask(draft, stored.table)
         matches = rewrite_matches(draft, stored.table, key, keys, change)
         if change is _deleted and ROWS in draft.marks:
             draft.marks[ROWS] -= matches

@@ -40,11 +40,12 @@ PURCHASE_CHANGES = Table(
 )
 
 
-def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
+def merge_purchases(raw: DataFrame, folder: TableFolder) -> DataFrame:
     """Let each delivered invoice line replace the table's rows of that invoice and product.
 
     Only the rows of the last file that names a line count, and all of those stay. Rows with a
     misfit or an incomplete key are quarantined, once; rows without a customer are dropped.
+    Returns the rows that the delivered lines now have in the table.
     """
     checked = check_rows(raw, required=LINE_KEY)
     delivery = F.struct("arrived_at", "source_file")
@@ -62,6 +63,7 @@ def merge_purchases(raw: DataFrame, folder: TableFolder) -> None:
             lambda: replace_keys(draft, PURCHASES, lines.select(*LINE_KEY), winners),
             lambda: draft.append(PURCHASE_QUARANTINE, rejected),
         )
+    return winners.select(*PURCHASE_COLUMNS)
 
 
 def cluster_purchases(folder: TableFolder, files: int) -> None:
@@ -101,10 +103,14 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def merge_and_publish_changes(raw: DataFrame, folder: TableFolder, changes_path: str) -> DataFrame:
-    """Merge corrections and write what changed to a new Parquet folder, for copies to follow."""
+    """Merge corrections and write what changed to a new Parquet folder, for copies to follow.
+
+    Only the rows of the delivered lines are compared, since no others can have changed.
+    """
     before = folder.read(PURCHASES)
-    merge_purchases(raw, folder)
-    changes_between(before, folder.read(PURCHASES)).write.parquet(changes_path)
+    merged = merge_purchases(raw, folder)
+    replaced = store(lookup(before, merged.select(*LINE_KEY).distinct(), LINE_KEY, "semi"))
+    changes_between(replaced, merged).write.parquet(changes_path)
     return raw.sparkSession.read.parquet(changes_path)
 
 

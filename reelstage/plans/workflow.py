@@ -171,7 +171,7 @@ class Workflow:
                 lambda: draft.append(LEDGER, entries),
             )
             _check_count(dataset, written, recorded)
-            added = self._size(draft.paths(output.name)[-1:])
+            added = self._size([f"{draft.folder.path}/{draft.parts[output.name][-1]}"])
             draft.marks[ROWS] = draft.marks.get(ROWS, 0) + recorded
             draft.marks[_BYTES] = draft.marks.get(_BYTES, 0) + added
         return draft

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstage import schemas
 from reelstage.sources.storage import Location
 
 
@@ -35,6 +36,11 @@ class Table:
     file_format: str = "parquet"
     options: dict = field(default_factory=dict)
 
+    @property
+    def mask(self) -> "Table":
+        """The rows that merges have replaced but left in their files; few enough to broadcast."""
+        return Table(f"{self.name}_mask", schemas.schema(_file=schemas.TEXT, _row=schemas.COUNT))
+
 
 class TableFolder:
     """A folder of tables. ``read`` sees the last complete version and ``change`` adds the next."""
@@ -98,6 +104,8 @@ class Version:
 
     def paths(self, name: str) -> list[str]:
         """The folders and files that hold a table, for programs that read the files themselves."""
+        if self.parts.get(f"{name}_mask"):
+            raise ValueError(f"The files of {name} hold replaced rows until it is compacted.")
         retired, live = set(self.retired.get(name, [])), []
         for part in self._folders(name):
             names = Location(self.folder.spark, part).names() if retired else []
@@ -114,6 +122,11 @@ class Version:
         if not self.has(table):
             return no_rows(self.folder.spark, table.schema)
         rows = self._scan(table, self._folders(table.name))
+        if self.has(table.mask):
+            masked = self.read(table.mask).select(F.xxhash64("_file").alias("_file"), "_row")
+            place = rows.metadataColumn("_metadata")
+            same = [F.xxhash64(place.file_name) == F.col("_file"), place.row_index == F.col("_row")]
+            rows = rows.join(F.broadcast(masked), same, "anti")
         retired = self.retired.get(table.name)
         return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
 
@@ -134,6 +147,7 @@ class Version:
     def drop(self, table: Table) -> None:
         """Leave a table out of this version. Earlier versions keep it, and so its files stay."""
         self.parts.pop(table.name, None)
+        self.parts.pop(table.mask.name, None)
         self.retired.pop(table.name, None)
 
     def retire(self, table: Table, file_names: list[str]) -> None:

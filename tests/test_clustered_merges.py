@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelstage import schemas
+from reelstage import schemas, settings
 from reelstage.operators.versions import cluster_by_keys, replace_keys
 from reelstage.plans.purchases import PURCHASES
 from reelstage.plans.upserts import cluster_purchases
@@ -58,3 +58,21 @@ def test_clustering_keeps_every_purchase(spark, tmp_path, awkward):
     folder.replace(PURCHASES, purchases)
     cluster_purchases(folder, 4)
     assert bag(folder.read(PURCHASES)) == bag(purchases)
+
+
+def test_scattered_keys_are_masked_until_the_mask_is_too_large(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, 4000)
+    folder = TableFolder(session, tmp_path)
+    folder.replace(VALUES, values(session, 0, 6400, "old").repartition(8))
+    for number, is_masked in enumerate([True, True, False]):
+        batch = values(session, 0, 6400, f"new {number}").where("key % 100 = 0")
+        with folder.change() as draft:
+            replace_keys(draft, VALUES, batch.select("key"), batch)
+        assert bag(folder.read(VALUES).select("value")) == {("old",): 6336, (f"new {number}",): 64}
+        assert folder.current().has(VALUES.mask) == is_masked
+        if is_masked:
+            assert spark.read.parquet(f"{tmp_path}/values/*").count() == 6464 + 64 * number
+            with pytest.raises(ValueError, match="compacted"):
+                folder.current().paths(VALUES.name)
+    assert spark.read.parquet(*folder.current().paths(VALUES.name)).count() == 6400

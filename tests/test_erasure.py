@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from reelstage import cli, schemas
+from reelstage.operators.versions import replace_keys
 from reelstage.plans import erasure
 from reelstage.plans.erasure import Erasure, Stored, erase_customers
 from reelstage.plans.logs import FLAGGED_LOGS, LOG_QUARANTINE, stage_logs_tolerantly
@@ -46,8 +47,13 @@ def in_any_file(stored: list[Stored]) -> list:
     return [bag(everything(*place).select(*ids)) for place, ids in zip(stored, IDS)]
 
 
-def test_stopped_erasure_is_finished_and_leaves_nothing_in_any_file(stored, monkeypatch):
-    stored[0].folder.compact(PURCHASES)
+def test_stopped_erasure_is_finished_and_leaves_nothing_in_any_file(spark, stored, monkeypatch):
+    # A correction moves one more line from the customer to another, and leaves the old row masked.
+    folder, line = stored[0].folder, ("9", *LOADED[1:6])
+    for customer in (7, 70):
+        rows = frame(spark, [(*line, customer, "X")], schemas.PURCHASES)
+        with TableFolder(spark, folder.path).change() as draft:
+            replace_keys(draft, PURCHASES, rows.select("invoice_number"), rows)
     rewrite = erasure.rewrite_matches
 
     def stopping(draft, table, *how):
@@ -61,7 +67,7 @@ def test_stopped_erasure_is_finished_and_leaves_nothing_in_any_file(stored, monk
         erase(stored)
     assert erase(stored) == Erasure(0, 4, 1, [])
     assert erase(stored) == Erasure(0, 0, 0, [])
-    assert in_any_file(stored) == LEFT
+    assert in_any_file(stored) == [{(None,): 2, (70,): 2}, *LEFT[1:]]
 
 
 def test_files_of_earlier_runs_are_named_but_not_deleted(stored, start_new_run, tmp_path):
