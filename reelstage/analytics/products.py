@@ -12,6 +12,7 @@ from reelstage.analytics.inputs import basket_items
 from reelstage.operators.baskets import co_purchases, shared_largest, with_both_products
 from reelstage.operators.graphs import page_rank
 from reelstage.operators.joins import lookup
+from reelstage.parallel import side_by_side
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, store
 
@@ -89,26 +90,34 @@ def rank_by_centrality(
     Pairs are formed once, to count the neighbours. The PageRank needs none.
     """
     items = store(basket_items(purchases))
+    members = items.select(F.col("product").alias("node"), F.col("basket").alias("group"))
+    scores, neighbours = side_by_side(
+        purchases.sparkSession,
+        lambda: page_rank(members, damping, tolerance),
+        lambda: store(_count_neighbours(items)),
+    )
+    ranked = scores.join(neighbours, "node")
+    return ranked.select(F.col("node").alias("stock_code"), "neighbours", "score")
+
+
+def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each product is in the network of products bought together."""
+    return rank_by_centrality(read_table(spark, data_dir, "user_purchase"))
+
+
+def _count_neighbours(items: DataFrame) -> DataFrame:
     shared = co_purchases(items, _LARGEST_BASKETS)
     from_pairs = (
         with_both_products(shared.pairs, shared.products)
         .where(shared_largest() == 0)
         .select(F.explode(F.array("product_a", "product_b")).alias("node"), F.lit(1).alias("links"))
     )
-    neighbours = (
+    return (
         _links_in_largest(shared.products)
         .unionByName(from_pairs)
         .groupBy("node")
         .agg(F.sum("links").alias("neighbours"))
     )
-    members = items.select(F.col("product").alias("node"), F.col("basket").alias("group"))
-    ranked = page_rank(members, damping, tolerance).join(neighbours, "node")
-    return ranked.select(F.col("node").alias("stock_code"), "neighbours", "score")
-
-
-def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of products bought together."""
-    return rank_by_centrality(read_table(spark, data_dir, "user_purchase"))
 
 
 def _links_in_largest(products: DataFrame) -> DataFrame:

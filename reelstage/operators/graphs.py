@@ -1,10 +1,13 @@
 """Graph algorithms as loops of joins and aggregations, each pass written to shared storage."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstage.operators.joins import lookup
-from reelstage.sources.scratch import measure, store
+from reelstage import settings
+from reelstage.operators.joins import lookup, settled_lookup
+from reelstage.sources.scratch import measure, store, total_bytes
 
 _MOST_PASSES = 200
 
@@ -75,20 +78,23 @@ def page_rank(members: DataFrame, damping: float, tolerance: float) -> DataFrame
     }
     from_edges = received - F.col("groups") * signal
 
-    sizes = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    nodes = store(
-        lookup(members, sizes, ["group"])
-        .groupBy("node")
-        .agg(F.sum("others").alias("degree"), F.count("*").alias("groups"))
+    others = F.col("others")
+    sizes = measure(
+        members.groupBy("group").agg((F.count("*") - 1).alias("others")), widest=F.max(others)
     )
+    sized = store(lookup(members, sizes.frame, ["group"]))
+    counted = sized.groupBy("node").agg(F.sum(others).alias("degree"), F.count("*").alias("groups"))
+    nodes = measure(counted, size=total_bytes(counted))
+    shares_of = _group_sums(sized, nodes.metrics["size"], sizes.metrics["widest"] or 0)
     start = dict.fromkeys(["z", "direction", "image"], F.lit(0.0))
-    state = nodes.withColumns({"residual": (degree > 0).cast("double"), **start})
+    state = nodes.frame.withColumns({"residual": (degree > 0).cast("double"), **start})
     gamma_before = step_before = None
     for _ in range(_MOST_PASSES):
-        sums = _sum_over_groups(members, state, signal)
-        stored = measure(
-            state.join(sums, "node", "left").withColumn("received", from_edges), **metrics
-        )
+        shares = shares_of(state.select("node", signal.alias("value")))
+        carried = (F.max(name).alias(name) for name in state.columns if name != "node")
+        by_node = state.unionByName(shares, allowMissingColumns=True).groupBy("node")
+        summed = by_node.agg(*carried, F.sum("total").alias("received"))
+        stored = measure(summed.withColumn("received", from_edges), **metrics)
         found = stored.metrics
         if not stored.rows or found["worst"] <= tolerance / (2 + tolerance):
             return stored.frame.select("node", (x / (found["mass"] or 1.0)).alias("score"))
@@ -108,8 +114,23 @@ def page_rank(members: DataFrame, damping: float, tolerance: float) -> DataFrame
     raise RuntimeError(f"PageRank did not converge in {_MOST_PASSES} passes.")
 
 
-def _sum_over_groups(members: DataFrame, nodes: DataFrame, value: Column) -> DataFrame:
-    """What each node has ``received``: the values of all members of its groups, itself too."""
-    sent = lookup(members, nodes.select("node", value.alias("value")), ["node"])
-    totals = sent.groupBy("group").agg(F.sum("value").alias("total"))
-    return lookup(members, totals, ["group"]).groupBy("node").agg(F.sum("total").alias("received"))
+def _group_sums(sized: DataFrame, node_bytes: int, widest: int) -> Callable[[DataFrame], DataFrame]:
+    """The function from a ``value`` per node to the ``total`` of its group for each membership.
+
+    Sizes and frequent nodes are settled here, so that a pass is one query with one write. A group
+    too wide for one task is summed where its rows lie, and its total is sent back to them.
+    """
+    limit = settings.task_rows(sized.sparkSession)
+    with_values, is_wide = settled_lookup(sized, node_bytes, ["node"]), F.col("others") >= limit
+
+    def shares_of(values: DataFrame) -> DataFrame:
+        sent, total = with_values(values), F.sum("value")
+        in_group = total.over(Window.partitionBy("group")).alias("total")
+        shares = sent.where(~is_wide).select("node", in_group)
+        if widest < limit:
+            return shares
+        # At most one total per task's worth of rows.
+        totals = F.broadcast(sent.where(is_wide).groupBy("group").agg(total.alias("total")))
+        return shares.union(sized.where(is_wide).join(totals, "group").select("node", "total"))
+
+    return shares_of

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,18 +45,29 @@ def lookup(
     where they lie, and just the evenly spread remainder goes through a shuffle. That reads
     ``rows`` up to three times, so ``costly_rows`` are stored first.
     """
+    if _is_tiny(table):
+        return join_on(rows, table, keys, how, nulls_match=nulls_match)
+    stored = measure(table, size=total_bytes(table))
+    size = stored.metrics["size"]
+    if costly_rows and size > settings.broadcast_bytes(rows.sparkSession):
+        rows = store(rows)
+    return settled_lookup(rows, size, keys, how, nulls_match=nulls_match)(stored.frame)
+
+
+def settled_lookup(
+    rows: DataFrame, size: int, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`lookup` for a loop: it joins ``rows`` to any table of at most ``size`` bytes.
+
+    The frequent keys are found once, here, so that calling the result runs no job.
+    """
     spark = rows.sparkSession
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_on(left, right, keys, how, nulls_match=nulls_match)
 
-    if _is_tiny(table):
-        return join(rows, table)
-    stored = measure(table, size=total_bytes(table))
-    if stored.metrics["size"] <= settings.broadcast_bytes(spark):
-        return join(rows, F.broadcast(stored.frame))
-
-    rows = store(rows) if costly_rows else rows
+    if size <= settings.broadcast_bytes(spark):
+        return lambda table: join(rows, F.broadcast(table))
     hot = measure(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_count"))
@@ -65,16 +76,19 @@ def lookup(
         .limit(_MOST_HOT_KEYS)
         .select(*keys)
     )
-    # Without the hint, Spark would go by the compressed size and might broadcast it after all.
-    shuffled = stored.frame.hint("merge")
-    if not hot.rows:
-        return join(rows, shuffled)
 
     def by_heat(df: DataFrame, side: str) -> DataFrame:
         return join_on(df, F.broadcast(hot.frame), keys, side, nulls_match=True)
 
-    in_place = join(by_heat(rows, "semi"), F.broadcast(by_heat(stored.frame, "semi")))
-    return in_place.unionByName(join(by_heat(rows, "anti"), shuffled))
+    def split_join(table: DataFrame) -> DataFrame:
+        # Without the hint, Spark would go by the compressed size and might broadcast it after all.
+        shuffled = table.hint("merge")
+        if not hot.rows:
+            return join(rows, shuffled)
+        in_place = join(by_heat(rows, "semi"), F.broadcast(by_heat(table, "semi")))
+        return in_place.unionByName(join(by_heat(rows, "anti"), shuffled))
+
+    return split_join
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
