@@ -1,10 +1,12 @@
-"""Product recommendations by taste.
+"""Product recommendations from each customer's own purchases, smoothed by their taste.
 
-Each of the best-selling products seeds a taste: the products that are bought in the same baskets.
-Every product then joins the taste it stands out in, and the tastes are learned again from all their
-members. A customer gets the taste that their purchases lean to most, and then its best products
-which they don't have yet. Customers are never scored against the whole catalogue: someone who has
-bought ``n`` products finds their ten best among a taste's first ``n + 10``.
+A product scores for a customer by how often it shares baskets with the products they have. That
+evidence is thin for most, so the share of the product in the customer's taste is added. Each of the
+best-selling products seeds a taste: the products that are bought in the same baskets. Every product
+then joins the taste it stands out in, and the tastes are learned again from all their members.
+
+Customers are never scored against the whole catalogue: someone who has bought ``n`` products finds
+their ten best among those products' companions and their taste's first ``n + 10``.
 """
 
 from datetime import date
@@ -16,6 +18,7 @@ from reelstage import settings
 from reelstage.analytics.inputs import basket_items, dated_sales
 from reelstage.functions.nulls import not_null
 from reelstage.models.outcome import TEST_START, Outcome
+from reelstage.operators.baskets import co_purchases
 from reelstage.operators.joins import lookup
 from reelstage.operators.ordered import running
 from reelstage.sources.datasets import read_table
@@ -26,6 +29,11 @@ _TASTES = 32
 _POPULARITY_WEIGHT = 0.2
 # The taste that is nothing but popularity. It serves as the yardstick.
 _POPULAR = 0
+# A product's companions are those that make up at least this share of its co-purchases, which are
+# taken to be this many more than were seen. So no product has over a hundred.
+_LEAST_SHARE, _UNSEEN_PAIRS = 0.01, 50
+# The largest baskets are catch-all invoices, which say nothing about what goes together.
+_CATCH_ALL_BASKETS = 4
 _PURCHASE = ["customer_id", "product"]
 
 
@@ -42,9 +50,11 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
         .agg(F.bool_or(is_early).alias("owned"))
     )
     owned = firsts.where("owned").drop("owned")
-    profiles = _taste_profiles(basket_items(sales.where(is_early)), owned)
+    items = store(basket_items(sales.where(is_early)))
+    profiles = _taste_profiles(items, owned)
     customers = store(_choose_tastes(owned, profiles))
-    lists = store(_best_new_products(customers, _rank_products(profiles), owned, places))
+    ranks, affinities = store(_rank_products(profiles)), _affinities(items, owned)
+    lists = store(_best_new_products(customers, ranks, affinities, owned, places))
 
     later = lookup(firsts.where(~F.col("owned")), profiles.select("product"), ["product"], "semi")
     quality = _hit_rates(
@@ -69,7 +79,7 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     best_sellers = [
         r.product for r in buyers.frame.orderBy(F.desc("buyers"), "product").take(_TASTES)
     ]
-    items, popularity = store(items), F.col("buyers") / (buyers.metrics["total"] or 1)
+    popularity = F.col("buyers") / (buyers.metrics["total"] or 1)
 
     def learned_from(members: DataFrame) -> DataFrame:
         together = _baskets_with_each(lookup(items, members, ["product"]))
@@ -133,10 +143,30 @@ def _rank_products(profiles: DataFrame) -> DataFrame:
     ).drop("worse")
 
 
+def _affinities(items: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per customer and companion of their products, the sum of its shares, in millionths."""
+    pairs = co_purchases(items, _CATCH_ALL_BASKETS).pairs
+    one, other = F.col("product_a"), F.col("product_b")
+    both_ways = F.stack(F.lit(2), one, other, other, one).alias("own", "product")
+    directed = store(pairs.select(both_ways, "baskets"))
+    totals = directed.groupBy("own").agg((F.sum("baskets") + _UNSEEN_PAIRS).alias("total"))
+    share = F.col("baskets") / F.col("total")
+    companion = F.struct("product", (share * 1e6).cast("long").alias("share"))
+    companions = (
+        lookup(directed, totals, ["own"])
+        .where(share >= _LEAST_SHARE)
+        .groupBy("own")
+        .agg(F.collect_list(companion).alias("companions"))
+    )
+    found = lookup(owned.withColumnRenamed("product", "own"), companions, ["own"], "inner")
+    shares = found.select("customer_id", F.inline("companions"))
+    return shares.groupBy(*_PURCHASE).agg(F.sum("share").alias("affinity"))
+
+
 def _best_new_products(
-    customers: DataFrame, ranks: DataFrame, owned: DataFrame, places: int
+    customers: DataFrame, ranks: DataFrame, affinities: DataFrame, owned: DataFrame, places: int
 ) -> DataFrame:
-    """Two lists per customer: that of their taste (``is_model``) and that of plain popularity."""
+    """Two lists per customer: their own (``is_model``) and that of plain popularity."""
     # The ranks that a shared account must look through are dealt over many tasks.
     step = max(settings.task_rows(customers.sparkSession) // 100, 1)
     last, first = F.col("owned_products") + places - 1, F.col("first")
@@ -147,8 +177,16 @@ def _best_new_products(
         .repartition("customer_id", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + step - 1, last))))
     )
-    new = lookup(asked, ranks, ["taste", "rank"], "inner").join(owned, _PURCHASE, "anti")
-    best_first = Window.partitionBy("customer_id", "is_model").orderBy("rank")
+    by_taste = lookup(asked, ranks, ["taste", "rank"], "inner")
+    known = lookup(affinities, customers, ["customer_id"], costly_rows=True)
+    personal = F.col("score") + F.col("affinity") / 1e6 / F.col("owned_products")
+    by_company = lookup(known, ranks, ["taste", "product"], "inner").select(
+        *_PURCHASE, F.lit(True).alias("is_model"), personal.alias("score")
+    )
+    candidates = by_taste.select(by_company.columns).union(by_company)
+    best = candidates.groupBy(*_PURCHASE, "is_model").agg(F.max("score").alias("score"))
+    new = best.join(owned, _PURCHASE, "anti")
+    best_first = Window.partitionBy("customer_id", "is_model").orderBy(F.desc("score"), "product")
     placed = new.withColumn("place", F.row_number().over(best_first)).where(
         F.col("place") <= places
     )
