@@ -33,6 +33,7 @@ from reelstage.sources.csv_layout import BROKEN_QUOTING, NO_RECORDS, Layout
 from reelstage.sources.csv_text import Dialect, split_records
 from reelstage.sources.scratch import Measured, measure, store, total_bytes
 from reelstage.sources.storage import Location, input_files
+from reelstage.sources.versioned import no_rows
 
 _COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _SPLIT = ["file", "split"]
@@ -148,7 +149,9 @@ class CsvScan:
             text = session.read.text(self.paths, lineSep=line_end, recursiveFileLookup=True)
             split = F.col("_metadata.file_block_start").alias("split")
             chosen = text.where(self._is_chosen & self._is_large() & condition)
-            return chosen.select(_file(), split, "value")
+            placed = chosen.select(_file(), split, "value")
+            # Back in the caller's session; another one would start Python workers of its own.
+            return no_rows(self.spark, placed.schema).union(placed)
 
         scans = {"\n": lines("\n", ~_file().isin(by_return))}
         return scans | {"\r": lines("\r", _file().isin(by_return))} if by_return else scans
