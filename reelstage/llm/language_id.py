@@ -209,21 +209,18 @@ def _with_predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """Per ``lang``, the distinct texts with the least hashes and their ``rank``.
 
-    Only hashes are shuffled to find each language's last one, and only the sampled texts after.
+    Texts are thinned, by the number of distinct usable ones, before any is shuffled.
     """
     usable = labelled.where(F.col("lang").isNotNull() & or_empty("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text").alias("draw")
-    rows = usable.select(F.col("lang").cast("string"), "text", draw)
-
-    def first_drawn(df: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        return df.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
-
-    lasts = first_drawn(rows.drop("text")).groupBy("lang").max("draw").take(_MOST_LANGUAGES + 1)
-    if len(lasts) > _MOST_LANGUAGES:
+    rows = usable.select(F.col("lang").cast("string"), "text")
+    totals = rows.groupBy("lang").agg(F.approx_count_distinct("text", 0.05))
+    if len(counted := totals.take(_MOST_LANGUAGES + 1)) > _MOST_LANGUAGES:
         raise ValueError(f"The column lang has over {_MOST_LANGUAGES} values; is it the right one?")
-    last = F.create_map(*(F.lit(value) for row in lasts for value in row)).cast("map<string,long>")
-    return store(first_drawn(rows.where(F.col("draw") <= last[F.col("lang")])))
+    counts = F.create_map(*(F.lit(value) for row in counted for value in row))
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
+    thinned = rows.where(draw * counts.cast("map<string,long>")[F.col("lang")] < 1.4 * per_language)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    return store(thinned.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language))
 
 
 def _usual_grams(landmarks: _Presence, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
