@@ -157,7 +157,7 @@ def keep_identified(
     model: LanguageModel,
     languages: Collection[str] | None = None,
     min_score: float = 0.3,
-    min_fit: float = 0.6,
+    min_fit: float = 0.5,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages``, by default any learned one.
 
