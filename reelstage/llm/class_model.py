@@ -1,162 +1,122 @@
 """A class-based bigram language model (Brown et al., 1992), clustered by the exchange algorithm.
 
-``P(word | previous word) = P(class | previous class) * P(word | class)``. Every word has a class
-and its own exact count from all training text. Frequent words are clustered one by one. The rest,
-most of which occur too rarely to be placed on their own evidence, move in bundles that share their
-last three characters, which also gives unseen words a class. These *units* are a fixed number, so
-their bigram counts fit on the client whatever the corpus.
-
-The vocabulary does grow with the corpus and stays a table. Its most frequent words go to every
-task, which scores them in place; only the others, none of which can be a hot key, are joined.
+``P(word | previous word) = P(class | previous class) * P(word | class)``. Every training word has
+a class of its own choice (see :mod:`word_classes`), and all counts are exact over all training text.
+
+The vocabulary grows with the corpus and stays a table. Its most frequent words go to every task,
+which looks them up in place; only the others, none of which can be a hot key, are joined.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstage.llm.batches import Words, blocks, list_array, offsets, per_text, split_words
+from reelstage.llm.batches import (
+    blocks,
+    list_array,
+    offsets,
+    per_text,
+    slices_of,
+    split_words,
+    text_bytes,
+)
 from reelstage.llm.corpus import is_held_out, numbered, or_empty, read_corpus_table
-from reelstage.sources.scratch import measure, store
-
-_ENDING_CHARS = 3
-# Longer words are always joined, which bounds the bytes of the words that tasks are sent.
-_LONGEST_SENT_WORD = 64
-_PENDING_WORDS = 500_000
-# The unit and the class of the end of a text, which is also the context of its first word.
-_END = 0
+from reelstage.llm.word_classes import (
+    END,
+    MOST_CLASSES,
+    Seed,
+    count_bigrams,
+    exchange_words,
+    fit_seed,
+    most_frequent,
+    places_in,
+    with_ends,
+)
+from reelstage.sources.scratch import store
+
 _DISCOUNT = 0.75
-_MOST_SWEEPS = 8
+_LOOKED_UP = (
+    "n_tokens long, n_known long, base double, emitted double, classes binary, "
+    "rare array<struct<word:string,position:int,seed:int>>"
+)
 
 
 @dataclass(frozen=True)
-class Units:
-    """Maps words to units: the end, each of ``words``, each of ``endings``, and all others."""
+class Lexicon:
+    """Each ``word`` with its count ``n`` and ``class``, in ``vocabulary``; ``sent`` is its top.
 
-    words: pa.Array
-    endings: pa.Array
+    ``types`` counts the words of each class. The ``seed`` gives an unseen word its class.
+    """
 
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 2
+    vocabulary: DataFrame
+    sent: pa.Table
+    seed: Seed
+    types: np.ndarray
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        own = _places(words, self.words)
-        bundle = _places(pc.utf8_slice_codeunits(words, -_ENDING_CHARS), self.endings)
-        return 1 + np.where(own < len(self.words), own, len(self.words) + bundle)
+    @property
+    def log_unseen_mass(self) -> np.ndarray:
+        """Each word gives up a discount, which with one more count goes to its class's unseen."""
+        return np.log10(_DISCOUNT * self.types + 1)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has each ``word`` and its count ``n``; logs are base 10."""
+    """A fitted model, with the numbers of its training ``texts`` and ``tokens``. Logs are base 10."""
 
-    vocabulary: DataFrame
-    frequent: pa.Table
-    units: Units
-    unit_classes: np.ndarray
+    lexicon: Lexicon
     log_transitions: np.ndarray
     log_class_sizes: np.ndarray
-    log_unseen_mass: np.ndarray
     texts: int
     tokens: int
-    types: int
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 48, units: int = 2048, sent_words: int = 2**18
+    docs: DataFrame,
+    classes: int = 48,
+    units: int = 2048,
+    sent_words: int = 2**18,
+    *,
+    passes: int = 2,
+    move_cost: float | None = None,
 ) -> ClassModel:
-    """Count all of ``text`` and cluster its words into ``classes``.
+    """Count all of ``text`` and cluster all its words into ``classes``.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text.
-    Half of the ``units`` are single words and half are bundles. ``sent_words`` only decides how
-    many counts are sent to the tasks instead of being joined, and changes no result.
+    From a seed over that many ``units``, every word may move in each of the ``passes``. By default
+    ``move_cost`` is what it takes to name a class, the logarithm of their number. Of equally good
+    classes a word takes the first. ``sent_words`` only decides how many words are sent to the tasks
+    instead of being joined, and changes no result.
     Null texts are empty, repeated rows count again, and an empty table gives a uniform model.
     """
     texts = docs.select(or_empty("text").alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word")
-    stored = measure(counted.agg(F.sum("n").alias("n")), words=F.sum("n"))
-    vocabulary = stored.frame
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_SENT_WORD)
-    frequent = _most_frequent(short, max(sent_words, units // 2))
-    endings = vocabulary.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("word"))
-    common_endings = _most_frequent(endings.agg(F.sum("n").alias("n")), units // 2)
-    grouping = Units(
-        frequent["word"][: units // 2].combine_chunks(), common_endings["word"].combine_chunks()
-    )
+    seed = fit_seed(texts, classes, units)
+    cost = math.log(classes) if move_cost is None else move_cost
+    vocabulary = exchange_words(texts, seed, passes, cost)
+    types = np.zeros(classes + 1, np.int64)
+    for found, count in vocabulary.groupBy("class").count().collect():
+        types[found] = count
+    lexicon = Lexicon(vocabulary, most_frequent(vocabulary, sent_words), seed, types)
 
-    bigrams = _unit_bigrams(texts, grouping)
-    unit_classes = exchange_clustering(bigrams, classes)
-    members = np.eye(classes + 1)[unit_classes]
-    transitions = members.T @ bigrams @ members
-    sizes, types = transitions.sum(axis=0), _types_per_unit(vocabulary, grouping) @ members
+    def sequences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (values for values, _ in _corrected(batch["classes"], batch["corrections"]))
+
+    classified = _look_up(texts, lexicon).select("classes", "corrections")
+    transitions = count_bigrams(classified, sequences, classes + 1)
+    sizes = transitions.sum(axis=0)
     # Witten-Bell interpolation with the classes' own frequencies.
     prior = (sizes + 1) / (sizes + 1).sum()
     novelty = np.count_nonzero(transitions, axis=1)[:, None] + 1
     smoothed = (transitions + novelty * prior) / (transitions.sum(axis=1)[:, None] + novelty)
-    ends = int(sizes[_END])
     return ClassModel(
-        vocabulary,
-        frequent[:sent_words],
-        grouping,
-        unit_classes,
-        log_transitions=np.log10(smoothed),
-        # Each word gives up a discount, which together with one more count goes to unseen words.
-        log_class_sizes=np.log10(sizes + 1),
-        log_unseen_mass=np.log10(_DISCOUNT * types + 1),
-        texts=ends,
-        tokens=ends + (stored.metrics["words"] or 0),
-        types=stored.rows + (ends > 0),
+        lexicon, np.log10(smoothed), np.log10(sizes + 1), int(sizes[END]), int(sizes.sum())
     )
 
 
-def exchange_clustering(bigrams: np.ndarray, classes: int) -> np.ndarray:
-    """Move each unit in turn to the class that most raises the likelihood, until none moves.
-
-    Unit 0 stays alone in class 0; the others get classes 1 to ``classes``.
-    """
-
-    def x_log_x(counts: np.ndarray) -> np.ndarray:
-        return counts * np.log(np.maximum(counts, 1))
-
-    totals = bigrams.sum(axis=1)
-    order = [unit for unit in np.argsort(-totals, kind="stable") if unit != _END]
-    assigned = np.zeros(len(bigrams), np.int64)
-    assigned[order] = 1 + np.arange(len(order)) % classes
-    members = np.eye(classes + 1)[assigned]
-    pairs, sizes = members.T @ bigrams @ members, totals @ members
-
-    def shift(unit: int, after: np.ndarray, before: np.ndarray, sign: int) -> None:
-        home = assigned[unit]
-        pairs[home] += sign * after
-        pairs[:, home] += sign * before
-        pairs[home, home] += sign * bigrams[unit, unit]
-        sizes[home] += sign * totals[unit]
-
-    for _ in range(_MOST_SWEEPS):
-        earlier = assigned.copy()
-        for unit in (unit for unit in order if totals[unit]):
-            after = np.bincount(assigned, bigrams[unit], classes + 1)
-            before = np.bincount(assigned, bigrams[:, unit], classes + 1)
-            after[assigned[unit]] -= bigrams[unit, unit]
-            before[assigned[unit]] -= bigrams[unit, unit]
-            shift(unit, after, before, -1)
-
-            now, own = x_log_x(pairs), pairs.diagonal()
-            gains = (x_log_x(pairs + after) - now).sum(axis=1)
-            gains += (x_log_x(pairs + before[:, None]) - now).sum(axis=0)
-            gains += x_log_x(own + after + before + bigrams[unit, unit]) + x_log_x(own)
-            gains -= x_log_x(own + after) + x_log_x(own + before)
-            gains -= 2 * (x_log_x(sizes + totals[unit]) - x_log_x(sizes))
-            assigned[unit] = 1 + gains[1:].argmax()
-            shift(unit, after, before, 1)
-        if np.array_equal(assigned, earlier):
-            break
-    return assigned
-
-
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Score each whole ``text``, giving one row per row of ``docs`` whatever its ``doc_id``.
 
@@ -165,36 +125,29 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     that adds a half to every count. The unseen words of a class share one probability.
     A null or empty text is just its end. Other columns are ignored.
     """
-    scorer = _Scorer(model)
-    fields = "n_tokens long, n_known long, base double, score double"
-    rare = "rare array<struct<word:string,class:int>>"
-    in_place = per_text(scorer.score_block, or_empty("text"), f"{fields}, {rare}")
-    partial = store(numbered(docs.select("doc_id", in_place.alias("s")).select("doc_id", "s.*")))
-
-    count = F.col("n")
-    unseen = F.get(F.lit(model.log_unseen_mass.tolist()), F.col("class"))
-    rare_sums = (
-        partial.select("row", F.inline("rare"))
-        .join(model.vocabulary.hint("merge"), "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count(count).alias("rare_known"),
-            F.sum(F.log10(F.coalesce(count, F.lit(0)) + 0.5)).alias("rare_base"),
-            F.sum(F.coalesce(F.log10(count - _DISCOUNT), unseen)).alias("rare_score"),
-        )
-    )
-    joined = partial.drop("rare").join(rare_sums, "row", "left")
-    whole = joined.fillna(0, ["rare_known", "rare_base", "rare_score"])
-    log_total = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
-    score = F.col("score") + F.col("rare_score")
-    return whole.select(
+    log_steps = model.log_transitions - model.log_class_sizes
+    log_steps[:, END] = model.log_transitions[:, END]
+
+    def walk(classes: pa.Array, corrections: pa.Array) -> pa.Array:
+        sums = [
+            np.add.reduceat(log_steps[np.roll(values, 1), values], starts)
+            for values, starts in _corrected(classes, corrections)
+        ]
+        return pa.array(np.concatenate(sums))
+
+    # Unless it is marked so, the optimizer repeats the call for each use of its result.
+    steps = F.arrow_udf(walk, "double").asNondeterministic()("classes", "corrections")
+    knows_end = int(model.texts > 0)
+    log_total = math.log10(model.tokens + 0.5 * (model.lexicon.types.sum() + knows_end + 1))
+    base = F.col("base") + math.log10(model.texts + 0.5) - F.col("n_tokens") * log_total
+    scored = _look_up(docs, model.lexicon, "doc_id").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        (F.col("base") + F.col("rare_base") - F.col("n_tokens") * log_total).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("n_known") + knows_end).alias("n_known"),
+        base.alias("base_score"),
+        (F.col("emitted") + steps).alias("score"),
     )
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -213,115 +166,86 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-class _Scorer:
-    """The part of a model that tasks need to score everything but the counts of rare words."""
+class _SentWords:
+    """The part of a lexicon that every task gets."""
 
-    def __init__(self, model: ClassModel):
-        self._words = model.frequent["word"].combine_chunks()
-        counts = model.frequent["n"].to_numpy()
-        self._log_base = np.append(np.log10(counts + 0.5), 0)
-        self._log_discounted = np.append(np.log10(counts - _DISCOUNT), 0)
-        self._units, self._unit_classes = model.units, model.unit_classes
-        self._log_steps = model.log_transitions - model.log_class_sizes
-        self._log_steps[:, _END] = model.log_transitions[:, _END]
-        self._ends = model.texts
+    def __init__(self, lexicon: Lexicon):
+        self._words, self._seed = lexicon.sent["word"].combine_chunks(), lexicon.seed
+        self._counts = np.append(lexicon.sent["n"].to_numpy(), 0)
+        self._classes = np.append(lexicon.sent["class"].to_numpy(), END).astype(np.uint8)
 
-    def score_block(self, texts: pa.Array) -> pa.Array:
+    def look_up(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         owners = np.arange(len(texts)).repeat(words.counts)
-        places = _places(words.distinct, self._words)[words.codes]
-        classes = self._unit_classes[self._units.of(words.distinct)][words.codes]
-        is_rare = places == len(self._words)
+        places = places_in(words.distinct, self._words)
+        counts, is_sent = self._counts[places], places < len(self._words)
+        classes = np.where(is_sent, self._classes[places], self._seed.of(words.distinct))
+
+        def per_text_sum(factors: np.ndarray) -> np.ndarray:
+            logs = np.log10(np.where(is_sent, factors, 1))
+            return np.bincount(owners, logs[words.codes], len(texts)).astype(float)
+
+        at = np.flatnonzero(~is_sent[words.codes])
+        rare_counts = np.bincount(owners[at], minlength=len(texts))
+        rare = _struct(
+            word=words.distinct.take(words.codes[at]),
+            position=(at - offsets(words.counts)[owners[at]]).astype(np.int32),
+            seed=classes[words.codes[at]].astype(np.int32),
+        )
+        in_order = with_ends(classes.astype(np.uint8)[words.codes], words)
+        return _struct(
+            n_tokens=words.counts + 1,
+            n_known=words.counts - rare_counts,
+            base=per_text_sum(counts + 0.5),
+            emitted=per_text_sum(counts - _DISCOUNT),
+            classes=slices_of(in_order, offsets(words.counts + 1), pa.binary()),
+            rare=list_array(rare_counts, rare),
+        )
+
 
-        def per_text_sum(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, values, len(texts)).astype(float)
+def _look_up(docs: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
+    """Per text, the sums over its words' counts, and the ``classes`` of its tokens, a byte each.
 
-        previous, following = _bigrams(classes, words)
-        steps = np.add.reduceat(
-            self._log_steps[previous, following], offsets(words.counts + 1)[:-1]
+    There a word that isn't sent has its seed class. ``corrections`` has the position and the class
+    of those for which the join finds another.
+    """
+    in_place = per_text(_SentWords(lexicon).look_up, or_empty("text"), _LOOKED_UP)
+    partial = store(numbered(docs.select(*keep, in_place.alias("s")).select(*keep, "s.*")))
+
+    count, found = F.col("n"), F.col("class")
+    unseen = F.get(F.lit(lexicon.log_unseen_mass.tolist()), F.col("seed"))
+    correction = F.col("position").cast("long") * (MOST_CLASSES + 1) + found
+    sums = {
+        "n_known": F.count(count),
+        "base": F.sum(F.log10(F.coalesce(count, F.lit(0)) + 0.5)),
+        "emitted": F.sum(F.coalesce(F.log10(count - _DISCOUNT), unseen)),
+    }
+    joined = (
+        partial.select("row", F.inline("rare"))
+        .join(lexicon.vocabulary.hint("merge"), "word", "left")
+        .select("row", count, "seed", F.when(found != F.col("seed"), correction).alias("moved"))
+        # The join scatters a text's words, so summing them before the shuffle would save nothing.
+        .repartition("row")
+        .groupBy("row")
+        .agg(
+            F.collect_list("moved").alias("corrections"),
+            *(total.alias(f"rare_{name}") for name, total in sums.items()),
         )
-        rare_counts = np.bincount(owners[is_rare], minlength=len(texts))
-        rare = [words.distinct.take(words.codes[is_rare]), classes[is_rare].astype(np.int32)]
-        columns = {
-            "n_tokens": words.counts + 1,
-            "n_known": words.counts - rare_counts + (self._ends > 0),
-            "base": per_text_sum(self._log_base[places]) + np.log10(self._ends + 0.5),
-            "score": per_text_sum(self._log_discounted[places]) + steps,
-            "rare": list_array(rare_counts, pa.StructArray.from_arrays(rare, ["word", "class"])),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, summed within the task as far as a fixed amount of memory allows."""
-
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by(
-            "word", use_threads=False
-        ).aggregate([("n", "sum")])
-        return totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(50_000)
-
-    pending = []
-    for batch in batches:
-        for part in blocks(batch["text"]):
-            words = split_words(batch["text"][part])
-            counts = np.bincount(words.codes, minlength=len(words.distinct))
-            pending.append(pa.table({"word": words.distinct, "n": counts}))
-            if sum(map(len, pending)) > _PENDING_WORDS:
-                yield from summed(pending)
-                pending = []
-    if pending:
-        yield from summed(pending)
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The top of a table of counts. Words that can't be in it are left out before the sort."""
-    bands = counts.groupBy(F.floor(F.log2("n")).alias("band")).count().collect()
-    least, reached = 1, 0
-    for band, size in sorted(bands, reverse=True):
-        least, reached = 2**band, reached + size
-        if reached >= limit:
-            break
-    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
-
-
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit is followed by each other in all texts."""
-    size = len(units)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for part in blocks(batch["text"]):
-                words = split_words(batch["text"][part])
-                previous, following = _bigrams(units.of(words.distinct)[words.codes], words)
-                np.add.at(totals, previous * size + following, 1)
-        cells = np.flatnonzero(totals)
-        yield from pa.table(
-            {"cell": cells.astype(np.int32), "n": totals[cells]}
-        ).to_batches(100_000)
-
-    cells = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    summed = cells.toArrow()
-    bigrams = np.zeros(size * size)
-    bigrams[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return bigrams.reshape(size, size)
-
-
-def _types_per_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    unit = per_text(lambda words: pa.array(units.of(words), pa.int32()), F.col("word"), "int")
-    types = np.zeros(len(units))
-    for found, count in vocabulary.select(unit.alias("unit")).groupBy("unit").count().collect():
-        types[found] = count
-    return types
+    )
+    whole = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in sums}
+    return partial.drop("rare").join(joined.hint("merge"), "row", "left").withColumns(whole)
 
 
-def _bigrams(values: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For a value per word, the value before and at each token, with an end after every text."""
-    following = np.insert(values.astype(np.int64), np.cumsum(words.counts), _END)
-    return np.roll(following, 1), following
+def _corrected(classes: pa.Array, corrections: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For blocks of texts, the true classes of all their tokens and where each text starts."""
+    for part in blocks(classes):
+        given, bounds = text_bytes(classes[part].cast(pa.binary()))
+        values, starts = given.copy(), bounds[:-1]
+        positions, found = np.divmod(corrections[part].flatten().to_numpy(), MOST_CLASSES + 1)
+        lengths = corrections[part].value_lengths().fill_null(0).to_numpy()
+        values[starts.repeat(lengths) + positions] = found
+        yield values, starts
 
 
-def _places(values: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each value stands in ``known``, or the length of that if nowhere."""
-    return pc.index_in(values, known).fill_null(len(known)).to_numpy()
+def _struct(**fields) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -7,12 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelstage.llm.class_model import (
-    document_scores,
-    exchange_clustering,
-    fit_class_model,
-    score_texts,
-)
+from reelstage.llm import word_classes
+from reelstage.llm.class_model import document_scores, fit_class_model, score_texts
+from reelstage.llm.word_classes import class_gains, exchange_clustering, pack_contexts
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, words
 
 KINDS = [["the", "a", "That"], ["cat", "dog", "Ému", "fox"], ["runs", "sleeps", "hides"]]
@@ -23,12 +20,21 @@ def sentences(seed: int, count: int) -> list[str]:
     return [" ".join(rng.choice(kind) for kind in KINDS * rng.randint(1, 3)) for _ in range(count)]
 
 
-TRAINING = sentences(1, 200)
+# A rare noun and a rare verb with one ending, also side by side.
+RARE = ["the duckling runs", "a cat swing", "the duckling swing"]
+TRAINING = sentences(1, 200) + RARE
+# The ten common words are units of their own, and no others.
+SMALL = {"classes": 3, "units": 20}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_class_model(documents(spark, TRAINING), classes=3, units=32, sent_words=4)
+    return fit_class_model(documents(spark, TRAINING), **SMALL, sent_words=4)
+
+
+@pytest.fixture(scope="module")
+def learned(model):
+    return dict(model.lexicon.vocabulary.select("word", "class").collect())
 
 
 def test_exchange_finds_planted_classes():
@@ -40,6 +46,38 @@ def test_exchange_finds_planted_classes():
     assert len(set(zip(kinds, found))) == len(set(found)) == 4
 
 
+def test_rare_words_with_one_ending_part_ways(model, learned):
+    assert len(set(model.lexicon.seed.of(pa.array(["duckling", "swing"])))) == 1
+    assert learned["duckling"] == learned["cat"] != learned["runs"] == learned["swing"]
+
+
+def test_gains_equal_the_likelihood_counted_anew():
+    rng = np.random.default_rng(1)
+    counts = np.array([rng.multinomial(n, [0.25] * 4, 2).ravel() for n in [1, 1, 2, 5, 40, 900, 7]])
+    homes = np.array([1, 2, 1, 2, 1, 2, 3])
+
+    def likelihood(word: int, target: int) -> float:
+        members = np.eye(4)[np.where(np.arange(len(homes)) == word, target, homes)]
+        profile, sizes = counts.T @ members, counts.sum(axis=1) / 2 @ members
+        return sum(n * math.log(n / sizes[own]) for (_, own), n in np.ndenumerate(profile) if n)
+
+    contexts = pack_contexts(*np.nonzero(counts), counts[counts > 0])
+    gains = class_gains(contexts, homes, counts.T @ np.eye(4)[homes])
+    for (word, target), gain in np.ndenumerate(gains):
+        change = likelihood(word, target) - likelihood(word, homes[word])
+        assert gain - gains[word, homes[word]] == pytest.approx(change, abs=1e-9)
+
+
+def test_classes_depend_on_neither_tasks_nor_batches(spark, model, monkeypatch):
+    monkeypatch.setattr(word_classes, "_TASKS_PER_GROUP", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = documents(session, TRAINING).repartition(5).select("text")
+    again = word_classes.exchange_words(texts, model.lexicon.seed, 2, math.log(3))
+    assert sorted(again.collect()) == sorted(model.lexicon.vocabulary.collect())
+
+
 def test_scores_agree_with_plain_counts_and_beat_unigrams(spark, model):
     held_out = sentences(2, 50)
     texts = [
@@ -60,15 +98,15 @@ def test_scores_agree_with_plain_counts_and_beat_unigrams(spark, model):
 
 def test_probabilities_add_up_to_one(spark, model):
     assert np.allclose((10**model.log_transitions).sum(axis=1), 1)
-    vocabulary = model.vocabulary.toArrow()
-    classes = model.unit_classes[model.units.of(vocabulary["word"].combine_chunks())]
-    seen = np.bincount(classes, vocabulary["n"].to_numpy() - 0.75, 4)
-    assert np.allclose(((seen + 10**model.log_unseen_mass) / 10**model.log_class_sizes)[1:], 1)
+    vocabulary = model.lexicon.vocabulary.toArrow()
+    seen = np.bincount(vocabulary["class"].to_numpy(), vocabulary["n"].to_numpy() - 0.75, 4)
+    unseen = 10**model.lexicon.log_unseen_mass
+    assert np.allclose(((seen + unseen) / 10**model.log_class_sizes)[1:], 1)
 
 
 def test_joined_and_sent_counts_give_the_same_scores(spark, model):
-    all_sent = fit_class_model(documents(spark, TRAINING), classes=3, units=32)
-    docs = documents(spark, [*sentences(3, 20), "unseen words"])
+    all_sent = fit_class_model(documents(spark, TRAINING), **SMALL)
+    docs = documents(spark, [*sentences(3, 20), *RARE, "unseen words"])
     one, other = (
         sorted(row.score for row in score_texts(docs, m).collect()) for m in (model, all_sent)
     )
@@ -84,9 +122,9 @@ def test_odd_rows(spark, training):
     assert score_texts(documents(spark, []), model).isEmpty()
 
 
-def test_score_equals_a_plain_class_bigram_model(spark, model):
+def test_score_equals_a_plain_class_bigram_model(spark, model, learned):
     def class_of(word: bytes) -> int:
-        return model.unit_classes[model.units.of(pa.array([word.decode()]))][0]
+        return learned.get(word.decode()) or model.lexicon.seed.of(pa.array([word.decode()]))[0]
 
     def steps(text):
         classes = [0, *map(class_of, words(text)), 0]
@@ -103,7 +141,7 @@ def test_score_equals_a_plain_class_bigram_model(spark, model):
         mass = counts[word] - 0.75 if counts[word] else 0.75 * types[own] + 1
         return transition * (mass / (sizes[own] + 1) if word else 1)
 
-    texts = [*sentences(5, 10), "runs the yak cat", ""]
+    texts = [*sentences(5, 10), "runs the yak cat", "", *RARE, "swing sibling duckling"]
     scores = by_id(score_texts(documents(spark, texts), model))
     for number, text in enumerate(texts):
         expected = sum(math.log10(probability(*step)) for step in steps(text))
