@@ -54,21 +54,23 @@ def stage_logs(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(output_path)
-    files = Deliveries(spark, input_file, dialect)
-    screened = screen_logs(files.read(LOG_LAYOUT), listing=files.listing)
+    screened = screen_logs(Deliveries(spark, input_file, dialect))
     return screened.stage(lambda logs: write_avro(logs, output_path), report_path)
 
 
-def screen_logs(logs: DataFrame, listing: DataFrame | None = None) -> Screened:
+def screen_logs(files: Deliveries) -> Screened:
     """Parse logs and keep those of the files in which every document is well-formed."""
     fault = F.when(F.col("malformed"), "null or malformed document")
-    checked = parse_logs(logs).select(
-        *schemas.STAGED_LOGS.names,
-        "source_file",
-        or_record_fault(logs, fault).alias("fault"),
-        F.lit(False).alias("dropped"),
-    )
-    return screen_files(checked, listing)
+
+    def check(logs: DataFrame) -> DataFrame:
+        return parse_logs(logs).select(
+            *schemas.STAGED_LOGS.names,
+            "source_file",
+            or_record_fault(logs, fault).alias("fault"),
+            F.lit(False).alias("dropped"),
+        )
+
+    return screen_files(files, LOG_LAYOUT, check)
 
 
 def extract_fields(logs: DataFrame) -> DataFrame:

@@ -71,8 +71,7 @@ def _screen(files: Deliveries) -> Screened:
         F.min(F.when(fault.isin(*_SYNTAX_FAULTS), fault)).alias("syntax_fault"),
         money_sum(F.when(~F.col("dropped"), line_amount())).alias("amount"),
     ]
-    raw = files.read(purchases.PURCHASE_LAYOUT)
-    screened = purchases.screen_purchases(raw, listing=files.listing, totals=totals)
+    screened = purchases.screen_purchases(files, totals=totals)
     status = (
         F.when(is_done, purchases.LOADED)
         .when(F.col("header_fault").isNotNull() | (fault == EMPTY_FILE), "header")

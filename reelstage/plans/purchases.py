@@ -75,36 +75,36 @@ def load_purchase_files(
 
     A file whose first record isn't the header of :data:`PURCHASE_LAYOUT` is refused.
     """
-    files = Deliveries(spark, input_path, dialect)
-    return load_purchases(files.read(PURCHASE_LAYOUT), table, time_layouts, files.listing)
+    return load_purchases(Deliveries(spark, input_path, dialect), table, time_layouts)
 
 
 def load_purchases(
-    raw: DataFrame,
+    raw: Deliveries | DataFrame,
     table: PurchaseTable,
     time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
-    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Create the table if it is absent and append each ``source_file`` whole or not at all.
 
     Nothing is deduplicated: loading a file again adds its rows again. Returns the report.
     """
     table.create()
-    screened = screen_purchases(raw, time_layouts, listing)
+    screened = screen_purchases(raw, time_layouts)
     table.append(project(screened.rows, PURCHASE_COLUMNS))
     return screened.report
 
 
 def screen_purchases(
-    raw: DataFrame,
+    raw: Deliveries | DataFrame,
     time_layouts: Sequence[str] = values.INVOICE_TIME_LAYOUTS,
-    listing: DataFrame | None = None,
     totals: Sequence[Column] = (),
 ) -> Screened:
     """Convert purchases and keep the rows with a customer of the files without any misfit."""
-    checked = with_file_verdicts(check_purchases(raw, time_layouts))
-    narrow = checked.select(*PURCHASE_COLUMNS, "source_file", "fault", "dropped")
-    return screen_files(narrow, listing, *totals)
+
+    def check(rows: DataFrame) -> DataFrame:
+        checked = with_file_verdicts(check_purchases(rows, time_layouts))
+        return checked.select(*PURCHASE_COLUMNS, "source_file", "fault", "dropped")
+
+    return screen_files(raw, PURCHASE_LAYOUT, check, *totals)
 
 
 def purchase_conversions(

@@ -36,20 +36,18 @@ def stage_reviews(
     """
     if Location(spark, output_path).exists():
         raise FileExistsError(f"{output_path} already exists.")
-    files = Deliveries(spark, input_file, dialect)
-    screened = screen_reviews(files.read(REVIEW_LAYOUT), keywords, listing=files.listing)
+    screened = screen_reviews(Deliveries(spark, input_file, dialect), keywords)
     return screened.stage(lambda labels: write_avro(labels, output_path), report_path)
 
 
-def screen_reviews(
-    reviews: DataFrame,
-    keywords: Sequence[str] = (text.KEYWORD,),
-    listing: DataFrame | None = None,
-) -> Screened:
+def screen_reviews(files: Deliveries, keywords: Sequence[str] = (text.KEYWORD,)) -> Screened:
     """Label delivered reviews and keep those of the files in which every record is sound."""
-    labels = label_reviews(reviews, keywords, keep=["source_file", "record_fault"])
-    checked = labels.withColumnRenamed("record_fault", "fault")
-    return screen_files(checked.withColumn("dropped", F.lit(False)), listing)
+
+    def check(reviews: DataFrame) -> DataFrame:
+        labels = label_reviews(reviews, keywords, keep=["source_file", "record_fault"])
+        return labels.withColumnRenamed("record_fault", "fault").withColumn("dropped", F.lit(False))
+
+    return screen_files(files, REVIEW_LAYOUT, check)
 
 
 def label_reviews(

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.operators.joins import lookup
 from reelstage.parallel import side_by_side
-from reelstage.sources.csv_layout import NO_RECORDS
+from reelstage.sources.csv_layout import NO_RECORDS, Layout
+from reelstage.sources.csv_scan import Check, store_checked
+from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.scratch import measure
 from reelstage.sources.versioned import Table, TableFolder
 
@@ -47,20 +49,25 @@ class Screened:
         return keep_report(self.report, report_path, lambda: write(self.rows.drop("source_file")))
 
 
-def screen_files(checked: DataFrame, listing: DataFrame | None = None, *more: Column) -> Screened:
+def screen_files(
+    source: Deliveries | DataFrame, layout: Layout, check: Check, *more: Column
+) -> Screened:
     """Refuse each ``source_file`` with a ``fault``; of the others keep all but ``dropped`` rows.
 
-    The checked rows are stored, so that the parsing behind them is done once. Every file of the
-    ``listing`` is in the report, with any ``more`` aggregates; one that gave nothing is refused.
+    ``check`` gives these columns to the records of files of that ``layout``, or to rows that have
+    been read already. Its result is stored, so that the parsing behind it is done once. Every file
+    is in the report, with any ``more`` aggregates; one that gave nothing is refused.
     """
-    stored = measure(checked, faults=F.count("fault"))
-    entries = stored.frame
-    if listing is not None:
-        listed = listing.select("source_file", F.lit(EMPTY_FILE).alias("fault"))
-        entries = entries.unionByName(listed, allowMissingColumns=True)
+    if isinstance(source, Deliveries):
+        checked = source.read_once(layout, check)
+        listed = source.listing.select("source_file", F.lit(EMPTY_FILE).alias("fault"))
+        entries = checked.rows.unionByName(listed, allowMissingColumns=True)
+    else:
+        checked = store_checked(check(source))
+        entries = checked.rows
     report = report_files(entries, *more)
-    kept = stored.frame.where(F.col("fault").isNull() & ~F.col("dropped")).drop("fault", "dropped")
-    if not stored.metrics["faults"]:
+    kept = checked.rows.where(F.col("fault").isNull() & ~F.col("dropped")).drop("fault", "dropped")
+    if not checked.may_have_faults:
         return Screened(kept, report)
     report = store_report(report)
     refused = report.where(F.col("status") == REFUSED).select("source_file")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from reelstage import schemas
 from reelstage.parallel import side_by_side
 from reelstage.plans import purchases
-from reelstage.plans.logs import LOG_LAYOUT, screen_logs
-from reelstage.plans.reviews import REVIEW_LAYOUT, screen_reviews
+from reelstage.plans.logs import screen_logs
+from reelstage.plans.reviews import screen_reviews
 from reelstage.plans.screening import EMPTY_FILE, FILE_REPORT, REFUSED, Screened
-from reelstage.sources.csv_layout import Layout
 from reelstage.sources.deliveries import Deliveries
 from reelstage.sources.files import AVRO, STANDARD, Dialect
 from reelstage.sources.scratch import scratch_scope
@@ -115,11 +114,11 @@ class Workflow:
 
     def stage_reviews(self) -> None:
         """Label the reviews of new files. Only a file that is no sound CSV is refused."""
-        self._stage_new("reviews", REVIEW_LAYOUT, screen_reviews)
+        self._stage_new("reviews", screen_reviews)
 
     def stage_logs(self) -> None:
         """Parse the logs of new files, refusing each file with a broken document."""
-        self._stage_new("logs", LOG_LAYOUT, screen_logs)
+        self._stage_new("logs", screen_logs)
 
     def create_purchase_table(self) -> None:
         """Create the typed purchase table if it is absent. An existing one keeps its rows."""
@@ -130,7 +129,7 @@ class Workflow:
 
     def load_purchases(self) -> None:
         """Append new purchase files, refusing those with a wrong header or a misfit."""
-        self._stage_new("purchases", purchases.PURCHASE_LAYOUT, purchases.screen_purchases)
+        self._stage_new("purchases", purchases.screen_purchases)
 
     def export_purchases(self) -> None:
         """Export the whole purchase table, unless the export already shows this version of it."""
@@ -145,14 +144,13 @@ class Workflow:
                 size = self._size(draft.paths(purchases.EXPORT.name))
                 draft.marks.update({"table_version": table.number, ROWS: recorded, _BYTES: size})
 
-    def _stage_new(self, dataset: str, layout: Layout, screen: Callable[..., Screened]) -> None:
+    def _stage_new(self, dataset: str, screen: Callable[[Deliveries], Screened]) -> None:
         """Stage the deliveries that the ledger lacks. A backlog is published a group at a time."""
         version = self.folders[dataset].current()
         deliveries = Deliveries(self.spark, f"{self.raw_path}/{dataset}", self.dialect)
         for files in deliveries.not_in(version.read(LEDGER), self.files_at_once):
             with scratch_scope(self.spark):
-                screened = screen(files.read(layout), listing=files.listing)
-                version = self._publish(dataset, version, screened)
+                version = self._publish(dataset, version, screen(files))
 
     def _publish(self, dataset: str, version: Version, screened: Screened) -> Version:
         """Publish rows and ledger entries together, if the written rows are as many as recorded.

@@ -11,6 +11,11 @@ swallow the rows after it. Here a small file is read in one pass where it lies,
 
 So one record per split is all the text that is ever shuffled or stored. Which way a file takes
 changes neither its rows nor its faults.
+
+A job that stores what it makes of the records needs only one pass, :meth:`CsvScan.read_once`. There
+step 1 also cuts each split, on a guess of its state and header (Ge et al., "Speculative distributed
+CSV data parsing for big data analytics", 2019). Step 2 proves or refutes every guess, and step 3 is
+left with the splits whose guess was wrong.
 """
 
 import codecs
@@ -19,17 +24,19 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 from reelstage import schemas, settings
 from reelstage.operators.records import with_states_before
 from reelstage.sources import csv_tasks
-from reelstage.sources.csv_layout import BROKEN_QUOTING, NO_RECORDS, Layout
+from reelstage.sources.csv_layout import BROKEN_QUOTING, NO_RECORDS, Binding, Layout
 from reelstage.sources.csv_text import Dialect, split_records
 from reelstage.sources.scratch import Measured, measure, store, total_bytes
 from reelstage.sources.storage import Location, input_files
@@ -42,6 +49,23 @@ _MIB = 1024 * 1024
 _EDGE_BYTES = _MIB
 _PEEK_BYTES = 64 * 1024
 _PEEKING_THREADS = 32
+_SURVEY = from_arrow_type(csv_tasks.SURVEY)
+_HAS_ROWS = "fault IS NULL AND records > 1"
+_IS_UNREAD = f"{_HAS_ROWS} AND NOT is_guessed"
+
+Check = Callable[[DataFrame], DataFrame]
+
+
+class Checked(NamedTuple):
+    """Stored ``rows``. Unless they ``may_have_faults``, their ``fault`` is null throughout."""
+
+    rows: DataFrame
+    may_have_faults: bool
+
+
+def store_checked(rows: DataFrame) -> Checked:
+    stored = measure(rows, faults=F.count("fault"))
+    return Checked(stored.frame, stored.metrics["faults"] > 0)
 
 
 class CsvScan:
@@ -71,10 +95,7 @@ class CsvScan:
         """The header of one file. It must be sound and end within the size of a large file."""
         for (path,) in self._files.where(self._is_chosen).select("path").take(1):
             for size in (_PEEK_BYTES, settings.large_file_bytes(self.spark)):
-                start = Location(self.spark, path).peek(size)
-                lines = start[: max(map(start.rfind, b"\r\n")) + 1] if len(start) == size else start
-                records = split_records(lines.removeprefix(codecs.BOM_UTF8) + b"\n", self.dialect)
-                if header := records.header():
+                if header := self._header(path, size):
                     return header
         raise ValueError(f"Found no sound header in {', '.join(self.paths)}.")
 
@@ -87,33 +108,84 @@ class CsvScan:
         at least one row: if its header or quoting is at fault, or it has no record, just one of
         nulls that says so.
         """
-        tagged = F.struct(*(value.alias(name) for name, value in tags.items())).alias("tags")
-        files = self._files.where(self._is_chosen)
-        whole = files.where(~self._is_large()).select("content", tagged)
-        fields = {f"field{place}": name for place, name in enumerate(layout.columns)}
-        schema = schemas.schema(
-            schemas.as_text(list(fields)), tags=whole.schema["tags"].dataType, fault=schemas.TEXT
-        )
-
-        def rows_of(source: DataFrame, read: Callable, **how) -> DataFrame:
-            return source.mapInArrow(partial(read, dialect=self.dialect, **how), schema)
-
-        parts, large = [], files.where(self._is_large())
-        if self._may_have_large_files() and not large.isEmpty():
-            scans = self._line_scans(large)
-            splits = self._plan_splits(scans, large.select(_file(), tagged), layout)
+        tagged = _tagged(tags)
+        if not (scans := self._line_scans()):
+            return self._rows(layout, tagged)
+        splits = self._plan_splits(scans, self._survey(scans, _EDGE_BYTES), layout, tagged)
+        return self._rows(layout, tagged, splits, scans)
+
+    def read_once(self, layout: Layout, check: Check, **tags: Column) -> Checked:
+        """Store what ``check`` makes of the rows of :meth:`read`, in one pass over the files.
+
+        It must work row by row, fail on none, give a ``fault`` and pass ``tags`` on unseen. A large
+        file is read again only if it has other columns than the largest, or if a split misleads or
+        meets a record of over a mebibyte. That changes no result.
+        """
+        tagged = _tagged(tags)
+        if not (scans := self._line_scans()):
+            return store_checked(check(self._rows(layout, tagged)))
+        guess = partial(csv_tasks.guess_splits, limit=_EDGE_BYTES, binding=self._usual(layout))
+        parts = [
+            self._cut(lines, partial(guess, line_end=line_end), layout, _SURVEY)
+            for line_end, lines in scans.items()
+        ]
+        is_row = F.col("tags.if_outside.records").isNull()
+        faults = F.count(F.when(is_row, F.col("fault")))
+        guessed = measure(check(_as_records(parts, layout)), faults=faults)
+        surveyed = guessed.frame.where(~is_row).select("tags.*")
+        splits = self._plan_splits(scans, surveyed, layout, tagged)
+
+        unread = splits.metrics["unread"]
+        again = {end: lines.where(F.col("file").isin(unread)) for end, lines in scans.items()}
+        rest = store_checked(check(self._rows(layout, tagged, splits, again if unread else {})))
+        keys = {key: F.col(f"tags.{key}") for key in _SPLIT}
+        rows = guessed.frame.where(is_row).withColumns(keys).drop("tags")
+        proven = _with_their_split(rows, splits, f"{_HAS_ROWS} AND is_guessed")
+        parts = [part.select(rest.rows.columns) for part in proven]
+        whole = reduce(DataFrame.union, parts, rest.rows)
+        return Checked(whole, rest.may_have_faults or guessed.metrics["faults"] > 0)
+
+    def _rows(
+        self,
+        layout: Layout,
+        tagged: Column,
+        splits: Measured | None = None,
+        scans: dict[str, DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows of small files and seams, and of the splits that no guess has settled."""
+        whole = self._files.where(self._is_chosen & ~self._is_large()).select("content", tagged)
+        cut, parts = partial(self._cut, layout=layout, tags=whole.schema["tags"].dataType), []
+        if splits:
             whole = whole.unionByName(_seams_as_files(splits.frame, layout))
             faulty_files = splits.frame.where("is_first AND fault IS NOT NULL")
             parts.append(faulty_files.select("tags", "fault"))
             parts += [
-                rows_of(informed, csv_tasks.read_splits, line_end=line_end)
+                cut(informed, partial(csv_tasks.read_splits, line_end=line_end))
                 for line_end, lines in scans.items()
-                for informed in _with_their_split(lines, splits)
+                for informed in _with_their_split(lines, splits, _IS_UNREAD)
             ]
-        small = rows_of(whole, csv_tasks.read_whole, layout=layout)
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, small)
-        record = F.struct(*(F.col(field).alias(name) for field, name in fields.items()))
-        return rows.select(record.alias("record"), "tags", "fault")
+        small = cut(whole, partial(csv_tasks.read_whole, layout=layout))
+        return _as_records([small, *parts], layout)
+
+    def _cut(self, source: DataFrame, task: Callable, layout: Layout, tags: DataType) -> DataFrame:
+        fields = schemas.as_text([f"field{place}" for place in range(len(layout.columns))])
+        schema = schemas.schema(fields, tags=tags, fault=schemas.TEXT)
+        return source.mapInArrow(partial(task, dialect=self.dialect), schema)
+
+    def _header(self, path: str, size: int) -> list[str] | None:
+        """The first record within that many bytes of a file."""
+        start = Location(self.spark, path).peek(size)
+        lines = start[: max(map(start.rfind, b"\r\n")) + 1] if len(start) == size else start
+        return split_records(lines.removeprefix(codecs.BOM_UTF8) + b"\n", self.dialect).header()
+
+    def _usual(self, layout: Layout) -> Binding:
+        """Where the largest file has its columns or, if its header is at fault, their own order."""
+        (path,) = self._large_files().agg(F.max_by("path", "length")).first()
+        binding, count = layout.bind(self._header(path, _PEEK_BYTES)), len(layout.columns)
+        return Binding(list(range(count)), count) if binding.fault else binding
+
+    def _large_files(self) -> DataFrame:
+        return self._files.where(self._is_chosen & self._is_large())
 
     def _is_large(self) -> Column:
         """Whether a file may be too large for one row, as any compressed one may."""
@@ -126,12 +198,14 @@ class CsvScan:
         is_compressed = pc.match_substring_regex(self.urls, _COMPRESSED)
         return size > settings.large_file_bytes(self.spark) or is_compressed.true_count > 0
 
-    def _line_scans(self, large: DataFrame) -> dict[str, DataFrame]:
-        """The lines of the large files, by the line end at which they are cut.
+    def _line_scans(self) -> dict[str, DataFrame]:
+        """The lines of the large files, if any, by the line end at which they are cut.
 
         Either line end gives the same records. But a file without line feeds would be one line, so
         the start of each is looked at; that takes one path per large file from the cluster.
         """
+        if not self._may_have_large_files() or (large := self._large_files()).isEmpty():
+            return {}
         is_long = F.col("length") > settings.large_file_bytes(self.spark)
         long_ones = F.collect_list(F.when(is_long, F.struct(_file(), "path")))
         size, files = large.agg(F.sum("length"), long_ones).first()
@@ -156,38 +230,55 @@ class CsvScan:
         scans = {"\n": lines("\n", ~_file().isin(by_return))}
         return scans | {"\r": lines("\r", _file().isin(by_return))} if by_return else scans
 
+    def _survey(self, scans: dict[str, DataFrame], limit: float) -> DataFrame:
+        task = partial(csv_tasks.survey_splits, dialect=self.dialect, limit=limit)
+        parts = [
+            lines.mapInArrow(partial(task, line_end=line_end), _SURVEY)
+            for line_end, lines in scans.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
     def _plan_splits(
-        self, scans: dict[str, DataFrame], files: DataFrame, layout: Layout
+        self, scans: dict[str, DataFrame], survey: DataFrame, layout: Layout, tagged: Column
     ) -> Measured:
-        """Survey and chain the splits. Those with a very long record at an edge are read again."""
-        summary = from_arrow_type(csv_tasks.SURVEY)
+        """Chain the surveyed splits. Those with a very long record at an edge are read again."""
+        files = self._large_files().select(_file(), tagged)
 
-        def survey(limit: float, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            task = partial(csv_tasks.survey_splits, dialect=self.dialect, limit=limit)
-            parts = [
-                choose(lines).mapInArrow(partial(task, line_end=line_end), summary)
-                for line_end, lines in scans.items()
-            ]
-            return reduce(DataFrame.unionByName, parts)
+        def files_where(condition: str) -> Column:
+            return F.collect_set(F.when(F.expr(condition), F.col("file")))
 
         def plan(surveyed: DataFrame) -> Measured:
             # Spark has listed the paths again; this leaves out the files that have landed since.
             chained = _chain(surveyed.join(files.hint("merge"), "file"))
             judged = _judge(chained, layout, self.dialect)
-            lacking = F.collect_set(F.when(F.col("lacks_edge"), F.col("file")))
+            lacking, unread = files_where("lacks_edge"), files_where(_IS_UNREAD)
             size = total_bytes(judged.select("tags", "places", *_SPLIT))
-            return measure(judged, lacking=lacking, size=size)
+            return measure(judged, lacking=lacking, unread=unread, size=size)
 
-        surveyed = store(survey(_EDGE_BYTES, lambda lines: lines))
+        surveyed = store(survey)
         splits = plan(surveyed)
         if not splits.metrics["lacking"]:
             return splits
         wanted = F.broadcast(splits.frame.where("lacks_edge").select(*_SPLIT))
         in_files = F.col("file").isin(splits.metrics["lacking"])
-        again = survey(math.inf, lambda lines: lines.where(in_files).join(wanted, _SPLIT, "semi"))
+        chosen = {
+            line_end: lines.where(in_files).join(wanted, _SPLIT, "semi")
+            for line_end, lines in scans.items()
+        }
+        again = self._survey(chosen, math.inf)
         return plan(surveyed.join(wanted, _SPLIT, "anti").unionByName(again))
 
 
+def _tagged(tags: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in tags.items())).alias("tags")
+
+
+def _as_records(parts: list[DataFrame], layout: Layout) -> DataFrame:
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    fields = (F.col(f"field{place}").alias(name) for place, name in enumerate(layout.columns))
+    return rows.select(F.struct(*fields).alias("record"), "tags", "fault")
+
+
 def _file() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
@@ -222,6 +313,7 @@ def _chain(surveyed: DataFrame) -> DataFrame:
     settled = with_states_before(surveyed.withColumns(outcomes), in_file).select(
         *_SPLIT,
         "tags",
+        "guess",
         enters_inside,
         course.records.alias("records"),
         is_broken.alias("is_broken"),
@@ -238,7 +330,10 @@ def _chain(surveyed: DataFrame) -> DataFrame:
 
 
 def _judge(chained: DataFrame, layout: Layout, dialect: Dialect) -> DataFrame:
-    """Add the ``places`` and ``width`` that each split's header gives, and its file's ``fault``."""
+    """Add the ``places`` and ``width`` that each split's header gives, and its file's ``fault``.
+
+    A split ``is_guessed`` if it has already been cut by just those, and from its true state.
+    """
     bind = F.arrow_udf(csv_tasks.header_binder(layout, dialect), from_arrow_type(csv_tasks.BINDING))
     never_closed = F.when(F.col("is_broken"), '"').otherwise("")
     header = F.coalesce(F.nullif("header", F.lit("")), never_closed).cast("binary")
@@ -248,7 +343,9 @@ def _judge(chained: DataFrame, layout: Layout, dialect: Dialect) -> DataFrame:
         F.when(F.col("records_in_file") == int(layout.has_header), NO_RECORDS),
     )
     bound = chained.withColumn("binding", bind(header))
-    return bound.select("*", "binding.places", "binding.width", fault.alias("fault"))
+    fields = "binding.places", "binding.width"
+    is_guessed = F.col("guess").eqNullSafe(F.struct("enters_inside", *fields))
+    return bound.select("*", *fields, fault.alias("fault"), is_guessed.alias("is_guessed"))
 
 
 def _seams_as_files(splits: DataFrame, layout: Layout) -> DataFrame:
@@ -260,14 +357,14 @@ def _seams_as_files(splits: DataFrame, layout: Layout) -> DataFrame:
     return seams.select(F.concat(F.lit("\n"), content).cast("binary").alias("content"), "tags")
 
 
-def _with_their_split(lines: DataFrame, splits: Measured) -> list[DataFrame]:
-    """The lines of sound files, in place and in order, with what is known about their split.
+def _with_their_split(rows: DataFrame, splits: Measured, condition: str) -> list[DataFrame]:
+    """The rows of each split that meets a condition, in place and in order, with its facts.
 
     If that is more than may be broadcast at once, the files are dealt into several scans.
     """
-    known = splits.frame.where("fault IS NULL AND records > 1").select(
+    known = splits.frame.where(condition).select(
         *_SPLIT, "tags", "enters_inside", "records", "places", "width"
     )
-    count = splits.metrics["size"] // max(settings.broadcast_bytes(lines.sparkSession), _MIB) + 1
+    count = splits.metrics["size"] // max(settings.broadcast_bytes(rows.sparkSession), _MIB) + 1
     groups = [F.pmod("file", F.lit(count)) == number for number in range(count)]
-    return [lines.where(own).join(F.broadcast(known.where(own)), _SPLIT) for own in groups]
+    return [rows.where(own).join(F.broadcast(known.where(own)), _SPLIT) for own in groups]

@@ -28,8 +28,13 @@ for _module in (csv_layout, csv_text, sys.modules[__name__]):
 
 _FLAG, _NUMBER, _TEXT = pa.bool_(), pa.int64(), pa.binary()
 _COURSE = pa.struct(dict(inside=_FLAG, stray=_FLAG, records=_NUMBER, head=_TEXT, tail=_TEXT))
-SURVEY = pa.struct(dict(file=_NUMBER, split=_NUMBER, if_outside=_COURSE, if_inside=_COURSE))
-BINDING = pa.struct(dict(places=pa.list_(pa.int32()), width=pa.int32(), fault=pa.string()))
+_FIELDS = dict(places=pa.list_(pa.int32()), width=pa.int32())
+# What a split was taken to be, if it was cut into fields while it was surveyed.
+_GUESS = pa.struct(dict(enters_inside=_FLAG, **_FIELDS))
+SURVEY = pa.struct(
+    dict(file=_NUMBER, split=_NUMBER, if_outside=_COURSE, if_inside=_COURSE, guess=_GUESS)
+)
+BINDING = pa.struct(dict(**_FIELDS, fault=pa.string()))
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,20 +69,78 @@ class _Course:
         self.records += len(ends)
 
 
-def survey_splits(lines: Batches, dialect: Dialect, line_end: str, limit: float) -> Batches:
-    """One row of :data:`SURVEY` per split, which follows it from both states it may start in."""
-    for (file, split), blocks in _splits(lines, line_end):
-        courses = _Course(inside=False), _Course(inside=split > 0 and dialect.multiline)
-        for *_, text in blocks:
-            found = {state: outline(text, dialect, state) for state in {c.inside for c in courses}}
-            for course in courses:
-                course.add(text, found[course.inside], limit)
-        for course in courses:
+class _Survey:
+    """Follows a split from both states it may start in."""
+
+    def __init__(self, file: int, split: int, dialect: Dialect, limit: float):
+        self._key, self._dialect, self._limit = (file, split), dialect, limit
+        self._may_enter_inside = split > 0 and dialect.multiline
+        self._courses = _Course(inside=False), _Course(inside=self._may_enter_inside)
+
+    def add(self, text: bytes) -> None:
+        states = {course.inside for course in self._courses}
+        found = {state: outline(text, self._dialect, state) for state in states}
+        for course in self._courses:
+            course.add(text, found[course.inside], self._limit)
+
+    def seems_to_enter_inside(self) -> bool:
+        """If it doesn't, a quote that opens a value looks like a close that text follows."""
+        if_inside = self._courses[1]
+        return self._may_enter_inside and if_inside.records > 0 and not if_inside.stray
+
+    def summary(self, guess: tuple | None = None) -> pa.Array:
+        for course in self._courses:
             # Any split without quotes might lie within one value, but hardly any does.
-            if course.inside and not course.records and limit < math.inf:
+            if course.inside and not course.records and self._limit < math.inf:
                 course.head = None
-        summary = pa.array([(file, split, *map(astuple, courses))], SURVEY)
-        yield pa.RecordBatch.from_struct_array(summary)
+        return pa.array([(*self._key, *map(astuple, self._courses), guess)], SURVEY)
+
+
+class _Cutter:
+    """Gives the rows between a split's head and tail, a block at a time."""
+
+    def __init__(self, enters_inside: bool, binding: Binding, dialect: Dialect, tags: pa.Array):
+        self._binding, self._dialect, self._tags = binding, dialect, tags
+        self.rest, self.records = b'"' if enters_inside else b"", 0
+
+    def rows(self, text: bytes) -> pa.RecordBatch:
+        records = split_records(self.rest + text if self.rest else text, self._dialect)
+        rows = _rows(records, self._binding, self._tags)[0 if self.records else 1 :]
+        self.rest, self.records = records.rest, self.records + len(records)
+        return rows
+
+
+def survey_splits(lines: Batches, dialect: Dialect, line_end: str, limit: float) -> Batches:
+    """One row of :data:`SURVEY` per split."""
+    for key, blocks in _splits(lines, line_end):
+        survey = _Survey(*key, dialect, limit)
+        for *_, text in blocks:
+            survey.add(text)
+        yield pa.RecordBatch.from_struct_array(survey.summary())
+
+
+def guess_splits(
+    lines: Batches, dialect: Dialect, line_end: str, limit: float, binding: Binding
+) -> Batches:
+    """Each split's rows, if its first block and ``binding`` don't mislead, and then its survey.
+
+    The ``tags`` are a :data:`SURVEY`, in which rows have only their file and split. A guess under
+    which a quote stays open for more than ``limit`` bytes is given up.
+    """
+    for key, blocks in _splits(lines, line_end):
+        survey, cutter = _Survey(*key, dialect, limit), None
+        for *_, text in blocks:
+            survey.add(text)
+            if cutter is None:
+                guess = survey.seems_to_enter_inside(), binding.places, binding.width
+                tags = pa.array([(*key, None, None, None)], SURVEY)
+                cutter = _Cutter(guess[0], binding, dialect, tags)
+            if len(cutter.rest) > limit:
+                guess = None
+            else:
+                yield cutter.rows(text)
+        nothing = pa.nulls(1, pa.string())
+        yield _batch([nothing] * len(binding.places), survey.summary(guess), nothing)
 
 
 def header_binder(layout: Layout, dialect: Dialect) -> Callable[[pa.Array], pa.Array]:
@@ -111,16 +174,14 @@ def read_whole(files: Batches, layout: Layout, dialect: Dialect) -> Batches:
 def read_splits(lines: Batches, dialect: Dialect, line_end: str) -> Batches:
     """The rows between each surveyed split's head and tail."""
     for _, blocks in _splits(lines, line_end):
-        rest, count = None, 0
+        cutter = None
         for _, first_line, text in blocks:
-            split = first_line.drop_columns("value").to_pylist()[0]
-            if rest is None:
-                rest = b'"' if split["enters_inside"] else b""
-            records = split_records(rest + text if rest else text, dialect)
-            rows = _rows(records, Binding(split["places"], split["width"]), first_line["tags"])
-            yield rows if count else rows[1:]
-            rest, count = records.rest, count + len(records)
-        if count != split["records"]:
+            if cutter is None:
+                split = first_line.drop_columns("value").to_pylist()[0]
+                binding = Binding(split["places"], split["width"])
+                cutter = _Cutter(split["enters_inside"], binding, dialect, first_line["tags"])
+            yield cutter.rows(text)
+        if cutter.records != split["records"]:
             raise RuntimeError(f"A file has changed while it was being read: {split['tags']}")
 
 

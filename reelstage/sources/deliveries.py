@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.sources.csv_layout import Layout
-from reelstage.sources.csv_scan import CsvScan
+from reelstage.sources.csv_scan import Check, Checked, CsvScan
 from reelstage.sources.files import STANDARD, Dialect
 from reelstage.sources.storage import Location
 
@@ -46,6 +46,21 @@ class Deliveries:
         rows = self._scan.read(layout, source_file=delivery_name(F.col("_metadata.file_path")))
         return rows.select("record.*", "tags.source_file", F.col("fault").alias("record_fault"))
 
+    def read_once(self, layout: Layout, check: Check) -> Checked:
+        """Store what ``check`` makes of the rows of :meth:`read`, in one pass over the files.
+
+        It must work row by row, fail on none, give a ``fault`` and pass ``source_file`` on unseen.
+        """
+
+        def with_tags(rows: DataFrame) -> DataFrame:
+            named = rows.selectExpr("record.*", "tags AS source_file", "fault AS record_fault")
+            return check(named).withColumnRenamed("source_file", "tags")
+
+        name = delivery_name(F.col("_metadata.file_path"))
+        rows, may_have_faults = self._scan.read_once(layout, with_tags, source_file=name)
+        columns = ["tags.source_file" if column == "tags" else column for column in rows.columns]
+        return Checked(rows.select(columns), may_have_faults)
+
     def not_in(self, ledger: DataFrame, at_once: int) -> Iterator["Deliveries"]:
         """The deliveries that are no ``source_file`` of a ledger, in groups, by order of name.
 

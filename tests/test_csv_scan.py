@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstage import schemas, settings
-from reelstage.sources import csv_scan, files
+from reelstage.plans.logs import screen_logs
+from reelstage.plans.purchases import screen_purchases
+from reelstage.plans.reviews import screen_reviews
+from reelstage.sources import csv_scan, csv_tasks, files
 from reelstage.sources.csv_layout import ByName, ByPosition
 from reelstage.sources.csv_text import outline, split_records
 from reelstage.sources.deliveries import Deliveries
+from tests import sample_files
 from tests.plain_csv import plain_records
 from tests.support import bag, physical_plan, write_csv_file
 
@@ -24,6 +28,10 @@ def expected_records(text: str, dialect: files.Dialect) -> list[list[str] | None
     return [record for line in lines for record in plain_records(line, dialect.escape)]
 
 
+def read_once(deliveries: Deliveries, layout):
+    return deliveries.read_once(layout, lambda df: df.withColumnRenamed("record_fault", "fault"))
+
+
 @pytest.fixture(scope="module")
 def splitting(spark):
     """A session for which a file of a few hundred bytes is large, and is read in many splits."""
@@ -75,6 +83,41 @@ def test_records_may_span_several_splits(splitting, tmp_path, monkeypatch, edge_
         expected += [(*row, name) for row in rows]
     read = Deliveries(splitting, tmp_path).read(ByName(["n", "a", "b"]))
     assert bag(read) == bag((*row, None) for row in expected)
+    guessed = read_once(Deliveries(splitting, tmp_path), ByName(["n", "a", "b"]))
+    assert bag(guessed.rows) == bag((*row, None) for row in expected)
+
+
+def test_ordinary_files_are_read_once_even_if_splits_start_in_values(
+    splitting, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(csv_tasks, "survey_splits")
+    monkeypatch.delattr(csv_tasks, "read_splits")
+    rows = [(str(number), f"one, two\n{number}\nthree\nfour") for number in range(60)]
+    write_csv_file(tmp_path / "f", [("n", "text"), *rows])
+    checked = read_once(Deliveries(splitting, tmp_path), ByName(["text", "n"]))
+    assert bag(checked.rows) == bag((text, number, "f", None) for number, text in rows)
+    assert not checked.may_have_faults
+
+
+@pytest.mark.parametrize(
+    "screen, delivered",
+    [
+        (
+            screen_reviews,
+            {"a": sample_files.REVIEW_FILE, "b": [row[::-1] for row in sample_files.REVIEW_FILE]},
+        ),
+        (screen_logs, sample_files.LOG_FILES),
+        (screen_purchases, sample_files.PURCHASE_FILES),
+    ],
+)
+def test_jobs_stage_and_refuse_large_files_like_small_ones(
+    spark, splitting, tmp_path, screen, delivered
+):
+    longer = {name: [header, *rows * 9] for name, (header, *rows) in delivered.items()}
+    source = sample_files.deliver(tmp_path, longer)
+    small, large = (screen(Deliveries(session, source)) for session in (spark, splitting))
+    assert bag(large.rows) == bag(small.rows) != {}
+    assert bag(large.report) == bag(small.report)
 
 
 @pytest.mark.parametrize("dialect", DIALECTS)
@@ -97,6 +140,8 @@ def test_rows_and_faults_do_not_depend_on_file_size(spark, splitting, tmp_path,
         for session in (spark, splitting)
     )
     assert small == large
+    guessed = read_once(Deliveries(splitting, tmp_path, dialect), ByName(["a", "b"]))
+    assert small == bag(guessed.rows)
     assert small["2", "x", "good", None] == 48
     notices = {
         "open": "broken quoting",
