@@ -177,7 +177,10 @@ class _SentWords:
     def look_up(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         owners = np.arange(len(texts)).repeat(words.counts)
-        places = places_in(words.distinct, self._words)
+        # Hashing costs more than probing, and a block has fewer distinct words than are sent.
+        places = np.full(len(words.distinct) + 1, len(self._words))
+        places[places_in(self._words, words.distinct)] = np.arange(len(self._words))
+        places = places[:-1]
         counts, is_sent = self._counts[places], places < len(self._words)
         classes = np.where(is_sent, self._classes[places], self._seed.of(words.distinct))
 
