@@ -1,7 +1,7 @@
 """A class-based bigram language model (Brown et al., 1992), clustered by the exchange algorithm.
 
 ``P(word | previous word) = P(class | previous class) * P(word | class)``. Every training word has
-a class of its own choice (see :mod:`word_classes`), and all counts are exact over all training text.
+a class of its own choice (see :mod:`word_classes`), and all counts are exact.
 
 The vocabulary grows with the corpus and stays a table. Its most frequent words go to every task,
 which looks them up in place; only the others, none of which can be a hot key, are joined.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.llm.batches import (
@@ -66,7 +66,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model, with the numbers of its training ``texts`` and ``tokens``. Logs are base 10."""
+    """A model fitted on that many ``texts`` and ``tokens``. Logs are base 10."""
 
     lexicon: Lexicon
     log_transitions: np.ndarray
@@ -75,7 +75,7 @@ class ClassModel:
     tokens: int
 
 
-def fit_class_model(
+def fit_lexicon(
     docs: DataFrame,
     classes: int = 48,
     units: int = 2048,
@@ -83,7 +83,7 @@ def fit_class_model(
     *,
     passes: int = 2,
     move_cost: float | None = None,
-) -> ClassModel:
+) -> Lexicon:
     """Count all of ``text`` and cluster all its words into ``classes``.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text.
@@ -91,7 +91,7 @@ def fit_class_model(
     ``move_cost`` is what it takes to name a class, the logarithm of their number. Of equally good
     classes a word takes the first. ``sent_words`` only decides how many words are sent to the tasks
     instead of being joined, and changes no result.
-    Null texts are empty, repeated rows count again, and an empty table gives a uniform model.
+    Null texts are empty, repeated rows count again, and an empty table gives no words.
     """
     texts = docs.select(or_empty("text").alias("text"))
     seed = fit_seed(texts, classes, units)
@@ -100,13 +100,58 @@ def fit_class_model(
     types = np.zeros(classes + 1, np.int64)
     for found, count in vocabulary.groupBy("class").count().collect():
         types[found] = count
-    lexicon = Lexicon(vocabulary, most_frequent(vocabulary, sent_words), seed, types)
+    return Lexicon(vocabulary, most_frequent(vocabulary, sent_words), seed, types)
 
+
+def fit_class_model(docs: DataFrame, **clustering) -> ClassModel:
+    """Cluster as :func:`fit_lexicon` does and count the transitions; uniform for an empty table."""
+    lexicon = fit_lexicon(docs, **clustering)
+    return _count_transitions(_look_up(docs, lexicon), lexicon)
+
+
+def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Score each whole ``text``, giving one row per row of ``docs`` whatever its ``doc_id``.
+
+    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (log10
+    probability), ``perplexity``, and for comparison ``base_score``, the score under a unigram model
+    that adds a half to every count. The unseen words of a class share one probability.
+    A null or empty text is just its end. Other columns are ignored.
+    """
+    return _scores(_look_up(docs, model.lexicon, "doc_id"), model)
+
+
+def fit_and_score(
+    docs: DataFrame, learn_from: Column, **clustering
+) -> tuple[ClassModel, DataFrame]:
+    """Fit a model on the rows that meet ``learn_from`` and score all, looking each text up once."""
+    marked = docs.select("doc_id", "text", learn_from.alias("is_training"))
+    lexicon = fit_lexicon(marked.where("is_training"), **clustering)
+    looked_up = store(_look_up(marked, lexicon, "doc_id", "is_training"))
+    model = _count_transitions(looked_up.where("is_training"), lexicon)
+    return model, _scores(looked_up, model)
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a model that has not seen the held-out fifth."""
+    model, scores = fit_and_score(read_corpus_table(spark, sf_dir, "documents"), ~is_held_out(5))
+    return scores.select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def _count_transitions(looked_up: DataFrame, lexicon: Lexicon) -> ClassModel:
     def sequences(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (values for values, _ in _corrected(batch["classes"], batch["corrections"]))
 
-    classified = _look_up(texts, lexicon).select("classes", "corrections")
-    transitions = count_bigrams(classified, sequences, classes + 1)
+    classified = looked_up.select("classes", "corrections")
+    transitions = count_bigrams(classified, sequences, lexicon.seed.classes + 1)
     sizes = transitions.sum(axis=0)
     # Witten-Bell interpolation with the classes' own frequencies.
     prior = (sizes + 1) / (sizes + 1).sum()
@@ -117,14 +162,7 @@ def fit_class_model(
     )
 
 
-def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Score each whole ``text``, giving one row per row of ``docs`` whatever its ``doc_id``.
-
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (log10
-    probability), ``perplexity``, and for comparison ``base_score``, the score under a unigram model
-    that adds a half to every count. The unseen words of a class share one probability.
-    A null or empty text is just its end. Other columns are ignored.
-    """
+def _scores(looked_up: DataFrame, model: ClassModel) -> DataFrame:
     log_steps = model.log_transitions - model.log_class_sizes
     log_steps[:, END] = model.log_transitions[:, END]
 
@@ -140,7 +178,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     knows_end = int(model.texts > 0)
     log_total = math.log10(model.tokens + 0.5 * (model.lexicon.types.sum() + knows_end + 1))
     base = F.col("base") + math.log10(model.texts + 0.5) - F.col("n_tokens") * log_total
-    scored = _look_up(docs, model.lexicon, "doc_id").select(
+    scored = looked_up.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + knows_end).alias("n_known"),
@@ -150,22 +188,6 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability under a model that has not seen the held-out fifth."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    model = fit_class_model(docs.where(~is_held_out(5)))
-    return score_texts(docs, model).select(
-        "doc_id",
-        is_held_out(5).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        "perplexity",
-    )
-
-
 class _SentWords:
     """The part of a lexicon that every task gets."""
 

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelstage.llm import word_classes
-from reelstage.llm.class_model import document_scores, fit_class_model, score_texts
+from reelstage.llm.class_model import document_scores, fit_and_score, fit_class_model, score_texts
 from reelstage.llm.word_classes import class_gains, exchange_clustering, pack_contexts
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, words
 
@@ -105,10 +106,11 @@ def test_probabilities_add_up_to_one(spark, model):
 
 
 def test_joined_and_sent_counts_give_the_same_scores(spark, model):
-    all_sent = fit_class_model(documents(spark, TRAINING), **SMALL)
-    docs = documents(spark, [*sentences(3, 20), *RARE, "unseen words"])
+    docs = documents(spark, [*TRAINING, *sentences(3, 20), "unseen words"])
+    _, all_sent = fit_and_score(docs, F.col("doc_id") < len(TRAINING), **SMALL)
     one, other = (
-        sorted(row.score for row in score_texts(docs, m).collect()) for m in (model, all_sent)
+        [row.score for row in sorted(scores.collect())]
+        for scores in (score_texts(docs, model), all_sent)
     )
     assert one == pytest.approx(other)
 
