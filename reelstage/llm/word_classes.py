@@ -32,7 +32,6 @@ _ENDING_CHARS = 3
 _LONGEST_SENT_WORD = 64
 _PENDING_WORDS = 500_000
 _MOST_SWEEPS = 8
-_CONTEXT_BLOCK_BYTES = 4 << 20
 _TASKS_PER_GROUP = 256
 _GAINS_AT_ONCE = 4_000_000
 
@@ -217,42 +216,46 @@ def places_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(values, known).fill_null(len(known)).to_numpy()
 
 
-def _count_words(batches: Batches) -> Batches:
-    """Word counts, summed within the task as far as a fixed amount of memory allows."""
-
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        grouped = pa.concat_tables(tables).group_by("word", use_threads=False)
-        totals = grouped.aggregate([("n", "sum")])
-        return totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(50_000)
-
+def _gathered(batches: Batches, in_block: Callable[[pa.Array], pa.RecordBatch]) -> Batches:
+    """The rows per word of many blocks of texts together, as far as fixed memory allows."""
     pending = []
     for batch in batches:
         for part in blocks(batch["text"]):
-            words = split_words(batch["text"][part])
-            counts = np.bincount(words.codes, minlength=len(words.distinct))
-            pending.append(pa.table({"word": words.distinct, "n": counts}))
+            pending.append(in_block(batch["text"][part]))
             if sum(map(len, pending)) > _PENDING_WORDS:
-                yield from summed(pending)
-                pending = []
+                rows, pending = pa.concat_batches(pending), []
+                yield rows
     if pending:
-        yield from summed(pending)
+        yield pa.concat_batches(pending)
+
+
+def _count_words(batches: Batches) -> Batches:
+    def in_block(texts: pa.Array) -> pa.RecordBatch:
+        words = split_words(texts)
+        return pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
+
+    for rows in _gathered(batches, in_block):
+        totals = pa.table(rows).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        yield from totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(50_000)
 
 
 def _contexts(texts: DataFrame, seed: Seed) -> DataFrame:
     """One row per word, with its ``seed`` class, its ``contexts`` and its count ``n``."""
 
+    def in_block(texts: pa.Array) -> pa.RecordBatch:
+        words = split_words(texts)
+        seeds = seed.of(words.distinct).astype(np.int32)
+        classes = with_ends(seeds[words.codes], words)
+        at = np.flatnonzero(classes != END)
+        cells = np.concatenate([classes[at - 1], classes[at + 1] + seed.classes + 1])
+        contexts = pack_contexts(np.tile(words.codes, 2), cells, None)
+        return pa.record_batch({"word": words.distinct, "seed": seeds, "contexts": contexts})
+
     def count(batches: Batches) -> Batches:
         group = TaskContext.get().partitionId() // _TASKS_PER_GROUP
-        for batch in batches:
-            for part in blocks(batch["text"], _CONTEXT_BLOCK_BYTES):
-                words = split_words(batch["text"][part])
-                seeds = seed.of(words.distinct).astype(np.int32)
-                classes = with_ends(seeds[words.codes], words)
-                at = np.flatnonzero(classes != END)
-                cells = np.concatenate([classes[at - 1], classes[at + 1] + seed.classes + 1])
-                contexts = pack_contexts(np.tile(words.codes, 2), cells, None)
-                columns = {"word": words.distinct, "seed": seeds, "contexts": contexts}
-                yield pa.record_batch({**columns, "group": np.full_like(seeds, group)})
+        for rows in _gathered(batches, in_block):
+            sums = _added(rows)
+            yield sums.append_column("group", np.full(len(sums), group, np.int32))
 
     def merged(rows: DataFrame, *keys: str) -> DataFrame:
         ordered = rows.repartition(*keys).select("word", "seed", "contexts")
@@ -268,18 +271,23 @@ def _merge(batches: Batches) -> Batches:
     last = []
     for batch in batches:
         unfinished = [row.drop_columns("n").cast(batch.schema) for row in last]
-        rows = pa.concat_batches([*unfinished, batch])
-        codes = rows["word"].dictionary_encode().indices.to_numpy()
-        entries = rows["contexts"].flatten().to_numpy()
-        owners = codes.repeat(rows["contexts"].value_lengths().to_numpy())
-        contexts = pack_contexts(owners, entries & _CELL_MASK, entries >> _CELL_BITS)
-        words = rows.drop_columns("contexts").filter(np.diff(codes, prepend=-1) > 0)
-        sums = words.append_column("contexts", contexts).append_column("n", _occurrences(contexts))
-        yield sums[:-1]
-        last = [sums[-1:]]
+        sums = _added(pa.concat_batches([*unfinished, batch]))
+        counted = sums.append_column("n", _occurrences(sums["contexts"]))
+        yield counted[:-1]
+        last = [counted[-1:]]
     yield from last
 
 
+def _added(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per word, in the order of their first rows, with the sum of its ``contexts``."""
+    codes = rows["word"].dictionary_encode().indices.to_numpy()
+    entries = rows["contexts"].flatten().to_numpy()
+    owners = codes.repeat(rows["contexts"].value_lengths().to_numpy())
+    contexts = pack_contexts(owners, entries & _CELL_MASK, entries >> _CELL_BITS)
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return rows.drop_columns("contexts").filter(is_first).append_column("contexts", contexts)
+
+
 def _profile(words: DataFrame, classes: int) -> np.ndarray:
     """The counts of all words, by cell and by the word's class."""
 
