@@ -9,6 +9,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from reelstage.plans.workflow import RETRY_SECONDS, Workflow
 from reelstage.settings import build_session
 from reelstage.sources.catalog import CatalogTable, lasting_location
 from reelstage.sources.database import DatabaseTable
-from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD, read_csv
+from reelstage.sources.files import BACKSLASH, SINGLE_LINE, STANDARD, Dialect, read_csv
 from reelstage.sources.versioned import TableFolder
 from reelstage.streaming import staging, totals
 from reelstage.streaming.intake import CsvIntake
@@ -73,7 +74,11 @@ def _logs(spark: SparkSession, options: Namespace) -> int:
 def _reading(options: Namespace, output_path: str) -> dict:
     report_path = options.report_path or _beside(output_path, "report")
     print(f"The whole report on the files is kept in {report_path}.")
-    return {"dialect": _DIALECTS[options.dialect], "report_path": report_path}
+    return {"dialect": _dialect(options), "report_path": report_path}
+
+
+def _dialect(options: Namespace) -> Dialect:
+    return replace(_DIALECTS[options.dialect], encoding=options.encoding)
 
 
 def _beside(path: str, purpose: str) -> str:
@@ -121,7 +126,7 @@ def _erase(spark: SparkSession, options: Namespace) -> int:
 
 def _workflow(spark: SparkSession, options: Namespace) -> int:
     paths = options.raw_path, options.staging_path
-    how = {"dialect": _DIALECTS[options.dialect], "retry_delay": options.retry_delay}
+    how = {"dialect": _dialect(options), "retry_delay": options.retry_delay}
     if options.table or options.table_path or options.jdbc_url:
         workflow = TableWorkflow(spark, *paths, _purchase_table(spark, options), **how)
     else:
@@ -135,7 +140,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     stream, layout = _STREAMS[options.name]
     feed_path = _beside(options.output_path, "feed")
     report_path = options.report_path or _beside(options.output_path, "report")
-    dialect = _DIALECTS[options.dialect]
+    dialect = _dialect(options)
     intake = CsvIntake(spark, options.input_path, layout, feed_path, report_path, dialect=dialect)
     taking_in = intake.start(options.interval)
     if options.interval:
@@ -171,6 +176,7 @@ def _parser() -> ArgumentParser:
         reads_deliveries = run not in (_report, _rollback, _erase)
         if reads_deliveries:
             command.add_argument("--dialect", choices=_DIALECTS, default="standard")
+            command.add_argument("--encoding", default="utf-8", help="or one such as cp1252")
         if reads_deliveries and run is not _workflow:
             command.add_argument("--report_path", help="by default the output path plus _report")
         return command

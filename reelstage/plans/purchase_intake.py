@@ -30,7 +30,7 @@ UPLOAD_REPORT = Table(
     ),
 )
 _HEADER_FAULTS = csv_layout.NO_HEADER, csv_layout.BROKEN_HEADER, csv_layout.WRONG_HEADER
-_SYNTAX_FAULTS = csv_layout.BROKEN_QUOTING, csv_layout.TOO_MANY_FIELDS
+_SYNTAX_FAULTS = csv_layout.BROKEN_QUOTING, csv_layout.TOO_MANY_FIELDS, csv_layout.WRONG_ENCODING
 
 
 def take_in_uploads(

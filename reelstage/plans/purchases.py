@@ -24,7 +24,9 @@ from reelstage.sources.versioned import Table
 LOADED, REJECTED, NO_CUSTOMER = "loaded", "rejected", "no_customer"
 
 # Senders name the eight columns as they like, except for the customer's.
-PURCHASE_LAYOUT = ByPosition(PURCHASE_COLUMNS, {"customer_id": schemas.CUSTOMER_HEADER})
+PURCHASE_LAYOUT = ByPosition(
+    PURCHASE_COLUMNS, {"customer_id": schemas.CUSTOMER_HEADER}, exact_text=True
+)
 
 PURCHASES = Table("purchases", schemas.PURCHASES)
 EXPORT = Table(
@@ -73,7 +75,8 @@ def load_purchase_files(
 ) -> DataFrame:
     """Load a CSV file, or a folder of them. Each has a row in the report, even if it is empty.
 
-    A file whose first record isn't the header of :data:`PURCHASE_LAYOUT` is refused.
+    A file whose first record isn't the header of :data:`PURCHASE_LAYOUT` is refused. So is one that
+    isn't in the dialect's encoding, since its codes and descriptions would be stored garbled.
     """
     return load_purchases(Deliveries(spark, input_path, dialect), table, time_layouts)
 

@@ -6,6 +6,7 @@ from typing import ClassVar, NamedTuple
 
 NO_HEADER, BROKEN_HEADER, WRONG_HEADER = "no header", "broken header", "wrong header"
 BROKEN_QUOTING, TOO_MANY_FIELDS = "broken quoting", "too many fields"
+WRONG_ENCODING = "wrong encoding"
 # No fault, but a receipt: the file has been read and holds nothing after its header.
 NO_RECORDS = "no records"
 
@@ -20,9 +21,14 @@ class Binding(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``columns`` to read from each file."""
+    """The ``columns`` to read from each file.
+
+    Bytes that can't be decoded become U+FFFD, as in Spark's own reader. Where the ``exact_text``
+    matters, they are also a fault of their record.
+    """
 
     columns: Sequence[str]
+    exact_text: bool = field(default=False, kw_only=True)
     has_header: ClassVar[bool] = True
 
     def bind(self, header: list[str] | None) -> Binding:

@@ -36,7 +36,7 @@ from pyspark.sql.types import DataType
 from reelstage import schemas, settings
 from reelstage.operators.records import with_states_before
 from reelstage.sources import csv_tasks
-from reelstage.sources.csv_layout import BROKEN_QUOTING, NO_RECORDS, Binding, Layout
+from reelstage.sources.csv_layout import BROKEN_QUOTING, NO_RECORDS, WRONG_ENCODING, Binding, Layout
 from reelstage.sources.csv_text import Dialect, split_records
 from reelstage.sources.scratch import Measured, measure, store, total_bytes
 from reelstage.sources.storage import Location, input_files
@@ -104,9 +104,9 @@ class CsvScan:
 
         ``tags`` are expressions on a file's ``_metadata``. An empty or absent field is null, and
         empty lines and a leading byte-order mark are skipped. A record's fault is that it has too
-        many fields or, in a single-line dialect, broken quoting. Each file that isn't empty gives
-        at least one row: if its header or quoting is at fault, or it has no record, just one of
-        nulls that says so.
+        many fields, broken quoting in a single-line dialect, or the wrong encoding for a layout of
+        exact text. Each file that isn't empty gives at least one row: if its header or quoting is
+        at fault, or it has no record, just one of nulls that says so.
         """
         tagged = _tagged(tags)
         if not (scans := self._line_scans()):
@@ -276,7 +276,8 @@ def _tagged(tags: dict[str, Column]) -> Column:
 def _as_records(parts: list[DataFrame], layout: Layout) -> DataFrame:
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     fields = (F.col(f"field{place}").alias(name) for place, name in enumerate(layout.columns))
-    return rows.select(F.struct(*fields).alias("record"), "tags", "fault")
+    fault = F.col("fault") if layout.exact_text else F.nullif("fault", F.lit(WRONG_ENCODING))
+    return rows.select(F.struct(*fields).alias("record"), "tags", fault.alias("fault"))
 
 
 def _file() -> Column:

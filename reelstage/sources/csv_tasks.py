@@ -17,6 +17,7 @@ from reelstage.sources.csv_layout import (
     BROKEN_QUOTING,
     NO_RECORDS,
     TOO_MANY_FIELDS,
+    WRONG_ENCODING,
     Binding,
     Layout,
 )
@@ -202,8 +203,9 @@ def _splits(lines: Batches, line_end: str) -> Iterator[tuple[tuple[int, int], It
 
 
 def _rows(records: Records, binding: Binding, tags: pa.Array) -> pa.RecordBatch:
-    kinds = pa.array([None, TOO_MANY_FIELDS, BROKEN_QUOTING])
-    faults = kinds.take(np.where(records.is_broken, 2, records.widths > binding.width))
+    kinds = pa.array([None, BROKEN_QUOTING, TOO_MANY_FIELDS, WRONG_ENCODING])
+    found = [records.is_broken, records.widths > binding.width, records.is_garbled]
+    faults = kinds.take(np.select(found, [1, 2, 3]))
     columns = [records.column(place) for place in binding.places]
     return _batch(columns, tags.take(np.zeros(len(records), np.int8)), faults)
 

@@ -6,6 +6,7 @@ or a literal quote, and what follows is outside. So the state of every byte come
 operations on the places of the quotes, and no Python runs per record.
 """
 
+import codecs
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,18 +21,31 @@ _FIELDS = {'"': r'(?:"(?:[^"]|"")*"|[^",][^,]*|)', "\\": r'(?:"(?:[^"\\]|\\.)*"|
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV file escapes quotes, and whether a quoted value may hold line breaks."""
+    """How a CSV file escapes quotes, and whether a quoted value may hold line breaks.
+
+    Its ``encoding`` is UTF-8 or one that extends ASCII by single bytes, such as ``cp1252``. Only in
+    those is every quote, comma and line end one byte that means the same wherever a split begins.
+    """
 
     escape: str
     multiline: bool
+    encoding: str = "utf-8"
 
     def __post_init__(self):
         if self.escape != '"' and (self.multiline or self.escape not in _FIELDS):
             raise ValueError("Quotes are doubled, or escaped by a backslash within single lines.")
+        if not self.is_utf8:
+            _characters(self.encoding)
+
+    @property
+    def is_utf8(self) -> bool:
+        return codecs.lookup(self.encoding).name == "utf-8"
 
     @property
     def options(self) -> dict[str, str | bool]:
         """Options for Spark's writer that keep every value as it is, padding included."""
+        if not self.is_utf8:
+            raise ValueError("Files are written as UTF-8, which has bytes for every character.")
         return {
             "escape": self.escape,
             "charToEscapeQuoteEscaping": self.escape,
@@ -52,6 +66,7 @@ class Outline(NamedTuple):
 class Records:
     """Record ``i`` has ``widths[i]`` of the ``values``, from ``firsts[i]`` on.
 
+    A record ``is_garbled`` if it has bytes that its encoding lacks; they have become U+FFFD.
     ``rest`` is the text of a last record whose quote is still open.
     """
 
@@ -60,6 +75,7 @@ class Records:
     firsts: np.ndarray
     widths: np.ndarray
     is_broken: np.ndarray
+    is_garbled: np.ndarray
     rest: bytes
 
     def __len__(self) -> int:
@@ -106,7 +122,7 @@ def split_records(text: bytes, dialect: Dialect) -> Records:
     is_content = np.ones(len(data), bool)
     is_content[ends] = is_content[runs.markup] = False
     bounds = ends - np.arange(len(ends)) - runs.markup_before[runs_before]
-    values = _decoded(_slices(data[is_content], bounds))
+    values, garbled = _decoded(data[is_content], bounds, dialect)
     if dialect.escape == "\\":
         is_quoted = data[np.append(0, ends + 1)[:-1]] == _QUOTE
         values = pc.if_else(is_quoted, pc.replace_substring(values, "\\\\", "\\"), values)
@@ -118,7 +134,8 @@ def split_records(text: bytes, dialect: Dialect) -> Records:
     has_stray = np.diff(np.searchsorted(runs.strays, ends[lasts]), prepend=0) > 0
     is_broken = has_stray if broken_lines is None else broken_lines
     is_empty = np.diff(bounds, prepend=0) == 0
-    return Records(values, is_empty, lasts - widths + 1, widths, is_broken, rest)
+    is_garbled = np.diff(np.searchsorted(garbled, lasts, side="right"), prepend=0) > 0
+    return Records(values, is_empty, lasts - widths + 1, widths, is_broken, is_garbled, rest)
 
 
 class _QuoteRuns:
@@ -171,9 +188,34 @@ def _slices(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, bounds, pa.py_buffer(data)])
 
 
-def _decoded(values: pa.Array) -> pa.Array:
-    """The values as text. As in Spark's own reader, bytes that aren't UTF-8 become U+FFFD."""
+def _decoded(data: np.ndarray, ends: np.ndarray, dialect: Dialect) -> tuple[pa.Array, np.ndarray]:
+    """The values as text, and the places of those in which bytes had to be replaced."""
+    if not dialect.is_utf8:
+        return _transcoded(data, ends, dialect.encoding)
+    values = _slices(data, ends)
     try:
-        return values.cast(pa.string())
+        return values.cast(pa.string()), np.empty(0, int)
     except pa.ArrowInvalid:
-        return pa.array([value.decode(errors="replace") for value in values.to_pylist()])
+        texts = pa.array([value.decode(errors="replace") for value in values.to_pylist()])
+        return texts, np.flatnonzero(pc.not_equal(texts.cast(pa.binary()), values))
+
+
+def _transcoded(data: np.ndarray, ends: np.ndarray, encoding: str) -> tuple[pa.Array, np.ndarray]:
+    """Decode single bytes all at once, moving each value's end by what the text before it grew."""
+    characters = _characters(encoding)
+    growth = np.array([len(character.encode()) - 1 for character in characters])
+    is_lacking = np.array([character == "\ufffd" for character in characters])
+    high = np.flatnonzero(data > 127)
+    grown = np.append(0, np.cumsum(growth[data[high]]))[np.searchsorted(high, ends)]
+    text = np.frombuffer(data.tobytes().decode(encoding, "replace").encode(), np.uint8)
+    garbled = np.searchsorted(ends, high[is_lacking[data[high]]], side="right")
+    return _slices(text, ends + grown).cast(pa.string()), garbled
+
+
+def _characters(encoding: str) -> list[str]:
+    """What each byte stands for in a single-byte extension of ASCII; U+FFFD if for nothing."""
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    if characters[:128] != [*map(chr, range(128))] or set(map(len, characters)) != {1}:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII.")
+    return characters
