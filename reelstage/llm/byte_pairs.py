@@ -8,6 +8,8 @@ Why tokens outside the window can't change: no match of the split pattern holds
 another character, or a punctuation mark after a letter or digit. Such an *anchor*
 therefore ends a match whatever surrounds it. The pattern never looks back, and looks ahead only
 from white space, so the two sides of an anchor are split, and hence merged, independently.
+The place before a space that a word follows is an anchor too: a match always starts there, and
+white space before it is one match, just as at the end of a text. A token's id alone shows that.
 """
 
 import base64
@@ -37,6 +39,8 @@ _MARKS = (
     r"\u3001-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff20"
 )
 _ANCHOR = re.compile(rf"(?<=\S)[\t-\r ]|(?<=[^\W_])[{_MARKS}]|(?<=[A-Za-z])[0-9]")
+# A space and then a byte with which no white space begins in UTF-8.
+_WORD_START = re.compile(rb" [^\x00-\x20\xc2\xe1-\xe3]")
 # White space as the split pattern knows it. Its engine overflows on a very long run of that.
 _SPACE = r"[^\S\x1c-\x1f]"
 _LONG_RUN = 1000
@@ -67,10 +71,19 @@ class Tokenizer:
     def _unsplit(self) -> tiktoken.Encoding:
         return self._encoding("(?s).+")
 
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
         fields = self._rank_lines.split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+
+    @cached_property
+    def _word_starts(self) -> frozenset[int]:
+        return frozenset(rank for token, rank in self._ranks.items() if _WORD_START.match(token))
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def _encode_at_once(self, text: str) -> list[int]:
         """What tiktoken gives. A long match of white space is merged without the pattern."""
@@ -102,8 +115,15 @@ class Tokenizer:
         return left[:stable] + self._encode_at_once(seam) + right[unsettled:]
 
     def _unsettled(self, ids: list[int], at_end: bool) -> int:
-        """How many tokens lie between one end and its nearest anchor, in ever larger windows."""
-        size = _FIRST_WINDOW_TOKENS
+        """How many tokens lie between one end and a near anchor, in ever larger windows.
+
+        The window first grows token by token, up to one that starts a word. Only if none is near
+        are windows decoded and searched.
+        """
+        size, word_starts = _FIRST_WINDOW_TOKENS, self._word_starts
+        for count, token in enumerate(ids[: -size - 1 : -1] if at_end else ids[:size]):
+            if token in word_starts:
+                return count + at_end
         while True:
             window = ids[-size:] if at_end else ids[:size]
             # Only a character at the window's inner edge can be incomplete.

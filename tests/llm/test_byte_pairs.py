@@ -52,6 +52,14 @@ def test_long_white_space_and_unspaced_scripts(whole):
     assert Tokenizer().decode(Tokenizer().encode(text)) == text.encode()
 
 
+def test_join_is_right_at_every_cut_beside_any_white_space(whole):
+    join = Tokenizer().join
+    for space in filter(str.isspace, map(chr, range(0x3001))):
+        text = f"it's {space}the{space} end  {space} of {space}{space} да 'll {space}"
+        for cut in range(len(text) + 1):
+            assert join(whole(text[:cut]), whole(text[cut:])) == whole(text), (space, cut)
+
+
 def test_report_on_the_corpus(spark, archive, whole):
     docs = spark.read.parquet(f"{archive}/documents.parquet").collect()
     found = byte_pairs.token_digests(spark, archive).select("doc_id", "n_tokens")
