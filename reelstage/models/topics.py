@@ -1,12 +1,12 @@
 """The themes of the reviews, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstage.functions import text
+from reelstage.models.lda import fit_weights, topic_shares
 from reelstage.plans.reviews import current_reviews
 from reelstage.sources.datasets import read_table
 from reelstage.sources.scratch import measure, store
@@ -36,12 +36,11 @@ def find_topics(reviews: DataFrame, topics: int = 16, seed: int = 7) -> DataFram
         counter = CountVectorizerModel.from_vocabulary(list(telling), "words", "features")
         hashed = documents.frame.withColumn("words", F.transform("words", _bucket))
         counts = store(counter.transform(hashed).drop("words"))
-        model, vocabulary = _fit(counts, topics, seed), list(telling.values())
-        names = [
-            " ".join(vocabulary[index] for index in row.termIndices)
-            for row in sorted(model.describeTopics(_NAMING_WORDS).collect())
-        ]
-        mixed = model.transform(counts).withColumn("shares", vector_to_array("topicDistribution"))
+        vocabulary = list(telling.values())
+        weights = fit_weights(counts, len(vocabulary), topics, _PASSES, _WORD_PRIOR, seed)
+        heaviest = np.argsort(-weights, kind="stable")[:, :_NAMING_WORDS]
+        names = [" ".join(vocabulary[index] for index in indexes) for indexes in heaviest]
+        mixed = topic_shares(counts, "id_review", weights)
     else:
         names, mixed = [""], documents.frame.withColumn("shares", F.array(F.lit(0.0)))
 
@@ -71,16 +70,3 @@ def _telling_buckets(documents: DataFrame, total: int) -> dict[str, str]:
     buckets = distinct_words.groupBy("word").count().groupBy(_bucket(F.col("word")).alias("bucket"))
     spread = F.col("top.count").between(_LEAST_REVIEWS, max(_MOST_SHARE * total, _LEAST_REVIEWS))
     return dict(sorted(buckets.agg(top).where(spread).select("bucket", "top.word").collect()))
-
-
-def _fit(counts: DataFrame, topics: int, seed: int) -> LDAModel:
-    """Fit by variational Bayes, with every review in every pass."""
-    return LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        topicConcentration=_WORD_PRIOR,
-        optimizeDocConcentration=False,
-    ).fit(counts)
