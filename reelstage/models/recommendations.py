@@ -7,10 +7,16 @@ then joins the taste it stands out in, and the tastes are learned again from all
 
 Customers are never scored against the whole catalogue: someone who has bought ``n`` products finds
 their ten best among those products' companions and their taste's first ``n + 10``.
+
+Throughout, a ``product`` is its place among the sorted stock codes. Such numbers are far cheaper to
+shuffle and group than the codes, and they break ties alike.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +40,8 @@ _POPULAR = 0
 _LEAST_SHARE, _UNSEEN_PAIRS = 0.01, 50
 # The largest baskets are catch-all invoices, which say nothing about what goes together.
 _CATCH_ALL_BASKETS = 4
+# Bits for what a product is to a customer: a candidate for either list, or already theirs.
+_FOR_MODEL, _FOR_POPULARITY, _OWNED = 1, 2, 4
 _PURCHASE = ["customer_id", "product"]
 
 
@@ -45,25 +53,29 @@ def recommend_products(purchases: DataFrame, start: date = TEST_START, places: i
     """
     sales = dated_sales(purchases).where(not_null("stock_code"))
     is_early = F.col("day") < start
+    codes = _number_codes(sales.where(is_early))
+    numbered = lookup(sales, codes, ["stock_code"], "inner")
+    # With each customer's rows together, sums per customer are all but complete before a shuffle.
     firsts = store(
-        sales.groupBy("customer_id", F.col("stock_code").alias("product"))
+        numbered.groupBy(*_PURCHASE)
         .agg(F.bool_or(is_early).alias("owned"))
+        .repartition("customer_id")
+        .sortWithinPartitions("customer_id")
     )
     owned = firsts.where("owned").drop("owned")
-    items = store(basket_items(sales.where(is_early)))
-    profiles = _taste_profiles(items, owned)
+    items = basket_items(numbered.where(is_early).withColumn("stock_code", F.col("product")))
+    contents = F.collect_list("product").alias("products")
+    baskets = store(items.repartition("basket").groupBy("basket").agg(contents))
+    profiles = _taste_profiles(baskets, owned)
     customers = store(_choose_tastes(owned, profiles))
-    ranks, affinities = store(_rank_products(profiles)), _affinities(items, owned)
-    lists = store(_best_new_products(customers, ranks, affinities, owned, places))
+    affinities = _affinities(baskets, owned)
+    lists = store(_best_new_products(customers, profiles, affinities, owned, places))
 
-    later = lookup(firsts.where(~F.col("owned")), profiles.select("product"), ["product"], "semi")
-    quality = _hit_rates(
-        lists, lookup(later, customers.select("customer_id"), ["customer_id"], "semi")
-    )
-    chosen = lists.where("is_model").select(
-        "customer_id", "place", F.col("product").alias("stock_code"), "score"
-    )
-    return Outcome(chosen, quality)
+    buyers = customers.select("customer_id")
+    later = lookup(firsts.where(~F.col("owned")), buyers, ["customer_id"], "semi")
+    chosen = lookup(lists.where("is_model"), codes, ["product"], "inner")
+    predictions = chosen.select("customer_id", "place", "stock_code", "score")
+    return Outcome(predictions, _hit_rates(lists, later))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +84,14 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.reported("the recommendations")
 
 
-def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
+def _number_codes(sales: DataFrame) -> DataFrame:
+    """Each ``stock_code`` that was sold and, as ``product``, its place among them, from 0."""
+    codes = sales.select("stock_code").distinct().withColumn("catalogue", F.lit(0))
+    placed = running(codes, ["catalogue"], ["stock_code"], sum_before={"product": F.lit(1)})
+    return store(placed.select("stock_code", F.col("product").cast("int")))
+
+
+def _taste_profiles(baskets: DataFrame, owned: DataFrame) -> DataFrame:
     """Per product, an array ``shares`` of its share in each taste, popularity being the first."""
     counted = owned.groupBy("product").agg(F.count("*").alias("buyers"))
     buyers = measure(counted, total=F.sum("buyers"))
@@ -82,7 +101,7 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
     popularity = F.col("buyers") / (buyers.metrics["total"] or 1)
 
     def learned_from(members: DataFrame) -> DataFrame:
-        together = _baskets_with_each(lookup(items, members, ["product"]))
+        together = _baskets_with_each(baskets, members)
         shares = [
             F.col(name) * ((1 - _POPULARITY_WEIGHT) / total) + popularity * _POPULARITY_WEIGHT
             for name, total in together.metrics.items()
@@ -91,7 +110,7 @@ def _taste_profiles(items: DataFrame, owned: DataFrame) -> DataFrame:
         joined = buyers.frame.join(together.frame, "product", "left").fillna(0)
         return store(joined.select("product", F.array(popularity, *shares).alias("shares")))
 
-    seed = F.array_position(F.lit(best_sellers).cast("array<string>"), F.col("product"))
+    seed = F.array_position(F.lit(best_sellers).cast("array<int>"), F.col("product"))
     seeded = learned_from(buyers.frame.select("product", seed.alias("taste")))
     return learned_from(seeded.select("product", _place_of_max(F.col("shares")).alias("taste")))
 
@@ -100,22 +119,34 @@ def _place_of_max(values: Column) -> Column:
     return F.array_position(values, F.array_max(values)).cast("int") - 1
 
 
-def _baskets_with_each(items: DataFrame) -> Measured:
-    """Per product and taste, how much of its baskets' other products is of that ``taste``.
+def _baskets_with_each(baskets: DataFrame, members: DataFrame) -> Measured:
+    """Per product and taste, how much of its baskets' other products is of that taste.
 
     A basket is reduced to one count per taste, so no pairs are formed, however large it is. The
     metrics are the sums over all products, in whole millionths, which add up alike in any order.
+    The ``members``' tastes reach the tasks as one byte per product, so baskets are never shuffled.
     """
     names = {f"with_{n}": n for n in range(1, _TASTES + 1)}
-    members = (F.count_if(F.col("taste") == n).alias(name) for name, n in names.items())
-    baskets = items.groupBy("basket").agg((F.count("*") - 1).alias("others"), *members)
-
-    def part(name: str) -> Column:
-        alike = F.col(name) - F.col("taste").eqNullSafe(names[name]).cast("int")
-        return F.sum((alike * 1e6 / F.col("others")).cast("long")).alias(name)
-
-    filled = lookup(items, baskets.where(F.col("others") > 0), ["basket"], "inner")
-    together = filled.groupBy("product").agg(*map(part, names))
+    known = members.select("product", F.col("taste").cast("byte")).toArrow().sort_by("product")
+    taste_of = baskets.sparkSession.sparkContext.broadcast(known["taste"].to_numpy())
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["products"].value_lengths().to_numpy()
+            items = batch["products"].flatten().to_numpy()
+            basket, others = np.arange(len(sizes)).repeat(sizes), (sizes - 1.0).repeat(sizes)
+            products, places = np.unique(items, return_inverse=True)
+            tastes, sums = taste_of.value[items], {"product": products}
+            for name, taste in names.items():
+                is_member = tastes == taste
+                alike = np.bincount(basket[is_member], minlength=len(sizes))
+                millionths = np.floor((alike[basket] - is_member) * 1e6 / others)
+                sums[name] = np.bincount(places, millionths).astype(np.int64)
+            yield pa.record_batch(sums)
+
+    filled = baskets.select("products").where(F.size("products") > 1)
+    counted = filled.mapInArrow(parts, ", ".join(["product int", *(f"{n} long" for n in names)]))
+    together = counted.groupBy("product").agg(*(F.sum(name).alias(name) for name in names))
     return measure(together, **{name: F.sum(name) for name in names})
 
 
@@ -132,23 +163,27 @@ def _choose_tastes(owned: DataFrame, profiles: DataFrame) -> DataFrame:
     return totals.select("customer_id", "owned_products", taste.alias("taste"))
 
 
-def _rank_products(profiles: DataFrame) -> DataFrame:
-    """Every product's ``rank``, from 0, and ``score`` in every taste."""
+def _rank_products(profiles: DataFrame, step: int) -> DataFrame:
+    """Every taste's ``products``, best first, ``step`` to a row, from the rank ``first`` on."""
     scores = profiles.select("product", F.posexplode("shares").alias("taste", "score"))
-    return running(
+    ranks = running(
         scores.withColumn("worse", -F.col("score")),
         ["taste"],
         ["worse", "product"],
         sum_before={"rank": F.lit(1)},
-    ).drop("worse")
+    )
+    first = (F.col("rank") - F.col("rank") % step).alias("first")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product")))
+    return ranks.groupBy("taste", first).agg(in_order["product"].alias("products"))
 
 
-def _affinities(items: DataFrame, owned: DataFrame) -> DataFrame:
-    """Per customer and companion of their products, the sum of its shares, in millionths."""
-    pairs = co_purchases(items, _CATCH_ALL_BASKETS).pairs
+def _affinities(baskets: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per customer, each companion of each of their products and its ``share``, in millionths."""
+    items = baskets.select("basket", F.explode("products").alias("product"))
+    pairs = store(co_purchases(items, _CATCH_ALL_BASKETS).pairs)
     one, other = F.col("product_a"), F.col("product_b")
     both_ways = F.stack(F.lit(2), one, other, other, one).alias("own", "product")
-    directed = store(pairs.select(both_ways, "baskets"))
+    directed = pairs.select(both_ways, "baskets")
     totals = directed.groupBy("own").agg((F.sum("baskets") + _UNSEEN_PAIRS).alias("total"))
     share = F.col("baskets") / F.col("total")
     companion = F.struct("product", (share * 1e6).cast("long").alias("share"))
@@ -159,35 +194,49 @@ def _affinities(items: DataFrame, owned: DataFrame) -> DataFrame:
         .agg(F.collect_list(companion).alias("companions"))
     )
     found = lookup(owned.withColumnRenamed("product", "own"), companions, ["own"], "inner")
-    shares = found.select("customer_id", F.inline("companions"))
-    return shares.groupBy(*_PURCHASE).agg(F.sum("share").alias("affinity"))
+    return found.select("customer_id", F.inline("companions"))
 
 
 def _best_new_products(
-    customers: DataFrame, ranks: DataFrame, affinities: DataFrame, owned: DataFrame, places: int
+    customers: DataFrame, profiles: DataFrame, affinities: DataFrame, owned: DataFrame, places: int
 ) -> DataFrame:
-    """Two lists per customer: their own (``is_model``) and that of plain popularity."""
-    # The ranks that a shared account must look through are dealt over many tasks.
+    """Two lists per customer: their own (``is_model``) and that of plain popularity.
+
+    All that is known of a customer's products meets in one shuffle. However much an account buys,
+    that leaves it with no more than one row per product to score.
+    """
     step = max(settings.task_rows(customers.sparkSession) // 100, 1)
-    last, first = F.col("owned_products") + places - 1, F.col("first")
+    wanted = F.col("owned_products") + places
     asked = (
         customers.withColumn("is_model", F.explode(F.lit([True, False])))
         .withColumn("taste", F.when(F.col("is_model"), F.col("taste")).otherwise(_POPULAR))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(step))))
         .repartition("customer_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + step - 1, last))))
     )
-    by_taste = lookup(asked, ranks, ["taste", "rank"], "inner")
-    known = lookup(affinities, customers, ["customer_id"], costly_rows=True)
-    personal = F.col("score") + F.col("affinity") / 1e6 / F.col("owned_products")
-    by_company = lookup(known, ranks, ["taste", "product"], "inner").select(
-        *_PURCHASE, F.lit(True).alias("is_model"), personal.alias("score")
+    role = F.when(F.col("is_model"), _FOR_MODEL).otherwise(_FOR_POPULARITY)
+    leading = F.slice("products", 1, (wanted - F.col("first")).cast("int"))
+    by_taste = lookup(asked, _rank_products(profiles, step), ["taste", "first"], "inner").select(
+        "customer_id", F.explode(leading).alias("product"), role.alias("roles")
+    )
+    met = (
+        affinities.withColumn("roles", F.lit(_FOR_MODEL))
+        .unionByName(by_taste, allowMissingColumns=True)
+        .unionByName(owned.withColumn("roles", F.lit(_OWNED)), allowMissingColumns=True)
+        .repartition("customer_id")
+        .groupBy(*_PURCHASE)
+        .agg(F.bit_or("roles").alias("roles"), F.sum("share").alias("affinity"))
+    )
+    new = met.where(F.col("roles") < _OWNED).join(customers.hint("shuffle_hash"), "customer_id")
+    personal = F.coalesce("affinity", F.lit(0)) / 1e6 / F.col("owned_products")
+    own, popular = F.get("shares", F.col("taste")) + personal, F.get("shares", _POPULAR)
+    scores = F.stack(F.lit(2), F.lit(True), own, F.lit(False), popular)
+    scored = (
+        lookup(new, profiles, ["product"], "inner", costly_rows=True)
+        .select(*_PURCHASE, "roles", scores.alias("is_model", "score"))
+        .where(F.col("roles").bitwiseAND(role) != 0)
     )
-    candidates = by_taste.select(by_company.columns).union(by_company)
-    best = candidates.groupBy(*_PURCHASE, "is_model").agg(F.max("score").alias("score"))
-    new = best.join(owned, _PURCHASE, "anti")
     best_first = Window.partitionBy("customer_id", "is_model").orderBy(F.desc("score"), "product")
-    placed = new.withColumn("place", F.row_number().over(best_first)).where(
+    placed = scored.withColumn("place", F.row_number().over(best_first)).where(
         F.col("place") <= places
     )
     return placed.select(*_PURCHASE, "is_model", "place", "score")
